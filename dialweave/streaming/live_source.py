@@ -1,0 +1,188 @@
+"""A streaming source for files that grow, which Spark's own file source reads only once.
+
+The stream's offset holds one position per agent: the end of the last complete line of its live file. Planning
+looks only at the two ends of each file; the lines are read by tasks, a bounded stretch of bytes each.
+"""
+
+import hashlib
+import json
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+SCHEMA = "agent string, generation int, start_offset bigint, body binary"
+
+_HEAD_BYTES = 1024
+_PROBE_BYTES = 64 * 1024
+_DEFAULT_TASK_BYTES = 32 * 1024 * 1024
+
+
+class Position(NamedTuple):
+    """A place in a file. ``head`` digests its first bytes, and ``generation`` counts the files before it."""
+
+    generation: int
+    end: int
+    head: str
+
+
+@dataclass
+class Stretch(InputPartition):
+    """The lines that start from byte ``start`` up to ``stop`` of the file that holds ``position``."""
+
+    agent: str
+    position: Position
+    start: int
+    stop: int
+
+
+class LiveFileSource(DataSource):
+    """Options: ``root`` and ``file_name`` of the files, a ``memo`` file of its own, and ``task_bytes``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "live_file"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        options = self.options
+        task_bytes = int(options.get("task_bytes", _DEFAULT_TASK_BYTES))
+        return LiveFileReader(options["root"], options["file_name"], options["memo"], task_bytes)
+
+
+class LiveFileReader(DataSourceStreamReader):
+    """Follows ``<root>/<agent>/<file_name>`` for every agent, across roll-overs and absences.
+
+    Spark does not show a source its previous offset when it asks for the next one. The last planned offset is
+    therefore also kept in ``memo``, so that the position of a file that is away survives a restart.
+    """
+
+    def __init__(self, root: str, file_name: str, memo: str, task_bytes: int) -> None:
+        self.root, self.file_name, self.memo, self.task_bytes = root, file_name, memo, task_bytes
+
+    def initialOffset(self) -> dict:
+        return {}
+
+    def latestOffset(self) -> dict:
+        file_system, root = _open(self.root)
+        positions = self._planned()
+        for folder in file_system.get_file_info(FileSelector(root, allow_not_found=True)):
+            if folder.type == FileType.Directory:
+                advanced = self._advance(file_system, folder.path, positions.get(folder.base_name))
+                if advanced:
+                    positions[folder.base_name] = advanced
+        return dict(sorted(positions.items()))
+
+    def partitions(self, start: dict, end: dict) -> list[Stretch]:
+        self._remember(end)
+        stretches = []
+        for agent, values in end.items():
+            position = Position(*values)
+            before = Position(*start[agent]) if agent in start else None
+            first = before.end if before and before.generation == position.generation else 0
+            for at in range(first, position.end, self.task_bytes):
+                stretches.append(Stretch(agent, position, at, min(at + self.task_bytes, position.end)))
+        return stretches
+
+    def read(self, partition: Stretch | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:
+            return
+        file_system, root = _open(self.root)
+        path = self._locate(file_system, f"{root}/{partition.agent}", partition.position)
+        if path is None:
+            raise FileNotFoundError(f"the log of agent {partition.agent} vanished before its lines were delivered")
+        with file_system.open_input_file(path) as file:
+            start, stop = _next_line_start(file, partition.start), _next_line_start(file, partition.stop)
+            bodies = pa.array(file.read_at(stop - start, start).split(b"\n")[:-1], pa.binary())
+        sizes = pc.add(pc.binary_length(bodies).cast(pa.int64()), 1)
+        yield pa.record_batch(
+            {
+                "agent": pa.repeat(partition.agent, len(bodies)),
+                "generation": pa.repeat(pa.scalar(partition.position.generation, pa.int32()), len(bodies)),
+                "start_offset": pc.subtract(pc.cumulative_sum(sizes, start=start), sizes),
+                "body": bodies,
+            }
+        )
+
+    def _advance(self, file_system: FileSystem, folder: str, position: Position | None) -> Position | None:
+        """The agent's next position, if it has one. A file that was rolled away is read to its end first."""
+        live = f"{folder}/{self.file_name}"
+        try:
+            if position is None:
+                return _last_position(file_system, live, 0)
+            current = self._locate(file_system, folder, position)
+            latest = current and _last_position(file_system, current, position.generation)
+            if latest and latest.end > position.end:
+                return latest
+            return None if current == live else _last_position(file_system, live, position.generation + 1)
+        except FileNotFoundError:
+            return None
+
+    def _locate(self, file_system: FileSystem, folder: str, position: Position) -> str | None:
+        """The file that holds ``position``: the live one, or else the newest one that it was rolled to."""
+        live = f"{folder}/{self.file_name}"
+        if _holds(file_system, live, position):
+            return live
+        others = [info for info in file_system.get_file_info(FileSelector(folder)) if info.is_file]
+        others.sort(key=lambda info: info.mtime_ns, reverse=True)
+        return next((info.path for info in others if _holds(file_system, info.path, position)), None)
+
+    def _planned(self) -> dict[str, Position]:
+        file_system, path = _open(self.memo)
+        if not file_system.get_file_info(path).is_file:
+            return {}
+        with file_system.open_input_stream(path) as memo:
+            return {agent: Position(*values) for agent, values in json.loads(memo.read()).items()}
+
+    def _remember(self, offset: dict) -> None:
+        file_system, path = _open(self.memo)
+        with file_system.open_output_stream(f"{path}.draft") as draft:
+            draft.write(json.dumps(offset).encode())
+        file_system.move(f"{path}.draft", path)
+
+
+def _open(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
+def _head(file: pa.NativeFile, end: int) -> str:
+    return hashlib.sha256(file.read_at(min(end, _HEAD_BYTES), 0)).hexdigest()[:32]
+
+
+def _holds(file_system: FileSystem, path: str, position: Position) -> bool:
+    try:
+        with file_system.open_input_file(path) as file:
+            return file.size() >= position.end and _head(file, position.end) == position.head
+    except FileNotFoundError:
+        return False
+
+
+def _last_position(file_system: FileSystem, path: str, generation: int) -> Position | None:
+    """Just past the last line feed, so that an unfinished line is held back. None without a complete line."""
+    with file_system.open_input_file(path) as file:
+        for stop in range(file.size(), 0, -_PROBE_BYTES):
+            start = max(stop - _PROBE_BYTES, 0)
+            found = file.read_at(stop - start, start).rfind(b"\n")
+            if found >= 0:
+                end = start + found + 1
+                return Position(generation, end, _head(file, end))
+    return None
+
+
+def _next_line_start(file: pa.NativeFile, at: int) -> int:
+    """The first line start at or after ``at``. Neighbouring tasks find the same one."""
+    if at == 0:
+        return 0
+    for start in range(at - 1, file.size(), _PROBE_BYTES):
+        found = file.read_at(_PROBE_BYTES, start).find(b"\n")
+        if found >= 0:
+            return start + found + 1
+    raise EOFError("the log was cut short before its lines were delivered")
