@@ -30,9 +30,9 @@ def is_long_enough(dialled: Column) -> Column:
     return F.length(dialled) >= NUMBER_LENGTH
 
 
-def is_mobile(dialled: Column) -> Column:
-    """Whether ``dialled`` ends in a number of one of the carriers."""
-    return is_long_enough(dialled) & F.substring(dialled, -NUMBER_LENGTH, 3).isin(MOBILE_PREFIXES)
+def is_mobile(number: Column) -> Column:
+    """Whether a bare number is complete and belongs to one of the carriers."""
+    return is_long_enough(number) & F.substring(number, 1, 3).isin(MOBILE_PREFIXES)
 
 
 def carrier_of(number: Column) -> Column:

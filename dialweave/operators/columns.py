@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that later filters read instead of computing it again.
+def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Add or replace columns, which later filters then read instead of computing them again.
 
     Catalyst copies a projected expression into every predicate that mentions it, so a line would be split or
     parsed once per predicate. It does not push predicates through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))

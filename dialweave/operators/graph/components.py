@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, steps = checkpoint(edges), []
     while True:
-        leaders = Lookup(_leaders(edges, seed=len(steps)), "node")
+        leaders = Lookup(_leaders(edges), "node")
         steps.append(leaders)
         merged = leaders.attach_each(edges, {"low": "_low", "high": "_high"}).select("leader_low", "leader_high")
         crossing = merged.where(F.col("leader_low") != F.col("leader_high"))
@@ -35,10 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return Lookup(summary, "leader").attach(final.table).drop("leader")
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbours."""
     draws = [
-        F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("leader"))
+        F.struct(F.xxhash64(name).alias("draw"), F.col(name).alias("leader"))
         for name in ("node", "neighbor")
     ]
     return links(edges).groupBy("node").agg(F.min(F.least(*draws))["leader"].alias("leader"))

@@ -33,21 +33,30 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def without_large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """All rows of the keys that have at most ``limit`` rows, partitioned by key.
+    """All rows of the keys that have at most ``limit`` rows, partitioned by key."""
+    sized = _enough_to_judge(rows, keys, limit).withColumn("_size", F.count("*").over(Window.partitionBy(*keys)))
+    return sized.where(F.col("_size") <= limit).drop("_size")
 
-    One row over the limit proves that a group is too large, so no task sends more than that for any key.
-    Spark makes that cut only for modest limits; above them the large groups are counted first.
+
+def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], limit: int, *aggregates: Column) -> DataFrame:
+    """``aggregates``, which may collect, over all rows of each key that has at most ``limit`` rows."""
+    groups = _enough_to_judge(rows, keys, limit).groupBy(*keys).agg(*aggregates, F.count("*").alias("_size"))
+    return groups.where(F.col("_size") <= limit).drop("_size")
+
+
+def bounded_arrays(rows: DataFrame, key: str, value: str, limit: int, name: str) -> DataFrame:
+    """One row per key with at most ``limit`` rows, holding its values as the array ``name``."""
+    return aggregate_small_groups(rows.select(key, value), [key], limit, F.collect_list(value).alias(name))
+
+
+def _enough_to_judge(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """Groups of up to ``limit`` rows whole, and larger ones either gone or cut to one row over the limit.
+
+    That one row proves a group too large, so no task has to send more for any key. Spark makes the cut before
+    the shuffle only for modest limits; above them the large groups are counted first.
     """
     if limit < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        evidence = top_per_key(rows, keys, keys, limit + 1, "_place")
-        sized = evidence.withColumn("_size", F.count("*").over(Window.partitionBy(*keys)))
-        return sized.where(F.col("_size") <= limit).drop("_place", "_size")
+        return top_per_key(rows, keys, keys, limit + 1, "_place").drop("_place")
     keyed = checkpoint(rows).withColumn("_group", F.struct(*keys))
     large = keyed.groupBy("_group").count().where(F.col("count") > limit).select("_group")
     return Lookup(large, "_group").missing(keyed).drop("_group").repartition(*keys)
-
-
-def bounded_arrays(rows: DataFrame, key: str, value: str, limit: int, name: str) -> DataFrame:
-    """One row per key with at most ``limit`` rows, holding its values as the array ``name``."""
-    kept = without_large_groups(rows.select(key, value), [key], limit)
-    return kept.groupBy(key).agg(F.collect_list(value).alias(name))

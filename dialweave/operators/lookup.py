@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dialweave.operators.skew import SHARD, HotKeys, salted_join, shard_of
+from dialweave.operators.skew import SHARD, EvenSalts, HotKeys
 from dialweave.scratch import checkpoint, measured_checkpoint
+from dialweave.session import shuffle_partitions
 
 _WORD_BYTES = 8
-# A stream's hot keys cannot be known beforehand, so each of its keys gets this many shards.
-_STREAM_SHARDS = 16
+# Up to this much of a table per task is joined by hashing, which spares sorting the other side.
+_HASHED_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 class Lookup:
@@ -28,9 +29,10 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str) -> None:
         self.key = key
         row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-        self.table, size = measured_checkpoint(table, rows=F.count("*"), bytes=F.sum(row_bytes))
-        self.row_count = size["rows"]
-        self.is_small = (size["bytes"] or 0) <= _broadcast_limit(table.sparkSession)
+        self.table, size = measured_checkpoint(table, bytes=F.sum(row_bytes))
+        spark, table_bytes = table.sparkSession, size["bytes"] or 0
+        self.is_small = table_bytes <= _broadcast_limit(spark)
+        self._strategy = "shuffle_hash" if table_bytes <= _HASHED_BYTES_PER_TASK * shuffle_partitions(spark) else "merge"
 
     def attach(self, rows: DataFrame, on: str | None = None, how: str = "inner", suffix: str = "") -> DataFrame:
         """``rows`` with the table's other columns, matched through the column ``on`` (by default the key).
@@ -46,10 +48,11 @@ class Lookup:
             table = self.table.toDF(*(on if name == self.key else name + suffix for name in self.table.columns))
             if self.is_small:
                 joined = joined.join(F.broadcast(table), on, how)
-            elif rows.isStreaming:
-                joined = _evenly_salted_join(joined, table, on, how)
-            else:
-                joined = salted_join(joined, table.hint("merge"), on, HotKeys.find(rows, [on]), how)
+                continue
+            keys = [on]
+            if salts := (EvenSalts() if rows.isStreaming else HotKeys.find(rows, keys)):
+                joined, table, keys = salts.scatter(joined, keys), salts.replicate(table, keys), [on, SHARD]
+            joined = joined.join(table.hint(self._strategy), keys, how).drop(SHARD)
         return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
     def matching(self, rows: DataFrame, *on: str) -> DataFrame:
@@ -67,12 +70,6 @@ def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     return Lookup(rows.groupBy(key).agg(F.count("*").alias(name)), key).attach(rows)
 
 
-def _evenly_salted_join(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
-    scattered = rows.withColumn(SHARD, shard_of(rows, F.lit(_STREAM_SHARDS)))
-    copies = table.withColumn(SHARD, F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SHARDS - 1))))
-    return scattered.join(copies.hint("merge"), [on, SHARD], how).drop(SHARD)
-
-
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     """About what a value takes up in memory."""
     if isinstance(kind, (T.StringType, T.BinaryType)):

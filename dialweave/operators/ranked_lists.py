@@ -4,44 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialweave.functions.lists import ranked_list
-from dialweave.operators.groups import latest_per_key, without_large_groups
+from dialweave.operators.groups import aggregate_small_groups, latest_per_key, without_large_groups
 from dialweave.operators.ordering import number_within
 
 ENTRIES_PER_PAGE = 100_000
 
 
-def ranked_lists(
+def ranked_lists(pairs: DataFrame, key: str, member: str, count: str, limit: int) -> DataFrame:
+    """Each key of distinct ``pairs`` with ``members``, ``total`` and ``list_text``, unless it has over ``limit``."""
+    return aggregate_small_groups(pairs, [key], limit, *_list_columns(member, count))
+
+
+def restated_lists(
     rows: DataFrame,
     keys: Sequence[str],
     member: str,
     count: str,
+    recency: Sequence[str],
     limit: int | None,
-    recency: Sequence[str] = (),
     entries_per_page: int = ENTRIES_PER_PAGE,
 ) -> DataFrame:
-    """The keys with ``page``, ``members``, ``total`` and ``list_text``, which goes by falling count.
-
-    A key with over ``limit`` rows gets no list. Rows with a null count weigh on that limit but are not listed.
-    If a member can come twice, name the ``recency`` columns: its latest row holds.
+    """Like ``ranked_lists``, for raw rows in which a member can come again: its latest by ``recency`` holds.
 
-    Without a limit nothing is left out. A list too long for one row then goes on over further pages, in rank
-    order. With a limit there is only page 0.
+    Repeats and rows with a null count weigh on the limit but are not listed. Without a limit nothing is left
+    out, and a list too long for one row goes on in rank order on the next ``page``.
     """
     if limit is not None:
         rows = without_large_groups(rows, keys, limit)
-    rows = rows.where(F.col(count).isNotNull())
-    if recency:
-        rows = latest_per_key(rows, [*keys, member], recency)
-    page = F.lit(0)
-    if limit is None:
-        rows = number_within(rows.select(*keys, member, count), keys, [F.desc(count), member], "_place")
-        page = F.floor((F.col("_place") - 1) / entries_per_page).cast("int")
-    return rows.groupBy(*keys, page.alias("page")).agg(
-        F.count("*").alias("members"),
-        F.sum(count).alias("total"),
-        ranked_list(F.col(member), F.col(count)).alias("list_text"),
-    )
+    latest = latest_per_key(rows.where(F.col(count).isNotNull()), [*keys, member], recency)
+    if limit is not None:
+        return latest.groupBy(*keys).agg(*_list_columns(member, count))
+    placed = number_within(latest.select(*keys, member, count), keys, [F.desc(count), member], "_place")
+    page = F.floor((F.col("_place") - 1) / entries_per_page).alias("page")
+    return placed.groupBy(*keys, page).agg(*_list_columns(member, count))
+
+
+def _list_columns(member: str, count: str) -> list[Column]:
+    text = ranked_list(F.col(member), F.col(count))
+    return [F.count("*").alias("members"), F.sum(count).alias("total"), text.alias("list_text")]

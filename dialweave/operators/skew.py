@@ -32,10 +32,6 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *rows.columns)
 
 
-def shard_of(rows: DataFrame, shards: Column) -> Column:
-    return F.pmod(row_hash(rows), shards).cast("int")
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The heaviest keys of a table, each with the number of shards that it needs.
@@ -71,7 +67,7 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Put every row in one shard of its key. An ordinary key has only shard 0."""
-        shard = F.coalesce(shard_of(rows, F.col("_shards")), F.lit(0))
+        shard = F.coalesce(_shard_of(rows, F.col("_shards")), F.lit(0))
         return self._join(rows, keys, "left").select(*rows.columns, shard.alias(SHARD))
 
     def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,11 +79,21 @@ class HotKeys:
         return rows.join(F.broadcast(self.table), _packed(keys) == F.col("_hot_key"), how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: str, hot: HotKeys | None, how: str = "inner") -> DataFrame:
-    """Join on ``on``, with each hot key's rows spread over its shards. ``table`` has few rows per key."""
-    if hot is None:
-        return rows.join(table, on, how)
-    return hot.scatter(rows, [on]).join(hot.replicate(table, [on]), [on, SHARD], how).drop(SHARD)
+@dataclass(frozen=True)
+class EvenSalts:
+    """The same few shards for every key. For streams, whose hot keys cannot be known beforehand."""
+
+    shards: int = 16
+
+    def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.withColumn(SHARD, _shard_of(rows, F.lit(self.shards)))
+
+    def replicate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.withColumn(SHARD, F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
+
+
+def _shard_of(rows: DataFrame, shards: Column) -> Column:
+    return F.pmod(row_hash(rows), shards).cast("int")
 
 
 def _packed(keys: Sequence[str]) -> Column:

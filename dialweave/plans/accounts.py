@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dialweave.functions.text import contains_any, is_known_user
 from dialweave.functions.web import parameter_value, split_host
 from dialweave.operators.columns import computed_once
-from dialweave.operators.groups import without_large_groups
+from dialweave.operators.groups import aggregate_small_groups, without_large_groups
 from dialweave.operators.lookup import Lookup
 from dialweave.operators.ordering import number_within
 from dialweave.operators.ranked_lists import ranked_lists
@@ -35,14 +35,14 @@ def login_accounts(broadband: DataFrame, rule: AccountRule = AccountRule()) -> D
 
 def account_lists(counts: DataFrame, limit: int = SIZE_LIMIT) -> DataFrame:
     """Each subscriber's ranked accounts as ``account_list``, unless it has over ``limit``."""
-    lists = ranked_lists(counts, ["subscriber"], "account", "sightings", limit)
+    lists = ranked_lists(counts, "subscriber", "account", "sightings", limit)
     return lists.select("subscriber", F.col("list_text").alias("account_list"))
 
 
 def user_lists(counts: DataFrame, limit: int = SIZE_LIMIT) -> DataFrame:
     """Each account's ranked subscribers, leaving out first crowded subscribers and then crowded accounts."""
     personal = without_large_groups(counts, ["subscriber"], limit)
-    return ranked_lists(personal, ["account"], "subscriber", "sightings", limit).select(
+    return ranked_lists(personal, "account", "subscriber", "sightings", limit).select(
         "account",
         F.col("members").alias("subscribers"),
         F.col("total").alias("sightings"),
@@ -75,7 +75,7 @@ def co_users(counts: DataFrame, requests: DataFrame, limit: int = SIZE_LIMIT) ->
     ranked = number_within(own, ["subject"], [F.desc("sightings"), "account"], "account_place")
 
     by_use = F.sort_array(F.collect_list(F.struct(-F.col("sightings"), "subscriber")))["subscriber"]
-    main_users = without_large_groups(counts, ["account"], limit).groupBy("account").agg(F.slice(by_use, 1, 2).alias("users"))
+    main_users = aggregate_small_groups(counts, ["account"], limit, F.slice(by_use, 1, 2).alias("users"))
     named = Lookup(main_users.where(F.size("users") == 2), "account").attach(ranked)
     co_user = F.array_remove("users", F.col("subject"))[0].alias("co_user")
     labels = named.groupBy("subject", co_user, "caseid").agg(F.max("account_place").alias("account_place"))
@@ -85,5 +85,5 @@ def co_users(counts: DataFrame, requests: DataFrame, limit: int = SIZE_LIMIT) ->
 
 def _sightings(rows: DataFrame, user: str, host: Column, rule: AccountRule) -> DataFrame:
     pictures = rows.where(is_known_user(F.col(user)) & contains_any(host, rule.hosts))
-    decoded = computed_once(pictures, "referrer", F.col("referrer"))
-    return computed_once(decoded, "account", parameter_value(F.col("referrer"), rule.parameter)).dropna(subset="account")
+    decoded = computed_once(pictures, referrer=F.col("referrer"))
+    return computed_once(decoded, account=parameter_value(F.col("referrer"), rule.parameter)).dropna(subset="account")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialweave.functions.lists import entry_text, joined_in_order, split_entries
-from dialweave.operators.ranked_lists import ranked_lists
+from dialweave.operators.ranked_lists import restated_lists
 from dialweave.plans.calls import monthly_pair_counts
 from dialweave.settings import SIZE_LIMIT
 from dialweave.sinks.stored_table import StoredTable
@@ -47,12 +47,13 @@ def update_pair_table(table: StoredTable, archive: DataFrame, months: Mapping[in
 
 def peer_lists(pair_lines: DataFrame, limit: int | None = SIZE_LIMIT, rank_by: str = "total") -> DataFrame:
     """Each ``folder`` and ``owner`` with its ranked peers. A restated pair keeps its last count."""
-    return ranked_lists(pair_lines.where("complete"), ["folder", "owner"], "peer", rank_by, limit, ["line_id"])
+    return restated_lists(pair_lines.where("complete"), ["folder", "owner"], "peer", rank_by, ["line_id"], limit)
 
 
 def inverted_lists(lists: DataFrame, limit: int | None = SIZE_LIMIT) -> DataFrame:
     """Each ``folder`` and ``member`` with the ranked owners whose lists name it."""
-    return ranked_lists(list_entries(lists), ["folder", "member"], "owner", "calls", limit, ["line_id", "entry_no"])
+    reading_order = ["line_id", "entry_no"]
+    return restated_lists(list_entries(lists), ["folder", "member"], "owner", "calls", reading_order, limit)
 
 
 def list_degrees(lists: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from dialweave.functions.digests import salted_digest
 from dialweave.functions.lists import ranked_list
 from dialweave.functions.phones import bare_number, carrier_of, is_long_enough, is_mobile, segment_of
 from dialweave.functions.text import is_filled
-from dialweave.operators.groups import without_large_groups
+from dialweave.operators.groups import aggregate_small_groups
 from dialweave.operators.lookup import Lookup
 from dialweave.operators.pairs import mirrored_counts, unordered
 from dialweave.settings import SIZE_LIMIT
@@ -21,12 +21,15 @@ UNKNOWN_CITY = "unknown"
 
 
 def is_mobile_call() -> Column:
-    return is_mobile(F.col("caller")) & is_mobile(F.col("callee"))
+    """Whether a record, as dialled, has a mobile number at both ends."""
+    return is_mobile(bare_number(F.col("caller"))) & is_mobile(bare_number(F.col("callee")))
 
 
 def mobile_calls(records: DataFrame) -> DataFrame:
     """The records with a mobile number at both ends, without dialling prefixes."""
-    return records.where(is_mobile_call()).withColumns({end: bare_number(F.col(end)) for end in ("caller", "callee")})
+    caller, callee = F.col("caller"), F.col("callee")
+    bare = computed_once(records, caller=bare_number(caller), callee=bare_number(callee))
+    return bare.where(is_mobile(caller) & is_mobile(callee))
 
 
 def undirected_calls(records: DataFrame) -> DataFrame:
@@ -75,15 +78,14 @@ def merged_pair_counts(records: DataFrame) -> DataFrame:
 
 def ranked_contacts(pairs: DataFrame, limit: int = SIZE_LIMIT) -> DataFrame:
     """Each number's peers, ranked ``by_calls`` and ``by_months``. A hub has no row but stays in others' lists."""
-    return (
-        without_large_groups(pairs, ["number"], limit)
-        .groupBy("number")
-        .agg(
-            F.count("*").alias("peers"),
-            F.sum("calls").alias("calls"),
-            ranked_list(F.col("peer"), F.col("calls")).alias("by_calls"),
-            ranked_list(F.col("peer"), F.col("periods")).alias("by_months"),
-        )
+    return aggregate_small_groups(
+        pairs,
+        ["number"],
+        limit,
+        F.count("*").alias("peers"),
+        F.sum("calls").alias("calls"),
+        ranked_list(F.col("peer"), F.col("calls")).alias("by_calls"),
+        ranked_list(F.col("peer"), F.col("periods")).alias("by_months"),
     )
 
 
@@ -94,7 +96,7 @@ def with_outcome(records: DataFrame) -> DataFrame:
         "outcome",
         F.when(~(is_filled(caller) & is_filled(callee)), "missing")
         .when(~(is_long_enough(caller) & is_long_enough(callee)), "too_short")
-        .when(~(is_mobile(caller) & is_mobile(callee)), "unlisted_prefix")
+        .when(~is_mobile_call(), "unlisted_prefix")
         .otherwise(KEPT),
     )
 

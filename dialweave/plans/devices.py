@@ -27,7 +27,7 @@ def device_counts(visits: DataFrame) -> DataFrame:
 def mac_pairs(visits: DataFrame) -> DataFrame:
     """The distinct ``subscriber`` and canonical ``mac`` pairs, from URLs and referrers as they were sent."""
     texts = visits.dropna(subset="subscriber").select("subscriber", F.explode(F.array("url", "referrer")).alias("text"))
-    found = computed_once(texts, "mac", last_mac(F.col("text"))).dropna(subset="mac")
+    found = computed_once(texts, mac=last_mac(F.col("text"))).dropna(subset="mac")
     return found.select("subscriber", canonical_mac(F.col("mac")).alias("mac")).distinct()
 
 
@@ -37,7 +37,7 @@ def watched_visits(visits: DataFrame, watch_list: DataFrame, *details: Column |
     The address must be written as on the list. ``visits`` may be a stream.
     """
     mac = last_mac(percent_decode(F.col("url")), TRACKER_SEPARATORS)
-    found = computed_once(visits.dropna(subset="subscriber"), "mac", mac).dropna(subset="mac")
+    found = computed_once(visits.dropna(subset="subscriber"), mac=mac).dropna(subset="mac")
     return Lookup(watch_list, "mac").matching(found.select(*details, "subscriber", "mac"))
 
 
@@ -68,7 +68,7 @@ def shared_devices(visits: DataFrame, archive: DataFrame, limit: int = SIZE_LIMI
         .groupBy("subscriber", "device_id")
         .agg(F.sum("visits").alias("visits"))
     )
-    lists = ranked_lists(counts, ["device_id"], "subscriber", "visits", limit)
+    lists = ranked_lists(counts, "device_id", "subscriber", "visits", limit)
     return lists.where(F.col("members") > 1).select(
         "device_id",
         F.col("members").alias("subscribers"),

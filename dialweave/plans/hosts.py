@@ -66,7 +66,7 @@ def audiences(summaries: DataFrame) -> DataFrame:
 def decoded_fields(visits: DataFrame) -> DataFrame:
     """Each visit's URL and referrer as plain text, and the URL's host by both rules."""
     url = F.col("url")
-    return computed_once(visits, "referrer", F.col("referrer")).select(
+    return computed_once(visits, referrer=F.col("referrer")).select(
         "visit_id",
         percent_decode(url).alias("url_text"),
         percent_decode(F.col("referrer")).alias("referrer_text"),
@@ -89,9 +89,9 @@ def typed_broadband(broadband: DataFrame) -> DataFrame:
 
 def mac_leaks(visits: DataFrame) -> DataFrame:
     """Each request with a hardware address in its URL, referrer or cookie, and its host's total of those."""
-    decoded = computed_once(visits.where(F.col("host").isNotNull()), "referrer", F.col("referrer"))
+    decoded = computed_once(visits.where(F.col("host").isNotNull()), referrer=F.col("referrer"))
     texts = [percent_decode(F.col("url")), percent_decode(F.col("referrer")), F.col("cookie")]
-    requests = computed_once(decoded, "texts", F.array(*(F.coalesce(text, F.lit("")) for text in texts)))
+    requests = computed_once(decoded, texts=F.array(*(F.coalesce(text, F.lit("")) for text in texts)))
     url, referrer, cookie = (has_mac(F.col("texts")[index], TRACKER_SEPARATORS) for index in range(len(texts)))
     leaks = requests.where(url | referrer | cookie).select("visit_id", "host", F.array_join("texts", "|").alias("detail"))
     return with_group_size(leaks, "host", "host_total").select("visit_id", "host", "host_total", "detail")

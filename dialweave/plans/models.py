@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialweave.operators.graph.adjacency import degrees, links, without_hubs
@@ -169,6 +169,11 @@ def _report_quality(scored: DataFrame, label: str, folder: str) -> None:
     ranking_quality(scored, ["probability", "overlap"], label).write.mode("overwrite").json(f"{folder}/quality")
 
 
+def reported_quality(spark: SparkSession, folder: str) -> dict[str, float | None]:
+    """The area under the ROC curve of ``probability`` and of ``overlap``, as last reported in ``folder``."""
+    return dict(spark.read.json(f"{folder}/quality", "score string, area_under_roc double").collect())
+
+
 def fit_degree_weights(records: DataFrame, limit: int = SIZE_LIMIT, max_degree: int = MAX_WEIGHTED_DEGREE) -> DataFrame:
     """For each degree ``idx``: how often two non-hub contacts of such a number talk in the latest month.
 

@@ -69,7 +69,7 @@ def best_candidates(
     )
     candidates = profiles.select("subject", "known.contact", "known.gain", F.explode("reached").alias("candidate"))
     active = Lookup(recent.where(F.size("contacts") >= reports.min_overlap), "number")
-    compared = computed_once(active.attach(candidates, "candidate"), "shared", F.array_intersect("contact", "contacts"))
+    compared = computed_once(active.attach(candidates, "candidate"), shared=F.array_intersect("contact", "contacts"))
 
     gain_of = F.map_from_arrays("contact", "gain")
     scored = compared.where(F.size("shared") >= reports.min_overlap).select(

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from dialweave import files
 
 # This many parts of equal standing are rewritten as one.
-_PARTS_PER_FOLD = 4
+_PARTS_PER_FOLD = 8
 
 
 @dataclass(frozen=True)

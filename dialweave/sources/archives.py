@@ -17,7 +17,7 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     counts = F.struct(parse_count(field_at(fields, 3)).alias("total"), parse_count(field_at(fields, 4)).alias("periods"))
-    parsed = computed_once(computed_once(lines, "fields", split_fields(F.col("line"))), "counts", counts)
+    parsed = computed_once(computed_once(lines, fields=split_fields(F.col("line"))), counts=counts)
     readable_periods = F.col("counts.periods").isNotNull() | (F.size(fields) == 3)
     return parsed.select(
         "line_id",

@@ -51,7 +51,7 @@ FORMATS: Mapping[str, Callable[[Column], Column]] = {
 def parse_codes(lines: DataFrame) -> DataFrame:
     """``line_id``, ``kind``, ``code`` and ``city`` for lines with a ``file_name``; nulls for unusable lines."""
     listing = F.coalesce(*(F.when(F.col("file_name") == name, read(F.col("line"))) for name, read in FORMATS.items()))
-    return computed_once(lines, "listing", listing).select("line_id", "listing.*")
+    return computed_once(lines, listing=listing).select("line_id", "listing.*")
 
 
 def code_table(listings: DataFrame) -> DataFrame:

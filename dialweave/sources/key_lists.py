@@ -20,7 +20,7 @@ def digest_requests(lines: DataFrame) -> DataFrame:
 def tagged_requests(lines: DataFrame) -> DataFrame:
     """Lines of tag, tab, key: the exact ``lookup_key`` and its last ``tag``."""
     fields = F.col("fields")
-    tagged = computed_once(lines, "fields", split_fields(F.col("line"))).where(F.size(fields) >= 2)
+    tagged = computed_once(lines, fields=split_fields(F.col("line"))).where(F.size(fields) >= 2)
     keyed = tagged.select("line_id", field_at(fields, 2).alias("lookup_key"), field_at(fields, 1).alias("tag"))
     return latest_per_key(keyed, ["lookup_key"], ["line_id"]).drop("line_id")
 

@@ -45,7 +45,7 @@ def parse_named(lines: DataFrame, files: NamedFiles) -> DataFrame:
 
     parsed = F.coalesce(*(F.when(_matches(file_name, glob), read_as(list(own))) for glob, own in files.fields.items()))
     too_long = F.lit(False) if files.max_line_length is None else F.length("line") > files.max_line_length
-    return computed_once(lines, "fields", split_fields(F.col("line"))).select(
+    return computed_once(lines, fields=split_fields(F.col("line"))).select(
         parsed["record"].alias("record"),
         F.coalesce(parsed["complete"], F.lit(False)).alias("complete"),
         too_long.alias("too_long"),

@@ -35,7 +35,7 @@ def call_files_by_month(spark: SparkSession, path: str) -> dict[int, DataFrame]:
 
 def parse_calls(lines: DataFrame, layout: Layout, also_required: Sequence[str] = ()) -> DataFrame:
     """Call records, each with the ``folder_month`` of the nearest yyyyMM folder above its file."""
-    return computed_once(lines, "fields", F.split("line", layout.delimiter)).select(
+    return computed_once(lines, fields=F.split("line", layout.delimiter)).select(
         _field(layout, "record_id").try_cast("bigint").alias("record_id"),
         _folder_month().alias("folder_month"),
         *_fields(layout, "caller", "callee"),
@@ -47,7 +47,7 @@ def parse_calls(lines: DataFrame, layout: Layout, also_required: Sequence[str] =
 
 def parse_visits(lines: DataFrame, layout: Layout, required: Sequence[str]) -> DataFrame:
     """Web requests from phones. A cut record is complete as long as it holds the ``required`` fields."""
-    return computed_once(lines, "fields", F.split("line", layout.delimiter)).select(
+    return computed_once(lines, fields=F.split("line", layout.delimiter)).select(
         _field(layout, "visit_id").try_cast("bigint").alias("visit_id"),
         log_timestamp(_field(layout, "visit_ts")).alias("visit_ts"),
         *_fields(layout, "subscriber", "device_id", "host", "url", "referrer", "cookie"),
@@ -60,7 +60,7 @@ def parse_puts(lines: DataFrame, layout: Layout) -> DataFrame:
     put_id = _field(layout, "put_id").try_cast("bigint")
     written_at = log_timestamp(_field(layout, "written_at"))
     wide_enough = _complete(layout, ["put_id", "row_key", "written_at"])
-    return computed_once(lines, "fields", F.split("line", layout.delimiter)).select(
+    return computed_once(lines, fields=F.split("line", layout.delimiter)).select(
         put_id.alias("put_id"),
         *_fields(layout, "row_key", "cell_value"),
         written_at.alias("written_at"),
@@ -70,7 +70,7 @@ def parse_puts(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def parse_broadband(lines: DataFrame, layout: Layout = BROADBAND_LAYOUT) -> DataFrame:
     """Web requests from home lines. Trailing empty fields do not count."""
-    return computed_once(lines, "fields", split_fields(F.col("line"), layout.delimiter)).select(
+    return computed_once(lines, fields=split_fields(F.col("line"), layout.delimiter)).select(
         *lines.columns,
         F.size("fields").alias("field_count"),
         *_fields(layout, "login", "client_address", "referrer", "url"),
@@ -83,7 +83,7 @@ def parse_broadband(lines: DataFrame, layout: Layout = BROADBAND_LAYOUT) -> Data
 
 def parse_customers(lines: DataFrame, layout: Layout = CUSTOMER_LAYOUT) -> DataFrame:
     """Customer records, with all fields that the layout names. Trailing empty fields do not count."""
-    return computed_once(lines, "fields", split_fields(F.col("line"), layout.delimiter)).select(
+    return computed_once(lines, fields=split_fields(F.col("line"), layout.delimiter)).select(
         *lines.columns,
         *_fields(layout, *layout.fields),
         (_field(layout, "remove_flag") == "0").alias("active"),

@@ -30,7 +30,7 @@ def parse_subjects(lines: DataFrame, attributes: SubjectAttributes = SubjectAttr
     record = T.StructType([T.StructField(name, T.StringType()) for name in dict.fromkeys(names.values())])
     schema = T.StructType().add("values", T.ArrayType(record)).add("closed", "boolean").add("corrupt", "string")
     wrapped = F.concat(F.lit('{"values":['), "line", F.lit('],"closed":true}'))
-    parsed = computed_once(lines, "envelope", F.from_json(wrapped, schema, _STRICT_JSON))
+    parsed = computed_once(lines, envelope=F.from_json(wrapped, schema, _STRICT_JSON))
 
     envelope = F.col("envelope")
     intact = envelope["closed"] & envelope["corrupt"].isNull() & (F.size(envelope["values"]) == 1)

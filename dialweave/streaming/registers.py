@@ -19,21 +19,26 @@ from dialweave.sinks.stored_table import StoredTable
 from dialweave.streaming.delivery import accept, append_to, counted, merge_into
 
 
-def pair_count_table(spark: SparkSession, path: str) -> StoredTable:
-    """``calls`` and ``last_call`` per ``number`` and ``peer``."""
+def _pair_table(spark: SparkSession, path: str) -> StoredTable:
+    """Each pair is stored once, smaller number first."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("number", "peer").agg(F.sum("calls").alias("calls"), F.max("last_call").alias("last_call"))
+        return rows.groupBy("low", "high").agg(F.sum("calls").alias("calls"), F.max("last_call").alias("last_call"))
 
-    return StoredTable(spark, path, ["number", "peer"], combine)
+    return StoredTable(spark, path, ["low", "high"], combine)
+
+
+def pair_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The current ``calls`` and ``last_call`` per ``number`` and ``peer``."""
+    return mirrored_counts(_pair_table(spark, path).read(), "number", "peer", "calls")
 
 
 def count_call_pairs(records: DataFrame, path: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep ``pair_count_table`` current. Records equal in id, caller and callee are one call."""
+    """Keep ``pair_counts`` current. Records equal in id, caller and callee are one call."""
     mobile = calls.mobile_calls(counted(records, calls.is_mobile_call()))
     once = _counted_once(mobile, ["record_id", "caller", "callee"], "start_ts", "calls")
     pairs = unordered(once.select("caller", "callee", "calls", F.col("start_ts").alias("last_call")), "caller", "callee")
-    return merge_into(mirrored_counts(pairs, "number", "peer", "calls"), pair_count_table(records.sparkSession, path), pace)
+    return merge_into(pairs, _pair_table(records.sparkSession, path), pace)
 
 
 def daily_count_table(spark: SparkSession, path: str) -> StoredTable:
