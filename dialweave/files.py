@@ -20,11 +20,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def overlap(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether ``folder`` holds, or lies in, the path ``pattern`` or any that it matches as a glob."""
+    file_system, target = _resolve(spark, pattern)
+    matches = [status.getPath().toString() for status in file_system.globStatus(target) or []]
+    one = qualified(spark, folder).rstrip("/") + "/"
+    others = (path.rstrip("/") + "/" for path in [qualified(spark, pattern), *matches])
+    return any(one.startswith(other) or other.startswith(one) for other in others)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _resolve(spark, path)
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, target = _resolve(spark, path)
+    return file_system.isFile(target)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # What the probes write when they do not know the subscriber or login.
 UNKNOWN_USER = "none"
 
+LARGEST_COUNT = 999_999_999
+
 # The space and all control characters before it.
 _PADDING = "".join(chr(code) for code in range(0x21))
 

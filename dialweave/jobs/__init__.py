@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from itertools import permutations
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,18 +22,22 @@ JOBS: dict[str, Callable[..., None]] = {
 }
 
 
-def run_job(spark: SparkSession, name: str, settings: Settings = Settings(), **arguments: str | bool) -> dict[str, Any]:
+def run_job(spark: SparkSession, name: str, settings: Settings = Settings(), **arguments: Any) -> dict[str, Any]:
     """Run the job called ``name`` and return its counts."""
-    refuse_overlap(spark, {role: path for role, path in arguments.items() if isinstance(path, str)})
-    run = Run(spark, settings)
-    JOBS[name](run, **arguments)
+    job, run = JOBS[name], Run(spark, settings)
+    refuse_overlap(spark, {role: path for role, path in arguments.items() if role in path_parameters(job)})
+    job(run, **arguments)
     return run.report()
 
 
+def path_parameters(job: Callable[..., None]) -> list[str]:
+    """A job's paths are its required parameters after the run."""
+    _, *parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
 def refuse_overlap(spark: SparkSession, paths: dict[str, str]) -> None:
     """An output that holds another path would wipe it, and one inside an input would be read back as data."""
-    folders = {role: files.qualified(spark, path).rstrip("/") + "/" for role, path in paths.items()}
-    for output in (role for role in folders if role.endswith("output")):
-        for other in folders.keys() - {output}:
-            if folders[other].startswith(folders[output]) or folders[output].startswith(folders[other]):
-                raise ValueError(f"{output} ({paths[output]}) overlaps {other} ({paths[other]})")
+    for output, other in permutations(paths, 2):
+        if output.endswith("output") and files.overlap(spark, paths[output], paths[other]):
+            raise ValueError(f"{output} ({paths[output]}) overlaps {other} ({paths[other]})")

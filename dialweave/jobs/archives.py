@@ -13,7 +13,8 @@ from dialweave.sources.archives import list_entries
 
 def pair_table_merge(run: Run, pairs: str, output: str) -> None:
     """Merge pair tables of three or four columns into one, adding up counts and periods."""
-    run.write(plan.merge_pairs(plan.valid_pairs(run.pairs(pairs))), output, ["owner", "peer"])
+    merged = plan.merge_pairs(plan.valid_pairs(run.pairs(pairs)))
+    run.write(plan.as_pair_lines(merged), output, ["owner", "peer"])
 
 
 def ranked_peer_lists(run: Run, pairs: str, output: str) -> None:

@@ -22,7 +22,9 @@ def new_contact_prediction(run: Run, calls: str, output: str, score_only: bool =
 def same_owner_model(run: Run, calls: str, customers: str, output: str, score_only: bool = False) -> None:
     """Estimate which numbers with similar contacts belong to one customer (scores/)."""
     known = owners(parse_customers(run.lines(customers), run.settings.customers))
-    scored = plan.predict_same_owner(run.call_records(calls), known, output, not score_only, run.settings.lists.size_limit)
+    scored = plan.predict_same_owner(
+        run.call_records(calls), known, output, not score_only, run.settings.lists.size_limit
+    )
     write_table(scored, f"{output}/scores")
     run.note(area_under_roc=plan.reported_quality(run.spark, output))
 

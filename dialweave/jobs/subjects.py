@@ -73,7 +73,9 @@ def similar_subjects(run: Run, calls: str, subjects: str, weights: str, output:
     run.write(labels.caller_labels(best).select("label", "number"), output, ["label", "number"])
 
 
-def case_label_export(run: Run, subjects: str, customers: str, visits: str, calls: str, weights: str, output: str) -> None:
+def case_label_export(
+    run: Run, subjects: str, customers: str, visits: str, calls: str, weights: str, output: str
+) -> None:
     """Run all three label jobs for one request list and deliver their labels together in labels/.
 
     Finished stages are kept in stages/ and are reused as long as the input files and settings stay the same.

@@ -28,7 +28,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     tiers = values.groupBy("tier").agg(
         F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )
-    merged = tiers.agg(
+    # Grouping by a constant gives no row for an empty input, where Spark could not combine zero sketches.
+    merged = tiers.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("all_rows")
     )
     return (

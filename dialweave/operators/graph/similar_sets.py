@@ -36,7 +36,9 @@ def _rarest_first(linked: DataFrame, min_overlap: int) -> DataFrame:
     member_bit = F.expr("shiftleft(1L, hash(neighbor) & 63)")
     sets = Lookup(linked.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(member_bit).alias("bitmap")), "node")
     members = sets.attach_each(linked, {"node": "", "neighbor": "_of_neighbor"}).drop("bitmap_of_neighbor")
-    return number_within(members.where(F.col("size") >= min_overlap), ["node"], ["size_of_neighbor", "neighbor"], "place")
+    return number_within(
+        members.where(F.col("size") >= min_overlap), ["node"], ["size_of_neighbor", "neighbor"], "place"
+    )
 
 
 def _candidates(members: DataFrame, threshold: float, min_overlap: int) -> DataFrame:

@@ -34,13 +34,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def without_large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """All rows of the keys that have at most ``limit`` rows, partitioned by key."""
-    sized = _enough_to_judge(rows, keys, limit).withColumn("_size", F.count("*").over(Window.partitionBy(*keys)))
+    sized = _cut_to_evidence(rows, keys, limit).withColumn("_size", F.count("*").over(Window.partitionBy(*keys)))
     return sized.where(F.col("_size") <= limit).drop("_size")
 
 
 def aggregate_small_groups(rows: DataFrame, keys: Sequence[str], limit: int, *aggregates: Column) -> DataFrame:
     """``aggregates``, which may collect, over all rows of each key that has at most ``limit`` rows."""
-    groups = _enough_to_judge(rows, keys, limit).groupBy(*keys).agg(*aggregates, F.count("*").alias("_size"))
+    groups = _cut_to_evidence(rows, keys, limit).groupBy(*keys).agg(*aggregates, F.count("*").alias("_size"))
     return groups.where(F.col("_size") <= limit).drop("_size")
 
 
@@ -49,7 +49,7 @@ def bounded_arrays(rows: DataFrame, key: str, value: str, limit: int, name: str)
     return aggregate_small_groups(rows.select(key, value), [key], limit, F.collect_list(value).alias(name))
 
 
-def _enough_to_judge(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+def _cut_to_evidence(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """Groups of up to ``limit`` rows whole, and larger ones either gone or cut to one row over the limit.
 
     That one row proves a group too large, so no task has to send more for any key. Spark makes the cut before

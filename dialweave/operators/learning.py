@@ -28,16 +28,24 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
-        """Learn the boolean ``label``. Without examples of both outcomes, the model is the smoothed base rate."""
+        """Learn the boolean ``label``.
+
+        Without examples of both outcomes there is nothing to learn. The model then starts from the smoothed base
+        rate and ranks by the first feature alone, so put the most trusted one first.
+        """
         positives, negatives = examples.agg(F.count_if(label), F.count_if(~F.col(label))).first()
         if not positives or not negatives:
-            return cls(math.log((positives + 1) / (negatives + 1)), list(features), [0.0] * len(features))
+            weights = [1.0] + [0.0] * (len(features) - 1)
+            return cls(math.log((positives + 1) / (negatives + 1)), list(features), weights)
         training = examples.select(_vector(features), F.col(label).cast("double").alias("label"))
         fitted = LogisticRegression(regParam=_REGULARISATION, maxIter=30, tol=1e-4).fit(training)
         return cls(fitted.intercept, list(features), fitted.coefficients.toArray().tolist())
 
     def probability(self) -> Column:
-        margin = sum((F.col(name).cast("double") * weight for name, weight in zip(self.features, self.weights)), F.lit(self.intercept))
+        margin = sum(
+            (F.col(name).cast("double") * weight for name, weight in zip(self.features, self.weights)),
+            F.lit(self.intercept),
+        )
         return 1 / (1 + F.exp(-margin))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -32,7 +32,9 @@ class Lookup:
         self.table, size = measured_checkpoint(table, bytes=F.sum(row_bytes))
         spark, table_bytes = table.sparkSession, size["bytes"] or 0
         self.is_small = table_bytes <= _broadcast_limit(spark)
-        self._strategy = "shuffle_hash" if table_bytes <= _HASHED_BYTES_PER_TASK * shuffle_partitions(spark) else "merge"
+        self._strategy = "shuffle_hash" if table_bytes <= _HASHED_BYTES_PER_TASK * shuffle_partitions(
+            spark
+        ) else "merge"
 
     def attach(self, rows: DataFrame, on: str | None = None, how: str = "inner", suffix: str = "") -> DataFrame:
         """``rows`` with the table's other columns, matched through the column ``on`` (by default the key).

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialweave.functions.lists import entry_text, joined_in_order, split_entries
+from dialweave.functions.text import LARGEST_COUNT
 from dialweave.operators.ranked_lists import restated_lists
 from dialweave.plans.calls import monthly_pair_counts
 from dialweave.settings import SIZE_LIMIT
@@ -26,6 +27,18 @@ def valid_pairs(pair_lines: DataFrame) -> DataFrame:
     return pair_lines.where("valid").select("owner", "peer", "total", "periods")
 
 
+def as_pair_lines(pairs: DataFrame) -> DataFrame:
+    """Merged pairs in a form that a later merge can read: a total too large for one line takes several."""
+    full_lines = F.floor(F.greatest(F.col("total") - 1, F.lit(0)) / LARGEST_COUNT)
+    is_first = F.col("piece") == 0
+    return pairs.withColumn("piece", F.explode(F.sequence(F.lit(0), full_lines))).select(
+        "owner",
+        "peer",
+        F.when(is_first, F.col("total") - full_lines * LARGEST_COUNT).otherwise(LARGEST_COUNT).alias("total"),
+        F.when(is_first, F.col("periods")).alias("periods"),
+    )
+
+
 def pair_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored table of ``owner``, ``peer``, ``total`` and ``periods``."""
     return StoredTable(spark, path, ["owner", "peer"], merge_pairs)

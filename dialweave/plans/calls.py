@@ -11,6 +11,7 @@ from dialweave.functions.digests import salted_digest
 from dialweave.functions.lists import ranked_list
 from dialweave.functions.phones import bare_number, carrier_of, is_long_enough, is_mobile, segment_of
 from dialweave.functions.text import is_filled
+from dialweave.operators.columns import computed_once
 from dialweave.operators.groups import aggregate_small_groups
 from dialweave.operators.lookup import Lookup
 from dialweave.operators.pairs import mirrored_counts, unordered
@@ -151,7 +152,9 @@ def contact_churn(records: DataFrame) -> DataFrame:
         .agg(*(F.bool_or(F.col("folder_month") == month).alias(f"in_{month}") for month in months))
     )
     changes = [
-        F.struct(F.lit(month).alias("folder_month"), F.col(f"in_{before}").alias("was"), F.col(f"in_{month}").alias("now"))
+        F.struct(
+            F.lit(month).alias("folder_month"), F.col(f"in_{before}").alias("was"), F.col(f"in_{month}").alias("now")
+        )
         for before, month in pairwise(months)
     ]
     was, now = F.col("was"), F.col("now")

@@ -39,7 +39,9 @@ def first_numbers(matched: DataFrame, count: int = Reports.customer_numbers) ->
 
 def with_totals(labels: DataFrame) -> DataFrame:
     """The result of ``first_numbers`` with its totals, ``all_subjects`` and ``all_numbers``, on every row."""
-    stored, totals = measured_checkpoint(labels, all_subjects=F.count_if(F.col("label_no") == 1), all_numbers=F.count("*"))
+    stored, totals = measured_checkpoint(
+        labels, all_subjects=F.count_if(F.col("label_no") == 1), all_numbers=F.count("*")
+    )
     return stored.withColumns({name: F.lit(total).cast("bigint") for name, total in totals.items()})
 
 

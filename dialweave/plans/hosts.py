@@ -51,7 +51,9 @@ def summary_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored ``audience_summaries``. Late visits merge into their month without the raw log."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("host", "month").agg(F.sum("visits").alias("visits"), F.hll_union_agg("sketch").alias("sketch"))
+        return rows.groupBy("host", "month").agg(
+            F.sum("visits").alias("visits"), F.hll_union_agg("sketch").alias("sketch")
+        )
 
     return StoredTable(spark, path, ["host", "month"], combine)
 
@@ -93,7 +95,9 @@ def mac_leaks(visits: DataFrame) -> DataFrame:
     texts = [percent_decode(F.col("url")), percent_decode(F.col("referrer")), F.col("cookie")]
     requests = computed_once(decoded, texts=F.array(*(F.coalesce(text, F.lit("")) for text in texts)))
     url, referrer, cookie = (has_mac(F.col("texts")[index], TRACKER_SEPARATORS) for index in range(len(texts)))
-    leaks = requests.where(url | referrer | cookie).select("visit_id", "host", F.array_join("texts", "|").alias("detail"))
+    leaks = requests.where(url | referrer | cookie).select(
+        "visit_id", "host", F.array_join("texts", "|").alias("detail")
+    )
     return with_group_size(leaks, "host", "host_total").select("visit_id", "host", "host_total", "detail")
 
 

@@ -136,7 +136,9 @@ def predict_same_owner(
     Pairs whose smaller number ends in 0, 1 or 2 are ``held_out`` from training and measure the quality. The
     model is saved in ``folder``, or read from there without ``train``; its quality is reported there too.
     """
-    owned = Lookup(owners, "number").attach_each(checkpoint(pair_features(records, limit)), {"low": "_low", "high": "_high"})
+    owned = Lookup(owners, "number").attach_each(
+        checkpoint(pair_features(records, limit)), {"low": "_low", "high": "_high"}
+    )
     examples = checkpoint(
         owned.withColumns(
             {
@@ -196,7 +198,9 @@ def fit_degree_weights(records: DataFrame, limit: int = SIZE_LIMIT, max_degree:
     met = contact_edges(recent).join(spokes.toDF("low", "ours"), "low").join(spokes.toDF("high", "theirs"), "high")
     shared = met.select("ours", F.explode(F.array_intersect(F.map_keys("ours"), F.map_keys("theirs"))).alias("centre"))
     successes = shared.select(F.col("ours")[F.col("centre")].alias("idx"), F.lit(1).alias("successes"))
-    every_degree = records.sparkSession.range(max_degree + 1, numPartitions=1).select(F.col("id").alias("idx"), F.lit(0).alias("trials"))
+    every_degree = records.sparkSession.range(max_degree + 1, numPartitions=1).select(
+        F.col("id").alias("idx"), F.lit(0).alias("trials")
+    )
     return (
         every_degree.unionByName(trials)
         .unionByName(successes, allowMissingColumns=True)

@@ -23,7 +23,9 @@ def degree_distribution(records: DataFrame) -> DataFrame:
 
     A graph of m edges has at most 2 * sqrt(m) different degrees, so the running sums fit one task.
     """
-    histogram = degrees(contact_edges(records)).groupBy(F.col("degree").alias("contacts")).agg(F.count("*").alias("numbers"))
+    histogram = (
+        degrees(contact_edges(records)).groupBy(F.col("degree").alias("contacts")).agg(F.count("*").alias("numbers"))
+    )
     up_to_here = Window.orderBy("contacts")
     contacts = F.col("contacts")
     return histogram.withColumns(
@@ -80,7 +82,11 @@ def replaced_numbers(records: DataFrame, limit: int = SIZE_LIMIT, min_overlap: i
     numbers = checkpoint(
         pairs.withColumn("node", F.explode(F.array("low", "high")))
         .groupBy("node")
-        .agg(F.count_if(is_edge).alias("degree"), F.bool_or("lately").alias("lately"), F.bool_or("earlier").alias("earlier"))
+        .agg(
+            F.count_if(is_edge).alias("degree"),
+            F.bool_or("lately").alias("lately"),
+            F.bool_or("earlier").alias("earlier"),
+        )
     )
     hubs = Lookup(numbers.where(F.col("degree") > limit).select("node"), "node")
     lists = checkpoint(neighbor_lists(hubs.missing(pairs.where(is_edge), "low", "high")).join(numbers, "node"))

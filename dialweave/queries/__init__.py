@@ -11,7 +11,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialweave.queries import accounts, archives, calls, customers, devices, hosts, keyed, logs, models, network, subjects
+from dialweave.queries import (
+    accounts,
+    archives,
+    calls,
+    customers,
+    devices,
+    hosts,
+    keyed,
+    logs,
+    models,
+    network,
+    subjects,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query

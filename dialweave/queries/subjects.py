@@ -72,5 +72,7 @@ def subject_hop_distance(spark: SparkSession, folder: str) -> DataFrame:
 def case_label_export(spark: SparkSession, folder: str) -> DataFrame:
     """The labels of all three methods: customer numbers (code 10), shared accounts (20), similar callers (3)."""
     tables, work = Tables(spark, folder), new_folder(spark, "labels")
-    inputs = export.CaseInputs(tables.requests(), tables.customers(), tables.visits(), tables.call_records(), tables.weights())
+    inputs = export.CaseInputs(
+        tables.requests(), tables.customers(), tables.visits(), tables.call_records(), tables.weights()
+    )
     return export.export_labels(inputs, f"{work}/stages", f"{work}/labels")

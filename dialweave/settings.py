@@ -221,8 +221,13 @@ def _overridden(section: Any, values: Mapping[str, Any], prefix: str) -> Any:
     for name, value in values.items():
         _require(name in known, f"unknown setting {prefix}{name}")
         current = getattr(section, name)
-        if is_dataclass(current):
-            _require(isinstance(value, Mapping), f"{prefix}{name} must be a section")
-            value = _overridden(current, value, f"{prefix}{name}.")
-        changes[name] = value
+        expected = dict if is_dataclass(current) else list if isinstance(current, tuple) else type(current)
+        _require(current is None or type(value) is expected, f"{prefix}{name} must be of type {expected.__name__}")
+        changes[name] = _overridden(current, value, f"{prefix}{name}.") if is_dataclass(current) else _frozen(value)
     return replace(section, **changes)
+
+
+def _frozen(value: Any) -> Any:
+    if isinstance(value, dict):
+        return {name: _frozen(item) for name, item in value.items()}
+    return tuple(value) if isinstance(value, list) else value

@@ -16,7 +16,9 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
     ``complete`` lines have at least three fields; in ``valid`` ones every count present is readable too.
     """
     fields = F.col("fields")
-    counts = F.struct(parse_count(field_at(fields, 3)).alias("total"), parse_count(field_at(fields, 4)).alias("periods"))
+    counts = F.struct(
+        parse_count(field_at(fields, 3)).alias("total"), parse_count(field_at(fields, 4)).alias("periods")
+    )
     parsed = computed_once(computed_once(lines, fields=split_fields(F.col("line"))), counts=counts)
     readable_periods = F.col("counts.periods").isNotNull() | (F.size(fields) == 3)
     return parsed.select(

@@ -26,7 +26,9 @@ def strip_byte_order_marks(lines: DataFrame) -> DataFrame:
     )
     marked_heads = heads.where(F.col("line_id") == F.col("first_marked")).select("line_id", F.lit(True).alias("strip"))
     flagged = Lookup(marked_heads, "line_id").attach(lines, how="left")
-    return flagged.withColumn("line", F.when(F.col("strip"), F.substr("line", F.lit(2))).otherwise(F.col("line"))).drop("strip")
+    return flagged.withColumn(
+        "line", F.when(F.col("strip"), F.substr("line", F.lit(2))).otherwise(F.col("line"))
+    ).drop("strip")
 
 
 def parse_named(lines: DataFrame, files: NamedFiles) -> DataFrame:
@@ -39,7 +41,9 @@ def parse_named(lines: DataFrame, files: NamedFiles) -> DataFrame:
     fields, file_name = F.col("fields"), file_name_of(F.col("file_path"))
 
     def read_as(file_fields: list[str]) -> Column:
-        values = (field_at(fields, file_fields.index(name) + 1) if name in file_fields else F.lit(None) for name in names)
+        values = (
+            field_at(fields, file_fields.index(name) + 1) if name in file_fields else F.lit(None) for name in names
+        )
         record = F.struct(*(value.cast("string").alias(name) for name, value in zip(names, values)))
         return F.struct(record.alias("record"), (F.size(fields) >= len(file_fields)).alias("complete"))
 

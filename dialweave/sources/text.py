@@ -19,7 +19,7 @@ def read_lines(
 ) -> DataFrame:
     """``line_id``, ``file_path`` and ``line`` for every line of a file, a folder tree or a glob.
 
-    ``file_path`` starts with the last name in ``path``. ``line_id`` is a struct that sorts by file and then by
+    ``file_path`` starts at the innermost folder that ``path`` names. ``line_id`` is a struct that sorts by file and then by
     position, which costs no pass over the data. Compressed files are unpacked; a byte order mark is dropped.
     ``only_files`` is a condition on ``file_path``: the files that fail it are never opened.
     """
@@ -61,8 +61,9 @@ def _file_path(spark: SparkSession, path: str) -> Column:
 
     Subfolders that a job wrote as ``folder=202401`` read as ``202401``, so that jobs can be chained.
     """
-    before_wildcards = re.sub(r"/[^/]*[*?\[{].*", "", files.qualified(spark, path))
-    base = posixpath.dirname(before_wildcards).rstrip("/") + "/"
+    named = re.sub(r"/[^/]*[*?\[{].*", "", files.qualified(spark, path))
+    folder = posixpath.dirname(named) if files.is_file(spark, named) else named
+    base = posixpath.dirname(folder).rstrip("/") + "/"
     uri = F.col("_metadata.file_path")
     unescaped = F.url_decode(F.replace(F.replace(uri, F.lit("+"), F.lit("%2B")), F.lit("%252F"), F.lit("/")))
     relative = F.substr(F.when(uri.contains("%"), unescaped).otherwise(uri), F.lit(len(base) + 1))

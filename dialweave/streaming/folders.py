@@ -48,8 +48,14 @@ def ingest(spark: SparkSession, root: str, output: str, pace: Pace = Pace()) ->
         folder = f"{output}/batch={batch_id}"
         if files.is_complete(spark, folder):
             return
-        positions = {"path": F.col("file.file_path"), BLOCK: F.col("file.file_block_start"), SERIAL: F.monotonically_increasing_id()}
-        lines = batch.withColumns(positions).select("agent", "file_name", "body", "file.file_size", *positions).persist()
+        positions = {
+            "path": F.col("file.file_path"),
+            BLOCK: F.col("file.file_block_start"),
+            SERIAL: F.monotonically_increasing_id(),
+        }
+        lines = (
+            batch.withColumns(positions).select("agent", "file_name", "body", "file.file_size", *positions).persist()
+        )
         try:
             numbered = _with_byte_order_marks(number_across_blocks(lines, ["path"], "line_no"), lines)
             write_table(numbered.select("agent", "file_name", "line_no", "body"), folder)
@@ -87,7 +93,9 @@ def dated_file_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, key, combine)
 
 
-def count_dated_files(lines: DataFrame, path: str, pace: Pace = Pace(), logs: GatewayLogs = GatewayLogs()) -> StreamingQuery:
+def count_dated_files(
+    lines: DataFrame, path: str, pace: Pace = Pace(), logs: GatewayLogs = GatewayLogs()
+) -> StreamingQuery:
     """Keep ``dated_file_table`` current with the lines of files whose name matches the date pattern."""
     dated = accept(lines.withColumn("file_date", file_date(logs.date_pattern)), F.col("file_date").isNotNull())
     changes = dated.select(
@@ -117,5 +125,9 @@ def decode(lines: DataFrame, output: str, pace: Pace = Pace(), logs: GatewayLogs
     if policy == "fail":
         text = F.coalesce(text, F.raise_error(F.format_string("invalid bytes in %s/%s", "agent", "file_name")))
     decoded = F.col("line_text").isNotNull()
-    outcome = lines.drop("file").withColumn("line_text", text).withColumns({"decoded": decoded, "body": F.when(~decoded, F.col("body"))})
+    outcome = (
+        lines.drop("file")
+        .withColumn("line_text", text)
+        .withColumns({"decoded": decoded, "body": F.when(~decoded, F.col("body"))})
+    )
     return append_to(counted(outcome, F.col("decoded")), output, pace, divided_by=["decoded"])

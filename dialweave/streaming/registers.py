@@ -37,7 +37,9 @@ def count_call_pairs(records: DataFrame, path: str, pace: Pace = Pace()) -> Stre
     """Keep ``pair_counts`` current. Records equal in id, caller and callee are one call."""
     mobile = calls.mobile_calls(counted(records, calls.is_mobile_call()))
     once = _counted_once(mobile, ["record_id", "caller", "callee"], "start_ts", "calls")
-    pairs = unordered(once.select("caller", "callee", "calls", F.col("start_ts").alias("last_call")), "caller", "callee")
+    pairs = unordered(
+        once.select("caller", "callee", "calls", F.col("start_ts").alias("last_call")), "caller", "callee"
+    )
     return merge_into(pairs, _pair_table(records.sparkSession, path), pace)
 
 
@@ -70,7 +72,9 @@ def account_register(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, ["subscriber", "account"], combine)
 
 
-def register_accounts(visits: DataFrame, path: str, pace: Pace = Pace(), rule: AccountRule = AccountRule()) -> StreamingQuery:
+def register_accounts(
+    visits: DataFrame, path: str, pace: Pace = Pace(), rule: AccountRule = AccountRule()
+) -> StreamingQuery:
     """Keep ``account_register`` current. Sightings with one visit id are one visit."""
     sightings = accounts.mobile_sightings(counted(visits, F.lit(True)), rule)
     once = _counted_once(sightings, ["subscriber", "account", "visit_id"], "visit_ts", "visits")

@@ -15,7 +15,9 @@ from dialweave.streaming import live_source
 from dialweave.streaming.delivery import append_to, counted
 
 
-def tail(spark: SparkSession, root: str, output: str, pace: Pace = Pace(), logs: GatewayLogs = GatewayLogs()) -> StreamingQuery:
+def tail(
+    spark: SparkSession, root: str, output: str, pace: Pace = Pace(), logs: GatewayLogs = GatewayLogs()
+) -> StreamingQuery:
     """Append each complete line of ``<root>/<agent>/<live file>`` to ``output`` exactly once, undecoded.
 
     A line is known by its ``agent``, its ``start_offset`` in bytes and the ``generation`` of the live file,

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import odd_tables, write_tables
 from tests.support import AS_IF_LARGE, configured
 
 
@@ -37,3 +38,13 @@ def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[No
     """Run a test once on the paths for small data and once on those for large data."""
     with configured(spark, AS_IF_LARGE if request.param == "large" else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -75,6 +75,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
     columns, expected = run_sql(folder, sql)
+    assert expected, "the statement gives no rows, so the comparison would prove nothing"
     assert result.columns == columns, f"got columns {result.columns}, expected {columns}"
     assert_same_rows(rows_of(result), expected)
 

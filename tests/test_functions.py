@@ -66,7 +66,9 @@ def test_a_span_of_days_includes_both_ends_and_tolerates_reversed_ones(check):
 def test_mobile_numbers_are_judged_by_their_last_eleven_characters(check):
     good = ["13000000000", "+8613000000000", "1790018900000000", "138****0000", " 17000000000"]
     bad = ["1300000000", "13000000000 ", "15400000000", "17100000000", "１３０００００００００", ""]
-    check(lambda value: phones.is_mobile(phones.bare_number(value)), dict.fromkeys(good, True) | dict.fromkeys(bad, False))
+    check(
+        lambda value: phones.is_mobile(phones.bare_number(value)), dict.fromkeys(good, True) | dict.fromkeys(bad, False)
+    )
 
 
 def test_every_listed_prefix_has_one_carrier(check):
@@ -99,7 +101,16 @@ def test_percent_decoding_agrees_with_the_standard_library(check):
 def test_hosts(check):
     check(web.split_host, {"http://a.test:80/p": "a.test:80", "a.test/p/q/r": "q", "a.test/p": None, "http://": ""})
     named = ["HTTPS://A.test/x", "A.test", "A.test?q=/", "A.test#f", "http://u:p@A.test:8080/a@b", "A.test:/"]
-    blank = ["index.HTML", "http://a.htm:80/", "http://a_b.test/", "http://a.test/a b", "a.test/%z", "a.test:x", "", None]
+    blank = [
+        "index.HTML",
+        "http://a.htm:80/",
+        "http://a_b.test/",
+        "http://a.test/a b",
+        "a.test/%z",
+        "a.test:x",
+        "",
+        None,
+    ]
     check(web.parsed_host, dict.fromkeys(named, "A.test") | dict.fromkeys(blank, ""))
 
 
@@ -127,7 +138,10 @@ def test_hardware_addresses_agree_with_a_search_from_every_position(check):
     texts = ["".join(chance.choices(["0a:", "B1-", "c2,", "f", "\n"], [5, 5, 5, 1, 1], k=8)) for _ in range(300)]
     found = {value: [match[0] for at in range(1, len(value)) if (match := address.match(value, at))] for value in texts}
     separators = hardware.TRACKER_SEPARATORS
-    check(lambda value: hardware.last_mac(value, separators), {value: macs[-1] if macs else None for value, macs in found.items()})
+    check(
+        lambda value: hardware.last_mac(value, separators),
+        {value: macs[-1] if macs else None for value, macs in found.items()},
+    )
     check(lambda value: hardware.has_mac(value, separators), {value: bool(macs) for value, macs in found.items()})
 
 

@@ -21,7 +21,12 @@ from tests.support import assert_same_rows, in_order, rows_of
 def _sample_edges():
     chance = random.Random(11)
     people = [f"p{n:02d}" for n in range(60)]
-    ties = [pair for first in range(0, 60, 10) for pair in combinations(people[first : first + 10], 2) if chance.random() < 0.5]
+    ties = [
+        pair
+        for first in range(0, 60, 10)
+        for pair in combinations(people[first : first + 10], 2)
+        if chance.random() < 0.5
+    ]
     ties += [(hub, person) for hub in ("hub1", "hub2") for person in chance.sample(people[:50], 42)]
     ties += [(twin, person) for twin in ("twin1", "twin2") for person in ("hub1", "hub2", "p01")]
     ties += [*pairwise(["p00", "c1", "c2", "c3"]), ("x", "y")]
@@ -48,7 +53,11 @@ def edges(spark):
 
 
 def chain(spark, length):
-    return spark.range(length).select(*(F.format_string("%05d", F.col("id") + step) for step in (0, 1))).toDF("low", "high")
+    return (
+        spark.range(length)
+        .select(*(F.format_string("%05d", F.col("id") + step) for step in (0, 1)))
+        .toDF("low", "high")
+    )
 
 
 @pytest.mark.usefixtures("any_size")
@@ -73,7 +82,9 @@ def test_overlaps(spark, edges):
 
 @pytest.mark.usefixtures("any_size")
 def test_triangles(edges):
-    expected = [(node, len(near), sum(b in AROUND[a] for a, b in combinations(near, 2))) for node, near in AROUND.items()]
+    expected = [
+        (node, len(near), sum(b in AROUND[a] for a, b in combinations(near, 2))) for node, near in AROUND.items()
+    ]
     assert rows_of(triangle_counts(edges)) == in_order(expected)
 
 
@@ -85,7 +96,9 @@ def test_page_rank(spark):
     scores = dict.fromkeys(AROUND, 1 / len(AROUND))
     for _ in range(6):
         scores = {
-            node: 0.15 / len(AROUND) + 0.85 * sum(scores[other] * weights[node, other] / strength[other] for other in near)
+            node: 0.15 / len(AROUND) + 0.85 * sum(
+                scores[other] * weights[node, other] / strength[other] for other in near
+            )
             for node, near in AROUND.items()
         }
     weighted = spark.createDataFrame([(*edge, weights[edge]) for edge in EDGES], "low string, high string, calls int")
@@ -112,7 +125,9 @@ def test_nearest_sources(spark, edges):
 
 
 def test_the_search_follows_a_long_chain_to_its_end(spark):
-    found = nearest_sources(adjacency.neighbor_lists(chain(spark, 40)), spark.createDataFrame([("00000",)], "node string"))
+    found = nearest_sources(
+        adjacency.neighbor_lists(chain(spark, 40)), spark.createDataFrame([("00000",)], "node string")
+    )
     assert rows_of(found) == [(f"{hops:05d}", hops, "00000") for hops in range(41)]
 
 
@@ -123,7 +138,9 @@ def test_components(edges):
 
 
 def test_a_long_chain_is_one_component(spark):
-    assert rows_of(connected_components(chain(spark, 3000)).groupBy("component", "size").count()) == [("00000", 3001, 3001)]
+    assert rows_of(connected_components(chain(spark, 3000)).groupBy("component", "size").count()) == [
+        ("00000", 3001, 3001)
+    ]
 
 
 @pytest.mark.usefixtures("any_size")
@@ -139,7 +156,10 @@ def test_the_filters_lose_no_similar_pair(edges, threshold, min_overlap):
 @pytest.fixture
 def two_stars(spark):
     """Two hubs with 9,000 leaves each, 6,000 of which they share."""
-    stars = [spark.range(start, start + 9000).select(F.col("id").cast("string"), F.lit(hub)) for hub, start in (("a", 0), ("b", 3000))]
+    stars = [
+        spark.range(start, start + 9000).select(F.col("id").cast("string"), F.lit(hub))
+        for hub, start in (("a", 0), ("b", 3000))
+    ]
     return stars[0].union(stars[1]).toDF("low", "high")
 
 
@@ -151,7 +171,9 @@ def test_two_large_sets_are_compared_in_shards(two_stars):
 def test_reach_is_nearly_exact_for_small_neighbourhoods(edges):
     found = {node: (degree, reach) for node, degree, reach in rows_of(two_step_reach(edges))}
     assert {node: degree for node, (degree, _) in found.items()} == {node: len(near) for node, near in AROUND.items()}
-    assert all(abs(reach - sum(hops <= 2 for hops in distances_from(node).values())) <= 1 for node, (_, reach) in found.items())
+    assert all(
+        abs(reach - sum(hops <= 2 for hops in distances_from(node).values())) <= 1 for node, (_, reach) in found.items()
+    )
 
 
 def test_reach_through_hubs_is_within_a_tenth(two_stars):

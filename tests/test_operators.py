@@ -98,9 +98,13 @@ def test_a_group_of_exactly_the_limit_stays_and_a_larger_one_goes(spark, rows, l
     assert {4, 5} <= {len(own) for own in BY_KEY.values()}
     small = {key: own for key, own in BY_KEY.items() if len(own) <= 4}
     with configured(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": largest_pushed_limit}):
-        assert rows_of(groups.without_large_groups(rows, ["key"], 4)) == in_order(row for own in small.values() for row in own)
+        assert rows_of(groups.without_large_groups(rows, ["key"], 4)) == in_order(
+            row for own in small.values() for row in own
+        )
         arrays = groups.bounded_arrays(rows, "key", "serial", 4, "serials").collect()
-    assert {key: sorted(serials) for key, serials in arrays} == {key: [row[1] for row in own] for key, own in small.items()}
+    assert {key: sorted(serials) for key, serials in arrays} == {
+        key: [row[1] for row in own] for key, own in small.items()
+    }
 
 
 def test_large_groups_are_cut_before_the_shuffle(rows, capsys):
@@ -142,13 +146,19 @@ def test_one_run_can_span_many_blocks(spark):
 def test_a_pair_of_equal_ends_counts_in_both_directions(spark):
     calls = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "c")], "one string, two string")
     counts = pairs.unordered(calls, "one", "two").groupBy("low", "high").count()
-    assert rows_of(pairs.mirrored_counts(counts, "near", "far", "count")) == [("a", "b", 2), ("b", "a", 2), ("c", "c", 2)]
+    assert rows_of(pairs.mirrored_counts(counts, "near", "far", "count")) == [
+        ("a", "b", 2),
+        ("b", "a", 2),
+        ("c", "c", 2),
+    ]
 
 
 @pytest.fixture
 def restated(spark):
     counts = [("a", 9), ("b", 2), ("c", 10), ("a", 2), ("b", None), ("d", 1)]
-    return spark.createDataFrame([("k", *entry, line) for line, entry in enumerate(counts)], "key string, member string, n long, line int")
+    return spark.createDataFrame(
+        [("k", *entry, line) for line, entry in enumerate(counts)], "key string, member string, n long, line int"
+    )
 
 
 def test_repeats_and_bad_counts_weigh_on_the_limit_but_are_not_listed(restated):
@@ -174,7 +184,9 @@ def test_exact_split_keys(spark, size):
 
 @pytest.mark.parametrize("size", [9, 10, 19, 200_000])
 def test_sampled_split_keys_are_near_their_ranks_however_often_a_key_is_written(spark, size):
-    keys = spark.range(size).union(spark.range(size).select(F.lit(0))).select(F.format_string("%07d", "id").alias("key"))
+    keys = (
+        spark.range(size).union(spark.range(size).select(F.lit(0))).select(F.format_string("%07d", "id").alias("key"))
+    )
     splits = rows_of(key_ranges.sampled_split_keys(keys, "key", 10))
     assert [split_no for split_no, _ in splits] == (list(range(1, 10)) if size >= 10 else [])
     assert len({key for _, key in splits}) == len(splits)
@@ -186,7 +198,9 @@ def test_a_key_falls_in_the_range_of_the_last_split_key_at_or_below_it(spark):
     assert [row[0] for row in keys.select(key_ranges.range_of(F.col("key"), "bdf")).collect()] == [0, 0, 1, 1, 2, 3, 3]
 
 
-@pytest.mark.parametrize("arrange", [lambda rows: rows.coalesce(1), lambda rows: rows.repartition(40), lambda rows: rows.orderBy("value")])
+@pytest.mark.parametrize(
+    "arrange", [lambda rows: rows.coalesce(1), lambda rows: rows.repartition(40), lambda rows: rows.orderBy("value")]
+)
 def test_frequent_values_keep_their_bounds_in_any_arrangement(spark, arrange):
     heavy = Counter({"": 50_000, "edge": 400, "above": 700, "below": 199})
     total = 200_000
