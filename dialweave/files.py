@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -52,26 +53,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Rename ``path``. Fails if the new name is taken."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, to)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target):
+        raise FileExistsError(to)
+    if not file_system.rename(source, target):
+        raise OSError(f"could not move {path} to {to}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, target = _resolve(spark, path)
-    stream = file_system.open(target)
-    try:
+    with closing(file_system.open(target)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see whole or not at all. Fails if the name is taken."""
-    file_system, target = _resolve(spark, path)
-    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, target = _resolve(spark, draft)
+    with closing(file_system.create(target, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+    move(spark, draft, path)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -23,6 +23,11 @@ def base64_text(encoded: Column) -> Column:
     return F.try_validate_utf8(F.unbase64(F.when(well_formed, encoded)).cast("string"))
 
 
+def as_base64(text: Column) -> Column:
+    """The reverse of ``base64_text``, without the line breaks that Spark puts into long values."""
+    return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"))
+
+
 def _has_broken_escape(text: Column) -> Column:
     return text.contains("%") & text.rlike(_BROKEN_ESCAPE)
 

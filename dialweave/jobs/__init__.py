@@ -10,13 +10,25 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from dialweave import files
-from dialweave.jobs import accounts, archives, calls, customers, devices, hosts, keyed, models, streams, subjects
+from dialweave.jobs import (
+    accounts,
+    archives,
+    calls,
+    customers,
+    devices,
+    hosts,
+    keyed,
+    models,
+    streams,
+    subjects,
+    tables,
+)
 from dialweave.jobs.run import Run
 from dialweave.settings import Settings
 
 JOBS: dict[str, Callable[..., None]] = {
     name: job
-    for module in (calls, archives, subjects, accounts, devices, hosts, customers, keyed, models, streams)
+    for module in (calls, archives, subjects, accounts, devices, hosts, customers, keyed, models, streams, tables)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -9,8 +9,7 @@ from dialweave.plans import archives
 from dialweave.plans import calls as plan
 from dialweave.scratch import checkpoint
 from dialweave.sinks.folders import FOLDER, write_table
-from dialweave.sources.archives import parse_pairs
-from dialweave.sources.records import call_files_by_month, parse_calls
+from dialweave.sources.records import folder_month, listed_months, parse_calls
 
 
 def call_pair_counts(run: Run, calls: str, output: str) -> None:
@@ -33,11 +32,9 @@ def contact_graph_build(run: Run, calls: str, output: str) -> None:
 
 def contact_graph_monthly_update(run: Run, archive: str, calls: str, output: str) -> None:
     """Bring the stored pair table up to date: first the archive's pair lines, then each new month once."""
-    months = {
-        month: parse_calls(lines, run.settings.calls) for month, lines in call_files_by_month(run.spark, calls).items()
-    }
-    table = archives.pair_table(run.spark, output)
-    merged = archives.update_pair_table(table, parse_pairs(run.lines(archive)), months)
+    inputs, table = run.uncounted(), archives.pair_table(run.spark, output)
+    months = {month: inputs.call_records(calls, folder_month() == month) for month in listed_months(run.spark, calls)}
+    merged = archives.update_pair_table(table, inputs.pairs(archive), months)
     run.note(merged_now=merged, merged_in_all=list(table.loads()))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dialweave.jobs.run import Run
 from dialweave.plans import devices as plan
+from dialweave.scratch import checkpoint
 from dialweave.sources.key_lists import watched_macs
 
 
@@ -26,6 +27,7 @@ def mac_watchlist_hits(run: Run, visits: str, watch_list: str, output: str) -> N
 def subscriber_device_profile(run: Run, visits: str, output: str) -> None:
     """Write each subscriber's profile (profiles/) and the pairs behind it (device_counts/ and mac_pairs/)."""
     records = run.visits(visits, "subscriber")
+    macs = checkpoint(plan.mac_pairs(records))
     run.write(plan.device_counts(records), f"{output}/device_counts", ["subscriber", "device_id"])
-    run.write(plan.mac_pairs(records), f"{output}/mac_pairs", ["subscriber", "mac"])
-    run.write(plan.device_profiles(records), f"{output}/profiles", ["subscriber"])
+    run.write(macs, f"{output}/mac_pairs", ["subscriber", "mac"])
+    run.write(plan.device_profiles(records, macs), f"{output}/profiles", ["subscriber"])

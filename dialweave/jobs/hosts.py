@@ -50,9 +50,12 @@ def approx_host_audience(run: Run, visits: str, output: str) -> None:
 
 
 def broadband_line_load(run: Run, broadband: str, output: str) -> None:
-    """Parse broadband logs into a typed table by folder (visits/), setting short lines aside (quarantine/)."""
+    """Parse broadband logs into a typed table divided by folder (accepted=true/).
+
+    The same pass quarantines short lines, with their text and file path, under accepted=false/.
+    """
     lines = parse_broadband(run.lines(broadband), run.settings.broadband)
-    accepted = F.col("accepted")
-    typed = run.count(plan.typed_broadband(lines), accepted_lines=accepted, rejected_lines=~accepted)
-    write_table(typed.where(accepted).drop("line_id", "accepted"), f"{output}/visits", ["folder"])
-    write_table(lines.where(~F.col("complete")).select("file_path", "field_count", "line"), f"{output}/quarantine")
+    short = ~F.col("complete")
+    counted = run.count(lines, accepted_lines=~short, rejected_lines=short)
+    evidence = [F.when(short, F.col(name)).alias(name) for name in ("file_path", "line")]
+    write_table(plan.typed_broadband(counted, *evidence).drop("line_id"), output, ["accepted", "folder"])

@@ -36,4 +36,4 @@ def calling_profile_segments(run: Run, calls: str, output: str, score_only: bool
 
 def degree_weight_fit(run: Run, calls: str, output: str) -> None:
     """Fit the weight vector of the similarity score, and write it as the scoring jobs read it."""
-    plan.write_weights(plan.fit_degree_weights(run.call_records(calls), run.settings.lists.size_limit), output)
+    plan.write_weights(plan.fit_degree_weights(run.call_periods(calls), run.settings.lists.size_limit), output)

@@ -10,11 +10,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dialweave.functions.text import file_name_of
+from dialweave.plans.calls import Periods
 from dialweave.settings import Settings
 from dialweave.sinks.folders import write_text
-from dialweave.sources import code_lists
 from dialweave.sources.archives import parse_lists, parse_pairs
-from dialweave.sources.records import parse_broadband, parse_calls, parse_customers, parse_puts, parse_visits
+from dialweave.sources.code_lists import in_order_of_precedence, parse_codes
+from dialweave.sources.records import (
+    folder_month,
+    listed_months,
+    parse_broadband,
+    parse_calls,
+    parse_customers,
+    parse_puts,
+    parse_visits,
+)
 from dialweave.sources.subjects import parse_subjects
 from dialweave.sources.text import numbered, read_lines
 
@@ -33,12 +42,16 @@ class Run:
         self._figures.update(figures)
 
     def count(self, rows: DataFrame, **conditions: Column) -> DataFrame:
-        """``rows``, which the job must go on to use, with those that meet each condition counted on the way."""
+        """``rows``, with those that meet each condition counted on the way, in the first action that uses them."""
         observation = Observation()
         counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
         self._tallies.append((observation, rows.agg(*counts)))
         return rows.observe(observation, *counts)
 
+    def uncounted(self) -> Run:
+        """A run whose counts are not reported. For input that may go unread, as its counts would never come."""
+        return Run(self.spark, self.settings)
+
     def report(self) -> dict[str, Any]:
         """All counts and figures. Call it when the job is done."""
         report = {}
@@ -54,8 +67,15 @@ class Run:
         lines = read_lines(self.spark, path)
         return numbered(lines) if with_numbers else lines
 
-    def call_records(self, path: str) -> DataFrame:
-        return self._complete(parse_calls(self.lines(path), self.settings.calls), "call")
+    def call_records(self, path: str, only_files: Column | None = None, kind: str = "call") -> DataFrame:
+        lines = read_lines(self.spark, path, only_files=only_files)
+        return self._complete(parse_calls(lines, self.settings.calls), kind)
+
+    def call_periods(self, path: str) -> Periods:
+        """The call records split at the latest month by folder names, so that each side reads only its own files."""
+        latest = max(listed_months(self.spark, path), default=None)
+        history = self.call_records(path, folder_month() < latest, "history_call")
+        return Periods(history, self.call_records(path, folder_month() == latest, "recent_call"))
 
     def visits(self, path: str, *required: str) -> DataFrame:
         return self._complete(parse_visits(self.lines(path), self.settings.visits, required), "visit")
@@ -80,11 +100,8 @@ class Run:
         return self.count(parsed, subject_lines=F.lit(True), broken_subject_lines=F.col("broken"))
 
     def codes(self, path: str) -> DataFrame:
-        """The code lists of a folder, read in their order of precedence rather than by name."""
-        lines = self.lines(path).withColumn("file_name", file_name_of(F.col("file_path")))
-        precedence = F.array_position(F.lit(list(code_lists.FORMATS)), F.col("file_name"))
-        listings = code_lists.parse_codes(lines.withColumn("line_id", F.struct(precedence, "line_id")))
-        return self.count(listings, code_lines=F.lit(True), unusable_code_lines=F.col("code").isNull())
+        lines = in_order_of_precedence(self.lines(path)).withColumn("file_name", file_name_of(F.col("file_path")))
+        return self.count(parse_codes(lines), code_lines=F.lit(True), unusable_code_lines=F.col("code").isNull())
 
     def write(self, rows: DataFrame, path: str, key: Sequence[str] = (), keep_other_folders: bool = False) -> None:
         """Replace ``path`` with tab-separated text, spread by ``key`` over the configured number of files."""

@@ -12,7 +12,6 @@ from dialweave.plans import export, labels, similarity
 from dialweave.plans import subjects as plan
 from dialweave.scratch import checkpoint
 from dialweave.sinks.folders import write_table
-from dialweave.sources.records import parse_calls, parse_customers, parse_visits
 from dialweave.sources.weights import read_weights
 
 
@@ -64,7 +63,7 @@ def similar_numbers_from_lists(run: Run, lists: str, subjects: str, weights: str
 def similar_subjects(run: Run, calls: str, subjects: str, weights: str, output: str) -> None:
     """Write one label for each of a subject's most similar second-degree numbers, scored from raw calls."""
     best = similarity.similar_from_calls(
-        run.call_records(calls),
+        run.call_periods(calls),
         run.requests(subjects),
         read_weights(run.spark, weights),
         run.settings.lists.size_limit,
@@ -80,15 +79,15 @@ def case_label_export(
 
     Finished stages are kept in stages/ and are reused as long as the input files and settings stay the same.
     """
-    spark, settings = run.spark, run.settings
+    spark, settings, sources = run.spark, run.settings, run.uncounted()
     inputs = export.CaseInputs(
         requests=checkpoint(run.requests(subjects)),
-        customers=parse_customers(run.lines(customers), settings.customers),
-        visits=parse_visits(run.lines(visits), settings.visits, ["subscriber", "host", "referrer"]),
-        call_records=parse_calls(run.lines(calls), settings.calls),
+        customers=sources.customers(customers),
+        visits=sources.visits(visits, "subscriber", "host", "referrer"),
+        calls=sources.call_periods(calls),
         weights=read_weights(spark, weights),
     )
-    sources = [files.fingerprint(spark, path) for path in (subjects, customers, visits, calls, weights)]
-    work = f"{output}/stages/{hashlib.sha256(repr((sources, settings)).encode()).hexdigest()[:16]}"
+    fingerprints = [files.fingerprint(spark, path) for path in (subjects, customers, visits, calls, weights)]
+    work = f"{output}/stages/{hashlib.sha256(repr((fingerprints, settings)).encode()).hexdigest()[:16]}"
     run.note(reused_stages=[name for name in export.STAGES if files.is_complete(spark, f"{work}/{name}")])
     run.note(labels=export.export_labels(inputs, work, f"{output}/labels", settings).count())

@@ -5,34 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialweave.operators.graph.adjacency import pinned
+from dialweave.operators.graph.adjacency import neighbor_lists, pinned
+from dialweave.operators.graph.numbering import with_integer_nodes
 from dialweave.operators.lookup import Lookup
 from dialweave.scratch import checkpoint
 
-_ITERATIONS_PER_CHECKPOINT = 5
+# Above every node id, so that a vote count and a label fit one integer.
+_VOTE = 2**40
 
 
-def propagate_labels(lists: DataFrame, iterations: int) -> DataFrame:
-    """``node``, ``degree`` and ``community`` (its smallest member), from the lists of a graph without hubs.
+def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
+    """``node``, ``degree`` and ``community`` (its smallest member) in a graph without hubs.
 
     In each of one or more iterations, all nodes at once take the commonest label among themselves and their
     neighbours. Ties go to the smallest label, so the outcome does not depend on partitioning.
     """
-    circles = lists.select("node", F.array_append("neighbors", F.col("node")).alias("circle"))
+    edges, nodes = with_integer_nodes(edges)
+    circles = neighbor_lists(edges).select("node", F.array_append("neighbors", F.col("node")).alias("circle"))
     with pinned(circles, "node") as placed:
         # At the start all labels differ, so the first iteration just picks the smallest in sight.
-        labels = placed.select("node", F.array_min("circle").alias("label"), F.size("circle").alias("voters"))
-        for done in range(2, iterations + 1):
-            ballots = placed.join(labels.hint("shuffle_hash"), "node")
-            votes = ballots.select(F.explode("circle").alias("node"), "label").repartition("node")
-            labels = (
-                votes.groupBy("node", "label")
-                .count()
-                .groupBy("node")
-                .agg(F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"), F.sum("count").alias("voters"))
-            )
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
-                labels = checkpoint(labels)
-        labels = checkpoint(labels)
-    names = Lookup(labels.groupBy("label").agg(F.min("node").alias("community")), "label")
-    return names.attach(labels).select("node", (F.col("voters") - 1).cast("bigint").alias("degree"), "community")
+        labels = checkpoint(placed.select("node", F.array_min("circle").alias("label")))
+        for _ in range(iterations - 1):
+            labels = checkpoint(_commonest_labels(placed.join(labels.hint("shuffle_hash"), "node")))
+    members = checkpoint(labels.join(nodes, "node"))
+    names = Lookup(members.groupBy("label").agg(F.min("name").alias("community")), "label")
+    return names.attach(members).select(F.col("name").alias("node"), "degree", "community")
+
+
+def _commonest_labels(ballots: DataFrame) -> DataFrame:
+    votes = ballots.select(F.explode("circle").alias("node"), "label").repartition("node")
+    best = F.min(F.col("label") - F.col("count") * _VOTE)
+    return votes.groupBy("node", "label").count().groupBy("node").agg(F.pmod(best, F.lit(_VOTE)).alias("label"))

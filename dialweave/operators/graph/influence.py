@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialweave.operators.graph.adjacency import links, pinned
-from dialweave.operators.skew import SHARD, HotKeys, hot_key_rows
-from dialweave.scratch import checkpoint, measured_checkpoint
-
-_ITERATIONS_PER_CHECKPOINT = 5
+from dialweave.operators.graph.numbering import with_integer_nodes
+from dialweave.operators.skew import SHARD, HotKeys
+from dialweave.scratch import checkpoint
 
 
 def page_rank(edges: DataFrame, weight: str, iterations: int, damping: float) -> DataFrame:
@@ -18,27 +17,19 @@ def page_rank(edges: DataFrame, weight: str, iterations: int, damping: float) ->
     The links stay in place, partitioned by node and with hubs salted; only partial sums move. As the graph is
     undirected, the sum that gives a node its score also gives its total weight, so no second join is needed.
     """
-    weighted = links(checkpoint(edges.select("low", "high", F.col(weight).cast("double").alias("weight"))))
-    nodes, graph = measured_checkpoint(
-        weighted.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")),
-        nodes=F.count("*"),
-        top_degree=F.coalesce(F.max("degree"), F.lit(0)),
-    )
-    even_share = 1 / max(graph["nodes"], 1)
-    hot = HotKeys.find(weighted, ["node"]) if graph["top_degree"] > hot_key_rows(edges.sparkSession) else None
+    edges, nodes = with_integer_nodes(edges.select("low", "high", F.col(weight).cast("double").alias("weight")))
+    weighted = links(checkpoint(edges))
+    hot = HotKeys.find(weighted, ["node"])
     keys = ["node", SHARD] if hot else ["node"]
 
+    even_share = 1 / max(nodes.count(), 1)
+    strength = F.sum("weight").alias("strength")
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
     updated = ((1 - damping) * even_share + damping * inflow).alias("score")
-    scores = nodes.select("node", F.lit(even_share).alias("score"), "strength")
+    scores = weighted.groupBy("node").agg(F.lit(even_share).alias("score"), strength)
     with pinned(hot.scatter(weighted, ["node"]) if hot else weighted, *keys) as placed:
-        for done in range(1, iterations + 1):
+        for _ in range(iterations):
             senders = hot.replicate(scores, ["node"]) if hot else scores
-            scores = (
-                placed.join(senders.hint("shuffle_hash"), keys)
-                .groupBy(F.col("neighbor").alias("node"))
-                .agg(updated, F.sum("weight").alias("strength"))
-            )
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = checkpoint(scores)
-    return scores.select("node", "score")
+            sent = placed.join(senders.hint("shuffle_hash"), keys)
+            scores = checkpoint(sent.groupBy(F.col("neighbor").alias("node")).agg(updated, strength))
+    return scores.join(nodes, "node").select(F.col("name").alias("node"), "score")

@@ -21,7 +21,7 @@ _ROWS_PER_SHARD = 2000
 def similar_neighbor_sets(edges: DataFrame, threshold: float, min_overlap: int) -> DataFrame:
     """``low``, ``high``, ``overlap`` and Jaccard ``similarity`` of the pairs that reach both bounds."""
     members = checkpoint(_rarest_first(links(checkpoint(edges)), min_overlap))
-    counted = _count_overlaps(_candidates(members, threshold, min_overlap), members)
+    counted = _count_overlaps(checkpoint(_candidates(members, threshold, min_overlap)), members)
     similarity = F.col("overlap") / (F.col("sizes") - F.col("overlap"))
     return counted.where((F.col("overlap") >= min_overlap) & (similarity >= threshold)).select(
         F.least("node", "other").alias("low"),
@@ -79,6 +79,8 @@ def _candidates(members: DataFrame, threshold: float, min_overlap: int) -> DataF
 
 def _count_overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Look each member of the smaller set up in the larger one. A large set is walked in shards."""
+    involved = candidates.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    members = Lookup(involved, "node").matching(members.select("node", "neighbor", "place"))
     last_shard = F.floor(F.col("size") / _ROWS_PER_SHARD)
     wanted = candidates.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
     own = members.select("node", "neighbor", F.floor(F.col("place") / _ROWS_PER_SHARD).alias("shard"))

@@ -12,6 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dialweave.sinks.folders import write_json
+
 _REGULARISATION = 1e-3
 _SCORE_DECIMALS = 5
 
@@ -68,7 +70,7 @@ class Centres:
         points = rows.groupBy(*coordinates).count().select(_vector(coordinates), "count")
         if rows.isEmpty():
             return cls([[0.0] * len(coordinates)])
-        fitted = KMeans(k=clusters, weightCol="count", seed=0, maxIter=100, tol=1e-2).fit(points)
+        fitted = KMeans(k=clusters, weightCol="count", seed=0, maxIter=100, tol=1e-3).fit(points)
         return cls(sorted((centre.tolist() for centre in fitted.clusterCenters()), key=sum))
 
     def nearest(self, coordinates: Sequence[str]) -> Column:
@@ -115,4 +117,4 @@ def _vector(columns: Sequence[str]) -> Column:
 
 def _save_row(spark: SparkSession, path: str, **values: object) -> None:
     row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
-    row.write.mode("overwrite").json(path)
+    write_json(row, path)

@@ -23,7 +23,7 @@ class Lookup:
 
     If it fits ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the other side is not shuffled at
     all. Otherwise both sides are shuffled, with the other side's hot keys salted. Finding those takes one
-    more pass over that side's key column, so checkpoint it first if it is costly to compute.
+    more pass over that side's key column, so have it ``staged`` first if it is costly to compute.
     """
 
     def __init__(self, table: DataFrame, key: str) -> None:
@@ -36,6 +36,10 @@ class Lookup:
             spark
         ) else "merge"
 
+    def staged(self, rows: DataFrame) -> DataFrame:
+        """Costly ``rows``, checkpointed if joining them to this table will read them more than once."""
+        return rows if self.is_small else checkpoint(rows)
+
     def attach(self, rows: DataFrame, on: str | None = None, how: str = "inner", suffix: str = "") -> DataFrame:
         """``rows`` with the table's other columns, matched through the column ``on`` (by default the key).
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dialweave.operators.skew import HotKeys, hot_key_rows, row_hash
 from dialweave.scratch import checkpoint, measured_checkpoint
+from dialweave.session import shuffle_partitions
 
 BLOCK = "_block"
 SERIAL = "_serial"
@@ -49,7 +50,8 @@ def number_runs(rows: DataFrame, key: str, order: Order, value: str, name: str)
     if hot is None:
         return _runs_in_window(rows, [key], order, value, name)
     ordinary, heavy = hot.split(rows, [key])
-    local = _runs_in_window(_sorted_blocks(heavy, [key, *order]), [key, BLOCK], [SERIAL], value, name)
+    blocks = _sorted_blocks(heavy, [key, *order]).repartitionById(shuffle_partitions(rows.sparkSession), BLOCK)
+    local = checkpoint(_runs_in_window(blocks, [key, BLOCK], [SERIAL], value, name))
     ends = local.groupBy(key, BLOCK).agg(
         F.max(name).alias("runs"), F.min_by(value, SERIAL).alias("head"), F.max_by(value, SERIAL).alias("tail")
     )
@@ -62,15 +64,20 @@ def number_runs(rows: DataFrame, key: str, order: Order, value: str, name: str)
     return _runs_in_window(ordinary, [key], order, value, name).unionByName(stitched)
 
 
-def number_across_blocks(blocks: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Number each key's rows from 1, by ``BLOCK`` and then by ``SERIAL``.
+def number_across_blocks(blocks: DataFrame, keys: Sequence[str], name: str, **sums: Column) -> DataFrame:
+    """Number each key's rows from 1, by ``BLOCK`` and then by ``SERIAL``, and attach ``sums`` over the whole key.
 
     ``SERIAL`` must be consecutive among the rows of one key and block, and the same each time it is read.
     """
-    sizes = blocks.groupBy(*keys, BLOCK).agg(F.count("*").alias("_rows"), F.max(SERIAL).alias("_last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(BLOCK))
-    shifts = sizes.select(*keys, BLOCK, (rows_so_far - F.col("_last")).alias("_shift"))
-    return _shifted(blocks, shifts, [*keys, BLOCK], SERIAL, name)
+    sizes = blocks.groupBy(*keys, BLOCK).agg(
+        F.count("*").alias("_rows"),
+        F.max(SERIAL).alias("_last"),
+        *(F.sum(value).alias(total) for total, value in sums.items()),
+    )
+    whole_key = Window.partitionBy(*keys)
+    shift = F.sum("_rows").over(whole_key.orderBy(BLOCK)) - F.col("_last")
+    totals = (F.sum(total).over(whole_key).alias(total) for total in sums)
+    return _shifted(blocks, sizes.select(*keys, BLOCK, shift.alias("_shift"), *totals), [*keys, BLOCK], SERIAL, name)
 
 
 def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
@@ -87,7 +94,10 @@ def _runs_in_window(rows: DataFrame, keys: Sequence[str], order: Order, value: s
 
 
 def _shifted(rows: DataFrame, shifts: DataFrame, on: Sequence[str], local: str, name: str) -> DataFrame:
-    """Add each block's shift to its local numbers. The key is a struct so that nulls match."""
+    """Add each block's shift to its local numbers. The join key is a struct so that nulls match.
+
+    Keys lie end to end across the blocks, so ``shifts`` has one row per block and at most one more per hot key.
+    """
     piece = F.struct(*on).alias("_piece")
-    joined = rows.select("*", piece).join(shifts.select(piece, "_shift"), "_piece")
+    joined = rows.select("*", piece).join(F.broadcast(shifts.select("*", piece).drop(*on)), "_piece")
     return joined.withColumn(name, F.col(local) + F.col("_shift")).drop("_piece", "_shift", BLOCK, SERIAL)

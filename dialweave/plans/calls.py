@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ KEPT = "kept"
 UNKNOWN_CITY = "unknown"
 
 
+class Periods(NamedTuple):
+    """The call records before the latest monthly folder, and those in it."""
+
+    history: DataFrame
+    recent: DataFrame
+
+
 def is_mobile_call() -> Column:
     """Whether a record, as dialled, has a mobile number at both ends."""
     return is_mobile(bare_number(F.col("caller"))) & is_mobile(bare_number(F.col("callee")))
@@ -58,10 +66,9 @@ def latest_month(records: DataFrame) -> Column:
     return F.lit(records.agg(F.max("folder_month")).first()[0])
 
 
-def history_and_recent(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records before the latest monthly folder, and those in it."""
+def history_and_recent(records: DataFrame) -> Periods:
     latest = latest_month(records)
-    return records.where(F.col("folder_month") < latest), records.where(F.col("folder_month") == latest)
+    return Periods(records.where(F.col("folder_month") < latest), records.where(F.col("folder_month") == latest))
 
 
 def monthly_pair_counts(records: DataFrame) -> DataFrame:

@@ -41,13 +41,13 @@ def watched_visits(visits: DataFrame, watch_list: DataFrame, *details: Column |
     return Lookup(watch_list, "mac").matching(found.select(*details, "subscriber", "mac"))
 
 
-def device_profiles(visits: DataFrame) -> DataFrame:
-    """Each known subscriber's number of ``devices``, its main device and its number of ``macs``."""
-    known = visits.where(is_known_user(F.col("subscriber")))
-    uses = known.groupBy("subscriber", F.nullif("device_id", F.lit("")).alias("device_id")).count()
+def device_profiles(visits: DataFrame, macs: DataFrame) -> DataFrame:
+    """Each known subscriber's number of ``devices``, its main device, and its number of ``macs`` (``mac_pairs``)."""
+    uses = visits.groupBy("subscriber", F.nullif("device_id", F.lit("")).alias("device_id")).count()
     most_used = F.min(F.when(F.col("device_id").isNotNull(), F.struct(-F.col("count"), "device_id", "count")))
     return (
-        uses.unionByName(mac_pairs(known), allowMissingColumns=True)
+        uses.unionByName(macs, allowMissingColumns=True)
+        .where(is_known_user(F.col("subscriber")))
         .groupBy("subscriber")
         .agg(
             F.count("device_id").alias("devices"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from dialweave import files
 from dialweave.plans import accounts, customers, labels, similarity
+from dialweave.plans.calls import Periods
 from dialweave.settings import Settings
 from dialweave.sinks.folders import write_table, write_text
 
@@ -19,7 +20,7 @@ class CaseInputs:
     requests: DataFrame
     customers: DataFrame
     visits: DataFrame
-    call_records: DataFrame
+    calls: Periods
     weights: DataFrame
 
 
@@ -35,7 +36,7 @@ def _shared_accounts(inputs: CaseInputs, settings: Settings) -> DataFrame:
 
 def _similar_callers(inputs: CaseInputs, settings: Settings) -> DataFrame:
     best = similarity.similar_from_calls(
-        inputs.call_records, inputs.requests, inputs.weights, settings.lists.size_limit, settings.reports
+        inputs.calls, inputs.requests, inputs.weights, settings.lists.size_limit, settings.reports
     )
     return labels.caller_labels(best)
 

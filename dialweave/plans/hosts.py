@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialweave.functions.hardware import TRACKER_SEPARATORS, has_mac
@@ -77,7 +77,7 @@ def decoded_fields(visits: DataFrame) -> DataFrame:
     )
 
 
-def typed_broadband(broadband: DataFrame) -> DataFrame:
+def typed_broadband(broadband: DataFrame, *extras: Column) -> DataFrame:
     """Every line with its ``folder`` and whether it is ``accepted``. Only accepted lines keep their fields."""
     fields = ("login", "visit_ts", "client_address", "referrer_b64", "url")
     return broadband.select(
@@ -86,6 +86,7 @@ def typed_broadband(broadband: DataFrame) -> DataFrame:
         "field_count",
         F.col("complete").alias("accepted"),
         *(F.when(F.col("complete"), F.col(name)).alias(name) for name in fields),
+        *extras,
     )
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from dialweave.operators.graph.adjacency import degrees, links, without_hubs
 from dialweave.operators.learning import Centres, LogisticModel, ranking_quality
 from dialweave.operators.lookup import Lookup
-from dialweave.plans.calls import contact_calls, contact_edges, history_and_recent, mobile_calls
+from dialweave.plans.calls import Periods, contact_calls, contact_edges, history_and_recent, mobile_calls
 from dialweave.scratch import checkpoint
 from dialweave.settings import MIN_OVERLAP, SIZE_LIMIT
-from dialweave.sinks.folders import write_text
+from dialweave.sinks.folders import write_json, write_text
 
 NEW_CONTACT_FEATURES = ("log_overlap", "log_allocation", "log_traffic", "containment", "both_active")
 SAME_OWNER_FEATURES = ("log_overlap", "jaccard", "containment", "affinity", "concurrent", "adjacent")
@@ -103,11 +103,12 @@ def _shared_contacts(numbers: DataFrame) -> DataFrame:
     )
 
 
-def new_contact_examples(history: DataFrame, recent: DataFrame, limit: int = SIZE_LIMIT) -> DataFrame:
-    """The second-degree pairs of ``history`` with their features, and whether ``recent`` ``connected`` them."""
-    strangers = pair_features(history, limit).where(~F.col("adjacent"))
-    met = contact_edges(recent).withColumn("connected", F.lit(True))
-    return checkpoint(strangers.join(met, ["low", "high"], "left").fillna({"connected": False}))
+def new_contact_examples(calls: Periods, limit: int = SIZE_LIMIT) -> DataFrame:
+    """The second-degree pairs of the history with their features, and whether a recent call ``connected`` them."""
+    strangers = pair_features(calls.history, limit).where(~F.col("adjacent"))
+    met = contact_edges(calls.recent).withColumn("connected", F.lit(True))
+    examples = strangers.select("low", "high", "overlap", *NEW_CONTACT_FEATURES).join(met, ["low", "high"], "left")
+    return checkpoint(examples.fillna({"connected": False}))
 
 
 def predict_new_contacts(records: DataFrame, folder: str, train: bool = True, limit: int = SIZE_LIMIT) -> DataFrame:
@@ -116,37 +117,38 @@ def predict_new_contacts(records: DataFrame, folder: str, train: bool = True, li
     The model learns from the same question asked one month earlier, so it never sees the latest month. It is
     saved in ``folder``, or read from there without ``train``; its quality is reported there too.
     """
-    history, recent = history_and_recent(records)
+    calls = history_and_recent(records)
     if train:
-        examples = new_contact_examples(*history_and_recent(history), limit)
+        examples = new_contact_examples(history_and_recent(calls.history), limit)
         model = LogisticModel.fit(examples, NEW_CONTACT_FEATURES, "connected")
         model.save(records.sparkSession, f"{folder}/model")
     else:
         model = LogisticModel.load(records.sparkSession, f"{folder}/model")
-    scored = _scored(new_contact_examples(history, recent, limit), model, "connected")
+    scored = _scored(new_contact_examples(calls, limit), model, "connected")
     _report_quality(scored, "connected", folder)
     return scored
 
 
+def same_owner_examples(records: DataFrame, owners: DataFrame, limit: int = SIZE_LIMIT) -> DataFrame:
+    """The pairs whose owners are known, with their features. Those whose ``low`` ends in 0 to 2 are ``held_out``."""
+    known = Lookup(owners, "number")
+    owned = known.attach_each(known.staged(pair_features(records, limit)), {"low": "_low", "high": "_high"})
+    facts = {
+        "same_owner": F.col("owner_low") == F.col("owner_high"),
+        "held_out": F.substring("low", -1, 1).isin("0", "1", "2"),
+    }
+    return checkpoint(owned.withColumns(facts).select("low", "high", "overlap", *SAME_OWNER_FEATURES, *facts))
+
+
 def predict_same_owner(
     records: DataFrame, owners: DataFrame, folder: str, train: bool = True, limit: int = SIZE_LIMIT
 ) -> DataFrame:
-    """How likely two numbers with shared contacts are to have one ``owner``, judging by their calls alone.
+    """How likely two numbers with shared contacts are to have one owner, judging by their calls alone.
 
-    Pairs whose smaller number ends in 0, 1 or 2 are ``held_out`` from training and measure the quality. The
-    model is saved in ``folder``, or read from there without ``train``; its quality is reported there too.
+    The model is saved in ``folder``, or read from there without ``train``. Its quality on the pairs that are held
+    out from training is reported there too.
     """
-    owned = Lookup(owners, "number").attach_each(
-        checkpoint(pair_features(records, limit)), {"low": "_low", "high": "_high"}
-    )
-    examples = checkpoint(
-        owned.withColumns(
-            {
-                "same_owner": F.col("owner_low") == F.col("owner_high"),
-                "held_out": F.substring("low", -1, 1).isin("0", "1", "2"),
-            }
-        )
-    )
+    examples = same_owner_examples(records, owners, limit)
     if train:
         model = LogisticModel.fit(examples.where(~F.col("held_out")), SAME_OWNER_FEATURES, "same_owner")
         model.save(records.sparkSession, f"{folder}/model")
@@ -168,7 +170,7 @@ def _scored(examples: DataFrame, model: LogisticModel, *facts: str) -> DataFrame
 
 
 def _report_quality(scored: DataFrame, label: str, folder: str) -> None:
-    ranking_quality(scored, ["probability", "overlap"], label).write.mode("overwrite").json(f"{folder}/quality")
+    write_json(ranking_quality(scored, ["probability", "overlap"], label), f"{folder}/quality")
 
 
 def reported_quality(spark: SparkSession, folder: str) -> dict[str, float | None]:
@@ -176,14 +178,13 @@ def reported_quality(spark: SparkSession, folder: str) -> dict[str, float | None
     return dict(spark.read.json(f"{folder}/quality", "score string, area_under_roc double").collect())
 
 
-def fit_degree_weights(records: DataFrame, limit: int = SIZE_LIMIT, max_degree: int = MAX_WEIGHTED_DEGREE) -> DataFrame:
+def fit_degree_weights(calls: Periods, limit: int = SIZE_LIMIT, max_degree: int = MAX_WEIGHTED_DEGREE) -> DataFrame:
     """For each degree ``idx``: how often two non-hub contacts of such a number talk in the latest month.
 
     ``weight`` is one over the smoothed success rate. No pairs are listed: ``trials`` follow from each number's
     count of non-hub contacts, and ``successes`` from the contacts that the ends of each recent edge share.
     """
-    history, recent = history_and_recent(records)
-    edges = checkpoint(contact_edges(history))
+    edges = checkpoint(contact_edges(calls.history))
     degree = Lookup(degrees(edges).where(F.col("degree") <= max(limit, max_degree)), "node")
     weighed = degree.attach_each(links(edges), {"node": "", "neighbor": "_of_neighbor"})
     spokes = checkpoint(
@@ -195,10 +196,12 @@ def fit_degree_weights(records: DataFrame, limit: int = SIZE_LIMIT, max_degree:
 
     per_centre = spokes.select(F.explode("centres").alias("centre", "idx")).groupBy("centre", "idx").count()
     trials = per_centre.select("idx", F.expr("count * (count - 1) div 2").alias("trials"))
-    met = contact_edges(recent).join(spokes.toDF("low", "ours"), "low").join(spokes.toDF("high", "theirs"), "high")
+    met = (
+        contact_edges(calls.recent).join(spokes.toDF("low", "ours"), "low").join(spokes.toDF("high", "theirs"), "high")
+    )
     shared = met.select("ours", F.explode(F.array_intersect(F.map_keys("ours"), F.map_keys("theirs"))).alias("centre"))
     successes = shared.select(F.col("ours")[F.col("centre")].alias("idx"), F.lit(1).alias("successes"))
-    every_degree = records.sparkSession.range(max_degree + 1, numPartitions=1).select(
+    every_degree = edges.sparkSession.range(max_degree + 1, numPartitions=1).select(
         F.col("id").alias("idx"), F.lit(0).alias("trials")
     )
     return (

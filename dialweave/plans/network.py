@@ -55,7 +55,7 @@ def influence(records: DataFrame, iterations: int = 20, damping: float = 0.85) -
 
 def communities(records: DataFrame, limit: int = SIZE_LIMIT, iterations: int = 10) -> DataFrame:
     """Each number's circle once hubs, which would tie all circles together, are removed."""
-    found = propagate_labels(neighbor_lists(without_hubs(contact_edges(records), limit)), iterations)
+    found = propagate_labels(without_hubs(contact_edges(records), limit), iterations)
     return found.withColumnsRenamed({"node": "number", "degree": "contacts"})
 
 

@@ -13,9 +13,8 @@ from dialweave.operators.columns import computed_once
 from dialweave.operators.groups import bounded_arrays, top_per_key
 from dialweave.operators.lookup import Lookup
 from dialweave.operators.pairs import mirrored
-from dialweave.plans.calls import history_and_recent, undirected_calls
+from dialweave.plans.calls import Periods, undirected_calls
 from dialweave.plans.subjects import first_steps, listed_contacts
-from dialweave.scratch import checkpoint
 from dialweave.settings import SIZE_LIMIT, Reports
 from dialweave.sources.subjects import subject_cases, subject_numbers
 
@@ -24,15 +23,12 @@ _RANKING_DECIMALS = 6
 
 
 def similar_from_calls(
-    records: DataFrame, requests: DataFrame, weights: DataFrame, limit: int = SIZE_LIMIT, reports: Reports = Reports()
+    calls: Periods, requests: DataFrame, weights: DataFrame, limit: int = SIZE_LIMIT, reports: Reports = Reports()
 ) -> DataFrame:
-    """Each subject's best candidates with its ``caseid`` and a ``label_no`` from 0. The latest month is recent."""
-    history, recent = (_called_contacts(side, limit) for side in history_and_recent(records))
-    cases = checkpoint(subject_cases(requests))
-    best = best_candidates(history, recent, cases, _gains(weights, limit), reports)
-    return best.join(cases, "subject").select(
-        "subject", "candidate", "caseid", "overlap", "score", (F.col("place") - 1).alias("label_no")
-    )
+    """Each subject's best candidates, with its ``caseid`` and a ``label_no`` from 0."""
+    history, recent = (_called_contacts(records, limit) for records in calls)
+    best = best_candidates(history, recent, subject_cases(requests), _gains(weights, limit), reports)
+    return best.select("subject", "candidate", "caseid", "overlap", "score", (F.col("place") - 1).alias("label_no"))
 
 
 def similar_from_lists(
@@ -50,38 +46,38 @@ def similar_from_lists(
 def best_candidates(
     history: DataFrame, recent: DataFrame, subjects: DataFrame, gains: Column, reports: Reports
 ) -> DataFrame:
-    """``subject``, ``candidate``, ``overlap``, ``score`` and ``place`` from 1.
+    """The columns of ``subjects`` with ``candidate``, ``overlap``, ``score`` and ``place`` from 1.
 
     ``history`` and ``recent`` hold each ``number`` with its size-limited ``contacts``; ``gains`` is an array
     indexed by degree. Candidates are the earlier contacts of the subject's earlier contacts, so the work per
     subject is bounded by the square of the size limit however popular a contact is.
     """
-    steps = first_steps(Lookup(history, "number"), subjects)
-    gain = F.coalesce(F.get(gains, F.size("contacts")), F.lit(0.0))
-    profiles = checkpoint(
-        steps.repartition("subject")
-        .groupBy("subject")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("contact", gain.alias("gain")))).alias("known"),
-            F.array_remove(F.array_distinct(F.flatten(F.collect_list("contacts"))), F.col("subject")).alias("reached"),
-        )
-        .where(F.size("known") >= reports.min_overlap)
-    )
-    candidates = profiles.select("subject", "known.contact", "known.gain", F.explode("reached").alias("candidate"))
     active = Lookup(recent.where(F.size("contacts") >= reports.min_overlap), "number")
-    compared = computed_once(active.attach(candidates, "candidate"), shared=F.array_intersect("contact", "contacts"))
-
-    gain_of = F.map_from_arrays("contact", "gain")
+    profiles = active.staged(_profiles(history, subjects, gains).where(F.size("known") >= reports.min_overlap))
+    candidates = profiles.withColumn("candidate", F.explode("reached")).drop("reached")
+    compared = computed_once(
+        active.attach(candidates, "candidate"), shared=F.array_intersect(F.map_keys("known"), "contacts")
+    )
     scored = compared.where(F.size("shared") >= reports.min_overlap).select(
-        "subject",
+        *subjects.columns,
         "candidate",
         F.size("shared").cast("bigint").alias("overlap"),
-        F.aggregate("shared", F.lit(0.0), lambda total, contact: total + gain_of[contact]).alias("score"),
+        F.aggregate("shared", F.lit(0.0), lambda total, contact: total + F.col("known")[contact]).alias("score"),
     )
-    order = [F.round("score", _RANKING_DECIMALS).desc(), "candidate"]
+    order = [F.round("score", _RANKING_DECIMALS).desc(), F.asc("candidate")]
     return top_per_key(scored.where(F.col("score") > 0), ["subject"], order, reports.similar_numbers)
 
 
+def _profiles(history: DataFrame, subjects: DataFrame, gains: Column) -> DataFrame:
+    """Each subject's ``known`` contacts, mapped to their gains, and the other numbers ``reached`` through them."""
+    gain = F.coalesce(F.get(gains, F.size("contacts")), F.lit(0.0))
+    steps = first_steps(Lookup(history, "number"), subjects).repartition("subject")
+    return steps.groupBy(*subjects.columns).agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("contact", gain)))).alias("known"),
+        F.array_remove(F.array_distinct(F.flatten(F.collect_list("contacts"))), F.col("subject")).alias("reached"),
+    )
+
+
 def _called_contacts(records: DataFrame, limit: int) -> DataFrame:
     pairs = undirected_calls(records).select("low", "high").distinct()
     return bounded_arrays(mirrored(pairs, "number", "contact"), "number", "contact", limit, "contacts")

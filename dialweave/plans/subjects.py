@@ -49,9 +49,9 @@ def listed_contacts(lists: DataFrame, limit: int = SIZE_LIMIT) -> DataFrame:
 
 
 def first_steps(contacts: Lookup, subjects: DataFrame) -> DataFrame:
-    """``subject`` and ``contact``, for the contacts that have ``contacts`` of their own."""
-    own = contacts.table.withColumnRenamed("number", "subject").join(subjects, "subject", "left_semi")
-    return contacts.attach(own.select("subject", F.explode("contacts").alias("contact")), "contact")
+    """Each of ``subjects`` with every ``contact`` of its own that has ``contacts`` in turn."""
+    own = contacts.staged(subjects.join(contacts.table.withColumnRenamed("number", "subject"), "subject"))
+    return contacts.attach(own.select(*subjects.columns, F.explode("contacts").alias("contact")), "contact")
 
 
 def contact_degrees(lists: DataFrame, requests: DataFrame, limit: int = SIZE_LIMIT) -> DataFrame:
@@ -104,7 +104,7 @@ def reach_report(records: DataFrame, requests: DataFrame, limit: int = SIZE_LIMI
     edges = checkpoint(contact_edges(records))
 
     # Walks start from the non-hub in the middle, whose list is short even when the subject is a hub.
-    middles = bounded_arrays(links(edges), "node", "neighbor", limit, "around")
+    middles = subjects.staged(bounded_arrays(links(edges), "node", "neighbor", limit, "around"))
     walks = subjects.matching(middles.select(F.explode("around").alias("node"), "around"))
     ends = walks.select("node", F.explode("around").alias("end")).groupBy("node", "end").count()
     back_home = F.col("end") == F.col("node")

@@ -22,12 +22,26 @@ from dialweave.queries import (
     logs,
     models,
     network,
+    quality,
     subjects,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (calls, archives, subjects, accounts, devices, hosts, customers, keyed, logs, network, models)
+    for module in (
+        calls,
+        archives,
+        subjects,
+        accounts,
+        devices,
+        hosts,
+        customers,
+        keyed,
+        logs,
+        network,
+        models,
+        quality,
+    )
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -27,7 +27,8 @@ def mac_watchlist_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def subscriber_device_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each subscriber's number of devices, its main device and its number of hardware addresses."""
-    return plan.device_profiles(Tables(spark, folder).visits())
+    visits = Tables(spark, folder).visits()
+    return plan.device_profiles(visits, plan.mac_pairs(visits))
 
 
 def shared_device_subscribers(spark: SparkSession, folder: str) -> DataFrame:

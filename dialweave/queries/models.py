@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialweave.plans import models as plan
+from dialweave.plans.calls import history_and_recent
 from dialweave.plans.customers import owners
 from dialweave.scratch import checkpoint, new_folder
 from dialweave.sources.tables import Tables
@@ -23,7 +24,7 @@ def same_owner_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def degree_weight_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The weight vector of the similarity score, fitted to which second-degree numbers went on to talk."""
-    weights = checkpoint(plan.fit_degree_weights(Tables(spark, folder).call_records()))
+    weights = checkpoint(plan.fit_degree_weights(history_and_recent(Tables(spark, folder).call_records())))
     plan.write_weights(weights, new_folder(spark, "degree-weights"))
     return weights
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialweave.plans import export, similarity
 from dialweave.plans import subjects as plan
-from dialweave.scratch import new_folder
+from dialweave.plans.calls import history_and_recent
+from dialweave.scratch import checkpoint, new_folder
 from dialweave.sources.tables import Tables
 
 
@@ -48,7 +49,7 @@ def similar_numbers_from_lists(spark: SparkSession, folder: str) -> DataFrame:
 def similar_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """For each subject, the five second-degree numbers whose latest contacts best match its earlier ones."""
     tables = Tables(spark, folder)
-    return similarity.similar_from_calls(tables.call_records(), tables.requests(), tables.weights())
+    return similarity.similar_from_calls(history_and_recent(tables.call_records()), tables.requests(), tables.weights())
 
 
 def two_hop_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +73,8 @@ def subject_hop_distance(spark: SparkSession, folder: str) -> DataFrame:
 def case_label_export(spark: SparkSession, folder: str) -> DataFrame:
     """The labels of all three methods: customer numbers (code 10), shared accounts (20), similar callers (3)."""
     tables, work = Tables(spark, folder), new_folder(spark, "labels")
+    calls = history_and_recent(tables.call_records())
     inputs = export.CaseInputs(
-        tables.requests(), tables.customers(), tables.visits(), tables.call_records(), tables.weights()
+        checkpoint(tables.requests()), tables.customers(), tables.visits(), calls, tables.weights()
     )
     return export.export_labels(inputs, f"{work}/stages", f"{work}/labels")

@@ -164,12 +164,13 @@ class Output:
 
 @dataclass(frozen=True)
 class Pace:
-    """How often a stream looks for input, and how much one batch takes.
+    """How often a stream looks for input, which file names it takes, and how many in one batch.
 
     With ``until_idle`` it delivers what is there and stops, which suits a scheduler.
     """
 
     poll_ms: int = 500
+    file_glob: str = "*"
     files_per_batch: int = 1000
     until_idle: bool = False
 

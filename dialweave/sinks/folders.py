@@ -1,12 +1,21 @@
-"""Output folders that each run replaces."""
+"""Output folders that each run replaces.
+
+Nothing is deleted. The new output is written in full first; only then is the earlier one moved to a ``_replaced``
+folder beside it, which readers skip. A failed run, or a mistyped path, therefore costs no data.
+"""
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialweave import files
+
 FOLDER = "folder"
 
 _ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
@@ -16,26 +25,55 @@ def write_text(
     rows: DataFrame,
     path: str,
     key: Sequence[str] = (),
-    files: int | None = None,
+    file_count: int | None = None,
     keep_other_folders: bool = False,
 ) -> None:
     """Replace ``path`` with one tab-separated line per row. Null is written as nothing.
 
-    Given ``key`` and ``files``, equal keys share one of that many files; otherwise the rows' order is kept.
-    A column named ``folder`` is not written but divides the output into subfolders. With
-    ``keep_other_folders`` only the subfolders that receive rows are replaced.
+    Given ``key`` and ``file_count``, equal keys share one of that many files; otherwise the rows' order is kept.
+    A column named ``folder`` is not written but divides the output into subfolders. With ``keep_other_folders``
+    only the subfolders that receive rows are replaced.
     """
-    if key and files:
-        rows = rows.repartition(files, *key)
+    if key and file_count:
+        rows = rows.repartition(file_count, *key)
     folders = [FOLDER] if FOLDER in rows.columns else []
     line = F.concat_ws("\t", *(_as_field(name, kind) for name, kind in rows.dtypes if name != FOLDER))
-    writer = rows.select(line.alias("line"), *folders).write.mode("overwrite").partitionBy(*folders)
-    writer.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static").text(path)
+    _replace(rows.select(line.alias("line"), *folders), path, "text", folders, keep_other_folders)
 
 
 def write_table(rows: DataFrame, path: str, divided_by: Sequence[str] = ()) -> None:
     """Replace ``path`` with a Parquet table."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*divided_by).parquet(path)
+    _replace(rows, path, "parquet", divided_by)
+
+
+def write_json(rows: DataFrame, path: str) -> None:
+    """Replace ``path`` with one JSON object per row."""
+    _replace(rows, path, "json")
+
+
+def _replace(
+    rows: DataFrame, path: str, file_format: str, divided_by: Sequence[str] = (), keep_other_folders: bool = False
+) -> None:
+    spark = rows.sparkSession
+    writer = rows.write.format(file_format).partitionBy(*divided_by).mode("append")
+    path = files.qualified(spark, path)
+    if not files.list_names(spark, path):
+        writer.save(path)
+        return
+
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    parent, name = posixpath.split(path)
+    work = posixpath.join(parent, "_replaced", f"{name}.{version}")
+    writer.save(f"{work}/new")
+    written = [f"/{child}" for child in files.list_names(spark, f"{work}/new") if "=" in child]
+    for part in written if keep_other_folders else [""]:
+        _swap(spark, f"{path}{part}", new=f"{work}/new{part}", old=f"{work}/old{part}")
+
+
+def _swap(spark: SparkSession, path: str, new: str, old: str) -> None:
+    if files.exists(spark, path):
+        files.move(spark, path, old)
+    files.move(spark, new, path)
 
 
 def _as_field(name: str, kind: str) -> Column:

@@ -48,6 +48,11 @@ class StoredTable:
         """The names of the merged loads, each with its latest sequence number."""
         return self._manifest().loads
 
+    def create(self, like: DataFrame) -> None:
+        """Make the table readable, empty and with the columns of ``like``, unless it exists."""
+        if not self._manifest().version:
+            self._publish(Manifest(1, self.combine(like).schema.jsonValue()))
+
     def merge(self, rows: DataFrame, load: str, sequence: int = 0, key_ranges: int | None = None) -> bool:
         """Merge ``rows`` unless this ``load`` and ``sequence`` are in already; tell whether they were new.
 
@@ -70,14 +75,13 @@ class StoredTable:
 
         parts = {name: loads for name, loads in before.parts.items() if name not in absorbed}
         parts[part] = 1 + sum(before.parts[name] for name in absorbed)
-        after = Manifest(before.version + 1, merged.schema.jsonValue(), parts, {**before.loads, load: sequence})
-        files.publish_text(self.spark, self._manifest_path(after.version), json.dumps(asdict(after)))
+        self._publish(Manifest(before.version + 1, merged.schema.jsonValue(), parts, before.loads | {load: sequence}))
         return True
 
     def read(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``select_keys`` narrows them by key before any parts are combined."""
         manifest = self._manifest()
-        if not manifest.parts:
+        if not manifest.version:
             raise FileNotFoundError(f"no stored table at {self.path}")
         rows = self._scan(manifest, list(manifest.parts))
         if select_keys:
@@ -94,6 +98,9 @@ class StoredTable:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
+    def _publish(self, manifest: Manifest) -> None:
+        files.publish_text(self.spark, self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:08d}.json"
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from dialweave.functions.identity import AREA_LENGTH
 from dialweave.functions.phones import SEGMENT_LENGTH
-from dialweave.functions.text import field_at
+from dialweave.functions.text import field_at, file_name_of
 from dialweave.operators.columns import computed_once
+from dialweave.operators.ordering import BLOCK
 
 AREA, SEGMENT = "area", "segment"
 
@@ -48,6 +49,13 @@ FORMATS: Mapping[str, Callable[[Column], Column]] = {
 }
 
 
+def in_order_of_precedence(lines: DataFrame) -> DataFrame:
+    """The result of ``read_lines``, with the files put in the order of ``FORMATS`` instead of by name."""
+    precedence = F.array_position(F.lit(list(FORMATS)), file_name_of(F.col("file_path")))
+    position = F.col("line_id")
+    return lines.withColumn("line_id", position.withField(BLOCK, F.struct(precedence, position[BLOCK])))
+
+
 def parse_codes(lines: DataFrame) -> DataFrame:
     """``line_id``, ``kind``, ``code`` and ``city`` for lines with a ``file_name``; nulls for unusable lines."""
     listing = F.coalesce(*(F.when(F.col("file_name") == name, read(F.col("line"))) for name, read in FORMATS.items()))

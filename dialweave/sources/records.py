@@ -16,28 +16,28 @@ from dialweave.functions.times import compact_timestamp, log_timestamp
 from dialweave.functions.web import base64_text
 from dialweave.operators.columns import computed_once
 from dialweave.settings import BROADBAND_LAYOUT, CUSTOMER_LAYOUT, LAST_FIELD, Layout
-from dialweave.sources.text import list_files, read_lines
+from dialweave.sources.text import list_files
 
 # The month of call files that lie in no yyyyMM folder.
 UNDATED_MONTH = 0
 
 
-def _folder_month() -> Column:
+def folder_month() -> Column:
+    """The month of the nearest yyyyMM folder in ``file_path``."""
     month = F.regexp_extract("file_path", r"(?s)\A(?:.*/)?([0-9]{6})/", 1).try_cast("int")
     return F.coalesce(month, F.lit(UNDATED_MONTH))
 
 
-def call_files_by_month(spark: SparkSession, path: str) -> dict[int, DataFrame]:
-    """The lines of each monthly folder under ``path``, as a scan of that month's files alone."""
-    months = list_files(spark, path).select(_folder_month()).distinct().collect()
-    return {month: read_lines(spark, path, only_files=_folder_month() == month) for (month,) in months}
+def listed_months(spark: SparkSession, path: str) -> list[int]:
+    """The months that have files under ``path``, oldest first. No content is read."""
+    return sorted(month for (month,) in list_files(spark, path).select(folder_month()).distinct().collect())
 
 
 def parse_calls(lines: DataFrame, layout: Layout, also_required: Sequence[str] = ()) -> DataFrame:
-    """Call records, each with the ``folder_month`` of the nearest yyyyMM folder above its file."""
+    """Call records, each with the ``folder_month`` of its file."""
     return computed_once(lines, fields=F.split("line", layout.delimiter)).select(
         _field(layout, "record_id").try_cast("bigint").alias("record_id"),
-        _folder_month().alias("folder_month"),
+        folder_month().alias("folder_month"),
         *_fields(layout, "caller", "callee"),
         log_timestamp(_field(layout, "start_ts")).alias("start_ts"),
         _field(layout, "duration_s").try_cast("int").alias("duration_s"),

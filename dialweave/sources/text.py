@@ -19,8 +19,8 @@ def read_lines(
 ) -> DataFrame:
     """``line_id``, ``file_path`` and ``line`` for every line of a file, a folder tree or a glob.
 
-    ``file_path`` starts at the innermost folder that ``path`` names. ``line_id`` is a struct that sorts by file and then by
-    position, which costs no pass over the data. Compressed files are unpacked; a byte order mark is dropped.
+    ``file_path`` starts at the innermost folder that ``path`` names. ``line_id`` is a struct that sorts by path
+    and then by position, which costs no pass over the data. Files are unpacked, and a byte order mark is dropped.
     ``only_files`` is a condition on ``file_path``: the files that fail it are never opened.
     """
     text = spark.read.text(path, lineSep=record_delimiter, recursiveFileLookup=True)
@@ -50,9 +50,9 @@ def stream_lines(spark: SparkSession, path: str, pace: Pace, record_delimiter: s
 
     A file is read once, so it must be complete when it appears. Source files are left in place.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
-    # Spark would otherwise pass over a file whose change time lies a week before the newest one's.
-    text = reader.option("maxFileAge", "36500d").text(path, lineSep=record_delimiter, recursiveFileLookup=True)
+    # By default Spark would pass over a file whose change time lies a week before the newest one's.
+    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch)
+    text = reader.text(path, lineSep=record_delimiter, pathGlobFilter=pace.file_glob, recursiveFileLookup=True)
     return text.select(_file_path(spark, path), F.col("value").alias("line"), F.col("_metadata").alias("file"))
 
 

@@ -79,6 +79,7 @@ def merge_into(changes: DataFrame, table: StoredTable, pace: Pace) -> StreamingQ
             # A replayed batch is in the table already, but it must still run for Spark to rebuild its state.
             batch.write.format("noop").mode("append").save()
 
+    table.create(like=changes)
     return start(changes.sparkSession, changes.writeStream.foreachBatch(merge_batch), table.path, pace)
 
 

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import codecs
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialweave import files
 from dialweave.functions.charsets import decode_bytes
-from dialweave.functions.text import file_name_of, parent_name_of
 from dialweave.operators.ordering import BLOCK, SERIAL, number_across_blocks
 from dialweave.plans.logs import file_date
 from dialweave.settings import GatewayLogs, Pace
 from dialweave.sinks.folders import write_table
 from dialweave.sinks.stored_table import StoredTable
+from dialweave.sources.gateway import parse_log_lines
 from dialweave.sources.text import stream_lines
 from dialweave.streaming.delivery import accept, append_to, counted, merge_into, start
 
@@ -23,42 +23,26 @@ DELIVERED_SCHEMA = "agent string, file_name string, line_no bigint, body binary"
 
 
 def arriving_lines(spark: SparkSession, root: str, pace: Pace = Pace(), logs: GatewayLogs = GatewayLogs()) -> DataFrame:
-    """``agent``, ``file_name``, ``file_charset``, the undecoded ``body`` and Spark's ``file`` metadata.
-
-    Only a line feed ends a line, so a carriage return stays in the body.
-    """
-    agent = parent_name_of(F.col("file_path"))
-    charset = F.coalesce(*(F.when(agent == name, own) for name, own in logs.charsets.items()), F.lit("UTF-8"))
-    return stream_lines(spark, root, pace, record_delimiter="\n").select(
-        agent.alias("agent"),
-        file_name_of(F.col("file_path")).alias("file_name"),
-        charset.alias("file_charset"),
-        F.col("line").cast("binary").alias("body"),
-        "file",
-    )
+    """The lines of arriving files. Only a line feed ends a line, so a carriage return stays in the body."""
+    return parse_log_lines(stream_lines(spark, root, pace, record_delimiter="\n"), logs)
 
 
 def ingest(spark: SparkSession, root: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Deliver every line of every arriving file exactly once, byte for byte, with its number in the file.
 
     Each batch has a folder of its own in ``output``, so a replayed batch finds or replaces its earlier attempt.
+    A large file is read in splits, and no line is shuffled.
     """
+    position = [F.col("file.file_block_start").alias(BLOCK), F.monotonically_increasing_id().alias(SERIAL)]
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         folder = f"{output}/batch={batch_id}"
         if files.is_complete(spark, folder):
             return
-        positions = {
-            "path": F.col("file.file_path"),
-            BLOCK: F.col("file.file_block_start"),
-            SERIAL: F.monotonically_increasing_id(),
-        }
-        lines = (
-            batch.withColumns(positions).select("agent", "file_name", "body", "file.file_size", *positions).persist()
-        )
+        lines = batch.select("agent", "file_name", "body", "file.file_path", "file.file_size", *position).persist()
         try:
-            numbered = _with_byte_order_marks(number_across_blocks(lines, ["path"], "line_no"), lines)
-            write_table(numbered.select("agent", "file_name", "line_no", "body"), folder)
+            numbered = number_across_blocks(lines, ["file_path"], "line_no", line_bytes=F.length("body") + 1)
+            write_table(numbered.select("agent", "file_name", "line_no", _body_as_written()), folder)
         finally:
             lines.unpersist()
 
@@ -71,16 +55,14 @@ def delivered_lines(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(DELIVERED_SCHEMA).parquet(output).drop("batch")
 
 
-def _with_byte_order_marks(numbered: DataFrame, lines: DataFrame) -> DataFrame:
+def _body_as_written() -> Column:
     """Put back the byte order mark that the text reader drops from a file's first line.
 
-    It shows as three bytes of the file that no line accounts for, or two if the last line feed is missing.
+    In a plain file it shows as three bytes that no line accounts for, or two if the last line feed is missing.
     """
-    unaccounted = F.max("file_size") - F.sum(F.length("body") + 1)
-    per_file = lines.groupBy("path").agg(unaccounted.isin(2, 3).alias("marked"))
-    first_lines = per_file.where("marked").withColumn("line_no", F.lit(1).cast("bigint"))
-    restored = F.when(F.col("marked"), F.concat(F.lit(codecs.BOM_UTF8), "body")).otherwise(F.col("body"))
-    return numbered.join(first_lines, ["path", "line_no"], "left").withColumn("body", restored)
+    is_plain = ~F.col("file_name").rlike(r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z")
+    marked = (F.col("line_no") == 1) & (F.col("file_size") - F.col("line_bytes")).isin(2, 3) & is_plain
+    return F.when(marked, F.concat(F.lit(codecs.BOM_UTF8), "body")).otherwise(F.col("body")).alias("body")
 
 
 def dated_file_table(spark: SparkSession, path: str) -> StoredTable:

@@ -44,6 +44,10 @@ def write_raw_files(tables: str, root: Path) -> None:
             files[path].append("\t".join(as_text(fields)))
     for path, lines in files.items():
         write_lines(root / path, lines)
+    logs = "SELECT agent, file_name, list(body ORDER BY line_id) FROM gateway_log GROUP BY ALL"
+    for agent, file_name, bodies in run_sql(tables, logs)[1]:
+        (root / "logs" / agent).mkdir(parents=True, exist_ok=True)
+        (root / "logs" / agent / file_name).write_bytes(b"\n".join(bodies) + b"\n")
 
 
 def as_text(values: tuple | list) -> tuple[str, ...]:

@@ -13,6 +13,7 @@ from dialweave.settings import Settings
 from tests.support import configured, part_files, tables_folder, text_rows, write_lines
 
 REPOSITORY = Path(__file__).parent.parent
+# Made up for the tests.
 ANN, BEN, CAT = "13000000001", "13000000002", "13000000003"
 
 
@@ -47,6 +48,18 @@ def test_a_rerun_replaces_only_the_months_that_it_reads(cli, tmp_path):
     assert text_rows(tmp_path / "out") == [(ANN, ANN, "2", "1"), (BEN, BEN, "2", "1")]
 
 
+def test_an_output_is_replaced_only_by_a_run_that_succeeds_and_is_then_kept_aside(cli, tmp_path):
+    write_lines(tmp_path / "first/a", ["a\tb:1|"])
+    write_lines(tmp_path / "corrupt/a.gz", ["deliberately not gzip"])
+    write_lines(tmp_path / "second/a", ["c"])
+    cli("list_degrees", lists="first")
+    assert cli("list_degrees", lists="corrupt")["status"] == "failed"
+    assert text_rows(tmp_path / "out") == [("a", "1")]
+    cli("list_degrees", lists="second")
+    assert text_rows(tmp_path / "out") == [("c", "0")]
+    assert text_rows(tmp_path / "_replaced") == [("a", "1")]
+
+
 def test_jobs_can_be_chained_through_their_files(cli, tmp_path):
     write_lines(tmp_path / "in/202401/a", [f"1\t{ANN}\t{BEN}", f"2\t{ANN}\t{CAT}", f"3\t{CAT}\t{ANN}"])
     write_lines(tmp_path / "in/202402/a", [f"4\t{ANN}\t{BEN}"])

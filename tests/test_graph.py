@@ -113,7 +113,7 @@ def test_label_propagation(edges):
         labels = {node: min((-count, label) for label, count in own.items())[1] for node, own in votes.items()}
     names = {label: node for node, label in sorted(labels.items(), reverse=True)}
     expected = [(node, len(AROUND[node]), names[label]) for node, label in labels.items()]
-    assert rows_of(propagate_labels(adjacency.neighbor_lists(edges), 3)) == in_order(expected)
+    assert rows_of(propagate_labels(edges, 3)) == in_order(expected)
 
 
 def test_nearest_sources(spark, edges):

@@ -2,6 +2,7 @@
 
 import inspect
 import shutil
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -45,7 +46,6 @@ TEXT_OUTPUTS = {
     "list_degrees": "owner, entries",
     "mac_watchlist_hits": "subscriber, mac, visit_id",
     "named_field_counts": "*",
-    "pair_table_merge": "*",
     "ranked_peer_lists": "owner, peer_list",
     "shared_account_labels": "caseid || '20' || label_no, co_user",
     "similar_numbers_from_lists": "*",
@@ -137,6 +137,21 @@ def test_leak_reports_keep_each_host_together(job, output, name, detail, stated_
     assert sorted(text_rows(output)) == sorted(expected)
 
 
+def test_merged_pairs_take_as_few_lines_as_nine_digit_counts_allow(job, output, stated):
+    job("pair_table_merge")
+    lines = defaultdict(list)
+    for owner, peer, *counts in text_rows(output):
+        lines[owner, peer].append(counts)
+    found = [
+        (*pair, sum(int(total) for total, _ in own), "".join(periods for _, periods in own), len(own))
+        for pair, own in lines.items()
+    ]
+    expected = stated(
+        "pair_table_merge", "owner, peer, total, concat(periods), greatest(ceil(total / 999999999), 1)::INT"
+    )
+    assert_same_rows(found, expected)
+
+
 def test_contact_graph_build(job, output, stated_text):
     job("contact_graph_build")
     pairs = stated_text("call_pair_counts", "number, peer, sum(calls), sum(periods)", "GROUP BY ALL")
@@ -241,9 +256,9 @@ def test_broadband_line_load(job, table, stated):
     report = job("broadband_line_load")
     fields = ["login", "visit_ts", "client_address", "referrer_b64", "url"]
     expected = stated("broadband_line_load", ", ".join(["folder::INT", *fields]), "WHERE accepted")
-    assert_same_rows(rows_of(table("visits").select("folder", *fields)), expected)
+    assert_same_rows(rows_of(table("accepted=true").select("folder", *fields)), expected)
     short = stated("shared/broadband", "file_path, line", "WHERE len(field) < 5")
-    assert_same_rows(rows_of(table("quarantine").select("file_path", "line")), short)
+    assert_same_rows(rows_of(table("accepted=false").select("file_path", "line")), short)
     assert report == {"accepted_lines": len(expected), "rejected_lines": len(short)}
 
 
@@ -332,3 +347,20 @@ def test_a_saved_model_scores_again_without_training(job, output, table, name, p
     job(name, score_only=True)
     assert_same_rows(rows_of(table(part)), scores)
     assert part_files(output / "model") == model_files != []
+
+
+def test_imported_tables_answer_like_the_originals(job, raw, output, stated):
+    sources = {
+        "call_records": "calls",
+        "mobile_visits": "visits",
+        "keyed_puts": "puts",
+        "degree_weights": "weights.txt",
+        "gateway_log": "logs",
+        "code_lines": "codes",
+        "request_lines": "{digests,tagged}.txt",
+        "subject_lines": "subjects.jsonl",
+    }
+    for name, source in sources.items():
+        assert job("table_import", source=str(raw / source), output=f"{output}/{name}.parquet")["imported_rows"] > 0
+    for name in ("similar_subjects", "account_user_lists", "digest_lookup_split", "log_day_coverage", "code_list_load"):
+        assert_same_rows(run_sql(output, statement(name))[1], stated(name))
