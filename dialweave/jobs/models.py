@@ -6,7 +6,7 @@ Each keeps its model in ``<output>/model``. With ``score_only`` it applies that
 from __future__ import annotations
 
 from dialweave.jobs.run import Run
-from dialweave.plans import models as plan
+from dialweave.plans import degree_weights, models, segments
 from dialweave.plans.customers import owners
 from dialweave.sinks.folders import write_table
 from dialweave.sources.records import parse_customers
@@ -14,26 +14,27 @@ from dialweave.sources.records import parse_customers
 
 def new_contact_prediction(run: Run, calls: str, output: str, score_only: bool = False) -> None:
     """Estimate which second-degree numbers will call each other (scores/)."""
-    scored = plan.predict_new_contacts(run.call_records(calls), output, not score_only, run.settings.lists.size_limit)
+    scored = models.predict_new_contacts(run.call_records(calls), output, not score_only, run.settings.lists.size_limit)
     write_table(scored, f"{output}/scores")
-    run.note(area_under_roc=plan.reported_quality(run.spark, output))
+    run.note(area_under_roc=models.reported_quality(run.spark, output))
 
 
 def same_owner_model(run: Run, calls: str, customers: str, output: str, score_only: bool = False) -> None:
     """Estimate which numbers with similar contacts belong to one customer (scores/)."""
     known = owners(parse_customers(run.lines(customers), run.settings.customers))
-    scored = plan.predict_same_owner(
+    scored = models.predict_same_owner(
         run.call_records(calls), known, output, not score_only, run.settings.lists.size_limit
     )
     write_table(scored, f"{output}/scores")
-    run.note(area_under_roc=plan.reported_quality(run.spark, output))
+    run.note(area_under_roc=models.reported_quality(run.spark, output))
 
 
 def calling_profile_segments(run: Run, calls: str, output: str, score_only: bool = False) -> None:
     """Put every number in one of five segments by its calling behaviour (segments/)."""
-    write_table(plan.segment_profiles(run.call_records(calls), output, not score_only), f"{output}/segments")
+    write_table(segments.segment_profiles(run.call_records(calls), output, not score_only), f"{output}/segments")
 
 
 def degree_weight_fit(run: Run, calls: str, output: str) -> None:
     """Fit the weight vector of the similarity score, and write it as the scoring jobs read it."""
-    plan.write_weights(plan.fit_degree_weights(run.call_periods(calls), run.settings.lists.size_limit), output)
+    weights = degree_weights.fit_weights(run.call_periods(calls), run.settings.lists.size_limit)
+    degree_weights.write_weights(weights, output)

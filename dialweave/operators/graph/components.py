@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,28 +19,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node merges into the nearby node with the smallest hash. The graph shrinks by a constant
     factor per step in expectation, so even a long chain takes only logarithmically many, ever cheaper, steps.
     """
-    edges, steps = checkpoint(edges), []
+    *earlier_steps, final = _contractions(checkpoint(edges))
+    for step in reversed(earlier_steps):
+        followed = final.attach(step.table, "leader", "left", suffix="_final")
+        final = Lookup(followed.select("node", F.coalesce("leader_final", "leader").alias("leader")), "node")
+    summary = final.table.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return Lookup(summary, "leader").attach(final.table).drop("leader")
+
+
+def _contractions(edges: DataFrame) -> Iterator[Lookup]:
+    """Each step's table from ``node`` to ``leader``, until no edge joins two different leaders."""
     while True:
         leaders = Lookup(_leaders(edges), "node")
-        steps.append(leaders)
+        yield leaders
         merged = leaders.attach_each(edges, {"low": "_low", "high": "_high"}).select("leader_low", "leader_high")
         crossing = merged.where(F.col("leader_low") != F.col("leader_high"))
         edges, remaining = written_table(unordered(crossing, "leader_low", "leader_high").distinct(), "components")
         if not remaining:
-            break
-
-    final = steps.pop()
-    for earlier in reversed(steps):
-        followed = final.attach(earlier.table, "leader", "left", suffix="_final")
-        final = Lookup(followed.select("node", F.coalesce("leader_final", "leader").alias("leader")), "node")
-    summary = final.table.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return Lookup(summary, "leader").attach(final.table).drop("leader")
+            return
 
 
 def _leaders(edges: DataFrame) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbours."""
-    draws = [
-        F.struct(F.xxhash64(name).alias("draw"), F.col(name).alias("leader"))
-        for name in ("node", "neighbor")
-    ]
+    draws = [F.struct(F.xxhash64(name).alias("draw"), F.col(name).alias("leader")) for name in ("node", "neighbor")]
     return links(edges).groupBy("node").agg(F.min(F.least(*draws))["leader"].alias("leader"))

@@ -27,14 +27,13 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: str) -> None:
-        self.key = key
+        spark = table.sparkSession
         row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-        self.table, size = measured_checkpoint(table, bytes=F.sum(row_bytes))
-        spark, table_bytes = table.sparkSession, size["bytes"] or 0
-        self.is_small = table_bytes <= _broadcast_limit(spark)
-        self._strategy = "shuffle_hash" if table_bytes <= _HASHED_BYTES_PER_TASK * shuffle_partitions(
-            spark
-        ) else "merge"
+        self.table, size = measured_checkpoint(table, bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
+        self.key = key
+        self.is_small = size["bytes"] <= _broadcast_limit(spark)
+        fits_hash_tables = size["bytes"] <= _HASHED_BYTES_PER_TASK * shuffle_partitions(spark)
+        self._strategy = "shuffle_hash" if fits_hash_tables else "merge"
 
     def staged(self, rows: DataFrame) -> DataFrame:
         """Costly ``rows``, checkpointed if joining them to this table will read them more than once."""

@@ -73,16 +73,23 @@ def co_users(counts: DataFrame, requests: DataFrame, limit: int = SIZE_LIMIT) ->
     counts = checkpoint(counts)
     own = Lookup(subject_cases(requests), "subject").attach(counts.withColumnRenamed("subscriber", "subject"))
     ranked = number_within(own, ["subject"], [F.desc("sightings"), "account"], "account_place")
-
-    by_use = F.sort_array(F.collect_list(F.struct(-F.col("sightings"), "subscriber")))["subscriber"]
-    main_users = aggregate_small_groups(counts, ["account"], limit, F.slice(by_use, 1, 2).alias("users"))
-    named = Lookup(main_users.where(F.size("users") == 2), "account").attach(ranked)
-    co_user = F.array_remove("users", F.col("subject"))[0].alias("co_user")
-    labels = named.groupBy("subject", co_user, "caseid").agg(F.max("account_place").alias("account_place"))
+    labels = (
+        Lookup(_two_main_users(counts, limit), "account")
+        .attach(ranked)
+        .groupBy("subject", F.array_remove("users", F.col("subject"))[0].alias("co_user"), "caseid")
+        .agg(F.max("account_place").alias("account_place"))
+    )
     numbered = number_within(labels, ["subject"], [F.desc("account_place")], "label_no")
     return numbered.withColumn("label_no", F.col("label_no") - 1)
 
 
+def _two_main_users(counts: DataFrame, limit: int) -> DataFrame:
+    """The top two ``users`` of each shared account: whoever asks, one of them is someone else."""
+    by_use = F.sort_array(F.collect_list(F.struct(-F.col("sightings"), "subscriber")))["subscriber"]
+    top_two = aggregate_small_groups(counts, ["account"], limit, F.slice(by_use, 1, 2).alias("users"))
+    return top_two.where(F.size("users") == 2)
+
+
 def _sightings(rows: DataFrame, user: str, host: Column, rule: AccountRule) -> DataFrame:
     pictures = rows.where(is_known_user(F.col(user)) & contains_any(host, rule.hosts))
     decoded = computed_once(pictures, referrer=F.col("referrer"))

@@ -1,106 +1,20 @@
-"""Models learned from the call graph."""
+"""Two classifiers of pairs of numbers: will they call each other, and do they belong to one customer."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialweave.operators.graph.adjacency import degrees, links, without_hubs
-from dialweave.operators.learning import Centres, LogisticModel, ranking_quality
+from dialweave.operators.learning import LogisticModel, ranking_quality
 from dialweave.operators.lookup import Lookup
-from dialweave.plans.calls import Periods, contact_calls, contact_edges, history_and_recent, mobile_calls
+from dialweave.plans.calls import Periods, contact_edges, history_and_recent
+from dialweave.plans.pair_features import pair_features
 from dialweave.scratch import checkpoint
-from dialweave.settings import MIN_OVERLAP, SIZE_LIMIT
-from dialweave.sinks.folders import write_json, write_text
+from dialweave.settings import SIZE_LIMIT
+from dialweave.sinks.folders import write_json
 
 NEW_CONTACT_FEATURES = ("log_overlap", "log_allocation", "log_traffic", "containment", "both_active")
 SAME_OWNER_FEATURES = ("log_overlap", "jaccard", "containment", "affinity", "concurrent", "adjacent")
-PROFILE_COUNTS = ("calls_out", "calls_in", "contacts")
-SEGMENTS = 5
-MAX_WEIGHTED_DEGREE = 40
-
-
-def pair_features(records: DataFrame, limit: int = SIZE_LIMIT, min_overlap: int = MIN_OVERLAP) -> DataFrame:
-    """``low``, ``high`` and ``overlap`` of the pairs with enough shared contacts once hubs are removed.
-
-    Their features:
-
-    - ``log_overlap``, ``jaccard``, ``containment``: the overlap, alone and against the two sets' sizes
-    - ``log_allocation``: the shared contacts, each weighted by one over its degree
-    - ``log_traffic``: the same, but weighted by the share of that contact's calls that the two take up
-    - ``affinity``: how alike the two divide their calls among their contacts, from 0 to 1
-    - ``adjacent``: whether they call each other
-    - ``concurrent``: whether their months of use overlap by more than a hand-over month
-    - ``both_active``: whether they were last heard in the same month
-    """
-    month = F.col("folder_month")
-    edges = (
-        contact_calls(records)
-        .groupBy("low", "high")
-        .agg(F.count("*").cast("double").alias("calls"), F.min(month).alias("since"), F.max(month).alias("until"))
-    )
-    numbers = checkpoint(
-        links(without_hubs(edges, limit))
-        .repartition("node")
-        .groupBy("node")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("neighbor", "calls"))).alias("ties"),
-            F.struct(
-                F.count("*").alias("degree"),
-                F.sum("calls").alias("calls"),
-                F.min("since").alias("since"),
-                F.max("until").alias("until"),
-            ).alias("use"),
-        )
-    )
-    lows = numbers.select(F.col("node").alias("low"), F.col("use").alias("one"), F.col("ties.neighbor").alias("known"))
-    highs = numbers.select(F.col("node").alias("high"), F.col("use").alias("other"))
-    pairs = _shared_contacts(numbers).where(F.col("overlap") >= min_overlap).join(lows, "low")
-    pairs = pairs.withColumn("adjacent", F.array_contains("known", F.col("high"))).join(highs, "high")
-
-    one, other, overlap = F.col("one"), F.col("other"), F.col("overlap")
-    return pairs.select(
-        "low",
-        "high",
-        "overlap",
-        "adjacent",
-        F.log(overlap).alias("log_overlap"),
-        F.log("allocation").alias("log_allocation"),
-        F.log("traffic").alias("log_traffic"),
-        (overlap / (one["degree"] + other["degree"] - overlap)).alias("jaccard"),
-        (overlap / F.least(one["degree"], other["degree"])).alias("containment"),
-        (F.col("agreement") / F.sqrt(one["calls"] * other["calls"])).alias("affinity"),
-        (F.greatest(one["since"], other["since"]) < F.least(one["until"], other["until"])).alias("concurrent"),
-        (one["until"] == other["until"]).alias("both_active"),
-    )
-
-
-def _shared_contacts(numbers: DataFrame) -> DataFrame:
-    """Sums over the two-step walks from each number to a greater one.
-
-    Without hubs there are at most ``limit`` walks per edge. They travel packed in arrays to the partition of
-    their lower end, and are unpacked and summed there.
-    """
-    first_steps = numbers.select("ties", "use", F.posexplode("ties").alias("index", "start"))
-    onward = first_steps.where(F.col("index") + 1 < F.size("ties")).select(
-        F.col("start.neighbor").alias("low"),
-        F.col("start.calls").alias("start_calls"),
-        F.col("use.degree").alias("via_degree"),
-        F.col("use.calls").alias("via_calls"),
-        F.slice("ties", F.col("index") + 2, F.size("ties")).alias("ends"),
-    )
-    both_calls = F.col("start_calls") * F.col("calls")
-    return (
-        onward.repartition("low")
-        .select("*", F.inline("ends"))
-        .groupBy("low", F.col("neighbor").alias("high"))
-        .agg(
-            F.count("*").alias("overlap"),
-            F.sum(1 / F.col("via_degree")).alias("allocation"),
-            F.sum(both_calls / F.col("via_calls")).alias("traffic"),
-            F.sum(F.sqrt(both_calls)).alias("agreement"),
-        )
-    )
 
 
 def new_contact_examples(calls: Periods, limit: int = SIZE_LIMIT) -> DataFrame:
@@ -176,73 +90,3 @@ def _report_quality(scored: DataFrame, label: str, folder: str) -> None:
 def reported_quality(spark: SparkSession, folder: str) -> dict[str, float | None]:
     """The area under the ROC curve of ``probability`` and of ``overlap``, as last reported in ``folder``."""
     return dict(spark.read.json(f"{folder}/quality", "score string, area_under_roc double").collect())
-
-
-def fit_degree_weights(calls: Periods, limit: int = SIZE_LIMIT, max_degree: int = MAX_WEIGHTED_DEGREE) -> DataFrame:
-    """For each degree ``idx``: how often two non-hub contacts of such a number talk in the latest month.
-
-    ``weight`` is one over the smoothed success rate. No pairs are listed: ``trials`` follow from each number's
-    count of non-hub contacts, and ``successes`` from the contacts that the ends of each recent edge share.
-    """
-    edges = checkpoint(contact_edges(calls.history))
-    degree = Lookup(degrees(edges).where(F.col("degree") <= max(limit, max_degree)), "node")
-    weighed = degree.attach_each(links(edges), {"node": "", "neighbor": "_of_neighbor"})
-    spokes = checkpoint(
-        weighed.where((F.col("degree") <= limit) & (F.col("degree_of_neighbor") <= max_degree))
-        .repartition("node")
-        .groupBy("node")
-        .agg(F.map_from_entries(F.collect_list(F.struct("neighbor", "degree_of_neighbor"))).alias("centres"))
-    )
-
-    per_centre = spokes.select(F.explode("centres").alias("centre", "idx")).groupBy("centre", "idx").count()
-    trials = per_centre.select("idx", F.expr("count * (count - 1) div 2").alias("trials"))
-    met = (
-        contact_edges(calls.recent).join(spokes.toDF("low", "ours"), "low").join(spokes.toDF("high", "theirs"), "high")
-    )
-    shared = met.select("ours", F.explode(F.array_intersect(F.map_keys("ours"), F.map_keys("theirs"))).alias("centre"))
-    successes = shared.select(F.col("ours")[F.col("centre")].alias("idx"), F.lit(1).alias("successes"))
-    every_degree = edges.sparkSession.range(max_degree + 1, numPartitions=1).select(
-        F.col("id").alias("idx"), F.lit(0).alias("trials")
-    )
-    return (
-        every_degree.unionByName(trials)
-        .unionByName(successes, allowMissingColumns=True)
-        .groupBy("idx")
-        .agg(F.sum("trials").alias("trials"), F.count("successes").alias("successes"))
-        .withColumn("weight", (F.col("trials") + 2) / (F.col("successes") + 1))
-    )
-
-
-def write_weights(weights: DataFrame, path: str) -> None:
-    """One weight per line in ``idx`` order, as the scoring jobs read them."""
-    write_text(weights.repartition(1).sortWithinPartitions("idx").select("weight"), path)
-
-
-def calling_profiles(records: DataFrame) -> DataFrame:
-    """Each ``number`` with its ``calls_out``, ``calls_in`` and ``contacts``, calls to oneself aside."""
-    caller, callee = F.col("caller"), F.col("callee")
-    pairs = (
-        mobile_calls(records)
-        .where(caller != callee)
-        .groupBy(F.least(caller, callee).alias("low"), F.greatest(caller, callee).alias("high"))
-        .agg(F.count_if(caller < callee).alias("up"), F.count_if(caller > callee).alias("down"))
-    )
-    ends = pairs.select(F.stack(F.lit(2), "low", "up", "down", "high", "down", "up").alias("number", "made", "taken"))
-    return ends.groupBy("number").agg(
-        F.sum("made").alias("calls_out"), F.sum("taken").alias("calls_in"), F.count("*").alias("contacts")
-    )
-
-
-def segment_profiles(records: DataFrame, folder: str, train: bool = True) -> DataFrame:
-    """Calling profiles with their k-means ``segment`` on a logarithmic scale; 0 is the quietest.
-
-    The centres are saved in ``folder``, or read from there without ``train``.
-    """
-    coordinates = {f"log_{name}": F.log1p(name) for name in PROFILE_COUNTS}
-    points = checkpoint(calling_profiles(records)).withColumns(coordinates)
-    if train:
-        centres = Centres.fit(points, list(coordinates), SEGMENTS)
-        centres.save(records.sparkSession, f"{folder}/model")
-    else:
-        centres = Centres.load(records.sparkSession, f"{folder}/model")
-    return points.select("number", *PROFILE_COUNTS, centres.nearest(list(coordinates)).alias("segment"))

@@ -71,33 +71,40 @@ def two_hop_reach(records: DataFrame) -> DataFrame:
 
 
 def replaced_numbers(records: DataFrame, limit: int = SIZE_LIMIT, min_overlap: int = MIN_OVERLAP) -> DataFrame:
-    """Each number that is silent in the latest month, with the newcomer whose contacts are most like its own."""
-    in_latest = F.col("folder_month") == latest_month(records)
+    """Each number that is silent in the latest month, with the newcomer whose contacts are most like its own.
+
+    The search walks two steps out from the newcomers, which are few.
+    """
+    lists = checkpoint(_dated_neighbor_lists(records, limit))
+    new = lists.where(~F.col("earlier")).select("node", F.size("neighbors").alias("new_size"))
+    old = lists.where(~F.col("lately")).select(F.col("node").alias("other"), F.size("neighbors").alias("old_size"))
+    matches = (
+        overlaps_from(lists.select("node", "neighbors"), new)
+        .where(F.col("overlap") >= min_overlap)
+        .join(new, "node")
+        .join(old, "other")
+        .select(
+            F.col("other").alias("old_number"),
+            F.col("node").alias("new_number"),
+            "overlap",
+            (F.col("overlap") / (F.col("old_size") + F.col("new_size") - F.col("overlap"))).alias("similarity"),
+        )
+    )
+    return first_per_key(matches, ["old_number"], [F.desc("similarity"), F.desc("overlap"), "new_number"])
+
+
+def _dated_neighbor_lists(records: DataFrame, limit: int) -> DataFrame:
+    """Each ``node``'s non-hub ``neighbors``, and whether it had any call at all ``lately`` and ``earlier``."""
+    in_latest, is_edge = F.col("folder_month") == latest_month(records), F.col("low") != F.col("high")
     pairs = checkpoint(
         undirected_calls(records)
         .groupBy("low", "high")
         .agg(F.bool_or(in_latest).alias("lately"), F.bool_or(~in_latest).alias("earlier"))
     )
-    is_edge = F.col("low") != F.col("high")
     numbers = checkpoint(
         pairs.withColumn("node", F.explode(F.array("low", "high")))
         .groupBy("node")
-        .agg(
-            F.count_if(is_edge).alias("degree"),
-            F.bool_or("lately").alias("lately"),
-            F.bool_or("earlier").alias("earlier"),
-        )
+        .agg(F.count_if(is_edge).alias("degree"), *(F.bool_or(when).alias(when) for when in ("lately", "earlier")))
     )
     hubs = Lookup(numbers.where(F.col("degree") > limit).select("node"), "node")
-    lists = checkpoint(neighbor_lists(hubs.missing(pairs.where(is_edge), "low", "high")).join(numbers, "node"))
-    new = lists.where(~F.col("earlier")).select("node", F.size("neighbors").alias("new_size"))
-    old = lists.where(~F.col("lately")).select(F.col("node").alias("other"), F.size("neighbors").alias("old_size"))
-
-    overlaps = overlaps_from(lists.select("node", "neighbors"), new).where(F.col("overlap") >= min_overlap)
-    matches = overlaps.join(new, "node").join(old, "other").select(
-        F.col("other").alias("old_number"),
-        F.col("node").alias("new_number"),
-        "overlap",
-        (F.col("overlap") / (F.col("old_size") + F.col("new_size") - F.col("overlap"))).alias("similarity"),
-    )
-    return first_per_key(matches, ["old_number"], [F.desc("similarity"), F.desc("overlap"), "new_number"])
+    return neighbor_lists(hubs.missing(pairs.where(is_edge), "low", "high")).join(numbers, "node")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialweave.plans import models as plan
+from dialweave.plans import degree_weights, models, segments
 from dialweave.plans.calls import history_and_recent
 from dialweave.plans.customers import owners
 from dialweave.scratch import checkpoint, new_folder
@@ -13,22 +13,22 @@ from dialweave.sources.tables import Tables
 
 def new_contact_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each pair of second-degree numbers is to call each other in the latest month."""
-    return plan.predict_new_contacts(Tables(spark, folder).call_records(), new_folder(spark, "new-contacts"))
+    return models.predict_new_contacts(Tables(spark, folder).call_records(), new_folder(spark, "new-contacts"))
 
 
 def same_owner_model(spark: SparkSession, folder: str) -> DataFrame:
     """How likely two numbers with similar contacts are to belong to one customer."""
     tables = Tables(spark, folder)
-    return plan.predict_same_owner(tables.call_records(), owners(tables.customers()), new_folder(spark, "same-owner"))
+    return models.predict_same_owner(tables.call_records(), owners(tables.customers()), new_folder(spark, "same-owner"))
 
 
 def degree_weight_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The weight vector of the similarity score, fitted to which second-degree numbers went on to talk."""
-    weights = checkpoint(plan.fit_degree_weights(history_and_recent(Tables(spark, folder).call_records())))
-    plan.write_weights(weights, new_folder(spark, "degree-weights"))
+    weights = checkpoint(degree_weights.fit_weights(history_and_recent(Tables(spark, folder).call_records())))
+    degree_weights.write_weights(weights, new_folder(spark, "degree-weights"))
     return weights
 
 
 def calling_profile_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Five segments of calling behaviour, which tell service lines, busy users and rare callers apart."""
-    return plan.segment_profiles(Tables(spark, folder).call_records(), new_folder(spark, "segments"))
+    return segments.segment_profiles(Tables(spark, folder).call_records(), new_folder(spark, "segments"))

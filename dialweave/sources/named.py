@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +22,11 @@ def strip_byte_order_marks(lines: DataFrame) -> DataFrame:
 
     For lines kept in a table. Spark's text reader already does this when it reads files.
     """
-    marked = F.col("line").startswith(BYTE_ORDER_MARK)
-    heads = lines.groupBy("file_path").agg(
-        F.min("line_id").alias("line_id"), F.min(F.when(marked, F.col("line_id"))).alias("first_marked")
-    )
-    marked_heads = heads.where(F.col("line_id") == F.col("first_marked")).select("line_id", F.lit(True).alias("strip"))
-    flagged = Lookup(marked_heads, "line_id").attach(lines, how="left")
-    return flagged.withColumn(
-        "line", F.when(F.col("strip"), F.substr("line", F.lit(2))).otherwise(F.col("line"))
-    ).drop("strip")
+    firsts = lines.groupBy("file_path").agg(F.min("line_id").alias("line_id"))
+    flagged = Lookup(firsts.select("line_id", F.lit(True).alias("is_first")), "line_id").attach(lines, how="left")
+    line = F.col("line")
+    stripped = F.when(F.col("is_first") & line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+    return flagged.withColumn("line", stripped).drop("is_first")
 
 
 def parse_named(lines: DataFrame, files: NamedFiles) -> DataFrame:
@@ -37,17 +35,10 @@ def parse_named(lines: DataFrame, files: NamedFiles) -> DataFrame:
     ``complete`` lines hold all fields of their file; a file that matches no pattern has none. ``too_long``
     marks lines beyond the length limit.
     """
-    names = dict.fromkeys(name for file_fields in files.fields.values() for name in file_fields)
-    fields, file_name = F.col("fields"), file_name_of(F.col("file_path"))
-
-    def read_as(file_fields: list[str]) -> Column:
-        values = (
-            field_at(fields, file_fields.index(name) + 1) if name in file_fields else F.lit(None) for name in names
-        )
-        record = F.struct(*(value.cast("string").alias(name) for name, value in zip(names, values)))
-        return F.struct(record.alias("record"), (F.size(fields) >= len(file_fields)).alias("complete"))
-
-    parsed = F.coalesce(*(F.when(_matches(file_name, glob), read_as(list(own))) for glob, own in files.fields.items()))
+    all_names = list(dict.fromkeys(chain(*files.fields.values())))
+    file_name = file_name_of(F.col("file_path"))
+    readings = [F.when(_matches(file_name, glob), _read_as(names, all_names)) for glob, names in files.fields.items()]
+    parsed = F.coalesce(*readings)
     too_long = F.lit(False) if files.max_line_length is None else F.length("line") > files.max_line_length
     return computed_once(lines, fields=split_fields(F.col("line"))).select(
         parsed["record"].alias("record"),
@@ -56,5 +47,13 @@ def parse_named(lines: DataFrame, files: NamedFiles) -> DataFrame:
     )
 
 
+def _read_as(names: Sequence[str], all_names: Sequence[str]) -> Column:
+    """The line's ``record`` and whether it is ``complete``, if its file's fields are called ``names``."""
+    values = dict.fromkeys(all_names, F.lit(None).cast("string"))
+    values |= {name: field_at(F.col("fields"), position) for position, name in enumerate(names, start=1)}
+    record = F.struct(*(value.alias(name) for name, value in values.items()))
+    return F.struct(record.alias("record"), (F.size("fields") >= len(names)).alias("complete"))
+
+
 def _matches(file_name: Column, glob: str) -> Column:
     return file_name.like(re.sub(r"[\\%_]", r"\\\g<0>", glob).replace("*", "%").replace("?", "_"))

@@ -181,9 +181,8 @@ def test_call_reject_audit(job, output, table, stated, stated_text):
 
 def test_dropped_keys_and_bad_lines_are_counted(job, stated):
     report = job("ranked_peer_lists")
-    assert report["dropped_keys"] == len(
-        stated("shared/pairs", "1", "GROUP BY folder, owner HAVING count(*) > 100")
-    ) > 0
+    too_large = stated("shared/pairs", "owner", "GROUP BY folder, owner HAVING count(*) > 100")
+    assert report["dropped_keys"] == len(too_large) > 0
     assert report["pair_lines"] - report["bad_pair_lines"] == len(stated("shared/pairs", rest="WHERE is_valid"))
 
 
@@ -235,11 +234,8 @@ def test_account_user_lists(job, output, stated_text):
 
 def test_subscriber_device_profile(job, output, stated_text):
     job("subscriber_device_profile")
-    for part, name in {
-        "profiles": "device_profile",
-        "device_counts": "device_counts",
-        "mac_pairs": "mac_pairs",
-    }.items():
+    parts = {"profiles": "device_profile", "device_counts": "device_counts", "mac_pairs": "mac_pairs"}
+    for part, name in parts.items():
         assert sorted(text_rows(output / part)) == sorted(stated_text(f"subscriber_{name}"))
 
 
