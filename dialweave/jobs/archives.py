@@ -19,7 +19,8 @@ def pair_table_merge(run: Run, pairs: str, output: str) -> None:
 
 def ranked_peer_lists(run: Run, pairs: str, output: str) -> None:
     """Turn each folder's pair lines into one ranked peer list per key."""
-    rules, lines = run.settings.lists, run.pairs(pairs)
+    rules = run.settings.lists
+    lines = run.pairs(pairs, rules.rank_by)
     ranked = plan.peer_lists(lines, rules.optional_limit, rules.rank_by)
     run.write(ranked.select("folder", "owner", "list_text"), output, ["owner"])
     _note_dropped_keys(run, lines.where("complete"), "owner")

@@ -23,7 +23,8 @@ def call_pair_counts(run: Run, calls: str, output: str) -> None:
 
 def contact_graph_build(run: Run, calls: str, output: str) -> None:
     """Build the merged pair table (pairs/) and each number's ranked lists (by_calls/ and by_months/)."""
-    pairs = checkpoint(plan.merged_pair_counts(run.call_records(calls)))
+    records = run.count(run.call_records(calls), calls_without_mobile_numbers=~plan.is_mobile_call())
+    pairs = checkpoint(plan.merged_pair_counts(records, listed_months(run.spark, calls)))
     run.write(pairs, f"{output}/pairs", ["number", "peer"])
     lists = checkpoint(plan.ranked_contacts(pairs, run.settings.lists.size_limit))
     for ranking in ("by_calls", "by_months"):
@@ -50,4 +51,4 @@ def call_reject_audit(run: Run, calls: str, output: str) -> None:
 def pseudonymized_graph_export(run: Run, calls: str, output: str) -> None:
     """Export the call graph as a table in which salted digests stand for the numbers."""
     salt = run.settings.pseudonyms.required_salt()
-    write_table(plan.pseudonymized_graph(run.call_records(calls), salt), output)
+    write_table(plan.pseudonymized_graph(run.call_records(calls), listed_months(run.spark, calls), salt), output)

@@ -45,7 +45,7 @@ def approx_host_audience(run: Run, visits: str, output: str) -> None:
     table = plan.summary_table(run.spark, f"{output}/summaries")
     load = files.fingerprint(run.spark, visits)
     if load not in table.loads():
-        table.merge(plan.audience_summaries(run.visits(visits, "subscriber", "host")), load)
+        table.merge(plan.audience_summaries(run.visits(visits, "subscriber", "host")), load, one_per_key=True)
     run.write(plan.audiences(table.read()), f"{output}/audiences", ["host"])
 
 

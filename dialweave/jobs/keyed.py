@@ -12,12 +12,17 @@ from dialweave.sinks.folders import write_table
 from dialweave.sources.key_lists import digest_requests, scan_requests, tagged_requests
 
 
-def keyed_table_upsert(run: Run, puts: str, output: str) -> None:
-    """Merge one load of writes into the keyed table, creating it if need be. The same files count only once."""
-    table, load = plan.keyed_table(run.spark, output), files.fingerprint(run.spark, puts)
+def keyed_table_upsert(run: Run, puts: str, output: str, compact: bool = False) -> None:
+    """Merge one load of writes into the keyed table, creating it if need be. The same files count only once.
+
+    With compact, the whole table is then rewritten as one part, which makes full reads cheapest.
+    """
+    table, load = plan.keyed_table(run.spark, output, run.settings.keys.ranges), files.fingerprint(run.spark, puts)
     is_new = load not in table.loads()
     if is_new:
-        plan.load(table, run.puts(puts), load, run.settings.keys.ranges)
+        table.merge(plan.as_versions(run.puts(puts)), load)
+    if compact:
+        table.compact()
     run.note(merged=is_new, unused_parts=table.unused_parts())
 
 

@@ -89,8 +89,10 @@ class Run:
     def puts(self, path: str) -> DataFrame:
         return self._complete(parse_puts(self.lines(path), self.settings.puts), "put")
 
-    def pairs(self, path: str) -> DataFrame:
-        return self.count(parse_pairs(self.lines(path)), pair_lines=F.lit(True), bad_pair_lines=~F.col("valid"))
+    def pairs(self, path: str, needed_count: str | None = None) -> DataFrame:
+        """Pair lines. One is bad if its ``needed_count``, or by default any count that it has, is unreadable."""
+        bad = F.col(needed_count).isNull() if needed_count else ~F.col("valid")
+        return self.count(parse_pairs(self.lines(path)), pair_lines=F.lit(True), bad_pair_lines=bad)
 
     def lists(self, path: str, with_numbers: bool = False) -> DataFrame:
         return self.count(parse_lists(self.lines(path, with_numbers)), list_lines=F.lit(True))

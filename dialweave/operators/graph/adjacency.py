@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from dialweave.operators.lookup import Lookup
 from dialweave.operators.pairs import mirrored
-from dialweave.scratch import checkpoint
+from dialweave.scratch import checkpoint, measured_checkpoint
 from dialweave.session import shuffle_partitions
 
+_FEWEST_ROWS_PER_TASK = 10_000
+
 
 def links(edges: DataFrame) -> DataFrame:
     """Every edge from both ends: ``node`` and ``neighbor``."""
@@ -46,9 +48,12 @@ def neighbor_lists(edges: DataFrame) -> DataFrame:
 def pinned(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
     """``rows`` cached in partitions by ``keys``, so that a loop can join them without shuffling them again.
 
-    The cache keeps its lineage, so partitions lost with an executor are rebuilt.
+    Partitions that are lost with an executor are rebuilt from a checkpoint. Their number is fixed for the whole
+    loop, so it is chosen here from the size of the data.
     """
-    cached = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).persist()
+    stored, size = measured_checkpoint(rows, rows=F.count("*"))
+    partitions = min(size["rows"] // _FEWEST_ROWS_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
+    cached = stored.repartition(partitions, *keys).persist()
     try:
         cached.count()
         yield cached

@@ -16,13 +16,14 @@ SKETCH_BITS = 11
 def two_step_reach(edges: DataFrame) -> DataFrame:
     """``node``, its exact ``degree`` and the estimated ``reach``: the nodes within two steps, itself included.
 
-    A hub passes on a sketch of a few kilobytes instead of its neighbours, so the work follows the edge count.
+    That is the union of the node's neighbours and theirs. A hub passes on a sketch of two kilobytes instead of its
+    neighbours, so the work follows the edge count.
     """
     linked = links(checkpoint(edges))
-    nearby = linked.select("node", F.explode(F.array("node", "neighbor")).alias("member"))
-    sketches = Lookup(nearby.groupBy("node").agg(F.hll_sketch_agg("member", SKETCH_BITS).alias("sketch")), "node")
+    own = Lookup(linked.groupBy("node").agg(F.hll_sketch_agg("neighbor", SKETCH_BITS).alias("sketch")), "node")
+    theirs = own.attach(linked, "neighbor").drop("neighbor")
     return (
-        sketches.attach(linked, "neighbor")
+        own.table.union(theirs)
         .groupBy("node")
-        .agg(F.count("*").alias("degree"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reach"))
+        .agg((F.count("*") - 1).alias("degree"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reach"))
     )

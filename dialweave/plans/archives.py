@@ -53,20 +53,20 @@ def update_pair_table(table: StoredTable, archive: DataFrame, months: Mapping[in
     for month in sorted(months):
         counts = monthly_pair_counts(months[month])
         pairs = counts.select(F.col("number").alias("owner"), "peer", F.col("calls").alias("total"), "periods")
-        if table.merge(pairs, str(month)):
+        if table.merge(pairs, str(month), one_per_key=True):
             merged.append(str(month))
     return merged
 
 
 def peer_lists(pair_lines: DataFrame, limit: int | None = SIZE_LIMIT, rank_by: str = "total") -> DataFrame:
     """Each ``folder`` and ``owner`` with its ranked peers. A restated pair keeps its last count."""
-    return restated_lists(pair_lines.where("complete"), ["folder", "owner"], "peer", rank_by, ["line_id"], limit)
+    return restated_lists(pair_lines.where("complete"), ["owner", "folder"], "peer", rank_by, ["line_id"], limit)
 
 
 def inverted_lists(lists: DataFrame, limit: int | None = SIZE_LIMIT) -> DataFrame:
     """Each ``folder`` and ``member`` with the ranked owners whose lists name it."""
     reading_order = ["line_id", "entry_no"]
-    return restated_lists(list_entries(lists), ["folder", "member"], "owner", "calls", reading_order, limit)
+    return restated_lists(list_entries(lists), ["member", "folder"], "owner", "calls", reading_order, limit)
 
 
 def list_degrees(lists: DataFrame) -> DataFrame:

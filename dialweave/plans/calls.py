@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ from dialweave.settings import SIZE_LIMIT
 KEPT = "kept"
 UNKNOWN_CITY = "unknown"
 
+_BITS_PER_WORD = 63
+
 
 class Periods(NamedTuple):
     """The call records before the latest monthly folder, and those in it."""
@@ -79,9 +82,9 @@ def monthly_pair_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def merged_pair_counts(records: DataFrame) -> DataFrame:
-    """``calls`` per ``number`` and ``peer`` over all months, and the ``periods`` in which they talked."""
-    return mirrored_counts(_calls_and_periods(undirected_calls(records)), "number", "peer", "calls")
+def merged_pair_counts(records: DataFrame, months: Sequence[int]) -> DataFrame:
+    """``calls`` per ``number`` and ``peer`` over all the records' ``months``, and the ``periods`` with a call."""
+    return mirrored_counts(_calls_and_periods(undirected_calls(records), months), "number", "peer", "calls")
 
 
 def ranked_contacts(pairs: DataFrame, limit: int = SIZE_LIMIT) -> DataFrame:
@@ -174,9 +177,9 @@ def contact_churn(records: DataFrame) -> DataFrame:
     )
 
 
-def pseudonymized_graph(records: DataFrame, salt: str) -> DataFrame:
+def pseudonymized_graph(records: DataFrame, months: Sequence[int], salt: str) -> DataFrame:
     """The weighted call graph with salted SHA-256 tokens for numbers. Digests are taken after aggregation."""
-    tokens = _calls_and_periods(contact_calls(records)).withColumns(
+    tokens = _calls_and_periods(contact_calls(records), months).withColumns(
         {end: salted_digest(F.col(end), "sha256", salt) for end in ("low", "high")}
     )
     return tokens.select(
@@ -187,7 +190,12 @@ def pseudonymized_graph(records: DataFrame, salt: str) -> DataFrame:
     )
 
 
-def _calls_and_periods(calls: DataFrame) -> DataFrame:
-    return calls.groupBy("low", "high").agg(
-        F.count("*").alias("calls"), F.count_distinct("folder_month").alias("periods")
-    )
+def _calls_and_periods(calls: DataFrame, months: Sequence[int]) -> DataFrame:
+    """Each pair's calls and distinct months. With one bit for each of all ``months``, that takes a single shuffle."""
+    month = F.col("folder_month")
+    periods = F.lit(0).cast("bigint")
+    for start in range(0, len(months), _BITS_PER_WORD):
+        word = months[start : start + _BITS_PER_WORD]
+        bit = F.coalesce(*(F.when(month == own, 1 << place) for place, own in enumerate(word)), F.lit(0))
+        periods += F.bit_count(F.bit_or(bit))
+    return calls.groupBy("low", "high").agg(F.count("*").alias("calls"), periods.alias("periods"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from dialweave.operators.key_ranges import exact_split_keys, range_of
 from dialweave.operators.lookup import Lookup
 from dialweave.scratch import checkpoint
-from dialweave.session import shuffle_partitions
 from dialweave.settings import KeySpread
 from dialweave.sinks.stored_table import StoredTable
 
@@ -34,21 +33,18 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def keyed_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, ["row_key"], newest_versions)
+def keyed_table(spark: SparkSession, path: str, ranges: int | None = KeySpread.ranges) -> StoredTable:
+    """The stored table, written in at least ``ranges`` key ranges. None skips that sort, for small batches."""
+    return StoredTable(spark, path, ["row_key"], newest_versions, ranges)
 
 
-def load(table: StoredTable, puts: DataFrame, name: str, ranges: int = KeySpread.ranges) -> bool:
-    """Merge one load of writes, leaving the table divided into at least ``ranges`` key ranges."""
-    return table.merge(as_versions(puts), name, key_ranges=max(ranges, shuffle_partitions(table.spark)))
-
-
-def load_in_steps(table: StoredTable, puts: DataFrame, steps: int, ranges: int = KeySpread.ranges) -> None:
+def load_in_steps(table: StoredTable, puts: DataFrame, steps: int) -> None:
     """Merge a backlog as successive loads of equal id spans, so that a stop costs only one of them."""
     first, last = (bound or 0 for bound in puts.agg(F.min("put_id"), F.max("put_id")).first())
     cuts = [first + (last + 1 - first) * step // steps for step in range(steps + 1)]
     for start, end in pairwise(dict.fromkeys(cuts)):
-        load(table, puts.where(F.col("put_id").between(start, end - 1)), f"puts {start} to {end - 1}", ranges)
+        load = puts.where(F.col("put_id").between(start, end - 1))
+        table.merge(as_versions(load), f"puts {start} to {end - 1}")
 
 
 def reader_of(puts: DataFrame) -> KeyedReader:

@@ -1,4 +1,7 @@
-"""Chat accounts in ``mobile_visits`` and ``broadband_lines``."""
+"""Chat accounts in ``mobile_visits`` and ``broadband_lines``.
+
+The jobs of the same names in ``dialweave.jobs.accounts`` run these plans from configured files to output folders.
+"""
 
 from __future__ import annotations
 

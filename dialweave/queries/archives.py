@@ -1,4 +1,7 @@
-"""Queries over the archived ``pair_lines`` and ``list_lines``."""
+"""Queries over the archived ``pair_lines`` and ``list_lines``.
+
+The jobs of the same names in ``dialweave.jobs.archives`` run these plans from configured files to output folders.
+"""
 
 from __future__ import annotations
 

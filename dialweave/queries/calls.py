@@ -1,4 +1,7 @@
-"""Pair counts, contact lists and traffic reports from ``call_records``."""
+"""Pair counts, contact lists and traffic reports from ``call_records``.
+
+The jobs of the same names in ``dialweave.jobs.calls`` run these plans from configured files to output folders.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +23,8 @@ def call_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_graph_build(spark: SparkSession, folder: str) -> DataFrame:
     """Each number's peers over all months, ranked by calls and by months in touch. Hubs get no row."""
-    return plan.ranked_contacts(plan.merged_pair_counts(Tables(spark, folder).call_records()))
+    records = Tables(spark, folder).call_records()
+    return plan.ranked_contacts(plan.merged_pair_counts(records, plan.folder_months(records)))
 
 
 def contact_graph_monthly_update(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,4 +60,5 @@ def contact_churn(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonymized_graph_export(spark: SparkSession, folder: str) -> DataFrame:
     """The call graph for outside analysis, with salted digests in place of numbers."""
-    return plan.pseudonymized_graph(Tables(spark, folder).call_records(), session_salt(spark))
+    records = Tables(spark, folder).call_records()
+    return plan.pseudonymized_graph(records, plan.folder_months(records), session_salt(spark))

@@ -1,4 +1,7 @@
-"""Queries over ``crm_lines`` and ``code_lines``."""
+"""Queries over ``crm_lines`` and ``code_lines``.
+
+The jobs of the same names in ``dialweave.jobs.customers`` run these plans from configured files to output folders.
+"""
 
 from __future__ import annotations
 

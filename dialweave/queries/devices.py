@@ -1,4 +1,7 @@
-"""Devices and hardware addresses in ``mobile_visits``."""
+"""Devices and hardware addresses in ``mobile_visits``.
+
+The jobs of the same names in ``dialweave.jobs.devices`` run these plans from configured files to output folders.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Web hosts and URLs in ``mobile_visits`` and ``broadband_lines``."""
+"""Web hosts and URLs in ``mobile_visits`` and ``broadband_lines``.
+
+The jobs of the same names in ``dialweave.jobs.hosts`` run these plans from configured files to output folders.
+"""
 
 from __future__ import annotations
 
@@ -27,7 +30,7 @@ def approx_heavy_hosts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_host_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Each host's distinct subscribers, estimated from stored monthly sketches."""
     table = plan.summary_table(spark, new_folder(spark, "audience-summaries"))
-    table.merge(plan.audience_summaries(Tables(spark, folder).visits()), "mobile_visits")
+    table.merge(plan.audience_summaries(Tables(spark, folder).visits()), "mobile_visits", one_per_key=True)
     return plan.audiences(table.read())
 
 

@@ -1,4 +1,7 @@
-"""The keyed table that ``keyed_puts`` amounts to, and the key lists in ``request_lines``."""
+"""The keyed table that ``keyed_puts`` amounts to, and the key lists in ``request_lines``.
+
+The jobs of the same names in ``dialweave.jobs.keyed`` run these plans from configured files to output folders.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Models trained on ``call_records``. Each saves what it learned in a new folder under the shared one."""
+"""Models trained on ``call_records``. Each saves what it learned in a new folder under the shared one.
+
+The jobs of the same names in ``dialweave.jobs.models`` run these plans from configured files to output folders.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Queries that answer the request list in ``subject_lines``."""
+"""Queries that answer the request list in ``subject_lines``.
+
+The jobs of the same names in ``dialweave.jobs.subjects`` run these plans from configured files to output folders.
+"""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -18,12 +18,15 @@ DEFAULTS = {
 
 
 def open_session(name: str) -> SparkSession:
-    """The running session, or a new one. Master, memory and partition counts are left to ``spark-submit``."""
-    running = SparkSession.getActiveSession()
-    if running is not None:
+    """The running session, or a new one. Whatever ``spark-submit`` sets takes precedence over ``DEFAULTS``."""
+    if running := SparkSession.getActiveSession():
         return running
-    conf = SparkConf().setAll(list(DEFAULTS.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    # The submitted settings are only visible once the JVM is connected.
+    SparkContext._ensure_initialized()
+    conf = SparkConf()
+    for setting, value in DEFAULTS.items():
+        conf.setIfMissing(setting, value)
+    return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,12 +9,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dialweave import files
+from dialweave.session import shuffle_partitions
 
 # This many parts of equal standing are rewritten as one.
 _PARTS_PER_FOLD = 8
@@ -37,12 +38,16 @@ class StoredTable:
     ``combine`` reduces rows to one per key, keeping their columns, and must not depend on how rows are grouped
     or ordered. A load therefore needs no rewrite of the table: it is combined with the older parts on reading,
     and for good once enough parts have gathered, so that a row is rewritten only logarithmically often.
+
+    With ``key_ranges``, every file holds one sorted range of keys, and a part that is the whole table has at least
+    that many files.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
+    key_ranges: int | None = None
 
     def loads(self) -> dict[str, int]:
         """The names of the merged loads, each with its latest sequence number."""
@@ -53,11 +58,10 @@ class StoredTable:
         if not self._manifest().version:
             self._publish(Manifest(1, self.combine(like).schema.jsonValue()))
 
-    def merge(self, rows: DataFrame, load: str, sequence: int = 0, key_ranges: int | None = None) -> bool:
+    def merge(self, rows: DataFrame, load: str, sequence: int = 0, one_per_key: bool = False) -> bool:
         """Merge ``rows`` unless this ``load`` and ``sequence`` are in already; tell whether they were new.
 
-        With ``key_ranges`` the whole table is rewritten as that many files of one sorted key range each, which
-        is the best shape for lookups.
+        If the rows are ``one_per_key`` already, saying so spares a shuffle.
         """
         before = self._manifest()
         latest = before.loads.get(load, -1)
@@ -65,19 +69,21 @@ class StoredTable:
             raise ValueError(f"{self.path} already holds batch {latest} of {load!r} and cannot take {sequence}")
         if sequence == latest:
             return False
-
-        absorbed = list(before.parts) if key_ranges else _due_for_folding(before.parts)
-        merged = self.combine(rows.unionByName(self._scan(before, absorbed)) if absorbed else rows)
-        if key_ranges:
-            merged = merged.repartitionByRange(key_ranges, *self.key).sortWithinPartitions(*self.key)
-        part = f"part-{before.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(f"{self.path}/{part}")
-
-        parts = {name: loads for name, loads in before.parts.items() if name not in absorbed}
-        parts[part] = 1 + sum(before.parts[name] for name in absorbed)
-        self._publish(Manifest(before.version + 1, merged.schema.jsonValue(), parts, before.loads | {load: sequence}))
+        folded = _due_for_folding(before.parts)
+        if folded:
+            rows = rows.unionByName(self._scan(before, folded))
+        if folded or not one_per_key:
+            rows = self.combine(rows)
+        self._add_part(replace(before, loads=before.loads | {load: sequence}), rows, folded, new_loads=1)
         return True
 
+    def compact(self) -> None:
+        """Rewrite the table as one part, so that reading it takes no combining."""
+        before = self._manifest()
+        parts = list(before.parts)
+        if len(parts) > 1:
+            self._add_part(before, self.combine(self._scan(before, parts)), parts, new_loads=0)
+
     def read(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``select_keys`` narrows them by key before any parts are combined."""
         manifest = self._manifest()
@@ -94,6 +100,16 @@ class StoredTable:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("part-") and name not in in_use]
 
+    def _add_part(self, before: Manifest, rows: DataFrame, superseded: Sequence[str], new_loads: int) -> None:
+        kept = {name: loads for name, loads in before.parts.items() if name not in superseded}
+        if self.key_ranges:
+            ranges = [] if kept else [max(self.key_ranges, shuffle_partitions(self.spark))]
+            rows = rows.repartitionByRange(*ranges, *self.key).sortWithinPartitions(*self.key)
+        part = f"part-{before.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path}/{part}")
+        parts = kept | {part: new_loads + sum(before.parts[name] for name in superseded)}
+        self._publish(Manifest(before.version + 1, rows.schema.jsonValue(), parts, before.loads))
+
     def _scan(self, manifest: Manifest, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         return reader.parquet(*(f"{self.path}/{part}" for part in parts))

@@ -86,7 +86,7 @@ def register_accounts(
 def upsert_puts(puts: DataFrame, path: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the keyed table current, so that lookups see each key's newest value after every batch."""
     placed = accept(puts, F.col("put_id").isNotNull() & F.col("row_key").isNotNull() & F.col("written_at").isNotNull())
-    return merge_into(keyed.as_versions(placed), keyed.keyed_table(puts.sparkSession, path), pace)
+    return merge_into(keyed.as_versions(placed), keyed.keyed_table(puts.sparkSession, path, ranges=None), pace)
 
 
 def raise_mac_alerts(visits: DataFrame, watch_list: DataFrame, path: str, pace: Pace = Pace()) -> StreamingQuery:

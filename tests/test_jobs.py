@@ -153,7 +153,9 @@ def test_merged_pairs_take_as_few_lines_as_nine_digit_counts_allow(job, output,
 
 
 def test_contact_graph_build(job, output, stated_text):
-    job("contact_graph_build")
+    report = job("contact_graph_build")
+    kept = report["call_lines"] - report["short_call_lines"] - report["calls_without_mobile_numbers"]
+    assert kept == len(stated_text("shared/calls"))
     pairs = stated_text("call_pair_counts", "number, peer, sum(calls), sum(periods)", "GROUP BY ALL")
     assert sorted(text_rows(output / "pairs")) == sorted(pairs)
     for ranking in ("by_calls", "by_months"):
@@ -183,7 +185,9 @@ def test_dropped_keys_and_bad_lines_are_counted(job, stated):
     report = job("ranked_peer_lists")
     too_large = stated("shared/pairs", "owner", "GROUP BY folder, owner HAVING count(*) > 100")
     assert report["dropped_keys"] == len(too_large) > 0
-    assert report["pair_lines"] - report["bad_pair_lines"] == len(stated("shared/pairs", rest="WHERE is_valid"))
+    assert report["pair_lines"] - report["bad_pair_lines"] == len(
+        stated("shared/pairs", rest="WHERE total IS NOT NULL")
+    )
 
 
 def test_lists_survive_decoding_and_encoding(spark, job, output, table, tmp_path, stated):

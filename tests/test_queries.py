@@ -7,6 +7,7 @@ import pytest
 from dialweave.queries import QUERIES
 from dialweave.queries.salt import SALT_SETTING
 from dialweave.queries.statements import has_statement, statement
+from tests.odd_tables import PEOPLE, write_tables
 from tests.support import assert_matches_sql, configured, in_order, rows_of, run_sql, tables_folder
 
 STATED = [name for name in QUERIES if has_statement(name)]
@@ -57,3 +58,10 @@ def test_the_label_export_holds_the_labels_of_all_three_methods(spark, odd_folde
         FROM ({statement("similar_subjects")})
     """
     assert_matches_sql(QUERIES["case_label_export"](spark, odd_folder), odd_folder, expected)
+
+
+def test_periods_are_counted_over_more_months_than_one_word_has_bits(spark, tmp_path):
+    months = [year * 100 + month for year in range(2013, 2025) for month in range(1, 13)]
+    calls = [(1, month, PEOPLE[0], PEOPLE[month % 3], None, None) for month in months + months[::5]]
+    folder = write_tables(tmp_path, {"call_records": calls})
+    assert_matches_sql(QUERIES["contact_graph_build"](spark, folder), folder, statement("contact_graph_build"))

@@ -1,6 +1,7 @@
 """Loads take effect exactly once, whatever stops or repeats."""
 
-from itertools import pairwise
+from dataclasses import replace
+from itertools import chain
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,13 +64,21 @@ def test_parts_are_folded_without_disturbing_a_reader(spark, table):
     assert rows_of(opened_early) == [(0, 1)]
 
 
-def test_a_rewritten_table_is_divided_into_sorted_key_ranges(spark, table):
+def test_a_table_is_divided_into_sorted_key_ranges_when_created_and_when_compacted(spark, table):
+    def keys_by_file():
+        return [pq.read_table(path)["key"].to_pylist() for path in sorted(table.read().inputFiles())]
+
+    table = replace(table, key_ranges=10)
     table.merge(ones(spark, 500), "jan")
-    table.merge(ones(spark, 1000), "feb", key_ranges=5)
-    ranges = [pq.read_table(path)["key"].to_pylist() for path in sorted(table.read().inputFiles())]
-    assert len(ranges) == 5
-    assert all(earlier[-1] < later[0] for earlier, later in pairwise(ranges))
-    assert [key for keys in ranges for key in keys] == list(range(1000))
+    assert len(keys_by_file()) == 10
+    assert list(chain(*keys_by_file())) == list(range(500))
+
+    table.merge(ones(spark, 1000), "feb")
+    table.compact()
+    assert len(keys_by_file()) == 10
+    assert list(chain(*keys_by_file())) == list(range(1000))
+    assert rows_of(table.read()) == [(key, 2 if key < 500 else 1) for key in range(1000)]
+    assert not table.merge(ones(spark, 1), "feb")
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
