@@ -41,7 +41,10 @@ def host_exposure_report(run: Run, visits: str, broadband: str, output: str) ->
 
 
 def approx_host_audience(run: Run, visits: str, output: str) -> None:
-    """Add new visits to the monthly sketches (summaries/) and estimate each host's audience (audiences/)."""
+    """Add new visits to the monthly sketches (summaries/) and estimate each host's audience (audiences/).
+
+    Give it each file once. Only a repeat of the very same set of files is recognised and skipped.
+    """
     table = plan.summary_table(run.spark, f"{output}/summaries")
     load = files.fingerprint(run.spark, visits)
     if load not in table.loads():

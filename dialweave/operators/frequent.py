@@ -1,35 +1,53 @@
-"""The most frequent values of a column, in one pass and in bounded memory."""
+"""The most frequent values of a column: exactly from their counts, or in one pass from a sketch."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialweave.session import shuffle_partitions
+from dialweave.operators.ordering import number_rows
+from dialweave.scratch import measured_checkpoint
 
 # A frequent-items sketch that tracks m values miscounts by at most 3.5 / m of the rows, in any row order.
 _SKETCH_ERROR = 3.5
+# The tasks' sketches are first merged in this many groups, so that no single task has to read them all.
+_SKETCH_GROUPS = 256
+
+
+def top_by_count(counts: DataFrame, value: str, count: str, size: int) -> DataFrame:
+    """The ``size`` rows with the greatest ``count``, ties going to the smaller ``value``, with ``place`` from 1.
+
+    A sort with a limit would send ``size`` rows from every partition to one task. Here the histogram of the counts,
+    which has under sqrt(2 * their sum) rows, cuts off the long tail, and the rest is numbered in parallel.
+    """
+    order = [F.desc(count), F.asc(value)]
+    counts, found = measured_checkpoint(counts, rows=F.count("*"))
+    if found["rows"] <= size:
+        return counts.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    histogram = counts.groupBy(count).agg(F.count("*").alias("_rows"))
+    reached = histogram.withColumn("_rows", F.sum("_rows").over(Window.orderBy(F.desc(count))))
+    cut_off = reached.where(F.col("_rows") >= size).agg(F.max(count)).first()[0]
+    return number_rows(counts.where(F.col(count) >= cut_off), order, "place").where(F.col("place") <= size)
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """``column``, its estimated ``rows`` and the exact ``all_rows``, nulls aside.
 
     Every value with at least ``share`` of the rows is reported, and none with under half that share.
-    Estimates are off by at most an eighth of ``share`` times the row count. The tasks' sketches are merged
-    in two tiers, so that no single task has to read them all.
+    Estimates are off by at most an eighth of ``share`` times the row count.
     """
     tracked = math.ceil(_SKETCH_ERROR * 8 / share)
     most_reported = math.ceil(2 / share)
-    values = rows.where(F.col(column).isNotNull()).select(
-        F.col(column).alias("value"), (F.spark_partition_id() % shuffle_partitions(rows.sparkSession)).alias("tier")
-    )
-    tiers = values.groupBy("tier").agg(
-        F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows")
+    groups = (
+        rows.where(F.col(column).isNotNull())
+        .select(F.col(column).alias("value"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows"))
     )
     # Grouping by a constant gives no row for an empty input, where Spark could not combine zero sketches.
-    merged = tiers.groupBy(F.lit("all")).agg(
+    merged = groups.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("all_rows")
     )
     return (

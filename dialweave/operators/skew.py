@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dialweave.scratch import measured_checkpoint
 from dialweave.session import shuffle_partitions
@@ -20,6 +21,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 1000
 # Bounds the broadcast. Any further key holds under a thousandth of the rows and is joined unsalted.
 _MOST_HOT_KEYS = 1000
 _SHARDS_PER_TASK = 4
+_UNSTABLE_TYPES = (T.ArrayType, T.MapType, T.DoubleType, T.FloatType)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -28,8 +30,12 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def row_hash(rows: DataFrame) -> Column:
-    """A scattering number that a retried task gives a row again. Exact copies differ by the task that reads them."""
-    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+    """A scattering number that a retried task gives a row again. Exact copies differ by the task that reads them.
+
+    Collections and floats are left out, because their order and last digits can change in a retry.
+    """
+    stable = [field.name for field in rows.schema if not isinstance(field.dataType, _UNSTABLE_TYPES)]
+    return F.xxhash64(F.spark_partition_id(), *stable)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialweave.functions.hardware import TRACKER_SEPARATORS, has_mac
@@ -10,7 +10,7 @@ from dialweave.functions.phones import exposes_number
 from dialweave.functions.text import is_filled, is_known_user, parent_name_of
 from dialweave.functions.web import parsed_host, percent_decode, split_host
 from dialweave.operators.columns import computed_once
-from dialweave.operators.frequent import frequent_values
+from dialweave.operators.frequent import frequent_values, top_by_count
 from dialweave.operators.lookup import with_group_size
 from dialweave.operators.ordering import number_rows
 from dialweave.settings import Reports
@@ -27,10 +27,8 @@ def visit_counts(visits: DataFrame) -> DataFrame:
 
 
 def top_hosts(visits: DataFrame, count: int = Reports.top_hosts) -> DataFrame:
-    """The ``count`` most visited hosts with their ``place``. Only those pass through one task."""
-    order = [F.desc("visits"), F.asc("host")]
-    top = visit_counts(visits).orderBy(*order).limit(count)
-    return top.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    """The ``count`` most visited hosts with their ``place``."""
+    return top_by_count(visit_counts(visits), "host", "visits", count)
 
 
 def heavy_hosts(visits: DataFrame, share: float = HEAVY_HOST_SHARE) -> DataFrame:

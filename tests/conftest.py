@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import odd_tables, write_tables
 from tests.support import AS_IF_LARGE, configured
 
+# The tests run thousands of tiny jobs, which end before the optimising compiler could pay off.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -15,6 +18,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.sql.crossJoin.enabled", "false")
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialweave.operators import groups, key_ranges, ordering, pairs
-from dialweave.operators.frequent import frequent_values
+from dialweave.operators.frequent import frequent_values, top_by_count
 from dialweave.operators.lookup import Lookup, with_group_size
 from dialweave.operators.ranked_lists import restated_lists
 from dialweave.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
@@ -193,6 +193,14 @@ def test_sampled_split_keys_are_near_their_ranks_however_often_a_key_is_written(
     assert all(abs(int(key) - split_no * size / 10) <= 0.015 * size + 1 for split_no, key in splits)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("size", [1, 30, len(BY_KEY) - 2, len(BY_KEY)])
+def test_the_top_is_cut_inside_a_tie_by_value(rows, size):
+    ranked = sorted((-len(own), key) for key, own in BY_KEY.items() if key)[:size]
+    expected = [(key, -count, place) for place, (count, key) in enumerate(ranked, start=1)]
+    assert rows_of(top_by_count(rows.dropna().groupBy("key").count(), "key", "count", size)) == in_order(expected)
+
+
 def test_a_key_falls_in_the_range_of_the_last_split_key_at_or_below_it(spark):
     keys = spark.createDataFrame([(key,) for key in ["", "a", "b", "c", "d", "f", "g"]], "key string")
     assert [row[0] for row in keys.select(key_ranges.range_of(F.col("key"), "bdf")).collect()] == [0, 0, 1, 1, 2, 3, 3]
