@@ -19,6 +19,33 @@ from dialweave.session import open_session
 from dialweave.settings import Settings
 from dialweave.sinks.folders import write_table
 
+OPTION_HELP = {
+    "archive": "pair lines from before the first month of calls",
+    "broadband": "web requests from home lines",
+    "calls": "call records, in yyyyMM folders",
+    "codes": "folder of areas.txt, segments.tsv and segments.csv",
+    "compact": "afterwards, rewrite the table as one part",
+    "customers": "customer records, in one folder per source",
+    "entries": "table written by list_entry_decode",
+    "hits_output": "folder for the hits",
+    "keys": "requested keys, one per line",
+    "lists": "list lines, in one folder per period",
+    "logs": "folder with one subfolder per gateway agent",
+    "misses_output": "folder for the misses",
+    "output": "folder for the result",
+    "pairs": "pair lines",
+    "puts": "writes to the keyed table",
+    "records": "tab-separated files",
+    "score_only": "apply the model saved in the output instead of training",
+    "source": "raw files of one table",
+    "subjects": "request list, one JSON object per line",
+    "table": "the stored keyed table",
+    "value_column": "column of the table to answer with",
+    "visits": "web requests from phones",
+    "watch_list": "hardware addresses, one per line",
+    "weights": "one weight per line, the first for degree 0",
+}
+
 _log = logging.getLogger("dialweave")
 
 
@@ -59,11 +86,11 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option = "--" + parameter.name.replace("_", "-")
             if parameter.default is inspect.Parameter.empty:
-                command.add_argument(option, required=True, metavar="PATH")
+                command.add_argument(option, required=True, metavar="PATH", help=OPTION_HELP[parameter.name])
             elif parameter.default is False:
-                command.add_argument(option, action="store_true")
+                command.add_argument(option, action="store_true", help=OPTION_HELP[parameter.name])
             else:
-                command.add_argument(option, default=parameter.default)
+                command.add_argument(option, default=parameter.default, help=OPTION_HELP[parameter.name])
         command.add_argument("--config", metavar="TOML", help="settings that differ from the defaults")
 
     query = commands.add_parser("query", help="Run a query over the Parquet tables and store its result.")

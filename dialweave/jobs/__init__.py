@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from dialweave import files
+from dialweave.catalog import public_functions
 from dialweave.jobs import (
     accounts,
     archives,
@@ -26,12 +27,9 @@ from dialweave.jobs import (
 from dialweave.jobs.run import Run
 from dialweave.settings import Settings
 
-JOBS: dict[str, Callable[..., None]] = {
-    name: job
-    for module in (calls, archives, subjects, accounts, devices, hosts, customers, keyed, models, streams, tables)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+JOBS: dict[str, Callable[..., None]] = public_functions(
+    calls, archives, subjects, accounts, devices, hosts, customers, keyed, models, streams, tables
+)
 
 
 def run_job(spark: SparkSession, name: str, settings: Settings = Settings(), **arguments: Any) -> dict[str, Any]:
@@ -49,7 +47,7 @@ def path_parameters(job: Callable[..., None]) -> list[str]:
 
 
 def refuse_overlap(spark: SparkSession, paths: dict[str, str]) -> None:
-    """An output that holds another path would wipe it, and one inside an input would be read back as data."""
+    """An output that holds another path would move it away, and one inside an input would be read back as data."""
     for output, other in permutations(paths, 2):
         if output.endswith("output") and files.overlap(spark, paths[output], paths[other]):
             raise ValueError(f"{output} ({paths[output]}) overlaps {other} ({paths[other]})")

@@ -29,7 +29,11 @@ from dialweave.sources.text import numbered, read_lines
 
 
 class Run:
-    """One run of a job."""
+    """One run of a job.
+
+    Each reader takes a file, a folder tree or a glob, and parses it by the run's settings. Readers of delimited
+    records skip the lines that are too short. What is read and what is skipped is counted for ``report``.
+    """
 
     def __init__(self, spark: SparkSession, settings: Settings = Settings()) -> None:
         self.spark = spark

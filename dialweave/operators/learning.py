@@ -1,4 +1,4 @@
-"""Fitting, saving and judging the models, on Spark MLlib."""
+"""Fitting, saving and evaluating the models, on Spark MLlib."""
 
 from __future__ import annotations
 
@@ -67,9 +67,9 @@ class Centres:
     @classmethod
     def fit(cls, rows: DataFrame, coordinates: Sequence[str], clusters: int) -> Centres:
         """Equal points are clustered once, with their count as weight. Too few points give fewer centres."""
-        points = rows.groupBy(*coordinates).count().select(_vector(coordinates), "count")
         if rows.isEmpty():
             return cls([[0.0] * len(coordinates)])
+        points = rows.groupBy(*coordinates).count().select(_vector(coordinates), "count")
         fitted = KMeans(k=clusters, weightCol="count", seed=0, maxIter=100, tol=1e-3).fit(points)
         return cls(sorted((centre.tolist() for centre in fitted.clusterCenters()), key=sum))
 
@@ -93,9 +93,9 @@ def ranking_quality(rows: DataFrame, scores: Sequence[str], label: str) -> DataF
 
     Scores are counted at five decimals, so a probability leaves at most 100,001 rows to put in order.
     """
-    rounded = rows.select(label, *(F.round(F.col(name).cast("double"), _SCORE_DECIMALS).alias(name) for name in scores))
     levels = (
-        rounded.unpivot(label, list(scores), "score", "level")
+        rows.select(label, *(F.floor(F.col(name) * 10**_SCORE_DECIMALS).alias(name) for name in scores))
+        .unpivot(label, list(scores), "score", "level")
         .groupBy("score", "level")
         .agg(F.count_if(label).alias("hits"), F.count_if(~F.col(label)).alias("misses"))
     )

@@ -70,6 +70,7 @@ def latest_month(records: DataFrame) -> Column:
 
 
 def history_and_recent(records: DataFrame) -> Periods:
+    """Split at the latest folder that has any record, usable or not."""
     latest = latest_month(records)
     return Periods(records.where(F.col("folder_month") < latest), records.where(F.col("folder_month") == latest))
 

@@ -67,6 +67,7 @@ def second_degree_lists(lists: DataFrame, requests: DataFrame, limit: int = SIZE
     """The stored lists of each subject's contacts, end to end in reading order.
 
     Whole lines are passed along, not single entries, and only the lines that some subject needs are gathered.
+    No group is larger than the result row that it goes into.
     """
     steps = checkpoint(first_steps(Lookup(listed_contacts(lists, limit), "number"), subject_numbers(requests)))
     needed = Lookup(steps.select("contact").distinct(), "contact").matching(lists, "owner")

@@ -6,11 +6,11 @@ states each exact result a second time, in plain SQL, and the tests hold the two
 
 from __future__ import annotations
 
-import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dialweave.catalog import public_functions
 from dialweave.queries import (
     accounts,
     archives,
@@ -26,9 +26,8 @@ from dialweave.queries import (
     subjects,
 )
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: query
-    for module in (
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = public_functions(
+    
         calls,
         archives,
         subjects,
@@ -41,7 +40,5 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         network,
         models,
         quality,
-    )
-    for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
-}
+    
+)

@@ -16,7 +16,7 @@ from dialweave.operators.pairs import mirrored_counts, unordered
 from dialweave.plans import accounts, calls, devices, keyed
 from dialweave.settings import AccountRule, Pace
 from dialweave.sinks.stored_table import StoredTable
-from dialweave.streaming.delivery import accept, append_to, counted, merge_into
+from dialweave.streaming.delivery import accept, append_to, merge_into
 
 
 def _pair_table(spark: SparkSession, path: str) -> StoredTable:
@@ -34,13 +34,11 @@ def pair_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def count_call_pairs(records: DataFrame, path: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep ``pair_counts`` current. Records equal in id, caller and callee are one call."""
-    mobile = calls.mobile_calls(counted(records, calls.is_mobile_call()))
+    """Keep ``pair_counts`` current. Records equal in id, caller and callee are one call, so each needs an id."""
+    mobile = calls.mobile_calls(accept(records, F.col("record_id").isNotNull() & calls.is_mobile_call()))
     once = _counted_once(mobile, ["record_id", "caller", "callee"], "start_ts", "calls")
-    pairs = unordered(
-        once.select("caller", "callee", "calls", F.col("start_ts").alias("last_call")), "caller", "callee"
-    )
-    return merge_into(pairs, _pair_table(records.sparkSession, path), pace)
+    changes = unordered(once, "caller", "callee").select("low", "high", "calls", F.col("start_ts").alias("last_call"))
+    return merge_into(changes, _pair_table(records.sparkSession, path), pace)
 
 
 def daily_count_table(spark: SparkSession, path: str) -> StoredTable:
@@ -75,8 +73,8 @@ def account_register(spark: SparkSession, path: str) -> StoredTable:
 def register_accounts(
     visits: DataFrame, path: str, pace: Pace = Pace(), rule: AccountRule = AccountRule()
 ) -> StreamingQuery:
-    """Keep ``account_register`` current. Sightings with one visit id are one visit."""
-    sightings = accounts.mobile_sightings(counted(visits, F.lit(True)), rule)
+    """Keep ``account_register`` current. Sightings with one visit id are one visit, so each needs an id."""
+    sightings = accounts.mobile_sightings(accept(visits, F.col("visit_id").isNotNull()), rule)
     once = _counted_once(sightings, ["subscriber", "account", "visit_id"], "visit_ts", "visits")
     seen = F.col("visit_ts")
     changes = once.select("subscriber", "account", "visits", seen.alias("first_seen"), seen.alias("last_seen"))

@@ -15,6 +15,7 @@ from dialweave.operators.graph.influence import page_rank
 from dialweave.operators.graph.reach import two_step_reach
 from dialweave.operators.graph.similar_sets import similar_neighbor_sets
 from dialweave.operators.graph.triangles import triangle_counts
+from dialweave.scratch import checkpoint
 from tests.support import assert_same_rows, in_order, rows_of
 
 
@@ -116,6 +117,22 @@ def test_label_propagation(edges):
     assert rows_of(propagate_labels(edges, 3)) == in_order(expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_loop_survives_losing_all_that_its_executor_held(spark, edges, monkeypatch):
+    def checkpoint_and_lose_the_rest(rows):
+        stored = checkpoint(rows)
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs().keySet():
+            environment.blockManager().master().removeRdd(cached, True)
+        return stored
+
+    weighted = edges.withColumn("calls", F.length("high"))
+    undisturbed = rows_of(page_rank(weighted, "calls", 3, 0.85))
+    monkeypatch.setattr("dialweave.operators.graph.influence.checkpoint", checkpoint_and_lose_the_rest)
+    assert_same_rows(rows_of(page_rank(weighted, "calls", 3, 0.85)), undisturbed)
+
+
 def test_nearest_sources(spark, edges):
     sources = {source: distances_from(source) for source in ("p25", "p13", "c3")}
     nearest = {node: min((found[node], source) for source, found in sources.items()) for node in sources["c3"]}
