@@ -58,7 +58,7 @@ def sampled_split_keys(rows: DataFrame, key: str, ranges: int, sample_size: int
     )
 
 
-def range_of(key: Column, split_keys: Sequence[str], first: int = 0) -> Column:
+def range_of(key: Column, split_keys: Sequence[str | int], first: int = 0) -> Column:
     """How many of the ascending ``split_keys`` are at or below ``key``, found by bisection."""
     if not split_keys:
         return F.lit(first)

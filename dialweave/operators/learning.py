@@ -1,4 +1,4 @@
-"""Fitting, saving and evaluating the models, on Spark MLlib."""
+"""Fitting a classifier with Spark MLlib, and measuring how well it ranks."""
 
 from __future__ import annotations
 
@@ -7,27 +7,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialweave.sinks.folders import write_json
-
 _REGULARISATION = 1e-3
 _SCORE_DECIMALS = 5
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A logistic regression over named columns. It scores as a plain expression and is saved as readable JSON."""
+    """A logistic regression over named columns. It scores as a plain expression."""
 
     intercept: float
     features: Sequence[str]
     weights: Sequence[float]
 
-    _SCHEMA = "intercept double, features array<string>, weights array<double>"
-
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
         """Learn the boolean ``label``.
@@ -39,7 +34,8 @@ class LogisticModel:
         if not positives or not negatives:
             weights = [1.0] + [0.0] * (len(features) - 1)
             return cls(math.log((positives + 1) / (negatives + 1)), list(features), weights)
-        training = examples.select(_vector(features), F.col(label).cast("double").alias("label"))
+        vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+        training = examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
         fitted = LogisticRegression(regParam=_REGULARISATION, maxIter=30, tol=1e-4).fit(training)
         return cls(fitted.intercept, list(features), fitted.coefficients.toArray().tolist())
 
@@ -50,43 +46,6 @@ class LogisticModel:
         )
         return 1 / (1 + F.exp(-margin))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        _save_row(spark, path, intercept=self.intercept, features=list(self.features), weights=list(self.weights))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LogisticModel:
-        return cls(*spark.read.json(path, cls._SCHEMA, mode="FAILFAST").first())
-
-
-@dataclass(frozen=True)
-class Centres:
-    """The centres of a k-means clustering, numbered from the origin outwards."""
-
-    points: Sequence[Sequence[float]]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, coordinates: Sequence[str], clusters: int) -> Centres:
-        """Equal points are clustered once, with their count as weight. Too few points give fewer centres."""
-        if rows.isEmpty():
-            return cls([[0.0] * len(coordinates)])
-        points = rows.groupBy(*coordinates).count().select(_vector(coordinates), "count")
-        fitted = KMeans(k=clusters, weightCol="count", seed=0, maxIter=100, tol=1e-3).fit(points)
-        return cls(sorted((centre.tolist() for centre in fitted.clusterCenters()), key=sum))
-
-    def nearest(self, coordinates: Sequence[str]) -> Column:
-        """The number of the centre nearest to each row."""
-        distances = F.array(
-            *(sum((F.col(name) - at) ** 2 for name, at in zip(coordinates, centre)) for centre in self.points)
-        )
-        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        _save_row(spark, path, points=[list(centre) for centre in self.points])
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Centres:
-        return cls(*spark.read.json(path, "points array<array<double>>", mode="FAILFAST").first())
-
 
 def ranking_quality(rows: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
     """For each of ``scores``: the ``positives``, ``negatives`` and ``area_under_roc``, with ties counting half.
@@ -109,12 +68,3 @@ def ranking_quality(rows: DataFrame, scores: Sequence[str], label: str) -> DataF
             F.try_divide(F.sum("wins"), F.sum("hits").cast("double") * F.sum("misses")).alias("area_under_roc"),
         )
     )
-
-
-def _vector(columns: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*(F.col(name).cast("double") for name in columns))).alias("features")
-
-
-def _save_row(spark: SparkSession, path: str, **values: object) -> None:
-    row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
-    write_json(row, path)

@@ -24,11 +24,9 @@ def fit_weights(calls: Periods, limit: int = SIZE_LIMIT, max_degree: int = MAX_W
     centres = checkpoint(_centres_of_numbers(checkpoint(contact_edges(calls.history)), limit, max_degree))
     every_degree = centres.sparkSession.range(max_degree + 1, numPartitions=1).toDF("idx")
     return (
-        every_degree.withColumn("trials", F.lit(0))
-        .unionByName(_trials(centres))
-        .unionByName(_successes(centres, contact_edges(calls.recent)), allowMissingColumns=True)
-        .groupBy("idx")
-        .agg(F.sum("trials").alias("trials"), F.count("success").alias("successes"))
+        every_degree.join(_trials(centres), "idx", "left")
+        .join(_successes(centres, contact_edges(calls.recent)), "idx", "left")
+        .fillna(0)
         .withColumn("weight", (F.col("trials") + 2) / (F.col("successes") + 1))
     )
 
@@ -53,11 +51,11 @@ def _centres_of_numbers(edges: DataFrame, limit: int, max_degree: int) -> DataFr
 def _trials(centres: DataFrame) -> DataFrame:
     """A centre's trials follow from its count of non-hub contacts, so the pairs are never listed."""
     contacts = centres.select(F.explode("centres").alias("centre", "idx")).groupBy("centre", "idx").count()
-    return contacts.select("idx", F.expr("count * (count - 1) div 2").alias("trials"))
+    return contacts.groupBy("idx").agg(F.sum(F.expr("count * (count - 1) div 2")).alias("trials"))
 
 
 def _successes(centres: DataFrame, recent_edges: DataFrame) -> DataFrame:
-    """One row for each centre that the two ends of a recent edge share."""
+    """Each centre that the two ends of a recent edge share has one success."""
     ends = recent_edges.join(centres.toDF("low", "ours"), "low").join(centres.toDF("high", "theirs"), "high")
     shared = ends.withColumn("centre", F.explode(F.array_intersect(F.map_keys("ours"), F.map_keys("theirs"))))
-    return shared.select(F.col("ours")[F.col("centre")].alias("idx"), F.lit(True).alias("success"))
+    return shared.groupBy(F.col("ours")[F.col("centre")].alias("idx")).agg(F.count("*").alias("successes"))

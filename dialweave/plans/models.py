@@ -12,6 +12,7 @@ from dialweave.plans.pair_features import pair_features
 from dialweave.scratch import checkpoint
 from dialweave.settings import SIZE_LIMIT
 from dialweave.sinks.folders import write_json
+from dialweave.sinks.models import load_model, save_model
 
 NEW_CONTACT_FEATURES = ("log_overlap", "log_allocation", "log_traffic", "containment", "both_active")
 SAME_OWNER_FEATURES = ("log_overlap", "jaccard", "containment", "affinity", "concurrent", "adjacent")
@@ -35,9 +36,9 @@ def predict_new_contacts(records: DataFrame, folder: str, train: bool = True, li
     if train:
         examples = new_contact_examples(history_and_recent(calls.history), limit)
         model = LogisticModel.fit(examples, NEW_CONTACT_FEATURES, "connected")
-        model.save(records.sparkSession, f"{folder}/model")
+        save_model(records.sparkSession, model, f"{folder}/model")
     else:
-        model = LogisticModel.load(records.sparkSession, f"{folder}/model")
+        model = load_model(records.sparkSession, LogisticModel, f"{folder}/model")
     scored = _scored(new_contact_examples(calls, limit), model, "connected")
     _report_quality(scored, "connected", folder)
     return scored
@@ -65,9 +66,9 @@ def predict_same_owner(
     examples = same_owner_examples(records, owners, limit)
     if train:
         model = LogisticModel.fit(examples.where(~F.col("held_out")), SAME_OWNER_FEATURES, "same_owner")
-        model.save(records.sparkSession, f"{folder}/model")
+        save_model(records.sparkSession, model, f"{folder}/model")
     else:
-        model = LogisticModel.load(records.sparkSession, f"{folder}/model")
+        model = load_model(records.sparkSession, LogisticModel, f"{folder}/model")
     scored = _scored(examples, model, "same_owner", "held_out")
     _report_quality(scored.where("held_out"), "same_owner", folder)
     return scored

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialweave.operators.learning import Centres
+from dialweave.operators.clustering import Centres, k_means
+from dialweave.operators.key_ranges import range_of
+from dialweave.operators.ordering import number_rows
 from dialweave.plans.calls import mobile_calls
 from dialweave.scratch import checkpoint
+from dialweave.sinks.models import load_model, save_model
 
 PROFILE_COUNTS = ("calls_out", "calls_in", "contacts")
 SEGMENTS = 5
@@ -33,11 +36,18 @@ def segment_profiles(records: DataFrame, folder: str, train: bool = True) -> Dat
 
     The centres are saved in ``folder``, or read from there without ``train``.
     """
-    coordinates = {f"log_{name}": F.log1p(name) for name in PROFILE_COUNTS}
-    points = checkpoint(calling_profiles(records)).withColumns(coordinates)
+    profiles = checkpoint(calling_profiles(records)).withColumn("point", F.array(*map(F.log1p, PROFILE_COUNTS)))
     if train:
-        centres = Centres.fit(points, list(coordinates), SEGMENTS)
-        centres.save(records.sparkSession, f"{folder}/model")
+        centres = _fit_centres(profiles)
+        save_model(records.sparkSession, centres, f"{folder}/model")
     else:
-        centres = Centres.load(records.sparkSession, f"{folder}/model")
-    return points.select("number", *PROFILE_COUNTS, centres.nearest(list(coordinates)).alias("segment"))
+        centres = load_model(records.sparkSession, Centres, f"{folder}/model")
+    return profiles.withColumn("segment", centres.nearest()["cluster"]).drop("point")
+
+
+def _fit_centres(profiles: DataFrame) -> Centres:
+    """Start from groups of equal size, from the numbers with the fewest calls to those with the most."""
+    placed = number_rows(profiles, [F.col("calls_out") + F.col("calls_in"), "number"], "place")
+    size, spare = divmod(profiles.count(), SEGMENTS)
+    first_places = [group * size + min(group, spare) + 1 for group in range(1, SEGMENTS)]
+    return k_means(placed, len(PROFILE_COUNTS), range_of(F.col("place"), first_places), SEGMENTS)

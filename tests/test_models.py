@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from dialweave.operators.learning import Centres, LogisticModel
+from dialweave.operators.clustering import k_means
+from dialweave.operators.learning import LogisticModel
 from dialweave.plans import models
 from dialweave.plans.customers import owners
 from dialweave.queries import QUERIES
@@ -123,7 +124,7 @@ def test_segments_are_a_good_clustering(spark, odd_folder, scale):
     means = points.groupby(segments).mean()
     nearest = np.linalg.norm(points.values[:, None] - means.values, axis=2).argmin(axis=1)
     assert list(means.index) == [0, 1, 2, 3, 4]
-    assert (nearest == segments).mean() >= 0.97
+    assert (nearest == segments).mean() >= 0.99
 
     def spread(groups):
         return ((points - points.groupby(groups).transform("mean")) ** 2).values.sum()
@@ -133,5 +134,10 @@ def test_segments_are_a_good_clustering(spark, odd_folder, scale):
 
 
 def test_fewer_distinct_points_than_segments(spark):
-    points = spark.range(10).select((F.col("id") % 2).cast("double").alias("x"))
-    assert Centres.fit(points, ["x"], 5).points == [[0.0], [1.0]]
+    points = spark.range(10).select(F.array(F.col("id") % 2.0).alias("point"))
+    assert k_means(points, 1, F.lit(0), 5).points == [[0.0], [1.0]]
+
+
+def test_a_cluster_that_runs_empty_starts_again_among_the_outliers(spark):
+    points = spark.createDataFrame(enumerate([[0.0]] * 6 + [[1.0], [1.0], [9.0]]), "place int, point array<double>")
+    assert k_means(points, 1, F.floor(F.col("place") / 3), 3).points == [[0.0], [1.0], [9.0]]
