@@ -29,8 +29,9 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str) -> None:
         spark = table.sparkSession
         row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-        self.table, size = measured_checkpoint(table, bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
+        self.table, size = measured_checkpoint(table, rows=F.count("*"), bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
         self.key = key
+        self.row_count = size["rows"]
         self.is_small = size["bytes"] <= _broadcast_limit(spark)
         fits_hash_tables = size["bytes"] <= _HASHED_BYTES_PER_TASK * shuffle_partitions(spark)
         self._strategy = "shuffle_hash" if fits_hash_tables else "merge"

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,10 @@ from dialweave.sinks.stored_table import StoredTable
 
 HIT, MISS = "hit", "miss"
 
+_MOST_KEYS_IN_A_FILTER = 100
+# Spark hands a longer IN list to Parquet only as its smallest and greatest value.
+_KEYS_PER_TEST = 10
+
 # Gives the table's current rows, narrowed by a filter on ``row_key``: ``StoredTable.read`` or ``reader_of``.
 KeyedReader = Callable[[Callable[[DataFrame], DataFrame]], DataFrame]
 
@@ -113,6 +119,15 @@ def salted_keys(puts: DataFrame, buckets: int = KeySpread.buckets) -> DataFrame:
 
 def _stored_values(wanted: Lookup, read: KeyedReader, value_column: str) -> DataFrame:
     """Rows are narrowed to the wanted keys as they are scanned, before any versions are compared."""
-    current = read(lambda rows: wanted.matching(rows, "row_key"))
+    current = read(lambda rows: _only_wanted(rows, wanted))
     value = F.coalesce(F.col(value_column).cast("string"), F.lit(""))
     return current.select(F.col("row_key").alias("lookup_key"), value.alias("cell_value"))
+
+
+def _only_wanted(rows: DataFrame, wanted: Lookup) -> DataFrame:
+    """A long key list is joined. A short one becomes a scan filter, so that only its key ranges are read."""
+    if not wanted.is_small or wanted.row_count > _MOST_KEYS_IN_A_FILTER:
+        return wanted.matching(rows, "row_key")
+    keys = [row.lookup_key for row in wanted.table.collect()]
+    tests = (F.col("row_key").isin(keys[at : at + _KEYS_PER_TEST]) for at in range(0, len(keys), _KEYS_PER_TEST))
+    return rows.where(reduce(or_, tests, F.lit(False)))

@@ -15,20 +15,17 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
 
     ``complete`` lines have at least three fields; in ``valid`` ones every count present is readable too.
     """
-    fields = F.col("fields")
-    counts = F.struct(
-        parse_count(field_at(fields, 3)).alias("total"), parse_count(field_at(fields, 4)).alias("periods")
-    )
-    parsed = computed_once(computed_once(lines, fields=split_fields(F.col("line"))), counts=counts)
-    readable_periods = F.col("counts.periods").isNotNull() | (F.size(fields) == 3)
-    return parsed.select(
+    owner, peer, total, periods = (field_at(F.col("fields"), position) for position in range(1, 5))
+    split = computed_once(lines, fields=split_fields(F.col("line")))
+    return computed_once(split, total=parse_count(total), periods=parse_count(periods)).select(
         "line_id",
         folder_of(F.col("file_path")).alias("folder"),
-        field_at(fields, 1).alias("owner"),
-        field_at(fields, 2).alias("peer"),
-        "counts.*",
-        (F.size(fields) >= 3).alias("complete"),
-        (F.col("counts.total").isNotNull() & readable_periods).alias("valid"),
+        owner.alias("owner"),
+        peer.alias("peer"),
+        "total",
+        "periods",
+        total.isNotNull().alias("complete"),
+        (F.col("total").isNotNull() & (F.col("periods").isNotNull() | periods.isNull())).alias("valid"),
     )
 
 
