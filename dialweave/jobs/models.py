@@ -8,13 +8,15 @@ from __future__ import annotations
 from dialweave.jobs.run import Run
 from dialweave.plans import degree_weights, models, segments
 from dialweave.plans.customers import owners
+from dialweave.scratch import checkpoint
 from dialweave.sinks.folders import write_table
 from dialweave.sources.records import parse_customers
 
 
 def new_contact_prediction(run: Run, calls: str, output: str, score_only: bool = False) -> None:
     """Estimate which second-degree numbers will call each other (scores/)."""
-    scored = models.predict_new_contacts(run.call_records(calls), output, not score_only, run.settings.lists.size_limit)
+    records = checkpoint(run.call_records(calls).select("folder_month", "caller", "callee"))
+    scored = models.predict_new_contacts(records, output, not score_only, run.settings.lists.size_limit)
     write_table(scored, f"{output}/scores")
     run.note(area_under_roc=models.reported_quality(run.spark, output))
 
