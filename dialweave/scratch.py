@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from typing import Any
 
@@ -13,17 +12,22 @@ from pyspark.sql import functions as F
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may do without the setting, because all its tasks see the same disk.
+    Where that is unset, the folder lies in the session's warehouse.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="dialweave-"))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _in_warehouse(spark))
     return context.getCheckpointDir()
 
 
+def _in_warehouse(spark: SparkSession) -> str:
+    """Only a local session may use a warehouse on its own disk, because only there all tasks see that disk."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"{warehouse}/dialweave-scratch"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
