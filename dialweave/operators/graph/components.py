@@ -14,17 +14,23 @@ from dialweave.scratch import checkpoint, written_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, named by its smallest node, and that component's ``size``.
+    """Each ``node`` with its ``component``, named by its smallest node, and that component's ``size``."""
+    led = component_leaders(checkpoint(edges)).table
+    summary = led.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return Lookup(summary, "leader").attach(led).drop("leader")
+
+
+def component_leaders(edges: DataFrame) -> Lookup:
+    """Each ``node`` with a ``leader`` that its whole component shares. ``edges`` are read more than once.
 
     In each step every node merges into the nearby node with the smallest hash. The graph shrinks by a constant
     factor per step in expectation, so even a long chain takes only logarithmically many, ever cheaper, steps.
     """
-    *earlier_steps, final = _contractions(checkpoint(edges))
+    *earlier_steps, final = _contractions(edges)
     for step in reversed(earlier_steps):
         followed = final.attach(step.table, "leader", "left", suffix="_final")
         final = Lookup(followed.select("node", F.coalesce("leader_final", "leader").alias("leader")), "node")
-    summary = final.table.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return Lookup(summary, "leader").attach(final.table).drop("leader")
+    return final
 
 
 def _contractions(edges: DataFrame) -> Iterator[Lookup]:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialweave.operators.lookup import Lookup
 from dialweave.operators.skew import HotKeys, hot_key_rows, row_hash
 from dialweave.scratch import checkpoint, measured_checkpoint
 from dialweave.session import shuffle_partitions
@@ -99,5 +100,5 @@ def _shifted(rows: DataFrame, shifts: DataFrame, on: Sequence[str], local: str,
     Keys lie end to end across the blocks, so ``shifts`` has one row per block and at most one more per hot key.
     """
     piece = F.struct(*on).alias("_piece")
-    joined = rows.select("*", piece).join(F.broadcast(shifts.select("*", piece).drop(*on)), "_piece")
+    joined = Lookup(shifts.select("*", piece).drop(*on), "_piece").attach(rows.select("*", piece))
     return joined.withColumn(name, F.col(local) + F.col("_shift")).drop("_piece", "_shift", BLOCK, SERIAL)

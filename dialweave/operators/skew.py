@@ -18,8 +18,9 @@ SHARD = "_shard"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 # A key at the threshold shows about this often in the sample, which pins its size to a few percent.
 _SAMPLED_ROWS_PER_HOT_KEY = 1000
-# Bounds the broadcast. Any further key holds under a thousandth of the rows and is joined unsalted.
-_MOST_HOT_KEYS = 1000
+# A key with under a millionth of the rows is less than any task's even share, so splitting it would gain nothing.
+# This also bounds the broadcast, at a million keys of twelve bytes.
+_LEAST_HOT_SHARE = 1e-6
 _SHARDS_PER_TASK = 4
 _UNSTABLE_TYPES = (T.ArrayType, T.MapType, T.DoubleType, T.FloatType)
 
@@ -54,18 +55,12 @@ class HotKeys:
         threshold = hot_key_rows(spark)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         tasks = F.least(F.ceil(F.col("count") / fraction / threshold), F.lit(shuffle_partitions(spark)))
-        heaviest = (
-            rows.select(*keys)
-            .sample(fraction, seed=0)
-            .groupBy(_packed(keys).alias("_hot_key"))
-            .count()
-            .where(F.col("count") > threshold * fraction)
-            .orderBy(F.desc("count"))
-            .limit(_MOST_HOT_KEYS)
-            .select("_hot_key", (tasks * _SHARDS_PER_TASK).cast("int").alias("_shards"))
-        )
-        table, found = measured_checkpoint(heaviest, keys=F.count("*"))
-        return cls(table) if found["keys"] else None
+        counted = rows.select(*keys).sample(fraction, seed=0).groupBy(_packed(keys).alias("_hot_key")).count()
+        heavy, found = measured_checkpoint(counted.where(F.col("count") > threshold * fraction), rows=F.sum("count"))
+        if not found["rows"]:
+            return None
+        hot = heavy.where(F.col("count") >= found["rows"] * _LEAST_HOT_SHARE)
+        return cls(hot.select("_hot_key", (tasks * _SHARDS_PER_TASK).cast("int").alias("_shards")))
 
     def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows of the ordinary keys, and those of the hot keys."""
@@ -98,6 +93,14 @@ class EvenSalts:
         return rows.withColumn(SHARD, F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per ``key``, spreading their hot keys. ``rows`` are read twice."""
+    hot = HotKeys.find(rows, [key])
+    if hot is None:
+        return rows.join(table, key, how)
+    return hot.scatter(rows, [key]).join(hot.replicate(table, [key]), [key, SHARD], how).drop(SHARD)
+
+
 def _shard_of(rows: DataFrame, shards: Column) -> Column:
     return F.pmod(row_hash(rows), shards).cast("int")
 
