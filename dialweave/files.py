@@ -70,11 +70,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. Fails if the name is taken."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     file_system, target = _resolve(spark, draft)
     with closing(file_system.create(target, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     move(spark, draft, path)
 
 
