@@ -3,69 +3,62 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from dialweave.llm.common.arrays import as_lists, bounds_of, flattened, ranges
-from dialweave.llm.common.batches import slices, whole_text
+from dialweave.llm.common.batches import ArrayFunction, slices, whole_text
 from dialweave.llm.common.words import WordMemo, split_words
 from dialweave.shipping import ship_library
 
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_AT_ONCE = 512
-_PROBE = "It's  a\tprobe,\n\nnot a text: 12 3 é ."
+_WORDS_AT_ONCE = 64
+# The last letter must be a simple one. Others can be normalised to end in an accent, which joins the punctuation.
+_PLAIN_WORD = r"^\pL*[A-Za-zß-öø-ÿ][.,]?$"
+_PROBE = "It's  a\tProbe,\n\nnot a TEXT: 12 3 é. End ."
 
 
 class TokenEncoder:
     """Turns texts into ids by a ``tokenizers`` file, which only the caller's machine needs to have.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct word is then
-    encoded only once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that ignores case, drops white space, and parts letters from punctuation. Each
+    distinct word is then encoded only once, which gives the same ids several times faster.
     """
 
     def __init__(self, tokenizer_path: str | Path, *, by_word: bool = False) -> None:
-        self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
+        self._tokenizer = Tokenizer.from_file(str(tokenizer_path))
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._memo = WordMemo(self._encode_words) if by_word else None
-        if by_word:
-            tokenizer = self._load()
-            whole = tokenizer.encode(_PROBE, add_special_tokens=False)
-            if whole.ids != tokenizer.encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False).ids:
-                raise ValueError(f"{tokenizer_path} keeps white space, so it cannot encode by word")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, without special tokens, and the bounds of each text among them."""
+        if self.encode(pa.array([_PROBE])) != self._encode_whole(pa.array([_PROBE])):
+            raise ValueError(f"{tokenizer_path} heeds case or white space, so it cannot encode by word")
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, without special tokens."""
         if self._memo is None:
-            lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            return flattened(pa.array(lists, pa.list_(pa.uint32())))
-        words = split_words(texts)
-        coded = words.values.dictionary_encode()
-        ids, word_bounds = flattened(self._memo(coded.dictionary).take(coded.indices))
-        return ids, word_bounds[words.offsets.to_numpy()]
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return self._load()
-
-    def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            return self._encode_whole(texts)
+        return _word_by_word(texts, lambda words: _word_by_word(_simplified(words), self._memo))
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return pa.array(lists, pa.list_(pa.uint32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words are encoded several to a text, which is cheaper, and the tokens' offsets tell whose they are."""
+        spelled, word_starts = words.to_pylist(), bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        ids, token_starts = [], []
+        for first, shift in zip(range(0, len(words), _WORDS_AT_ONCE), word_starts[::_WORDS_AT_ONCE].tolist()):
+            text = " ".join(spelled[first : first + _WORDS_AT_ONCE])
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
             ids += encoding.ids
-            np.add.at(lengths, start + np.array(encoding.word_ids, np.int64), 1)
-        return as_lists(np.array(ids, ID_TYPE), bounds_of(lengths))
+            token_starts += [shift + start for start, _ in encoding.offsets]
+        return as_lists(np.array(ids, ID_TYPE), np.searchsorted(np.array(token_starts, np.int64), word_starts - 1))
 
 
 def token_pieces(
@@ -91,7 +84,7 @@ def token_pieces(
     def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                ids, bounds = shared.value.encode(batch["text"][part])
+                ids, bounds = flattened(shared.value.encode(batch["text"][part]))
                 ended = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
                 yield _pieces(batch["id"][part], ended, np.diff(bounds) + 1, max_length)
 
@@ -100,6 +93,20 @@ def token_pieces(
     return texts.mapInArrow(cut_documents, schema).withColumnRenamed("id", id_column)
 
 
+def _word_by_word(texts: pa.Array, encode_distinct: ArrayFunction) -> pa.ListArray:
+    """The ids of each text's words, end to end."""
+    words = split_words(texts)
+    coded = words.values.dictionary_encode()
+    ids = encode_distinct(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from a closing stop or comma, so that their spellings share one entry."""
+    apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)
+
+
 def _pieces(documents: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int) -> pa.RecordBatch:
     counts = -(-sizes // max_length)
     document = np.repeat(np.arange(len(sizes)), counts)

@@ -91,12 +91,11 @@ def test_an_empty_table_has_no_sequences(spark):
     assert assembled_sequences(pack_pieces(queries.document_pieces(documents(spark, [])), 8)).collect() == []
 
 
-@given(st.lists(st.text() | st.text("aΣİ's <|endoftext|>\u0301\u00a0\x0b\x1c\x851")))
+@given(st.lists(st.text() | st.text("aAΣİ's., <|endoftext|>\u0f73\u0301\u00a0\x0b\x1c\x851")))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(texts):
-    texts = [*texts, "a<|endoftext|> b"]
-    ids, bounds = word_encoder().encode(pa.array(texts))
+    texts = [*texts, "a<|endoftext|>. <|ENDOFTEXT|> İ, \ufb30."]
     expected = [tokenizer(WORD_TOKENS).encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    assert word_encoder().encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_a_tokenizer_that_keeps_white_space_cannot_encode_by_word():
