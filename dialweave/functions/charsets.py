@@ -4,29 +4,33 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Python's codec for each character set that an agent may declare. Any other name reads as UTF-8.
-CODECS = {"GBK": "gbk"}
+# Common character sets in which ASCII bytes mean what they do in UTF-8.
+_EXTEND_ASCII = ("GBK", "GB2312", "GB18030", "BIG5", "ISO-8859-1", "US-ASCII")
 
 
 def decode_bytes(body: Column, charset: Column, errors: str = "strict") -> Column:
-    """``body`` as text. Invalid bytes give null (``strict``), U+FFFD (``replace``) or nothing (``ignore``).
+    """``body`` as text, by any standard name of a character set in any case. An unknown name gives null.
+
+    Invalid bytes give null (``strict``), U+FFFD (``replace``) or nothing (``ignore``).
 
     ASCII and valid UTF-8, which is nearly every line, stay in the JVM. Only the rest is sent to Python,
-    because Spark decodes GBK and tolerates bad bytes only under session-wide legacy switches.
+    because Spark decodes most character sets and tolerates bad bytes only under session-wide legacy switches.
     """
 
     @F.arrow_udf("string")
     def transcode(bodies: pa.Array, charsets: pa.Array) -> pa.Array:
         def text_of(raw: bytes, name: str) -> str | None:
             try:
-                return raw.decode(CODECS.get(name, "utf-8"), errors)
-            except UnicodeDecodeError:
+                # Python does not look the name up for an empty line, so it is tried on its own first.
+                "".encode(name)
+                return raw.decode(name, errors)
+            except (LookupError, ValueError):
                 return None
 
         lines = zip(bodies.to_pylist(), charsets.to_pylist())
-        return pa.array([None if raw is None else text_of(raw, name) for raw, name in lines], pa.string())
+        return pa.array([None if None in line else text_of(*line) for line in lines], pa.string())
 
-    text = body.cast("string")
+    text, name = body.cast("string"), F.upper(charset)
     is_ascii = F.length(text) == F.octet_length(body)
-    is_ready = F.is_valid_utf8(text) & (is_ascii | ~charset.isin(*CODECS))
+    is_ready = F.is_valid_utf8(text) & ((name == "UTF-8") | (is_ascii & name.isin(*_EXTEND_ASCII)))
     return F.when(is_ready, text).otherwise(transcode(F.when(~is_ready, body), F.when(~is_ready, charset)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dialweave.jobs.run import Run
+from dialweave.sources.gateway import with_charsets
 from dialweave.sources.key_lists import watched_macs
 from dialweave.sources.records import parse_calls, parse_puts, parse_visits
 from dialweave.sources.text import stream_lines
@@ -24,18 +25,25 @@ def log_folder_ingest(run: Run, logs: str, output: str) -> None:
 
 
 def live_log_tail(run: Run, logs: str, output: str) -> None:
-    """Deliver the lines appended to each agent's live log file to a table."""
-    _follow(run, tail.tail(run.spark, logs, output, run.settings.stream, run.settings.logs))
+    """Deliver the lines appended to each agent's live log file to a table, undecoded."""
+    _follow(run, tail.tail(_growing_lines(run, logs, output), output, run.settings.stream))
+
+
+def rolling_log_delivery(run: Run, logs: str, output: str) -> None:
+    """Collect each agent's whole log across roll-overs and stops, decoded from its character set."""
+    lines = with_charsets(_growing_lines(run, logs, output), run.settings.logs)
+    _follow(run, tail.collect(lines, output, run.settings.stream))
 
 
 def stream_dated_log_counters(run: Run, logs: str, output: str) -> None:
     """Keep counters of the date-named log files that each agent delivers."""
-    _follow(run, folders.count_dated_files(_log_lines(run, logs), output, run.settings.stream, run.settings.logs))
+    lines = _log_lines(run, logs, output)
+    _follow(run, folders.count_dated_files(lines, output, run.settings.stream, run.settings.logs))
 
 
 def stream_log_decode(run: Run, logs: str, output: str) -> None:
     """Decode arriving log lines from each agent's character set, setting aside those with invalid bytes."""
-    _follow(run, folders.decode(_log_lines(run, logs), output, run.settings.stream, run.settings.logs))
+    _follow(run, folders.decode(_log_lines(run, logs, output), output, run.settings.stream, run.settings.logs))
 
 
 def stream_call_pair_counts(run: Run, calls: str, output: str) -> None:
@@ -71,8 +79,13 @@ def _visits(run: Run, path: str, *required: str) -> DataFrame:
     return parse_visits(stream_lines(run.spark, path, run.settings.stream), run.settings.visits, required)
 
 
-def _log_lines(run: Run, path: str) -> DataFrame:
-    return folders.arriving_lines(run.spark, path, run.settings.stream, run.settings.logs)
+def _log_lines(run: Run, path: str, output: str) -> DataFrame:
+    return folders.arriving_lines(run.spark, path, output, run.settings.stream, run.settings.logs)
+
+
+def _growing_lines(run: Run, path: str, output: str) -> DataFrame:
+    run.note(files_passed_over=tail.files_passed_over(run.spark, path, output, run.settings.logs))
+    return tail.growing_lines(run.spark, path, output, run.settings.logs)
 
 
 def _follow(run: Run, query: StreamingQuery) -> None:

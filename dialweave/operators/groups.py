@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +50,16 @@ def bounded_arrays(rows: DataFrame, key: str, value: str, limit: int, name: str)
     return aggregate_small_groups(rows.select(key, value), [key], limit, F.collect_list(value).alias(name))
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once per Arrow batch. It needs neither shuffle nor state, so it also works on streams."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _cut_to_evidence(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """Groups of up to ``limit`` rows whole, and larger ones either gone or cut to one row over the limit.
 

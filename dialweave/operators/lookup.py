@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import re
+import copy
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dialweave.operators.skew import SHARD, EvenSalts, HotKeys
 from dialweave.scratch import checkpoint, measured_checkpoint
-from dialweave.session import shuffle_partitions
+from dialweave.session import shuffle_partitions, size_setting
 
 _WORD_BYTES = 8
 # Up to this much of a table per task is joined by hashing, which spares sorting the other side.
@@ -32,10 +32,16 @@ class Lookup:
         self.table, size = measured_checkpoint(table, rows=F.count("*"), bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
         self.key = key
         self.row_count = size["rows"]
-        self.is_small = size["bytes"] <= _broadcast_limit(spark)
+        self.is_small = size["bytes"] <= size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
         fits_hash_tables = size["bytes"] <= _HASHED_BYTES_PER_TASK * shuffle_partitions(spark)
         self._strategy = "shuffle_hash" if fits_hash_tables else "merge"
 
+    def part(self, condition: Column, *columns: str) -> Lookup:
+        """Some rows and ``columns`` of the table, which need not be measured again. Only their keys must be unique."""
+        part = copy.copy(self)
+        part.table = self.table.where(condition).select(self.key, *columns)
+        return part
+
     def staged(self, rows: DataFrame) -> DataFrame:
         """Costly ``rows``, checkpointed if joining them to this table will read them more than once."""
         return rows if self.is_small else checkpoint(rows)
@@ -87,9 +93,3 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     else:
         return F.lit(_WORD_BYTES)
     return F.coalesce(content, F.lit(0)) + 2 * _WORD_BYTES
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -65,20 +65,14 @@ def number_runs(rows: DataFrame, key: str, order: Order, value: str, name: str)
     return _runs_in_window(ordinary, [key], order, value, name).unionByName(stitched)
 
 
-def number_across_blocks(blocks: DataFrame, keys: Sequence[str], name: str, **sums: Column) -> DataFrame:
-    """Number each key's rows from 1, by ``BLOCK`` and then by ``SERIAL``, and attach ``sums`` over the whole key.
+def number_across_blocks(blocks: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1, by ``BLOCK`` and then by ``SERIAL``.
 
     ``SERIAL`` must be consecutive among the rows of one key and block, and the same each time it is read.
     """
-    sizes = blocks.groupBy(*keys, BLOCK).agg(
-        F.count("*").alias("_rows"),
-        F.max(SERIAL).alias("_last"),
-        *(F.sum(value).alias(total) for total, value in sums.items()),
-    )
-    whole_key = Window.partitionBy(*keys)
-    shift = F.sum("_rows").over(whole_key.orderBy(BLOCK)) - F.col("_last")
-    totals = (F.sum(total).over(whole_key).alias(total) for total in sums)
-    return _shifted(blocks, sizes.select(*keys, BLOCK, shift.alias("_shift"), *totals), [*keys, BLOCK], SERIAL, name)
+    sizes = blocks.groupBy(*keys, BLOCK).agg(F.count("*").alias("_rows"), F.max(SERIAL).alias("_last"))
+    shift = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(BLOCK)) - F.col("_last")
+    return _shifted(blocks, sizes.select(*keys, BLOCK, shift.alias("_shift")), [*keys, BLOCK], SERIAL, name)
 
 
 def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:

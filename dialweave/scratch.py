@@ -23,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
 def _in_warehouse(spark: SparkSession) -> str:
     """Only a local session may use a warehouse on its own disk, because only there all tasks see that disk."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+    if warehouse.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"{warehouse}/dialweave-scratch"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -34,6 +35,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``128m``, in bytes."""
+    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``values`` that the user has not set, for the length of the block."""

@@ -177,17 +177,26 @@ class Pace:
 
 @dataclass(frozen=True)
 class GatewayLogs:
-    """File names and character sets of the gateway agents' folders. ``charsets`` goes by agent."""
+    """File names and character sets of the gateway agents' folders. ``charsets`` goes by agent.
+
+    A batch takes at most ``batch_bytes`` from each growing log, and at most ``batch_lines`` unless that is 0.
+    """
 
     live_file: str = "gateway.log"
     date_pattern: str = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
     charsets: Mapping[str, str] = field(default_factory=dict)
     on_invalid_bytes: str = "quarantine"
+    batch_lines: int = 100
+    batch_bytes: int = 256 * 1024 * 1024
 
     def __post_init__(self) -> None:
-        _require(
-            self.on_invalid_bytes in DECODE_POLICIES, f"logs.on_invalid_bytes must be one of {DECODE_POLICIES}"
-        )
+        _require(self.on_invalid_bytes in DECODE_POLICIES, f"logs.on_invalid_bytes must be one of {DECODE_POLICIES}")
+        _require(self.batch_lines >= 0 and self.batch_bytes >= 1, "logs.batch_lines or logs.batch_bytes is too small")
+        for agent, charset in self.charsets.items():
+            try:
+                "".encode(charset)
+            except LookupError:
+                raise ValueError(f"logs.charsets names an unknown character set for {agent}: {charset}") from None
 
 
 @dataclass(frozen=True)

@@ -10,13 +10,17 @@ from dialweave.settings import GatewayLogs
 
 
 def parse_log_lines(lines: DataFrame, logs: GatewayLogs) -> DataFrame:
-    """``agent``, ``file_name``, ``file_charset`` and the undecoded ``body`` in place of path and line."""
-    agent = parent_name_of(F.col("file_path"))
-    charset = F.coalesce(*(F.when(agent == name, own) for name, own in logs.charsets.items()), F.lit("UTF-8"))
-    return lines.select(
-        agent.alias("agent"),
+    """Each line's ``agent``, ``file_name`` and ``file_charset``, and the undecoded ``body`` in place of the line."""
+    named = lines.select(
+        parent_name_of(F.col("file_path")).alias("agent"),
         file_name_of(F.col("file_path")).alias("file_name"),
-        charset.alias("file_charset"),
         F.col("line").cast("binary").alias("body"),
-        *(name for name in lines.columns if name not in ("file_path", "line")),
+        *(name for name in lines.columns if name != "line"),
     )
+    return with_charsets(named, logs)
+
+
+def with_charsets(lines: DataFrame, logs: GatewayLogs) -> DataFrame:
+    """The lines with the ``file_charset`` that is configured for their ``agent``, or else UTF-8."""
+    own = (F.when(F.col("agent") == agent, charset) for agent, charset in logs.charsets.items())
+    return lines.withColumn("file_charset", F.coalesce(*own, F.lit("UTF-8")))

@@ -40,20 +40,23 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def numbered(lines: DataFrame) -> DataFrame:
-    """The result of ``read_lines`` with plain line numbers from 1, for outputs that show them."""
-    positioned = checkpoint(lines.select("line_id.*", "file_path", "line"))
-    return number_across_blocks(positioned, [], "line_id").select("line_id", "file_path", "line")
+    """One row for each line of ``read_lines``, now with plain line numbers from 1, for outputs that show them.
+
+    The rows are stored in the shared folder on the way, so first drop whatever must not lie there.
+    """
+    positioned = checkpoint(lines.select("line_id.*", "*").drop("line_id"))
+    return number_across_blocks(positioned, [], "line_id").select(*lines.columns)
 
 
-def stream_lines(spark: SparkSession, path: str, pace: Pace, record_delimiter: str | None = None) -> DataFrame:
-    """``file_path``, ``line`` and Spark's ``file`` metadata for the files that arrive under ``path``.
+def stream_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """``file_path`` and ``line`` for the files that arrive under ``path``.
 
     A file is read once, so it must be complete when it appears. Source files are left in place.
     """
     # By default Spark would pass over a file whose change time lies a week before the newest one's.
     reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch)
-    text = reader.text(path, lineSep=record_delimiter, pathGlobFilter=pace.file_glob, recursiveFileLookup=True)
-    return text.select(_file_path(spark, path), F.col("value").alias("line"), F.col("_metadata").alias("file"))
+    text = reader.text(path, pathGlobFilter=pace.file_glob, recursiveFileLookup=True)
+    return text.select(_file_path(spark, path), F.col("value").alias("line"))
 
 
 def _file_path(spark: SparkSession, path: str) -> Column:

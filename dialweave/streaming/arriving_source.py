@@ -1,0 +1,85 @@
+"""A streaming source for whole files that arrive in a folder tree, read byte for byte under any name."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader
+from pyspark.sql.types import StructType
+
+from dialweave.streaming.byte_ranges import Stretch, Stretches, as_tasks, files_in, read_lines, resolve, store
+
+SCHEMA = "file_path string, line binary, stretch bigint, place bigint"
+
+
+class ArrivingFileSource(DataSource):
+    """Its one option, ``reader``, holds the fields of ``ArrivingFileReader`` as JSON."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "arriving_files"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return ArrivingFileReader(**json.loads(self.options["reader"]))
+
+
+@dataclass
+class ArrivingFileReader(DataSourceStreamReader):
+    """Gives each line with its ``stretch`` of the file, by the stretch's first byte, and its ``place`` in that.
+
+    The offset counts arrivals. Each is a list of files, which is stored in the folder ``memo`` before it is offered,
+    so that a replayed batch reads the same ones.
+    """
+
+    root: str
+    memo: str
+    file_glob: str
+    files_per_batch: int
+    task_bytes: int
+
+    def initialOffset(self) -> dict:
+        return {"arrivals": 0}
+
+    def latestOffset(self) -> dict:
+        file_system, root = resolve(self.root)
+        listing = (info for info in files_in(file_system, root, True) if fnmatchcase(info.base_name, self.file_glob))
+        found = ((info.mtime_ns, info.path[len(root) + 1 :], info.size) for info in listing)
+        new = sorted(file for file in found if file[1] not in self._arrival_of)[: self.files_per_batch]
+        arrivals = next(reversed(self._arrival_of.values()), -1) + 1
+        if new:
+            store(f"{self.memo}/{arrivals}", json.dumps({path: size for _, path, size in new}).encode())
+            self._arrival_of.update((path, arrivals) for _, path, _ in new)
+        return {"arrivals": arrivals + bool(new)}
+
+    def partitions(self, start: dict, end: dict) -> list[Stretches]:
+        arrivals = map(self._files_of, range(start["arrivals"], end["arrivals"]))
+        return as_tasks((Stretch(path, 0, size) for files in arrivals for path, size in files.items()), self.task_bytes)
+
+    def read(self, partition: Stretches | None) -> Iterator[pa.RecordBatch]:
+        file_system, root = resolve(self.root)
+        for path, start, stop in partition.stretches if partition else []:
+            with file_system.open_input_file(f"{root}/{path}") as file:
+                _, lines = read_lines(file, start, stop)
+            from_root = pa.repeat(f"{root.rpartition('/')[2]}/{path}", len(lines))
+            columns = [from_root, lines, np.full(len(lines), start), np.arange(len(lines))]
+            yield pa.record_batch(columns, ["file_path", "line", "stretch", "place"])
+
+    @cached_property
+    def _arrival_of(self) -> dict[str, int]:
+        """Every file that has been offered with the number of its arrival, in that order."""
+        stored = [int(info.base_name) for info in files_in(*resolve(self.memo)) if info.base_name.isdigit()]
+        return {path: arrival for arrival in sorted(stored) for path in self._files_of(arrival)}
+
+    def _files_of(self, arrival: int) -> dict[str, int]:
+        file_system, path = resolve(f"{self.memo}/{arrival}")
+        with file_system.open_input_stream(path) as stored:
+            return json.loads(stored.read())

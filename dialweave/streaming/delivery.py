@@ -6,16 +6,24 @@ moved and dropped together.
 
 from __future__ import annotations
 
+import inspect
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import asdict, dataclass
+from threading import Thread
 
+from pyspark import cloudpickle
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dialweave.session import session_defaults
+from dialweave.session import session_defaults, size_setting
 from dialweave.settings import Pace
 from dialweave.sinks.stored_table import StoredTable
+from dialweave.streaming import byte_ranges
 
 _METRICS = "delivery"
 _REPORT_EVERY_SECONDS = 1
@@ -48,6 +56,19 @@ class DeliveryCounters:
         self.batches_accepted += accepted > 0
 
 
+def read_source(spark: SparkSession, source: type[DataSource], reader: DataSourceStreamReader) -> DataFrame:
+    """The stream of one of this package's sources. Its code travels with the query, so executors need not have it."""
+    for module in (inspect.getmodule(source), byte_ranges):
+        cloudpickle.register_pickle_by_value(module)
+    spark.dataSource.register(source)
+    return spark.readStream.format(source.name()).load(reader=json.dumps(asdict(reader)))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """How much one task of such a source reads."""
+    return min(byte_ranges.TASK_BYTES, size_setting(spark, "spark.sql.files.maxPartitionBytes"))
+
+
 def counted(events: DataFrame, accepted: Column) -> DataFrame:
     """``events`` unchanged, but counted for ``follow``."""
     return events.observe(_METRICS, F.count("*").alias("received"), F.count_if(accepted).alias("accepted"))
@@ -60,9 +81,19 @@ def accept(events: DataFrame, accepted: Column) -> DataFrame:
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
     """Start ``writer``. Spark records a batch as done only after it has been written."""
-    trigger = {"availableNow": True} if pace.until_idle else {"processingTime": f"{pace.poll_ms} milliseconds"}
+    writer = writer.trigger(processingTime=f"{0 if pace.until_idle else pace.poll_ms} milliseconds")
     with session_defaults(spark, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+        query = writer.option("checkpointLocation", f"{output}/_checkpoint").start()
+    if pace.until_idle:
+        Thread(target=_stop_when_idle, args=[query], daemon=True).start()
+    return query
+
+
+def _stop_when_idle(query: StreamingQuery) -> None:
+    """Python sources have no trigger that stops by itself. A failure reaches whoever waits for the query."""
+    with suppress(StreamingQueryException):
+        query.processAllAvailable()
+    query.stop()
 
 
 def append_to(events: DataFrame, output: str, pace: Pace, divided_by: Sequence[str] = ()) -> StreamingQuery:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import codecs
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,37 +14,46 @@ from dialweave.settings import GatewayLogs, Pace
 from dialweave.sinks.folders import write_table
 from dialweave.sinks.stored_table import StoredTable
 from dialweave.sources.gateway import parse_log_lines
-from dialweave.sources.text import stream_lines
-from dialweave.streaming.delivery import accept, append_to, counted, merge_into, start
+from dialweave.streaming.arriving_source import ArrivingFileReader, ArrivingFileSource
+from dialweave.streaming.delivery import accept, append_to, counted, merge_into, read_source, start, task_bytes
 
 DELIVERED_SCHEMA = "agent string, file_name string, line_no bigint, body binary"
 
 
-def arriving_lines(spark: SparkSession, root: str, pace: Pace = Pace(), logs: GatewayLogs = GatewayLogs()) -> DataFrame:
-    """The lines of arriving files. Only a line feed ends a line, so a carriage return stays in the body."""
-    return parse_log_lines(stream_lines(spark, root, pace, record_delimiter="\n"), logs)
+def arriving_lines(
+    spark: SparkSession, root: str, output: str, pace: Pace = Pace(), logs: GatewayLogs = GatewayLogs()
+) -> DataFrame:
+    """The lines of every file that arrives under ``root``, for a stream that must be written to ``output``.
+
+    A file is read once, so it must be complete when it appears, and is left in place. No name is hidden and nothing
+    is unpacked. Only a line feed ends a line, so a carriage return stays in the body.
+    """
+    memo = files.qualified(spark, f"{output}/_checkpoint/arrivals")
+    root = files.qualified(spark, root)
+    reader = ArrivingFileReader(root, memo, pace.file_glob, pace.files_per_batch, task_bytes(spark))
+    return parse_log_lines(read_source(spark, ArrivingFileSource, reader), logs)
 
 
 def ingest(spark: SparkSession, root: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Deliver every line of every arriving file exactly once, byte for byte, with its number in the file.
 
     Each batch has a folder of its own in ``output``, so a replayed batch finds or replaces its earlier attempt.
-    A large file is read in splits, and no line is shuffled.
+    A large file is read in stretches, and no line is shuffled.
     """
-    position = [F.col("file.file_block_start").alias(BLOCK), F.monotonically_increasing_id().alias(SERIAL)]
+    position = [F.col("stretch").alias(BLOCK), F.col("place").alias(SERIAL)]
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         folder = f"{output}/batch={batch_id}"
         if files.is_complete(spark, folder):
             return
-        lines = batch.select("agent", "file_name", "body", "file.file_path", "file.file_size", *position).persist()
+        lines = batch.select("agent", "file_name", "body", "file_path", *position).persist()
         try:
-            numbered = number_across_blocks(lines, ["file_path"], "line_no", line_bytes=F.length("body") + 1)
-            write_table(numbered.select("agent", "file_name", "line_no", _body_as_written()), folder)
+            numbered = number_across_blocks(lines, ["file_path"], "line_no")
+            write_table(numbered.select("agent", "file_name", "line_no", "body"), folder)
         finally:
             lines.unpersist()
 
-    events = counted(arriving_lines(spark, root, pace), F.lit(True))
+    events = counted(arriving_lines(spark, root, output, pace), F.lit(True))
     return start(spark, events.writeStream.foreachBatch(deliver), output, pace)
 
 
@@ -55,16 +62,6 @@ def delivered_lines(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(DELIVERED_SCHEMA).parquet(output).drop("batch")
 
 
-def _body_as_written() -> Column:
-    """Put back the byte order mark that the text reader drops from a file's first line.
-
-    In a plain file it shows as three bytes that no line accounts for, or two if the last line feed is missing.
-    """
-    is_plain = ~F.col("file_name").rlike(r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z")
-    marked = (F.col("line_no") == 1) & (F.col("file_size") - F.col("line_bytes")).isin(2, 3) & is_plain
-    return F.when(marked, F.concat(F.lit(codecs.BOM_UTF8), "body")).otherwise(F.col("body")).alias("body")
-
-
 def dated_file_table(spark: SparkSession, path: str) -> StoredTable:
     """``events`` and ``body_bytes`` per dated file."""
     key = ["agent", "file_date", "file_name"]
@@ -108,7 +105,7 @@ def decode(lines: DataFrame, output: str, pace: Pace = Pace(), logs: GatewayLogs
         text = F.coalesce(text, F.raise_error(F.format_string("invalid bytes in %s/%s", "agent", "file_name")))
     decoded = F.col("line_text").isNotNull()
     outcome = (
-        lines.drop("file")
+        lines.drop("file_path", "stretch", "place")
         .withColumn("line_text", text)
         .withColumns({"decoded": decoded, "body": F.when(~decoded, F.col("body"))})
     )

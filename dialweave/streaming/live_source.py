@@ -1,49 +1,55 @@
-"""A streaming source for files that grow, which Spark's own file source reads only once.
+"""A streaming source for logs that grow and roll over, which Spark's own file source reads only once.
 
-The stream's offset holds one position per agent: the end of the last complete line of its live file. Planning
-looks only at the two ends of each file; the lines are read by tasks, a bounded stretch of bytes each.
+An agent's log is its rolled files in order, and then its live file. A position names the last rolled file that is
+done with, and a byte in the file after it. So a roll-over needs no detecting: the live file becomes the first rolled
+file after that one, and the position still holds, however many rolls were missed and however alike the files are.
+
+Planning only probes the files that have changed. The lines are read by tasks, a bounded stretch of bytes each.
 """
 
-import hashlib
+from __future__ import annotations
+
 import json
-from collections.abc import Iterator
+import math
+import re
+import zlib
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyarrow.fs import FileInfo
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader
 from pyspark.sql.types import StructType
 
+from dialweave.streaming import byte_ranges
+from dialweave.streaming.byte_ranges import Stretch, Stretches, files_in, resolve
+
 SCHEMA = "agent string, generation int, start_offset bigint, body binary"
 
-_HEAD_BYTES = 1024
-_PROBE_BYTES = 64 * 1024
-_DEFAULT_TASK_BYTES = 32 * 1024 * 1024
+_GUARD_BYTES = 1024
+_PLANNING_THREADS = 32
 
 
 class Position(NamedTuple):
-    """A place in a file. ``head`` digests its first bytes, and ``generation`` counts the files before it."""
-
-    generation: int
-    end: int
-    head: str
-
+    """Byte ``end`` of the file that follows the rolled file ``after``. ``generation`` counts the files before it.
 
-@dataclass
-class Stretch(InputPartition):
-    """The lines that start from byte ``start`` up to ``stop`` of the file that holds ``position``."""
+    ``guard`` is a checksum of the last bytes read, which shows if the file was overwritten instead of rolled.
+    ``stamp`` is the file's name, size and time once nothing more could be taken from it.
+    """
 
-    agent: str
-    position: Position
-    start: int
-    stop: int
+    generation: int = 0
+    after: str = ""
+    end: int = 0
+    guard: int = 0
+    stamp: str = ""
 
 
 class LiveFileSource(DataSource):
-    """Options: ``root`` and ``file_name`` of the files, a ``memo`` file of its own, and ``task_bytes``."""
+    """Its one option, ``reader``, holds the fields of ``LiveFileReader`` as JSON."""
 
     @classmethod
     def name(cls) -> str:
@@ -53,136 +59,157 @@ class LiveFileSource(DataSource):
         return SCHEMA
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        options = self.options
-        task_bytes = int(options.get("task_bytes", _DEFAULT_TASK_BYTES))
-        return LiveFileReader(options["root"], options["file_name"], options["memo"], task_bytes)
+        return LiveFileReader(**json.loads(self.options["reader"]))
 
 
+@dataclass
 class LiveFileReader(DataSourceStreamReader):
-    """Follows ``<root>/<agent>/<file_name>`` for every agent, across roll-overs and absences.
+    """Follows the log in each folder ``<root>/<agent>``, through roll-overs and absences.
 
-    Spark does not show a source its previous offset when it asks for the next one. The last planned offset is
-    therefore also kept in ``memo``, so that the position of a file that is away survives a restart.
+    Rolled files are those whose name has a match of ``date_pattern``, ordered by that match and then by name. A batch
+    takes at most ``batch_lines`` lines (0: any number) and ``batch_bytes`` bytes, to the line's end, from each agent.
+
+    The offset holds each agent's last step: the position that it reached in each file that it touched. Spark does not
+    show a source its previous offset when it asks for the next, so that is also kept in the file ``memo``.
     """
 
-    def __init__(self, root: str, file_name: str, memo: str, task_bytes: int) -> None:
-        self.root, self.file_name, self.memo, self.task_bytes = root, file_name, memo, task_bytes
+    root: str
+    memo: str
+    live_file: str
+    date_pattern: str
+    batch_lines: int
+    batch_bytes: int
+    task_bytes: int
 
     def initialOffset(self) -> dict:
         return {}
 
     def latestOffset(self) -> dict:
-        file_system, root = _open(self.root)
-        positions = self._planned()
-        for folder in file_system.get_file_info(FileSelector(root, allow_not_found=True)):
-            if folder.type == FileType.Directory:
-                advanced = self._advance(file_system, folder.path, positions.get(folder.base_name))
-                if advanced:
-                    positions[folder.base_name] = advanced
-        return dict(sorted(positions.items()))
-
-    def partitions(self, start: dict, end: dict) -> list[Stretch]:
-        self._remember(end)
+        steps, folders = self._planned(), self._folders()
+
+        def step(agent: str) -> list[Position] | None:
+            position = Position(*steps[agent][-1]) if agent in steps else Position()
+            return self._step(agent, folders[agent], position)
+
+        with ThreadPoolExecutor(_PLANNING_THREADS) as threads:
+            steps.update((agent, taken) for agent, taken in zip(folders, threads.map(step, folders)) if taken)
+        return dict(sorted(steps.items()))
+
+    def partitions(self, start: dict, end: dict) -> list[Stretches]:
+        byte_ranges.store(self.memo, json.dumps(end).encode())
         stretches = []
-        for agent, values in end.items():
-            position = Position(*values)
-            before = Position(*start[agent]) if agent in start else None
-            first = before.end if before and before.generation == position.generation else 0
-            for at in range(first, position.end, self.task_bytes):
-                stretches.append(Stretch(agent, position, at, min(at + self.task_bytes, position.end)))
-        return stretches
-
-    def read(self, partition: Stretch | None) -> Iterator[pa.RecordBatch]:
-        if partition is None:
-            return
-        file_system, root = _open(self.root)
-        path = self._locate(file_system, f"{root}/{partition.agent}", partition.position)
-        if path is None:
-            raise FileNotFoundError(f"the log of agent {partition.agent} vanished before its lines were delivered")
-        with file_system.open_input_file(path) as file:
-            start, stop = _next_line_start(file, partition.start), _next_line_start(file, partition.stop)
-            bodies = pa.array(file.read_at(stop - start, start).split(b"\n")[:-1], pa.binary())
-        sizes = pc.add(pc.binary_length(bodies).cast(pa.int64()), 1)
-        yield pa.record_batch(
-            {
-                "agent": pa.repeat(partition.agent, len(bodies)),
-                "generation": pa.repeat(pa.scalar(partition.position.generation, pa.int32()), len(bodies)),
-                "start_offset": pc.subtract(pc.cumulative_sum(sizes, start=start), sizes),
-                "body": bodies,
-            }
-        )
-
-    def _advance(self, file_system: FileSystem, folder: str, position: Position | None) -> Position | None:
-        """The agent's next position, if it has one. A file that was rolled away is read to its end first."""
-        live = f"{folder}/{self.file_name}"
+        for agent, step in end.items():
+            before = Position(*start[agent][-1]) if agent in start else Position()
+            for reached in map(Position._make, step):
+                if reached.generation >= before.generation:
+                    first = before.end if reached.generation == before.generation else 0
+                    stretches.append(Stretch((agent, reached), first, reached.end))
+        return byte_ranges.as_tasks(stretches, self.task_bytes)
+
+    def read(self, partition: Stretches | None) -> Iterator[pa.RecordBatch]:
+        for (agent, position), start, stop in partition.stretches if partition else []:
+            start, bodies = self._lines(agent, position, start, stop)
+            sizes = pc.add(pc.binary_length(bodies).cast(pa.int64()), 1)
+            yield pa.record_batch(
+                {
+                    "agent": pa.repeat(agent, len(bodies)),
+                    "generation": pa.repeat(pa.scalar(position.generation, pa.int32()), len(bodies)),
+                    "start_offset": pc.subtract(pc.cumulative_sum(sizes, start=start), sizes),
+                    "body": bodies,
+                }
+            )
+
+    def passed_over(self) -> int:
+        """How many files under the root belong to no agent's log."""
+        in_logs = sum(len(self._log_after("", listing)) for listing in self._folders().values())
+        return len(files_in(*resolve(self.root), recursive=True)) - in_logs
+
+    def _step(self, agent: str, listing: Sequence[FileInfo], position: Position) -> list[Position] | None:
+        """The agent's next step. None if nothing has changed, or if the log rolled over while it was being probed."""
+        ahead = self._log_after(position.after, listing)
+        if [_stamp(info) for info in ahead] in ([], [position.stamp]):
+            return None
         try:
-            if position is None:
-                return _last_position(file_system, live, 0)
-            current = self._locate(file_system, folder, position)
-            latest = current and _last_position(file_system, current, position.generation)
-            if latest and latest.end > position.end:
-                return latest
-            return None if current == live else _last_position(file_system, live, position.generation + 1)
+            step = list(self._advance(ahead, position))
         except FileNotFoundError:
             return None
-
-    def _locate(self, file_system: FileSystem, folder: str, position: Position) -> str | None:
-        """The file that holds ``position``: the live one, or else the newest one that it was rolled to."""
-        live = f"{folder}/{self.file_name}"
-        if _holds(file_system, live, position):
-            return live
-        others = [info for info in file_system.get_file_info(FileSelector(folder)) if info.is_file]
-        others.sort(key=lambda info: info.mtime_ns, reverse=True)
-        return next((info.path for info in others if _holds(file_system, info.path, position)), None)
-
-    def _planned(self) -> dict[str, Position]:
-        file_system, path = _open(self.memo)
+        return step if [info.path for info in ahead] == self._paths_after(agent, position) else None
+
+    def _advance(self, ahead: Sequence[FileInfo], position: Position) -> Iterator[Position]:
+        """Go through the files until the batch is full. An unfinished line is held back in the last file only."""
+        file_system, _ = resolve(self.root)
+        bytes_left, lines_left = self.batch_bytes, self.batch_lines or math.inf
+        for info in ahead:
+            with file_system.open_input_file(info.path) as file:
+                if not _holds(file, position):
+                    position = Position(position.generation + 1, position.after)
+                start, size = position.end, file.size()
+                ready = byte_ranges.last_line_end(file, start, size) if info is ahead[-1] else size
+                end = min(byte_ranges.next_line_start(file, min(start + bytes_left, ready)), ready)
+                if self.batch_lines:
+                    end, lines = byte_ranges.first_lines(file, start, end, lines_left)
+                    lines_left -= lines + (byte_ranges.last_line_end(file, start, end) < end)
+                yield position._replace(end=end, guard=_guard(file, end), stamp=_stamp(info) if end == ready else "")
+            bytes_left -= end - start
+            if bytes_left <= 0 or lines_left <= 0:
+                return
+            position = Position(position.generation + 1, info.base_name)
+
+    def _lines(self, agent: str, position: Position, start: int, stop: int) -> tuple[int, pa.Array]:
+        """A stretch of the file that holds ``position``, read again if that file was rolled meanwhile."""
+        file_system, _ = resolve(self.root)
+        tried, lines = [], None
+        while (paths := self._paths_after(agent, position)[:1]) and paths != tried:
+            tried = paths
+            try:
+                with file_system.open_input_file(paths[0]) as file:
+                    lines = byte_ranges.read_lines(file, start, stop) if _holds(file, position) else None
+            except FileNotFoundError:
+                lines = None
+        if lines is None:
+            raise FileNotFoundError(f"the log of agent {agent} vanished before its lines were delivered")
+        return lines
+
+    def _folders(self) -> dict[str, list[FileInfo]]:
+        """The files directly in each agent's folder, from one listing."""
+        file_system, root = resolve(self.root)
+        folders = defaultdict(list)
+        for info in files_in(file_system, root, recursive=True):
+            agent, *inside = info.path[len(root) + 1 :].split("/")
+            if len(inside) == 1:
+                folders[agent].append(info)
+        return folders
+
+    def _paths_after(self, agent: str, position: Position) -> list[str]:
+        file_system, root = resolve(self.root)
+        return [info.path for info in self._log_after(position.after, files_in(file_system, f"{root}/{agent}"))]
+
+    def _log_after(self, after: str, listing: Sequence[FileInfo]) -> list[FileInfo]:
+        later = [info for info in listing if self._rank(info.base_name) > self._rank(after)]
+        return sorted(later, key=lambda info: self._rank(info.base_name))
+
+    def _rank(self, name: str) -> tuple:
+        """A file's place in its log. All files that are no part of one rank equal, and lowest."""
+        if name == self.live_file:
+            return (2,)
+        date = re.search(self.date_pattern, name)
+        return (1, date[0], name) if date else (0,)
+
+    def _planned(self) -> dict[str, list]:
+        file_system, path = resolve(self.memo)
         if not file_system.get_file_info(path).is_file:
             return {}
         with file_system.open_input_stream(path) as memo:
-            return {agent: Position(*values) for agent, values in json.loads(memo.read()).items()}
-
-    def _remember(self, offset: dict) -> None:
-        file_system, path = _open(self.memo)
-        with file_system.open_output_stream(f"{path}.draft") as draft:
-            draft.write(json.dumps(offset).encode())
-        file_system.move(f"{path}.draft", path)
-
-
-def _open(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
-
-
-def _head(file: pa.NativeFile, end: int) -> str:
-    return hashlib.sha256(file.read_at(min(end, _HEAD_BYTES), 0)).hexdigest()[:32]
+            return json.loads(memo.read())
 
 
-def _holds(file_system: FileSystem, path: str, position: Position) -> bool:
-    try:
-        with file_system.open_input_file(path) as file:
-            return file.size() >= position.end and _head(file, position.end) == position.head
-    except FileNotFoundError:
-        return False
+def _stamp(info: FileInfo) -> str:
+    return f"{info.base_name}/{info.size}/{info.mtime_ns}"
 
 
-def _last_position(file_system: FileSystem, path: str, generation: int) -> Position | None:
-    """Just past the last line feed, so that an unfinished line is held back. None without a complete line."""
-    with file_system.open_input_file(path) as file:
-        for stop in range(file.size(), 0, -_PROBE_BYTES):
-            start = max(stop - _PROBE_BYTES, 0)
-            found = file.read_at(stop - start, start).rfind(b"\n")
-            if found >= 0:
-                end = start + found + 1
-                return Position(generation, end, _head(file, end))
-    return None
+def _guard(file: pa.NativeFile, end: int) -> int:
+    return zlib.crc32(file.read_at(min(end, _GUARD_BYTES), max(end - _GUARD_BYTES, 0)))
 
 
-def _next_line_start(file: pa.NativeFile, at: int) -> int:
-    """The first line start at or after ``at``. Neighbouring tasks find the same one."""
-    if at == 0:
-        return 0
-    for start in range(at - 1, file.size(), _PROBE_BYTES):
-        found = file.read_at(_PROBE_BYTES, start).find(b"\n")
-        if found >= 0:
-            return start + found + 1
-    raise EOFError("the log was cut short before its lines were delivered")
+def _holds(file: pa.NativeFile, position: Position) -> bool:
+    return file.size() >= position.end and _guard(file, position.end) == position.guard

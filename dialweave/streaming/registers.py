@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dialweave.operators.groups import without_nearby_copies
 from dialweave.operators.pairs import mirrored_counts, unordered
 from dialweave.plans import accounts, calls, devices, keyed
 from dialweave.settings import AccountRule, Pace
@@ -84,21 +85,26 @@ def register_accounts(
 def upsert_puts(puts: DataFrame, path: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the keyed table current, so that lookups see each key's newest value after every batch."""
     placed = accept(puts, F.col("put_id").isNotNull() & F.col("row_key").isNotNull() & F.col("written_at").isNotNull())
-    return merge_into(keyed.as_versions(placed), keyed.keyed_table(puts.sparkSession, path, ranges=None), pace)
+    return merge_into(keyed.as_versions(placed), keyed.keyed_table(puts.sparkSession, path), pace)
 
 
 def raise_mac_alerts(visits: DataFrame, watch_list: DataFrame, path: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append one row per ``subscriber``, watched ``mac`` and ``visit_day``, in the batch that first shows it."""
     dated = accept(visits, F.col("subscriber").isNotNull() & F.col("visit_ts").isNotNull())
-    return append_to(devices.watched_visits(dated, watch_list, _visit_day()).dropDuplicates(), path, pace)
+    return append_to(_first_copies(devices.watched_visits(dated, watch_list, _visit_day())), path, pace)
 
 
 def _visit_day() -> Column:
     return F.col("visit_ts").cast("date").alias("visit_day")
 
 
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once. A stream's ``dropDuplicates`` alone would send all copies of a row to one task."""
+    return without_nearby_copies(rows).dropDuplicates()
+
+
 def _counted_once(events: DataFrame, identity: Sequence[str], time: str, count: str) -> DataFrame:
     """Rows in which each distinct event adds 1 to ``count``, while every copy still brings its own ``time``."""
-    firsts = events.select(*identity).dropDuplicates().withColumn(count, F.lit(1).cast("bigint"))
+    firsts = _first_copies(events.select(*identity)).withColumn(count, F.lit(1).cast("bigint"))
     times = events.select(*identity, time).withColumn(count, F.lit(0).cast("bigint"))
     return times.unionByName(firsts, allowMissingColumns=True)

@@ -1,48 +1,70 @@
-"""Following each gateway agent's live log file while it grows."""
+"""Following each gateway agent's log while it grows and rolls over: ``<root>/<agent>/<file>``."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialweave import files
+from dialweave.functions.charsets import decode_bytes
+from dialweave.operators.ordering import number_within
 from dialweave.settings import GatewayLogs, Pace
 from dialweave.streaming import live_source
-from dialweave.streaming.delivery import append_to, counted
+from dialweave.streaming.delivery import append_to, counted, read_source, task_bytes
+from dialweave.streaming.live_source import LiveFileReader, LiveFileSource
+
+_COLLECTED_SCHEMA = f"{live_source.SCHEMA}, file_charset string, body_md5 string, line_text string"
 
 
-def tail(
-    spark: SparkSession, root: str, output: str, pace: Pace = Pace(), logs: GatewayLogs = GatewayLogs()
-) -> StreamingQuery:
-    """Append each complete line of ``<root>/<agent>/<live file>`` to ``output`` exactly once, undecoded.
+def growing_lines(spark: SparkSession, root: str, output: str, logs: GatewayLogs = GatewayLogs()) -> DataFrame:
+    """The complete lines of every agent's rolled files, oldest first, and then of its live file as it grows.
 
-    A line is known by its ``agent``, its ``start_offset`` in bytes and the ``generation`` of the live file,
-    which goes up by one at each roll-over. A missing file is waited for.
+    A line is known by its ``agent``, its ``start_offset`` in bytes and the ``generation`` of its file, which goes up by
+    one at each roll-over. A missing file is waited for. The stream must be written to ``output``.
     """
-    # The source travels with the query, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(live_source)
-    spark.dataSource.register(live_source.LiveFileSource)
-    lines = spark.readStream.format(live_source.LiveFileSource.name()).load(
-        root=files.qualified(spark, root),
-        file_name=logs.live_file,
-        memo=files.qualified(spark, f"{output}/_checkpoint/planned.json"),
-    )
-    events = counted(lines, F.lit(True))
-    if not pace.until_idle:
-        return append_to(events, output, pace)
-    # Python sources have no trigger that stops by itself, so poll until nothing is left.
-    query = append_to(events, output, replace(pace, poll_ms=0, until_idle=False))
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return query
+    return read_source(spark, LiveFileSource, _reader(spark, root, output, logs))
+
+
+def files_passed_over(spark: SparkSession, root: str, output: str, logs: GatewayLogs = GatewayLogs()) -> int:
+    """How many files ``growing_lines`` leaves alone, being neither live nor rolled."""
+    return _reader(spark, root, output, logs).passed_over()
+
+
+def tail(lines: DataFrame, output: str, pace: Pace = Pace()) -> StreamingQuery:
+    """Append each of the ``growing_lines`` to ``output`` exactly once, undecoded."""
+    return append_to(counted(lines, F.lit(True)), output, pace)
 
 
 def tailed_lines(spark: SparkSession, output: str) -> DataFrame:
     """What ``tail`` has delivered to ``output``."""
     return spark.read.schema(live_source.SCHEMA).parquet(output)
+
+
+def collect(lines: DataFrame, output: str, pace: Pace = Pace()) -> StreamingQuery:
+    """Like ``tail`` for lines with a ``file_charset``, but with their digest and their decoded ``line_text``.
+
+    A line with invalid bytes or an unknown character set has no text and keeps its ``body``. It counts as received,
+    but not as accepted.
+    """
+    text, decoded = decode_bytes(F.col("body"), F.col("file_charset")), F.col("line_text").isNotNull()
+    read = lines.withColumns({"body_md5": F.md5("body"), "line_text": text})
+    return append_to(counted(read.withColumn("body", F.when(~decoded, F.col("body"))), decoded), output, pace)
+
+
+def collected_lines(spark: SparkSession, output: str) -> DataFrame:
+    """What ``collect`` has delivered to ``output``, each agent's lines with an ``event_no`` from 1 in writing order."""
+    stored = spark.read.schema(_COLLECTED_SCHEMA).parquet(output)
+    return number_within(stored, ["agent"], ["generation", "start_offset"], "event_no")
+
+
+def _reader(spark: SparkSession, root: str, output: str, logs: GatewayLogs) -> LiveFileReader:
+    return LiveFileReader(
+        root=files.qualified(spark, root),
+        memo=files.qualified(spark, f"{output}/_checkpoint/planned.json"),
+        live_file=logs.live_file,
+        date_pattern=logs.date_pattern,
+        batch_lines=logs.batch_lines,
+        batch_bytes=logs.batch_bytes,
+        task_bytes=task_bytes(spark),
+    )

@@ -2,12 +2,14 @@
 
 import base64
 import os
+import random
 import time
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dialweave.functions.charsets import decode_bytes
 from dialweave.jobs import run_job
 from dialweave.plans.keyed import keyed_table
 from dialweave.settings import GatewayLogs, Pace, Settings
@@ -146,6 +148,15 @@ def test_files_are_delivered_byte_for_byte(spark, drain, crash, inbox, output):
     assert all((inbox / agent / name).exists() for agent, name in files)
 
 
+def test_no_file_is_passed_over_or_unpacked_for_its_name(spark, drain, inbox, output):
+    names = [("gw", "ok.log"), ("gw", "_x.log"), ("gw", ".h"), ("_gw", "ok"), ("gw", "plain.gz")]
+    for agent, name in names:
+        append(inbox / agent / name, b"one\nunfinished")
+    assert drain("log_folder_ingest", "logs")["batches_accepted"] == len(names)
+    expected = [(*file, *line) for file in names for line in [(1, b"one"), (2, b"unfinished")]]
+    assert rows_of(folders.delivered_lines(spark, output)) == in_order(expected)
+
+
 def test_a_running_stream_picks_up_new_files(spark, inbox, output, tmp_path):
     query = folders.ingest(spark, str(inbox), output)
     try:
@@ -207,11 +218,43 @@ def test_the_tail_waits_holds_back_and_resumes(spark, drain, crash, inbox, outpu
     assert rows_of(delivered) == [(0, b"one"), (4, b""), (5, b"two\xff"), (10, b"one")]
 
 
+def test_the_collector_decodes_whole_logs_in_bounded_batches(spark, drain, crash, inbox, output):
+    logs = GatewayLogs(charsets={"gw2": "gb18030"}, batch_lines=2)
+    append(inbox / "gw1/2024-06-01", b"old\n")
+    append(inbox / "gw1/gateway.log", b"a\n\xff\nb")
+    append(inbox / "gw1/notes.txt", b"no log\n")
+    append(inbox / "gw2/gateway.log", "岚😀\n".encode("gb18030"))
+    report = drain("rolling_log_delivery", "logs", logs)
+    counts = ("events_received", "events_accepted", "batches_received", "files_passed_over")
+    assert [report[name] for name in counts] == [4, 3, 2, 1]
+    crash()
+    append(inbox / "gw1/gateway.log", b"c\n")
+    (inbox / "gw1/gateway.log").rename(inbox / "gw1/gateway.log.2024-06-02")
+    append(inbox / "gw1/gateway.log", b"a\n")
+    drain("rolling_log_delivery", "logs", logs)
+    assert rows_of(tail.collected_lines(spark, output).select("agent", "event_no", "line_text", "body")) == [
+        ("gw1", 1, "old", None),
+        ("gw1", 2, "a", None),
+        ("gw1", 3, None, b"\xff"),
+        ("gw1", 4, "bc", None),
+        ("gw1", 5, "a", None),
+        ("gw2", 1, "岚😀", None),
+    ]
+
+
+def test_an_unknown_character_set_is_refused_and_never_read_as_utf8(spark):
+    with pytest.raises(ValueError, match="unknown character set for gw1"):
+        GatewayLogs(charsets={"gw1": "GBKK"})
+    lines = spark.createDataFrame([(b"a", "GBKK"), (b"", "GBKK"), (b"61", "hex"), (b"a\0", "utf-16LE"), (b"a", "utf8")])
+    assert [text for (text,) in lines.select(decode_bytes(lines[0], lines[1])).collect()] == [None] * 3 + ["a"] * 2
+
+
 class Poller:
     """Drives the live file source as Spark does, with a fresh reader each time as after a restart."""
 
-    def __init__(self, inbox, task_bytes=1000):
-        self.arguments = (inbox.as_uri(), "live", (inbox.parent / "memo").as_uri(), task_bytes)
+    def __init__(self, inbox, task_bytes=1000, batch_lines=0, batch_bytes=1000):
+        memo = (inbox.parent / "memo").as_uri()
+        self.arguments = (inbox.as_uri(), memo, "live", "rolled[0-9]*", batch_lines, batch_bytes, task_bytes)
         self.offset = {}
 
     def plan(self):
@@ -238,7 +281,7 @@ def test_tasks_share_out_a_growing_file_without_gaps_or_overlaps(inbox, task_byt
 
 
 def test_a_rolled_file_is_read_to_its_end_before_the_new_one(inbox):
-    live, poller = inbox / "gw1/live", Poller(inbox)
+    live, poller = inbox / "gw1/live", Poller(inbox, batch_lines=1)
     append(live, b"a\n")
     planned = poller.plan()
     append(live, b"b\n")
@@ -258,3 +301,51 @@ def test_a_file_keeps_its_position_while_it_is_away_and_loses_it_when_truncated(
     assert poller.poll() == [(0, 2, b"b")]
     live.write_bytes(b"a\n")
     assert poller.poll() == [(1, 0, b"a")]
+
+
+def test_two_rolls_during_a_stop_lose_nothing(inbox):
+    live, poller = inbox / "gw1/live", Poller(inbox)
+    append(live, b"day1\n")
+    poller.poll()
+    for day, content in enumerate([b"rest of day1\n", b"day2\nunfinished"]):
+        append(live, content)
+        live.rename(inbox / f"gw1/rolled{day}")
+    append(live, b"day3\n")
+    assert poller.poll() == [(0, 5, b"rest of day1"), (1, 0, b"day2"), (1, 5, b"unfinished"), (2, 0, b"day3")]
+
+
+def test_a_new_file_that_opens_like_the_rolled_one_is_not_mistaken_for_it(inbox):
+    live, poller = inbox / "gw1/live", Poller(inbox)
+    append(live, b"header\n")
+    poller.poll()
+    append(live, b"old\n")
+    live.rename(inbox / "gw1/rolled")
+    append(live, b"header\nnew\n")
+    assert poller.poll() == [(0, 7, b"old"), (1, 0, b"header"), (1, 7, b"new")]
+
+
+def test_unchanged_files_are_not_opened(inbox, monkeypatch):
+    poller = Poller(inbox)
+    append(inbox / "gw1/rolled", b"a\n")
+    append(inbox / "gw1/live", b"b\nunfinished")
+    poller.poll()
+    monkeypatch.setattr(LiveFileReader, "_advance", lambda *_: pytest.fail("a file was opened"))
+    assert poller.poll() == []
+
+
+@pytest.mark.parametrize(("batch_lines", "batch_bytes"), [(0, 1), (0, 12), (1, 1000), (3, 1000), (3, 9)])
+def test_any_run_of_appends_and_rolls_is_delivered_in_order_and_in_bounded_batches(inbox, batch_lines, batch_bytes):
+    chance, poller = random.Random(batch_lines + batch_bytes), Poller(inbox, 5, batch_lines, batch_bytes)
+    written, batches = [], []
+    for step in range(100):
+        written.append(chance.choice([b"", b"same", b"a longer line"]))
+        for piece in (written[-1][:2], written[-1][2:] + b"\n"):
+            append(inbox / "gw1/live", piece)
+            if chance.random() < 0.2:
+                batches.append(poller.poll())
+        if chance.random() < 0.2:
+            (inbox / "gw1/live").rename(inbox / f"gw1/rolled{step:03d}")
+    batches += [poller.poll() for _ in written]
+    assert [body for batch in batches for _, _, body in batch] == written
+    assert all(len(batch) <= (batch_lines or len(batch)) for batch in batches)
+    assert all(sum(len(body) + 1 for _, _, body in batch[:-1]) < batch_bytes for batch in batches)
