@@ -18,7 +18,7 @@ def new_contact_prediction(run: Run, calls: str, output: str, score_only: bool =
     records = checkpoint(run.call_records(calls).select("folder_month", "caller", "callee"))
     scored = models.predict_new_contacts(records, output, not score_only, run.settings.lists.size_limit)
     write_table(scored, f"{output}/scores")
-    run.note(area_under_roc=models.reported_quality(run.spark, output))
+    run.note(trained=models.is_trained(run.spark, output), area_under_roc=models.reported_quality(run.spark, output))
 
 
 def same_owner_model(run: Run, calls: str, customers: str, output: str, score_only: bool = False) -> None:
@@ -28,12 +28,13 @@ def same_owner_model(run: Run, calls: str, customers: str, output: str, score_on
         run.call_records(calls), known, output, not score_only, run.settings.lists.size_limit
     )
     write_table(scored, f"{output}/scores")
-    run.note(area_under_roc=models.reported_quality(run.spark, output))
+    run.note(trained=models.is_trained(run.spark, output), area_under_roc=models.reported_quality(run.spark, output))
 
 
 def calling_profile_segments(run: Run, calls: str, output: str, score_only: bool = False) -> None:
     """Put every number in one of five segments by its calling behaviour (segments/)."""
     write_table(segments.segment_profiles(run.call_records(calls), output, not score_only), f"{output}/segments")
+    run.note(settled=segments.is_settled(run.spark, output))
 
 
 def degree_weight_fit(run: Run, calls: str, output: str) -> None:

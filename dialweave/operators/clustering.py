@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from dialweave.scratch import checkpoint
 
-_MOST_ITERATIONS = 200
 # The clustering is settled when one more iteration moves at most this share of the rows, and no centre further.
 _SETTLED_SHARE = 0.01
 _SETTLED_SHIFT = 0.05
@@ -27,6 +27,7 @@ class Centres:
     """The centres of a clustering. A centre's place in ``points`` is the number of its cluster."""
 
     points: Sequence[Sequence[float]]
+    settled: bool = True
 
     def nearest(self) -> Column:
         """The ``cluster`` nearest to the array in the column ``point``, with the squared ``distance`` to it."""
@@ -35,10 +36,11 @@ class Centres:
         return F.expr(f"array_min(transform({centres}, (centre, i) -> struct({distance} AS distance, i AS cluster)))")
 
 
-def k_means(rows: DataFrame, dimensions: int, start: Column, clusters: int) -> Centres:
+def k_means(rows: DataFrame, dimensions: int, start: Column, clusters: int, most_iterations: int = 200) -> Centres:
     """Up to ``clusters`` centres for the column ``point``, from the origin outwards, improving on ``start``.
 
-    Equal points are handled once, with their count as weight.
+    Equal points are handled once, with their count as weight. Centres that still move after ``most_iterations`` come
+    with a warning, and are marked as not ``settled``.
     """
     points = checkpoint(rows.groupBy("point", start.alias("cluster")).count())
     weight = F.col("count")
@@ -49,14 +51,15 @@ def k_means(rows: DataFrame, dimensions: int, start: Column, clusters: int) -> C
 
     proposal = Centres([group.mean for group in sorted(points.groupBy("cluster").agg(mean).collect())])
     centres, assigned = Centres([]), points
-    for _ in range(_MOST_ITERATIONS):
+    for _ in range(most_iterations):
         regrouped = assigned.withColumn("nearest", proposal.nearest()).groupBy("nearest.cluster")
         groups = sorted(regrouped.agg(mean, size, moved, farthest).collect())
         if _is_settled(centres, proposal, groups):
-            break
+            return Centres(sorted(centres.points, key=sum))
         centres, proposal = proposal, _next_centres(groups, clusters)
         assigned = points.withColumn("cluster", centres.nearest()["cluster"])
-    return Centres(sorted(centres.points, key=sum))
+    warnings.warn(f"the clusters had not settled after {most_iterations} iterations", stacklevel=2)
+    return Centres(sorted(centres.points, key=sum), settled=False)
 
 
 def _next_centres(groups: Sequence[Row], clusters: int) -> Centres:

@@ -3,37 +3,44 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialweave.operators.ordering import number_within
+
 _REGULARISATION = 1e-3
-_SCORE_DECIMALS = 5
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A logistic regression over named columns. It scores as a plain expression."""
+    """A logistic regression over named columns. It scores as a plain expression.
+
+    A model that is not ``trained`` only ranks. Its scores are no probabilities.
+    """
 
     intercept: float
     features: Sequence[str]
     weights: Sequence[float]
+    trained: bool = True
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
         """Learn the boolean ``label``.
 
-        Without examples of both outcomes there is nothing to learn. The model then starts from the smoothed base
-        rate and ranks by the first feature alone, so put the most trusted one first.
+        Without examples of both outcomes there is nothing to learn. There is then a warning, and a stand-in that is
+        marked as untrained and ranks by the first feature alone, so put the most trusted one first.
         """
         positives, negatives = examples.agg(F.count_if(label), F.count_if(~F.col(label))).first()
         if not positives or not negatives:
+            warnings.warn(f"no model of {label} was trained: {positives} true, {negatives} false", stacklevel=2)
             weights = [1.0] + [0.0] * (len(features) - 1)
-            return cls(math.log((positives + 1) / (negatives + 1)), list(features), weights)
+            return cls(math.log((positives + 1) / (negatives + 1)), list(features), weights, trained=False)
         vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
         training = examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
         fitted = LogisticRegression(regParam=_REGULARISATION, maxIter=30, tol=1e-4).fit(training)
@@ -50,21 +57,17 @@ class LogisticModel:
 def ranking_quality(rows: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
     """For each of ``scores``: the ``positives``, ``negatives`` and ``area_under_roc``, with ties counting half.
 
-    Scores are counted at five decimals, so a probability leaves at most 100,001 rows to put in order.
+    The area follows from the sum of the positives' ranks among all rows, equal scores sharing their mean rank.
     """
-    levels = (
-        rows.select(label, *(F.floor(F.col(name) * 10**_SCORE_DECIMALS).alias(name) for name in scores))
-        .unpivot(label, list(scores), "score", "level")
-        .groupBy("score", "level")
-        .agg(F.count_if(label).alias("hits"), F.count_if(~F.col(label)).alias("misses"))
+    levels = rows.select(label, *(F.col(name).cast("double") for name in scores)).unpivot(label, None, "score", "level")
+    ties = number_within(levels.dropna(), ["score"], ["level"], "rank").groupBy("score", "level")
+    counted = ties.agg(
+        F.count_if(label).alias("hits"), F.count_if(~F.col(label)).alias("misses"), F.avg("rank").alias("rank")
     )
-    outranked = F.sum("misses").over(Window.partitionBy("score").orderBy("level")) - F.col("misses") / 2
-    return (
-        levels.withColumn("wins", F.col("hits") * outranked)
-        .groupBy("score")
-        .agg(
-            F.sum("hits").alias("positives"),
-            F.sum("misses").alias("negatives"),
-            F.try_divide(F.sum("wins"), F.sum("hits").cast("double") * F.sum("misses")).alias("area_under_roc"),
-        )
+    positives, negatives = F.sum("hits").cast("double"), F.sum("misses")
+    wins = F.sum(F.col("hits") * F.col("rank")) - positives * (positives + 1) / 2
+    return counted.groupBy("score").agg(
+        F.sum("hits").alias("positives"),
+        negatives.alias("negatives"),
+        F.try_divide(wins, positives * negatives).alias("area_under_roc"),
     )

@@ -40,7 +40,7 @@ def predict_new_contacts(records: DataFrame, folder: str, train: bool = True, li
     else:
         model = load_model(records.sparkSession, LogisticModel, f"{folder}/model")
     scored = _scored(new_contact_examples(calls, limit), model, "connected")
-    _report_quality(scored, "connected", folder)
+    _report_quality(scored, model, "connected", folder)
     return scored
 
 
@@ -70,7 +70,7 @@ def predict_same_owner(
     else:
         model = load_model(records.sparkSession, LogisticModel, f"{folder}/model")
     scored = _scored(examples, model, "same_owner", "held_out")
-    _report_quality(scored.where("held_out"), "same_owner", folder)
+    _report_quality(scored.where("held_out"), model, "same_owner", folder)
     return scored
 
 
@@ -84,8 +84,14 @@ def _scored(examples: DataFrame, model: LogisticModel, *facts: str) -> DataFrame
     )
 
 
-def _report_quality(scored: DataFrame, label: str, folder: str) -> None:
-    write_json(ranking_quality(scored, ["probability", "overlap"], label), f"{folder}/quality")
+def _report_quality(scored: DataFrame, model: LogisticModel, label: str, folder: str) -> None:
+    quality = ranking_quality(scored, ["probability", "overlap"], label)
+    write_json(quality.withColumn("trained", F.lit(model.trained)), f"{folder}/quality")
+
+
+def is_trained(spark: SparkSession, folder: str) -> bool:
+    """Whether the model in ``folder`` had examples of both outcomes to learn from."""
+    return load_model(spark, LogisticModel, f"{folder}/model").trained
 
 
 def reported_quality(spark: SparkSession, folder: str) -> dict[str, float | None]:

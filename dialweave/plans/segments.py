@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialweave.operators.clustering import Centres, k_means
@@ -45,6 +45,11 @@ def segment_profiles(records: DataFrame, folder: str, train: bool = True) -> Dat
     return profiles.withColumn("segment", centres.nearest()["cluster"]).drop("point")
 
 
+def is_settled(spark: SparkSession, folder: str) -> bool:
+    """Whether the centres in ``folder`` had stopped moving when they were saved."""
+    return load_model(spark, Centres, f"{folder}/model").settled
+
+
 def _fit_centres(profiles: DataFrame) -> Centres:
     """Start from groups of equal size, from the numbers with the fewest calls to those with the most."""
     placed = number_rows(profiles, [F.col("calls_out") + F.col("calls_in"), "number"], "place")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialweave.operators.clustering import k_means
-from dialweave.operators.learning import LogisticModel
+from dialweave.operators.learning import LogisticModel, ranking_quality
 from dialweave.plans import models
 from dialweave.plans.customers import owners
 from dialweave.queries import QUERIES
@@ -102,12 +102,33 @@ def test_held_out_labels_do_not_affect_the_model(spark, odd_folder, tmp_path):
 
 def test_without_both_outcomes_the_model_ranks_by_its_first_feature(spark):
     examples = spark.range(8).select(F.col("id").alias("x"), (-2 * F.col("id")).alias("y"), F.lit(False).alias("label"))
-    model = LogisticModel.fit(examples, ["x", "y"], "label")
+    with pytest.warns(UserWarning, match="no model of label was trained"):
+        model = LogisticModel.fit(examples, ["x", "y"], "label")
     probabilities = [probability for _, probability in rows_of(examples.select("x", model.probability()))]
     assert probabilities[0] == pytest.approx(0.1)
     assert probabilities == sorted(set(probabilities))
 
 
+def test_a_model_that_could_not_be_trained_says_so_in_its_file_and_its_report(spark, tmp_path):
+    two_months = Tables(spark, tables_folder("sf0.001")).call_records().where("folder_month >= 202405")
+    with pytest.warns(UserWarning, match="no model"):
+        models.predict_new_contacts(two_months, str(tmp_path))
+    assert not models.is_trained(spark, str(tmp_path))
+    assert {row.trained for row in spark.read.json(str(tmp_path / "quality")).collect()} == {False}
+
+
+@pytest.mark.usefixtures("any_size")
+def test_the_area_is_exact_for_tiny_probabilities_and_for_ties(spark):
+    rows = spark.range(10).selectExpr("id * 1e-30 as tiny", "int(id >= 3) as tied", "id >= 5 as label")
+    assert rows_of(ranking_quality(rows, ["tiny", "tied"], "label")) == [("tied", 5, 5, 0.8), ("tiny", 5, 5, 1.0)]
+
+
+def test_clusters_that_have_not_settled_are_reported(spark):
+    points = spark.range(100).select("id", F.array(F.col("id") * 1.0).alias("point"))
+    with pytest.warns(UserWarning, match="not settled"):
+        assert not k_means(points, 1, F.least("id", F.lit(2)), 3, most_iterations=2).settled
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1", "odd"])
 def test_segments_are_a_good_clustering(spark, odd_folder, scale):
     folder = odd_folder if scale == "odd" else tables_folder(scale)
