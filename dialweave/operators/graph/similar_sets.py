@@ -6,7 +6,7 @@ and a bitmap (Sandes, Teodoro and Melo, 2020). Those pairs are then counted exac
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialweave.operators.graph.adjacency import links
@@ -16,6 +16,9 @@ from dialweave.scratch import checkpoint
 from dialweave.session import shuffle_partitions
 
 _ROWS_PER_SHARD = 2000
+# Sets of up to _SMALL_SET members are bucketed by three of them at once where the first is in over _CROWD sets.
+_SMALL_SET = 8
+_CROWD = 64
 
 
 def similar_neighbor_sets(edges: DataFrame, threshold: float, min_overlap: int) -> DataFrame:
@@ -42,39 +45,61 @@ def _rarest_first(linked: DataFrame, min_overlap: int) -> DataFrame:
 
 
 def _candidates(members: DataFrame, threshold: float, min_overlap: int) -> DataFrame:
-    """Pairs of a smaller set (``node``) and a larger one (``other``) that no filter rules out.
+    """Pairs of a smaller set (``node``) and a larger one (``other``) that no filter rules out."""
+    size, other_size = F.col("size"), F.col("other_size")
+    overlap = _needed(threshold / (1 + threshold) * (size + other_size), min_overlap)
+    differing_bits = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap")))
+    return (
+        _bucket_pairs(members, threshold, min_overlap)
+        .where((size < other_size) | ((size == other_size) & (F.col("node") < F.col("other"))))
+        .where(F.least("room", "other_room") >= overlap)
+        .where(differing_bits <= size + other_size - 2 * overlap)
+        .select("node", "other", "size", (size + other_size).alias("sizes"))
+        .distinct()
+    )
 
-    The first member that two sets share must leave room in both for the whole overlap they need. So a hub,
-    which comes last, brings together only sets that consist mostly of hubs.
-    """
 
-    def needed(share_of_sizes: Column) -> Column:
-        return F.greatest(F.ceil(share_of_sizes - 1e-6), F.lit(min_overlap))
+def _bucket_pairs(members: DataFrame, threshold: float, min_overlap: int) -> DataFrame:
+    """The sets that meet in a bucket.
 
-    share = threshold / (1 + threshold)
+    The first member that two sets share must leave room in both for the whole overlap they need. So a hub, which
+    comes last, brings together only sets that consist mostly of hubs. Small sets of that kind are common, and meet
+    only if they share the first three members, which is all or most of what they need to be similar.
+    """
+    size, small = F.col("size"), _SMALL_SET if min_overlap >= 3 else 0
     most_shards = F.lit(shuffle_partitions(members.sparkSession))
     shards = F.least(F.ceil(F.col("size_of_neighbor") / _ROWS_PER_SHARD), most_shards)
-    members = members.withColumn("room", F.col("size") - F.col("place") + 1)
-    smaller = members.where(F.col("room") >= needed(2 * share * F.col("size")))
-    smaller = smaller.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    larger = members.where(F.col("room") >= needed(threshold * F.col("size"))).select(
+    smaller = _buckets(members, _needed(2 * threshold / (1 + threshold) * size, min_overlap), small, small)
+    larger = _buckets(members, _needed(threshold * size, min_overlap), small, small / threshold).select(
         "neighbor",
+        "next_two",
         F.pmod(F.xxhash64("node"), shards).alias("shard"),
         F.col("node").alias("other"),
         *(F.col(name).alias(f"other_{name}") for name in ("size", "room", "bitmap")),
     )
+    spread = smaller.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return spread.join(larger, ["neighbor", "next_two", "shard"])
 
-    size, other_size = F.col("size"), F.col("other_size")
-    overlap = needed(share * (size + other_size))
-    differing_bits = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("other_bitmap")))
-    return (
-        smaller.join(larger, ["neighbor", "shard"])
-        .where((size < other_size) | ((size == other_size) & (F.col("node") < F.col("other"))))
-        .where(F.least("room", "other_room") >= overlap)
-        .where(differing_bits <= size + other_size - 2 * overlap)
-        .select("node", "other", "size", (size + other_size).alias("sizes"))
-        .distinct()
-    )
+
+def _buckets(members: DataFrame, needed: Column, small: int, largest_partner: float) -> DataFrame:
+    """Each member that may be a set's first shared one: alone, or with each ``next_two`` that may follow it.
+
+    A set that is too large to be ``small``, but not to be the partner of a small one, goes into both kinds of bucket.
+    """
+    members = members.withColumn("room", F.col("size") - F.col("place") + 1)
+    has_room, is_crowded = F.col("room") >= needed, F.col("size_of_neighbor") > _CROWD
+    alone = members.where(has_room & (~is_crowded | (F.col("size") > small))).withColumn("next_two", F.lit(0))
+
+    following = Window.partitionBy("node").orderBy("place").rowsBetween(1, Window.unboundedFollowing)
+    crowded = members.where(is_crowded & (F.col("size") <= largest_partner))
+    firsts = crowded.withColumn("later", F.collect_list("neighbor").over(following)).where(has_room)
+    later = F.slice("later", 1, (F.col("room") - needed + 2).cast("int"))
+    twos = F.transform(later, lambda last, at: F.transform(F.slice(later, 1, at), lambda one: F.xxhash64(one, last)))
+    return alone.unionByName(firsts.withColumn("next_two", F.explode(F.flatten(twos))).drop("later"))
+
+
+def _needed(share_of_sizes: Column, min_overlap: int) -> Column:
+    return F.greatest(F.ceil(share_of_sizes - 1e-6), F.lit(min_overlap))
 
 
 def _count_overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from dialweave.functions.lists import entry_text, joined_in_order
 from dialweave.operators.columns import computed_once
-from dialweave.operators.groups import bounded_arrays, top_per_key
+from dialweave.operators.groups import aggregate_small_groups, top_per_key
 from dialweave.operators.lookup import Lookup
 from dialweave.operators.pairs import mirrored
 from dialweave.plans.calls import Periods, undirected_calls
-from dialweave.plans.subjects import first_steps, listed_contacts
+from dialweave.plans.subjects import first_steps
 from dialweave.settings import SIZE_LIMIT, Reports
+from dialweave.sources.archives import list_entries
 from dialweave.sources.subjects import subject_cases, subject_numbers
 
 # Scores are compared to this many decimals, so that the order of a sum cannot decide a rank.
@@ -26,8 +27,7 @@ def similar_from_calls(
     calls: Periods, requests: DataFrame, weights: DataFrame, limit: int = SIZE_LIMIT, reports: Reports = Reports()
 ) -> DataFrame:
     """Each subject's best candidates, with its ``caseid`` and a ``label_no`` from 0."""
-    history, recent = (_called_contacts(records, limit) for records in calls)
-    best = best_candidates(history, recent, subject_cases(requests), _gains(weights, limit), reports)
+    best = best_candidates(_called_contacts(calls, limit), subject_cases(requests), _gains(weights, limit), reports)
     return best.select("subject", "candidate", "caseid", "overlap", "score", (F.col("place") - 1).alias("label_no"))
 
 
@@ -35,24 +35,23 @@ def similar_from_lists(
     lists: DataFrame, requests: DataFrame, weights: DataFrame, limit: int = SIZE_LIMIT, reports: Reports = Reports()
 ) -> DataFrame:
     """Each subject's ``ranking`` as ``candidate:overlap:score|`` entries. The highest period is recent."""
-    period_no = F.when(F.col("period").rlike(r"\A[0-9]+\z"), F.col("period").try_cast("decimal(38,0)"))
-    is_recent = F.coalesce(period_no == F.lit(lists.agg(F.max(period_no)).first()[0]), F.lit(False))
-    history, recent = (listed_contacts(lists.where(side), limit) for side in (~is_recent, is_recent))
-    best = best_candidates(history, recent, subject_numbers(requests), _gains(weights, limit), reports)
+    named = list_entries(lists).select(_is_recent(lists).alias("recent"), F.col("owner").alias("number"), "member")
+    contacts = _contact_arrays(named.distinct().withColumnRenamed("member", "contact"), limit)
+    best = best_candidates(contacts, subject_numbers(requests), _gains(weights, limit), reports)
     entry = entry_text(F.col("candidate"), F.col("overlap"), F.format_string("%.2f", "score"))
     return best.groupBy("subject").agg(joined_in_order(entry, F.col("place")).alias("ranking"))
 
 
-def best_candidates(
-    history: DataFrame, recent: DataFrame, subjects: DataFrame, gains: Column, reports: Reports
-) -> DataFrame:
+def best_candidates(contacts: DataFrame, subjects: DataFrame, gains: Column, reports: Reports) -> DataFrame:
     """The columns of ``subjects`` with ``candidate``, ``overlap``, ``score`` and ``place`` from 1.
 
-    ``history`` and ``recent`` hold each ``number`` with its size-limited ``contacts``; ``gains`` is an array
-    indexed by degree. Candidates are the earlier contacts of the subject's earlier contacts, so the work per
-    subject is bounded by the square of the size limit however popular a contact is.
+    ``contacts`` holds each ``number`` with its size-limited ``contacts``, once for the history and once as ``recent``;
+    ``gains`` is an array indexed by degree. Candidates are the earlier contacts of the subject's earlier contacts, so
+    the work per subject is bounded by the square of the size limit however popular a contact is.
     """
-    active = Lookup(recent.where(F.size("contacts") >= reports.min_overlap), "number")
+    recent = F.col("recent")
+    both = Lookup(contacts.where(~recent | (F.size("contacts") >= reports.min_overlap)), "number")
+    history, active = both.part(~recent, "contacts"), both.part(recent, "contacts")
     profiles = active.staged(_profiles(history, subjects, gains).where(F.size("known") >= reports.min_overlap))
     candidates = profiles.withColumn("candidate", F.explode("reached")).drop("reached")
     compared = computed_once(
@@ -68,19 +67,32 @@ def best_candidates(
     return top_per_key(scored.where(F.col("score") > 0), ["subject"], order, reports.similar_numbers)
 
 
-def _profiles(history: DataFrame, subjects: DataFrame, gains: Column) -> DataFrame:
+def _profiles(history: Lookup, subjects: DataFrame, gains: Column) -> DataFrame:
     """Each subject's ``known`` contacts, mapped to their gains, and the other numbers ``reached`` through them."""
     gain = F.coalesce(F.get(gains, F.size("contacts")), F.lit(0.0))
-    steps = first_steps(Lookup(history, "number"), subjects).repartition("subject")
+    steps = first_steps(history, subjects).repartition("subject")
     return steps.groupBy(*subjects.columns).agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("contact", gain)))).alias("known"),
         F.array_remove(F.array_distinct(F.flatten(F.collect_list("contacts"))), F.col("subject")).alias("reached"),
     )
 
 
-def _called_contacts(records: DataFrame, limit: int) -> DataFrame:
-    pairs = undirected_calls(records).select("low", "high").distinct()
-    return bounded_arrays(mirrored(pairs, "number", "contact"), "number", "contact", limit, "contacts")
+def _called_contacts(calls: Periods, limit: int) -> DataFrame:
+    """Both periods go through the same two shuffles."""
+    history, recent = (undirected_calls(records).select("low", "high") for records in calls)
+    pairs = history.withColumn("recent", F.lit(False)).union(recent.withColumn("recent", F.lit(True))).distinct()
+    return _contact_arrays(mirrored(pairs, "number", "contact"), limit)
+
+
+def _contact_arrays(pairs: DataFrame, limit: int) -> DataFrame:
+    return aggregate_small_groups(pairs, ["number", "recent"], limit, F.collect_list("contact").alias("contacts"))
+
+
+def _is_recent(lists: DataFrame) -> Column:
+    """Whether a line's period is the greatest number. Numbers of any length compare by their length first."""
+    digits = F.when(F.col("period").rlike(r"\A[0-9]+\z"), F.ltrim("period", F.lit("0")))
+    (latest,) = lists.agg(F.max(F.struct(F.length(digits), digits.alias("digits")))["digits"]).first()
+    return F.coalesce(digits == F.lit(latest), F.lit(False))
 
 
 def _gains(weights: DataFrame, limit: int) -> Column:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from dialweave.functions.lists import entry_text, joined_in_order, split_entries
 from dialweave.functions.text import parse_count
+from dialweave.operators.columns import computed_once
 from dialweave.operators.graph.adjacency import degrees, hubs, links, neighbor_lists, overlaps_from, without_hubs
 from dialweave.operators.graph.distances import nearest_sources
 from dialweave.operators.groups import bounded_arrays, first_per_key
 from dialweave.operators.lookup import Lookup
+from dialweave.operators.skew import salted_join
 from dialweave.plans.calls import contact_edges, undirected_calls
 from dialweave.scratch import checkpoint
 from dialweave.settings import SIZE_LIMIT
@@ -66,26 +68,22 @@ def contact_degrees(lists: DataFrame, requests: DataFrame, limit: int = SIZE_LIM
 def second_degree_lists(lists: DataFrame, requests: DataFrame, limit: int = SIZE_LIMIT) -> DataFrame:
     """The stored lists of each subject's contacts, end to end in reading order.
 
-    Whole lines are passed along, not single entries, and only the lines that some subject needs are gathered.
-    No group is larger than the result row that it goes into.
+    Whole lines are passed along, not single entries. They are joined to the subjects one by one and gathered only
+    once, so the one large group is the result row itself.
     """
     steps = checkpoint(first_steps(Lookup(listed_contacts(lists, limit), "number"), subject_numbers(requests)))
-    needed = Lookup(steps.select("contact").distinct(), "contact").matching(lists, "owner")
-    lines = needed.select(F.col("owner").alias("contact"), "line_id", split_entries(F.col("list_text")).alias("items"))
+    lines = lists.select(F.col("owner").alias("contact"), "line_id", "list_text")
+    reached = salted_join(steps.select("subject", "contact"), lines, "contact")
+    listed = computed_once(reached, items=split_entries(F.col("list_text"))).where(F.size("items") > 0)
     line = F.struct("line_id", F.concat(F.array_join("items", "|"), F.lit("|")).alias("text"))
-    stored = (
-        lines.where(F.size("items") > 0)
-        .groupBy("contact")
-        .agg(F.sum(F.size("items")).alias("entries"), F.collect_list(line).alias("lines"))
-    )
     return (
-        Lookup(stored, "contact")
-        .attach(steps)
+        listed.select("subject", F.size("items").alias("entries"), line.alias("line"))
+        .unionByName(steps.select("subject", "contacts"), allowMissingColumns=True)
         .groupBy("subject")
         .agg(
             F.sum("entries").alias("entries"),
             F.size(F.array_distinct(F.flatten(F.collect_list("contacts")))).cast("bigint").alias("members"),
-            F.array_join(F.sort_array(F.flatten(F.collect_list("lines")))["text"], "").alias("second_degree"),
+            F.array_join(F.sort_array(F.collect_list("line"))["text"], "").alias("second_degree"),
         )
     )
 
