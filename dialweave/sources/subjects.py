@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -24,17 +25,17 @@ def parse_subjects(lines: DataFrame, attributes: SubjectAttributes = SubjectAttr
 
     A line that is not exactly one JSON object is ``broken`` and has no attributes. Spark's parser stops after
     the first value and would overlook what follows, so each line is parsed inside an envelope that has to
-    close properly.
+    close properly. The envelope's names are random, so that no line can close it by itself.
     """
-    names = asdict(attributes)
-    record = T.StructType([T.StructField(name, T.StringType()) for name in dict.fromkeys(names.values())])
-    schema = T.StructType().add("values", T.ArrayType(record)).add("closed", "boolean").add("corrupt", "string")
-    wrapped = F.concat(F.lit('{"values":['), "line", F.lit('],"closed":true}'))
+    names, seal = asdict(attributes), uuid.uuid4().hex
+    record = T.StructType([T.StructField(name, T.StringType()) for name in dict.fromkeys([*names.values(), seal])])
+    schema = T.StructType().add(seal, T.ArrayType(record)).add("corrupt", "string")
+    wrapped = F.concat(F.lit(f'{{"{seal}":['), "line", F.lit(f',{{"{seal}":""}}]}}'))
     parsed = computed_once(lines, envelope=F.from_json(wrapped, schema, _STRICT_JSON))
 
-    envelope = F.col("envelope")
-    intact = envelope["closed"] & envelope["corrupt"].isNull() & (F.size(envelope["values"]) == 1)
-    subject = F.when(intact, F.get(envelope["values"], 0))
+    values = F.col("envelope")[seal]
+    intact = F.col("envelope")["corrupt"].isNull() & (F.size(values) == 2) & F.get(values, 1)[seal].isNotNull()
+    subject = F.when(intact, F.get(values, 0))
     return parsed.select(
         *lines.columns,
         subject.isNull().alias("broken"),
