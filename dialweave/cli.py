@@ -23,7 +23,7 @@ OPTION_HELP = {
     "archive": "pair lines from before the first month of calls",
     "broadband": "web requests from home lines",
     "calls": "call records, in yyyyMM folders",
-    "codes": "folder of areas.txt, segments.tsv and segments.csv",
+    "codes": "folder of the code lists that the settings name",
     "compact": "afterwards, rewrite the table as one part",
     "customers": "customer records, in one folder per source",
     "entries": "table written by list_entry_decode",
@@ -39,7 +39,7 @@ OPTION_HELP = {
     "score_only": "apply the model saved in the output instead of training",
     "source": "raw files of one table",
     "subjects": "request list, one JSON object per line",
-    "table": "the stored keyed table",
+    "table": "a table that an earlier job has stored",
     "value_column": "column of the table to answer with",
     "visits": "web requests from phones",
     "watch_list": "hardware addresses, one per line",

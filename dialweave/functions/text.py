@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 # What the probes write when they do not know the subscriber or login.
 UNKNOWN_USER = "none"
 
-LARGEST_COUNT = 999_999_999
+# What text outputs write for the characters that would break a line. The backslash must come first.
+_ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
 # The space and all control characters before it.
 _PADDING = "".join(chr(code) for code in range(0x21))
@@ -42,6 +43,27 @@ def parse_count(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("bigint"))
 
 
+def parse_sum(text: Column) -> Column:
+    """ASCII digits of any value that a bigint can hold; null for anything else."""
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
+
+
+def escaped(text: Column) -> Column:
+    """``text`` without tabs and line ends, in a form that ``unescaped`` undoes."""
+    for character, escape in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
+def unescaped(text: Column) -> Column:
+    def between_backslashes(piece: Column) -> Column:
+        for character, escape in _ESCAPES.items():
+            piece = F.replace(piece, F.lit(escape), F.lit(character))
+        return piece
+
+    return F.array_join(F.transform(F.split(text, re.escape(_ESCAPES["\\"])), between_backslashes), "\\")
+
+
 def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 

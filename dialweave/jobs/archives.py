@@ -7,36 +7,45 @@ from pyspark.sql import functions as F
 
 from dialweave.jobs.run import Run
 from dialweave.plans import archives as plan
+from dialweave.scratch import checkpoint
 from dialweave.sinks.folders import write_table
 from dialweave.sources.archives import list_entries
 
 
 def pair_table_merge(run: Run, pairs: str, output: str) -> None:
     """Merge pair tables of three or four columns into one, adding up counts and periods."""
-    merged = plan.merge_pairs(plan.valid_pairs(run.pairs(pairs)))
-    run.write(plan.as_pair_lines(merged), output, ["owner", "peer"])
+    merged = plan.merge_pairs(plan.valid_pairs(run.pairs(pairs, summed=True)))
+    run.pass_on(merged, output, ["owner", "peer"])
 
 
 def ranked_peer_lists(run: Run, pairs: str, output: str) -> None:
     """Turn each folder's pair lines into one ranked peer list per key."""
     rules = run.settings.lists
-    lines = run.pairs(pairs, rules.rank_by)
+    lines = run.pairs(pairs, rules.rank_by, summed=True)
     ranked = plan.peer_lists(lines, rules.optional_limit, rules.rank_by)
-    run.write(ranked.select("folder", "owner", "list_text"), output, ["owner"])
+    run.pass_on(ranked.select("folder", "owner", "list_text"), output, ["owner"])
     _note_dropped_keys(run, lines.where("complete"), "owner")
 
 
+def stored_graph_ranking(run: Run, table: str, output: str) -> None:
+    """Export the pair table of the monthly update as pair lines (pairs/) and as one ranked list per owner (lists/)."""
+    rules, pairs = run.settings.lists, checkpoint(plan.pair_table(run.spark, table).read())
+    run.pass_on(run.count(pairs, pairs=F.lit(True)), f"{output}/pairs", ["owner", "peer"])
+    lists = plan.owner_lists(pairs, rules.optional_limit, rules.rank_by)
+    run.pass_on(run.count(lists, listed_owners=F.lit(True)), f"{output}/lists", ["owner"])
+
+
 def inverted_peer_lists(run: Run, lists: str, output: str) -> None:
     """Invert each folder's lists, giving every member a ranked list of the keys that name it."""
     lines = run.lists(lists)
     inverted = plan.inverted_lists(lines, run.settings.lists.optional_limit)
-    run.write(inverted.select("folder", "member", "list_text"), output, ["member"])
+    run.pass_on(inverted.select("folder", "member", "list_text"), output, ["member"])
     _note_dropped_keys(run, list_entries(lines), "member")
 
 
 def list_degrees(run: Run, lists: str, output: str) -> None:
     """Write each list's owner and number of entries."""
-    run.write(plan.list_degrees(run.lists(lists)).select("owner", "entries"), output)
+    run.pass_on(plan.list_degrees(run.lists(lists)).select("owner", "entries"), output)
 
 
 def list_entry_decode(run: Run, lists: str, output: str) -> None:
@@ -46,7 +55,7 @@ def list_entry_decode(run: Run, lists: str, output: str) -> None:
 
 def list_entry_encode(run: Run, entries: str, output: str) -> None:
     """Convert a typed table of entries back into text lists."""
-    run.write(plan.encode_lists(run.spark.read.parquet(entries)).select("owner", "list_text"), output)
+    run.pass_on(plan.encode_lists(run.spark.read.parquet(entries)).select("owner", "list_text"), output)
 
 
 def _note_dropped_keys(run: Run, rows: DataFrame, key: str) -> None:

@@ -10,7 +10,8 @@ from dialweave.scratch import checkpoint
 from dialweave.sinks.folders import write_table
 from dialweave.sources.code_lists import area_codes, code_table
 from dialweave.sources.named import parse_named
-from dialweave.sources.text import read_lines
+from dialweave.sources.records import parse_customers
+from dialweave.sources.text import numbered, read_lines
 
 
 def crm_subject_numbers(run: Run, customers: str, subjects: str, output: str) -> None:
@@ -38,7 +39,10 @@ def named_field_counts(run: Run, records: str, output: str) -> None:
 
 def crm_pseudonymize(run: Run, customers: str, output: str) -> None:
     """Write a table of salted digests of the configured customer fields, and nothing in the clear."""
-    write_table(plan.pseudonymized(run.customers(customers, with_numbers=True), run.settings.pseudonyms), output)
+    records = parse_customers(run.lines(customers), run.settings.customers)
+    # Numbering stores its rows in the shared folder, so it comes after the digests.
+    digests = numbered(plan.pseudonymized(records, run.settings.pseudonyms))
+    write_table(run.complete(digests, "customer").drop("complete"), output)
 
 
 def identity_key_validation(run: Run, customers: str, codes: str, output: str) -> None:
@@ -55,3 +59,11 @@ def identity_key_validation(run: Run, customers: str, codes: str, output: str) -
 def code_list_load(run: Run, codes: str, output: str) -> None:
     """Load area codes and number segments into one clean table, divided by kind."""
     write_table(code_table(run.codes(codes)), output, ["kind"])
+
+
+def code_list_coverage(run: Run, codes: str, customers: str, output: str) -> None:
+    """Hold the code lists against the customer records (coverage/), and list the codes that they lack (unlisted/)."""
+    unlisted, unused = ~F.col("listed"), F.col("used_by") == 0
+    coverage = checkpoint(plan.code_coverage(run.codes(codes), run.customers(customers)))
+    run.write(run.count(coverage, unlisted_codes=unlisted, unused_codes=unused), f"{output}/coverage", ["code"])
+    run.write(coverage.where(unlisted).drop("listed"), f"{output}/unlisted", ["code"])

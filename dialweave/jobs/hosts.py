@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialweave import files
 from dialweave.jobs.run import Run
 from dialweave.operators.ordering import evenly_sorted
 from dialweave.plans import hosts as plan
 from dialweave.sinks.folders import write_table
+from dialweave.sinks.merged_files import merge_new_files
 from dialweave.sources.records import parse_broadband
 
 
@@ -43,12 +44,14 @@ def host_exposure_report(run: Run, visits: str, broadband: str, output: str) ->
 def approx_host_audience(run: Run, visits: str, output: str) -> None:
     """Add new visits to the monthly sketches (summaries/) and estimate each host's audience (audiences/).
 
-    Give it each file once. Only a repeat of the very same set of files is recognised and skipped.
+    Files that were added before are skipped, so the same growing folder can be given every month.
     """
+
+    def summaries(only_files: Column) -> DataFrame:
+        return plan.audience_summaries(run.visits(visits, "subscriber", "host", only_files=only_files))
+
     table = plan.summary_table(run.spark, f"{output}/summaries")
-    load = files.fingerprint(run.spark, visits)
-    if load not in table.loads():
-        table.merge(plan.audience_summaries(run.visits(visits, "subscriber", "host")), load, one_per_key=True)
+    run.note(new_files=merge_new_files(table, visits, summaries, one_per_key=True))
     run.write(plan.audiences(table.read()), f"{output}/audiences", ["host"])
 
 

@@ -4,55 +4,68 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from dialweave import files
 from dialweave.jobs.run import Run
+from dialweave.plans import cells
 from dialweave.plans import keyed as plan
 from dialweave.scratch import checkpoint
 from dialweave.sinks.folders import write_table
+from dialweave.sinks.merged_files import merge_new_files
 from dialweave.sources.key_lists import digest_requests, scan_requests, tagged_requests
 
 
 def keyed_table_upsert(run: Run, puts: str, output: str, compact: bool = False) -> None:
-    """Merge one load of writes into the keyed table, creating it if need be. The same files count only once.
+    """Merge one load of writes into the keyed table, creating it if need be. Each file counts only once.
 
     With compact, the whole table is then rewritten as one part, which makes full reads cheapest.
     """
-    table, load = plan.keyed_table(run.spark, output, run.settings.keys.ranges), files.fingerprint(run.spark, puts)
-    is_new = load not in table.loads()
-    if is_new:
-        table.merge(plan.as_versions(run.puts(puts)), load)
+    table = plan.keyed_table(run.spark, output, run.settings.keys.ranges)
+    new_files = merge_new_files(table, puts, lambda only_files: plan.as_versions(run.puts(puts, only_files)))
     if compact:
         table.compact()
-    run.note(merged=is_new, unused_parts=table.unused_parts())
+    run.note(merged=new_files > 0, new_files=new_files, unused_parts=table.unused_parts())
 
 
 def keyed_table_scan(run: Run, table: str, keys: str, output: str) -> None:
     """Write the key and value of every stored row whose key is in the list."""
-    run.write(plan.scan(scan_requests(run.lines(keys)), plan.keyed_table(run.spark, table).read), output, ["row_key"])
+    run.write(plan.scan(scan_requests(run.lines(keys)), plan.keyed_table(run.spark, table)), output, ["row_key"])
 
 
 def digest_lookup_all(run: Run, table: str, keys: str, output: str, value_column: str = "cell_value") -> None:
     """Answer every requested digest, in the requester's spelling, with an empty value for a miss."""
-    answers = plan.look_up(digest_requests(run.lines(keys)), plan.keyed_table(run.spark, table).read, value_column)
+    answers = plan.look_up(digest_requests(run.lines(keys)), plan.keyed_table(run.spark, table), value_column)
     counted = run.count(answers, hits=F.col("found"), misses=~F.col("found"))
     run.write(counted.select("requested", "cell_value"), output, ["requested"])
 
 
 def digest_lookup_hits(run: Run, table: str, keys: str, output: str, value_column: str = "cell_value") -> None:
     """Answer only the requested digests that are stored, in the requester's spelling."""
-    answers = plan.hits(digest_requests(run.lines(keys)), plan.keyed_table(run.spark, table).read, value_column)
+    answers = plan.hits(digest_requests(run.lines(keys)), plan.keyed_table(run.spark, table), value_column)
     run.write(run.count(answers, hits=F.lit(True)).select("requested", "cell_value"), output, ["requested"])
 
 
 def digest_lookup_split(run: Run, table: str, keys: str, hits_output: str, misses_output: str) -> None:
     """Look up tagged digests: hits go to one output with their value, misses to another with their tag."""
     is_hit = F.col("outcome") == plan.HIT
-    answers = plan.hits_and_misses(tagged_requests(run.lines(keys)), plan.keyed_table(run.spark, table).read)
+    answers = plan.hits_and_misses(tagged_requests(run.lines(keys)), plan.keyed_table(run.spark, table))
     answers = checkpoint(run.count(answers, hits=is_hit, misses=~is_hit))
     run.write(answers.where(is_hit).drop("outcome"), hits_output, ["lookup_key"])
     run.write(answers.where(~is_hit).drop("outcome"), misses_output, ["lookup_key"])
 
 
+def keyed_column_load(run: Run, customers: str, output: str) -> None:
+    """Merge new customer files into a keyed table of five columns. Cells that they do not write stay as they are."""
+    table = cells.cell_table(run.spark, output, run.settings.keys.ranges)
+    new_files = merge_new_files(table, customers, lambda new: cells.as_cells(run.customers(customers, only_files=new)))
+    run.note(new_files=new_files)
+
+
+def keyed_column_lookup(run: Run, table: str, keys: str, output: str, value_column: str = "number") -> None:
+    """Answer every requested identity key from one column of that table: name, age, number, flag or opened."""
+    answers = cells.look_up_cells(run.lines(keys).select("line"), cells.cell_table(run.spark, table), [value_column])
+    outcomes = {outcome: F.col("outcome") == outcome for outcome in (cells.HIT, cells.NO_CELL, cells.NO_ROW)}
+    run.write(run.count(answers, **outcomes).select("lookup_key", "cell_value"), output, ["lookup_key"])
+
+
 def salted_row_keys(run: Run, puts: str, output: str) -> None:
     """Give each write a salted key, and store the rows divided by bucket and in key order."""
     salted = checkpoint(plan.salted_keys(run.puts(puts), run.settings.keys.buckets))

@@ -9,7 +9,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dialweave.functions.text import file_name_of
 from dialweave.plans.calls import Periods
 from dialweave.settings import Settings
 from dialweave.sinks.folders import write_text
@@ -67,13 +66,13 @@ class Run:
                 report.update(recount.first().asDict())
         return report | self._figures
 
-    def lines(self, path: str, with_numbers: bool = False) -> DataFrame:
-        lines = read_lines(self.spark, path)
+    def lines(self, path: str, with_numbers: bool = False, only_files: Column | None = None) -> DataFrame:
+        lines = read_lines(self.spark, path, only_files=only_files)
         return numbered(lines) if with_numbers else lines
 
     def call_records(self, path: str, only_files: Column | None = None, kind: str = "call") -> DataFrame:
-        lines = read_lines(self.spark, path, only_files=only_files)
-        return self._complete(parse_calls(lines, self.settings.calls), kind)
+        lines = self.lines(path, only_files=only_files)
+        return self.complete(parse_calls(lines, self.settings.calls), kind)
 
     def call_periods(self, path: str) -> Periods:
         """The call records split at the latest month by folder names, so that each side reads only its own files."""
@@ -81,22 +80,25 @@ class Run:
         history = self.call_records(path, folder_month() < latest, "history_call")
         return Periods(history, self.call_records(path, folder_month() == latest, "recent_call"))
 
-    def visits(self, path: str, *required: str) -> DataFrame:
-        return self._complete(parse_visits(self.lines(path), self.settings.visits, required), "visit")
+    def visits(self, path: str, *required: str, only_files: Column | None = None) -> DataFrame:
+        lines = self.lines(path, only_files=only_files)
+        return self.complete(parse_visits(lines, self.settings.visits, required), "visit")
 
     def broadband(self, path: str) -> DataFrame:
-        return self._complete(parse_broadband(self.lines(path), self.settings.broadband), "broadband")
+        return self.complete(parse_broadband(self.lines(path), self.settings.broadband), "broadband")
 
-    def customers(self, path: str, with_numbers: bool = False) -> DataFrame:
-        return self._complete(parse_customers(self.lines(path, with_numbers), self.settings.customers), "customer")
+    def customers(self, path: str, with_numbers: bool = False, only_files: Column | None = None) -> DataFrame:
+        lines = self.lines(path, with_numbers, only_files)
+        return self.complete(parse_customers(lines, self.settings.customers), "customer")
 
-    def puts(self, path: str) -> DataFrame:
-        return self._complete(parse_puts(self.lines(path), self.settings.puts), "put")
+    def puts(self, path: str, only_files: Column | None = None) -> DataFrame:
+        lines = self.lines(path, only_files=only_files)
+        return self.complete(parse_puts(lines, self.settings.puts), "put")
 
-    def pairs(self, path: str, needed_count: str | None = None) -> DataFrame:
+    def pairs(self, path: str, needed_count: str | None = None, summed: bool = False) -> DataFrame:
         """Pair lines. One is bad if its ``needed_count``, or by default any count that it has, is unreadable."""
         bad = F.col(needed_count).isNull() if needed_count else ~F.col("valid")
-        return self.count(parse_pairs(self.lines(path)), pair_lines=F.lit(True), bad_pair_lines=bad)
+        return self.count(parse_pairs(self.lines(path), summed), pair_lines=F.lit(True), bad_pair_lines=bad)
 
     def lists(self, path: str, with_numbers: bool = False) -> DataFrame:
         return self.count(parse_lists(self.lines(path, with_numbers)), list_lines=F.lit(True))
@@ -106,13 +108,18 @@ class Run:
         return self.count(parsed, subject_lines=F.lit(True), broken_subject_lines=F.col("broken"))
 
     def codes(self, path: str) -> DataFrame:
-        lines = in_order_of_precedence(self.lines(path)).withColumn("file_name", file_name_of(F.col("file_path")))
-        return self.count(parse_codes(lines), code_lines=F.lit(True), unusable_code_lines=F.col("code").isNull())
+        listings = parse_codes(in_order_of_precedence(self.lines(path), self.settings.codes), self.settings.codes)
+        return self.count(listings, code_lines=F.lit(True), unusable_code_lines=F.col("code").isNull())
 
     def write(self, rows: DataFrame, path: str, key: Sequence[str] = (), keep_other_folders: bool = False) -> None:
         """Replace ``path`` with tab-separated text, spread by ``key`` over the configured number of files."""
         write_text(rows, path, key, self.settings.output.files, keep_other_folders)
 
-    def _complete(self, records: DataFrame, kind: str) -> DataFrame:
+    def pass_on(self, rows: DataFrame, path: str, key: Sequence[str] = ()) -> None:
+        """Like ``write`` for fields of pair and list lines, which need no escapes and must stay as they are."""
+        write_text(rows, path, key, self.settings.output.files, verbatim=True)
+
+    def complete(self, records: DataFrame, kind: str) -> DataFrame:
+        """The records that are wide enough, with all of them and the short ones counted."""
         conditions = {f"{kind}_lines": F.lit(True), f"short_{kind}_lines": ~F.col("complete")}
         return self.count(records, **conditions).where("complete")

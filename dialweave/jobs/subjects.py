@@ -7,11 +7,12 @@ import hashlib
 from pyspark.sql import functions as F
 
 from dialweave import files
+from dialweave.functions.text import folder_of
 from dialweave.jobs.run import Run
-from dialweave.plans import export, labels, similarity
+from dialweave.plans import erasure, export, labels, similarity
 from dialweave.plans import subjects as plan
-from dialweave.scratch import checkpoint
-from dialweave.sinks.folders import write_table
+from dialweave.scratch import checkpoint, measured_checkpoint
+from dialweave.sinks.folders import FOLDER, write_table
 from dialweave.sources.weights import read_weights
 
 
@@ -27,25 +28,25 @@ def subject_list_load(run: Run, subjects: str, output: str) -> None:
 
 def subject_list_history(run: Run, lists: str, subjects: str, output: str) -> None:
     """Pull every stored list of the subjects out of the archive."""
-    run.write(plan.stored_lists(run.lists(lists), run.requests(subjects)).select("subject", "peer_list"), output)
+    run.pass_on(plan.stored_lists(run.lists(lists), run.requests(subjects)).select("subject", "peer_list"), output)
 
 
 def subject_earliest_list(run: Run, lists: str, subjects: str, output: str) -> None:
     """Write each subject's list from the earliest numbered folder that has one, followed by that number."""
     earliest = plan.earliest_lists(run.lists(lists), run.requests(subjects))
-    run.write(earliest.select("subject", "peer_list", "period_no"), output, ["subject"])
+    run.pass_on(earliest.select("subject", "peer_list", "period_no"), output, ["subject"])
 
 
 def subject_contact_degrees(run: Run, lists: str, subjects: str, output: str) -> None:
     """List each subject's contacts with the number of contacts that each of them has."""
     degrees = plan.contact_degrees(run.lists(lists), run.requests(subjects), run.settings.lists.size_limit)
-    run.write(degrees.select("subject", "contact_degrees"), output, ["subject"])
+    run.pass_on(degrees.select("subject", "contact_degrees"), output, ["subject"])
 
 
 def subject_second_degree_lists(run: Run, lists: str, subjects: str, output: str) -> None:
     """Gather the stored lists of each subject's contacts into one list."""
     gathered = plan.second_degree_lists(run.lists(lists), run.requests(subjects), run.settings.lists.size_limit)
-    run.write(gathered.select("subject", "second_degree"), output, ["subject"])
+    run.pass_on(gathered.select("subject", "second_degree"), output, ["subject"])
 
 
 def similar_numbers_from_lists(run: Run, lists: str, subjects: str, weights: str, output: str) -> None:
@@ -57,7 +58,7 @@ def similar_numbers_from_lists(run: Run, lists: str, subjects: str, weights: str
         run.settings.lists.size_limit,
         run.settings.reports,
     )
-    run.write(rankings, output, ["subject"])
+    run.pass_on(rankings, output, ["subject"])
 
 
 def similar_subjects(run: Run, calls: str, subjects: str, weights: str, output: str) -> None:
@@ -72,6 +73,18 @@ def similar_subjects(run: Run, calls: str, subjects: str, weights: str, output:
     run.write(labels.caller_labels(best).select("label", "number"), output, ["label", "number"])
 
 
+def subject_archive_erasure(run: Run, pairs: str, lists: str, subjects: str, output: str) -> None:
+    """Write both archives without the listed numbers, to pairs/ and lists/, in their folders and their line order."""
+    numbers = erasure.numbers_to_erase(run.requests(subjects))
+    archives = [("pair", pairs, erasure.cleaned_pair_lines), ("list", lists, erasure.cleaned_list_lines)]
+    for kind, path, cleaned in archives:
+        lines = run.lines(path, with_numbers=True)
+        left, counts = measured_checkpoint(cleaned(lines, numbers), lines=F.count("*"), cut=F.sum("entries_cut"))
+        filed = left.withColumn(FOLDER, folder_of(F.col("file_path"))).orderBy(FOLDER, "line_id")
+        run.pass_on(filed.select(FOLDER, "line"), f"{output}/{kind}s")
+        run.note(**{f"erased_{kind}_lines": lines.count() - counts["lines"]}, entries_cut=counts["cut"] or 0)
+
+
 def case_label_export(
     run: Run, subjects: str, customers: str, visits: str, calls: str, weights: str, output: str
 ) -> None:

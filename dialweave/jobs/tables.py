@@ -17,6 +17,9 @@ from dialweave.sources.tables import SCHEMAS
 from dialweave.sources.text import numbered, read_lines
 from dialweave.sources.weights import read_weights
 
+# Many plans take only some months of calls, and can then skip the others' files.
+_DIVIDED_BY = {"call_records": ["folder_month"]}
+
 
 def table_import(run: Run, source: str, output: str) -> None:
     """Load raw files into the table that the output is named after, such as tables/call_records.parquet."""
@@ -24,7 +27,7 @@ def table_import(run: Run, source: str, output: str) -> None:
     if table not in SCHEMAS:
         raise ValueError(f"the output must be named after one of the tables: {', '.join(SCHEMAS)}")
     rows = _rows_of(run, table, source).select(*StructType.fromDDL(SCHEMAS[table]).names)
-    write_table(run.count(rows, imported_rows=F.lit(True)), output)
+    write_table(run.count(rows, imported_rows=F.lit(True)), output, _DIVIDED_BY.get(table, ()))
 
 
 def _rows_of(run: Run, table: str, source: str) -> DataFrame:
@@ -40,8 +43,7 @@ def _rows_of(run: Run, table: str, source: str) -> DataFrame:
         case "gateway_log":
             return parse_log_lines(numbered(read_lines(run.spark, source, "\n")), run.settings.logs)
         case "code_lines":
-            lines = numbered(in_order_of_precedence(run.lines(source)))
-            return lines.withColumn("file_name", file_name_of(F.col("file_path")))
+            return numbered(in_order_of_precedence(run.lines(source), run.settings.codes))
         case "request_lines":
             list_name = F.substring_index(file_name_of(F.col("file_path")), ".", 1)
             return run.lines(source, with_numbers=True).withColumn("list_name", list_name)

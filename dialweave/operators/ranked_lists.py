@@ -7,40 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialweave.functions.lists import ranked_list
+from dialweave.functions.lists import joined_in_order, ranked_list
 from dialweave.operators.groups import aggregate_small_groups, latest_per_key, without_large_groups
 from dialweave.operators.ordering import number_within
+from dialweave.operators.skew import hot_key_rows
 
-ENTRIES_PER_PAGE = 100_000
 
-
-def ranked_lists(pairs: DataFrame, key: str, member: str, count: str, limit: int) -> DataFrame:
+def ranked_lists(pairs: DataFrame, key: str, member: str, count: str, limit: int | None) -> DataFrame:
     """Each key of distinct ``pairs`` with ``members``, ``total`` and ``list_text``, unless it has over ``limit``."""
+    if limit is None:
+        return _lists_of_any_length(pairs, [key], member, count)
     return aggregate_small_groups(pairs, [key], limit, *_list_columns(member, count))
 
 
 def restated_lists(
-    rows: DataFrame,
-    keys: Sequence[str],
-    member: str,
-    count: str,
-    recency: Sequence[str],
-    limit: int | None,
-    entries_per_page: int = ENTRIES_PER_PAGE,
+    rows: DataFrame, keys: Sequence[str], member: str, count: str, recency: Sequence[str], limit: int | None
 ) -> DataFrame:
     """Like ``ranked_lists``, for raw rows in which a member can come again: its latest by ``recency`` holds.
 
-    Repeats and rows with a null count weigh on the limit but are not listed. Without a limit nothing is left
-    out, and a list too long for one row goes on in rank order on the next ``page``.
+    Repeats and rows with a null count weigh on the limit but are not listed.
     """
     if limit is not None:
         rows = without_large_groups(rows, keys, limit)
     latest = latest_per_key(rows.where(F.col(count).isNotNull()), [*keys, member], recency)
-    if limit is not None:
-        return latest.groupBy(*keys).agg(*_list_columns(member, count))
-    placed = number_within(latest.select(*keys, member, count), keys, [F.desc(count), member], "_place")
-    page = F.floor((F.col("_place") - 1) / entries_per_page).alias("page")
-    return placed.groupBy(*keys, page).agg(*_list_columns(member, count))
+    if limit is None:
+        return _lists_of_any_length(latest, keys, member, count)
+    return latest.groupBy(*keys).agg(*_list_columns(member, count))
+
+
+def _lists_of_any_length(pairs: DataFrame, keys: Sequence[str], member: str, count: str) -> DataFrame:
+    """A hot key's list is ranked and written in pages by many tasks, and only the finished texts meet in one.
+
+    A list is never cut. One beyond the two gigabytes that a Spark row can hold fails the job.
+    """
+    placed = number_within(pairs.select(*keys, member, count), keys, [F.desc(count), member], "_place")
+    page = F.floor((F.col("_place") - 1) / hot_key_rows(pairs.sparkSession)).alias("_page")
+    pages = placed.groupBy(*keys, page).agg(*_list_columns(member, count))
+    return pages.groupBy(*keys).agg(
+        F.sum("members").alias("members"),
+        F.sum("total").alias("total"),
+        joined_in_order(F.col("list_text"), F.col("_page")).alias("list_text"),
+    )
 
 
 def _list_columns(member: str, count: str) -> list[Column]:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialweave.functions.lists import entry_text, joined_in_order, split_entries
-from dialweave.functions.text import LARGEST_COUNT
-from dialweave.operators.ranked_lists import restated_lists
+from dialweave.operators.lookup import with_group_size
+from dialweave.operators.ordering import number_within
+from dialweave.operators.ranked_lists import ranked_lists, restated_lists
 from dialweave.plans.calls import monthly_pair_counts
 from dialweave.settings import SIZE_LIMIT
 from dialweave.sinks.stored_table import StoredTable
@@ -19,24 +20,21 @@ ARCHIVE_LOAD = "archive"
 
 
 def merge_pairs(pairs: DataFrame) -> DataFrame:
-    """``total`` and ``periods`` summed per ``owner`` and ``peer``; periods stay null if no row has any."""
-    return pairs.groupBy("owner", "peer").agg(F.sum("total").alias("total"), F.sum("periods").alias("periods"))
+    """``total`` and ``periods`` summed per ``owner`` and ``peer``; periods stay null if no row has any.
 
+    A sum beyond 64 bits fails the job, also in a session that would let it wrap around.
+    """
+    wraps = pairs.sparkSession.conf.get("spark.sql.ansi.enabled").lower() == "false"
+    exact_sum = _checked_sum if wraps else F.sum
+    return pairs.groupBy("owner", "peer").agg(*(exact_sum(name).alias(name) for name in ("total", "periods")))
 
-def valid_pairs(pair_lines: DataFrame) -> DataFrame:
-    return pair_lines.where("valid").select("owner", "peer", "total", "periods")
 
+def _checked_sum(name: str) -> Column:
+    return F.when(F.count(name) > 0, F.coalesce(F.try_sum(name), F.raise_error(f"overflow in a sum of {name}")))
 
-def as_pair_lines(pairs: DataFrame) -> DataFrame:
-    """Merged pairs in a form that a later merge can read: a total too large for one line takes several."""
-    full_lines = F.floor(F.greatest(F.col("total") - 1, F.lit(0)) / LARGEST_COUNT)
-    is_first = F.col("piece") == 0
-    return pairs.withColumn("piece", F.explode(F.sequence(F.lit(0), full_lines))).select(
-        "owner",
-        "peer",
-        F.when(is_first, F.col("total") - full_lines * LARGEST_COUNT).otherwise(LARGEST_COUNT).alias("total"),
-        F.when(is_first, F.col("periods")).alias("periods"),
-    )
+
+def valid_pairs(pair_lines: DataFrame) -> DataFrame:
+    return pair_lines.where("valid").select("owner", "peer", "total", "periods")
 
 
 def pair_table(spark: SparkSession, path: str) -> StoredTable:
@@ -58,6 +56,21 @@ def update_pair_table(table: StoredTable, archive: DataFrame, months: Mapping[in
     return merged
 
 
+def ranked_pairs(pairs: DataFrame) -> DataFrame:
+    """Merged pairs with their owner's number of ``peers``, and their ``calls_place`` and ``periods_place`` among those.
+
+    No owner is left out for its size. Pairs without periods come last.
+    """
+    sized = with_group_size(pairs, "owner", "peers")
+    by_calls = number_within(sized, ["owner"], [F.desc("total"), "peer"], "calls_place")
+    return number_within(by_calls, ["owner"], [F.desc_nulls_last("periods"), "peer"], "periods_place")
+
+
+def owner_lists(pairs: DataFrame, limit: int | None = SIZE_LIMIT, rank_by: str = "total") -> DataFrame:
+    """Each ``owner`` of merged pairs with its ranked ``list_text``. A pair without periods is listed with 0."""
+    return ranked_lists(pairs.fillna(0, rank_by), "owner", "peer", rank_by, limit).select("owner", "list_text")
+
+
 def peer_lists(pair_lines: DataFrame, limit: int | None = SIZE_LIMIT, rank_by: str = "total") -> DataFrame:
     """Each ``folder`` and ``owner`` with its ranked peers. A restated pair keeps its last count."""
     return restated_lists(pair_lines.where("complete"), ["owner", "folder"], "peer", rank_by, ["line_id"], limit)

@@ -12,7 +12,8 @@ from dialweave.operators.groups import top_per_key
 from dialweave.operators.lookup import Lookup
 from dialweave.plans.labels import customer_label
 from dialweave.scratch import measured_checkpoint
-from dialweave.settings import Pseudonyms, Reports
+from dialweave.settings import AREA, SEGMENT, Pseudonyms, Reports
+from dialweave.sources.code_lists import code_of
 from dialweave.sources.subjects import subject_identities
 
 VALID = "valid"
@@ -52,14 +53,14 @@ def record_counts(named: DataFrame, field: str) -> DataFrame:
 
 
 def pseudonymized(customers: DataFrame, pseudonyms: Pseudonyms) -> DataFrame:
-    """``line_id``, ``active`` and a ``<field>_<algorithm>`` column per digest. No clear field is passed on."""
+    """Each line's ``line_id``, ``complete``, ``active`` and ``<field>_<algorithm>`` digests, and no clear field."""
     salt = pseudonyms.required_salt()
     digests = [
         salted_digest(F.col(field), algorithm, salt).alias(f"{field}_{algorithm}")
         for field, algorithms in pseudonyms.columns.items()
         for algorithm in algorithms
     ]
-    return customers.where("complete").select("line_id", "active", *digests)
+    return customers.select("line_id", "complete", "active", *digests)
 
 
 def validated(customers: DataFrame, areas: DataFrame) -> DataFrame:
@@ -79,6 +80,16 @@ def validated(customers: DataFrame, areas: DataFrame) -> DataFrame:
     return placed.withColumn("status", status).drop("area", "listed")
 
 
+def code_coverage(listings: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each ``kind`` and ``code`` that is ``listed`` or used; ``used_by`` counts the distinct keys or numbers."""
+    fields = {AREA: F.col("identity"), SEGMENT: F.col("number")}
+    cells = (cell for kind, text in fields.items() for cell in (F.lit(kind), code_of(kind, text, may_go_on=True), text))
+    uses = customers.where("complete").select(F.stack(F.lit(len(fields)), *cells).alias("kind", "code", "text"))
+    used = uses.dropna().groupBy("kind", "code").agg(F.count_distinct("text").alias("used_by"))
+    listed = listings.select("kind", "code", F.lit(True).alias("listed")).dropna().distinct()
+    return listed.join(used, ["kind", "code"], "full").fillna({"listed": False, "used_by": 0})
+
+
 def owners(customers: DataFrame) -> DataFrame:
     """Each ``number`` with its ``owner``: the last full-length identity key recorded for it, in upper case."""
     claims = customers.dropna(subset="number").select("number", "line_id", F.upper("identity").alias("owner"))

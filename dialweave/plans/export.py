@@ -51,8 +51,8 @@ STAGES = {
 def export_labels(inputs: CaseInputs, work: str, output: str, settings: Settings = Settings()) -> DataFrame:
     """Run the stages not yet complete in ``work``, deliver their labels to ``output``, and return them.
 
-    ``work`` belongs to one set of inputs and settings. The delivery is ``label<TAB>number`` lines, sorted
-    across its part files so that each request's labels stand together; ``output.files = 1`` makes it one file.
+    ``work`` belongs to one set of inputs and settings. The delivery is ``label<TAB>number`` lines in one
+    file, sorted so that each request's labels stand together. ``output.files`` spreads it over several, in order.
     """
     spark = inputs.requests.sparkSession
     for name, stage in STAGES.items():
@@ -60,7 +60,6 @@ def export_labels(inputs: CaseInputs, work: str, output: str, settings: Settings
             write_table(stage(inputs, settings), f"{work}/{name}")
     found = spark.read.schema(labels.LABEL_SCHEMA).parquet(*(f"{work}/{name}" for name in STAGES)).distinct()
     order = ["request_id", "code", "label_no", "number"]
-    file_count = [settings.output.files] if settings.output.files else []
-    in_order = found.repartitionByRange(*file_count, *order).sortWithinPartitions(*order)
+    in_order = found.repartitionByRange(settings.output.files or 1, *order).sortWithinPartitions(*order)
     write_text(in_order.select("label", "number"), output)
     return found

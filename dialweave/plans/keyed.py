@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,13 +15,6 @@ from dialweave.sinks.stored_table import StoredTable
 
 HIT, MISS = "hit", "miss"
 
-_MOST_KEYS_IN_A_FILTER = 100
-# Spark hands a longer IN list to Parquet only as its smallest and greatest value.
-_KEYS_PER_TEST = 10
-
-# Gives the table's current rows, narrowed by a filter on ``row_key``: ``StoredTable.read`` or ``reader_of``.
-KeyedReader = Callable[[Callable[[DataFrame], DataFrame]], DataFrame]
-
 
 def as_versions(puts: DataFrame) -> DataFrame:
     """Writes in the shape of the table's rows, each standing for one of the key's ``puts``."""
@@ -39,8 +29,8 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def keyed_table(spark: SparkSession, path: str, ranges: int | None = KeySpread.ranges) -> StoredTable:
-    """The stored table, written in at least ``ranges`` key ranges. None skips that sort, for small batches."""
+def keyed_table(spark: SparkSession, path: str, ranges: int = KeySpread.ranges) -> StoredTable:
+    """The stored table, written in at least ``ranges`` key ranges."""
     return StoredTable(spark, path, ["row_key"], newest_versions, ranges)
 
 
@@ -53,38 +43,33 @@ def load_in_steps(table: StoredTable, puts: DataFrame, steps: int) -> None:
         table.merge(as_versions(load), f"puts {start} to {end - 1}")
 
 
-def reader_of(puts: DataFrame) -> KeyedReader:
-    """Read the table that a log of writes amounts to, without storing it."""
-    return lambda select_keys: newest_versions(select_keys(as_versions(puts)))
-
-
-def look_up(requests: DataFrame, read: KeyedReader, value_column: str = "cell_value") -> DataFrame:
+def look_up(requests: DataFrame, table: StoredTable, value_column: str = "cell_value") -> DataFrame:
     """Each request, one per ``lookup_key``, with ``found`` and the ``cell_value``: empty for null or a miss."""
     wanted = Lookup(requests, "lookup_key")
-    stored = _stored_values(wanted, read, value_column).withColumn("found", F.lit(True))
+    stored = _stored_values(wanted, table, value_column).withColumn("found", F.lit(True))
     answered = wanted.table.join(stored, "lookup_key", "left").fillna({"found": False, "cell_value": ""})
     return answered.select(*requests.columns, "found", "cell_value")
 
 
-def hits(requests: DataFrame, read: KeyedReader, value_column: str = "cell_value") -> DataFrame:
+def hits(requests: DataFrame, table: StoredTable, value_column: str = "cell_value") -> DataFrame:
     """The requests whose key is stored, with the ``cell_value``."""
     wanted = Lookup(requests, "lookup_key")
-    return wanted.table.join(_stored_values(wanted, read, value_column), "lookup_key")
+    return wanted.table.join(_stored_values(wanted, table, value_column), "lookup_key")
 
 
-def hits_and_misses(requests: DataFrame, read: KeyedReader) -> DataFrame:
+def hits_and_misses(requests: DataFrame, table: StoredTable) -> DataFrame:
     """Each tagged request's ``outcome`` and ``payload``: the value for a hit, the tag for a miss."""
     found = F.col("found")
-    return look_up(requests, read).select(
+    return look_up(requests, table).select(
         "lookup_key",
         F.when(found, HIT).otherwise(MISS).alias("outcome"),
         F.when(found, F.col("cell_value")).otherwise(F.col("tag")).alias("payload"),
     )
 
 
-def scan(requests: DataFrame, read: KeyedReader) -> DataFrame:
+def scan(requests: DataFrame, table: StoredTable) -> DataFrame:
     """``row_key`` and ``cell_value`` of the stored rows whose key is requested."""
-    return _stored_values(Lookup(requests, "lookup_key"), read, "cell_value").withColumnRenamed("lookup_key", "row_key")
+    return _stored_values(Lookup(requests, "lookup_key"), table, "cell_value").toDF("row_key", "cell_value")
 
 
 def range_balance(puts: DataFrame, ranges: int = KeySpread.ranges) -> DataFrame:
@@ -117,17 +102,6 @@ def salted_keys(puts: DataFrame, buckets: int = KeySpread.buckets) -> DataFrame:
     )
 
 
-def _stored_values(wanted: Lookup, read: KeyedReader, value_column: str) -> DataFrame:
-    """Rows are narrowed to the wanted keys as they are scanned, before any versions are compared."""
-    current = read(lambda rows: _only_wanted(rows, wanted))
+def _stored_values(wanted: Lookup, table: StoredTable, value_column: str) -> DataFrame:
     value = F.coalesce(F.col(value_column).cast("string"), F.lit(""))
-    return current.select(F.col("row_key").alias("lookup_key"), value.alias("cell_value"))
-
-
-def _only_wanted(rows: DataFrame, wanted: Lookup) -> DataFrame:
-    """A long key list is joined. A short one becomes a scan filter, so that only its key ranges are read."""
-    if not wanted.is_small or wanted.row_count > _MOST_KEYS_IN_A_FILTER:
-        return wanted.matching(rows, "row_key")
-    keys = [row.lookup_key for row in wanted.table.collect()]
-    tests = (F.col("row_key").isin(keys[at : at + _KEYS_PER_TEST]) for at in range(0, len(keys), _KEYS_PER_TEST))
-    return rows.where(reduce(or_, tests, F.lit(False)))
+    return table.read_keys(wanted).select(F.col("row_key").alias("lookup_key"), value.alias("cell_value"))

@@ -14,12 +14,12 @@ from dialweave.sources.tables import Tables
 
 def pair_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     """All monthly pair tables as one, with counts and periods added up."""
-    return plan.merge_pairs(plan.valid_pairs(Tables(spark, folder).pairs()))
+    return plan.merge_pairs(plan.valid_pairs(Tables(spark, folder).pairs(summed=True)))
 
 
 def ranked_peer_lists(spark: SparkSession, folder: str) -> DataFrame:
     """One ranked peer list per folder and owner, except for owners with too many lines."""
-    lists = plan.peer_lists(Tables(spark, folder).pairs())
+    lists = plan.peer_lists(Tables(spark, folder).pairs(summed=True))
     return lists.select("folder", "owner", F.col("members").alias("peers"), F.col("list_text").alias("peer_list"))
 
 

@@ -12,6 +12,7 @@ from dialweave.plans import archives
 from dialweave.plans import calls as plan
 from dialweave.queries.salt import session_salt
 from dialweave.scratch import new_folder
+from dialweave.sinks.stored_table import StoredTable
 from dialweave.sources.code_lists import segment_cities
 from dialweave.sources.tables import Tables
 
@@ -29,12 +30,12 @@ def contact_graph_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_graph_monthly_update(spark: SparkSession, folder: str) -> DataFrame:
     """A new stored pair table after the archived call pairs, and then each month of calls, were merged into it."""
-    tables = Tables(spark, folder)
-    records = tables.call_records()
-    months = {month: records.where(F.col("folder_month") == month) for month in plan.folder_months(records)}
-    table = archives.pair_table(spark, new_folder(spark, "pair-table"))
-    archives.update_pair_table(table, tables.pairs("pairs/calls/"), months)
-    return table.read().withColumnRenamed("total", "calls")
+    return _updated_pair_table(spark, folder).read().withColumnRenamed("total", "calls")
+
+
+def stored_graph_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of that stored table, with its place among its owner's peers by calls and by periods."""
+    return archives.ranked_pairs(_updated_pair_table(spark, folder).read()).withColumnRenamed("total", "calls")
 
 
 def call_reject_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +63,12 @@ def pseudonymized_graph_export(spark: SparkSession, folder: str) -> DataFrame:
     """The call graph for outside analysis, with salted digests in place of numbers."""
     records = Tables(spark, folder).call_records()
     return plan.pseudonymized_graph(records, plan.folder_months(records), session_salt(spark))
+
+
+def _updated_pair_table(spark: SparkSession, folder: str) -> StoredTable:
+    tables = Tables(spark, folder)
+    records = tables.call_records()
+    months = {month: records.where(F.col("folder_month") == month) for month in plan.folder_months(records)}
+    table = archives.pair_table(spark, new_folder(spark, "pair-table"))
+    archives.update_pair_table(table, tables.pairs("pairs/calls/"), months)
+    return table

@@ -36,7 +36,8 @@ def named_field_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def crm_pseudonymize(spark: SparkSession, folder: str) -> DataFrame:
     """The customer records with salted digests in place of numbers and identity keys."""
-    return plan.pseudonymized(Tables(spark, folder).customers(), Pseudonyms(session_salt(spark)))
+    digests = plan.pseudonymized(Tables(spark, folder).customers(), Pseudonyms(session_salt(spark)))
+    return digests.where("complete").drop("complete")
 
 
 def identity_key_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +49,9 @@ def identity_key_validation(spark: SparkSession, folder: str) -> DataFrame:
 def code_list_load(spark: SparkSession, folder: str) -> DataFrame:
     """Area codes and number segments as one clean lookup table."""
     return code_table(Tables(spark, folder).codes())
+
+
+def code_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which area codes and number segments are listed but unused, and which are in use but unlisted."""
+    tables = Tables(spark, folder)
+    return plan.code_coverage(tables.codes(), tables.customers())

@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialweave.operators.key_ranges import exact_split_keys, sampled_split_keys
+from dialweave.plans import cells
 from dialweave.plans import keyed as plan
 from dialweave.scratch import new_folder
 from dialweave.settings import KeySpread
+from dialweave.sinks.stored_table import StoredTable
 from dialweave.sources.key_lists import digest_requests, scan_requests, tagged_requests
 from dialweave.sources.tables import Tables
 
@@ -25,25 +27,32 @@ def keyed_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def keyed_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The rows whose key is in a long list."""
     tables = Tables(spark, folder)
-    return plan.scan(scan_requests(tables.key_list("scan")), plan.reader_of(tables.puts()))
+    return plan.scan(scan_requests(tables.key_list("scan")), _stored_puts(tables))
 
 
 def digest_lookup_all(spark: SparkSession, folder: str) -> DataFrame:
     """An answer for every requested digest, with an empty value for a miss."""
     tables = Tables(spark, folder)
-    return plan.look_up(digest_requests(tables.key_list("digests")), plan.reader_of(tables.puts()))
+    return plan.look_up(digest_requests(tables.key_list("digests")), _stored_puts(tables))
 
 
 def digest_lookup_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The requested digests that are stored, in the requester's spelling."""
     tables = Tables(spark, folder)
-    return plan.hits(digest_requests(tables.key_list("digests")), plan.reader_of(tables.puts()))
+    return plan.hits(digest_requests(tables.key_list("digests")), _stored_puts(tables))
 
 
 def digest_lookup_split(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged digests split into hits, with their value, and misses, with their tag."""
     tables = Tables(spark, folder)
-    return plan.hits_and_misses(tagged_requests(tables.key_list("tagged")), plan.reader_of(tables.puts()))
+    return plan.hits_and_misses(tagged_requests(tables.key_list("tagged")), _stored_puts(tables))
+
+
+def keyed_column_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each requested identity's age and opening day, from a new stored table of the customers' newest cells."""
+    tables, table = Tables(spark, folder), cells.cell_table(spark, new_folder(spark, "cell-table"))
+    table.merge(cells.as_cells(tables.customers()), "customers")
+    return cells.look_up_cells(tables.requests().select("sfz"), table, ["age", "opened"])
 
 
 def key_range_splits(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +73,10 @@ def key_range_balance(spark: SparkSession, folder: str) -> DataFrame:
 def salted_row_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every write with a salted key that spreads consecutive ids over twenty buckets."""
     return plan.salted_keys(Tables(spark, folder).puts())
+
+
+def _stored_puts(tables: Tables) -> StoredTable:
+    """A new stored table of all writes. A site loads that once, and runs the lookup jobs against it."""
+    table = plan.keyed_table(tables.spark, new_folder(tables.spark, "keyed-table"))
+    table.merge(plan.as_versions(tables.puts()), "all puts")
+    return table

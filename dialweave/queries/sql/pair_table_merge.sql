@@ -1,5 +1,5 @@
--- uses: pairs
+-- uses: summed_pairs
 SELECT owner, peer, sum(total)::BIGINT AS total, sum(periods)::BIGINT AS periods
-FROM pairs
+FROM summed_pairs
 WHERE is_valid
 GROUP BY owner, peer

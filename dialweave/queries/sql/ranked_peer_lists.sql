@@ -1,5 +1,5 @@
--- uses: pairs
-WITH within_limit AS (SELECT * FROM pairs QUALIFY count(*) OVER (PARTITION BY folder, owner) <= 100),
+-- uses: summed_pairs
+WITH within_limit AS (SELECT * FROM summed_pairs QUALIFY count(*) OVER (PARTITION BY folder, owner) <= 100),
 latest AS (
     SELECT folder, owner, peer, arg_max(total, line_id) AS total
     FROM within_limit

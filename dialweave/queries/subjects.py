@@ -6,8 +6,9 @@ The jobs of the same names in ``dialweave.jobs.subjects`` run these plans from c
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dialweave.plans import export, similarity
+from dialweave.plans import erasure, export, similarity
 from dialweave.plans import subjects as plan
 from dialweave.plans.calls import history_and_recent
 from dialweave.scratch import checkpoint, new_folder
@@ -73,6 +74,15 @@ def subject_hop_distance(spark: SparkSession, folder: str) -> DataFrame:
     return plan.hop_distances(tables.call_records(), tables.requests())
 
 
+def subject_archive_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of the pair and list archives once the listed numbers are erased, also from others' lists."""
+    tables = Tables(spark, folder)
+    numbers = erasure.numbers_to_erase(tables.requests())
+    pairs = erasure.cleaned_pair_lines(tables.read("pair_lines"), numbers).select(F.lit("pairs").alias("archive"), "*")
+    lists = erasure.cleaned_list_lines(tables.read("list_lines"), numbers).select(F.lit("lists").alias("archive"), "*")
+    return pairs.unionByName(lists)
+
+
 def case_label_export(spark: SparkSession, folder: str) -> DataFrame:
     """The labels of all three methods: customer numbers (code 10), shared accounts (20), similar callers (3)."""
     tables, work = Tables(spark, folder), new_folder(spark, "labels")

@@ -18,6 +18,8 @@ MIN_OVERLAP = 3
 LAST_FIELD = -1
 
 DECODE_POLICIES = ("quarantine", "fail", "replace", "ignore")
+AREA, SEGMENT = "area", "segment"
+CLEANING_STEPS = ("unquote", "trim", "prefix")
 
 
 def _require(condition: bool, problem: str) -> None:
@@ -95,7 +97,7 @@ class AccountRule:
 
 @dataclass(frozen=True)
 class ListRules:
-    """The size limit of lists, whether the two list builders apply it, and the field that ranks peers."""
+    """The size limit of lists, whether the list builders apply it, and the field that ranks peers."""
 
     size_limit: int = SIZE_LIMIT
     limited: bool = True
@@ -130,6 +132,44 @@ class NamedFiles:
     max_line_length: int | None = None
 
 
+@dataclass(frozen=True)
+class CodeList:
+    """The format of one list of area codes or number segments. Without a ``separator``, a line is one column.
+
+    ``cleaning`` may remove all double quotes (unquote), spaces and tabs around the code (trim), and whatever follows
+    the code's digits (prefix).
+    """
+
+    kind: str
+    separator: str | None = None
+    column: int = 1
+    city_column: int | None = None
+    cleaning: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        _require(self.kind in (AREA, SEGMENT), f"the kind of a code list must be {AREA!r} or {SEGMENT!r}")
+        _require(self.column >= 1 or self.column == LAST_FIELD, "the column of a code list must be 1 or more, or -1")
+        _require(set(self.cleaning) <= set(CLEANING_STEPS), f"a code list's cleaning must be among {CLEANING_STEPS}")
+
+
+@dataclass(frozen=True)
+class CodeFiles:
+    """The code lists by file name. Where they disagree on a segment's city, the later list holds."""
+
+    lists: Mapping[str, CodeList] = field(
+        default_factory=lambda: {
+            "areas.txt": CodeList(AREA, cleaning=("trim", "prefix")),
+            "segments.tsv": CodeList(SEGMENT, "\t", column=2, city_column=1),
+            "segments.csv": CodeList(SEGMENT, ",", column=2, city_column=1, cleaning=("unquote",)),
+        }
+    )
+
+    def __post_init__(self) -> None:
+        _require(bool(self.lists), "codes.lists must name at least one file")
+        typed = {name: one if isinstance(one, CodeList) else CodeList(**one) for name, one in self.lists.items()}
+        object.__setattr__(self, "lists", typed)
+
+
 @dataclass(frozen=True)
 class Pseudonyms:
     """The salt, and the digest algorithms wanted for each customer field. The salt has no default."""
@@ -213,6 +253,7 @@ class Settings:
     lists: ListRules = ListRules()
     reports: Reports = Reports()
     named_files: NamedFiles = NamedFiles()
+    codes: CodeFiles = CodeFiles()
     pseudonyms: Pseudonyms = Pseudonyms()
     keys: KeySpread = KeySpread()
     output: Output = Output()

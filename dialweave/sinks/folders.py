@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialweave import files
+from dialweave.functions.text import escaped
 
 FOLDER = "folder"
 
-_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
-
 
 def write_text(
     rows: DataFrame,
@@ -27,17 +26,22 @@ def write_text(
     key: Sequence[str] = (),
     file_count: int | None = None,
     keep_other_folders: bool = False,
+    verbatim: bool = False,
 ) -> None:
     """Replace ``path`` with one tab-separated line per row. Null is written as nothing.
 
     Given ``key`` and ``file_count``, equal keys share one of that many files; otherwise the rows' order is kept.
     A column named ``folder`` is not written but divides the output into subfolders. With ``keep_other_folders``
     only the subfolders that receive rows are replaced.
+
+    Texts are ``escaped``, because a decoded value can hold tabs and line ends. Fields that were cut from tab-separated
+    lines cannot, and are written ``verbatim`` so that the next job reads them exactly as they were.
     """
     if key and file_count:
         rows = rows.repartition(file_count, *key)
     folders = [FOLDER] if FOLDER in rows.columns else []
-    line = F.concat_ws("\t", *(_as_field(name, kind) for name, kind in rows.dtypes if name != FOLDER))
+    fields = (_as_field(name, kind == "string" and not verbatim) for name, kind in rows.dtypes if name != FOLDER)
+    line = F.concat_ws("\t", *fields)
     _replace(rows.select(line.alias("line"), *folders), path, "text", folders, keep_other_folders)
 
 
@@ -76,10 +80,6 @@ def _swap(spark: SparkSession, path: str, new: str, old: str) -> None:
     files.move(spark, new, path)
 
 
-def _as_field(name: str, kind: str) -> Column:
-    """The value as text. Tabs and line ends, which decoded URLs can hold, are escaped to keep lines whole."""
+def _as_field(name: str, needs_escapes: bool) -> Column:
     text = F.coalesce(F.col(name).cast("string"), F.lit(""))
-    if kind == "string":
-        for character, escape in _ESCAPES.items():
-            text = F.replace(text, F.lit(character), F.lit(escape))
-    return text
+    return escaped(text) if needs_escapes else text

@@ -15,7 +15,8 @@ Model = TypeVar("Model")
 
 
 def save_model(spark: SparkSession, model: Any, path: str) -> None:
-    write_text(spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(model))).alias("model")), path)
+    line = F.lit(json.dumps(asdict(model))).alias("model")
+    write_text(spark.range(1, numPartitions=1).select(line), path, verbatim=True)
 
 
 def load_model(spark: SparkSession, kind: type[Model], path: str) -> Model:

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialweave import files
+from dialweave.operators.key_ranges import ranges_with_keys, rows_with_keys
+from dialweave.operators.lookup import Lookup
 from dialweave.session import shuffle_partitions
 
 # This many parts of equal standing are rewritten as one.
@@ -23,12 +27,16 @@ _PARTS_PER_FOLD = 8
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. ``parts`` maps folders, oldest first, to the number of loads in each."""
+    """One version of a table. ``parts`` maps folders, oldest first, to the number of loads in each.
+
+    ``ranges`` has, for each part that is divided by key, the first and the last key in each of its files.
+    """
 
     version: int = 0
     schema: dict | None = None
     parts: dict[str, int] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
+    ranges: dict[str, dict[str, list]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -58,10 +66,13 @@ class StoredTable:
         if not self._manifest().version:
             self._publish(Manifest(1, self.combine(like).schema.jsonValue()))
 
-    def merge(self, rows: DataFrame, load: str, sequence: int = 0, one_per_key: bool = False) -> bool:
+    def merge(
+        self, rows: DataFrame, load: str, sequence: int = 0, one_per_key: bool = False, divided: bool = True
+    ) -> bool:
         """Merge ``rows`` unless this ``load`` and ``sequence`` are in already; tell whether they were new.
 
-        If the rows are ``one_per_key`` already, saying so spares a shuffle.
+        If the rows are ``one_per_key`` already, saying so spares a shuffle. A small load need not be ``divided`` into
+        key ranges; that is made up for when it is folded.
         """
         before = self._manifest()
         latest = before.loads.get(load, -1)
@@ -69,30 +80,33 @@ class StoredTable:
             raise ValueError(f"{self.path} already holds batch {latest} of {load!r} and cannot take {sequence}")
         if sequence == latest:
             return False
-        folded = _due_for_folding(before.parts)
-        if folded:
-            rows = rows.unionByName(self._scan(before, folded))
-        if folded or not one_per_key:
-            rows = self.combine(rows)
-        self._add_part(replace(before, loads=before.loads | {load: sequence}), rows, folded, new_loads=1)
+        loaded = replace(before, loads=before.loads | {load: sequence})
+        after = self._add_part(loaded, rows if one_per_key else self.combine(rows), [], divided)
+        while due := _due_for_folding(after.parts):
+            after = self._fold(after, due)
         return True
 
     def compact(self) -> None:
         """Rewrite the table as one part, so that reading it takes no combining."""
         before = self._manifest()
-        parts = list(before.parts)
-        if len(parts) > 1:
-            self._add_part(before, self.combine(self._scan(before, parts)), parts, new_loads=0)
+        if len(before.parts) > 1:
+            self._fold(before, list(before.parts))
 
-    def read(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``select_keys`` narrows them by key before any parts are combined."""
-        manifest = self._manifest()
-        if not manifest.version:
-            raise FileNotFoundError(f"no stored table at {self.path}")
-        rows = self._scan(manifest, list(manifest.parts))
-        if select_keys:
-            rows = select_keys(rows)
-        return self.combine(rows) if len(manifest.parts) > 1 else rows
+    def read(self) -> DataFrame:
+        """The current rows."""
+        manifest = self._existing_manifest()
+        return self._combined(manifest, self._scan(manifest, list(manifest.parts)))
+
+    def read_keys(self, wanted: Lookup) -> DataFrame:
+        """The current rows whose first key column is ``wanted``, picked before any parts are combined.
+
+        However many keys there are, only the files whose range holds one of them are opened.
+        """
+        manifest = self._existing_manifest()
+        ranges = {f"{part}/{name}": ends for part, own in manifest.ranges.items() for name, ends in own.items()}
+        undivided = [part for part in manifest.parts if part not in manifest.ranges]
+        rows = self._scan(manifest, undivided + ranges_with_keys(ranges, wanted))
+        return self._combined(manifest, rows_with_keys(rows, self.key[0], wanted))
 
     def unused_parts(self) -> list[str]:
         """Part folders that the current version does not need. Readers of older versions still may."""
@@ -100,15 +114,31 @@ class StoredTable:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("part-") and name not in in_use]
 
-    def _add_part(self, before: Manifest, rows: DataFrame, superseded: Sequence[str], new_loads: int) -> None:
-        kept = {name: loads for name, loads in before.parts.items() if name not in superseded}
-        if self.key_ranges:
-            ranges = [] if kept else [max(self.key_ranges, shuffle_partitions(self.spark))]
-            rows = rows.repartitionByRange(*ranges, *self.key).sortWithinPartitions(*self.key)
+    def _fold(self, before: Manifest, parts: Sequence[str]) -> Manifest:
+        return self._add_part(before, self.combine(self._scan(before, parts)), parts, divided=True)
+
+    def _add_part(self, before: Manifest, rows: DataFrame, superseded: Sequence[str], divided: bool) -> Manifest:
+        """Publish ``rows`` as a part, which stands for the ``superseded`` parts or else for one new load."""
+        parts = {name: loads for name, loads in before.parts.items() if name not in superseded}
+        ranges = {name: own for name, own in before.ranges.items() if name in parts}
         part = f"part-{before.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{part}")
-        parts = kept | {part: new_loads + sum(before.parts[name] for name in superseded)}
-        self._publish(Manifest(before.version + 1, rows.schema.jsonValue(), parts, before.loads))
+        if self.key_ranges and divided:
+            ranges[part] = self._write_in_ranges(rows, f"{self.path}/{part}", is_whole_table=not parts)
+        else:
+            rows.write.parquet(f"{self.path}/{part}")
+        parts[part] = sum(before.parts[name] for name in superseded) or 1
+        after = Manifest(before.version + 1, rows.schema.jsonValue(), parts, before.loads, ranges)
+        self._publish(after)
+        return after
+
+    def _write_in_ranges(self, rows: DataFrame, folder: str, is_whole_table: bool) -> dict[str, list]:
+        count = [max(self.key_ranges, shuffle_partitions(self.spark))] if is_whole_table else []
+        rows.repartitionByRange(*count, *self.key).sortWithinPartitions(*self.key).write.parquet(folder)
+        written = self.spark.read.schema(rows.schema).parquet(folder).groupBy("_metadata.file_name")
+        return {name: ends for name, *ends in written.agg(F.min(self.key[0]), F.max(self.key[0])).collect()}
+
+    def _combined(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
+        return self.combine(rows) if len(manifest.parts) > 1 else rows
 
     def _scan(self, manifest: Manifest, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
@@ -120,6 +150,12 @@ class StoredTable:
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:08d}.json"
 
+    def _existing_manifest(self) -> Manifest:
+        manifest = self._manifest()
+        if not manifest.version:
+            raise FileNotFoundError(f"no stored table at {self.path}")
+        return manifest
+
     def _manifest(self) -> Manifest:
         """The newest manifest. Versions have no gaps, so a few probes find it without a listing."""
         version, stride = 0, 1
@@ -134,9 +170,6 @@ class StoredTable:
 
 
 def _due_for_folding(parts: dict[str, int]) -> list[str]:
-    """The parts that one more load sweeps up, in the way that a counter carries."""
-    due, loads = [], 1
-    while len(peers := [name for name, held in parts.items() if held == loads]) >= _PARTS_PER_FOLD - 1:
-        due += peers
-        loads *= len(peers) + 1
-    return due
+    """The smallest parts of which enough have gathered, so that folding carries upwards as in a counter."""
+    crowded = [loads for loads, count in Counter(parts.values()).items() if count >= _PARTS_PER_FOLD]
+    return [name for name, loads in parts.items() if loads == min(crowded, default=0)]

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialweave.functions.lists import entry_count_text, entry_member, split_entries
-from dialweave.functions.text import field_at, folder_of, parent_name_of, parse_count, split_fields
+from dialweave.functions.text import field_at, folder_of, parent_name_of, parse_count, parse_sum, split_fields
 from dialweave.operators.columns import computed_once
 
 
-def parse_pairs(lines: DataFrame) -> DataFrame:
+def parse_pairs(lines: DataFrame, summed: bool = False) -> DataFrame:
     """Tab-separated ``owner``, ``peer``, ``total`` and optional ``periods``. An unreadable count is null.
 
-    ``complete`` lines have at least three fields; in ``valid`` ones every count present is readable too.
+    ``complete`` lines have at least three fields; in ``valid`` ones every count present is readable too. A feed's
+    counts have nine digits at most, but ``summed`` lines may come from a merge and so hold any 64-bit figure.
     """
+    figure = parse_sum if summed else parse_count
     owner, peer, total, periods = (field_at(F.col("fields"), position) for position in range(1, 5))
     split = computed_once(lines, fields=split_fields(F.col("line")))
-    return computed_once(split, total=parse_count(total), periods=parse_count(periods)).select(
+    return computed_once(split, total=figure(total), periods=figure(periods)).select(
         "line_id",
         folder_of(F.col("file_path")).alias("folder"),
         owner.alias("owner"),

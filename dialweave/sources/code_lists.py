@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,54 +10,37 @@ from dialweave.functions.phones import SEGMENT_LENGTH
 from dialweave.functions.text import field_at, file_name_of
 from dialweave.operators.columns import computed_once
 from dialweave.operators.ordering import BLOCK
+from dialweave.settings import AREA, SEGMENT, CodeFiles, CodeList
 
-AREA, SEGMENT = "area", "segment"
-
-
-def _listing(kind: str, code: Column, digits: int, city: Column) -> Column:
-    usable = code.rlike(rf"\A[0-9]{{{digits}}}\z")
-    return F.when(usable, F.struct(F.lit(kind).alias("kind"), code.alias("code"), city.alias("city")))
-
-
-def plain_area(line: Column) -> Column:
-    """An area code, maybe padded, maybe with more digits after it."""
-    code = F.substring(F.btrim(line, F.lit(" \t")), 1, AREA_LENGTH)
-    return _listing(AREA, code, AREA_LENGTH, F.lit(None).cast("string"))
-
-
-def tabbed_segment(line: Column) -> Column:
-    """City, tab, segment."""
-    return _segment(F.split(line, "\t"))
-
-
-def quoted_segment(line: Column) -> Column:
-    """``"city","segment"``."""
-    return _segment(F.split(F.replace(line, F.lit('"')), ","))
-
-
-def _segment(fields: Column) -> Column:
-    return _listing(SEGMENT, field_at(fields, 2), SEGMENT_LENGTH, field_at(fields, 1))
+_DIGITS = {AREA: AREA_LENGTH, SEGMENT: SEGMENT_LENGTH}
 
 
-# In order of precedence: the quoted file holds later changes to the tab-separated one.
-FORMATS: Mapping[str, Callable[[Column], Column]] = {
-    "areas.txt": plain_area,
-    "segments.tsv": tabbed_segment,
-    "segments.csv": quoted_segment,
-}
+def code_of(kind: str, text: Column, may_go_on: bool = False) -> Column:
+    """``text`` if it is a code of that ``kind``, or the code that it starts with if it ``may_go_on``; else null."""
+    return F.regexp_substr(text, F.lit(rf"\A[0-9]{{{_DIGITS[kind]}}}" + ("" if may_go_on else r"\z")))
 
 
-def in_order_of_precedence(lines: DataFrame) -> DataFrame:
-    """The result of ``read_lines``, with the files put in the order of ``FORMATS`` instead of by name."""
-    precedence = F.array_position(F.lit(list(FORMATS)), file_name_of(F.col("file_path")))
-    position = F.col("line_id")
-    return lines.withColumn("line_id", position.withField(BLOCK, F.struct(precedence, position[BLOCK])))
+def in_order_of_precedence(lines: DataFrame, codes: CodeFiles) -> DataFrame:
+    """The result of ``read_lines`` with a ``file_name``, and with the files in their configured order."""
+    named = lines.withColumn("file_name", file_name_of(F.col("file_path")))
+    precedence, position = F.array_position(F.lit(list(codes.lists)), F.col("file_name")), F.col("line_id")
+    return named.withColumn("line_id", position.withField(BLOCK, F.struct(precedence, position[BLOCK])))
 
 
-def parse_codes(lines: DataFrame) -> DataFrame:
+def parse_codes(lines: DataFrame, codes: CodeFiles = CodeFiles()) -> DataFrame:
     """``line_id``, ``kind``, ``code`` and ``city`` for lines with a ``file_name``; nulls for unusable lines."""
-    listing = F.coalesce(*(F.when(F.col("file_name") == name, read(F.col("line"))) for name, read in FORMATS.items()))
-    return computed_once(lines, listing=listing).select("line_id", "listing.*")
+    listings = (F.when(F.col("file_name") == name, _listing(layout)) for name, layout in codes.lists.items())
+    return computed_once(lines, listing=F.coalesce(*listings)).select("line_id", "listing.*")
+
+
+def _listing(layout: CodeList) -> Column:
+    line = F.replace("line", F.lit('"')) if "unquote" in layout.cleaning else F.col("line")
+    fields = F.split(line, layout.separator) if layout.separator else F.array(line)
+    text = field_at(fields, layout.column)
+    text = F.btrim(text, F.lit(" \t")) if "trim" in layout.cleaning else text
+    code = code_of(layout.kind, text, may_go_on="prefix" in layout.cleaning)
+    city = field_at(fields, layout.city_column) if layout.city_column else F.lit(None).cast("string")
+    return F.when(code.isNotNull(), F.struct(F.lit(layout.kind).alias("kind"), code.alias("code"), city.alias("city")))
 
 
 def code_table(listings: DataFrame) -> DataFrame:

@@ -62,10 +62,10 @@ class Tables:
     def requests(self) -> DataFrame:
         return parse_subjects(self.read("subject_lines"))
 
-    def pairs(self, under: str | None = None) -> DataFrame:
+    def pairs(self, under: str | None = None, summed: bool = False) -> DataFrame:
         """All pair lines, or those whose path starts with ``under``."""
         lines = self.read("pair_lines")
-        return parse_pairs(lines.where(F.col("file_path").startswith(under)) if under else lines)
+        return parse_pairs(lines.where(F.col("file_path").startswith(under)) if under else lines, summed)
 
     def lists(self) -> DataFrame:
         return parse_lists(self.read("list_lines"))

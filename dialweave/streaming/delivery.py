@@ -106,7 +106,7 @@ def merge_into(changes: DataFrame, table: StoredTable, pace: Pace) -> StreamingQ
     """Merge every batch of ``changes`` exactly once into ``table``."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if not table.merge(batch, "stream", batch_id):
+        if not table.merge(batch, "stream", batch_id, divided=False):
             # A replayed batch is in the table already, but it must still run for Spark to rebuild its state.
             batch.write.format("noop").mode("append").save()
 

@@ -12,7 +12,6 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from dialweave.operators.skew import HOT_KEY_ROWS_SETTING
-from dialweave.sources.tables import SCHEMAS
 
 # Settings under which small data takes the paths meant for large data: no broadcasts, and many hot keys.
 AS_IF_LARGE = {
@@ -44,11 +43,10 @@ def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]
 def run_sql(folder: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(folder, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "**" / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -2,15 +2,19 @@
 
 import gzip
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialweave.cli import main
+from dialweave.functions.text import unescaped
 from dialweave.jobs import JOBS
 from dialweave.queries import QUERIES
 from dialweave.settings import Settings
-from tests.support import configured, part_files, tables_folder, text_rows, write_lines
+from dialweave.sinks.folders import write_text
+from tests.support import configured, part_files, rows_of, tables_folder, text_rows, write_lines
 
 REPOSITORY = Path(__file__).parent.parent
 # Made up for the tests.
@@ -75,12 +79,86 @@ def test_jobs_can_be_chained_through_their_files(cli, tmp_path):
     assert (ANN, f"{BEN}:2|{CAT}:1|") in text_rows(tmp_path / "out")
 
 
-def test_a_merge_can_be_merged_again_even_when_its_sums_are_large(cli, tmp_path):
-    write_lines(tmp_path / "in/a", ["a\tb\t900000000"] * 5 + ["a\tc\t1\t2", "a\tc\t1", "a\td\t1000000000"])
-    cli("pair_table_merge", pairs="in", output="once")
-    cli("pair_table_merge", pairs="once")
-    expected = [("a", "b", "500000004", ""), *[("a", "b", "999999999", "")] * 4, ("a", "c", "2", "2")]
-    assert sorted(text_rows(tmp_path / "once")) == sorted(text_rows(tmp_path / "out")) == expected
+def test_large_sums_can_be_merged_again_and_are_ranked_exactly(cli, tmp_path):
+    lines = ["a\tp\t999999999"] * 2 + ["a\tp\t5", "a\tc\t1\t2", "a\tc\t1", "a\td\t1000000001", f"a\te\t{2**63}"]
+    write_lines(tmp_path / "in/a", lines)
+    assert cli("pair_table_merge", pairs="in", output="once")["counts"]["bad_pair_lines"] == 1
+    cli("pair_table_merge", pairs="once", output="twice")
+    expected = [("a", "c", "2", "2"), ("a", "d", "1000000001", ""), ("a", "p", "2000000003", "")]
+    assert sorted(text_rows(tmp_path / "once")) == sorted(text_rows(tmp_path / "twice")) == expected
+    cli("ranked_peer_lists", pairs="twice")
+    assert text_rows(tmp_path / "out") == [("a", "p:2000000003|d:1000000001|c:2|")]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_sum_beyond_64_bits_fails_the_merge(spark, cli, tmp_path, ansi):
+    write_lines(tmp_path / "in/a", [f"a\tb\t{2**63 - 1}", "a\tb\t1"])
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert "overflow" in cli("pair_table_merge", pairs="in")["error"]
+
+
+def test_the_largest_counts_can_share_a_list(cli, tmp_path):
+    write_lines(tmp_path / "in/a", [f"a\tb\t{2**63 - 2}", f"a\tc\t{'0' * 30}{2**63 - 1}"])
+    cli("ranked_peer_lists", pairs="in")
+    assert text_rows(tmp_path / "out") == [("a", f"c:{2**63 - 1}|b:{2**63 - 2}|")]
+
+
+def test_without_the_limit_a_very_long_list_stays_whole_through_later_jobs(cli, tmp_path):
+    write_lines(tmp_path / "in/7/a", [f"{ANN}\t{peer}\t{peer}" for peer in range(100_005)])
+    write_lines(tmp_path / "subjects", [json.dumps({"tel": ANN})])
+    cli("ranked_peer_lists", "lists.limited = false", pairs="in", output="lists")
+    cli("list_degrees", lists="lists", output="degrees")
+    cli("subject_earliest_list", lists="lists", subjects="subjects")
+    assert text_rows(tmp_path / "degrees") == [(ANN, "100005")]
+    assert text_rows(tmp_path / "out") == [(ANN, "".join(f"{peer}:{peer}|" for peer in range(100_004, -1, -1)), "7")]
+
+
+def test_backslashes_pass_unchanged_through_the_archive_jobs(cli, tmp_path):
+    write_lines(tmp_path / "in/a", ["a\\t\tb\\\t1"])
+    cli("pair_table_merge", pairs="in", output="merged")
+    cli("ranked_peer_lists", pairs="merged")
+    assert text_rows(tmp_path / "out") == [("a\\t", "b\\:1|")]
+
+
+def test_a_grown_folder_is_not_counted_twice_and_a_changed_file_is_refused(cli, tmp_path):
+    config = "visits.fields = {subscriber = 1, host = 2}"
+    for name, subscriber in (("a b", ANN), ("c", BEN)):
+        write_lines(tmp_path / "in" / name, [f"{subscriber}\th.test"])
+        assert cli("approx_host_audience", config, visits="in")["counts"]["new_files"] == 1
+    assert text_rows(tmp_path / "out/audiences") == [("h.test", "2", "2")]
+    write_lines(tmp_path / "in/c", [f"{BEN}\th.test"] * 2)
+    assert "changed since they were merged" in cli("approx_host_audience", config, visits="in")["error"]
+
+
+def test_a_later_load_leaves_the_cells_that_it_does_not_write(cli, tmp_path):
+    write_lines(tmp_path / "keys", [" K1", "k2"])
+    for name, line in (("1", "Ann\t30\t\t0\t2020\tk1"), ("2", "\t31\t\t\t\tK1")):
+        write_lines(tmp_path / "in" / name, [line])
+        cli("keyed_column_load", customers="in", output="table")
+    paths = {"table": str(tmp_path / "table"), "keys": str(tmp_path / "keys"), "output": str(tmp_path / "out")}
+    for column, value in (("name", "Ann"), ("age", "31"), ("number", "")):
+        assert main(["keyed_column_lookup", f"--value-column={column}", *(f"--{k}={v}" for k, v in paths.items())]) == 0
+        assert sorted(text_rows(tmp_path / "out")) == [("k1", value), ("k2", "")]
+
+
+def test_code_lists_can_have_any_name_and_format(cli, tmp_path):
+    write_lines(tmp_path / "codes/north", ['x;" 012003 "'])
+    write_lines(tmp_path / "codes/areas.txt", ["099999"])
+    write_lines(tmp_path / "crm/a", [f"Ann\t30\t{ANN}\t0\t2020\t{area}1965" for area in ("012003", "099999")])
+    config = 'codes.lists.north = {kind = "area", separator = ";", column = 2, cleaning = ["unquote", "trim"]}'
+    assert cli("code_list_coverage", config, codes="codes", customers="crm")["counts"]["unlisted_codes"] == 2
+    assert sorted(text_rows(tmp_path / "out/unlisted")) == [("area", "099999", "1"), ("segment", "1300000", "1")]
+
+
+def test_no_clear_customer_value_is_stored_on_the_way_to_its_digest(spark, cli, tmp_path, monkeypatch):
+    stored, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    write_lines(tmp_path / "in/a", ["short", f"Annabelle\t30\t{ANN}\t0\t2020\t012003196503230466"])
+    cli("crm_pseudonymize", 'pseudonyms.salt = "pepper"', customers="in")
+    contents = repr([rows.collect() for rows in stored])
+    assert stored and not any(clear in contents for clear in ("Annabelle", ANN, "012003196503230466"))
+    assert [row.line_id for row in spark.read.parquet(str(tmp_path / "out")).collect()] == [2]
 
 
 @pytest.mark.parametrize(("limited", "owners", "dropped"), [("true", ["b"], 1), ("false", ["a", "b"], 0)])
@@ -132,6 +210,12 @@ def test_a_decoded_line_end_does_not_break_the_report(cli, tmp_path):
     assert text_rows(tmp_path / "out") == [("h.test", "1", r"\t\n=00:11:22:33:44:55||")]
 
 
+def test_escaping_can_be_undone(spark, tmp_path):
+    texts = ["".join(letters) for letters in product("\\tnr\t\n\r", repeat=3)]
+    write_text(spark.createDataFrame(zip(texts)), str(tmp_path))
+    assert rows_of(spark.read.text(str(tmp_path)).select(unescaped(F.col("value")))) == sorted(zip(texts))
+
+
 def test_lines_are_counted_even_if_none_is_usable(cli, tmp_path):
     write_lines(tmp_path / "in/a", ["x", "y"])
     assert cli("host_visit_counts", visits="in")["counts"] == {"visit_lines": 2, "short_visit_lines": 2}

@@ -2,7 +2,6 @@
 
 import inspect
 import shutil
-from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +13,19 @@ from dialweave.plans.keyed import keyed_table
 from dialweave.queries import QUERIES
 from dialweave.queries.salt import DEMO_SALT
 from dialweave.queries.statements import statement
-from dialweave.settings import Pseudonyms, Settings
+from dialweave.settings import ListRules, Pseudonyms, Settings
 from dialweave.sources.weights import read_weights
 from tests.raw_files import as_text, write_raw_files, write_text_like_tables
-from tests.support import assert_same_rows, part_files, rows_of, run_sql, tables_folder, text_rows
+from tests.support import (
+    assert_same_rows,
+    configured,
+    part_files,
+    rows_of,
+    run_sql,
+    tables_folder,
+    text_rows,
+    write_lines,
+)
 
 SALTED = Settings(pseudonyms=Pseudonyms(DEMO_SALT))
 INPUTS = {
@@ -46,6 +54,7 @@ TEXT_OUTPUTS = {
     "list_degrees": "owner, entries",
     "mac_watchlist_hits": "subscriber, mac, visit_id",
     "named_field_counts": "*",
+    "pair_table_merge": "*",
     "ranked_peer_lists": "owner, peer_list",
     "shared_account_labels": "caseid || '20' || label_no, co_user",
     "similar_numbers_from_lists": "*",
@@ -137,21 +146,6 @@ def test_leak_reports_keep_each_host_together(job, output, name, detail, stated_
     assert sorted(text_rows(output)) == sorted(expected)
 
 
-def test_merged_pairs_take_as_few_lines_as_nine_digit_counts_allow(job, output, stated):
-    job("pair_table_merge")
-    lines = defaultdict(list)
-    for owner, peer, *counts in text_rows(output):
-        lines[owner, peer].append(counts)
-    found = [
-        (*pair, sum(int(total) for total, _ in own), "".join(periods for _, periods in own), len(own))
-        for pair, own in lines.items()
-    ]
-    expected = stated(
-        "pair_table_merge", "owner, peer, total, concat(periods), greatest(ceil(total / 999999999), 1)::INT"
-    )
-    assert_same_rows(found, expected)
-
-
 def test_contact_graph_build(job, output, stated_text):
     report = job("contact_graph_build")
     kept = report["call_lines"] - report["short_call_lines"] - report["calls_without_mobile_numbers"]
@@ -172,6 +166,37 @@ def test_the_monthly_update_reads_only_new_months(spark, job, raw, output, tmp_p
     assert_same_rows(rows_of(pair_table(spark, str(output)).read()), stated("contact_graph_monthly_update"))
 
 
+def test_ranking_the_stored_table_gives_the_lists_of_a_build_from_all_calls(job, output, tmp_path, stated_text):
+    stored = str(tmp_path / "stored")
+    job("contact_graph_monthly_update", archive=write_lines(tmp_path / "no archive", []), output=stored)
+    for rank_by, ranking in (("total", "by_calls"), ("periods", "by_months")):
+        job("stored_graph_ranking", Settings(lists=ListRules(rank_by=rank_by)), table=stored)
+        assert sorted(text_rows(output / "lists")) == sorted(stated_text("contact_graph_build", f"number, {ranking}"))
+    pairs = stated_text("call_pair_counts", "number, peer, sum(calls), sum(periods)", "GROUP BY ALL")
+    assert sorted(text_rows(output / "pairs")) == sorted(pairs)
+    job("stored_graph_ranking", Settings(lists=ListRules(limited=False)), table=stored)
+    assert sum(entries.count("|") for _, entries in text_rows(output / "lists")) == len(pairs)
+
+
+def test_erasure_keeps_folders_and_line_order_and_a_second_one_finds_nothing(job, output, tmp_path, stated):
+    report = job("subject_archive_erasure")
+    assert [(report["entries_cut"],)] == stated("subject_archive_erasure", "sum(entries_cut)")
+    assert report["erased_pair_lines"] and report["erased_list_lines"]
+    folder = "regexp_extract(file_path, '^(.*)/', 1)"
+    by_folder = f"archive, {folder}, list(line ORDER BY file_path, line_id)"
+    for archive, name, lines in stated("subject_archive_erasure", by_folder, "GROUP BY ALL"):
+        assert list(map("\t".join, text_rows(output / archive / f"folder={name.replace('/', '%2F')}"))) == lines
+    cleaned = {"pairs": str(output / "pairs"), "lists": str(output / "lists"), "output": str(tmp_path / "again")}
+    again = job("subject_archive_erasure", **cleaned)
+    assert again["entries_cut"] == again["erased_pair_lines"] == again["erased_list_lines"] == 0
+
+
+def test_the_labels_come_as_one_file_however_large_they_are(spark, job, output):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        job("case_label_export")
+    assert len(part_files(output / "labels")) == 1
+
+
 def test_call_reject_audit(job, output, table, stated, stated_text):
     report = job("call_reject_audit")
     expected = stated_text("call_reject_audit", "* EXCLUDE month_share", "ORDER BY ALL")
@@ -364,3 +389,4 @@ def test_imported_tables_answer_like_the_originals(job, raw, output, stated):
         assert job("table_import", source=str(raw / source), output=f"{output}/{name}.parquet")["imported_rows"] > 0
     for name in ("similar_subjects", "account_user_lists", "digest_lookup_split", "log_day_coverage", "code_list_load"):
         assert_same_rows(run_sql(output, statement(name))[1], stated(name))
+    assert (output / "call_records.parquet/folder_month=202406").is_dir()

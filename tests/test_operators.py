@@ -11,7 +11,7 @@ from dialweave.operators import groups, key_ranges, ordering, pairs
 from dialweave.operators.frequent import frequent_values, top_by_count
 from dialweave.operators.lookup import Lookup, with_group_size
 from dialweave.operators.ranked_lists import restated_lists
-from dialweave.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
+from dialweave.operators.skew import HOT_KEY_ROWS_SETTING, SHARD, HotKeys
 from tests.support import AS_IF_LARGE, configured, in_order, rows_of
 
 CHANCE = random.Random(7)
@@ -81,6 +81,18 @@ def test_only_heavy_keys_are_hot(many_rows):
     assert HotKeys.find(many_rows.where("key >= 0"), ["key"]) is None
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_thousands_of_hot_keys_are_all_split(spark):
+    rows = spark.range(100_000).withColumn("key", F.col("id") % 2500)
+    shards = HotKeys.find(rows, ["key"]).scatter(rows, ["key"]).groupBy("key").agg(F.count_distinct(SHARD).alias("n"))
+    assert shards.where("n > 1").count() == 2500
+
+
+def test_copies_in_one_task_are_dropped_without_a_shuffle(many_rows):
+    thinned = groups.without_nearby_copies(many_rows)
+    assert (thinned.where("key < 0").count(), thinned.where("key >= 0").count()) == (32, 40_000)
+
+
 @pytest.mark.usefixtures("any_size")
 def test_group_sizes(rows):
     expected = in_order((*row, len(BY_KEY[row[0]])) for row in ROWS if row[0])
@@ -167,9 +179,10 @@ def test_repeats_and_bad_counts_weigh_on_the_limit_but_are_not_listed(restated):
 
 
 @pytest.mark.usefixtures("any_size")
-def test_an_unlimited_list_goes_on_over_pages(restated):
-    pages = restated_lists(restated, ["key"], "member", "n", ["line"], None, entries_per_page=3)
-    assert rows_of(pages.select("page", "list_text")) == [(0, "c:10|a:2|b:2|"), (1, "d:1|")]
+def test_an_unlimited_list_is_one_row(spark):
+    rows = spark.range(50).selectExpr("'k' as key", "string(id) as member", "id as n")
+    expected = [("k", 50, 1225, "".join(f"{n}:{n}|" for n in range(49, -1, -1)))]
+    assert rows_of(restated_lists(rows, ["key"], "member", "n", ["n"], None)) == expected
 
 
 @pytest.mark.usefixtures("as_if_large")

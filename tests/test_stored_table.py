@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialweave import files
+from dialweave.operators.lookup import Lookup
+from dialweave.settings import Pace
 from dialweave.sinks.stored_table import StoredTable
+from dialweave.streaming.delivery import merge_into
 from tests.support import rows_of
 
 
@@ -81,6 +84,26 @@ def test_a_table_is_divided_into_sorted_key_ranges_when_created_and_when_compact
     assert not table.merge(ones(spark, 1), "feb")
 
 
+@pytest.mark.usefixtures("any_size")
+def test_many_keys_of_one_range_are_read_from_its_files_alone(spark, table):
+    table = replace(table, key_ranges=10)
+    table.merge(ones(spark, 100_000), "jan")
+    table.merge(ones(spark, 100_000).where("key < 500 or key = 55000"), "feb")
+    found = table.read_keys(Lookup(spark.range(54_500, 55_500).union(spark.range(-3, 0)), "id"))
+    assert rows_of(found) == [(key, 1 + (key == 55_000)) for key in range(54_500, 55_500)]
+    assert len(found.inputFiles()) == 2
+    assert table.read_keys(Lookup(spark.range(-3, 0), "id")).inputFiles() == []
+
+
+def test_a_stream_fed_table_is_divided_by_key_once_it_is_folded(spark, table, tmp_path):
+    table, rows = replace(table, key_ranges=10), ones(spark, 100_000)
+    rows.repartition(8).write.parquet(str(tmp_path / "inbox"))
+    arriving = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
+    merge_into(arriving, table, Pace(until_idle=True)).awaitTermination()
+    found = table.read_keys(Lookup(spark.range(1000), "id"))
+    assert (found.count(), len(found.inputFiles())) == (1000, 1)
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     files.publish_text(spark, str(tmp_path / "note"), "first")
     with pytest.raises(FileExistsError):
