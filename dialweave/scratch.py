@@ -54,5 +54,5 @@ def written_table(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     """
     folder = new_folder(rows.sparkSession, purpose)
     observation = Observation()
-    rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
+    rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get["rows"]
