@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -37,13 +38,12 @@ def rolling_log_delivery(run: Run, logs: str, output: str) -> None:
 
 def stream_dated_log_counters(run: Run, logs: str, output: str) -> None:
     """Keep counters of the date-named log files that each agent delivers."""
-    lines = _log_lines(run, logs, output)
-    _follow(run, folders.count_dated_files(lines, output, run.settings.stream, run.settings.logs))
+    _watch_logs(run, logs, output, folders.count_dated_files)
 
 
 def stream_log_decode(run: Run, logs: str, output: str) -> None:
     """Decode arriving log lines from each agent's character set, setting aside those with invalid bytes."""
-    _follow(run, folders.decode(_log_lines(run, logs, output), output, run.settings.stream, run.settings.logs))
+    _watch_logs(run, logs, output, folders.decode)
 
 
 def stream_call_pair_counts(run: Run, calls: str, output: str) -> None:
@@ -79,8 +79,9 @@ def _visits(run: Run, path: str, *required: str) -> DataFrame:
     return parse_visits(stream_lines(run.spark, path, run.settings.stream), run.settings.visits, required)
 
 
-def _log_lines(run: Run, path: str, output: str) -> DataFrame:
-    return folders.arriving_lines(run.spark, path, output, run.settings.stream, run.settings.logs)
+def _watch_logs(run: Run, path: str, output: str, stream: Callable[..., StreamingQuery]) -> None:
+    pace, logs = run.settings.stream, run.settings.logs
+    _follow(run, folders.watch(run.spark, path, output, lambda lines: stream(lines, output, pace, logs), pace, logs))
 
 
 def _growing_lines(run: Run, path: str, output: str) -> DataFrame:

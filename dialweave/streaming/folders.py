@@ -2,64 +2,56 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dialweave import files
 from dialweave.functions.charsets import decode_bytes
-from dialweave.operators.ordering import BLOCK, SERIAL, number_across_blocks
 from dialweave.plans.logs import file_date
 from dialweave.settings import GatewayLogs, Pace
-from dialweave.sinks.folders import write_table
 from dialweave.sinks.stored_table import StoredTable
 from dialweave.sources.gateway import parse_log_lines
-from dialweave.streaming.arriving_source import ArrivingFileReader, ArrivingFileSource
-from dialweave.streaming.delivery import accept, append_to, counted, merge_into, read_source, start, task_bytes
+from dialweave.streaming.arrivals import Arrivals
+from dialweave.streaming.delivery import accept, append_to, counted, merge_into, start
 
 DELIVERED_SCHEMA = "agent string, file_name string, line_no bigint, body binary"
 
 
-def arriving_lines(
-    spark: SparkSession, root: str, output: str, pace: Pace = Pace(), logs: GatewayLogs = GatewayLogs()
-) -> DataFrame:
-    """The lines of every file that arrives under ``root``, for a stream that must be written to ``output``.
+def watch(
+    spark: SparkSession,
+    root: str,
+    output: str,
+    start_stream: Callable[[DataFrame], StreamingQuery],
+    pace: Pace = Pace(),
+    logs: GatewayLogs = GatewayLogs(),
+    numbered: bool = False,
+) -> StreamingQuery:
+    """Feed the lines of every file that arrives under ``root`` to ``start_stream``, which must write to ``output``.
 
     A file is read once, so it must be complete when it appears, and is left in place. No name is hidden and nothing
-    is unpacked. Only a line feed ends a line, so a carriage return stays in the body.
+    is unpacked. Only a line feed ends a line, so a carriage return stays in the body. ``numbered`` adds ``line_no``.
     """
-    memo = files.qualified(spark, f"{output}/_checkpoint/arrivals")
-    root = files.qualified(spark, root)
-    reader = ArrivingFileReader(root, memo, pace.file_glob, pace.files_per_batch, task_bytes(spark))
-    return parse_log_lines(read_source(spark, ArrivingFileSource, reader), logs)
+    arrivals = Arrivals(spark, root, f"{output}/_checkpoint/arrivals", pace, numbered)
+    return arrivals.watch(lambda lines: start_stream(parse_log_lines(lines, logs)))
 
 
 def ingest(spark: SparkSession, root: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Deliver every line of every arriving file exactly once, byte for byte, with its number in the file.
 
-    Each batch has a folder of its own in ``output``, so a replayed batch finds or replaces its earlier attempt.
-    A large file is read in stretches, and no line is shuffled.
+    A large file is read in stretches, and no line is shuffled or cached.
     """
-    position = [F.col("stretch").alias(BLOCK), F.col("place").alias(SERIAL)]
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{output}/batch={batch_id}"
-        if files.is_complete(spark, folder):
-            return
-        lines = batch.select("agent", "file_name", "body", "file_path", *position).persist()
-        try:
-            numbered = number_across_blocks(lines, ["file_path"], "line_no")
-            write_table(numbered.select("agent", "file_name", "line_no", "body"), folder)
-        finally:
-            lines.unpersist()
+    def deliver(lines: DataFrame) -> StreamingQuery:
+        return append_to(counted(lines.select("agent", "file_name", "line_no", "body"), F.lit(True)), output, pace)
 
-    events = counted(arriving_lines(spark, root, output, pace), F.lit(True))
-    return start(spark, events.writeStream.foreachBatch(deliver), output, pace)
+    return watch(spark, root, output, deliver, pace, numbered=True)
 
 
 def delivered_lines(spark: SparkSession, output: str) -> DataFrame:
     """What ``ingest`` has delivered to ``output``."""
-    return spark.read.schema(DELIVERED_SCHEMA).parquet(output).drop("batch")
+    return spark.read.schema(DELIVERED_SCHEMA).parquet(output)
 
 
 def dated_file_table(spark: SparkSession, path: str) -> StoredTable:
@@ -105,7 +97,7 @@ def decode(lines: DataFrame, output: str, pace: Pace = Pace(), logs: GatewayLogs
         text = F.coalesce(text, F.raise_error(F.format_string("invalid bytes in %s/%s", "agent", "file_name")))
     decoded = F.col("line_text").isNotNull()
     outcome = (
-        lines.drop("file_path", "stretch", "place")
+        lines.drop("file_path")
         .withColumn("line_text", text)
         .withColumns({"decoded": decoded, "body": F.when(~decoded, F.col("body"))})
     )

@@ -13,7 +13,7 @@ from dialweave.functions.charsets import decode_bytes
 from dialweave.jobs import run_job
 from dialweave.plans.keyed import keyed_table
 from dialweave.settings import GatewayLogs, Pace, Settings
-from dialweave.streaming import folders, registers, tail
+from dialweave.streaming import arrivals, folders, registers, tail
 from dialweave.streaming.live_source import LiveFileReader
 from tests.support import configured, in_order, rows_of, write_lines
 
@@ -169,6 +169,40 @@ def test_a_running_stream_picks_up_new_files(spark, inbox, output, tmp_path):
     assert rows_of(folders.delivered_lines(spark, output)) == [("gw1", "a", 1, b"one")]
 
 
+def test_a_line_longer_than_a_stretch_keeps_the_numbers_gapless(spark, drain, inbox, output):
+    bodies = [b"short", b"long" * 100, b"", b"last"]
+    append(inbox / "gw/a", b"\n".join(bodies))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        drain("log_folder_ingest", "logs")
+    assert rows_of(folders.delivered_lines(spark, output).select("line_no", "body")) == list(enumerate(bodies, 1))
+
+
+def test_a_file_that_appears_empty_is_delivered_once_it_has_content(spark, drain, inbox, output):
+    append(inbox / "gw/a", b"")
+    assert drain("log_folder_ingest", "logs")["events_received"] == 0
+    append(inbox / "gw/a", b"one\n")
+    drain("log_folder_ingest", "logs")
+    assert rows_of(folders.delivered_lines(spark, output)) == [("gw", "a", 1, b"one")]
+
+
+def test_a_failed_look_for_files_is_logged_and_repeated(spark, inbox, output, tmp_path, monkeypatch, caplog):
+    def unreachable(*_, **__):
+        monkeypatch.undo()
+        (tmp_path / "gw1").rename(inbox / "gw1")
+        raise OSError("the share is away")
+
+    append(tmp_path / "gw1/a", b"one\n")
+    query, deadline = folders.ingest(spark, str(inbox), output, Pace(poll_ms=50)), time.time() + 60
+    try:
+        monkeypatch.setattr(arrivals, "files_in", unreachable)
+        while not any(progress.numInputRows for progress in query.recentProgress) and time.time() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert "the share is away" in caplog.text
+    assert rows_of(folders.delivered_lines(spark, output)) == [("gw1", "a", 1, b"one")]
+
+
 def test_only_dated_files_are_counted(spark, drain, crash, inbox, output):
     compact_dates = GatewayLogs(date_pattern="[0-9]{8}")
     append(inbox / "gw1/a.20240601", b"ab\n\n")
