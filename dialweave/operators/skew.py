@@ -35,8 +35,7 @@ def row_hash(rows: DataFrame) -> Column:
 
     Collections and floats are left out, because their order and last digits can change in a retry.
     """
-    stable = [field.name for field in rows.schema if not isinstance(field.dataType, _UNSTABLE_TYPES)]
-    return F.xxhash64(F.spark_partition_id(), *stable)
+    return F.xxhash64(F.spark_partition_id(), *(field.name for field in rows.schema if _is_stable(field.dataType)))
 
 
 @dataclass(frozen=True)
@@ -101,6 +100,12 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return hot.scatter(rows, [key]).join(hot.replicate(table, [key]), [key, SHARD], how).drop(SHARD)
 
 
+def _is_stable(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_is_stable(field.dataType) for field in kind)
+    return not isinstance(kind, _UNSTABLE_TYPES)
+
+
 def _shard_of(rows: DataFrame, shards: Column) -> Column:
     return F.pmod(row_hash(rows), shards).cast("int")
 

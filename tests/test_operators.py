@@ -11,7 +11,7 @@ from dialweave.operators import groups, key_ranges, ordering, pairs
 from dialweave.operators.frequent import frequent_values, top_by_count
 from dialweave.operators.lookup import Lookup, with_group_size
 from dialweave.operators.ranked_lists import restated_lists
-from dialweave.operators.skew import HOT_KEY_ROWS_SETTING, SHARD, HotKeys
+from dialweave.operators.skew import HOT_KEY_ROWS_SETTING, SHARD, HotKeys, row_hash
 from tests.support import AS_IF_LARGE, configured, in_order, rows_of
 
 CHANCE = random.Random(7)
@@ -230,3 +230,8 @@ def test_frequent_values_keep_their_bounds_in_any_arrangement(spark, arrange):
     found = rows_of(frequent_values(arrange(rows).checkpoint(), "value", 0.002))
     assert [value for value, _, _ in found] == ["", "above", "edge"]
     assert all(abs(count - heavy[value]) <= total * 0.002 / 8 and all_rows == total for value, count, all_rows in found)
+
+
+def test_the_row_hash_leaves_out_maps_and_floats_inside_structs(spark):
+    rows = spark.range(4, numPartitions=1).selectExpr("1 as key", "struct(map(id, id)) as a", "struct(id / 3) as b")
+    assert len(set(rows.select(row_hash(rows)).collect())) == 1
