@@ -17,6 +17,9 @@ from dialweave.llm.toxicity.svm import SentenceSvm, SvmSettings
 
 THRESHOLD = 0.7
 
+# A text that would take more than this share of the sample's bytes only gets the room that the shorter ones leave.
+_LONG_SHARE = 1 / 32
+
 
 def train_toxicity(
     docs: DataFrame,
@@ -32,8 +35,9 @@ def train_toxicity(
     """Learn from the ``docs`` that ``labels`` marks as 1 (toxic) or 0.
 
     The model is fitted in one process, on at most ``max_documents`` whole texts of ``max_bytes`` in all for each of
-    the two labels. They are chosen by a hash of their ids. Null ids and null labels teach nothing, and an id with both
-    labels is toxic. Without examples of both labels there is a warning, and the model scores everything zero.
+    the two labels. They are chosen by a hash of their ids, very long texts last. Null ids and null labels teach
+    nothing, and an id with both labels is toxic. Without examples of both labels there is a warning, and the model
+    scores everything zero.
     """
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") == 1).alias("toxic")).dropna()
@@ -72,7 +76,7 @@ def _sample(texts: DataFrame, marks: DataFrame, max_documents: int, max_bytes: i
     toxic, clean = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("id")) for label in (True, False))
     chosen = toxic.limit(max_documents).union(clean.limit(max_documents))
     fitting = texts.join(F.broadcast(chosen), "id").where(F.octet_length("text") <= max_bytes).distinct()
-    so_far = Window.partitionBy("toxic").orderBy("draw")
+    so_far = Window.partitionBy("toxic").orderBy(F.octet_length("text") > max_bytes * _LONG_SHARE, "draw")
     ranked = fitting.withColumn("draw", F.xxhash64("id", "text")).select(
         *("text", "toxic", "draw"),
         F.row_number().over(so_far).alias("documents"),

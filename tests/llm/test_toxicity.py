@@ -163,6 +163,15 @@ def test_the_training_sample_keeps_within_both_bounds(spark, monkeypatch):
     assert 27_000 < sum(map(len, texts.filter(is_toxic).to_pylist())) <= 30_000
 
 
+def test_very_long_texts_do_not_crowd_the_others_out_of_the_sample(spark, monkeypatch):
+    samples, fit = [], ToxicityModel.fit
+    monkeypatch.setattr(ToxicityModel, "fit", lambda *given: samples.append(given) or fit(*given))
+    rows = TRAINING + [(1000 + at, insulting(at, 15_000, 1), 1) for at in range(10)]
+    train_toxicity(documents(spark, [row[:2] for row in rows]), labels_of(spark, rows), max_bytes=100_000)
+    texts, is_toxic, _ = samples[0]
+    assert set(texts.filter(is_toxic).to_pylist()) == {text for _, text, label in TRAINING if label}
+
+
 @pytest.mark.parametrize("rows", [[], TRAINING[1:4]])
 def test_without_both_labels_there_is_a_warning_and_nothing_is_toxic(spark, rows):
     docs = documents(spark, [row[:2] for row in rows])
