@@ -24,15 +24,17 @@ class Lookup:
     If it fits ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the other side is not shuffled at
     all. Otherwise both sides are shuffled, with the other side's hot keys salted. Finding those takes one
     more pass over that side's key column, so have it ``staged`` first if it is costly to compute.
+
+    Turn ``may_broadcast`` off for a table that grows with the other side, to get the same plan at every size.
     """
 
-    def __init__(self, table: DataFrame, key: str) -> None:
+    def __init__(self, table: DataFrame, key: str, may_broadcast: bool = True) -> None:
         spark = table.sparkSession
         row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
         self.table, size = measured_checkpoint(table, rows=F.count("*"), bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
         self.key = key
         self.row_count = size["rows"]
-        self.is_small = size["bytes"] <= size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+        self.is_small = may_broadcast and size["bytes"] <= size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
         fits_hash_tables = size["bytes"] <= _HASHED_BYTES_PER_TASK * shuffle_partitions(spark)
         self._strategy = "shuffle_hash" if fits_hash_tables else "merge"
 

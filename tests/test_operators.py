@@ -235,3 +235,10 @@ def test_frequent_values_keep_their_bounds_in_any_arrangement(spark, arrange):
 def test_the_row_hash_leaves_out_maps_and_floats_inside_structs(spark):
     rows = spark.range(4, numPartitions=1).selectExpr("1 as key", "struct(map(id, id)) as a", "struct(id / 3) as b")
     assert len(set(rows.select(row_hash(rows)).collect())) == 1
+
+
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_a_small_lookup_is_broadcast_only_if_it_may_be(spark, may_broadcast):
+    rest = Lookup(spark.range(3), "id", may_broadcast).missing(spark.range(5))
+    assert rows_of(rest) == [(3,), (4,)]
+    assert ("Broadcast" in rest._jdf.queryExecution().executedPlan().toString()) == may_broadcast
