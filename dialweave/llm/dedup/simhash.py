@@ -71,15 +71,26 @@ def drop_near_duplicate_texts(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Exactly one whole row of each group: the one with the smallest id, null ids last, ties by the text's hash."""
+    """Exactly one whole row of each group: the one with the smallest id, null ids last, ties by the text's hash.
+
+    Groups are found from ids and fingerprints alone. Whole rows are shuffled once, to meet the keys of those that go.
+    Only a table in which some kept row repeats, in both id and text, takes a second such pass.
+    """
     identity = F.struct(
         F.isnull(id_column).alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("content")
     ).alias("key")
     texts = docs.select(identity, F.col(text_column).alias("text"))
     groups = near_duplicate_texts(texts, shingle_words, max_distance, id_column="key")
-    keepers = groups.select(F.col("component_id").alias("key")).distinct()
-    rows = docs.select(identity, F.struct("*").alias("data")).dropDuplicates(["key"])
-    return rows.join(keepers, "key", "left_semi").select("data.*")
+    leads = (F.col("key") == F.col("component_id")).alias("leads")
+    not_alone = groups.groupBy("key", leads).count().where(~F.col("leads") | (F.col("count") > 1))
+    going = Lookup(not_alone.drop("count"), "key", may_broadcast=False)
+    repeated_leaders = Lookup(going.table.where("leads"), "key")
+
+    rows = docs.select(identity, F.struct("*").alias("data"))
+    kept = going.missing(rows)
+    if repeated_leaders.row_count:
+        kept = kept.union(repeated_leaders.matching(rows).dropDuplicates(["key"]))
+    return kept.select("data.*")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

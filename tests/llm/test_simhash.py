@@ -6,6 +6,7 @@ import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dialweave.llm import queries
 from dialweave.llm.dedup import bk_tree
@@ -61,12 +62,27 @@ def test_other_shingles_and_distances(spark):
     assert unsigned(near_duplicate_texts(documents(spark, rows), 2, 1)) == by_brute_force(rows, 2, 1)
 
 
-def test_exactly_one_whole_row_of_each_group_stays(spark):
+def test_exactly_one_whole_row_of_each_group_stays(spark, any_size):
     kept = drop_near_duplicate_texts(with_clashes(documents(spark, [*ODD_DOCUMENTS, (None, "one", "web")]))).collect()
     assert in_order(row[:3] for row in kept) == in_order(ODD_DOCUMENTS[at] for at in (0, 3, 4, 5, 8, 9, 10, 11, 12))
     corpus.assert_clashes_kept(kept)
 
 
+def test_a_row_that_fills_a_third_of_the_table_stays_once_with_its_map_column(spark, as_if_large):
+    rows = [(at, prose(at, 30)) for at in range(20)]
+    docs = documents(spark, rows + rows[:1] * 10).withColumn("headers", F.create_map(F.lit("id"), "doc_id"))
+    kept = drop_near_duplicate_texts(docs).collect()
+    assert sorted((row.headers["id"], row.text) for row in kept) == rows
+
+
+def test_dropping_copies_shuffles_the_texts_once_and_never_sorts_them(spark):
+    kept = drop_near_duplicate_texts(documents(spark, [(at, prose(at // 2, 30)) for at in range(6)]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    # One exchange for the texts, and one for the keys of the rows that go.
+    assert plan.count("Exchange") == 2 and "Sort" not in plan
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 4]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_texts(documents(spark, []), 4, 4).collect() == []
 
