@@ -175,7 +175,7 @@ def test_sm3_matches_its_published_example(check):
 
 
 @pytest.mark.parametrize(("errors", "mended"), [("strict", None), ("replace", "a�"), ("ignore", "a")])
-@pytest.mark.parametrize(("charset", "codec"), [("GBK", "gbk"), ("UTF-8", "utf-8"), ("gbk", "utf-8")])
+@pytest.mark.parametrize(("charset", "codec"), [("GBK", "gbk"), ("UTF-8", "utf-8"), ("gbk", "gbk")])
 def test_decoding(check, charset, codec, errors, mended):
     cases = {b"": "", b" a ": " a ", "岚é".encode(codec): "岚é", "漏".encode(codec): "漏", b"a\xff": mended}
     check(lambda body: charsets.decode_bytes(body, F.lit(charset), errors), cases, "binary")
