@@ -13,6 +13,7 @@ from dialweave.operators.skew import SHARD, EvenSalts, HotKeys
 from dialweave.scratch import checkpoint, measured_checkpoint
 from dialweave.session import shuffle_partitions, size_setting
 
+_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _WORD_BYTES = 8
 # Up to this much of a table per task is joined by hashing, which spares sorting the other side.
 _HASHED_BYTES_PER_TASK = 64 * 1024 * 1024
@@ -34,7 +35,7 @@ class Lookup:
         self.table, size = measured_checkpoint(table, rows=F.count("*"), bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
         self.key = key
         self.row_count = size["rows"]
-        self.is_small = may_broadcast and size["bytes"] <= size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+        self.is_small = may_broadcast and size["bytes"] <= size_setting(spark, _BROADCAST_SETTING)
         fits_hash_tables = size["bytes"] <= _HASHED_BYTES_PER_TASK * shuffle_partitions(spark)
         self._strategy = "shuffle_hash" if fits_hash_tables else "merge"
 
@@ -67,7 +68,7 @@ class Lookup:
             if salts := (EvenSalts() if rows.isStreaming else HotKeys.find(rows, keys)):
                 joined, table, keys = salts.scatter(joined, keys), salts.replicate(table, keys), [on, SHARD]
             joined = joined.join(table.hint(self._strategy), keys, how).drop(SHARD)
-        return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
+        return _own_columns_first(joined, rows)
 
     def matching(self, rows: DataFrame, *on: str) -> DataFrame:
         """The rows whose values in the columns ``on`` (by default the key) are all in the table."""
@@ -78,20 +79,54 @@ class Lookup:
         return self.attach_each(rows, dict.fromkeys(on or [self.key], ""), "left_anti")
 
 
+def looked_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined to a ``table`` that is needed only here, and has at most one row for each row that it is made of.
+
+    If the files behind it fit the broadcast threshold, that bounds it without measuring: nothing is stored, and no job
+    runs before the result is asked for. A larger table becomes a ``Lookup``. So does one that is joined to a stream,
+    which would otherwise read it again for every batch.
+    """
+    if rows.isStreaming or _source_bytes(table) > size_setting(table.sparkSession, _BROADCAST_SETTING):
+        return Lookup(table, key).attach(rows, how=how)
+    return _own_columns_first(rows.join(F.broadcast(table), key, how), rows)
+
+
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Every row with the number of rows that share its non-null ``key``, without gathering any group."""
     rows = checkpoint(rows)
     return Lookup(rows.groupBy(key).agg(F.count("*").alias(name)), key).attach(rows)
 
 
+def _own_columns_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
+    return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
+
+
+def _source_bytes(table: DataFrame) -> int:
+    """The size of all that ``table`` reads. Spark reports an unknown size as the greatest possible one."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+
+
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     """About what a value takes up in memory."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
         content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
     elif isinstance(kind, T.ArrayType):
-        content = F.octet_length(value.cast("string")) + F.size(value) * _WORD_BYTES
-    elif isinstance(kind, (T.StructType, T.MapType)):
-        content = F.octet_length(value.cast("string"))
+        content = _item_bytes(value, kind.elementType)
+    elif isinstance(kind, T.MapType):
+        content = _item_bytes(F.map_keys(value), kind.keyType) + _item_bytes(F.map_values(value), kind.valueType)
     else:
         return F.lit(_WORD_BYTES)
-    return F.coalesce(content, F.lit(0)) + 2 * _WORD_BYTES
+    return F.coalesce(content, F.lit(0)).cast("bigint") + 2 * _WORD_BYTES
+
+
+def _item_bytes(items: Column, kind: T.DataType) -> Column:
+    """The same for the items of an array. Numbers and texts are measured without a lambda, which is interpreted."""
+    words = F.array_size(items).cast("bigint") * _WORD_BYTES
+    if isinstance(kind, T.NumericType):
+        return words
+    if isinstance(kind, T.StringType):
+        return words + F.octet_length(F.concat_ws("", items))
+    return F.aggregate(items, words, lambda total, item: total + _value_bytes(item, kind))

@@ -9,7 +9,7 @@ from dialweave.functions.text import contains_any, is_known_user
 from dialweave.functions.web import parameter_value, split_host
 from dialweave.operators.columns import computed_once
 from dialweave.operators.groups import aggregate_small_groups, without_large_groups
-from dialweave.operators.lookup import Lookup
+from dialweave.operators.lookup import Lookup, looked_up
 from dialweave.operators.ordering import number_within
 from dialweave.operators.ranked_lists import ranked_lists
 from dialweave.scratch import checkpoint
@@ -71,7 +71,7 @@ def co_users(counts: DataFrame, requests: DataFrame, limit: int = SIZE_LIMIT) ->
     ``label_no`` numbers a subject's co-users from 0 by falling place. A crowd's account names nobody.
     """
     counts = checkpoint(counts)
-    own = Lookup(subject_cases(requests), "subject").attach(counts.withColumnRenamed("subscriber", "subject"))
+    own = looked_up(counts.withColumnRenamed("subscriber", "subject"), subject_cases(requests), "subject")
     ranked = number_within(own, ["subject"], [F.desc("sightings"), "account"], "account_place")
     labels = (
         Lookup(_two_main_users(counts, limit), "account")

@@ -9,7 +9,7 @@ from dialweave.functions import identity
 from dialweave.functions.digests import salted_digest
 from dialweave.functions.text import folder_of
 from dialweave.operators.groups import top_per_key
-from dialweave.operators.lookup import Lookup
+from dialweave.operators.lookup import looked_up
 from dialweave.plans.labels import customer_label
 from dialweave.scratch import measured_checkpoint
 from dialweave.settings import AREA, SEGMENT, Pseudonyms, Reports
@@ -23,7 +23,7 @@ def matches(customers: DataFrame, requests: DataFrame) -> DataFrame:
     """``guid``, ``number`` and ``source`` for each active record whose identity key is on the request list."""
     active = customers.where(F.col("complete") & F.col("active"))
     records = active.select("identity", "number", folder_of(F.col("file_path")).alias("source"))
-    return Lookup(subject_identities(requests), "identity").attach(records).select("guid", "number", "source")
+    return looked_up(records, subject_identities(requests), "identity").select("guid", "number", "source")
 
 
 def active_numbers(customers: DataFrame, requests: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def validated(customers: DataFrame, areas: DataFrame) -> DataFrame:
         .when(F.col("listed").isNull(), "unknown_area")
         .otherwise(VALID)
     )
-    placed = Lookup(areas.withColumn("listed", F.lit(True)), "area").attach(records, how="left")
+    placed = looked_up(records, areas.withColumn("listed", F.lit(True)), "area", "left")
     return placed.withColumn("status", status).drop("area", "listed")
 
 

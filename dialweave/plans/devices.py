@@ -11,7 +11,7 @@ from dialweave.functions.web import percent_decode
 from dialweave.operators.columns import computed_once
 from dialweave.operators.graph.components import connected_components
 from dialweave.operators.groups import without_large_groups
-from dialweave.operators.lookup import Lookup
+from dialweave.operators.lookup import looked_up
 from dialweave.operators.ordering import number_runs
 from dialweave.operators.ranked_lists import ranked_lists
 from dialweave.plans.accounts import mobile_sightings
@@ -38,7 +38,7 @@ def watched_visits(visits: DataFrame, watch_list: DataFrame, *details: Column |
     """
     mac = last_mac(percent_decode(F.col("url")), TRACKER_SEPARATORS)
     found = computed_once(visits.dropna(subset="subscriber"), mac=mac).dropna(subset="mac")
-    return Lookup(watch_list, "mac").matching(found.select(*details, "subscriber", "mac"))
+    return looked_up(found.select(*details, "subscriber", "mac"), watch_list, "mac", "left_semi")
 
 
 def device_profiles(visits: DataFrame, macs: DataFrame) -> DataFrame:

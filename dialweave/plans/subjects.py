@@ -11,7 +11,7 @@ from dialweave.operators.columns import computed_once
 from dialweave.operators.graph.adjacency import degrees, hubs, links, neighbor_lists, overlaps_from, without_hubs
 from dialweave.operators.graph.distances import nearest_sources
 from dialweave.operators.groups import bounded_arrays, first_per_key
-from dialweave.operators.lookup import Lookup
+from dialweave.operators.lookup import Lookup, looked_up
 from dialweave.operators.skew import salted_join
 from dialweave.plans.calls import contact_edges, undirected_calls
 from dialweave.scratch import checkpoint
@@ -34,7 +34,7 @@ def stored_lists(lists: DataFrame, requests: DataFrame) -> DataFrame:
     lines = lists.where("complete").select(
         "line_id", "period", F.col("owner").alias("subject"), F.col("list_text").alias("peer_list")
     )
-    return Lookup(subject_numbers(requests), "subject").matching(lines)
+    return looked_up(lines, subject_numbers(requests), "subject", "left_semi")
 
 
 def earliest_lists(lists: DataFrame, requests: DataFrame) -> DataFrame:

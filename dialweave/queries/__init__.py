@@ -27,18 +27,5 @@ from dialweave.queries import (
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = public_functions(
-    
-        calls,
-        archives,
-        subjects,
-        accounts,
-        devices,
-        hosts,
-        customers,
-        keyed,
-        logs,
-        network,
-        models,
-        quality,
-    
+    calls, archives, subjects, accounts, devices, hosts, customers, keyed, logs, network, models, quality
 )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dialweave.functions.text import field_at, file_name_of, split_fields
 from dialweave.operators.columns import computed_once
-from dialweave.operators.lookup import Lookup
+from dialweave.operators.lookup import looked_up
 from dialweave.settings import NamedFiles
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -23,7 +23,7 @@ def strip_byte_order_marks(lines: DataFrame) -> DataFrame:
     For lines kept in a table. Spark's text reader already does this when it reads files.
     """
     firsts = lines.groupBy("file_path").agg(F.min("line_id").alias("line_id"))
-    flagged = Lookup(firsts.select("line_id", F.lit(True).alias("is_first")), "line_id").attach(lines, how="left")
+    flagged = looked_up(lines, firsts.select("line_id", F.lit(True).alias("is_first")), "line_id", "left")
     line = F.col("line")
     stripped = F.when(F.col("is_first") & line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
     return flagged.withColumn("line", stripped).drop("is_first")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dialweave.operators import groups, key_ranges, ordering, pairs
 from dialweave.operators.frequent import frequent_values, top_by_count
-from dialweave.operators.lookup import Lookup, with_group_size
+from dialweave.operators.lookup import Lookup, looked_up, with_group_size
 from dialweave.operators.ranked_lists import restated_lists
 from dialweave.operators.skew import HOT_KEY_ROWS_SETTING, SHARD, HotKeys, row_hash
 from tests.support import AS_IF_LARGE, configured, in_order, rows_of
@@ -53,9 +53,29 @@ def test_lookups(spark, rows):
     assert rows_of(lookup.missing(rows, "key")) == in_order(row for row in ROWS if row[0] not in labels)
 
 
-def test_a_lookup_is_broadcast_by_its_measured_bytes(spark):
+@pytest.mark.parametrize(("threshold", "is_stored"), [("1MB", False), ("100", True)])
+def test_a_table_that_is_joined_once_is_stored_only_if_its_files_are_large(spark, rows, tmp_path, threshold, is_stored):
+    labels = {"hot": "H", "k1": "one", "k2": None, "unused": "U"}
+    spark.createDataFrame(list(labels.items()), "key string, label string").write.parquet(f"{tmp_path}/labels")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = looked_up(rows.select("serial", "key"), spark.read.parquet(f"{tmp_path}/labels"), "key", "left")
+        assert (joined.inputFiles() == []) == is_stored
+        assert rows_of(joined) == in_order((serial, key, labels.get(key)) for key, serial, _ in ROWS)
+
+
+@pytest.mark.parametrize(
+    "payload",
+    [
+        "array(repeat('x', {}))",
+        "sequence(1, {})",
+        "struct(repeat('x', {}) as `a.b`, cast(null as array<int>) as none)",
+        "array(struct(repeat('x', {})))",
+        "map(id, repeat('x', {}))",
+    ],
+)
+def test_a_lookup_is_broadcast_by_its_measured_bytes(spark, payload):
     def table(width):
-        return spark.range(10).select("id", F.array(F.repeat(F.lit("x"), width)).alias("payload"))
+        return spark.range(10).select("id", F.expr(payload.format(width)).alias("payload"))
 
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4KB"}):
         assert Lookup(table(10), "id").is_small
