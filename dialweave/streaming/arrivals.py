@@ -50,6 +50,7 @@ class Arrivals:
         self._root, self._notices = files.qualified(spark, root), files.qualified(spark, notices)
         self._announced: set[str] = set()
         self._notices_read = 0
+        self._most_tasks = 1
 
     def watch(self, start: Callable[[DataFrame], StreamingQuery]) -> StreamingQuery:
         """``start`` a stream of the lines, and feed it for as long as it runs."""
@@ -75,12 +76,15 @@ class Arrivals:
             new, size = self._new_files(), self._pace.files_per_batch
             for number, first in enumerate(range(0, len(new), size), self._notices_read):
                 store(f"{self._notices}/{number}.json", self._notice(new[first : first + size]))
+            self._read_notices()
 
     def _read_notices(self) -> None:
         file_system, notices = resolve(self._notices)
         while file_system.get_file_info(path := f"{notices}/{self._notices_read}.json").is_file:
             with file_system.open_input_stream(path) as notice:
-                self._announced.update(json.loads(entry)["file"] for entry in notice.read().splitlines())
+                entries = [json.loads(entry) for entry in notice.read().splitlines()]
+            self._announced.update(entry["file"] for entry in entries)
+            self._most_tasks = max(self._most_tasks, entries[-1]["task"] + 1)
             self._notices_read += 1
 
     def _new_files(self) -> list[Stretch]:
@@ -105,18 +109,22 @@ class Arrivals:
 
     def _line_counts(self, entries: list[dict]) -> list[int]:
         listed = self._spark.createDataFrame([one | {"task": task} for task, one in enumerate(entries)], _NOTICE_SCHEMA)
-        counted = self._in_tasks(listed, _count_lines, "task bigint, lines bigint")
+        counted = self._in_tasks(listed, len(entries), _count_lines, "task bigint, lines bigint")
         return [lines for _, lines in sorted(counted.collect())]
 
     def _lines(self) -> DataFrame:
         reader = self._spark.readStream.schema(_NOTICE_SCHEMA).option("maxFilesPerTrigger", 1)
         entries = reader.json(self._notices, mode="FAILFAST", pathGlobFilter="*.json")
-        lines = self._in_tasks(entries, _list_lines, _LINE_SCHEMA)
+        # A stream that only drains the folder knows all its notices, so it need not start workers that would stay idle.
+        tasks = self._most_tasks if self._pace.until_idle else shuffle_partitions(self._spark)
+        lines = self._in_tasks(entries, tasks, _list_lines, _LINE_SCHEMA)
         return lines if self._numbered else lines.drop("line_no")
 
-    def _in_tasks(self, entries: DataFrame, work: Callable[[str, Batches], Batches], schema: str) -> DataFrame:
+    def _in_tasks(
+        self, entries: DataFrame, tasks: int, work: Callable[[str, Batches], Batches], schema: str
+    ) -> DataFrame:
         ship_library(self._spark)
-        dealt = entries.repartitionById(shuffle_partitions(self._spark), "task")
+        dealt = entries.repartitionById(min(tasks, shuffle_partitions(self._spark)), "task")
         return dealt.mapInArrow(partial(work, self._root), schema)
 
 
