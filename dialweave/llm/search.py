@@ -54,9 +54,9 @@ def top_matches(
     """Each query's ``k`` best candidates, or all if fewer, as ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
     Both sides have an integer ``id`` and arrays of integer ``terms`` and ``weights``. The score is the exact inner
-    product, held at the ends of the 64-bit range should it pass them. Ties go to the smaller id. A row without terms
-    scores zero. A row with a null anywhere, or with arrays of unequal length, takes no part. A repeated candidate can
-    take several ranks, and a repeated query is answered again.
+    product; one among a shard's best that does not fit 64 bits fails the job. Ties go to the smaller id. A row without
+    terms scores zero. A row with a null anywhere, or with arrays of unequal length, takes no part. A repeated candidate
+    can take several ranks, and a repeated query is answered again. If either side is empty, there are no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -87,14 +87,14 @@ class Postings:
         }
 
     def scores(self, terms: list[int], weights: list[int]) -> np.ndarray:
-        """The inner product of one query with every row."""
+        """The inner product of one query with every row, in Python's integers where 64 bits may not do."""
         may_overflow = self._heaviest * sum(map(abs, weights)) > _LONG.max
         scores = np.zeros(self._rows, object if may_overflow else np.int64)
         for term, weight in zip(terms, weights):
             if weight and term in self._lists:
                 places, posted = self._lists[term]
                 np.add.at(scores, places, posted.astype(scores.dtype, copy=False) * weight)
-        return scores.clip(_LONG.min, _LONG.max).astype(np.int64) if may_overflow else scores
+        return scores
 
 
 def highest(scores: np.ndarray, k: int) -> np.ndarray:

@@ -3,8 +3,10 @@ import random
 
 import duckdb
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from dialweave.llm import queries
 from dialweave.llm.search import highest, quantised, top_matches
@@ -46,10 +48,10 @@ def test_sparse_rows_with_many_ties_over_many_shards_and_blocks(spark):
 
 def test_odd_vectors_and_fewer_candidates_than_ranks(spark):
     unusable = [(7, None), (8, [1.0, None]), (9, [math.nan, 1.0]), (10, [-math.inf]), (None, [1.0, 1.0])]
-    usable = [(0, [0.5, -0.001]), (1, []), (2, [0.0, 0.0]), (3, [1.0]), (4, [-0.999, 1.0, 9.0]), (5, [1e30, 0.0])]
+    usable = [(0, [0.5, -0.001]), (1, []), (2, [0.0, 0.0]), (3, [1.0]), (4, [-0.999, 1.0, 9.0]), (5, [2.0**47, 0.0])]
     rows = quantised(with_clashes(spark.createDataFrame(usable + unusable, "vec_id bigint, embedding array<float>")))
     assert rows_of(top_matches(rows.where("id = 0 or id > 6 or id is null"), rows, 9)) == [
-        (0, 1, 5, 2**63 - 1),
+        (0, 1, 5, 2**62),
         (0, 2, 3, 128 * 256),
         (0, 3, 1, 0),
         (0, 4, 2, 0),
@@ -57,6 +59,14 @@ def test_odd_vectors_and_fewer_candidates_than_ranks(spark):
     ]
 
 
+def test_scores_beyond_64_bits_rank_by_their_exact_value_or_fail(spark):
+    asking = spark.createDataFrame([(0, [5], [2**40])], SPARSE)
+    held = spark.createDataFrame([(1, [5], [-(2**40)]), (2, [5], [7]), (3, [5], [2**40]), (4, [5], [2**41])], SPARSE)
+    assert rows_of(top_matches(asking, held.where("id < 3"), 1)) == [(0, 1, 2, 7 * 2**40)]
+    with pytest.raises(PythonException, match="OverflowError"):
+        top_matches(asking, held, 1).collect()
+
+
 def test_a_query_can_match_its_own_id(spark):
     rows = spark.createDataFrame([(1, [5], [3]), (2, [5], [2])], SPARSE)
     assert rows_of(top_matches(rows, rows, 1, skip_own_id=False)) == [(1, 1, 1, 9), (2, 1, 1, 6)]
