@@ -37,3 +37,12 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
 
 def as_lists(items: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items)
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray, least_width: int = 0) -> np.ndarray:
+    """Arrow lists of numbers without nulls as the rows of a matrix, padded with zeros."""
+    items, bounds = flattened(lists)
+    lengths = np.diff(bounds)
+    matrix = np.zeros((len(lengths), lengths.max(initial=least_width)), items.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = items
+    return matrix

@@ -12,3 +12,8 @@ def is_finite(vector: Column) -> Column:
     """Whether the vector is present and all its components are finite numbers."""
     # Spark orders NaN above infinity, so one comparison rules out both.
     return F.coalesce(F.forall(vector, lambda component: F.abs(component) < math.inf), F.lit(False))
+
+
+def on_grid(vector: Column, scale: int, offset: int = 0) -> Column:
+    """Each component x as the integer ``floor(scale * x) + offset``. Null unless the vector ``is_finite``."""
+    return F.when(is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale) + offset))

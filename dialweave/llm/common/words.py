@@ -18,6 +18,11 @@ def word_count(column: str) -> Column:
     return F.regexp_count(whole_text(column), F.lit(WORD)).cast("bigint")
 
 
+def single_spaced(column: str) -> Column:
+    """The words of a text, joined by one space."""
+    return F.trim(F.regexp_replace(column, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """The words of each text."""
     pieces = pc.ascii_split_whitespace(texts)

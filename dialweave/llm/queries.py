@@ -8,12 +8,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialweave.llm.common.words import word_count
+from dialweave.llm.common.vectors import on_grid
+from dialweave.llm.common.words import single_spaced, word_count
 from dialweave.llm.credentials.rules import STRONG_RULES
 from dialweave.llm.credentials.scan import find_secrets
 from dialweave.llm.dedup.embeddings import near_duplicate_vectors
 from dialweave.llm.dedup.simhash import near_duplicate_texts
+from dialweave.llm.dedup.substrings import remove_repeated_passages
 from dialweave.llm.extraction.pages import extract_main_text
+from dialweave.llm.mining.negatives import hard_negatives
 from dialweave.llm.mixing.sampling import mix_sources
 from dialweave.llm.mixing.targets import cycling_weights
 from dialweave.llm.packing.sequences import pack_pieces
@@ -22,6 +25,7 @@ from dialweave.llm.scoring.language_model import LanguageModel
 from dialweave.llm.search import quantised, top_matches
 from dialweave.llm.sharding import shuffled_shards
 from dialweave.llm.toxicity.classifier import score_toxicity, train_toxicity
+from dialweave.llm.whitening.model import Whitening
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 
@@ -117,6 +121,49 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in repeats of 35 words or more, and a digest of the other words."""
+    docs = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"), window=35)
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("kept_text"), 256).alias("kept_sha256"))
+
+
+def hard_negative_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, five positives with three negatives each, at 50% to 95% of the positive's score.
+
+    Every seventh vector counts under the next of the ten labels, as mislabelled rows would.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
+    rows = read_table(spark, folder, "embeddings").select(
+        vec_id,
+        on_grid(F.col("embedding"), scale=256).alias("embedding"),
+        F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"),
+    )
+    return hard_negatives(rows, is_anchor=vec_id % 50 == 0)
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's first sixteen whitened components, on an integer grid that lies far from the origin.
+
+    ``deviation`` is its squared distance from the mean times the square of ``n``: exact, or null beyond 64 bits.
+    """
+    grid = on_grid(F.col("embedding"), scale=64, offset=1_000_000)
+    rows = read_table(spark, folder, "embeddings").select("vec_id", grid.alias("embedding"))
+    model = Whitening.fit(rows, components=16)
+    count, totals = F.lit(model.count).cast("bigint"), F.lit(model.totals).cast("array<bigint>")
+    gaps = F.zip_with("embedding", totals, lambda x, total: F.try_subtract(F.try_multiply(count, x), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    measured = model.apply(rows).select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
