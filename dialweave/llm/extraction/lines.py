@@ -6,7 +6,9 @@ A line is a block of text as a browser would lay it out, so minified and indente
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -21,14 +23,16 @@ class Element:
     """An element with the lines from ``first`` up to ``end``.
 
     ``block`` and ``container`` are the nearest of itself and its ancestors that make a line and that can be a region.
-    Text is ``unseen`` in scripts and hidden elements, and ``clickable`` in links and in inline furniture.
+    Text is ``unseen`` in scripts, hidden elements and inline furniture, ``clickable`` in links, and ``declared`` in
+    whatever calls itself the article or the main part.
     """
 
     tag: str
     parent: Element | None = None
     classes: str = ""
-    furniture: bool = False
+    claim: markup.Claim = markup.Claim.NONE
     main: bool = False
+    declared: bool = False
     unseen: bool = False
     clickable: bool = False
     block: Element | None = None
@@ -36,6 +40,20 @@ class Element:
     first: int = 0
     end: int = 0
 
+    @property
+    def look(self) -> tuple[str, str]:
+        return self.tag, self.classes
+
+    def lineage(self) -> Iterator[Element]:
+        """This element and the blocks around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+    def holds_any(self, ascending_lines: Sequence[int]) -> bool:
+        return bisect_left(ascending_lines, self.end) > bisect_left(ascending_lines, self.first)
+
 
 @dataclass(slots=True)
 class Line:
@@ -112,9 +130,12 @@ class _LineParser(HTMLParser):
 
     def _start(self, tag: str, attributes: markup.Attributes) -> None:
         parent = self._open[-1]
-        furniture = markup.is_furniture(tag, attributes)
-        element = Element(tag, parent.block, attributes.get("class", ""), furniture, markup.is_main(tag, attributes))
-        element.unseen = parent.unseen or markup.is_unseen(tag, attributes)
+        in_code = any(self._open_tags[name] for name in markup.CODE)
+        claim = markup.Claim.NONE if in_code else markup.claim_of(tag, attributes)
+        element = Element(tag, parent.block, attributes.get("class", ""), claim, markup.is_main(tag, attributes))
+        element.declared = parent.declared or markup.declares_article(tag, attributes)
+        is_inline_furniture = claim is markup.Claim.FURNITURE and tag not in markup.BLOCKS
+        element.unseen = parent.unseen or is_inline_furniture or markup.is_unseen(tag, attributes)
         element.first = len(self.lines)
         if tag in markup.BLOCKS:
             element.block, element.clickable = element, parent.clickable
@@ -123,7 +144,7 @@ class _LineParser(HTMLParser):
         else:
             # What is unseen shields the open paragraph from the blocks inside it.
             element.block, element.container = element if element.unseen else parent.block, parent.container
-            element.clickable = parent.clickable or furniture or (tag == "a" and "href" in attributes)
+            element.clickable = parent.clickable or (tag == "a" and "href" in attributes)
         self._open.append(element)
         self._open_tags[tag] += 1
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from enum import IntEnum
+from functools import lru_cache
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that shape running text. They belong to a region, and are never one themselves.
@@ -11,6 +13,11 @@ TEXT_BLOCKS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary table tbody tfoot th thead tr "
     "ul".split()
 )
+RUNNING_TEXT = TEXT_BLOCKS | {"td"}
+# The elements around everything. The root of the parsed page has no tag.
+WHOLE_PAGE = frozenset(["", "html", "body"])
+# Inside these, class names colour the syntax.
+CODE = frozenset(["code", "pre"])
 # Elements that begin and end a line.
 BLOCKS = TEXT_BLOCKS | frozenset(
     "article aside body center details dialog div fieldset footer form header hr html legend main menu nav search "
@@ -35,16 +42,28 @@ _UNSEEN = frozenset(
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The tags, ARIA roles, and words in class names and ids that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment commentlist "
-    "comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr header login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo recommended related "
-    "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "adsense advert advertisement adverts breadcrumb breadcrumbs byline commentlist consent cookie disqus footer gdpr "
+    "masthead nav navbar newsletter pager pagination paywall popup promo sidebar signup sponsored subscribe toolbar "
+    "topbar widget".split()
 )
+# These also name what articles are about, so they prove nothing beside any other word than one of layout.
+_TOPIC_WORDS = frozenset(
+    "ad ads advertising banner comment comments cookies copyright disclaimer foot header login menu modal navigation "
+    "notice recommended related replies reply share sharing side social sponsor".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box buttons col column container content entry form global inline "
+    "inner item js left links list main page panel post posts primary reader right section site slot stories text "
+    "thread top unit user wrap wrapper".split()
+)
+# And these are as often a part of an article as a thread below it.
+_DOUBTFUL_WORDS = frozenset("discussion responses reviews".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 # A class name with one of these words describes the page or its subject, not the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -52,6 +71,15 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 Attributes = Mapping[str, str]
 
 
+class Claim(IntEnum):
+    """How surely an element is a menu, header, footer, sidebar, notice, advert, form or comment."""
+
+    NONE = 0
+    SUSPECT = 1
+    HEADER = 2
+    FURNITURE = 3
+
+
 def is_unseen(tag: str, attributes: Attributes) -> bool:
     return (
         tag in _UNSEEN
@@ -65,14 +93,28 @@ def is_main(tag: str, attributes: Attributes) -> bool:
     return tag == "main" or attributes.get("role") == "main"
 
 
-def is_furniture(tag: str, attributes: Attributes) -> bool:
-    """Whether the element calls itself a menu, header, footer, sidebar, notice, advert, form or comment."""
-    if tag in ("html", "body") or is_main(tag, attributes):
-        return False
+def declares_article(tag: str, attributes: Attributes) -> bool:
+    names = attributes.get("class", "").split()
+    return tag == "article" or is_main(tag, attributes) or (tag != "body" and not _ARTICLE_NAMES.isdisjoint(names))
+
+
+def claim_of(tag: str, attributes: Attributes) -> Claim:
+    if tag in WHOLE_PAGE or tag in HEADINGS or is_main(tag, attributes):
+        return Claim.NONE
     if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if _DESCRIBING_WORDS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words):
-            return tag not in HEADINGS
-    return False
+        return Claim.FURNITURE
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    by_name = max((_claim_by_name(name, tag in ("article", "section")) for name in names), default=Claim.NONE)
+    return max(by_name, Claim.HEADER) if tag == "header" else by_name
+
+
+@lru_cache(maxsize=4096)
+def _claim_by_name(name: str, may_name_a_topic: bool) -> Claim:
+    """``user-comments`` is furniture, but ``side-effects`` is merely suspect."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    telling = words & (_FURNITURE_WORDS | _TOPIC_WORDS)
+    if words & _DESCRIBING_WORDS or not (telling or words & _DOUBTFUL_WORDS):
+        return Claim.NONE
+    if words <= telling | _LAYOUT_WORDS or (words & _FURNITURE_WORDS and not may_name_a_topic):
+        return Claim.HEADER if telling == {"header"} else Claim.FURNITURE
+    return Claim.SUSPECT

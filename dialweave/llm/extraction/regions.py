@@ -1,48 +1,57 @@
 """Choosing a page's content by its text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-The ratios of the lines are smoothed with a Gaussian and clustered into two groups by a threshold. The dense group
-locates the article, and the element around it gives the region its edges, so that headings and short paragraphs
-stay. Comments and notices are as dense as prose, so what the markup declares to be such has a ratio of zero.
+The ratios of the lines are smoothed with a Gaussian and clustered into two groups by a threshold. Dense lines are
+content. Thin ones are clutter and part the page into regions, unless they are running text, such as a heading or a
+short paragraph. The article is every region that continues the densest one.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import compress, groupby
 
 import numpy as np
 
-from dialweave.llm.common.arrays import bounds_of
 from dialweave.llm.extraction import markup
+from dialweave.llm.extraction.evidence import evidence_for
 from dialweave.llm.extraction.lines import Element, Line
 
-# An ``article`` or ``main`` element is believed if it has at least this share of the densest container's dense text.
-_LEAST_DECLARED_SHARE = 0.2
+# In looking for the densest container, text that is declared to be the article counts this many times.
+_DECLARED_WEIGHT = 4
+# So many dropped lines in a row part two regions. Fewer may be an advert in the middle of one.
+_PARTING_LINES = 3
+_SENTENCE_ENDS = tuple(".!?…。！？")
 
 
 def content_lines(lines: Sequence[Line], blocks: Sequence[Element], sigma: float) -> list[Line]:
     """The lines of the article, in page order."""
-    is_furniture = _furniture_lines(lines, blocks)
+    weight, in_header = evidence_for(lines, blocks)
     is_links = np.array([2 * line.plain < len(line.text) for line in lines], bool)
-    ratios = np.array([line.plain / max(line.tags, 1) for line in lines]) * ~(is_furniture | is_links)
+    # The logarithm keeps one very long paragraph from being a cluster of its own.
+    ratios = np.log1p(np.array([line.plain / max(line.tags, 1) for line in lines]) * weight * ~is_links)
     if not ratios.any():
         return []
-    # The logarithm keeps one very long paragraph from being a cluster of its own.
-    density = smoothed(np.log1p(ratios), sigma)
-    is_dense = density >= min(two_means_threshold(density), density[ratios > 0].max())
-    first, end = _region(lines, blocks, is_dense & (ratios > 0), is_furniture)
-    return [
-        lines[at]
-        for at in range(first, end)
-        if not is_furniture[at] and (not is_links[at] or _is_linked_prose(lines[at], is_dense[at]))
-    ]
+    density = smoothed(ratios, sigma)
+    threshold = min(two_means_threshold(density), density[ratios > 0].max())
+    is_dense = density >= threshold
+    is_content = is_dense & (ratios > 0)
+
+    stays = (weight > 0) & (is_dense | _running_text(lines, is_content))
+    stays &= ~_link_lists(lines, is_links & (weight > 0), is_dense)
+    # Of an article's header, the title and the lead stay, but not a byline or a date.
+    for at in np.flatnonzero(in_header & (ratios < density[is_dense].mean())):
+        stays[at] &= lines[at].block.tag in markup.HEADINGS or lines[at].text.endswith(_SENTENCE_ENDS)
+    if not (is_content := is_content & stays).any():
+        return []
+    return [lines[at] for at in _article(lines, is_content, stays, _regions(stays, is_links))]
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     """``values`` under a Gaussian window, with zeros beyond both ends."""
     radius = int(np.ceil(3 * sigma))
     window = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    return np.convolve(np.pad(values, radius), window / window.sum(), "valid")
+    return np.convolve(values, window / window.sum())[radius:-radius]
 
 
 def two_means_threshold(values: np.ndarray) -> float:
@@ -54,106 +63,90 @@ def two_means_threshold(values: np.ndarray) -> float:
     return ordered[np.argmax(explained) + 1]
 
 
-def _furniture_lines(lines: Sequence[Line], blocks: Sequence[Element]) -> np.ndarray:
-    """Which lines lie in furniture, sparing the title in an article's header.
+def _running_text(lines: Sequence[Line], is_content: np.ndarray) -> np.ndarray:
+    """Paragraphs, headings, items and cells, and boxes that are marked up just as a dense one is."""
+    dense_looks = {line.block.look for line in compress(lines, is_content)}
+    return np.array([line.block.tag in markup.RUNNING_TEXT or line.block.look in dense_looks for line in lines], bool)
 
-    An element that holds the page's title or main part along with most of its text is a wrapper, whatever its name.
-    """
-    text_before = bounds_of([line.plain for line in lines])
-    titles = np.array([one.first for one in blocks if (one.main or one.tag == "h1") and one.first < one.end])
-    is_heading = np.array([line.block.tag in markup.HEADINGS for line in lines], bool)
-    is_furniture = np.zeros(len(lines), bool)
-    in_article: set[Element] = set()
-    for block in blocks:
-        if block.main or block.tag == "article" or block.parent in in_article:
-            in_article.add(block)
-        if not block.furniture:
-            continue
-        span = slice(block.first, block.end)
-        has_title = np.searchsorted(titles, block.end) > np.searchsorted(titles, block.first)
-        has_most = 2 * (text_before[block.end] - text_before[block.first]) > text_before[-1]
-        if block in in_article and (block.tag == "header" or "header" in block.classes):
-            is_furniture[span] |= ~is_heading[span]
-        elif block.tag == "header" or not (has_title and has_most):
-            is_furniture[span] = True
-    return is_furniture
-
-
-def _region(
-    lines: Sequence[Line], blocks: Sequence[Element], is_content: np.ndarray, is_furniture: np.ndarray
-) -> tuple[int, int]:
-    """The span of lines that the dense ones stand for.
-
-    That is the ``article`` element with most of the dense text, if there is one. Otherwise the span runs over the
-    dense lines of the container that has most of them, and on over the paragraphs and headings next to them.
-    """
-    dense_before = bounds_of(np.array([line.plain for line in lines]) * is_content)
-
-    def dense_text(block: Element) -> int:
-        return dense_before[block.end] - dense_before[block.first]
-
-    own_text = _own_text([lines[at] for at in np.flatnonzero(is_content)])
-    container = _outermost(max(own_text, key=own_text.get), lines, is_content)
-    for declared in ([block for block in blocks if block.tag == "article"], [block for block in blocks if block.main]):
-        best = max(declared, key=dense_text, default=None)
-        if best is not None and _LEAST_DECLARED_SHARE * dense_text(container) <= dense_text(best):
-            return best.first, best.end
-
-    sections = [block for block in blocks if block.parent is container.parent and _are_alike(block, container)]
-    low, high = _adjoining(container, [section for section in sections if section in own_text], is_furniture)
-    dense = low + np.flatnonzero(is_content[low:high])
-    first, end = dense[0], dense[-1] + 1
-    while first > low and _is_running_text(lines[first - 1], container):
-        first -= 1
-    while end < high and _is_running_text(lines[end], container):
-        end += 1
-    return first - (first > 0 and lines[first - 1].block.tag == "h1"), end
-
-
-def _own_text(dense: Sequence[Line]) -> Counter[Element]:
-    """The dense text that lies directly in each container. A container of a single line counts as a paragraph."""
-    own_text: Counter[Element] = Counter()
-    for line in dense:
-        container = line.block.container
-        while container.end - container.first == 1 and container.parent:
-            container = container.parent.container
-        own_text[container] += line.plain
-    return own_text
-
-
-def _outermost(container: Element, lines: Sequence[Line], is_content: np.ndarray) -> Element:
-    """The container, or the one around it whose dense text it interrupts or continues, short of the whole page."""
-    with_text = {line.block.container for line in lines}
-    with_dense_text = {lines[at].block.container for at in np.flatnonzero(is_content)}
-    while container.parent and (outer := container.parent.container).tag not in ("body", "html", ""):
-        if outer not in (with_text if _are_alike(outer, container) else with_dense_text):
-            break
-        container = outer
-    return container
 
+def _link_lists(lines: Sequence[Line], is_links: np.ndarray, is_dense: np.ndarray) -> np.ndarray:
+    """Runs of link lines that the text around does not lift, but for headings and links among plain items."""
+    plain = {(line.block.parent, line.block.tag) for line, links in zip(lines, is_links) if not links}
+    listed = np.zeros(len(lines), bool)
+    for links, run in groupby(range(len(lines)), is_links.tolist().__getitem__):
+        if links and not is_dense[run := list(run)].all():
+            for at in run:
+                block = lines[at].block
+                among_plain = block.tag in markup.TEXT_BLOCKS and (block.parent, block.tag) in plain
+                listed[at] = block.tag not in markup.HEADINGS and not (among_plain and len(run) <= _PARTING_LINES)
+    return listed
 
-def _adjoining(container: Element, sections: Sequence[Element], is_furniture: np.ndarray) -> tuple[int, int]:
-    """The lines of the container and of the ``sections`` that continue it, with only furniture in between."""
-    low, high = container.first, container.end
-    others_before = bounds_of(~is_furniture)
-    for section in sections:
-        if others_before[section.first] == others_before[high]:
-            high = section.end
-    for section in reversed(sections):
-        if others_before[section.end] == others_before[low]:
-            low = section.first
-    return low, high
 
+def _regions(stays: np.ndarray, is_links: np.ndarray) -> np.ndarray:
+    """The number of each line's region."""
+    places = np.arange(len(stays))
+    dropped_in_a_row = places - np.maximum.accumulate(np.where(stays, places, -1))
+    return np.cumsum((dropped_in_a_row >= _PARTING_LINES) | (is_links & ~stays))
 
-def _are_alike(one: Element, other: Element) -> bool:
-    return (one.tag, one.classes) == (other.tag, other.classes)
 
+def _article(lines: Sequence[Line], is_content: np.ndarray, stays: np.ndarray, region: np.ndarray) -> Sequence[int]:
+    """The places of the article's lines.
 
-def _is_running_text(line: Line, container: Element) -> bool:
-    """Whether a thin line at the edge of ``container`` is part of its text, and not a box with a name of its own."""
-    return line.block.tag in markup.TEXT_BLOCKS or _are_alike(line.block, container) or not line.block.classes
+    Within an ``article`` element every region continues the core. Elsewhere those do that have dense text of the core
+    or of a section like it, as far as the core's frame reaches and without thin edges of other boxes.
+    """
+    homes = {at: _home(lines[at]) for at in np.flatnonzero(is_content).tolist()}
+    core, inhabited = _core(lines, homes), set(homes.values())
+    if article := next((outer for outer in core.lineage() if outer.tag == "article"), None):
+        return article.first + np.flatnonzero(stays[article.first : article.end])
+
+    sections = {home for home in inhabited if home is not core and _are_sections(home, core)}
+    inside = [at for at in homes if core.first <= at < core.end]
+    direct = (at for at in inside if (lines[at].block.container if core.tag in markup.WHOLE_PAGE else homes[at]) is core)
+    own = sorted([*direct, *(at for at, home in homes.items() if home in sections)]) or inside
+    chosen = np.flatnonzero(stays & np.isin(region, region[own])).tolist()
+    title = max((at for at in chosen if at <= own[0] and lines[at].block.tag == "h1"), default=None)
+    frame = _frame(core, title, bool(sections))
+    chosen = [at for at in chosen if at in frame]
+
+    def belongs(at: int) -> bool:
+        block = lines[at].block
+        around = (block.parent or block).container
+        return at == title or at in homes or core in (block, around) or around in inhabited or _are_sections(around, core)
+
+    ends = [place for place, at in enumerate(chosen) if belongs(at)]
+    return chosen[ends[0] : ends[-1] + 1]
+
+
+def _core(lines: Sequence[Line], homes: Mapping[int, Element]) -> Element:
+    """The container with most dense text, or the one around it whose text it interrupts, short of the whole page."""
+    dense_text: Counter[Element] = Counter()
+    for at, home in homes.items():
+        dense_text[home] += lines[at].plain * (_DECLARED_WEIGHT if home.declared else 1)
+    core, with_text = max(dense_text, key=dense_text.get), {line.block.container for line in lines}
+    while core.parent and core.tag != "article" and (outer := core.parent.container).tag not in markup.WHOLE_PAGE:
+        if outer not in (with_text if outer.look == core.look else dense_text):
+            break
+        core = outer
+    return core
+
+
+def _frame(core: Element, title: int | None, has_sections: bool) -> range:
+    """The lines that the article can span: the core with its own title, or else from the title to their common end."""
+    if title is not None and title >= core.first and not has_sections and core.tag not in markup.WHOLE_PAGE:
+        return range(core.first, core.end)
+    frame = next(outer for outer in (core.parent or core).lineage() if title is None or outer.first <= title)
+    return range(frame.first if title is None else title, frame.end)
+
+
+def _home(line: Line) -> Element:
+    """The container that a line lies directly in. A box of a single line counts as a paragraph of the one around it."""
+    container = line.block.container
+    while container.end - container.first == 1 and container.parent and container.tag != "article":
+        container = container.parent.container
+    return container
 
 
-def _is_linked_prose(line: Line, is_dense: bool) -> bool:
-    """A line that is mostly links stays if it is a heading, or a paragraph amid dense text."""
-    return line.block.tag in markup.HEADINGS or (line.block.tag == "p" and is_dense)
+def _are_sections(one: Element, other: Element) -> bool:
+    """Whether two containers are parts of one text. Bare boxes look alike by mere chance."""
+    return one.parent is other.parent and one.look == other.look and (one.tag == "section" or bool(one.classes))

@@ -1,4 +1,5 @@
 import html
+import math
 import re
 
 import numpy as np
@@ -7,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from dialweave.llm import queries
+from dialweave.llm.extraction import regions
 from dialweave.llm.extraction.lines import parse
 from dialweave.llm.extraction.pages import extract_main_text, main_text
 from dialweave.llm.extraction.regions import smoothed, two_means_threshold
@@ -16,7 +18,9 @@ from tests.support import in_order, rows_of, tables_folder
 
 # The pages and reader comments in this file are made up for the tests.
 BLOCKS = ["A title", prose(1, 60), "Short.", prose(2, 90), "The end."]
-ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+# Nothing but their ratios gives these boxes away: they have neither links nor telling names.
+CLUTTER = "".join(f'<div class="x{at}"><span><i></i><b>{at}</b></span><img><em>k</em></div>' for at in range(4))
+ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:]) + CLUTTER
 LINKS = "<ul>" + "".join(f'<li><a href="/{at}">{prose(at, 3)}</a></li>' for at in range(8)) + "</ul>"
 COMMENTS = "".join(f"<div><b>Reader {at}</b><p>{prose(at + 10, 70)}</p></div>" for at in range(6))
 NOTICE = prose(3, 30)
@@ -57,6 +61,16 @@ def test_the_query_gives_each_sample_pages_article(spark):
     assert rows_of(queries.page_texts(spark, tables_folder("sf0.01"))) == in_order(expected)
 
 
+def test_the_sample_pages_need_no_article_element():
+    pages = [page["html"] for page in corpus.sample_rows("pages", "sf0.1")]
+    assert [main_text(page.replace("article>", "div>")) for page in pages] == list(map(main_text, pages))
+
+
+def test_most_layouts_go_wrong_without_the_smoothed_ratios(monkeypatch):
+    monkeypatch.setattr(regions, "smoothed", lambda values, sigma: np.ones(len(values)))
+    assert sum(main_text(page).split("\n\n") != BLOCKS for page in LAYOUTS.values()) >= len(LAYOUTS) - 2
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_whole_article_and_nothing_else_is_found(layout):
     page = f"<!DOCTYPE html><html><head><title>Tab</title><style>p {{}}</style></head>{LAYOUTS[layout]}</html>"
@@ -64,6 +78,50 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(page.replace("><", ">\n  <")).split("\n\n") == BLOCKS
 
 
+ONE, TWO, THREE = (prose(seed, 40) for seed in (20, 21, 22))
+TRAPS = {
+    "a class that tells of comments": (f'<article class="post comments-open"><p>{ONE}<p>{TWO}</article>', [ONE, TWO]),
+    "an id that tells the topic": (f'<article id="post-social-security"><p>{ONE}<p>{TWO}</article>', [ONE, TWO]),
+    "a form around an untitled article": (f"<form>{LINKS}<article><p>{ONE}<p>{TWO}<p>{THREE}</form>", [ONE, TWO, THREE]),
+    "sections named for their topics": (
+        f'<article><h1>T</h1><section id="discussion"><p>{ONE}</section><section id="side-effects"><p>{TWO}</section>'
+        '<section id="related-work"><h2>Related work</h2><p>None.</section></article>',
+        ["T", ONE, TWO, "Related work", "None."],
+    ),
+    "a short intro and the rest": (
+        f"<h1>T</h1><div class=intro><p>{ONE}</div><div class=rest><p>{TWO}<p>{THREE}</div>",
+        ["T", ONE, TWO, THREE],
+    ),
+    "a long intro and the rest": (
+        f"<div><h1>T</h1><div class=intro><p>{ONE}<p>{TWO}</div><div class=rest><p>{THREE}<p>End.</div></div>",
+        ["T", ONE, TWO, THREE, "End."],
+    ),
+    "a lead in the header": (
+        f'<article class="post"><header><h1>T</h1><p>By A. Name<p>{ONE}</header><p>{TWO}<p>{THREE}</article>',
+        ["T", ONE, TWO, THREE],
+    ),
+    "an item that is a link": (
+        f'<article><p>{ONE}<ul><li>plain<li><a href="/x">linked</a></ul></article>',
+        [ONE, "plain", "linked"],
+    ),
+    "a lone link amid text": (f'<article><p>{ONE}<ul><li><a href="/x">linked</a></ul><p>{TWO}', [ONE, "linked", TWO]),
+    "a comment in code": (
+        f'<article><p>{ONE}<pre><span class="hljs-comment"># a long note</span> <span class="comment">#</span> x</pre>',
+        [ONE, "# a long note # x"],
+    ),
+    "an advert in a paragraph": (f'<article><p>{ONE} <span class="ad">BUY NOW</span> {TWO}', [f"{ONE} {TWO}"]),
+    "a thread with a doubtful name": (f'<article><p>{ONE}<p>{TWO}<div id="discussion">{COMMENTS}</div>', [ONE, TWO]),
+}
+
+
+@pytest.mark.parametrize("trap", TRAPS)
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_names_alone_drop_no_article_text(trap, element):
+    body, expected = TRAPS[trap]
+    for page in (body, f"<body><nav>{LINKS}</nav><div>{body}</div></div><footer>{NOTICE}</footer>"):
+        assert main_text(page.replace("article", element)).split("\n\n") == expected
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;b &lt;i&gt;\n\t&#233;&#x1F600;&nbsp;un<b>bro</b>ken<br>line <a href=x>link</a><!-- no --> </p>"
     assert main_text(page) == "a&b <i> é😀 unbroken line link"
@@ -106,6 +164,20 @@ def test_smoothing_lifts_a_thin_line_between_dense_ones_over_the_threshold():
     assert np.flatnonzero(density >= two_means_threshold(density)).tolist() == list(range(5, 12))
 
 
+@given(st.lists(st.floats(0, 9), min_size=1, max_size=30))
+def test_smoothing_and_threshold_match_their_plain_definitions(values):
+    def spread(group):
+        return sum((value - sum(group) / len(group)) ** 2 for value in group)
+
+    bell = {gap: math.exp(-gap * gap / 2) for gap in range(-3, 4)}
+    places = range(len(values))
+    plain = [sum(values[near] * bell.get(near - at, 0) for near in places) / sum(bell.values()) for at in places]
+    assert smoothed(np.array(values), 1.0).tolist() == pytest.approx(plain)
+    ordered, threshold = sorted([*values, 0]), two_means_threshold(np.array(values))
+    costs = [(spread(ordered[:cut]) + spread(ordered[cut:]), ordered[cut]) for cut in range(1, len(ordered))]
+    assert min(cost for cost, least in costs if least == threshold) == pytest.approx(min(costs)[0], abs=1e-9)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "old"), (2, "", None), (None, "plain words", "old"), (3, ARTICLE, "old"), (3, ARTICLE, "old")]
     pages = spark.createDataFrame(rows, "page_id bigint, html string, text string")
