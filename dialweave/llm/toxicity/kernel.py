@@ -8,7 +8,7 @@ The kernel is the cosine of two such feature vectors, raised to a power that sil
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -19,11 +19,10 @@ import pyarrow.compute as pc
 from dialweave.llm.common.arrays import bounds_of, ranges
 
 LENGTH = 3
-MOST_SKIPPED = 3
 
-# An occurrence is one number: its letters, which all lie below 2 ** 20, and then how many it skips.
-_LETTER_BITS = 20
-_SKIP_BITS = MOST_SKIPPED.bit_length()
+# An occurrence is one number: its letters, which all lie below 2 ** 18, and then how many it skips.
+_LETTER_BITS = 18
+_SKIP_BITS = 8
 _WORDS_AT_ONCE = 512
 
 
@@ -37,10 +36,13 @@ class _Features(NamedTuple):
 
 
 class LandmarkKernel:
-    """Compares words with ``landmarks``, through an inverted index of the landmarks' subsequences."""
+    """Compares words with ``landmarks``, through an inverted index of the landmarks' subsequences.
 
-    def __init__(self, landmarks: Sequence[str], decay: float, power: int) -> None:
-        self.landmarks, self.decay, self.power = list(landmarks), decay, power
+    An occurrence that skips more than ``most_skipped`` characters weighs nothing.
+    """
+
+    def __init__(self, landmarks: Sequence[str], decay: float, power: int, most_skipped: int) -> None:
+        self.landmarks, self.power, self._decays = list(landmarks), power, decay ** np.arange(most_skipped + 1)
         batches = self._features(pa.array(self.landmarks, pa.string()))
         entries = ((some.places[some.rows], some.codes, some.weights) for some in batches)
         owners, codes, weights = map(np.concatenate, zip(*entries))
@@ -52,7 +54,7 @@ class LandmarkKernel:
         """The kernel matrix of ``words`` and the landmarks times ``directions``, without ever holding all of it."""
         projected = np.zeros((len(words), *directions.shape[1:]))
         for some in self._features(words):
-            projected[some.places] = np.prod([self._cosines(some)] * self.power, axis=0) @ directions
+            projected[some.places] = reduce(np.multiply, [self._cosines(some)] * self.power) @ directions
         return projected
 
     def _cosines(self, words: _Features) -> np.ndarray:
@@ -66,29 +68,28 @@ class LandmarkKernel:
 
     def _features(self, words: pa.Array) -> Iterator[_Features]:
         for places, letters in _equally_long(words):
-            picks, skipped = _picks(letters.shape[1])
+            picks, skipped = _picks(letters.shape[1], len(self._decays) - 1)
             parts = ((letters << (_LETTER_BITS * step + _SKIP_BITS))[:, picks[:, step]] for step in range(LENGTH))
             occurrences = np.sort(sum(parts, skipped), axis=1)
             codes = occurrences >> _SKIP_BITS
             firsts = np.flatnonzero(np.diff(codes, axis=1, prepend=-1))
-            decays = self.decay ** np.arange(MOST_SKIPPED + 1)
-            weights = np.add.reduceat(decays[occurrences.ravel() & ((1 << _SKIP_BITS) - 1)], firsts)
+            weights = np.add.reduceat(self._decays[occurrences.ravel() & ((1 << _SKIP_BITS) - 1)], firsts)
             rows = firsts // len(picks)
             yield _Features(places, rows, codes.ravel()[firsts], weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
 
 def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all words with a space before, between and after them, and each word's length."""
-    spaced = f" {' '.join(words.to_pylist())} "
+    spaced = f" {' '.join(words.to_numpy(zero_copy_only=False))} "
     return np.frombuffer(spaced.encode("utf-32-le"), "<u4"), pc.utf8_length(words).to_numpy()
 
 
 @cache
-def _picks(length: int) -> tuple[np.ndarray, np.ndarray]:
+def _picks(length: int, most_skipped: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions of every subsequence in a word of this length, and how many characters each skips."""
-    picks = np.array(list(combinations(range(length), LENGTH)))
-    skipped = picks[:, -1] - picks[:, 0] - (LENGTH - 1)
-    return picks[skipped <= MOST_SKIPPED], skipped[skipped <= MOST_SKIPPED]
+    reach = {first: range(first + 1, min(first + LENGTH + most_skipped, length)) for first in range(length)}
+    picks = np.array([(first, *rest) for first in reach for rest in combinations(reach[first], LENGTH - 1)])
+    return picks, picks[:, -1] - picks[:, 0] - (LENGTH - 1)
 
 
 def _equally_long(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

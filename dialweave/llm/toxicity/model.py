@@ -8,13 +8,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from dialweave.llm.toxicity.labelling import label_sentences
-from dialweave.llm.toxicity.sentences import Sentences, sentences_of
+from dialweave.llm.toxicity.labelling import LabelledSentences, label_sentences
+from dialweave.llm.toxicity.sentences import NO_SPLICES, Sentences, Splicer, sentences_of
 from dialweave.llm.toxicity.svm import SentenceSvm, SvmSettings
 
 # A plain insult lies far beyond the margin. Counting it in full would make a disguised one seem slight.
-_MOST_PER_SENTENCE = 3
-# Beside the sum over the toxic sentences, the worst margin counts this much. It also ranks texts that have none.
+_MOST_PER_WORD = 1
+# Beside the sum over the toxic words, the worst margin counts this much. It also ranks texts that have none.
 _WORST_WEIGHT = 0.5
 _CALIBRATION_STEPS = 50
 _CALIBRATION_PENALTY = 0.1
@@ -24,12 +24,13 @@ _CALIBRATION_PENALTY = 0.1
 class ToxicityModel:
     """A sentence machine, and a logistic curve over its margins in a text (Platt, 1999).
 
-    The curve weighs the worst sentence and the sum over all toxic ones. Clean text around them dilutes neither.
+    The curve weighs the worst sentence and the toxic words of all sentences. Clean text around them dilutes neither.
     ``svm`` is None if there were not both toxic and clean examples to learn from, and every text then scores zero.
     """
 
     svm: SentenceSvm | None = None
     calibration: np.ndarray | None = None
+    splicer: Splicer = NO_SPLICES
 
     @classmethod
     def fit(cls, texts: pa.Array, is_toxic: np.ndarray, settings: SvmSettings = SvmSettings()) -> ToxicityModel:
@@ -37,24 +38,30 @@ class ToxicityModel:
         sentences = sentences_of(texts)
         if len(np.unique(is_toxic[sentences.text])) < 2:
             return cls()
-        svm = SentenceSvm.fit(sentences, label_sentences(sentences, is_toxic), settings)
-        summary = _summary(sentences, svm.word_margins(sentences.vocabulary), svm.bias)
-        return cls(svm, _logistic_fit(summary, is_toxic))
+        labelled = label_sentences(sentences, is_toxic)
+        svm = SentenceSvm.fit(sentences, labelled, settings)
+        summary = _summary(sentences, svm.word_margins(sentences.vocabulary))
+        return cls(svm, _logistic_fit(summary, is_toxic), _splicer(sentences, labelled))
 
     def scores(self, texts: pa.Array, word_margins: Callable[[pa.Array], np.ndarray] | None = None) -> np.ndarray:
         """The chance that each text is toxic. ``word_margins`` may stand in for the machine's, to remember them."""
         if self.svm is None:
             return np.zeros(len(texts))
-        sentences = sentences_of(texts)
+        sentences = sentences_of(texts, self.splicer)
         margins = np.asarray((word_margins or self.svm.word_margins)(sentences.vocabulary))
-        return _logistic(_summary(sentences, margins, self.svm.bias) @ self.calibration)
+        return _logistic(_summary(sentences, margins) @ self.calibration)
+
+
+def _splicer(sentences: Sentences, labelled: LabelledSentences) -> Splicer:
+    clean, times = np.unique(sentences.take(labelled.clean).words, return_counts=True)
+    shares = dict(zip(sentences.vocabulary.take(clean).to_pylist(), (times / times.sum()).tolist()))
+    return Splicer(sentences.vocabulary.take(np.unique(labelled.blamed)).to_pylist(), shares)
 
 
-def _summary(sentences: Sentences, word_margins: np.ndarray, bias: float) -> np.ndarray:
+def _summary(sentences: Sentences, word_margins: np.ndarray) -> np.ndarray:
     """For each text how toxic its sentences are, and a constant for the curve's offset."""
-    margins = sentences.sums(word_margins) + bias
-    toxic_mass = np.bincount(sentences.text, margins.clip(0, _MOST_PER_SENTENCE), sentences.text_count)
-    worst = sentences.text_maxima(margins, -1).clip(max=1)
+    toxic_mass = np.bincount(sentences.text, sentences.sums(word_margins.clip(0, _MOST_PER_WORD)), sentences.text_count)
+    worst = sentences.text_maxima(sentences.maxima(word_margins), -1).clip(max=_MOST_PER_WORD)
     return np.column_stack([np.log1p(toxic_mass) + _WORST_WEIGHT * worst, np.ones(sentences.text_count)])
 
 

@@ -1,26 +1,26 @@
-"""Texts as sentences, and sentences as sets of words that are rid of the usual disguises."""
+"""Texts as sentences, and sentences as sets of all the words that can be read in them."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dialweave.llm.common.arrays import bounds_of, owners_of, ranges
+from dialweave.llm.common.arrays import as_lists, bounds_of, owners_of, ranges
 from dialweave.llm.common.words import split_words
 
-# Longer sentences and words are cut, which bounds the noise that adds up in one and the kernel's cost on the other.
-LONGEST_SENTENCE = 32
-LONGEST_WORD = 24
+# A longer run of letters is read in windows of this length, each of which overlaps half of the one before.
+WINDOW = 32
 
 _SPELLED_OUT = re.compile(r"(?<!\w)(?:[^\W\d_][^\w\s]? ){3,}[^\W\d_](?!\w)")
-_LONG_TOKEN = re.compile(rf"[^\t-\r ]{{{LONGEST_WORD + 1},}}")
-_LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
-# For RE2, which finds the few texts in which either of the above may match.
-_MAY_NEED_MENDING = rf"(?: \pL[^\pL\s]?){{2}} \pL(?:\PL|$)|[^\t-\r ]{{{LONGEST_WORD + 1}}}"
+# For RE2, which finds the few texts in which the above may match.
+_MAY_BE_SPELLED_OUT = r"(?: \pL[^\pL\s]?){2} \pL(?:\PL|$)"
+# Tokens are not joined if clean text would put them side by side, by chance, at this share of its places.
+_COINCIDENCE = 1e-8
 
 
 class Sentences(NamedTuple):
@@ -53,53 +53,91 @@ class Sentences(NamedTuple):
         words = self.words[ranges(self.bounds[places], sizes)]
         return self._replace(words=words, bounds=bounds_of(sizes), text=self.text[places])
 
-    def with_lone_words(self, words: list[str]) -> Sentences:
-        """These sentences, followed by one new text of one sentence for each of ``words``."""
-        new = np.arange(len(words))
-        return Sentences(
-            pa.concat_arrays([self.vocabulary, pa.array(words, self.vocabulary.type)]),
-            np.append(self.words, len(self.vocabulary) + new),
-            np.append(self.bounds, self.bounds[-1] + 1 + new),
-            np.append(self.text, self.text_count + new),
-            self.text_count + len(words),
-        )
 
+class Splicer:
+    """Finds neighbouring tokens that spell one of ``words`` together, such as ``id iot``.
 
-def sentences_of(texts: pa.Array) -> Sentences:
+    Comparing every run of tokens with the landmarks would cost many times as much as all the rest. ``clean_shares``
+    are the frequencies of words in clean text, by which two common words that merely happen to meet are left apart.
+    """
+
+    def __init__(self, words: Sequence[str], clean_shares: Mapping[str, float]) -> None:
+        self._words = pa.array(words, pa.string())
+        self._starts = pa.array({word[:end] for word in words for end in range(1, len(word))}, pa.string())
+        pieces = {word[start:end] for word in words for end in range(len(word) + 1) for start in range(end)}
+        shares = {piece: clean_shares[piece] for piece in pieces if piece in clean_shares}
+        self._pieces, self._shares = pa.array(shares.keys(), pa.string()), np.array([*shares.values(), 0.0])
+
+    def runs(self, spellings: pa.Array, codes: np.ndarray, opens: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """The first tokens of such runs, and what they spell. ``opens`` marks every sentence's start, and the end."""
+        shares = self._shares[pc.index_in(spellings, self._pieces).fill_null(-1).to_numpy()]
+        firsts = np.flatnonzero(_is_in(spellings, self._starts)[codes])
+        so_far, chance, length = spellings.take(codes[firsts]), shares[codes[firsts]], 1
+        while len(firsts):
+            goes_on = ~opens[firsts + length] & _is_in(so_far, self._starts)
+            firsts, following = firsts[goes_on], codes[firsts[goes_on] + length]
+            so_far = pc.binary_join_element_wise(so_far.filter(goes_on), spellings.take(following), "")
+            chance, length = chance[goes_on] * shares[following], length + 1
+            is_word = _is_in(so_far, self._words) & (chance < _COINCIDENCE)
+            yield firsts[is_word], so_far.filter(is_word)
+
+
+NO_SPLICES = Splicer([], {})
+
+
+def sentences_of(texts: pa.Array, splicer: Splicer = NO_SPLICES) -> Sentences:
     """The sentences of whole texts. They end at a full stop, a question or exclamation mark, or a line end.
 
-    A word is the lower-cased letters of a token, so ``I.d.i.o.t`` and ``id*iot`` are both ``idiot``, and so is the
-    spelled-out ``i d i o t``. Sentences without any word are left out.
+    A token is read as all its letters in lower case, so ``I.d.i.o.t`` and ``id--iot`` are ``idiot`` however long the
+    filling is, and so is the spelled-out ``i d i o t``. It is also read as each of its runs of letters, which parts
+    ``you,idiot``. Sentences without any word are left out.
     """
-    tokens = split_words(pc.replace_substring(_mended(texts), "\n", " . "))
+    tokens = split_words(pc.replace_substring(_closed_up(texts), "\n", " . "))
     coded = tokens.values.dictionary_encode()
-    token_codes, text_bounds = coded.indices.to_numpy(), tokens.offsets.to_numpy()
+    codes, text_bounds = coded.indices.to_numpy(), tokens.offsets.to_numpy()
     closes = pc.match_substring_regex(coded.dictionary, r"[.!?。！？][^\pL\pN]*$").to_numpy(zero_copy_only=False)
-    opens = _sentence_starts(closes[token_codes], text_bounds)
-
-    letters = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"\PL+", "").dictionary_encode()
-    codes = letters.indices.to_numpy()[token_codes]
-    is_word = pc.binary_length(letters.dictionary).to_numpy()[codes] > 0
-    pairs = np.sort(((np.cumsum(opens) - 1) << 32 | codes)[is_word])
+    opens = np.append(True, closes[codes])
+    opens[text_bounds] = True
+    sentence, text = np.cumsum(opens[:-1]) - 1, owners_of(text_bounds)[opens[:-1]]
+
+    runs = split_words(pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"\PL+", " "))
+    letters = pc.binary_join(runs, "")
+    has_letters = (pc.binary_length(letters).to_numpy() > 0)[codes]
+    codes, sentence = codes[has_letters], sentence[has_letters]
+    readings = _readings(letters, runs)
+    splices = list(splicer.runs(letters, codes, np.append(np.diff(sentence, prepend=-1) > 0, True)))
+    words = pa.concat_arrays([readings.values, *(spelled for _, spelled in splices)]).dictionary_encode()
+
+    reading_bounds, word_codes = readings.offsets.to_numpy(), words.indices.to_numpy()
+    counts = np.diff(reading_bounds)[codes]
+    found = np.append(word_codes[ranges(reading_bounds[codes], counts)], word_codes[reading_bounds[-1] :])
+    owners = np.concatenate([np.repeat(sentence, counts), *(sentence[firsts] for firsts, _ in splices)])
+    pairs = np.sort(owners << 32 | found)
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    sizes = np.bincount(pairs >> 32, minlength=opens.sum())
-    text = owners_of(text_bounds)[opens][sizes > 0]
-    return Sentences(letters.dictionary, pairs & 0xFFFFFFFF, bounds_of(sizes[sizes > 0]), text, len(texts))
+    sizes = np.bincount(pairs >> 32, minlength=len(text))
+    return Sentences(words.dictionary, pairs & 0xFFFFFFFF, bounds_of(sizes[sizes > 0]), text[sizes > 0], len(texts))
 
 
-def _sentence_starts(closes: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    opens = np.concatenate([[True], closes])
-    opens[text_bounds] = True
-    places = np.arange(len(closes))
-    return (places - np.maximum.accumulate(places * opens[:-1])) % LONGEST_SENTENCE == 0
+def _readings(letters: pa.Array, runs: pa.ListArray) -> pa.ListArray:
+    """For each distinct token its ``letters``, and its ``runs`` if there are several; long ones in windows."""
+    run_owners = owners_of(runs.offsets.to_numpy())
+    is_part = runs.value_lengths().to_numpy()[run_owners] > 1
+    words = pa.concat_arrays([letters, runs.values.filter(is_part)])
+    owners = np.append(np.arange(len(letters)), run_owners[is_part])
+    is_long, step = pc.utf8_length(words).to_numpy() > WINDOW, WINDOW // 2
+    long_words = words.filter(is_long).to_pylist()
+    cut = ([word[at : at + WINDOW] for at in range(0, len(word) - step, step)] for word in long_words)
+    windows = pa.array(cut, pa.list_(pa.string()))
+    words = pa.concat_arrays([words.filter(~is_long), windows.values])
+    owners = np.append(owners[~is_long], np.repeat(owners[is_long], windows.value_lengths().to_numpy()))
+    return as_lists(words.take(np.argsort(owners, kind="stable")), bounds_of(np.bincount(owners)))
 
 
-def _mended(texts: pa.Array) -> pa.Array:
-    """The texts with overlong tokens broken into their runs of letters, and spelled-out words closed up."""
+def _closed_up(texts: pa.Array) -> pa.Array:
+    suspect = pc.match_substring_regex(texts, _MAY_BE_SPELLED_OUT)
+    mended = (_SPELLED_OUT.sub(lambda run: run[0].replace(" ", ""), text) for text in texts.filter(suspect).to_pylist())
+    return pc.replace_with_mask(texts, suspect, pa.array(mended, texts.type))
 
-    def mend(text: str) -> str:
-        closed_up = _SPELLED_OUT.sub(lambda match: match[0].replace(" ", ""), text)
-        return _LONG_TOKEN.sub(lambda match: " ".join(_LETTERS.findall(match[0])), closed_up)
 
-    suspect = pc.match_substring_regex(texts, _MAY_NEED_MENDING)
-    return pc.replace_with_mask(texts, suspect, pa.array(map(mend, texts.filter(suspect).to_pylist()), texts.type))
+def _is_in(words: pa.Array, known: pa.Array) -> np.ndarray:
+    return pc.is_in(words, known).to_numpy(zero_copy_only=False)

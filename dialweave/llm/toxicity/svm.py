@@ -1,45 +1,50 @@
-"""A support vector machine over sentences, with a Nyström approximation of their string kernel.
+"""A support vector machine over sentences, with a Nyström approximation of the string kernel.
 
-The kernel of two sentences is the sum of the subsequence kernel over their pairs of words. The landmarks are
-one-word sentences: the words on which toxic sentences are most often blamed, and the clean words most like them.
-Whitened by the landmarks' own kernel matrix, a sentence's kernel values are features for a linear machine (Williams
-and Seeger, 2001). Its margin is then a sum over the sentence's words, so scoring needs one number per distinct word.
+A sentence is a bag of words and as toxic as its worst one (Andrews, Tsochantaridis and Hofmann, 2002). So a toxic
+sentence is an example through the word that it is blamed on, plain and disguised, and a clean one through all its
+words. The landmarks are the commonest toxic examples and the clean words most like them. Whitened by the landmarks' own
+kernel matrix, kernel values are features for a linear machine (Williams and Seeger, 2001).
 """
 
 from __future__ import annotations
 
+import random
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from dialweave.llm.toxicity.kernel import LandmarkKernel
 from dialweave.llm.toxicity.labelling import LabelledSentences
 from dialweave.llm.toxicity.sentences import Sentences
 
-# A word that is blamed this often is also shown to the machine with a character inserted.
+# A word that is blamed this often is also shown to the machine with letters inserted.
 _BLAMES_TO_DISGUISE = 3
+# Stands for any inserted letter that resembles nothing.
+_FILLER = "_"
 _FITS = 3
-_CLEAN_SENTENCES_PER_FIT = 4096
+_CLEAN_WORDS_PER_FIT = 2048
 _NEWTON_STEPS = 100
 _SMALLEST_EIGENVALUE = 1e-6
-_SENTENCES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
 class SvmSettings:
-    """``cost`` weighs errors against the width of the margin. ``decay`` and ``power`` are those of the kernel."""
+    """``cost`` weighs errors against the width of the margin. The three before it are those of the kernel."""
 
-    toxic_landmarks: int = 128
-    clean_landmarks: int = 64
-    decay: float = 0.7
+    toxic_landmarks: int = 192
+    clean_landmarks: int = 128
+    decay: float = 0.8
     power: int = 3
-    cost: float = 3.0
+    most_skipped: int = 4
+    cost: float = 10.0
 
 
 @dataclass(frozen=True)
 class SentenceSvm:
-    """A sentence's margin is ``bias`` plus the ``word_margins`` of its distinct words. Above zero is toxic."""
+    """A sentence's margin is the greatest of its ``word_margins``. Above zero is toxic."""
 
     kernel: LandmarkKernel
     weights: np.ndarray
@@ -47,40 +52,37 @@ class SentenceSvm:
 
     @classmethod
     def fit(cls, sentences: Sentences, labelled: LabelledSentences, settings: SvmSettings) -> SentenceSvm:
-        """Start with a share of the clean sentences, and add those that each fit finds hardest.
+        """Start with a share of the clean words, and add those that each fit finds hardest.
 
-        Only sentences near the boundary shape the machine, and this spares holding the features of all the others.
+        Only words near the boundary shape the machine, and this spares holding the features of all the others.
         """
         blamed, times = np.unique(labelled.blamed, return_counts=True)
-        landmarks = blamed[np.argsort(-times, kind="stable")[: settings.toxic_landmarks]]
-        disguises = _disguised(sentences.vocabulary.take(blamed[times >= _BLAMES_TO_DISGUISE]).to_pylist())
-        toxic = np.append(labelled.toxic, len(sentences.text) + np.arange(len(disguises)))
-        sentences = sentences.with_lone_words(disguises)
-        clean = labelled.clean[:: max(1, len(labelled.clean) // _CLEAN_SENTENCES_PER_FIT)]
-        machine = cls._fit_once(sentences, toxic, clean, landmarks, settings)
+        plain = sentences.vocabulary.take(blamed[np.argsort(-times, kind="stable")]).to_pylist()
+        clean = sentences.vocabulary.take(np.setdiff1d(sentences.take(labelled.clean).words, blamed))
+        common = plain[: min(settings.toxic_landmarks, np.count_nonzero(times >= _BLAMES_TO_DISGUISE))]
+        disguises = pa.array(_disguised(common), pa.string())
+        toxic = pa.concat_arrays([pa.array(plain), disguises.filter(pc.invert(pc.is_in(disguises, clean)))])
+        landmarks = toxic[: settings.toxic_landmarks].to_pylist()
+
+        shown = np.arange(len(clean))[:: max(1, len(clean) // _CLEAN_WORDS_PER_FIT)]
+        machine = cls._fit_once(toxic, clean.take(shown), landmarks, settings)
         for fit in range(1, _FITS):
-            word_margins = machine.word_margins(sentences.vocabulary)
-            clean = np.union1d(clean, _top(labelled.clean, sentences.sums(word_margins), _CLEAN_SENTENCES_PER_FIT))
+            hardest = np.argsort(-machine.word_margins(clean), kind="stable")
+            shown = np.union1d(shown, hardest[:_CLEAN_WORDS_PER_FIT])
             if fit == 1:
-                clean_words = np.setdiff1d(sentences.take(clean).words, blamed)
-                landmarks = np.union1d(landmarks, _top(clean_words, word_margins, settings.clean_landmarks))
-            machine = cls._fit_once(sentences, toxic, clean, landmarks, settings)
+                landmarks += clean.take(hardest[: settings.clean_landmarks]).to_pylist()
+            machine = cls._fit_once(toxic, clean.take(shown), landmarks, settings)
         return machine
 
     def word_margins(self, words: pa.Array) -> np.ndarray:
-        return self.kernel.project(words, self.weights)
+        return self.kernel.project(words, self.weights) + self.bias
 
     @classmethod
-    def _fit_once(
-        cls, sentences: Sentences, toxic: np.ndarray, clean: np.ndarray, landmarks: np.ndarray, settings: SvmSettings
-    ) -> SentenceSvm:
-        words = sentences.vocabulary.take(landmarks)
-        kernel = LandmarkKernel(words.to_pylist(), settings.decay, settings.power)
-        whitening = nystrom_map(kernel)
-        examples = np.concatenate([toxic, clean])
-        some = np.split(examples, range(_SENTENCES_AT_ONCE, len(examples), _SENTENCES_AT_ONCE))
-        features = np.concatenate([_features(sentences.take(places), kernel, whitening) for places in some])
-        *weights, bias = squared_hinge_fit(features, np.repeat([1.0, -1.0], [len(toxic), len(clean)]), settings.cost)
+    def _fit_once(cls, toxic: pa.Array, clean: pa.Array, landmarks: list[str], settings: SvmSettings) -> SentenceSvm:
+        kernel = LandmarkKernel(landmarks, settings.decay, settings.power, settings.most_skipped)
+        whitening, signs = nystrom_map(kernel), np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+        features = np.column_stack([kernel.project(pa.concat_arrays([toxic, clean]), whitening), np.ones(len(signs))])
+        *weights, bias = squared_hinge_fit(features, signs, settings.cost)
         return cls(kernel, whitening @ weights, bias)
 
 
@@ -110,17 +112,11 @@ def squared_hinge_fit(features: np.ndarray, signs: np.ndarray, cost: float) -> n
     return weights
 
 
-def _disguised(words: list[str]) -> list[str]:
-    """Each word twice, with a character that matches no letter put in after a third and after two thirds of it."""
-    return [f"{word[:at]}_{word[at:]}" for word in words for at in (len(word) // 3, 2 * len(word) // 3)]
-
-
-def _features(sentences: Sentences, kernel: LandmarkKernel, whitening: np.ndarray) -> np.ndarray:
-    """Each sentence's Nyström features, and a constant for the bias."""
-    used, words = np.unique(sentences.words, return_inverse=True)
-    features = sentences._replace(words=words).sums(kernel.project(sentences.vocabulary.take(used), whitening))
-    return np.column_stack([features, np.ones(len(features))])
-
-
-def _top(places: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    return places[np.argsort(-values[places], kind="stable")[:count]]
+def _disguised(words: Sequence[str]) -> list[str]:
+    """Each word with a filler at every place inside it; then with letters of the words, and with a second filler."""
+    draw, letters = random.Random(0), sorted(set("".join(words)))
+    cuts = [(word[:at], word[at:]) for word in words for at in range(1, len(word))]
+    filled = [head + _FILLER + tail for head, tail in cuts]
+    lettered = [head + letter + tail for head, tail in cuts for letter in (draw.choice(letters), head[-1] * 2)]
+    twice = [word[:at] + _FILLER + word[at:] for word in filled for at in [draw.randrange(1, len(word))]]
+    return [*filled, *(_FILLER + word for word in words), *(word + _FILLER for word in words), *lettered, *twice]

@@ -1,4 +1,7 @@
+import math
 import random
+import re
+import string
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -12,11 +15,11 @@ from pyspark.sql import functions as F
 
 from dialweave.llm import queries
 from dialweave.llm.toxicity.classifier import THRESHOLD, score_toxicity, train_toxicity
-from dialweave.llm.toxicity.kernel import MOST_SKIPPED, LandmarkKernel
+from dialweave.llm.toxicity.kernel import LandmarkKernel
 from dialweave.llm.toxicity.labelling import label_sentences
 from dialweave.llm.toxicity.model import ToxicityModel
 from dialweave.llm.toxicity.sentences import sentences_of
-from dialweave.llm.toxicity.svm import nystrom_map, squared_hinge_fit
+from dialweave.llm.toxicity.svm import SvmSettings, nystrom_map, squared_hinge_fit
 from tests.llm import corpus
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from tests.support import tables_folder
@@ -49,11 +52,11 @@ def model():
     return fitted(TRAINING)
 
 
-def plain_kernel(word, other, decay, power):
+def plain_kernel(word, other, decay, power, most_skipped=3):
     def features(text):
         weights = Counter()
         for picks in combinations(range(len(text)), 3):
-            if (skipped := picks[2] - picks[0] - 2) <= MOST_SKIPPED:
+            if (skipped := picks[2] - picks[0] - 2) <= most_skipped:
                 weights[tuple(text[at] for at in picks)] += decay**skipped
         return weights
 
@@ -87,12 +90,57 @@ def test_held_out_labels_are_not_learned_from(spark):
         "s.t.u.p.i.d id*io-t",
         "stuuupid pathxetic",
         "wo7rthl_ess morxon idiott",
+        "id iot and mo r on",
+        "you,idiot you/moron",
     ],
 )
 def test_disguised_insults_are_caught(model, insults):
     assert model.scores(pa.array([f"{prose(900, 55)} {insults} {prose(901, 50)}"]))[0] >= THRESHOLD
 
 
+def test_a_padded_insult_scores_alike_at_any_length(model):
+    padded = [f"{'id'.ljust(width - 3, '-')}iot and {'mo'.ljust(width - 3, '-')}ron" for width in (5, 24, 25, 60, 5000)]
+    assert len(set(scores := model.scores(pa.array(padded)))) == 1 and scores[0] >= THRESHOLD
+
+
+def test_held_out_documents_stay_caught_when_every_insult_is_disguised():
+    texts = {row["doc_id"]: row["text"] or "" for row in corpus.sample_rows("documents", "sf0.1")}
+    rows = [(row["doc_id"], texts[row["doc_id"]], row["toxic"]) for row in corpus.sample_rows("labels", "sf0.1")]
+    trained, draw = fitted([row for row in rows if row[0] % 3]), random.Random(0)
+    insult = re.compile(rf"(?i)\b({'|'.join(INSULTS)}|trash|disgusting|clown|loser|scum)\b")
+
+    def flagged(some_texts):
+        return trained.scores(pa.array(some_texts)) >= THRESHOLD
+
+    def inserting(characters):
+        return lambda word: word[0][: (at := draw.randrange(1, len(word[0])))] + draw.choice(characters) + word[0][at:]
+
+    assert flagged([text for doc_id, text, toxic in rows if not doc_id % 3 and not toxic]).mean() < 0.02
+    rude = [text for doc_id, text, toxic in rows if not doc_id % 3 and toxic and insult.search(text)]
+    caught = np.array(rude)[flagged(rude)].tolist()
+    assert len(caught) > 50
+    for disguise in (inserting(string.ascii_lowercase), inserting(" "), r"you,\1"):
+        assert flagged([insult.sub(disguise, text) for text in caught]).mean() >= 0.9
+
+
+def test_scores_match_a_plain_evaluation_of_the_machine(model):
+    def margin(word):
+        settings, svm = SvmSettings(), model.svm
+        shape = (settings.decay, settings.power, settings.most_skipped)
+        return svm.weights @ [plain_kernel(word, landmark, *shape) for landmark in svm.kernel.landmarks] + svm.bias
+
+    for text in (insulting(seed, 25, seed % 3).replace("idiot", "idixot") for seed in range(500, 504)):
+        margins = [margin(word) for sentence in text.split(".") for word in set(sentence.split())]
+        summary = math.log1p(sum(min(max(one, 0), 1) for one in margins)) + min(max(*margins, -1), 1) / 2
+        expected = 1 / (1 + math.exp(-model.calibration[0] * summary - model.calibration[1]))
+        assert model.scores(pa.array([text]))[0] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("texts", [[""], ["", " ", "12 ..."], ["i"], ["id", "iot mo.", "ron"]])
+def test_texts_without_whole_words_are_clean(model, texts):
+    assert (model.scores(pa.array(texts)) < 0.1).all()
+
+
 def test_length_neither_hides_insults_nor_makes_clean_text_toxic(model):
     long, unbroken = prose(902, 60_000), prose(903, 20_000).replace(".", "")
     scores = model.scores(pa.array([long, unbroken, unbroken.replace(" ", ""), f"{long} You worthless moron."]))
@@ -114,20 +162,20 @@ def test_only_the_insulting_sentences_of_toxic_documents_are_labelled_toxic():
 
 
 def test_texts_fall_into_sentences_of_distinct_plain_words():
-    sentences = sentences_of(pa.array(["Ab, ab cd! E-f\ng h i j 12", "", "... 3", "x" * 30]))
+    sentences = sentences_of(pa.array(["Ab, ab cd! E-f\ng h i j 12", "", "... 3", "x" * 39 + "y"]))
     words = [sorted(sentences.vocabulary.take(sentences.words_of(at)).to_pylist()) for at in range(4)]
-    assert words == [["ab", "cd"], ["ef"], ["ghij"], ["x" * 6, "x" * 24]]
+    assert words == [["ab", "cd"], ["e", "ef", "f"], ["ghij"], ["x" * 32, "x" * 23 + "y"]]
     assert sentences.text.tolist() == [0, 0, 0, 3]
 
 
 @given(st.lists(WORDS, min_size=1, max_size=5), st.lists(WORDS, min_size=1, max_size=5))
 def test_the_kernel_matches_a_plain_count_of_subsequences(words, landmarks):
-    found = LandmarkKernel(landmarks, 0.6, 2).project(pa.array(words), np.eye(len(landmarks)))
+    found = LandmarkKernel(landmarks, 0.6, 2, 3).project(pa.array(words), np.eye(len(landmarks)))
     assert np.allclose(found, [[plain_kernel(word, landmark, 0.6, 2) for landmark in landmarks] for word in words])
 
 
 def test_nystrom_features_reproduce_the_kernel_with_any_landmark():
-    kernel = LandmarkKernel([*INSULTS, "idiot"], 0.7, 3)
+    kernel = LandmarkKernel([*INSULTS, "idiot"], 0.7, 3, 3)
     words = ["idiot", "idixot", "moron"]
     features = kernel.project(pa.array(words), nystrom_map(kernel))
     assert np.allclose(features @ features[0], [plain_kernel("idiot", word, 0.7, 3) for word in words])
