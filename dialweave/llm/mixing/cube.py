@@ -1,21 +1,28 @@
 """The cube method of balanced sampling (Deville and Tillé, 2004), for two totals: documents and their sizes.
 
 The inclusion chances are a point in the unit cube. The flight moves that point at random, only in directions that
-change neither total, until nearly every chance is 0 or 1. The landing settles the few that are left.
+change neither total, until nearly every chance is 0 or 1. The landing draws the few that are left, from the best
+balanced design that keeps their chances.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-# The flight ends with at most this many open chances, few enough for the landing to try every way to settle them.
+# The flight ends with at most this many open chances, few enough for the landing to weigh every way to settle them.
 LANDING_SIZE = 12
+# Rounding to whole documents of equal size misses a total by up to this many of them, in the root mean square.
+LEEWAY = 0.5
 
 _APPROACH_SIZE = 96
 _NOISE = 1e-4
 _SETTLED_WITHIN = 1e-12
-# In the landing, being one document off weighs as much as being off by this share of an average document's size.
+# In the landing, being one document off weighs as much as being off by this share of a median document's size.
 _DOCUMENT_COST = 0.05
+# Changing a chance costs this much more than the worst balance that is allowed, so it is done only where it must be.
+_CHANCE_COST = 1e4
+_MOST_PIVOTS = 500
+_PIVOT_TOLERANCE = 1e-8
 
 
 def is_open(chances: np.ndarray) -> np.ndarray:
@@ -45,22 +52,53 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     return chances
 
 
-def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Settle the last open chances in the way that is best balanced, above all on size.
+def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leeway: float = LEEWAY) -> np.ndarray:
+    """Settle the last open chances at random, so that each is kept and the totals are missed as little as can be.
 
-    This gives up exact inclusion chances for these few documents, so that even a small source comes near its target.
+    Where one document outweighs the others, even that design misses the total size by more than ``leeway`` median
+    documents. The total then comes first: only the best balanced outcomes are drawn, and these few chances give way.
     """
     chances = chances.copy()
     waiting = np.flatnonzero(is_open(chances))
-    if len(waiting):
-        choices = (np.arange(1 << len(waiting))[:, None] >> np.arange(len(waiting))) & 1
-        change = choices - chances[waiting]
-        size_error = np.abs(change @ sizes[waiting]) / max(sizes[waiting].mean(), 1)
-        cost = size_error + _DOCUMENT_COST * change.sum(axis=1) ** 2
-        chances[waiting] = choices[np.argmin(cost.round(9))]
+    if not len(waiting):
+        return chances
+    choices = (np.arange(1 << len(waiting))[:, None] >> np.arange(len(waiting))) & 1
+    change = choices - chances[waiting]
+    missed = np.abs(change @ sizes[waiting]) / max(np.median(sizes), 1)
+    costs = missed**2 + (_DOCUMENT_COST * change.sum(axis=1)) ** 2
+    shares = _cheapest_design(choices, chances[waiting], costs)
+    if shares @ missed**2 > leeway**2 + _PIVOT_TOLERANCE:
+        near = missed <= missed.min() + _DOCUMENT_COST
+        choices, shares = choices[near], _cheapest_design(choices[near], chances[waiting], costs[near])
+    chances[waiting] = random.choice(choices, p=shares)
     return chances
 
 
+def _cheapest_design(choices: np.ndarray, chances: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The distribution over ``choices`` that comes closest to these ``chances`` at least cost, by the simplex method.
+
+    Further columns raise or lower one chance each. The start is the cheapest choice, made up by those.
+    """
+    count = len(chances)
+    raising, wanted = np.eye(count, count + 1), np.append(chances, 1)
+    columns = np.vstack([raising, -raising, np.column_stack([choices, np.ones(len(choices))])])
+    basis = np.append(np.arange(count) + count * choices[costs.argmin()], 2 * count + costs.argmin())
+    costs, start = np.append(np.full(2 * count, _CHANCE_COST), costs / max(costs.max(), 1)), columns[basis]
+    for _ in range(_MOST_PIVOTS):
+        inverse = np.linalg.inv(columns[basis])
+        gains = columns @ (inverse @ costs[basis]) - costs
+        entering = np.argmax(gains.round(8))
+        if gains[entering] <= _PIVOT_TOLERANCE:
+            break
+        direction = columns[entering] @ inverse
+        shrinking = np.flatnonzero(direction > _PIVOT_TOLERANCE)
+        # Equal chances tie at every step. Breaking ties by the rows of the inverse keeps the method from circling.
+        room = (np.vstack([wanted, start]) @ inverse)[:, shrinking] / direction[shrinking]
+        basis[shrinking[np.lexsort(room.round(8)[::-1])[0]]] = entering
+    shares = np.bincount(basis, np.linalg.solve(columns[basis].T, wanted).clip(min=0), len(columns))[2 * count :]
+    return shares / shares.sum()
+
+
 def _moving_the_first(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """A direction in the null space of the constraints that moves the first document, and the others as they have room.
 

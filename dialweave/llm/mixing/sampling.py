@@ -36,6 +36,7 @@ def mix_sources(
     id_column: str = "doc_id",
     source_column: str = "source",
     pool_size: int = 16384,
+    leeway: float = cube.LEEWAY,
     seed: int = 0,
 ) -> DataFrame:
     """All ``docs`` with their ``size``, their source's ``source_size`` and ``target``, and the ``copies`` to take.
@@ -46,7 +47,10 @@ def mix_sources(
 
     Null is a source like any other, and a null size is zero. Empty documents are drawn at their source's rate, and
     nothing is taken of a source of size zero. Repeated rows and rows with null ids are drawn each on its own. The
-    result depends on the rows and the seed, and not on their order or partitions.
+    result depends on the rows and the seed, and not on their order or partitions. An empty table gives no rows.
+
+    A document's expected number of copies is its source's rate. Only where that would make a source miss its target by
+    more than ``leeway`` median documents do the chances of its last dozen give way; see ``cube.land``.
     """
     if share < 0 or max_repeats < 1 or pool_size < 4 * cube.LANDING_SIZE:
         raise ValueError(f"share must be 0 or more, max_repeats 1 or more, pool_size {4 * cube.LANDING_SIZE} or more")
@@ -62,7 +66,7 @@ def mix_sources(
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     rated = sources.attach(lined_up).withColumn("rate", rate)
     units = rated.select("row", "place", "size", "first", "last", (F.col("rate") % 1).alias("chance"))
-    drawn = rated.join(_settled(units, keyed.count, pool_size, seed), "row")
+    drawn = rated.join(_settled(units, keyed.count, pool_size, leeway, seed), "row")
     copies = (F.floor("rate") + F.col("chance")).cast("int")
     return keyed.with_plan(drawn.select("row", "size", "source_size", "target", copies.alias("copies")))
 
@@ -87,7 +91,7 @@ def _weighed_sources(lined_up: DataFrame, weights: DataFrame) -> DataFrame:
     return sources.join(summed, "source", "left").fillna(0.0, "weight")
 
 
-def _settled(units: DataFrame, count: int, pool_size: int, seed: int) -> DataFrame:
+def _settled(units: DataFrame, count: int, pool_size: int, leeway: float, seed: int) -> DataFrame:
     """Each ``row`` with its ``chance`` settled to 0 or 1.
 
     A pool is a stretch of the line of documents, so a large source fills many. Only the two sources at a pool's ends
@@ -96,7 +100,7 @@ def _settled(units: DataFrame, count: int, pool_size: int, seed: int) -> DataFra
     settled, span = [], pool_size
     while True:
         pooled = units.withColumn("pool", F.expr(f"(place - 1) div {span}"))
-        flown = map_groups(pooled, ["pool"], partial(_fly_pool, span=span, seed=seed), _UNIT_SCHEMA)
+        flown = map_groups(pooled, ["pool"], partial(_fly_pool, span=span, leeway=leeway, seed=seed), _UNIT_SCHEMA)
         if span >= count:
             return reduce(DataFrame.union, [*settled, flown]).select("row", "chance")
         stored, _ = written_table(flown, "mix-chances")
@@ -105,7 +109,7 @@ def _settled(units: DataFrame, count: int, pool_size: int, seed: int) -> DataFra
         units, span = stored.where(~is_settled), span * (pool_size // (2 * cube.LANDING_SIZE))
 
 
-def _fly_pool(pool: pa.Table, span: int, seed: int) -> pa.Table:
+def _fly_pool(pool: pa.Table, span: int, leeway: float, seed: int) -> pa.Table:
     pool = pool.drop_columns("pool").sort_by("place")
     places, sizes, firsts, lasts = (pool[name].to_numpy() for name in ("place", "size", "first", "last"))
     chances = pool["chance"].to_numpy().copy()
@@ -114,5 +118,5 @@ def _fly_pool(pool: pa.Table, span: int, seed: int) -> pa.Table:
         random = np.random.default_rng([seed % 2**64, span, places[start]])
         chances[source] = cube.fly(chances[source], sizes[source], random)
         if (firsts[start] - 1) // span == (lasts[start] - 1) // span:
-            chances[source] = cube.land(chances[source], sizes[source])
+            chances[source] = cube.land(chances[source], sizes[source], random, leeway)
     return pool.drop_columns("chance").append_column("chance", pa.array(chances))

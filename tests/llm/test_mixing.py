@@ -97,7 +97,7 @@ def test_the_flight_keeps_both_totals_and_the_landing_settles_the_rest(units, se
     flown = cube.fly(chances, sizes, np.random.default_rng(seed))
     assert cube.is_open(flown).sum() <= cube.LANDING_SIZE
     assert (flown.sum(), flown @ sizes) == pytest.approx((chances.sum(), chances @ sizes), abs=1e-3)
-    landed = cube.land(flown, sizes)
+    landed = cube.land(flown, sizes, np.random.default_rng(seed))
     assert set(landed) <= {0, 1} and (landed == flown)[~cube.is_open(flown)].all()
     assert abs((landed - chances) @ sizes) <= sizes.max(initial=0) + 1e-3
 
@@ -108,3 +108,19 @@ def test_the_flight_keeps_every_documents_expected_chance():
     errors = np.mean([cube.fly(chances, sizes, draw) for _ in range(600)], axis=0) - chances
     standardised = errors / np.sqrt(chances * (1 - chances) / 600)
     assert np.abs(standardised).max() < 4 and standardised.std() < 1.15
+
+
+@pytest.mark.parametrize("count", [10, 50])
+def test_the_landing_keeps_every_chance_and_stays_near_the_target(count):
+    draw, runs = np.random.default_rng(0), 400
+    chances, sizes = np.full(count, 0.3), draw.integers(1, 1000, count)
+    drawn = np.array([cube.land(cube.fly(chances, sizes, draw), sizes, draw) for _ in range(runs)])
+    assert np.abs(drawn.mean(axis=0) - 0.3).max() < 4 * np.sqrt(0.3 * 0.7 / runs)
+    assert np.abs((drawn - chances) @ sizes).max() < sizes.mean() / 4
+
+
+def test_a_document_that_would_overshoot_the_target_keeps_its_chance_only_with_leeway():
+    draw, chances, sizes = np.random.default_rng(0), np.full(6, 0.2), np.array([100, 10, 10, 10, 10, 10])
+    near, exact = ([cube.land(chances, sizes, draw, leeway) for _ in range(400)] for leeway in (1, np.inf))
+    assert np.abs(np.array(near) @ sizes - 30).max() <= 10
+    assert np.mean(exact, axis=0) == pytest.approx(chances, abs=0.08)
