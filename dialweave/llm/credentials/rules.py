@@ -25,6 +25,7 @@ class Rule:
     to be reported if a part with one of the roles in ``needs`` is near it.
 
     ``pattern`` must suit both ``re`` and RE2. The span is its group ``part`` if it has one, or else the whole match.
+    A match that ``is_setting`` is a name and the start of its value, which may go on with any characters.
     """
 
     kind: str
@@ -32,6 +33,7 @@ class Rule:
     pattern: str
     needs: tuple[str, ...] = ()
     accepts: Callable[[re.Match], bool] = bool
+    is_setting: bool = False
 
     @cached_property
     def compiled(self) -> re.Pattern:
@@ -66,6 +68,7 @@ STRONG_RULES = (
         SECRET,
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         accepts=_has_long_value,
+        is_setting=True,
     ),
     Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", SECRET, r"[0-9a-f]{24,}"),
@@ -81,6 +84,7 @@ WEAK_RULES = (
         ),
         needs=(IDENTIFIER, ENDPOINT),
         accepts=_has_real_value,
+        is_setting=True,
     ),
     Rule("random", SECRET, r"[A-Za-z0-9+/_-]{24,}={0,2}", needs=(IDENTIFIER,), accepts=_looks_random),
     Rule(

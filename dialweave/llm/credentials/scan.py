@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import compress
 
@@ -18,6 +19,8 @@ from dialweave.llm.credentials.rules import RULES, Rule
 # Parts link if at most this many characters lie between them.
 REACH = 200
 
+# A setting's value reaches to its closing quote, or else to the next white space.
+_VALUE = re.compile(r"""[^:=]*[:=][ \t]*(?:(["'])(?:\\.|(?!\1)[^\\\n])*+\1|\S*)""")
 _FINDINGS = "array<struct<kind: string, role: string, start: bigint, end: bigint, linked: boolean>>"
 _FINDING = pa.struct(
     {"kind": pa.string(), "role": pa.string(), "start": pa.int64(), "end": pa.int64(), "linked": pa.bool_()}
@@ -31,6 +34,8 @@ def find_secrets(
 
     A finding has a ``kind``, a ``role``, ``start`` and ``end`` in code points (end exclusive), and says whether it is
     ``linked`` to a complement. Findings are ordered by start, and then as in ``rules``. A null or empty text has none.
+    Repeated rows are each scanned, and an empty table gives no rows. A text is scanned in one piece, so it must fit a
+    task's memory about ten times over.
     """
 
     def findings(texts: pa.Array) -> pa.Array:
@@ -53,7 +58,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All ``docs`` with ``mask`` in place of each run of overlapping findings, and with a flag ``redacted``.
 
-    A text without findings stays exactly as it is, null included.
+    A setting is masked to the end of its value, even where its finding stops at a character that the rule does not
+    know. A text without findings stays exactly as it is, null included.
     """
 
     def masked_texts(texts: pa.Array) -> pa.Array:
@@ -80,5 +86,6 @@ def _masked(text: str, reported: list[tuple[Part, bool]], mask: str) -> str:
     for part, _ in reported:
         if part.start > done or not kept:
             kept.append(text[done : part.start])
-        done = max(done, part.end)
+        if part.end > done:
+            done = max(part.end, _VALUE.match(text, part.start).end()) if part.rule.is_setting else part.end
     return mask.join([*kept, text[done:]])

@@ -1,10 +1,12 @@
 import hashlib
+import random
 import re
 
 import pytest
 
 from dialweave.llm import queries
-from dialweave.llm.credentials.rules import SECRET, Rule
+from dialweave.llm.credentials.linking import linked_flags, parts_in
+from dialweave.llm.credentials.rules import RULES, SECRET, Rule
 from dialweave.llm.credentials.scan import find_secrets, redact_secrets
 from tests.llm import corpus
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashes
@@ -107,6 +109,28 @@ def test_redacting_masks_each_run_of_findings_and_leaves_none(spark):
     assert rows["db://ann:x1!z@db.example:5432/app"].text == "db://[REDACTED]:[REDACTED]@[REDACTED]/app"
 
 
+def test_no_tail_of_a_masked_value_remains(spark):
+    settings = ["password=abcdef!Tail#99", 'token: "abcdef and \\" more"', "secret='abcdef&x", "passwd=abcdef;é"]
+    redacted = redact_secrets(documents(spark, [(1, f"before {setting} after") for setting in settings]))
+    assert {row.text for row in redacted.collect()} == {"before [REDACTED] after"}
+
+
+def test_linking_matches_a_comparison_of_all_pairs():
+    def wants(rule, other):
+        return other.role in rule.needs if rule.needs else other.role != rule.role
+
+    def link(text, left, right):
+        is_near = 0 <= right.start - left.end <= 30 and "\n\n" not in text[left.start : right.start]
+        return is_near and wants(left.rule, right.rule) and wants(right.rule, left.rule)
+
+    pieces = [ACCESS, RANDOM, "user=ann", "pwd=x1!z", "host=db.example", "token=abcdefgh", "\n\n", prose(1, 5), "."]
+    for seed in range(200):
+        text = " ".join(random.Random(seed).choices(pieces, k=20))
+        parts = parts_in(text, RULES)
+        expected = [any(link(text, part, other) or link(text, other, part) for other in parts) for part in parts]
+        assert linked_flags(text, parts, 30) == expected
+
+
 def test_rules_can_be_replaced(spark):
     found = find_secrets(documents(spark, [(1, f"pin 1234 {ACCESS}")]), [Rule("pin", SECRET, r"pin (?P<part>\d{4})")])
     assert [tuple(one) for one in found.first().findings] == [("pin", "secret", 4, 8, False)]
