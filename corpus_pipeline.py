@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the
-last return rows with the columns that they were given.
+last return rows with the columns that they were given, whatever else those are called. In every stage a null text is
+an empty one, texts of any length are read whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -21,34 +22,54 @@ from dialweave.scratch import written_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model, learned from the labelled ones among them, does not find toxic."""
+    """Keep the documents that a model, learned from the labelled ones among them, does not find toxic.
+
+    Empty texts stay, and repeated rows stay or go together. Without both toxic and clean labelled documents nothing can
+    be learned: there is a warning, and everything stays.
+    """
     model = train_toxicity(docs, queries.toxicity_training_labels(spark, sf_dir))
     return score_toxicity(_beside_row(docs, "text"), model).where(F.col("predicted") == 0).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Of repeated rows one stays, and all texts without words are one group. A null id ranks last.
+    """
     return drop_near_duplicate_texts(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked and its length brought up to date."""
+    """Keep every document, with its credentials masked and ``n_chars``, if it has that column, brought up to date.
+
+    A row without credentials stays exactly as it is, with its nulls and its repeats.
+    """
     masked = redact_secrets(_beside_row(docs, "text"))
-    length = F.when(F.col("redacted"), F.length("text")).otherwise(F.col("row.n_chars"))
-    updated = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
+    updated = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("redacted"), F.length("text")).otherwise(F.col("row.n_chars"))
+        updated = updated.withField("n_chars", length)
     return masked.select(updated.alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out, or repeat them under their own ids, until each source has its share of the words."""
+    """Leave documents out, or repeat them under their own ids, until each source has its share of the words.
+
+    Null is a source like any other. Empty texts, repeated rows and rows without an id are each drawn at their source's
+    rate, and a source without any words is left out.
+    """
     weights = cycling_weights(docs, queries.SOURCE_WEIGHTS)
     sized = _beside_row(docs, "doc_id", "source", word_count("text").alias("size"))
     return repeated(mix_sources(sized, weights, max_repeats=queries.MAX_REPEATS, size=F.col("size"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a training sequence."""
-    return pack_pieces(queries.document_pieces(docs), queries.SEQUENCE_LENGTH)
+    """Every piece of every document, with its token ids and its place in a training sequence.
+
+    An empty text is a piece of one token. The pieces of a repeated document are told apart by ``copy``, and the copies
+    that the mix makes never share a sequence.
+    """
+    return pack_pieces(queries.document_pieces(docs), queries.SEQUENCE_LENGTH, most_copies=queries.MAX_REPEATS)
 
 
 STAGES = [

@@ -17,23 +17,31 @@ from dialweave.llm.packing.local_search import pack
 from dialweave.operators.ordering import number_rows
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, *, pool_size: int = 8192) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, *, pool_size: int = 8192, most_copies: int = 1) -> DataFrame:
     """All ``pieces``, which need a ``length``, with a ``sequence_id`` and their ``offset`` there, gapless from 0.
 
     The pieces are ranked by length and dealt in turn into pools of at most ``pool_size``, so that every pool has the
     same mix of long and short ones, however the input is skewed. Each pool is packed on its own, from lengths alone.
 
     Repeated rows are placed each on its own, and the result does not depend on the input's order or partitions.
-    A piece whose length is null, or not from 1 to ``capacity``, cannot be placed and gets nulls.
+    A piece whose length is null, or not from 1 to ``capacity``, cannot be placed and gets nulls. An empty table gives
+    no rows.
+
+    For a mix that repeats documents, name its ``most_copies``. Equal rows are then told apart by a ``copy`` number from
+    0, and up to so many of them go to different pools, so that no sequence holds a piece twice.
     """
     if capacity < 1 or pool_size < 1:
         raise ValueError("capacity and pool_size must be positive")
     keyed = KeyedRows(pieces, "pieces", length=F.when(F.col("length").between(1, capacity), F.col("length")))
-    pools = max(1, math.ceil(keyed.count / pool_size))
+    pools = max(1, most_copies, math.ceil(keyed.count / pool_size))
     ranked = number_rows(keyed.narrow.dropna(), ["length", "content"], "rank")
     dealt = ranked.select("row", "rank", "length", (F.col("rank") % pools).alias("pool"))
     pack_pool = partial(_pack_pool, capacity=capacity, pools=pools)
     placed = map_groups(dealt, ["pool"], pack_pool, "row bigint, sequence_id bigint, offset bigint")
+    if most_copies > 1:
+        firsts = ranked.groupBy("length", "content").agg(F.min("rank").alias("first"))
+        copies = ranked.join(firsts, ["length", "content"]).select("row", (F.col("rank") - F.col("first")).alias("copy"))
+        placed = placed.join(copies, "row")
     unplaced = keyed.narrow.where(F.col("length").isNull()).select("row")
     return keyed.with_plan(placed.unionByName(unplaced, allowMissingColumns=True))
 

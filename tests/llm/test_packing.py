@@ -111,6 +111,19 @@ def test_the_search_places_every_item_once_and_never_adds_a_bin(lengths):
     assert lower_bound(lengths, 30) <= len(bins) <= len(best_fit_decreasing(lengths, 30))
 
 
+def test_small_cases_nearly_always_reach_the_exhaustive_optimum():
+    def fewest_bins(lengths, fills=()):
+        if not lengths:
+            return len(fills)
+        first, *rest = lengths
+        joined = {(*fills[:at], fill + first, *fills[at + 1 :]) for at, fill in enumerate(fills) if fill + first <= 30}
+        return min(fewest_bins(rest, option) for option in [*joined, (*fills, first)])
+
+    cases = [random.Random(seed).choices(range(5, 18), k=8) for seed in range(200)]
+    excess = [len(pack(lengths, 30)) - fewest_bins(lengths) for lengths in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 4
+
+
 @pytest.mark.parametrize(
     "start",
     [

@@ -77,6 +77,18 @@ def test_every_copy_is_packed(outputs):
     assert max(sequence_fills(outputs["packing"])) <= 4096
 
 
+def test_copies_are_numbered_and_never_share_a_sequence(outputs):
+    pieces = [row for row in outputs["packing"] if row.doc_id != 9]
+    assert len({(row.doc_id, row.piece, row.copy) for row in pieces}) == len(pieces)
+    assert len({(row.doc_id, row.piece, row.sequence_id) for row in pieces}) == len(pieces)
+    assert {row.copy for row in pieces} == {0, 1, 2}
+
+
+def test_masking_needs_no_column_of_lengths(spark):
+    masked = corpus_pipeline.redact_credentials(spark, documents(spark, [(1, "token=made.up.1", "web")]), "")
+    assert [tuple(row) for row in masked.collect()] == [(1, "[REDACTED]", "web")]
+
+
 def test_all_stages_but_the_last_keep_the_columns(outputs):
     assert len({tuple(rows[0].asDict()) for name, rows in outputs.items() if name != "packing"}) == 1
 
