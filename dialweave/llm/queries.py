@@ -59,6 +59,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shuffled shards, with its size in bytes, line end included, and its checksum.
 
     ``law`` says what the shards balance: rows. A ninth shard would place all rows anew, so there is no ``grown_shard``.
+    A null text has the size and checksum of an empty one, 1 and 0.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
     docs = read_table(spark, folder, "documents").select(

@@ -27,7 +27,8 @@ def shuffled_shards(rows: DataFrame, shards: int, *, id_column: str = "doc_id",
     """All ``rows`` with their ``shard``, and their ``slot`` in it, gapless from 0. Shards differ by one row at most.
 
     Rows are numbered by id, null first, and rows of one id by a hash of their content, so the result does not depend
-    on the input's order or partitions. Repeated rows and equal texts each get a place of their own.
+    on the input's order or partitions. Repeated rows and equal texts each get a place of their own. Texts are
+    not looked into, so null, empty and very long ones are placed like any other. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("shards must be positive")

@@ -14,9 +14,25 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents
 from tests.support import in_order, part_files, rows_of, tables_folder
 
 
+def plain_place(number, size, seed=0):
+    """The permutation in plain integers: eight Feistel steps on SplitMix64, repeated until the number is in range."""
+
+    def split_mix(value):
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value %= 2**64
+            value = (value ^ value >> shift) * multiplier
+        return value
+
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    left, right = divmod(number, side)
+    for step in range(1, 9):
+        left, right = right, left ^ split_mix(right + split_mix(step * 0x9E3779B97F4A7C15 + seed)) % side
+    return place if (place := right * side + left) < size else plain_place(place, size, seed)
+
+
 def test_the_query_places_each_document_where_its_row_number_says(spark):
     rows = sorted(corpus.sample_rows("documents"), key=lambda row: row["doc_id"])
-    places = FeistelPermutation(len(rows)).forward(range(len(rows)))
+    places = [plain_place(number, len(rows)) for number in range(len(rows))]
     texts = [row["text"].encode() for row in rows]
     assert rows_of(queries.document_shards(spark, tables_folder("sf0.001"))) == [
         (row["doc_id"], len(text) + 1, zlib.crc32(text), "rows", place % 8, place // 8, None)
@@ -33,6 +49,11 @@ def test_odd_rows_fill_the_slots_alike_under_any_partitioning(spark, as_if_large
     assert rows_of(shuffled_shards(docs.repartition(3, "text"), 4)) == in_order(map(tuple, placed))
 
 
+def test_a_null_text_measures_like_an_empty_one(spark, tmp_path):
+    documents(spark, [(1, None), (2, "")]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.document_shards(spark, str(tmp_path)).select("size", "text_crc32")) == [(1, 0), (1, 0)]
+
+
 def test_an_empty_table_has_no_slots(spark):
     assert shuffled_shards(documents(spark, []), 8).collect() == []
 
