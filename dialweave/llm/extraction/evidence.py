@@ -31,7 +31,7 @@ class Evidence(NamedTuple):
 
 
 def evidence_for(lines: Sequence[Line], blocks: Sequence[Element]) -> Evidence:
-    """An element that holds the page's title or main part along with most of its text is a wrapper, whatever its name."""
+    """An element with the page's title or main part and most of its text is a wrapper, whatever its name."""
     text_before = bounds_of([line.plain for line in lines])
     titles = [one.first for one in blocks if (one.main or one.tag == "h1") and one.first < one.end]
     articles = [one.first for one in blocks if one.tag == "article" and one.first < one.end]
@@ -50,7 +50,8 @@ def evidence_for(lines: Sequence[Line], blocks: Sequence[Element]) -> Evidence:
             is_doubtful = block.claim is Claim.SUSPECT and (block.tag == "article" or block not in threads)
             spans[Claim.SUSPECT if is_doubtful else Claim.FURNITURE].append(block)
     inside = {claim: _covered(own, len(lines)) for claim, own in spans.items()}
-    return Evidence(np.where(inside[Claim.SUSPECT], _SUSPECT_WEIGHT, 1) * ~inside[Claim.FURNITURE], inside[Claim.HEADER])
+    weight = np.where(inside[Claim.SUSPECT], _SUSPECT_WEIGHT, 1) * ~inside[Claim.FURNITURE]
+    return Evidence(weight, inside[Claim.HEADER])
 
 
 def _threads(lines: Sequence[Line], blocks: Sequence[Element]) -> set[Element]:

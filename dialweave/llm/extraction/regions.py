@@ -102,7 +102,8 @@ def _article(lines: Sequence[Line], is_content: np.ndarray, stays: np.ndarray, r
 
     sections = {home for home in inhabited if home is not core and _are_sections(home, core)}
     inside = [at for at in homes if core.first <= at < core.end]
-    direct = (at for at in inside if (lines[at].block.container if core.tag in markup.WHOLE_PAGE else homes[at]) is core)
+    is_page = core.tag in markup.WHOLE_PAGE
+    direct = (at for at in inside if (lines[at].block.container if is_page else homes[at]) is core)
     own = sorted([*direct, *(at for at, home in homes.items() if home in sections)]) or inside
     chosen = np.flatnonzero(stays & np.isin(region, region[own])).tolist()
     title = max((at for at in chosen if at <= own[0] and lines[at].block.tag == "h1"), default=None)
@@ -112,7 +113,8 @@ def _article(lines: Sequence[Line], is_content: np.ndarray, stays: np.ndarray, r
     def belongs(at: int) -> bool:
         block = lines[at].block
         around = (block.parent or block).container
-        return at == title or at in homes or core in (block, around) or around in inhabited or _are_sections(around, core)
+        is_beside_text = core in (block, around) or around in inhabited or _are_sections(around, core)
+        return at == title or at in homes or is_beside_text
 
     ends = [place for place, at in enumerate(chosen) if belongs(at)]
     return chosen[ends[0] : ends[-1] + 1]

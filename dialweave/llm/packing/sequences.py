@@ -40,8 +40,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, pool_size: int = 8192, most
     placed = map_groups(dealt, ["pool"], pack_pool, "row bigint, sequence_id bigint, offset bigint")
     if most_copies > 1:
         firsts = ranked.groupBy("length", "content").agg(F.min("rank").alias("first"))
-        copies = ranked.join(firsts, ["length", "content"]).select("row", (F.col("rank") - F.col("first")).alias("copy"))
-        placed = placed.join(copies, "row")
+        copy = (F.col("rank") - F.col("first")).alias("copy")
+        placed = placed.join(ranked.join(firsts, ["length", "content"]).select("row", copy), "row")
     unplaced = keyed.narrow.where(F.col("length").isNull()).select("row")
     return keyed.with_plan(placed.unionByName(unplaced, allowMissingColumns=True))
 

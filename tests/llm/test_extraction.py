@@ -82,7 +82,7 @@ ONE, TWO, THREE = (prose(seed, 40) for seed in (20, 21, 22))
 TRAPS = {
     "a class that tells of comments": (f'<article class="post comments-open"><p>{ONE}<p>{TWO}</article>', [ONE, TWO]),
     "an id that tells the topic": (f'<article id="post-social-security"><p>{ONE}<p>{TWO}</article>', [ONE, TWO]),
-    "a form around an untitled article": (f"<form>{LINKS}<article><p>{ONE}<p>{TWO}<p>{THREE}</form>", [ONE, TWO, THREE]),
+    "a form and no title": (f"<form>{LINKS}<article><p>{ONE}<p>{TWO}<p>{THREE}</form>", [ONE, TWO, THREE]),
     "sections named for their topics": (
         f'<article><h1>T</h1><section id="discussion"><p>{ONE}</section><section id="side-effects"><p>{TWO}</section>'
         '<section id="related-work"><h2>Related work</h2><p>None.</section></article>',
