@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,17 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def arrow_path(uri: str) -> tuple[FileSystem, str]:
+    """A ``qualified`` path as Arrow sees it, for tasks, which have no session."""
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
+
+
+def division_name(column: str, value: str) -> str:
+    """The folder in which Spark keeps the rows that have this ``value`` in a partition column."""
+    escaped = re.sub(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""", lambda match: f"%{ord(match[0]):02X}", value)
+    return f"{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its scheme."""
     file_system, target = _resolve(spark, path)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The column that numbers, from 0, the rows over which one long list is spread.
+PAGE = "_page"
+
 
 def split_entries(list_text: Column) -> Column:
     """The non-empty entries of a list; none for a missing list."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialweave.functions.lists import PAGE
 from dialweave.jobs.run import Run
 from dialweave.plans import archives as plan
 from dialweave.scratch import checkpoint
@@ -23,7 +24,7 @@ def ranked_peer_lists(run: Run, pairs: str, output: str) -> None:
     rules = run.settings.lists
     lines = run.pairs(pairs, rules.rank_by, summed=True)
     ranked = plan.peer_lists(lines, rules.optional_limit, rules.rank_by)
-    run.pass_on(ranked.select("folder", "owner", "list_text"), output, ["owner"])
+    run.pass_on(ranked.drop("members", "total"), output, ["owner"])
     _note_dropped_keys(run, lines.where("complete"), "owner")
 
 
@@ -32,15 +33,18 @@ def stored_graph_ranking(run: Run, table: str, output: str) -> None:
     rules, pairs = run.settings.lists, checkpoint(plan.pair_table(run.spark, table).read())
     run.pass_on(run.count(pairs, pairs=F.lit(True)), f"{output}/pairs", ["owner", "peer"])
     lists = plan.owner_lists(pairs, rules.optional_limit, rules.rank_by)
-    run.pass_on(run.count(lists, listed_owners=F.lit(True)), f"{output}/lists", ["owner"])
+    opens_a_list = F.col(PAGE) == 0 if PAGE in lists.columns else F.lit(True)
+    run.pass_on(run.count(lists, listed_owners=opens_a_list), f"{output}/lists", ["owner"])
 
 
 def inverted_peer_lists(run: Run, lists: str, output: str) -> None:
     """Invert each folder's lists, giving every member a ranked list of the keys that name it."""
     lines = run.lists(lists)
     inverted = plan.inverted_lists(lines, run.settings.lists.optional_limit)
-    run.pass_on(inverted.select("folder", "member", "list_text"), output, ["member"])
-    _note_dropped_keys(run, list_entries(lines), "member")
+    run.pass_on(inverted.drop("members", "total"), output, ["member"])
+    entries = list_entries(lines, summed=True)
+    run.note(bad_entries=entries.where(F.isnull("calls")).count())
+    _note_dropped_keys(run, entries, "member")
 
 
 def list_degrees(run: Run, lists: str, output: str) -> None:

@@ -98,7 +98,8 @@ class Run:
     def pairs(self, path: str, needed_count: str | None = None, summed: bool = False) -> DataFrame:
         """Pair lines. One is bad if its ``needed_count``, or by default any count that it has, is unreadable."""
         bad = F.col(needed_count).isNull() if needed_count else ~F.col("valid")
-        return self.count(parse_pairs(self.lines(path), summed), pair_lines=F.lit(True), bad_pair_lines=bad)
+        lines = parse_pairs(self.lines(path), summed)
+        return self.count(lines, pair_lines=F.lit(True), bad_pair_lines=bad, oversized_pair_lines=F.col("oversized"))
 
     def lists(self, path: str, with_numbers: bool = False) -> DataFrame:
         return self.count(parse_lists(self.lines(path, with_numbers)), list_lines=F.lit(True))

@@ -7,16 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialweave.functions.lists import joined_in_order, ranked_list
+from dialweave.functions.lists import PAGE, ranked_list
 from dialweave.operators.groups import aggregate_small_groups, latest_per_key, without_large_groups
 from dialweave.operators.ordering import number_within
 from dialweave.operators.skew import hot_key_rows
 
+_ENTRIES_PER_PAGE = 256
+
 
 def ranked_lists(pairs: DataFrame, key: str, member: str, count: str, limit: int | None) -> DataFrame:
-    """Each key of distinct ``pairs`` with ``members``, ``total`` and ``list_text``, unless it has over ``limit``."""
+    """Each key of distinct ``pairs`` with ``members``, ``total`` and ``list_text``, unless it has over ``limit``.
+
+    Without a limit a list may be too long for any row or task. Each then comes as rows of a few hundred entries,
+    numbered in ``PAGE``, which ``write_text`` streams into one line.
+    """
     if limit is None:
-        return _lists_of_any_length(pairs, [key], member, count)
+        return _pages(pairs, [key], member, count)
     return aggregate_small_groups(pairs, [key], limit, *_list_columns(member, count))
 
 
@@ -31,23 +37,15 @@ def restated_lists(
         rows = without_large_groups(rows, keys, limit)
     latest = latest_per_key(rows.where(F.col(count).isNotNull()), [*keys, member], recency)
     if limit is None:
-        return _lists_of_any_length(latest, keys, member, count)
+        return _pages(latest, keys, member, count)
     return latest.groupBy(*keys).agg(*_list_columns(member, count))
 
 
-def _lists_of_any_length(pairs: DataFrame, keys: Sequence[str], member: str, count: str) -> DataFrame:
-    """A hot key's list is ranked and written in pages by many tasks, and only the finished texts meet in one.
-
-    A list is never cut. One beyond the two gigabytes that a Spark row can hold fails the job.
-    """
+def _pages(pairs: DataFrame, keys: Sequence[str], member: str, count: str) -> DataFrame:
+    """A hot key's entries are ranked by many tasks."""
     placed = number_within(pairs.select(*keys, member, count), keys, [F.desc(count), member], "_place")
-    page = F.floor((F.col("_place") - 1) / hot_key_rows(pairs.sparkSession)).alias("_page")
-    pages = placed.groupBy(*keys, page).agg(*_list_columns(member, count))
-    return pages.groupBy(*keys).agg(
-        F.sum("members").alias("members"),
-        F.sum("total").alias("total"),
-        joined_in_order(F.col("list_text"), F.col("_page")).alias("list_text"),
-    )
+    page = F.floor((F.col("_place") - 1) / min(_ENTRIES_PER_PAGE, hot_key_rows(pairs.sparkSession)))
+    return placed.groupBy(*keys, page.alias(PAGE)).agg(*_list_columns(member, count))
 
 
 def _list_columns(member: str, count: str) -> list[Column]:

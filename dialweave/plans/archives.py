@@ -68,7 +68,7 @@ def ranked_pairs(pairs: DataFrame) -> DataFrame:
 
 def owner_lists(pairs: DataFrame, limit: int | None = SIZE_LIMIT, rank_by: str = "total") -> DataFrame:
     """Each ``owner`` of merged pairs with its ranked ``list_text``. A pair without periods is listed with 0."""
-    return ranked_lists(pairs.fillna(0, rank_by), "owner", "peer", rank_by, limit).select("owner", "list_text")
+    return ranked_lists(pairs.fillna(0, rank_by), "owner", "peer", rank_by, limit).drop("members", "total")
 
 
 def peer_lists(pair_lines: DataFrame, limit: int | None = SIZE_LIMIT, rank_by: str = "total") -> DataFrame:
@@ -78,8 +78,8 @@ def peer_lists(pair_lines: DataFrame, limit: int | None = SIZE_LIMIT, rank_by: s
 
 def inverted_lists(lists: DataFrame, limit: int | None = SIZE_LIMIT) -> DataFrame:
     """Each ``folder`` and ``member`` with the ranked owners whose lists name it."""
-    reading_order = ["line_id", "entry_no"]
-    return restated_lists(list_entries(lists), ["member", "folder"], "owner", "calls", reading_order, limit)
+    entries, reading_order = list_entries(lists, summed=True), ["line_id", "entry_no"]
+    return restated_lists(entries, ["member", "folder"], "owner", "calls", reading_order, limit)
 
 
 def list_degrees(lists: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
 -- uses: entries
-WITH within_limit AS (SELECT * FROM entries QUALIFY count(*) OVER (PARTITION BY folder, member) <= 100),
+WITH within_limit AS (
+    SELECT * REPLACE (try_cast(regexp_extract(split_part(entry, ':', 2), '^[0-9]+$') AS BIGINT) AS calls)
+    FROM entries
+    QUALIFY count(*) OVER (PARTITION BY folder, member) <= 100
+),
 latest AS (
     SELECT *
     FROM within_limit

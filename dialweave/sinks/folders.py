@@ -10,12 +10,15 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialweave import files
+from dialweave.functions.lists import PAGE
 from dialweave.functions.text import escaped
+from dialweave.sinks.paged_lines import PagedLines
 
 FOLDER = "folder"
 
@@ -36,13 +39,23 @@ def write_text(
 
     Texts are ``escaped``, because a decoded value can hold tabs and line ends. Fields that were cut from tab-separated
     lines cannot, and are written ``verbatim`` so that the next job reads them exactly as they were.
+
+    Rows with a ``PAGE`` number continue the last field of their ``key``'s line, which may then be of any length.
     """
-    if key and file_count:
-        rows = rows.repartition(file_count, *key)
     folders = [FOLDER] if FOLDER in rows.columns else []
-    fields = (_as_field(name, kind == "string" and not verbatim) for name, kind in rows.dtypes if name != FOLDER)
+    written = [(name, kind) for name, kind in rows.dtypes if name not in (FOLDER, PAGE)]
+    fields = [_as_field(name, kind == "string" and not verbatim) for name, kind in written]
     line = F.concat_ws("\t", *fields)
-    _replace(rows.select(line.alias("line"), *folders), path, "text", folders, keep_other_folders)
+    if key and file_count:
+        rows = rows.repartition(file_count, *key)
+    if PAGE not in rows.columns:
+        _replace(rows.select(line.alias("line"), *folders), path, "text", folders, keep_other_folders)
+        return
+    pages = (rows if file_count else rows.repartition(*key)).sortWithinPartitions(*folders, *key, PAGE)
+    text = F.when(F.col(PAGE) == 0, F.concat(F.lit("\n"), line)).otherwise(fields[-1]).alias("text")
+    folder = _as_field(FOLDER, needs_escapes=False) if folders else F.lit(None).cast("string")
+    paged_lines = PagedLines.registered(rows.sparkSession)
+    _replace(pages.select(text, folder.alias(FOLDER)), path, paged_lines, keep_other_folders=keep_other_folders)
 
 
 def write_table(rows: DataFrame, path: str, divided_by: Sequence[str] = ()) -> None:
@@ -59,16 +72,16 @@ def _replace(
     rows: DataFrame, path: str, file_format: str, divided_by: Sequence[str] = (), keep_other_folders: bool = False
 ) -> None:
     spark = rows.sparkSession
-    writer = rows.write.format(file_format).partitionBy(*divided_by).mode("append")
+    save = partial(rows.write.save, format=file_format, mode="append", partitionBy=list(divided_by) or None)
     path = files.qualified(spark, path)
     if not files.list_names(spark, path):
-        writer.save(path)
+        save(path)
         return
 
     version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     parent, name = posixpath.split(path)
     work = posixpath.join(parent, "_replaced", f"{name}.{version}")
-    writer.save(f"{work}/new")
+    save(f"{work}/new")
     written = [f"/{child}" for child in files.list_names(spark, f"{work}/new") if "=" in child]
     for part in written if keep_other_folders else [""]:
         _swap(spark, f"{path}{part}", new=f"{work}/new{part}", old=f"{work}/old{part}")

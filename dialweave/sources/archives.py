@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialweave.functions.lists import entry_count_text, entry_member, split_entries
@@ -14,10 +14,15 @@ def parse_pairs(lines: DataFrame, summed: bool = False) -> DataFrame:
     """Tab-separated ``owner``, ``peer``, ``total`` and optional ``periods``. An unreadable count is null.
 
     ``complete`` lines have at least three fields; in ``valid`` ones every count present is readable too. A feed's
-    counts have nine digits at most, but ``summed`` lines may come from a merge and so hold any 64-bit figure.
+    counts have nine digits at most, but ``summed`` lines may come from a merge and so hold any 64-bit figure. A line
+    with a figure beyond that bound is ``oversized``.
     """
     figure = parse_sum if summed else parse_count
     owner, peer, total, periods = (field_at(F.col("fields"), position) for position in range(1, 5))
+
+    def is_too_large(name: str, text: Column) -> Column:
+        return F.col(name).isNull() & F.coalesce(text.rlike(r"\A[0-9]+\z"), F.lit(False))
+
     split = computed_once(lines, fields=split_fields(F.col("line")))
     return computed_once(split, total=figure(total), periods=figure(periods)).select(
         "line_id",
@@ -28,6 +33,7 @@ def parse_pairs(lines: DataFrame, summed: bool = False) -> DataFrame:
         "periods",
         total.isNotNull().alias("complete"),
         (F.col("total").isNotNull() & (F.col("periods").isNotNull() | periods.isNull())).alias("valid"),
+        (is_too_large("total", total) | is_too_large("periods", periods)).alias("oversized"),
     )
 
 
@@ -46,13 +52,17 @@ def parse_lists(lines: DataFrame) -> DataFrame:
     )
 
 
-def list_entries(lists: DataFrame) -> DataFrame:
-    """One row per non-empty entry: its ``entry_no`` from 1, its ``member`` and its count, ``calls``."""
+def list_entries(lists: DataFrame, summed: bool = False) -> DataFrame:
+    """One row per non-empty entry: its ``entry_no`` from 1, its ``member`` and its count, ``calls``.
+
+    As in pair lines, a count has nine digits at most unless the lists may be ``summed``.
+    """
+    figure = parse_sum if summed else parse_count
     entries = lists.select("*", F.posexplode(split_entries(F.col("list_text"))).alias("index", "entry"))
     return entries.withColumns(
         {
             "entry_no": F.col("index") + 1,
             "member": entry_member(F.col("entry")),
-            "calls": parse_count(entry_count_text(F.col("entry"))),
+            "calls": figure(entry_count_text(F.col("entry"))),
         }
     ).drop("index", "entry", "list_text")

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,9 @@ from dialweave.operators.frequent import frequent_values, top_by_count
 from dialweave.operators.lookup import Lookup, looked_up, with_group_size
 from dialweave.operators.ranked_lists import restated_lists
 from dialweave.operators.skew import HOT_KEY_ROWS_SETTING, SHARD, HotKeys, row_hash
-from tests.support import AS_IF_LARGE, configured, in_order, rows_of
+from dialweave.sinks.folders import write_text
+from dialweave.sinks.paged_lines import PagedLines
+from tests.support import AS_IF_LARGE, configured, in_order, rows_of, text_rows
 
 CHANCE = random.Random(7)
 ROWS = [
@@ -199,10 +202,29 @@ def test_repeats_and_bad_counts_weigh_on_the_limit_but_are_not_listed(restated):
 
 
 @pytest.mark.usefixtures("any_size")
-def test_an_unlimited_list_is_one_row(spark):
-    rows = spark.range(50).selectExpr("'k' as key", "string(id) as member", "id as n")
-    expected = [("k", 50, 1225, "".join(f"{n}:{n}|" for n in range(49, -1, -1)))]
-    assert rows_of(restated_lists(rows, ["key"], "member", "n", ["n"], None)) == expected
+def test_an_unlimited_list_is_written_as_one_line(spark, tmp_path):
+    folder = "array('', 'a/b=c')[id % 2] as folder"
+    rows = spark.range(600).selectExpr(folder, "'k' as key", "string(id) as m", "id as n")
+    short = spark.sql("select '' as folder, 'j' as key, 'é' as m, 1L as n")
+    lists = restated_lists(rows.union(short), ["key", "folder"], "m", "n", ["n"], None).drop("members", "total")
+    for file_count in (None, 1):
+        write_text(lists, str(tmp_path / "lists"), ["key"], file_count)
+        written = spark.read.text(str(tmp_path / "lists")).select("folder", "value")
+        even, odd = ("k\t" + "".join(f"{n}:{n}|" for n in range(top, -1, -2)) for top in (598, 599))
+        assert rows_of(written) == [(None, "j\té:1|"), (None, even), ("a/b=c", odd)]
+
+
+def test_a_line_is_streamed_through_far_less_memory_than_its_length(tmp_path):
+    def pages():
+        for number in range(200):
+            held.append(pa.total_allocated_bytes())
+            text = ("" if number else "\nk\t") + "x" * 100_000
+            yield pa.record_batch({"text": [text], "folder": pa.nulls(1, pa.string())})
+
+    held, writer = [], PagedLines({"path": tmp_path.as_uri()}).writer(None, False)
+    writer.commit([writer.write(pages())])
+    assert text_rows(tmp_path) == [("k", "x" * 20_000_000)]
+    assert max(held) - held[0] < 1_000_000
 
 
 @pytest.mark.usefixtures("as_if_large")
