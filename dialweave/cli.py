@@ -24,7 +24,7 @@ OPTION_HELP = {
     "broadband": "web requests from home lines",
     "calls": "call records, in yyyyMM folders",
     "codes": "folder of the code lists that the settings name",
-    "compact": "afterwards, rewrite the table as one part",
+    "compact": "afterwards, rewrite the table without its superseded versions",
     "customers": "customer records, in one folder per source",
     "entries": "table written by list_entry_decode",
     "hits_output": "folder for the hits",
@@ -35,11 +35,13 @@ OPTION_HELP = {
     "output": "folder for the result",
     "pairs": "pair lines",
     "puts": "writes to the keyed table",
+    "reapply": "also read the folders that were applied before, in case they have grown",
     "records": "tab-separated files",
     "score_only": "apply the model saved in the output instead of training",
     "source": "raw files of one table",
     "subjects": "request list, one JSON object per line",
     "table": "a table that an earlier job has stored",
+    "table_output": "folder for the stored table",
     "value_column": "column of the table to answer with",
     "visits": "web requests from phones",
     "watch_list": "hardware addresses, one per line",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from dialweave.jobs.run import Run
 from dialweave.plans import archives
 from dialweave.plans import calls as plan
+from dialweave.plans.call_archive import call_archive, restate
 from dialweave.scratch import checkpoint
 from dialweave.sinks.folders import FOLDER, write_table
 from dialweave.sources.records import folder_month, listed_months, parse_calls
@@ -32,13 +33,29 @@ def contact_graph_build(run: Run, calls: str, output: str) -> None:
 
 
 def contact_graph_monthly_update(run: Run, archive: str, calls: str, output: str) -> None:
-    """Bring the stored pair table up to date: first the archive's pair lines, then each new month once."""
+    """Bring the stored pair table up to date: first the archive's pair lines, then each new month once.
+
+    Archive lines with a figure of over nine digits are skipped, and reported as oversized.
+    """
     inputs, table = run.uncounted(), archives.pair_table(run.spark, output)
     months = {month: inputs.call_records(calls, folder_month() == month) for month in listed_months(run.spark, calls)}
-    merged = archives.update_pair_table(table, inputs.pairs(archive), months)
+    archived = (inputs if archives.ARCHIVE_LOAD in table.loads() else run).pairs(archive)
+    merged = archives.update_pair_table(table, archived, months)
     run.note(merged_now=merged, merged_in_all=list(table.loads()))
 
 
+def call_archive_restatement(run: Run, calls: str, output: str, reapply: bool = False) -> None:
+    """Apply each new monthly folder to the call archive, rewriting only the months in which it changes a record."""
+    archive = call_archive(run.spark, output)
+    applied, rewritten = {} if reapply else archive.loads(), {}
+    for month in listed_months(run.spark, calls):
+        if str(month) not in applied:
+            records = parse_calls(run.lines(calls, only_files=folder_month() == month), run.settings.calls)
+            counts = {f"lines_{month}": F.lit(True), f"lines_without_id_{month}": F.isnull("record_id")}
+            rewritten[month] = restate(archive, run.count(records, **counts), month)
+    run.note(rewritten_months=rewritten, unused_folders=archive.unused_folders())
+
+
 def call_reject_audit(run: Run, calls: str, output: str) -> None:
     """Report per month why records are dropped (audit/), and keep those with their reason (quarantine/)."""
     records = parse_calls(run.lines(calls), run.settings.calls)

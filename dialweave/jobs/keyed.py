@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from dialweave.jobs.run import Run
 from dialweave.plans import cells
 from dialweave.plans import keyed as plan
-from dialweave.scratch import checkpoint
+from dialweave.scratch import checkpoint, written_table
 from dialweave.sinks.folders import write_table
 from dialweave.sinks.merged_files import merge_new_files
 from dialweave.sources.key_lists import digest_requests, scan_requests, tagged_requests
@@ -16,13 +16,27 @@ from dialweave.sources.key_lists import digest_requests, scan_requests, tagged_r
 def keyed_table_upsert(run: Run, puts: str, output: str, compact: bool = False) -> None:
     """Merge one load of writes into the keyed table, creating it if need be. Each file counts only once.
 
-    With compact, the whole table is then rewritten as one part, which makes full reads cheapest.
+    With compact, the whole table is then rewritten without its superseded versions, which makes reads cheapest.
     """
-    table = plan.keyed_table(run.spark, output, run.settings.keys.ranges)
+    table = plan.keyed_table(run.spark, output, run.settings.keys)
     new_files = merge_new_files(table, puts, lambda only_files: plan.as_versions(run.puts(puts, only_files)))
     if compact:
         table.compact()
-    run.note(merged=new_files > 0, new_files=new_files, unused_parts=table.unused_parts())
+    run.note(merged=new_files > 0, new_files=new_files, unused_folders=table.unused_folders())
+
+
+def presplit_table_serving(run: Run, puts: str, keys: str, table_output: str, output: str) -> None:
+    """Build the keyed table anew from a backlog of writes, and answer the requested digests after each load.
+
+    The first load fixes the key ranges. The answers (load_1/ and so on) are key, range, found and value.
+    """
+    spread = run.settings.keys
+    table = plan.keyed_table(run.spark, table_output, spread)
+    loads = plan.equal_loads(written_table(run.puts(puts), "puts")[0], spread.loads)
+    for load_no, answers in enumerate(plan.serve(table, loads, digest_requests(run.lines(keys))), 1):
+        counted = run.count(answers, **{f"hits_after_load_{load_no}": F.col("found")})
+        run.write(counted.drop("load_no"), f"{output}/load_{load_no}", ["lookup_key"])
+    run.note(ranges=len(table.split_keys()) + 1, unused_folders=table.unused_folders())
 
 
 def keyed_table_scan(run: Run, table: str, keys: str, output: str) -> None:
@@ -54,7 +68,7 @@ def digest_lookup_split(run: Run, table: str, keys: str, hits_output: str, misse
 
 def keyed_column_load(run: Run, customers: str, output: str) -> None:
     """Merge new customer files into a keyed table of five columns. Cells that they do not write stay as they are."""
-    table = cells.cell_table(run.spark, output, run.settings.keys.ranges)
+    table = cells.cell_table(run.spark, output, run.settings.keys)
     new_files = merge_new_files(table, customers, lambda new: cells.as_cells(run.customers(customers, only_files=new)))
     run.note(new_files=new_files)
 

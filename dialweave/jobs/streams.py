@@ -2,38 +2,57 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
-from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dialweave.jobs.run import Run
-from dialweave.sources.gateway import with_charsets
+from dialweave.settings import Pace
 from dialweave.sources.key_lists import watched_macs
 from dialweave.sources.records import parse_calls, parse_puts, parse_visits
 from dialweave.sources.text import stream_lines
-from dialweave.streaming import folders, registers, tail
-from dialweave.streaming.delivery import follow
-
-_log = logging.getLogger(__name__)
+from dialweave.streaming import folders, ledger, offers, registers, tail
+from dialweave.streaming.arrivals import Collector
+from dialweave.streaming.delivery import COUNTERS
+from dialweave.streaming.progress import follow, progress_totals
+from dialweave.streaming.rotation import DailyLogs, RollingLog
 
 
 def log_folder_ingest(run: Run, logs: str, output: str) -> None:
     """Deliver every line of the log files arriving in the agents' folders to a table."""
-    _follow(run, folders.ingest(run.spark, logs, output, run.settings.stream))
+    _follow(run, output, partial(folders.ingest, run.spark, logs))
 
 
 def live_log_tail(run: Run, logs: str, output: str) -> None:
     """Deliver the lines appended to each agent's live log file to a table, undecoded."""
-    _follow(run, tail.tail(_growing_lines(run, logs, output), output, run.settings.stream))
+    _follow_logs(run, logs, output, tail.tail, RollingLog(run.settings.logs))
 
 
 def rolling_log_delivery(run: Run, logs: str, output: str) -> None:
     """Collect each agent's whole log across roll-overs and stops, decoded from its character set."""
-    lines = with_charsets(_growing_lines(run, logs, output), run.settings.logs)
-    _follow(run, tail.collect(lines, output, run.settings.stream))
+    _follow_logs(run, logs, output, tail.collect, RollingLog(run.settings.logs))
+
+
+def log_file_ledger(run: Run, logs: str, output: str) -> None:
+    """Collect all daily and live log files, any of which may be growing, and account for every file left unread."""
+    _follow_logs(run, logs, output, tail.tail, DailyLogs(run.settings.logs))
+
+
+def delivery_retry_counters(run: Run, logs: str, output: str) -> None:
+    """Deliver arriving log files in batches, offering refused ones again, and count all offers.
+
+    The destination refuses an agent's batches for as long as the output has a file paused/<agent>.
+    """
+    destination = offers.unless_paused(f"{output}/paused")
+    collector = offers.forward(run.spark, logs, output, destination, run.settings.stream, run.settings.offers)
+    try:
+        collector.awaitTermination()
+    finally:
+        collector.stop()
+    totals = offers.offer_counters(run.spark, output).groupBy().sum(*COUNTERS).fillna(0)
+    run.note(**dict(zip(COUNTERS, totals.first())))
 
 
 def stream_dated_log_counters(run: Run, logs: str, output: str) -> None:
@@ -49,30 +68,30 @@ def stream_log_decode(run: Run, logs: str, output: str) -> None:
 def stream_call_pair_counts(run: Run, calls: str, output: str) -> None:
     """Keep pair counts current from arriving call files, counting re-sent records once."""
     records = parse_calls(stream_lines(run.spark, calls, run.settings.stream), run.settings.calls, ["record_id"])
-    _follow(run, registers.count_call_pairs(records, output, run.settings.stream))
+    _follow(run, output, partial(registers.count_call_pairs, records))
 
 
 def stream_host_daily_counts(run: Run, visits: str, output: str) -> None:
     """Keep daily visit counts per host current, correcting past days when late rows come."""
-    _follow(run, registers.count_daily_visits(_visits(run, visits, "host", "visit_ts"), output, run.settings.stream))
+    _follow(run, output, partial(registers.count_daily_visits, _visits(run, visits, "host", "visit_ts")))
 
 
 def stream_account_first_seen(run: Run, visits: str, output: str) -> None:
     """Keep a register of subscribers and chat accounts, with their first and last sighting."""
     arriving = _visits(run, visits, "visit_id", "subscriber", "host", "referrer")
-    _follow(run, registers.register_accounts(arriving, output, run.settings.stream, run.settings.accounts))
+    _follow(run, output, partial(registers.register_accounts, arriving, rule=run.settings.accounts))
 
 
 def stream_mac_watch_alerts(run: Run, visits: str, watch_list: str, output: str) -> None:
     """Raise one alert per subscriber, listed hardware address and day."""
     arriving = _visits(run, visits, "visit_ts", "subscriber", "url")
-    _follow(run, registers.raise_mac_alerts(arriving, watched_macs(run.lines(watch_list)), output, run.settings.stream))
+    _follow(run, output, partial(registers.raise_mac_alerts, arriving, watched_macs(run.lines(watch_list))))
 
 
 def stream_keyed_upsert(run: Run, puts: str, output: str) -> None:
     """Apply arriving files of writes to the stored keyed table."""
     writes = parse_puts(stream_lines(run.spark, puts, run.settings.stream), run.settings.puts)
-    _follow(run, registers.upsert_puts(writes, output, run.settings.stream))
+    _follow(run, output, partial(registers.upsert_puts, writes, spread=run.settings.keys))
 
 
 def _visits(run: Run, path: str, *required: str) -> DataFrame:
@@ -80,14 +99,20 @@ def _visits(run: Run, path: str, *required: str) -> DataFrame:
 
 
 def _watch_logs(run: Run, path: str, output: str, stream: Callable[..., StreamingQuery]) -> None:
-    pace, logs = run.settings.stream, run.settings.logs
-    _follow(run, folders.watch(run.spark, path, output, lambda lines: stream(lines, output, pace, logs), pace, logs))
+    def start(lines: DataFrame, pace: Pace) -> StreamingQuery:
+        return stream(lines, output, pace, run.settings.logs)
+
+    _follow(run, output, partial(folders.watch, run.spark, path, start_stream=start, logs=run.settings.logs))
 
 
-def _growing_lines(run: Run, path: str, output: str) -> DataFrame:
-    run.note(files_passed_over=tail.files_passed_over(run.spark, path, output, run.settings.logs))
-    return tail.growing_lines(run.spark, path, output, run.settings.logs)
+def _follow_logs(run: Run, path: str, output: str, deliver: Callable[..., StreamingQuery], kind: RollingLog) -> None:
+    _follow(run, output, partial(tail.follow_logs, run.spark, path, deliver=deliver, kind=kind))
+    counts = dict(ledger.file_report(run.spark, output).groupBy("status").count().collect())
+    statuses = (ledger.DELIVERED, ledger.UNFINISHED, ledger.LOST, ledger.PASSED_OVER)
+    run.note(**{f"files_{status}": counts.get(status, 0) for status in statuses})
 
 
-def _follow(run: Run, query: StreamingQuery) -> None:
-    run.note(**asdict(follow(query, lambda counters: _log.info("delivered so far: %s", asdict(counters)))))
+def _follow(run: Run, output: str, stream: Callable[..., StreamingQuery | Collector]) -> None:
+    """Run a ``stream``, which takes its output and pace, and report its counters over all runs."""
+    follow(run.spark, output, partial(stream, output, pace=run.settings.stream))
+    run.note(**progress_totals(run.spark, output))

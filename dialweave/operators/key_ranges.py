@@ -1,26 +1,18 @@
-"""Cutting a key space into ranges of equally many keys, and finding the ranges that some keys lie in."""
+"""Cutting a key space into ranges of equally many keys, and finding the range that a key lies in."""
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialweave.operators.lookup import Lookup
 from dialweave.operators.ordering import number_rows
 from dialweave.scratch import measured_checkpoint
 
 # With this many sampled keys, a split key's rank has a standard error of at most 0.35% of all keys.
 SAMPLED_KEYS = 20_000
 _HASH_SPACE = 2**62
-_MOST_KEYS_IN_A_FILTER = 100
-# Spark hands a longer IN list to Parquet only as its smallest and greatest value.
-_KEYS_PER_TEST = 10
 
 
 def exact_split_keys(rows: DataFrame, key: str, ranges: int) -> DataFrame:
@@ -74,34 +66,3 @@ def range_of(key: Column, split_keys: Sequence[str | int], first: int = 0) -> Co
     lower = range_of(key, split_keys[:middle], first)
     upper = range_of(key, split_keys[middle + 1 :], first + middle + 1)
     return F.when(key < split_keys[middle], lower).otherwise(upper)
-
-
-def ranges_with_keys(ranges: Mapping[str, Sequence[str | int]], wanted: Lookup) -> list[str]:
-    """The names of the ``ranges``, each a first and a last key, that hold any ``wanted`` key. Ranges may overlap.
-
-    Of the wanted keys between two starts of ranges only the smallest matters, so no more than those are collected.
-    """
-    starts = sorted({first for first, _ in ranges.values()})
-    key, kind = F.col(wanted.key), wanted.table.schema[wanted.key].dataType.simpleString()
-    bounds = F.from_json(F.lit(json.dumps(starts)), f"array<{kind}>")
-    strides = F.lit([1 << bit for bit in range(len(starts).bit_length(), -1, -1)])
-
-    def advanced(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    between_starts = wanted.table.where(key.isNotNull()).groupBy(F.aggregate(strides, F.lit(0), advanced))
-    keys = sorted(smallest for _, smallest in between_starts.agg(F.min(key)).collect())
-    return [name for name, (first, last) in ranges.items() if bisect_left(keys, first) < bisect_right(keys, last)]
-
-
-def rows_with_keys(rows: DataFrame, key: str, wanted: Lookup) -> DataFrame:
-    """The ``rows``, among which no key is hot, whose ``key`` is ``wanted``.
-
-    A few keys become a filter that Parquet can skip row groups by. More are joined.
-    """
-    keys = wanted.table.select(F.col(wanted.key).alias(key))
-    if not wanted.is_small or wanted.row_count > _MOST_KEYS_IN_A_FILTER:
-        return rows.join(F.broadcast(keys) if wanted.is_small else keys, key, "left_semi")
-    few = [value for (value,) in keys.collect()]
-    tests = (F.col(key).isin(few[at : at + _KEYS_PER_TEST]) for at in range(0, len(few), _KEYS_PER_TEST))
-    return rows.where(reduce(or_, tests, F.lit(False)))

@@ -39,7 +39,7 @@ def valid_pairs(pair_lines: DataFrame) -> DataFrame:
 
 def pair_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored table of ``owner``, ``peer``, ``total`` and ``periods``."""
-    return StoredTable(spark, path, ["owner", "peer"], merge_pairs)
+    return StoredTable(spark, path, merge_pairs)
 
 
 def update_pair_table(table: StoredTable, archive: DataFrame, months: Mapping[int, DataFrame]) -> list[str]:

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialweave.functions.text import is_filled, strip_padding
-from dialweave.operators.lookup import Lookup
 from dialweave.settings import KeySpread
-from dialweave.sinks.stored_table import StoredTable
+from dialweave.sinks.bucketed_table import BucketedTable
 
 # The table's columns, and the field of a customer record that each is written from.
 COLUMNS = {"name": "name", "age": "age", "number": "number", "flag": "remove_flag", "opened": "opened"}
@@ -23,13 +22,13 @@ def row_key(identity: Column) -> Column:
     return F.translate(strip_padding(identity), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def cell_table(spark: SparkSession, path: str, ranges: int = KeySpread.ranges) -> StoredTable:
+def cell_table(spark: SparkSession, path: str, spread: KeySpread = KeySpread()) -> BucketedTable:
     """A cell holds its ``value`` with the ``line_id`` that wrote it. The latest line wins, whichever load brings it."""
 
     def newest_cells(rows: DataFrame) -> DataFrame:
         return rows.groupBy("row_key").agg(*(F.max(column).alias(column) for column in COLUMNS))
 
-    return StoredTable(spark, path, ["row_key"], newest_cells, ranges)
+    return BucketedTable(spark, path, newest_cells, spread)
 
 
 def as_cells(customers: DataFrame) -> DataFrame:
@@ -42,19 +41,19 @@ def as_cells(customers: DataFrame) -> DataFrame:
     return writes.dropna(how="all", subset=list(COLUMNS))
 
 
-def look_up_cells(identities: DataFrame, table: StoredTable, value_columns: Sequence[str]) -> DataFrame:
+def look_up_cells(identities: DataFrame, table: BucketedTable, value_columns: Sequence[str]) -> DataFrame:
     """For each distinct ``lookup_key`` of the one column of ``identities`` and each ``value_column``, an ``outcome``.
 
     That tells a hit from a row without this cell and from no row at all. ``cell_value`` is empty for the last two.
     """
     if unknown := [column for column in value_columns if column not in COLUMNS]:
         raise ValueError(f"the table has no column {', '.join(unknown)}; choose from {', '.join(COLUMNS)}")
-    wanted = Lookup(identities.select(row_key(identities[0]).alias("row_key")).dropna().distinct(), "row_key")
-    cells = F.array(*(F.col(column)["value"] for column in value_columns))
-    rows = wanted.table.join(table.read_keys(wanted).select("row_key", cells.alias("cells")), "row_key", "left")
+    keys = identities.select(row_key(identities[0]).alias("lookup_key")).dropna().distinct()
+    cells = F.when(F.isnotnull("row_key"), F.array(*(F.col(column)["value"] for column in value_columns)))
+    rows = table.answer(keys, "lookup_key", "left").select("lookup_key", cells.alias("cells"))
     value = F.get("cells", "place")
     return rows.select("*", F.posexplode(F.lit(list(value_columns))).alias("place", "value_column")).select(
-        F.col("row_key").alias("lookup_key"),
+        "lookup_key",
         "value_column",
         F.when(value.isNotNull(), HIT).when(F.col("cells").isNotNull(), NO_CELL).otherwise(NO_ROW).alias("outcome"),
         F.coalesce(value, F.lit("")).alias("cell_value"),

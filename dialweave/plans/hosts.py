@@ -53,7 +53,7 @@ def summary_table(spark: SparkSession, path: str) -> StoredTable:
             F.sum("visits").alias("visits"), F.hll_union_agg("sketch").alias("sketch")
         )
 
-    return StoredTable(spark, path, ["host", "month"], combine)
+    return StoredTable(spark, path, combine)
 
 
 def audiences(summaries: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialweave.operators.key_ranges import exact_split_keys, range_of
-from dialweave.operators.lookup import Lookup
+from dialweave.operators.ordering import number_rows
 from dialweave.scratch import checkpoint
 from dialweave.settings import KeySpread
-from dialweave.sinks.stored_table import StoredTable
+from dialweave.sinks.bucketed_table import RANGE, BucketedTable
 
 HIT, MISS = "hit", "miss"
 
@@ -29,12 +30,12 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def keyed_table(spark: SparkSession, path: str, ranges: int = KeySpread.ranges) -> StoredTable:
-    """The stored table, written in at least ``ranges`` key ranges."""
-    return StoredTable(spark, path, ["row_key"], newest_versions, ranges)
+def keyed_table(spark: SparkSession, path: str, spread: KeySpread = KeySpread()) -> BucketedTable:
+    """The stored table. Its first load divides it into the ranges of ``spread``, unless it was split beforehand."""
+    return BucketedTable(spark, path, newest_versions, spread)
 
 
-def load_in_steps(table: StoredTable, puts: DataFrame, steps: int) -> None:
+def load_in_steps(table: BucketedTable, puts: DataFrame, steps: int) -> None:
     """Merge a backlog as successive loads of equal id spans, so that a stop costs only one of them."""
     first, last = (bound or 0 for bound in puts.agg(F.min("put_id"), F.max("put_id")).first())
     cuts = [first + (last + 1 - first) * step // steps for step in range(steps + 1)]
@@ -43,21 +44,42 @@ def load_in_steps(table: StoredTable, puts: DataFrame, steps: int) -> None:
         table.merge(as_versions(load), f"puts {start} to {end - 1}")
 
 
-def look_up(requests: DataFrame, table: StoredTable, value_column: str = "cell_value") -> DataFrame:
+def equal_loads(puts: DataFrame, loads: int) -> list[DataFrame]:
+    """The writes in the order of their ids, cut into loads of equally many. The last also takes what is left over."""
+    size, put_id = puts.count() // loads, F.col("put_id")
+    places = [1 + size * load for load in range(loads)]
+    numbered = number_rows(puts.select(put_id), ["put_id"], "place")
+    ids = dict(numbered.where(F.col("place").isin(places)).select("place", put_id).collect())
+    starts = [ids.get(place) for place in places]
+    bounded = [puts.where((put_id >= start) & (put_id < end)) for start, end in pairwise(starts)]
+    return [*bounded, puts.where(put_id >= starts[-1])]
+
+
+def serve(table: BucketedTable, loads: Sequence[DataFrame], requests: DataFrame) -> Iterator[DataFrame]:
+    """Replace ``table`` with one that the first load's keys split evenly, and answer ``requests`` after each load.
+
+    An answer has the ``load_no`` from 1, the ``lookup_key`` and its ``range_no``, ``found`` and the ``cell_value``.
+    """
+    splits = sorted(exact_split_keys(loads[0], "row_key", table.spread.ranges).collect())
+    table.presplit(as_versions(loads[0]), [split.split_key for split in splits])
+    keys = checkpoint(requests.select("lookup_key"))
+    for load_no, load in enumerate(loads, 1):
+        table.merge(as_versions(load), "served", load_no)
+        answers = _answers(keys, table, "cell_value", "left")
+        yield answers.select(F.lit(load_no).alias("load_no"), "lookup_key", RANGE, "found", "cell_value")
+
+
+def look_up(requests: DataFrame, table: BucketedTable, value_column: str = "cell_value") -> DataFrame:
     """Each request, one per ``lookup_key``, with ``found`` and the ``cell_value``: empty for null or a miss."""
-    wanted = Lookup(requests, "lookup_key")
-    stored = _stored_values(wanted, table, value_column).withColumn("found", F.lit(True))
-    answered = wanted.table.join(stored, "lookup_key", "left").fillna({"found": False, "cell_value": ""})
-    return answered.select(*requests.columns, "found", "cell_value")
+    return _answers(requests, table, value_column, "left").select(*requests.columns, "found", "cell_value")
 
 
-def hits(requests: DataFrame, table: StoredTable, value_column: str = "cell_value") -> DataFrame:
+def hits(requests: DataFrame, table: BucketedTable, value_column: str = "cell_value") -> DataFrame:
     """The requests whose key is stored, with the ``cell_value``."""
-    wanted = Lookup(requests, "lookup_key")
-    return wanted.table.join(_stored_values(wanted, table, value_column), "lookup_key")
+    return _answers(requests, table, value_column, "inner").select(*requests.columns, "cell_value")
 
 
-def hits_and_misses(requests: DataFrame, table: StoredTable) -> DataFrame:
+def hits_and_misses(requests: DataFrame, table: BucketedTable) -> DataFrame:
     """Each tagged request's ``outcome`` and ``payload``: the value for a hit, the tag for a miss."""
     found = F.col("found")
     return look_up(requests, table).select(
@@ -67,9 +89,9 @@ def hits_and_misses(requests: DataFrame, table: StoredTable) -> DataFrame:
     )
 
 
-def scan(requests: DataFrame, table: StoredTable) -> DataFrame:
+def scan(requests: DataFrame, table: BucketedTable) -> DataFrame:
     """``row_key`` and ``cell_value`` of the stored rows whose key is requested."""
-    return _stored_values(Lookup(requests, "lookup_key"), table, "cell_value").toDF("row_key", "cell_value")
+    return _answers(requests, table, "cell_value", "inner").select("row_key", "cell_value")
 
 
 def range_balance(puts: DataFrame, ranges: int = KeySpread.ranges) -> DataFrame:
@@ -102,6 +124,6 @@ def salted_keys(puts: DataFrame, buckets: int = KeySpread.buckets) -> DataFrame:
     )
 
 
-def _stored_values(wanted: Lookup, table: StoredTable, value_column: str) -> DataFrame:
+def _answers(requests: DataFrame, table: BucketedTable, value_column: str, how: str) -> DataFrame:
     value = F.coalesce(F.col(value_column).cast("string"), F.lit(""))
-    return table.read_keys(wanted).select(F.col("row_key").alias("lookup_key"), value.alias("cell_value"))
+    return table.answer(requests, "lookup_key", how).withColumns({"found": F.isnotnull("row_key"), "cell_value": value})

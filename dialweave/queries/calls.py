@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dialweave.plans import archives
 from dialweave.plans import calls as plan
+from dialweave.plans.call_archive import call_archive, restate
 from dialweave.queries.salt import session_salt
 from dialweave.scratch import new_folder
 from dialweave.sinks.stored_table import StoredTable
@@ -38,6 +39,14 @@ def stored_graph_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return archives.ranked_pairs(_updated_pair_table(spark, folder).read()).withColumnRenamed("total", "calls")
 
 
+def call_archive_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """A new stored archive by month of call, after each monthly folder has added and corrected its records in turn."""
+    records, archive = Tables(spark, folder).call_records(), call_archive(spark, new_folder(spark, "call-archive"))
+    for month in plan.folder_months(records):
+        restate(archive, records.where(F.col("folder_month") == month), month)
+    return archive.read()
+
+
 def call_reject_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's records the number rules keep, and why they drop the others."""
     return plan.reject_audit(Tables(spark, folder).call_records())

@@ -5,14 +5,16 @@ The jobs of the same names in ``dialweave.jobs.keyed`` run these plans from conf
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dialweave.operators.key_ranges import exact_split_keys, sampled_split_keys
 from dialweave.plans import cells
 from dialweave.plans import keyed as plan
-from dialweave.scratch import new_folder
+from dialweave.scratch import new_folder, written_table
 from dialweave.settings import KeySpread
-from dialweave.sinks.stored_table import StoredTable
+from dialweave.sinks.bucketed_table import BucketedTable
 from dialweave.sources.key_lists import digest_requests, scan_requests, tagged_requests
 from dialweave.sources.tables import Tables
 
@@ -20,10 +22,18 @@ from dialweave.sources.tables import Tables
 def keyed_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """A new stored keyed table after all writes were merged into it in three successive loads."""
     table = plan.keyed_table(spark, new_folder(spark, "keyed-table"))
-    plan.load_in_steps(table, Tables(spark, folder).puts(), steps=3)
+    plan.load_in_steps(table, Tables(spark, folder).puts(), KeySpread.loads)
     return table.read().drop("puts")
 
 
+def presplit_table_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """The answer to every requested digest after each of three loads, into a table that the first one splits."""
+    tables, table = Tables(spark, folder), plan.keyed_table(spark, new_folder(spark, "keyed-table"))
+    loads, requests = plan.equal_loads(tables.puts(), KeySpread.loads), digest_requests(tables.key_list("digests"))
+    answers = [written_table(current, "answers")[0] for current in plan.serve(table, loads, requests)]
+    return reduce(DataFrame.union, answers)
+
+
 def keyed_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The rows whose key is in a long list."""
     tables = Tables(spark, folder)
@@ -75,7 +85,7 @@ def salted_row_keys(spark: SparkSession, folder: str) -> DataFrame:
     return plan.salted_keys(Tables(spark, folder).puts())
 
 
-def _stored_puts(tables: Tables) -> StoredTable:
+def _stored_puts(tables: Tables) -> BucketedTable:
     """A new stored table of all writes. A site loads that once, and runs the lookup jobs against it."""
     table = plan.keyed_table(tables.spark, new_folder(tables.spark, "keyed-table"))
     table.merge(plan.as_versions(tables.puts()), "all puts")

@@ -186,13 +186,21 @@ class Pseudonyms:
 
 @dataclass(frozen=True)
 class KeySpread:
-    """How many key ranges and salt buckets the keyed table is planned for."""
+    """How many key ``ranges`` and salt ``buckets`` the keyed table is planned for.
+
+    Each range is stored in ``table_buckets`` files per load; 0 takes the session's shuffle partitions. The table is
+    rewritten once it has taken ``compact_after`` more loads, unless that is 0. A backlog is cut into ``loads``.
+    """
 
     ranges: int = 10
     buckets: int = 20
+    table_buckets: int = 0
+    compact_after: int = 64
+    loads: int = 3
 
     def __post_init__(self) -> None:
-        _require(self.ranges >= 1 and self.buckets >= 1, "keys.ranges and keys.buckets must be 1 or more")
+        _require(min(self.ranges, self.buckets, self.loads) >= 1, "keys.ranges, buckets and loads must be 1 or more")
+        _require(min(self.table_buckets, self.compact_after) >= 0, "keys.table_buckets or compact_after is negative")
 
 
 @dataclass(frozen=True)
@@ -206,32 +214,42 @@ class Output:
 class Pace:
     """How often a stream looks for input, which file names it takes, and how many in one batch.
 
-    With ``until_idle`` it delivers what is there and stops, which suits a scheduler.
+    With ``until_idle`` it delivers what is there and stops, which suits a scheduler. A log collector gives up after
+    ``failed_looks`` in a row.
     """
 
     poll_ms: int = 500
     file_glob: str = "*"
     files_per_batch: int = 1000
     until_idle: bool = False
+    failed_looks: int = 10
+
+    def __post_init__(self) -> None:
+        _require(self.files_per_batch >= 1, "stream.files_per_batch must be 1 or more")
 
 
 @dataclass(frozen=True)
 class GatewayLogs:
     """File names and character sets of the gateway agents' folders. ``charsets`` goes by agent.
 
-    A batch takes at most ``batch_bytes`` from each growing log, and at most ``batch_lines`` unless that is 0.
+    A growing log is delivered in batches of ``batch_lines``, or of any number if that is 0. One commit takes at most
+    ``batches_at_once`` of them, and ``batch_bytes`` to the line's end, from each agent. A file with one of the
+    ``packed_suffixes`` is a compressed copy and no part of a growing log.
     """
 
     live_file: str = "gateway.log"
     date_pattern: str = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
     charsets: Mapping[str, str] = field(default_factory=dict)
     on_invalid_bytes: str = "quarantine"
+    packed_suffixes: Sequence[str] = (".bz2", ".gz", ".lz4", ".snappy", ".tar", ".tgz", ".xz", ".z", ".zip", ".zst")
     batch_lines: int = 100
+    batches_at_once: int = 1000
     batch_bytes: int = 256 * 1024 * 1024
 
     def __post_init__(self) -> None:
         _require(self.on_invalid_bytes in DECODE_POLICIES, f"logs.on_invalid_bytes must be one of {DECODE_POLICIES}")
         _require(self.batch_lines >= 0 and self.batch_bytes >= 1, "logs.batch_lines or logs.batch_bytes is too small")
+        _require(self.batches_at_once >= 1, "logs.batches_at_once must be 1 or more")
         for agent, charset in self.charsets.items():
             try:
                 "".encode(charset)
@@ -239,6 +257,28 @@ class GatewayLogs:
                 raise ValueError(f"logs.charsets names an unknown character set for {agent}: {charset}") from None
 
 
+@dataclass(frozen=True)
+class Offers:
+    """How many events are offered to a destination as one batch, and how a refused batch is offered again.
+
+    The wait doubles from ``first_wait_ms`` up to ``longest_wait_ms``. With ``per_run``, the job fails once it has
+    offered a batch so often, and leaves the next offer to its next run.
+    """
+
+    batch_events: int = 100
+    first_wait_ms: int = 250
+    longest_wait_ms: int = 4000
+    per_run: int = 0
+
+    def __post_init__(self) -> None:
+        _require(self.batch_events >= 1, "offers.batch_events must be 1 or more")
+        _require(min(self.first_wait_ms, self.longest_wait_ms, self.per_run) >= 0, "offers has a negative setting")
+
+    def wait_ms(self, attempt: int) -> int:
+        """The wait before an attempt, counted from 1."""
+        return 0 if attempt == 1 else min(self.first_wait_ms << (attempt - 2), self.longest_wait_ms)
+
+
 @dataclass(frozen=True)
 class Settings:
     """All sections of the configuration file."""
@@ -259,6 +299,7 @@ class Settings:
     output: Output = Output()
     stream: Pace = Pace()
     logs: GatewayLogs = GatewayLogs()
+    offers: Offers = Offers()
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:

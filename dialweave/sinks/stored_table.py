@@ -1,112 +1,65 @@
-"""A Parquet table into which each load is merged exactly once.
-
-A load is written to a new part folder and takes effect when a small manifest naming it is published, so a run
-that stops midway leaves the table as it was. The manifest also records the loads, which makes a repeat harmless.
-"""
+"""A Parquet table of totals, into which each load is merged exactly once."""
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from dialweave import files
-from dialweave.operators.key_ranges import ranges_with_keys, rows_with_keys
-from dialweave.operators.lookup import Lookup
-from dialweave.session import shuffle_partitions
+from dialweave.sinks.versions import Manifest, VersionedTable
 
 # This many parts of equal standing are rewritten as one.
 _PARTS_PER_FOLD = 8
 
 
 @dataclass(frozen=True)
-class Manifest:
-    """One version of a table. ``parts`` maps folders, oldest first, to the number of loads in each.
-
-    ``ranges`` has, for each part that is divided by key, the first and the last key in each of its files.
-    """
+class _Parts(Manifest):
+    """``parts`` maps folders, oldest first, to the number of loads in each."""
 
-    version: int = 0
     schema: dict | None = None
     parts: dict[str, int] = field(default_factory=dict)
-    loads: dict[str, int] = field(default_factory=dict)
-    ranges: dict[str, dict[str, list]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
-class StoredTable:
-    """A table with one row per ``key``, for one writer at a time and any number of readers.
-
-    ``combine`` reduces rows to one per key, keeping their columns, and must not depend on how rows are grouped
-    or ordered. A load therefore needs no rewrite of the table: it is combined with the older parts on reading,
-    and for good once enough parts have gathered, so that a row is rewritten only logarithmically often.
+class StoredTable(VersionedTable[_Parts]):
+    """``combine`` reduces rows to one per key, keeping their columns, however the rows are grouped or ordered.
 
-    With ``key_ranges``, every file holds one sorted range of keys, and a part that is the whole table has at least
-    that many files.
+    A load therefore needs no rewrite of the table: it is combined with the older parts on reading, and for good once
+    enough parts have gathered, so that a row is rewritten only logarithmically often.
     """
 
-    spark: SparkSession
-    path: str
-    key: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
-    key_ranges: int | None = None
 
-    def loads(self) -> dict[str, int]:
-        """The names of the merged loads, each with its latest sequence number."""
-        return self._manifest().loads
+    MANIFEST = _Parts
 
     def create(self, like: DataFrame) -> None:
         """Make the table readable, empty and with the columns of ``like``, unless it exists."""
-        if not self._manifest().version:
-            self._publish(Manifest(1, self.combine(like).schema.jsonValue()))
+        if not (before := self._manifest()).version:
+            self._publish(before, schema=self.combine(like).schema.jsonValue())
 
-    def merge(
-        self, rows: DataFrame, load: str, sequence: int = 0, one_per_key: bool = False, divided: bool = True
-    ) -> bool:
+    def merge(self, rows: DataFrame, load: str, sequence: int = 0, one_per_key: bool = False) -> bool:
         """Merge ``rows`` unless this ``load`` and ``sequence`` are in already; tell whether they were new.
 
-        If the rows are ``one_per_key`` already, saying so spares a shuffle. A small load need not be ``divided`` into
-        key ranges; that is made up for when it is folded.
+        If the rows are ``one_per_key`` already, saying so spares a shuffle.
         """
         before = self._manifest()
-        latest = before.loads.get(load, -1)
-        if sequence < latest:
-            raise ValueError(f"{self.path} already holds batch {latest} of {load!r} and cannot take {sequence}")
-        if sequence == latest:
+        if self._holds(before, load, sequence):
             return False
         loaded = replace(before, loads=before.loads | {load: sequence})
-        after = self._add_part(loaded, rows if one_per_key else self.combine(rows), [], divided)
+        after = self._add_part(loaded, rows if one_per_key else self.combine(rows), [])
         while due := _due_for_folding(after.parts):
-            after = self._fold(after, due)
+            after = self._add_part(after, self.combine(self._scan(after, due)), due)
         return True
 
-    def compact(self) -> None:
-        """Rewrite the table as one part, so that reading it takes no combining."""
-        before = self._manifest()
-        if len(before.parts) > 1:
-            self._fold(before, list(before.parts))
-
     def read(self) -> DataFrame:
         """The current rows."""
         manifest = self._existing_manifest()
-        return self._combined(manifest, self._scan(manifest, list(manifest.parts)))
-
-    def read_keys(self, wanted: Lookup) -> DataFrame:
-        """The current rows whose first key column is ``wanted``, picked before any parts are combined.
-
-        However many keys there are, only the files whose range holds one of them are opened.
-        """
-        manifest = self._existing_manifest()
-        ranges = {f"{part}/{name}": ends for part, own in manifest.ranges.items() for name, ends in own.items()}
-        undivided = [part for part in manifest.parts if part not in manifest.ranges]
-        rows = self._scan(manifest, undivided + ranges_with_keys(ranges, wanted))
-        return self._combined(manifest, rows_with_keys(rows, self.key[0], wanted))
+        rows = self._scan(manifest, list(manifest.parts))
+        return self.combine(rows) if len(manifest.parts) > 1 else rows
 
     def unused_parts(self) -> list[str]:
         """Part folders that the current version does not need. Readers of older versions still may."""
@@ -114,60 +67,18 @@ class StoredTable:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("part-") and name not in in_use]
 
-    def _fold(self, before: Manifest, parts: Sequence[str]) -> Manifest:
-        return self._add_part(before, self.combine(self._scan(before, parts)), parts, divided=True)
-
-    def _add_part(self, before: Manifest, rows: DataFrame, superseded: Sequence[str], divided: bool) -> Manifest:
+    def _add_part(self, before: _Parts, rows: DataFrame, superseded: Sequence[str]) -> _Parts:
         """Publish ``rows`` as a part, which stands for the ``superseded`` parts or else for one new load."""
+        part = f"part-{before.new_name()}"
+        rows.write.parquet(f"{self.path}/{part}")
         parts = {name: loads for name, loads in before.parts.items() if name not in superseded}
-        ranges = {name: own for name, own in before.ranges.items() if name in parts}
-        part = f"part-{before.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        if self.key_ranges and divided:
-            ranges[part] = self._write_in_ranges(rows, f"{self.path}/{part}", is_whole_table=not parts)
-        else:
-            rows.write.parquet(f"{self.path}/{part}")
         parts[part] = sum(before.parts[name] for name in superseded) or 1
-        after = Manifest(before.version + 1, rows.schema.jsonValue(), parts, before.loads, ranges)
-        self._publish(after)
-        return after
+        return self._publish(before, schema=rows.schema.jsonValue(), parts=parts)
 
-    def _write_in_ranges(self, rows: DataFrame, folder: str, is_whole_table: bool) -> dict[str, list]:
-        count = [max(self.key_ranges, shuffle_partitions(self.spark))] if is_whole_table else []
-        rows.repartitionByRange(*count, *self.key).sortWithinPartitions(*self.key).write.parquet(folder)
-        written = self.spark.read.schema(rows.schema).parquet(folder).groupBy("_metadata.file_name")
-        return {name: ends for name, *ends in written.agg(F.min(self.key[0]), F.max(self.key[0])).collect()}
-
-    def _combined(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
-        return self.combine(rows) if len(manifest.parts) > 1 else rows
-
-    def _scan(self, manifest: Manifest, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, manifest: _Parts, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
-    def _publish(self, manifest: Manifest) -> None:
-        files.publish_text(self.spark, self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/_manifests/{version:08d}.json"
-
-    def _existing_manifest(self) -> Manifest:
-        manifest = self._manifest()
-        if not manifest.version:
-            raise FileNotFoundError(f"no stored table at {self.path}")
-        return manifest
-
-    def _manifest(self) -> Manifest:
-        """The newest manifest. Versions have no gaps, so a few probes find it without a listing."""
-        version, stride = 0, 1
-        while stride:
-            if files.exists(self.spark, self._manifest_path(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if not version:
-            return Manifest()
-        return Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
-
 
 def _due_for_folding(parts: dict[str, int]) -> list[str]:
     """The smallest parts of which enough have gathered, so that folding carries upwards as in a counter."""

@@ -1,149 +1,106 @@
-"""Whole files that arrive in a folder tree, as a stream of lines that are read byte for byte under any name.
+"""Feeding a stream with the lines that arrive in a folder tree, read byte for byte under any name.
 
-Spark's file source passes over some names, so it does not watch the tree itself. Each batch of new files is announced
-in a small JSON notice instead. The stream follows the notices, and its tasks read the stretches that they list.
+Spark's own file source passes over some names and reads no file twice, so it does not watch the tree itself. Each
+batch takes three steps, and a restart goes on from the last that was completed:
+
+1. The listing is compared with the ledger, and what is new is announced in a notice.
+2. The stream, which follows the notices, delivers those lines exactly once.
+3. The ledger records the new positions.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import time
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from fnmatch import fnmatchcase
-from functools import partial
-from itertools import pairwise
-from threading import Lock, Thread
-
-import numpy as np
-import pyarrow as pa
+from collections.abc import Callable
+from dataclasses import replace
+from itertools import count
+from threading import Event, Thread
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dialweave import files
-from dialweave.session import shuffle_partitions
 from dialweave.settings import Pace
-from dialweave.shipping import ship_library
-from dialweave.streaming.byte_ranges import Stretch, as_tasks, files_in, read_lines, resolve, store
-from dialweave.streaming.delivery import task_bytes
-
-Batches = Iterator[pa.RecordBatch]
+from dialweave.streaming.ledger import Change, ledger_table, listed_files, record, recorded_batches
+from dialweave.streaming.notices import Notices
 
-_NOTICE_SCHEMA = "task int, file string, start bigint, stop bigint, first_line bigint"
-_LINE_SCHEMA = "file_path string, line binary, line_no bigint"
+# From the root, its listing, the ledger and a bound on the number of files to the changes of one batch.
+Planner = Callable[[str, DataFrame, DataFrame, int], list[Change]]
+# Starts a stream of the lines, at the given pace.
+Starter = Callable[[DataFrame, Pace], StreamingQuery]
 
 _log = logging.getLogger(__name__)
-# By folder of notices: the watcher of a stream that was just stopped may still be at work when the next one starts.
-_announcing: dict[str, Lock] = defaultdict(Lock)
-
-
-class Arrivals:
-    """The files under ``root``, each announced once in the folder ``notices``, so that a replay reads the same.
-
-    Lines that are ``numbered`` come with their ``line_no`` in the file. A file too large for one task is then read
-    twice, first to count the lines of its stretches.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, notices: str, pace: Pace, numbered: bool = False) -> None:
-        self._spark, self._pace, self._numbered = spark, pace, numbered
-        self._root, self._notices = files.qualified(spark, root), files.qualified(spark, notices)
-        self._announced: set[str] = set()
-        self._notices_read = 0
-        self._most_tasks = 1
-
-    def watch(self, start: Callable[[DataFrame], StreamingQuery]) -> StreamingQuery:
-        """``start`` a stream of the lines, and feed it for as long as it runs."""
-        file_system, notices = resolve(self._notices)
-        file_system.create_dir(notices)
-        self._announce()
-        query = start(self._lines())
-        if not self._pace.until_idle:
-            Thread(target=self._keep_announcing, args=[query], daemon=True).start()
-        return query
-
-    def _keep_announcing(self, query: StreamingQuery) -> None:
-        while query.isActive:
+
+
+class Collector:
+    """A running stream that writes to ``output``, with the thread that feeds it. Handle it like a streaming query."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, output: str, plan: Planner, start: Starter, pace: Pace, numbered: bool
+    ) -> None:
+        self._spark, self._root, self._plan, self._pace = spark, files.qualified(spark, root), plan, pace
+        self._ledger = ledger_table(spark, output)
+        self._notices = Notices(spark, self._root, f"{output}/_checkpoint/notices", numbered)
+        self._stopping, self._error = Event(), None
+        # Only the feeding thread knows when the folders are drained, so the stream must not stop by itself.
+        until_stopped = replace(pace, poll_ms=0, until_idle=False) if pace.until_idle else pace
+        self.query = start(self._notices.lines(), until_stopped)
+        self._feeder = Thread(target=self._run, daemon=True)
+        self._feeder.start()
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Wait until the collector has stopped, and tell whether it has. Raises whatever has made it fail."""
+        self._feeder.join(timeout)
+        if not self._feeder.is_alive() and (error := self.query.exception() or self._error):
+            raise error
+        return not self._feeder.is_alive()
+
+    def stop(self) -> None:
+        self._stopping.set()
+        self.query.stop()
+        self._feeder.join()
+
+    def _run(self) -> None:
+        try:
+            self._feed()
+        except Exception as error:
+            self._error = error
+        finally:
+            self.query.stop()
+
+    def _feed(self) -> None:
+        batch = recorded_batches(self._ledger)
+        if unrecorded := self._notices.announced(batch):
+            self._settle(unrecorded, batch)
+            batch += 1
+        while self.query.isActive:
+            if changes := self._announce_next(batch):
+                self._settle(changes, batch)
+                batch += 1
+            more_wait = len(changes) >= self._pace.files_per_batch or any(change.after.due for change in changes)
+            if not more_wait and (self._pace.until_idle or self._pause()):
+                return
+
+    def _announce_next(self, batch: int) -> list[Change]:
+        """A look that fails is repeated, so that a share may be away for a moment, but not for ever."""
+        for failures in count(1):
             try:
-                self._announce()
+                listing = listed_files(self._spark, self._root)
+                changes = self._plan(self._root, listing, self._ledger.read(), self._pace.files_per_batch)
+                break
             except Exception:
-                _log.exception("could not announce the new files in %s; they wait for the next look", self._root)
-            time.sleep(self._pace.poll_ms / 1000)
-
-    def _announce(self) -> None:
-        with _announcing[self._notices]:
-            self._read_notices()
-            new, size = self._new_files(), self._pace.files_per_batch
-            for number, first in enumerate(range(0, len(new), size), self._notices_read):
-                store(f"{self._notices}/{number}.json", self._notice(new[first : first + size]))
-            self._read_notices()
-
-    def _read_notices(self) -> None:
-        file_system, notices = resolve(self._notices)
-        while file_system.get_file_info(path := f"{notices}/{self._notices_read}.json").is_file:
-            with file_system.open_input_stream(path) as notice:
-                entries = [json.loads(entry) for entry in notice.read().splitlines()]
-            self._announced.update(entry["file"] for entry in entries)
-            self._most_tasks = max(self._most_tasks, entries[-1]["task"] + 1)
-            self._notices_read += 1
-
-    def _new_files(self) -> list[Stretch]:
-        """Oldest first. An empty file waits until it has content."""
-        file_system, root = resolve(self._root)
-        found = (
-            (info.mtime_ns, info.path[len(root) + 1 :], info.size)
-            for info in files_in(file_system, root, recursive=True)
-            if info.size and fnmatchcase(info.base_name, self._pace.file_glob)
-        )
-        new = sorted(file for file in found if file[1] not in self._announced)
-        return [Stretch(path, 0, size) for _, path, size in new]
-
-    def _notice(self, new: list[Stretch]) -> bytes:
-        tasks = enumerate(as_tasks(new, task_bytes(self._spark)))
-        entries = [{"task": task, **one._asdict(), "first_line": 1} for task, own in tasks for one in own.stretches]
-        adjoining = [(entry, after) for entry, after in pairwise(entries) if after["start"]]
-        if self._numbered and adjoining:
-            for (entry, after), lines in zip(adjoining, self._line_counts([entry for entry, _ in adjoining])):
-                after["first_line"] = entry["first_line"] + lines
-        return "\n".join(map(json.dumps, entries)).encode()
-
-    def _line_counts(self, entries: list[dict]) -> list[int]:
-        listed = self._spark.createDataFrame([one | {"task": task} for task, one in enumerate(entries)], _NOTICE_SCHEMA)
-        counted = self._in_tasks(listed, len(entries), _count_lines, "task bigint, lines bigint")
-        return [lines for _, lines in sorted(counted.collect())]
-
-    def _lines(self) -> DataFrame:
-        reader = self._spark.readStream.schema(_NOTICE_SCHEMA).option("maxFilesPerTrigger", 1)
-        entries = reader.json(self._notices, mode="FAILFAST", pathGlobFilter="*.json")
-        # A stream that only drains the folder knows all its notices, so it need not start workers that would stay idle.
-        tasks = self._most_tasks if self._pace.until_idle else shuffle_partitions(self._spark)
-        lines = self._in_tasks(entries, tasks, _list_lines, _LINE_SCHEMA)
-        return lines if self._numbered else lines.drop("line_no")
-
-    def _in_tasks(
-        self, entries: DataFrame, tasks: int, work: Callable[[str, Batches], Batches], schema: str
-    ) -> DataFrame:
-        ship_library(self._spark)
-        dealt = entries.repartitionById(min(tasks, shuffle_partitions(self._spark)), "task")
-        return dealt.mapInArrow(partial(work, self._root), schema)
-
-
-def _list_lines(root: str, entries: Batches) -> Batches:
-    for entry, lines in _with_lines(root, entries):
-        from_root = pa.repeat(f"{root.rpartition('/')[2]}/{entry['file']}", len(lines))
-        numbers = entry["first_line"] + np.arange(len(lines))
-        yield pa.record_batch({"file_path": from_root, "line": lines, "line_no": numbers})
-
-
-def _count_lines(root: str, entries: Batches) -> Batches:
-    for entry, lines in _with_lines(root, entries):
-        yield pa.record_batch({"task": [entry["task"]], "lines": [len(lines)]})
-
-
-def _with_lines(root: str, entries: Batches) -> Iterator[tuple[dict, pa.Array]]:
-    file_system, folder = resolve(root)
-    for batch in entries:
-        for entry in batch.to_pylist():
-            with file_system.open_input_file(f"{folder}/{entry['file']}") as file:
-                _, lines = read_lines(file, entry["start"], entry["stop"])
-            yield entry, lines
+                if failures >= self._pace.failed_looks:
+                    raise
+                _log.exception("could not look for new lines in %s", self._root)
+                if self._pause():
+                    return []
+        return changes and self._notices.announce(batch, changes)
+
+    def _settle(self, changes: list[Change], batch: int) -> None:
+        self.query.processAllAvailable()
+        if self.query.isActive:
+            record(self._ledger, changes, batch)
+
+    def _pause(self) -> bool:
+        """Wait for the next look, and tell whether the collector was stopped meanwhile."""
+        return self._stopping.wait(self._pace.poll_ms / 1000)

@@ -6,18 +6,19 @@ byte order mark. A log collector must do none of that. Only a line feed ends a l
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable
-from dataclasses import dataclass
 from typing import Any, NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
-from pyspark.sql.datasource import InputPartition
+
+from dialweave.files import arrow_path
 
 TASK_BYTES = 32 * 1024 * 1024
 
 _PROBE_BYTES = 64 * 1024
+_GUARD_BYTES = 4096
 # Opening a file costs a task about as much as reading this many bytes.
 _OPENING_BYTES = 256 * 1024
 
@@ -30,28 +31,19 @@ class Stretch(NamedTuple):
     stop: int
 
 
-@dataclass
-class Stretches(InputPartition):
-    stretches: list[Stretch]
-
-
-def as_tasks(stretches: Iterable[Stretch], task_bytes: int) -> list[Stretches]:
+def as_tasks(stretches: Iterable[Stretch], task_bytes: int) -> list[list[Stretch]]:
     """Cut long stretches and bundle short ones, to about ``task_bytes`` for each task."""
     tasks, room = [], 0
     for file, start, stop in stretches:
         for at in range(start, stop, task_bytes):
             if room <= 0:
-                tasks.append(Stretches([]))
+                tasks.append([])
                 room = task_bytes
-            tasks[-1].stretches.append(Stretch(file, at, min(at + task_bytes, stop)))
+            tasks[-1].append(Stretch(file, at, min(at + task_bytes, stop)))
             room -= min(task_bytes, stop - at) + _OPENING_BYTES
     return tasks
 
 
-def resolve(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
-
-
 def files_in(file_system: FileSystem, folder: str, recursive: bool = False) -> list[FileInfo]:
     listing = file_system.get_file_info(FileSelector(folder, allow_not_found=True, recursive=recursive))
     return [info for info in listing if info.is_file]
@@ -59,18 +51,30 @@ def files_in(file_system: FileSystem, folder: str, recursive: bool = False) -> l
 
 def store(uri: str, content: bytes) -> None:
     """Write a small file so that a reader sees it whole or not at all."""
-    file_system, path = resolve(uri)
+    file_system, path = arrow_path(uri)
     file_system.create_dir(path.rpartition("/")[0])
     with file_system.open_output_stream(f"{path}.draft") as draft:
         draft.write(content)
     file_system.move(f"{path}.draft", path)
 
 
-def read_lines(file: pa.NativeFile, start: int, stop: int) -> tuple[int, pa.Array]:
-    """Where the first line of a stretch starts, and all its lines without their line feeds."""
-    if file.size() < stop:
-        raise EOFError("a log file was cut short before its lines were delivered")
-    start, stop = next_line_start(file, start), next_line_start(file, stop)
+def guard(file: pa.NativeFile, end: int) -> int:
+    """A checksum of the first and the last bytes before ``end``."""
+    size = min(end, _GUARD_BYTES)
+    return zlib.crc32(file.read_at(size, 0) + file.read_at(size, end - size))
+
+
+def holds(file: pa.NativeFile, end: int, expected_guard: int | None) -> bool:
+    """Whether the file reaches ``end`` and, as far as a guard tells, with the same bytes as before."""
+    return file.size() >= end and (expected_guard is None or guard(file, end) == expected_guard)
+
+
+def read_lines(file: pa.NativeFile, start: int, stop: int, begin: int, end: int) -> tuple[int, pa.Array]:
+    """Where the first line of a stretch starts, and all its lines without their line feeds.
+
+    The stretch was cut from the bytes from ``begin`` to ``end``, and no line reaches beyond those.
+    """
+    start, stop = (at if at in (begin, end) else min(next_line_start(file, at), end) for at in (start, stop))
     content = file.read_at(stop - start, start)
     return start, pa.array(content.removesuffix(b"\n").split(b"\n") if content else [], pa.binary())
 

@@ -1,4 +1,4 @@
-"""Starting, counting and following streams.
+"""Starting streams, and counting their events.
 
 A stream's checkpoint lives inside its output folder, so that the position and the data it stands for are kept,
 moved and dropped together.
@@ -6,27 +6,22 @@ moved and dropped together.
 
 from __future__ import annotations
 
-import inspect
-import json
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass
 from threading import Thread
 
-from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dialweave.session import session_defaults, size_setting
+from dialweave.session import session_defaults
 from dialweave.settings import Pace
+from dialweave.sinks.bucketed_table import BucketedTable
 from dialweave.sinks.stored_table import StoredTable
-from dialweave.streaming import byte_ranges
 
-_METRICS = "delivery"
-_REPORT_EVERY_SECONDS = 1
+METRICS = "delivery"
+COUNTERS = ("events_received", "events_accepted", "batches_received", "batches_accepted")
 
 # A repeat may come at any time, so deduplication state never expires. It belongs on disk, not on the heap.
 _STATE_ON_DISK = {
@@ -38,40 +33,18 @@ _STATE_ON_DISK = {
 }
 
 
-@dataclass
-class DeliveryCounters:
-    """What one run of a stream has delivered. A batch is accepted if any of its events is."""
+def counted(events: DataFrame, accepted: Column, opens_a_batch: Column | None = None) -> DataFrame:
+    """``events`` unchanged, but counted for the progress table.
 
-    events_received: int = 0
-    events_accepted: int = 0
-    events_skipped: int = 0
-    batches_received: int = 0
-    batches_accepted: int = 0
-
-    def add_batch(self, received: int, accepted: int) -> None:
-        self.events_received += received
-        self.events_accepted += accepted
-        self.events_skipped += received - accepted
-        self.batches_received += received > 0
-        self.batches_accepted += accepted > 0
-
-
-def read_source(spark: SparkSession, source: type[DataSource], reader: DataSourceStreamReader) -> DataFrame:
-    """The stream of one of this package's sources. Its code travels with the query, so executors need not have it."""
-    for module in (inspect.getmodule(source), byte_ranges):
-        cloudpickle.register_pickle_by_value(module)
-    spark.dataSource.register(source)
-    return spark.readStream.format(source.name()).load(reader=json.dumps(asdict(reader)))
-
-
-def task_bytes(spark: SparkSession) -> int:
-    """How much one task of such a source reads."""
-    return min(byte_ranges.TASK_BYTES, size_setting(spark, "spark.sql.files.maxPartitionBytes"))
-
-
-def counted(events: DataFrame, accepted: Column) -> DataFrame:
-    """``events`` unchanged, but counted for ``follow``."""
-    return events.observe(_METRICS, F.count("*").alias("received"), F.count_if(accepted).alias("accepted"))
+    What Spark commits at once is one batch, which is accepted if any of its events is. A commit may instead hold
+    several batches, which are all stored; an event then tells whether it ``opens_a_batch``.
+    """
+    counts = [F.count("*"), F.count_if(accepted)]
+    if opens_a_batch is None:
+        counts += [(count > 0).cast("bigint") for count in counts]
+    else:
+        counts += [F.count_if(opens_a_batch)] * 2
+    return events.observe(METRICS, *(count.alias(name) for count, name in zip(counts, COUNTERS)))
 
 
 def accept(events: DataFrame, accepted: Column) -> DataFrame:
@@ -80,17 +53,17 @@ def accept(events: DataFrame, accepted: Column) -> DataFrame:
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
-    """Start ``writer``. Spark records a batch as done only after it has been written."""
+    """Start ``writer`` under the name ``output``. Spark records a batch as done only after it has been written."""
     writer = writer.trigger(processingTime=f"{0 if pace.until_idle else pace.poll_ms} milliseconds")
     with session_defaults(spark, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", f"{output}/_checkpoint").start()
+        query = writer.queryName(output).option("checkpointLocation", f"{output}/_checkpoint").start()
     if pace.until_idle:
         Thread(target=_stop_when_idle, args=[query], daemon=True).start()
     return query
 
 
 def _stop_when_idle(query: StreamingQuery) -> None:
-    """Python sources have no trigger that stops by itself. A failure reaches whoever waits for the query."""
+    """A failure reaches whoever waits for the query."""
     with suppress(StreamingQueryException):
         query.processAllAvailable()
     query.stop()
@@ -102,31 +75,18 @@ def append_to(events: DataFrame, output: str, pace: Pace, divided_by: Sequence[s
     return start(events.sparkSession, writer.partitionBy(*divided_by) if divided_by else writer, output, pace)
 
 
-def merge_into(changes: DataFrame, table: StoredTable, pace: Pace) -> StreamingQuery:
+def merge_into(
+    changes: DataFrame,
+    table: StoredTable | BucketedTable,
+    pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
     """Merge every batch of ``changes`` exactly once into ``table``."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if not table.merge(batch, "stream", batch_id, divided=False):
+        if not table.merge(prepare(batch), "stream", batch_id):
             # A replayed batch is in the table already, but it must still run for Spark to rebuild its state.
             batch.write.format("noop").mode("append").save()
 
     table.create(like=changes)
     return start(changes.sparkSession, changes.writeStream.foreachBatch(merge_batch), table.path, pace)
-
-
-def follow(query: StreamingQuery, report: Callable[[DeliveryCounters], None] | None = None) -> DeliveryCounters:
-    """Wait for ``query`` to end, calling ``report`` with the running totals after each batch."""
-    counters, last_batch, running = DeliveryCounters(), -1, True
-    try:
-        while running:
-            running = not query.awaitTermination(_REPORT_EVERY_SECONDS)
-            for progress in query.recentProgress:
-                metrics = progress.observedMetrics.get(_METRICS)
-                if metrics is not None and progress.batchId > last_batch:
-                    last_batch = progress.batchId
-                    counters.add_batch(metrics["received"], metrics["accepted"])
-                    if report:
-                        report(counters)
-    finally:
-        query.stop()
-    return counters

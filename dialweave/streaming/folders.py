@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import fnmatch
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from dialweave.plans.logs import file_date
 from dialweave.settings import GatewayLogs, Pace
 from dialweave.sinks.stored_table import StoredTable
 from dialweave.sources.gateway import parse_log_lines
-from dialweave.streaming.arrivals import Arrivals
-from dialweave.streaming.delivery import accept, append_to, counted, merge_into, start
+from dialweave.streaming.arrivals import Collector, Starter
+from dialweave.streaming.delivery import accept, append_to, counted, merge_into
+from dialweave.streaming.ledger import Change, Entry, day_of
 
 DELIVERED_SCHEMA = "agent string, file_name string, line_no bigint, body binary"
 
@@ -23,28 +25,32 @@ def watch(
     spark: SparkSession,
     root: str,
     output: str,
-    start_stream: Callable[[DataFrame], StreamingQuery],
+    start_stream: Starter,
     pace: Pace = Pace(),
     logs: GatewayLogs = GatewayLogs(),
     numbered: bool = False,
-) -> StreamingQuery:
+) -> Collector:
     """Feed the lines of every file that arrives under ``root`` to ``start_stream``, which must write to ``output``.
 
     A file is read once, so it must be complete when it appears, and is left in place. No name is hidden and nothing
     is unpacked. Only a line feed ends a line, so a carriage return stays in the body. ``numbered`` adds ``line_no``.
     """
-    arrivals = Arrivals(spark, root, f"{output}/_checkpoint/arrivals", pace, numbered)
-    return arrivals.watch(lambda lines: start_stream(parse_log_lines(lines, logs)))
+
+    def start(lines: DataFrame, own_pace: Pace) -> StreamingQuery:
+        whole = lines.select("file_path", "line", *(["line_no"] if numbered else []))
+        return start_stream(parse_log_lines(whole, logs), own_pace)
+
+    return Collector(spark, root, output, partial(_new_files, glob=pace.file_glob, logs=logs), start, pace, numbered)
 
 
-def ingest(spark: SparkSession, root: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def ingest(spark: SparkSession, root: str, output: str, pace: Pace = Pace()) -> Collector:
     """Deliver every line of every arriving file exactly once, byte for byte, with its number in the file.
 
     A large file is read in stretches, and no line is shuffled or cached.
     """
 
-    def deliver(lines: DataFrame) -> StreamingQuery:
-        return append_to(counted(lines.select("agent", "file_name", "line_no", "body"), F.lit(True)), output, pace)
+    def deliver(lines: DataFrame, own_pace: Pace) -> StreamingQuery:
+        return append_to(counted(lines.select("agent", "file_name", "line_no", "body"), F.lit(True)), output, own_pace)
 
     return watch(spark, root, output, deliver, pace, numbered=True)
 
@@ -61,7 +67,7 @@ def dated_file_table(spark: SparkSession, path: str) -> StoredTable:
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(F.sum("events").alias("events"), F.sum("body_bytes").alias("body_bytes"))
 
-    return StoredTable(spark, path, key, combine)
+    return StoredTable(spark, path, combine)
 
 
 def count_dated_files(
@@ -102,3 +108,16 @@ def decode(lines: DataFrame, output: str, pace: Pace = Pace(), logs: GatewayLogs
         .withColumns({"decoded": decoded, "body": F.when(~decoded, F.col("body"))})
     )
     return append_to(counted(outcome, F.col("decoded")), output, pace, divided_by=["decoded"])
+
+
+def _new_files(
+    root: str, listing: DataFrame, ledger: DataFrame, most_files: int, glob: str, logs: GatewayLogs
+) -> list[Change]:
+    """The oldest files that the ledger lacks, whatever their day. An empty file waits until it has content."""
+    wanted = listing.where((F.col("size") > 0) & F.col("file_name").rlike(rf"\A{fnmatch.translate(glob)}"))
+    new = wanted.join(ledger, ["folder", "file_name"], "left_anti").orderBy("changed_ns", "folder", "file_name")
+    whole = partial(Entry, events=None, guard=None)
+    return [
+        Change(None, whole(**file.asDict(), day=day_of(file.file_name, logs), delivered_bytes=file.size))
+        for file in new.limit(most_files).collect()
+    ]

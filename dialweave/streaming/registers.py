@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dialweave.operators.groups import without_nearby_copies
 from dialweave.operators.pairs import mirrored_counts, unordered
 from dialweave.plans import accounts, calls, devices, keyed
-from dialweave.settings import AccountRule, Pace
+from dialweave.scratch import checkpoint
+from dialweave.settings import AccountRule, KeySpread, Pace
 from dialweave.sinks.stored_table import StoredTable
 from dialweave.streaming.delivery import accept, append_to, merge_into
 
@@ -26,7 +27,7 @@ def _pair_table(spark: SparkSession, path: str) -> StoredTable:
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("low", "high").agg(F.sum("calls").alias("calls"), F.max("last_call").alias("last_call"))
 
-    return StoredTable(spark, path, ["low", "high"], combine)
+    return StoredTable(spark, path, combine)
 
 
 def pair_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -48,7 +49,7 @@ def daily_count_table(spark: SparkSession, path: str) -> StoredTable:
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("visit_day", "host").agg(F.sum("visits").alias("visits"))
 
-    return StoredTable(spark, path, ["visit_day", "host"], combine)
+    return StoredTable(spark, path, combine)
 
 
 def count_daily_visits(visits: DataFrame, path: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -68,7 +69,7 @@ def account_register(spark: SparkSession, path: str) -> StoredTable:
             F.max("last_seen").alias("last_seen"),
         )
 
-    return StoredTable(spark, path, ["subscriber", "account"], combine)
+    return StoredTable(spark, path, combine)
 
 
 def register_accounts(
@@ -82,10 +83,16 @@ def register_accounts(
     return merge_into(changes, account_register(visits.sparkSession, path), pace)
 
 
-def upsert_puts(puts: DataFrame, path: str, pace: Pace = Pace()) -> StreamingQuery:
+def upsert_puts(puts: DataFrame, path: str, pace: Pace = Pace(), spread: KeySpread = KeySpread()) -> StreamingQuery:
     """Keep the keyed table current, so that lookups see each key's newest value after every batch."""
     placed = accept(puts, F.col("put_id").isNotNull() & F.col("row_key").isNotNull() & F.col("written_at").isNotNull())
-    return merge_into(keyed.as_versions(placed), keyed.keyed_table(puts.sparkSession, path), pace)
+    table = keyed.keyed_table(puts.sparkSession, path, spread)
+
+    def read_once(batch: DataFrame) -> DataFrame:
+        """Splitting the table takes several passes over a batch, and each would count its events again."""
+        return checkpoint(batch) if table.split_keys() is None else batch
+
+    return merge_into(keyed.as_versions(placed), table, pace, read_once)
 
 
 def raise_mac_alerts(visits: DataFrame, watch_list: DataFrame, path: str, pace: Pace = Pace()) -> StreamingQuery:

@@ -2,69 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dialweave import files
 from dialweave.functions.charsets import decode_bytes
-from dialweave.operators.ordering import number_within
 from dialweave.settings import GatewayLogs, Pace
-from dialweave.streaming import live_source
-from dialweave.streaming.delivery import append_to, counted, read_source, task_bytes
-from dialweave.streaming.live_source import LiveFileReader, LiveFileSource
-
-_COLLECTED_SCHEMA = f"{live_source.SCHEMA}, file_charset string, body_md5 string, line_text string"
-
-
-def growing_lines(spark: SparkSession, root: str, output: str, logs: GatewayLogs = GatewayLogs()) -> DataFrame:
-    """The complete lines of every agent's rolled files, oldest first, and then of its live file as it grows.
-
-    A line is known by its ``agent``, its ``start_offset`` in bytes and the ``generation`` of its file, which goes up by
-    one at each roll-over. A missing file is waited for. The stream must be written to ``output``.
+from dialweave.sources.gateway import parse_log_lines
+from dialweave.streaming.arrivals import Collector
+from dialweave.streaming.delivery import append_to, counted
+from dialweave.streaming.rotation import RollingLog, grown_files
+
+_TAILED_SCHEMA = (
+    "agent string, event_no bigint, batch_start bigint, generation int, file_name string, line_no bigint, "
+    "start_offset bigint, body binary"
+)
+_COLLECTED_SCHEMA = f"{_TAILED_SCHEMA}, file_charset string, body_md5 string, line_text string"
+
+
+def follow_logs(
+    spark: SparkSession,
+    root: str,
+    output: str,
+    deliver: Callable[[DataFrame, str, Pace], StreamingQuery],
+    pace: Pace = Pace(),
+    kind: RollingLog = RollingLog(),
+) -> Collector:
+    """``deliver`` the complete lines of every agent's rolled files, oldest first, and of its live file as it grows.
+
+    ``event_no`` numbers an agent's lines from 1, and ``batch_start`` is that of the first line in the same batch. A
+    line also has its ``line_no`` and ``start_offset`` in its file, and that file's ``generation``, which outlasts
+    the ``file_name`` of the moment. A missing file is waited for. ``ledger.file_report`` accounts for every file.
     """
-    return read_source(spark, LiveFileSource, _reader(spark, root, output, logs))
 
+    def start(lines: DataFrame, own_pace: Pace) -> StreamingQuery:
+        batched = parse_log_lines(lines, kind.logs).withColumn("batch_start", _batch_start(kind.logs))
+        return deliver(batched.drop("file_path", "taken_before"), output, own_pace)
 
-def files_passed_over(spark: SparkSession, root: str, output: str, logs: GatewayLogs = GatewayLogs()) -> int:
-    """How many files ``growing_lines`` leaves alone, being neither live nor rolled."""
-    return _reader(spark, root, output, logs).passed_over()
+    return Collector(spark, root, output, partial(grown_files, kind=kind), start, pace, numbered=True)
 
 
 def tail(lines: DataFrame, output: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Append each of the ``growing_lines`` to ``output`` exactly once, undecoded."""
-    return append_to(counted(lines, F.lit(True)), output, pace)
+    """Append each line of ``follow_logs`` to ``output`` exactly once, undecoded."""
+    return append_to(counted(lines.drop("file_charset"), F.lit(True), _opens_a_batch()), output, pace)
 
 
 def tailed_lines(spark: SparkSession, output: str) -> DataFrame:
     """What ``tail`` has delivered to ``output``."""
-    return spark.read.schema(live_source.SCHEMA).parquet(output)
+    return spark.read.schema(_TAILED_SCHEMA).parquet(output)
 
 
 def collect(lines: DataFrame, output: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Like ``tail`` for lines with a ``file_charset``, but with their digest and their decoded ``line_text``.
+    """Like ``tail``, but with each line's digest and its ``line_text``, decoded from its ``file_charset``.
 
     A line with invalid bytes or an unknown character set has no text and keeps its ``body``. It counts as received,
     but not as accepted.
     """
     text, decoded = decode_bytes(F.col("body"), F.col("file_charset")), F.col("line_text").isNotNull()
     read = lines.withColumns({"body_md5": F.md5("body"), "line_text": text})
-    return append_to(counted(read.withColumn("body", F.when(~decoded, F.col("body"))), decoded), output, pace)
+    stored = read.withColumn("body", F.when(~decoded, F.col("body")))
+    return append_to(counted(stored, decoded, _opens_a_batch()), output, pace)
 
 
 def collected_lines(spark: SparkSession, output: str) -> DataFrame:
-    """What ``collect`` has delivered to ``output``, each agent's lines with an ``event_no`` from 1 in writing order."""
-    stored = spark.read.schema(_COLLECTED_SCHEMA).parquet(output)
-    return number_within(stored, ["agent"], ["generation", "start_offset"], "event_no")
-
-
-def _reader(spark: SparkSession, root: str, output: str, logs: GatewayLogs) -> LiveFileReader:
-    return LiveFileReader(
-        root=files.qualified(spark, root),
-        memo=files.qualified(spark, f"{output}/_checkpoint/planned.json"),
-        live_file=logs.live_file,
-        date_pattern=logs.date_pattern,
-        batch_lines=logs.batch_lines,
-        batch_bytes=logs.batch_bytes,
-        task_bytes=task_bytes(spark),
-    )
+    """What ``collect`` has delivered to ``output``."""
+    return spark.read.schema(_COLLECTED_SCHEMA).parquet(output)
+
+
+def _batch_start(logs: GatewayLogs) -> Column:
+    ahead = F.col("taken_before")
+    return F.col("event_no") - (ahead % logs.batch_lines if logs.batch_lines else ahead)
+
+
+def _opens_a_batch() -> Column:
+    return F.col("event_no") == F.col("batch_start")

@@ -84,6 +84,37 @@ def write_lines(path: Path, lines: Sequence[str]) -> str:
     return str(path)
 
 
+def append(path: Path, content: bytes) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("ab") as file:
+        file.write(content)
+
+
+def forget_last_commit(output: str) -> None:
+    """Make it look as if a stream died after writing its last batch but before recording it as done."""
+    commits = Path(output, "_checkpoint/commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for path in (commits / str(last), commits / f".{last}.crc"):
+        path.unlink(missing_ok=True)
+
+
+def plan_nodes(collected: DataFrame) -> Iterator:
+    """The operators that ran when a result was collected."""
+    waiting = [collected._jdf.queryExecution().executedPlan()]
+    while waiting:
+        yield (node := waiting.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting += [node.children().apply(at) for at in range(node.children().size())]
+
+
+def plan_metric(collected: DataFrame, name: str) -> int:
+    return sum(node.metrics().apply(name).value() for node in plan_nodes(collected) if node.metrics().contains(name))
+
+
 def part_files(folder: str | Path) -> list[Path]:
     return sorted(path for path in Path(folder).rglob("part-*") if path.is_file())
 

@@ -9,6 +9,7 @@ import pytest
 from dialweave.jobs import JOBS, run_job
 from dialweave.plans import export
 from dialweave.plans.archives import pair_table
+from dialweave.plans.call_archive import call_archive
 from dialweave.plans.keyed import keyed_table
 from dialweave.queries import QUERIES
 from dialweave.queries.salt import DEMO_SALT
@@ -166,6 +167,38 @@ def test_the_monthly_update_reads_only_new_months(spark, job, raw, output, tmp_p
     assert_same_rows(rows_of(pair_table(spark, str(output)).read()), stated("contact_graph_monthly_update"))
 
 
+def test_the_monthly_update_reports_archive_lines_with_too_many_digits(job, tmp_path):
+    archive = write_lines(tmp_path / "archive", ["a\tb\t2000000003", "a\tc\t999999999", "a\td\tmany"])
+    report = job("contact_graph_monthly_update", archive=archive, calls=write_lines(tmp_path / "no calls", []))
+    assert (report["pair_lines"], report["bad_pair_lines"], report["oversized_pair_lines"]) == (3, 2, 1)
+
+
+def test_inverting_keeps_every_count_that_fits_64_bits_and_reports_the_others(job, output, tmp_path):
+    lists = write_lines(tmp_path / "lists/a", [f"a\tb:{2**63 - 1}|c:{2**63}|d:|"])
+    assert job("inverted_peer_lists", lists=lists)["bad_entries"] == 2
+    assert text_rows(output) == [("b", f"a:{2**63 - 1}|")]
+
+
+def test_the_call_archive_reads_only_new_folders(spark, job, raw, output, tmp_path, stated):
+    calls = shutil.copytree(raw / "calls", tmp_path / "calls", ignore=shutil.ignore_patterns("202406"))
+    job("call_archive_restatement", calls=str(calls))
+    # A deliberately corrupt archive, made up for the test: opening it would fail the job.
+    (calls / "202401" / "late.gz").write_text("not gzip")
+    shutil.copytree(raw / "calls" / "202406", calls / "202406")
+    assert list(job("call_archive_restatement", calls=str(calls))["rewritten_months"]) == [202406]
+    stored = call_archive(spark, str(output)).read().drop("caller", "callee")
+    assert_same_rows(rows_of(stored), stated("call_archive_restatement", "* EXCLUDE (caller, callee)"))
+
+
+def test_serving_answers_the_key_list_after_each_load(job, raw, output, tmp_path, stated_text):
+    report = job("presplit_table_serving", keys=str(raw / "digests.txt"), table_output=str(tmp_path / "table"))
+    assert report["ranges"] == 10
+    for load_no in (1, 2, 3):
+        answers = "lookup_key, range_no, found::TEXT, cell_value"
+        expected = stated_text("presplit_table_serving", answers, f"WHERE load_no = {load_no}")
+        assert sorted(text_rows(output / f"load_{load_no}")) == sorted(expected)
+
+
 def test_ranking_the_stored_table_gives_the_lists_of_a_build_from_all_calls(job, output, tmp_path, stated_text):
     stored = str(tmp_path / "stored")
     job("contact_graph_monthly_update", archive=write_lines(tmp_path / "no archive", []), output=stored)

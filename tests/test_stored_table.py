@@ -1,25 +1,17 @@
 """Loads take effect exactly once, whatever stops or repeats."""
 
-from dataclasses import replace
-from itertools import chain
-
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dialweave import files
-from dialweave.operators.lookup import Lookup
-from dialweave.settings import Pace
+from dialweave.sinks.bucketed_table import BucketedTable
 from dialweave.sinks.stored_table import StoredTable
-from dialweave.streaming.delivery import merge_into
 from tests.support import rows_of
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(
-        spark, str(tmp_path / "table"), ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
-    )
+    return StoredTable(spark, str(tmp_path / "table"), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
 
 
 def ones(spark, keys):
@@ -67,41 +59,10 @@ def test_parts_are_folded_without_disturbing_a_reader(spark, table):
     assert rows_of(opened_early) == [(0, 1)]
 
 
-def test_a_table_is_divided_into_sorted_key_ranges_when_created_and_when_compacted(spark, table):
-    def keys_by_file():
-        return [pq.read_table(path)["key"].to_pylist() for path in sorted(table.read().inputFiles())]
-
-    table = replace(table, key_ranges=10)
-    table.merge(ones(spark, 500), "jan")
-    assert len(keys_by_file()) == 10
-    assert list(chain(*keys_by_file())) == list(range(500))
-
-    table.merge(ones(spark, 1000), "feb")
-    table.compact()
-    assert len(keys_by_file()) == 10
-    assert list(chain(*keys_by_file())) == list(range(1000))
-    assert rows_of(table.read()) == [(key, 2 if key < 500 else 1) for key in range(1000)]
-    assert not table.merge(ones(spark, 1), "feb")
-
-
-@pytest.mark.usefixtures("any_size")
-def test_many_keys_of_one_range_are_read_from_its_files_alone(spark, table):
-    table = replace(table, key_ranges=10)
-    table.merge(ones(spark, 100_000), "jan")
-    table.merge(ones(spark, 100_000).where("key < 500 or key = 55000"), "feb")
-    found = table.read_keys(Lookup(spark.range(54_500, 55_500).union(spark.range(-3, 0)), "id"))
-    assert rows_of(found) == [(key, 1 + (key == 55_000)) for key in range(54_500, 55_500)]
-    assert len(found.inputFiles()) == 2
-    assert table.read_keys(Lookup(spark.range(-3, 0), "id")).inputFiles() == []
-
-
-def test_a_stream_fed_table_is_divided_by_key_once_it_is_folded(spark, table, tmp_path):
-    table, rows = replace(table, key_ranges=10), ones(spark, 100_000)
-    rows.repartition(8).write.parquet(str(tmp_path / "inbox"))
-    arriving = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
-    merge_into(arriving, table, Pace(until_idle=True)).awaitTermination()
-    found = table.read_keys(Lookup(spark.range(1000), "id"))
-    assert (found.count(), len(found.inputFiles())) == (1000, 1)
+def test_a_table_is_not_opened_as_one_of_another_kind(spark, table):
+    table.merge(ones(spark, 1), "jan")
+    with pytest.raises(ValueError, match="another kind of table"):
+        BucketedTable(spark, table.path, table.combine).read()
 
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):

@@ -1,8 +1,8 @@
 """Streams through arrivals, restarts and replayed batches. All log content, broken bytes included, is made up."""
 
 import base64
+import gzip
 import os
-import random
 import time
 from datetime import date, datetime
 
@@ -13,9 +13,8 @@ from dialweave.functions.charsets import decode_bytes
 from dialweave.jobs import run_job
 from dialweave.plans.keyed import keyed_table
 from dialweave.settings import GatewayLogs, Pace, Settings
-from dialweave.streaming import arrivals, folders, registers, tail
-from dialweave.streaming.live_source import LiveFileReader
-from tests.support import configured, in_order, rows_of, write_lines
+from dialweave.streaming import arrivals, folders, ledger, progress, registers, tail
+from tests.support import append, configured, forget_last_commit, in_order, rows_of, write_lines
 
 ANN, BEN = "13000000001", "13000000002"
 MAC = "00:11:22:33:44:5A"
@@ -36,30 +35,25 @@ def output(tmp_path):
 def drain(spark, inbox, output):
     """Start a stream job, let it take what has arrived, one file per batch, and stop it."""
 
-    def run(name, role, log_settings=GatewayLogs(), **paths):
-        settings = Settings(stream=Pace(files_per_batch=1, until_idle=True), logs=log_settings)
+    def run(name, role, log_settings=GatewayLogs(), files_per_batch=1, **paths):
+        settings = Settings(stream=Pace(files_per_batch=files_per_batch, until_idle=True), logs=log_settings)
         return run_job(spark, name, settings, **{role: str(inbox)}, **paths, output=output)
 
     return run
 
 
 @pytest.fixture
-def crash(tmp_path):
-    """Make it look as if the job died after writing its last batch but before recording it as done."""
+def crash(output):
+    return lambda: forget_last_commit(output)
 
-    def forget_last_commit():
-        commits = tmp_path / "output/_checkpoint/commits"
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for path in (commits / str(last), commits / f".{last}.crc"):
-            path.unlink(missing_ok=True)
 
-    return forget_last_commit
-
-
-def append(path, content):
-    path.parent.mkdir(exist_ok=True)
-    with path.open("ab") as file:
-        file.write(content)
+def wait_for_a_file(spark, output, collector):
+    deadline = time.time() + 60
+    try:
+        while ledger.file_report(spark, output).isEmpty():
+            assert not collector.awaitTermination(0.2) and time.time() < deadline
+    finally:
+        collector.stop()
 
 
 def visit(visit_id, day, host="sns.pic.example", url="", account="a"):
@@ -107,7 +101,7 @@ def test_a_late_sighting_moves_the_first_one_back(spark, drain, crash, inbox, ou
 
 def test_the_newest_write_wins_whichever_batch_brings_it(spark, drain, crash, inbox, output):
     write_lines(inbox / "1", ["5\tk\t2024-02-01\tnew", "6\tK\t2024-02-01\tother", "broken"])
-    drain("stream_keyed_upsert", "puts")
+    assert drain("stream_keyed_upsert", "puts")["events_received"] == 3
     crash()
     write_lines(inbox / "2", ["9\tk\t2024-01-01\tlate", "7\tK\t2024-02-01"])
     drain("stream_keyed_upsert", "puts")
@@ -158,14 +152,10 @@ def test_no_file_is_passed_over_or_unpacked_for_its_name(spark, drain, inbox, ou
 
 
 def test_a_running_stream_picks_up_new_files(spark, inbox, output, tmp_path):
-    query = folders.ingest(spark, str(inbox), output)
-    try:
-        append(tmp_path / "gw1/a", b"one\n")
-        (tmp_path / "gw1").rename(inbox / "gw1")
-        while not any(progress.numInputRows for progress in query.recentProgress):
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    collector = folders.ingest(spark, str(inbox), output)
+    append(tmp_path / "gw1/a", b"one\n")
+    (tmp_path / "gw1").rename(inbox / "gw1")
+    wait_for_a_file(spark, output, collector)
     assert rows_of(folders.delivered_lines(spark, output)) == [("gw1", "a", 1, b"one")]
 
 
@@ -192,17 +182,33 @@ def test_a_failed_look_for_files_is_logged_and_repeated(spark, inbox, output, tm
         raise OSError("the share is away")
 
     append(tmp_path / "gw1/a", b"one\n")
-    query, deadline = folders.ingest(spark, str(inbox), output, Pace(poll_ms=50)), time.time() + 60
-    try:
-        monkeypatch.setattr(arrivals, "files_in", unreachable)
-        while not any(progress.numInputRows for progress in query.recentProgress) and time.time() < deadline:
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    monkeypatch.setattr(arrivals, "listed_files", unreachable)
+    wait_for_a_file(spark, output, folders.ingest(spark, str(inbox), output, Pace(poll_ms=50)))
     assert "the share is away" in caplog.text
     assert rows_of(folders.delivered_lines(spark, output)) == [("gw1", "a", 1, b"one")]
 
 
+def test_looks_that_keep_failing_stop_the_job(spark, inbox, output, monkeypatch):
+    def unreachable(*_):
+        raise OSError("the share is gone")
+
+    monkeypatch.setattr(arrivals, "listed_files", unreachable)
+    with pytest.raises(OSError, match="the share is gone"):
+        folders.ingest(spark, str(inbox), output, Pace(poll_ms=10, failed_looks=3)).awaitTermination()
+    assert not spark.streams.active
+
+
+def test_the_progress_table_counts_every_batch_once_over_all_runs(spark, drain, crash, inbox, output):
+    write_lines(inbox / "1", [visit(1, "2024-06-01"), visit(2, "")])
+    drain("stream_host_daily_counts", "visits")
+    crash()
+    write_lines(inbox / "2", [visit(3, "")])
+    counters = ("events_received", "events_accepted", "batches_received", "batches_accepted")
+    assert drain("stream_host_daily_counts", "visits") == dict(zip(counters, (3, 1, 2, 1)), events_skipped=2)
+    stored = progress.progress_table(spark, output).select("batch_id", *counters)
+    assert rows_of(stored) == [(0, 2, 1, 1, 1), (1, 1, 0, 1, 0)]
+
+
 def test_only_dated_files_are_counted(spark, drain, crash, inbox, output):
     compact_dates = GatewayLogs(date_pattern="[0-9]{8}")
     append(inbox / "gw1/a.20240601", b"ab\n\n")
@@ -253,19 +259,20 @@ def test_the_tail_waits_holds_back_and_resumes(spark, drain, crash, inbox, outpu
 
 
 def test_the_collector_decodes_whole_logs_in_bounded_batches(spark, drain, crash, inbox, output):
-    logs = GatewayLogs(charsets={"gw2": "gb18030"}, batch_lines=2)
+    logs = GatewayLogs(charsets={"gw2": "gb18030"}, batch_lines=2, batches_at_once=1)
     append(inbox / "gw1/2024-06-01", b"old\n")
     append(inbox / "gw1/gateway.log", b"a\n\xff\nb")
     append(inbox / "gw1/notes.txt", b"no log\n")
     append(inbox / "gw2/gateway.log", "岚😀\n".encode("gb18030"))
-    report = drain("rolling_log_delivery", "logs", logs)
+    report = drain("rolling_log_delivery", "logs", logs, files_per_batch=9)
     counts = ("events_received", "events_accepted", "batches_received", "files_passed_over")
-    assert [report[name] for name in counts] == [4, 3, 2, 1]
+    assert [report[name] for name in counts] == [4, 3, 3, 1]
+    assert rows_of(progress.progress_table(spark, output).select("batch_id", "events_received")) == [(0, 3), (1, 1)]
     crash()
     append(inbox / "gw1/gateway.log", b"c\n")
     (inbox / "gw1/gateway.log").rename(inbox / "gw1/gateway.log.2024-06-02")
     append(inbox / "gw1/gateway.log", b"a\n")
-    drain("rolling_log_delivery", "logs", logs)
+    drain("rolling_log_delivery", "logs", logs, files_per_batch=9)
     assert rows_of(tail.collected_lines(spark, output).select("agent", "event_no", "line_text", "body")) == [
         ("gw1", 1, "old", None),
         ("gw1", 2, "a", None),
@@ -276,110 +283,65 @@ def test_the_collector_decodes_whole_logs_in_bounded_batches(spark, drain, crash
     ]
 
 
+def test_a_compressed_copy_and_a_tenth_roll_during_stops_neither_repeat_nor_lose_a_line(spark, drain, inbox, output):
+    live, day = inbox / "gw/gateway.log", "gw/gateway.log.2024-06-01"
+    append(inbox / f"{day}.9", b"1\n")
+    append(live, b"2\n")
+    drain("rolling_log_delivery", "logs", files_per_batch=9)
+    append(inbox / f"{day}.9.gz", gzip.compress(b"1\n"))
+    append(live, b"3\n")
+    live.rename(inbox / f"{day}.10")
+    append(live, b"4\n")
+    report = drain("rolling_log_delivery", "logs", files_per_batch=9)
+    assert [report[name] for name in ("events_accepted", "files_delivered", "files_passed_over")] == [4, 3, 1]
+    assert rows_of(spark.read.parquet(output).select("event_no", "line_text")) == [(n, str(n)) for n in range(1, 5)]
+
+
+def test_the_ledger_accounts_for_every_file_and_rewrites_only_changed_days(spark, drain, inbox, output):
+    contents = {"2024-06-02": b"a\nb\n", "2024-06-03": b"c\ngone", "gateway.log": b"d\nha", "old/2024-06-04": b"e\n"}
+    for name, content in contents.items():
+        append(inbox / "gw" / name, content)
+    drain("log_file_ledger", "logs", files_per_batch=9)
+    unchanged_day = ledger.ledger_table(spark, output).read(["2024-06-02"]).inputFiles()
+    (inbox / "gw/2024-06-03").unlink()
+    append(inbox / "gw/2021-01-01", b"late\n")
+    assert drain("log_file_ledger", "logs", files_per_batch=9)["files_lost"] == 1
+    assert rows_of(ledger.file_report(spark, output)) == [
+        ("gw", "2021-01-01", "2021-01-01", "delivered", 1, 5, 0),
+        ("gw", "2024-06-02", "2024-06-02", "delivered", 2, 4, 0),
+        ("gw", "2024-06-03", "2024-06-03", "lost", 1, 2, 4),
+        ("gw", "gateway.log", None, "unfinished", 1, 2, 2),
+        ("old", "2024-06-04", None, "passed_over", 0, 0, 2),
+    ]
+    assert ledger.ledger_table(spark, output).read(["2024-06-02"]).inputFiles() == unchanged_day
+
+
+def test_a_stop_between_delivering_and_recording_repeats_nothing(spark, drain, inbox, output, monkeypatch):
+    def stop(*_):
+        raise OSError("lost the connection")
+
+    append(inbox / "gw/gateway.log", b"1\n2\n3\n")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(arrivals, "record", stop)
+        drain("live_log_tail", "logs", GatewayLogs(batch_lines=2))
+    append(inbox / "gw/gateway.log", b"4\n")
+    assert drain("live_log_tail", "logs", files_per_batch=9)["batches_accepted"] == 3
+    delivered = tail.tailed_lines(spark, output).select("event_no", "batch_start", "line_no", "body")
+    assert rows_of(delivered) == [(1, 1, 1, b"1"), (2, 1, 2, b"2"), (3, 3, 3, b"3"), (4, 4, 4, b"4")]
+
+
+def test_unchanged_files_are_not_opened(drain, inbox):
+    live = inbox / "gw/gateway.log"
+    append(live, b"a\nunfinished")
+    drain("live_log_tail", "logs", files_per_batch=9)
+    as_left = live.stat()
+    live.write_bytes(b"\n" * as_left.st_size)
+    os.utime(live, ns=(as_left.st_atime_ns, as_left.st_mtime_ns))
+    assert drain("live_log_tail", "logs")["events_received"] == 1
+
+
 def test_an_unknown_character_set_is_refused_and_never_read_as_utf8(spark):
     with pytest.raises(ValueError, match="unknown character set for gw1"):
         GatewayLogs(charsets={"gw1": "GBKK"})
     lines = spark.createDataFrame([(b"a", "GBKK"), (b"", "GBKK"), (b"61", "hex"), (b"a\0", "utf-16LE"), (b"a", "utf8")])
     assert [text for (text,) in lines.select(decode_bytes(lines[0], lines[1])).collect()] == [None] * 3 + ["a"] * 2
-
-
-class Poller:
-    """Drives the live file source as Spark does, with a fresh reader each time as after a restart."""
-
-    def __init__(self, inbox, task_bytes=1000, batch_lines=0, batch_bytes=1000):
-        memo = (inbox.parent / "memo").as_uri()
-        self.arguments = (inbox.as_uri(), memo, "live", "rolled[0-9]*", batch_lines, batch_bytes, task_bytes)
-        self.offset = {}
-
-    def plan(self):
-        reader, start = LiveFileReader(*self.arguments), self.offset
-        self.offset = reader.latestOffset()
-        return reader.partitions(start, self.offset)
-
-    def read(self, stretches):
-        batches = (batch for stretch in stretches for batch in LiveFileReader(*self.arguments).read(stretch))
-        return [tuple(row.values())[1:] for batch in batches for row in batch.to_pylist()]
-
-    def poll(self):
-        return self.read(self.plan())
-
-
-@pytest.mark.parametrize("task_bytes", [1, 2, 7, 1000])
-def test_tasks_share_out_a_growing_file_without_gaps_or_overlaps(inbox, task_bytes):
-    content, poller, delivered = b"\nshort\n" + b"long" * 9 + b"\n\n\nend\n", Poller(inbox, task_bytes), []
-    for at in range(0, len(content), 11):
-        append(inbox / "gw1/live", content[at : at + 11])
-        delivered += poller.poll()
-    assert [body for _, _, body in delivered] == content.split(b"\n")[:-1]
-    assert [offset for _, offset, _ in delivered] == [0, 1, 7, 44, 45, 46]
-
-
-def test_a_rolled_file_is_read_to_its_end_before_the_new_one(inbox):
-    live, poller = inbox / "gw1/live", Poller(inbox, batch_lines=1)
-    append(live, b"a\n")
-    planned = poller.plan()
-    append(live, b"b\n")
-    live.rename(inbox / "gw1/rolled")
-    append(live, b"a longer new file\n")
-    assert poller.read(planned) == [(0, 0, b"a")]
-    assert [poller.poll() for _ in range(3)] == [[(0, 2, b"b")], [(1, 0, b"a longer new file")], []]
-
-
-def test_a_file_keeps_its_position_while_it_is_away_and_loses_it_when_truncated(inbox):
-    live, poller = inbox / "gw1/live", Poller(inbox)
-    append(live, b"a\n")
-    poller.poll()
-    away = live.rename(inbox.parent / "away")
-    assert poller.poll() == []
-    append(away.rename(live), b"b\n")
-    assert poller.poll() == [(0, 2, b"b")]
-    live.write_bytes(b"a\n")
-    assert poller.poll() == [(1, 0, b"a")]
-
-
-def test_two_rolls_during_a_stop_lose_nothing(inbox):
-    live, poller = inbox / "gw1/live", Poller(inbox)
-    append(live, b"day1\n")
-    poller.poll()
-    for day, content in enumerate([b"rest of day1\n", b"day2\nunfinished"]):
-        append(live, content)
-        live.rename(inbox / f"gw1/rolled{day}")
-    append(live, b"day3\n")
-    assert poller.poll() == [(0, 5, b"rest of day1"), (1, 0, b"day2"), (1, 5, b"unfinished"), (2, 0, b"day3")]
-
-
-def test_a_new_file_that_opens_like_the_rolled_one_is_not_mistaken_for_it(inbox):
-    live, poller = inbox / "gw1/live", Poller(inbox)
-    append(live, b"header\n")
-    poller.poll()
-    append(live, b"old\n")
-    live.rename(inbox / "gw1/rolled")
-    append(live, b"header\nnew\n")
-    assert poller.poll() == [(0, 7, b"old"), (1, 0, b"header"), (1, 7, b"new")]
-
-
-def test_unchanged_files_are_not_opened(inbox, monkeypatch):
-    poller = Poller(inbox)
-    append(inbox / "gw1/rolled", b"a\n")
-    append(inbox / "gw1/live", b"b\nunfinished")
-    poller.poll()
-    monkeypatch.setattr(LiveFileReader, "_advance", lambda *_: pytest.fail("a file was opened"))
-    assert poller.poll() == []
-
-
-@pytest.mark.parametrize(("batch_lines", "batch_bytes"), [(0, 1), (0, 12), (1, 1000), (3, 1000), (3, 9)])
-def test_any_run_of_appends_and_rolls_is_delivered_in_order_and_in_bounded_batches(inbox, batch_lines, batch_bytes):
-    chance, poller = random.Random(batch_lines + batch_bytes), Poller(inbox, 5, batch_lines, batch_bytes)
-    written, batches = [], []
-    for step in range(100):
-        written.append(chance.choice([b"", b"same", b"a longer line"]))
-        for piece in (written[-1][:2], written[-1][2:] + b"\n"):
-            append(inbox / "gw1/live", piece)
-            if chance.random() < 0.2:
-                batches.append(poller.poll())
-        if chance.random() < 0.2:
-            (inbox / "gw1/live").rename(inbox / f"gw1/rolled{step:03d}")
-    batches += [poller.poll() for _ in written]
-    assert [body for batch in batches for _, _, body in batch] == written
-    assert all(len(batch) <= (batch_lines or len(batch)) for batch in batches)
-    assert all(sum(len(body) + 1 for _, _, body in batch[:-1]) < batch_bytes for batch in batches)
