@@ -215,7 +215,8 @@ class Pace:
     """How often a stream looks for input, which file names it takes, and how many in one batch.
 
     With ``until_idle`` it delivers what is there and stops, which suits a scheduler. A log collector gives up after
-    ``failed_looks`` in a row.
+    ``failed_looks`` in a row. It also stops at a file that vanishes between the planning and the reading of a batch,
+    unless ``fail_on_loss`` is off; the file is then reported as lost.
     """
 
     poll_ms: int = 500
@@ -223,6 +224,7 @@ class Pace:
     files_per_batch: int = 1000
     until_idle: bool = False
     failed_looks: int = 10
+    fail_on_loss: bool = True
 
     def __post_init__(self) -> None:
         _require(self.files_per_batch >= 1, "stream.files_per_batch must be 1 or more")

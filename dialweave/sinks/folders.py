@@ -88,9 +88,15 @@ def _replace(
 
 
 def _swap(spark: SparkSession, path: str, new: str, old: str) -> None:
-    if files.exists(spark, path):
+    """If the new folder cannot be put in place, the old one goes back."""
+    if had_one := files.exists(spark, path):
         files.move(spark, path, old)
-    files.move(spark, new, path)
+    try:
+        files.move(spark, new, path)
+    except Exception:
+        if had_one:
+            files.move(spark, old, path)
+        raise
 
 
 def _as_field(name: str, needs_escapes: bool) -> Column:

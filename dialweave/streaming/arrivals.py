@@ -33,18 +33,19 @@ _log = logging.getLogger(__name__)
 
 
 class Collector:
-    """A running stream that writes to ``output``, with the thread that feeds it. Handle it like a streaming query."""
+    """A running stream that writes to ``output``, with the thread that feeds it. It is awaited and stopped as one."""
 
     def __init__(
         self, spark: SparkSession, root: str, output: str, plan: Planner, start: Starter, pace: Pace, numbered: bool
     ) -> None:
         self._spark, self._root, self._plan, self._pace = spark, files.qualified(spark, root), plan, pace
         self._ledger = ledger_table(spark, output)
+        self._entries = self._ledger.read()
         self._notices = Notices(spark, self._root, f"{output}/_checkpoint/notices", numbered)
         self._stopping, self._error = Event(), None
         # Only the feeding thread knows when the folders are drained, so the stream must not stop by itself.
         until_stopped = replace(pace, poll_ms=0, until_idle=False) if pace.until_idle else pace
-        self.query = start(self._notices.lines(), until_stopped)
+        self.query = start(self._notices.lines(pace.fail_on_loss), until_stopped)
         self._feeder = Thread(target=self._run, daemon=True)
         self._feeder.start()
 
@@ -85,21 +86,24 @@ class Collector:
         """A look that fails is repeated, so that a share may be away for a moment, but not for ever."""
         for failures in count(1):
             try:
-                listing = listed_files(self._spark, self._root)
-                changes = self._plan(self._root, listing, self._ledger.read(), self._pace.files_per_batch)
-                break
+                return self._notices.announced(batch) or self._look(batch)
             except Exception:
                 if failures >= self._pace.failed_looks:
                     raise
                 _log.exception("could not look for new lines in %s", self._root)
                 if self._pause():
                     return []
+
+    def _look(self, batch: int) -> list[Change]:
+        listing = listed_files(self._spark, self._root)
+        changes = self._plan(self._root, listing, self._entries, self._pace.files_per_batch)
         return changes and self._notices.announce(batch, changes)
 
     def _settle(self, changes: list[Change], batch: int) -> None:
         self.query.processAllAvailable()
         if self.query.isActive:
-            record(self._ledger, changes, batch)
+            record(self._ledger, self._notices.as_delivered(batch, changes), batch)
+            self._entries = self._ledger.read()
 
     def _pause(self) -> bool:
         """Wait for the next look, and tell whether the collector was stopped meanwhile."""

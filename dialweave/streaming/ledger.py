@@ -28,13 +28,13 @@ from dialweave.shipping import ship_library
 from dialweave.sinks.divided_table import DividedTable
 from dialweave.streaming.byte_ranges import files_in
 
-# An absent file may come back and go on. A replaced one has lost its name to another.
+# An absent file may come back and go on. A replaced one is gone for good, and its name is free.
 PRESENT, ABSENT, REPLACED = "present", "absent", "replaced"
 DELIVERED, UNFINISHED, LOST, PASSED_OVER = "delivered", "unfinished", "lost", "passed_over"
 
 ENTRY_SCHEMA = (
     "folder string, file_name string, day string, generation int, is_log boolean, state string, size bigint, "
-    "changed_ns bigint, delivered_bytes bigint, events bigint, guard bigint, due boolean"
+    "changed_ns bigint, delivered_bytes bigint, events bigint, guard bigint, due boolean, lost_events bigint"
 )
 
 _LISTING = pa.schema({"folder": pa.string(), "file_name": pa.string(), "size": pa.int64(), "changed_ns": pa.int64()})
@@ -47,6 +47,7 @@ class Entry(NamedTuple):
 
     ``guard`` is a checksum by which the delivered bytes are known again. A file is ``due`` while it has more lines
     ready than its last batch could take. A file that is read once and whole has neither a guard nor counted ``events``.
+    ``lost_events`` had their numbers already when the file vanished.
     """
 
     folder: str
@@ -61,10 +62,11 @@ class Entry(NamedTuple):
     events: int | None = 0
     guard: int | None = 0
     due: bool = False
+    lost_events: int = 0
 
 
 class Change(NamedTuple):
-    """What one batch does to one entry, in a folder that has delivered ``folder_events`` lines before it."""
+    """What one batch does to one entry, in a folder that has numbered ``folder_events`` lines before it."""
 
     before: Entry | None
     after: Entry
@@ -75,6 +77,13 @@ class Change(NamedTuple):
         """A change from the lists that it becomes in JSON."""
         return cls(before and Entry(*before), Entry(*after), folder_events)
 
+    def without(self, lost_bytes: int, lost_events: int) -> Change:
+        """This change, for a file that vanished before so much of the batch was read."""
+        entry = self.after._replace(state=REPLACED, due=False, delivered_bytes=self.after.delivered_bytes - lost_bytes)
+        if entry.events is not None:
+            entry = entry._replace(events=entry.events - lost_events, lost_events=entry.lost_events + lost_events)
+        return self._replace(after=entry)
+
 
 def ledger_table(spark: SparkSession, output: str) -> DividedTable:
     """The entries of the stream that writes to ``output``."""

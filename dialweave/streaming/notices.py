@@ -26,10 +26,10 @@ from dialweave.streaming.ledger import Change
 
 Batches = Iterator[pa.RecordBatch]
 
-# A stretch runs from start to stop, within the bytes from begin to end that the batch takes of its file.
+# A stretch runs from start to stop, within the bytes from begin to end that one change takes of its file.
 _STRETCH_SCHEMA = (
-    "task int, file string, generation int, guard bigint, begin bigint, end bigint, start bigint, stop bigint, "
-    "lines_before bigint, events_before bigint, taken_before bigint"
+    "notice int, task int, change int, file string, generation int, guard bigint, begin bigint, end bigint, "
+    "start bigint, stop bigint, lines bigint, lines_before bigint, events_before bigint, taken_before bigint"
 )
 _LINE_SCHEMA = (
     "file_path string, line binary, line_no bigint, generation int, start_offset bigint, event_no bigint, "
@@ -46,9 +46,10 @@ class Notices:
 
     def __init__(self, spark: SparkSession, root: str, folder: str, numbered: bool) -> None:
         self._spark, self._root, self._folder, self._numbered = spark, root, files.qualified(spark, folder), numbered
+        self._losses = f"{self._folder}-lost"
         self._task_bytes = min(byte_ranges.TASK_BYTES, size_setting(spark, "spark.sql.files.maxPartitionBytes"))
 
-    def lines(self) -> DataFrame:
+    def lines(self, fail_on_loss: bool) -> DataFrame:
         """The stream of all lines that are announced. Spark moves a notice aside once the batch after it has begun.
 
         ``event_no`` numbers a folder's lines from 1, and ``taken_before`` counts those before it in the same notice.
@@ -57,7 +58,8 @@ class Notices:
         file_system.create_dir(folder)
         reader = self._spark.readStream.options(cleanSource="archive", sourceArchiveDir=f"{self._folder}-delivered")
         listed = reader.json(self._folder, _STRETCH_SCHEMA, mode="FAILFAST", pathGlobFilter="*.json")
-        lines = self._in_tasks(listed.dropna(subset="task"), shuffle_partitions(self._spark), _list_lines, _LINE_SCHEMA)
+        read = partial(_list_lines, losses=None if fail_on_loss else self._losses)
+        lines = self._in_tasks(listed.dropna(subset="task"), shuffle_partitions(self._spark), read, _LINE_SCHEMA)
         return lines if self._numbered else lines.drop("line_no")
 
     def announced(self, number: int) -> list[Change]:
@@ -69,15 +71,15 @@ class Notices:
 
     def announce(self, number: int, changes: Sequence[Change]) -> list[Change]:
         """Publish the bytes that ``changes`` add, and return the changes with their events counted."""
-        owners, stretches = stretches_of(changes, self._task_bytes)
+        stretches = list(stretches_of(changes, self._task_bytes))
         counts = self._line_counts({at: one for at, one in enumerate(stretches) if self._is_counted(one)})
         lines, taken = [change.after.events or 0 for change in changes], Counter()
-        for at, (owner, stretch) in enumerate(zip(owners, stretches)):
-            _, entry, folder_events = changes[owner]
-            before = taken[entry.folder]
-            stretch |= {"lines_before": lines[owner], "events_before": folder_events + before, "taken_before": before}
-            lines[owner] += counts.get(at, 0)
-            taken[entry.folder] += counts.get(at, 0)
+        for at, stretch in enumerate(stretches):
+            _, entry, folder_events = changes[stretch["change"]]
+            stretch |= {"notice": number, "lines": counts.get(at, 0), "lines_before": lines[stretch["change"]]}
+            stretch |= {"events_before": folder_events + taken[entry.folder], "taken_before": taken[entry.folder]}
+            lines[stretch["change"]] += stretch["lines"]
+            taken[entry.folder] += stretch["lines"]
         changes = [
             change if change.after.events is None else change._replace(after=change.after._replace(events=events))
             for change, events in zip(changes, lines)
@@ -85,6 +87,15 @@ class Notices:
         byte_ranges.store(self._path(number), "\n".join(map(json.dumps, [{"changes": changes}, *stretches])).encode())
         return changes
 
+    def as_delivered(self, number: int, changes: Sequence[Change]) -> list[Change]:
+        """The ``changes`` of a notice that the stream is done with, less the stretches that tasks could not find."""
+        changes = list(changes)
+        for name in files.list_names(self._spark, f"{self._losses}/{number}"):
+            if name.endswith(".json"):
+                lost = json.loads(files.read_text(self._spark, f"{self._losses}/{number}/{name}"))
+                changes[lost["change"]] = changes[lost["change"]].without(lost["stop"] - lost["start"], lost["lines"])
+        return changes
+
     def _is_counted(self, stretch: dict) -> bool:
         return stretch["guard"] is not None or (self._numbered and stretch["stop"] < stretch["end"])
 
@@ -104,19 +115,16 @@ class Notices:
         return f"{self._folder}/{number}.json"
 
 
-def stretches_of(changes: Sequence[Change], task_bytes: int) -> tuple[list[int], list[dict]]:
-    """The new bytes of ``changes`` cut up and dealt to tasks, in order: the place of each one's change, and itself."""
+def stretches_of(changes: Sequence[Change], task_bytes: int) -> Iterator[dict]:
+    """The new bytes of ``changes`` in order, cut up and dealt to tasks."""
     begins = [change.before.delivered_bytes if change.before else 0 for change in changes]
-    added = (Stretch(owner, begin, changes[owner].after.delivered_bytes) for owner, begin in enumerate(begins))
-    owners, stretches = [], []
+    added = (Stretch(change, begin, changes[change].after.delivered_bytes) for change, begin in enumerate(begins))
     for task, own in enumerate(as_tasks(added, task_bytes)):
-        for owner, start, stop in own:
-            entry = changes[owner].after
+        for change, start, stop in own:
+            entry = changes[change].after
             file = {"file": posixpath.join(entry.folder, entry.file_name), "generation": entry.generation}
-            taken = {"guard": entry.guard, "begin": begins[owner], "end": entry.delivered_bytes}
-            owners.append(owner)
-            stretches.append({"task": task, **file, **taken, "start": start, "stop": stop})
-    return owners, stretches
+            taken = {"guard": entry.guard, "begin": begins[change], "end": entry.delivered_bytes}
+            yield {"task": task, "change": change, **file, **taken, "start": start, "stop": stop}
 
 
 def read_stretch(root: str, stretch: dict) -> tuple[int, pa.Array]:
@@ -134,7 +142,7 @@ def read_stretch(root: str, stretch: dict) -> tuple[int, pa.Array]:
         with suppress(FileNotFoundError), file_system.open_input_file(candidate) as file:
             if byte_ranges.holds(file, end, guard):
                 return byte_ranges.read_lines(file, start, stop, begin, end)
-    raise FileNotFoundError(f"{stretch['file']} vanished or was cut short before its lines were delivered")
+    raise FileNotFoundError(f"{stretch['file']} vanished before its lines were delivered; see stream.fail_on_loss")
 
 
 def _count_lines(root: str, batches: Batches) -> Batches:
@@ -143,9 +151,17 @@ def _count_lines(root: str, batches: Batches) -> Batches:
         yield pa.record_batch({"number": batch["number"], "lines": counts})
 
 
-def _list_lines(root: str, batches: Batches) -> Batches:
+def _list_lines(root: str, batches: Batches, losses: str | None) -> Batches:
+    """A stretch that cannot be found is noted in the folder ``losses``. Without one, it fails the task."""
     for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
-        start, lines = read_stretch(root, stretch)
+        try:
+            start, lines = read_stretch(root, stretch)
+        except FileNotFoundError:
+            if losses is None:
+                raise
+            name = "{notice}/{change}-{start}.json".format_map(stretch)
+            byte_ranges.store(f"{losses}/{name}", json.dumps(stretch).encode())
+            continue
         places, sizes = np.arange(len(lines)), pc.binary_length(lines).to_numpy().astype(np.int64) + 1
         yield pa.record_batch(
             {

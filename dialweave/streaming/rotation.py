@@ -76,7 +76,7 @@ def grown_files(root: str, listing: DataFrame, ledger: DataFrame, most_files: in
         "*",
         F.bool_or(has_changed).over(folder).alias("folder_changed"),
         F.coalesce(F.max(entry["generation"]).over(folder) + 1, F.lit(0)).alias("next_generation"),
-        F.coalesce(F.sum(entry["events"]).over(folder), F.lit(0)).alias("folder_events"),
+        F.coalesce(F.sum(entry["events"] + entry["lost_events"]).over(folder), F.lit(0)).alias("folder_events"),
         F.sum(F.when(is_listed, F.crc32("file_name")).otherwise(0)).over(folder).alias("names"),
     ).where(has_changed | (F.col("folder_changed") & (F.col("file_name") == kind.logs.live_file)))
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from dialweave import files
 from dialweave.operators import groups, key_ranges, ordering, pairs
 from dialweave.operators.frequent import frequent_values, top_by_count
 from dialweave.operators.lookup import Lookup, looked_up, with_group_size
@@ -214,6 +215,24 @@ def test_an_unlimited_list_is_written_as_one_line(spark, tmp_path):
         assert rows_of(written) == [(None, "j\té:1|"), (None, even), ("a/b=c", odd)]
 
 
+def test_a_month_whose_replacement_fails_stays_readable(spark, tmp_path, monkeypatch):
+    def month(value):
+        return spark.sql(f"select '202401' as folder, {value} as value")
+
+    def refuse_new_folders(session, path, to):
+        if "/new/" in path:
+            raise OSError("lost the connection")
+        move(session, path, to)
+
+    output, move = str(tmp_path / "months"), files.move
+    write_text(month("'old'"), output, keep_other_folders=True)
+    monkeypatch.setattr(files, "move", refuse_new_folders)
+    for value, error in (("raise_error('a broken row')", "a broken row"), ("'new'", "lost the connection")):
+        with pytest.raises(Exception, match=error):
+            write_text(month(value), output, keep_other_folders=True)
+        assert text_rows(output) == [("old",)]
+
+
 def test_a_line_is_streamed_through_far_less_memory_than_its_length(tmp_path):
     def pages():
         for number in range(200):

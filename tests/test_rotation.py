@@ -37,7 +37,7 @@ class Agent:
                 del listed[name], known[name]
         changes = list(LogFolder(self.root, "gw", self.kind).changes(listed, known, len(self.ledger), self.most_files))
         self.ledger |= {change.after.generation: change.after for change in changes}
-        return stretches_of(changes, self.task_bytes)[1]
+        return list(stretches_of(changes, self.task_bytes))
 
     def read(self, stretches):
         return [line for stretch in stretches for line in read_stretch(self.root, stretch)[1].to_pylist()]

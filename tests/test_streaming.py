@@ -13,7 +13,7 @@ from dialweave.functions.charsets import decode_bytes
 from dialweave.jobs import run_job
 from dialweave.plans.keyed import keyed_table
 from dialweave.settings import GatewayLogs, Pace, Settings
-from dialweave.streaming import arrivals, folders, ledger, progress, registers, tail
+from dialweave.streaming import arrivals, byte_ranges, folders, ledger, progress, registers, tail
 from tests.support import append, configured, forget_last_commit, in_order, rows_of, write_lines
 
 ANN, BEN = "13000000001", "13000000002"
@@ -330,6 +330,44 @@ def test_a_stop_between_delivering_and_recording_repeats_nothing(spark, drain, i
     assert rows_of(delivered) == [(1, 1, 1, b"1"), (2, 1, 2, b"2"), (3, 3, 3, b"3"), (4, 4, 4, b"4")]
 
 
+def test_a_file_that_vanishes_under_its_batch_stops_the_job_or_is_reported(spark, inbox, output, monkeypatch):
+    def run(fail_on_loss):
+        settings = Settings(stream=Pace(until_idle=True, fail_on_loss=fail_on_loss))
+        return run_job(spark, "live_log_tail", settings, logs=str(inbox), output=output)
+
+    def delete_then_announce(*notice):
+        (inbox / "gw/2024-06-01").unlink()
+        monkeypatch.undo()
+        byte_ranges.store(*notice)
+
+    append(inbox / "gw/2024-06-01", b"1\n2\n")
+    append(inbox / "gw/gateway.log", b"3\n")
+    monkeypatch.setattr(byte_ranges, "store", delete_then_announce)
+    with pytest.raises(StreamingQueryException, match="gw/2024-06-01 vanished"):
+        run(fail_on_loss=True)
+    append(inbox / "gw/gateway.log", b"4\n")
+    assert run(fail_on_loss=False)["files_lost"] == 1
+    assert rows_of(ledger.file_report(spark, output))[0] == ("gw", "2024-06-01", "2024-06-01", "lost", 0, 0, 4)
+    assert rows_of(tail.tailed_lines(spark, output).select("event_no", "body")) == [(3, b"3"), (4, b"4")]
+
+
+def test_a_running_collector_keeps_up_with_logs_that_are_written_and_rolled_meanwhile(spark, drain, inbox, output):
+    collector, written = tail.follow_logs(spark, str(inbox), output, tail.tail, Pace(poll_ms=10)), []
+    try:
+        for number in range(1, 241):
+            written.append((number, b"line %d" % number))
+            for agent in ("gw1", "gw2"):
+                append(inbox / agent / "gateway.log", written[-1][1] + b"\n")
+                if number % (70 if agent == "gw1" else 25) == 0:
+                    (inbox / agent / "gateway.log").rename(inbox / agent / f"2024-06-01.{number}")
+            assert not collector.awaitTermination(0.05)
+    finally:
+        collector.stop()
+    drain("live_log_tail", "logs", files_per_batch=99)
+    delivered = tail.tailed_lines(spark, output).select("agent", "event_no", "body")
+    assert rows_of(delivered) == [(agent, *line) for agent in ("gw1", "gw2") for line in written]
+
+
 def test_unchanged_files_are_not_opened(drain, inbox):
     live = inbox / "gw/gateway.log"
     append(live, b"a\nunfinished")
