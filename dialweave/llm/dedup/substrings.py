@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from dialweave.llm.common.arrays import as_lists, bounds_of, flattened, owners_of, ranges
 from dialweave.llm.common.batches import array_function, slices, whole_text
+from dialweave.llm.common.shuffles import prompt_cleanup
 from dialweave.llm.common.words import split_words
 from dialweave.llm.dedup.recompression import anchors, window_names, word_symbols
 from dialweave.operators.lookup import Lookup
 from dialweave.scratch import written_table
-from dialweave.session import session_defaults
 from dialweave.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
@@ -37,8 +37,6 @@ _WINDOWS = "tag bigint, digest bigint, anchor bigint, name bigint, first int, co
 _ADDED = ("n_words", "n_removed", "removed_spans", "kept_text")
 _OUTCOME = "n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>, kept_text string"
 _WINDOWS_AT_ONCE = 1 << 16
-# Each step ends in a written table, so its shuffle files can go at once and need not wait for a garbage collection.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def remove_repeated_passages(
@@ -59,7 +57,7 @@ def remove_repeated_passages(
     spark, text = docs.sparkSession, whole_text(text_column)
     ship_library(spark)
     key = [F.xxhash64(id_column).alias("tag"), F.xxhash64(text).alias("digest")]
-    with session_defaults(spark, _PROMPT_CLEANUP):
+    with prompt_cleanup(spark):
         marks = _marks(docs.select(*key, text.alias("text")), window)
 
     row = F.col("row")
@@ -78,12 +76,12 @@ def _marks(texts: DataFrame, window: int) -> DataFrame:
     )
     shared = Lookup(by_anchor.where(F.col("copies") > 1).drop("copies"), "anchor", may_broadcast=False)
     suspects, _ = written_table(shared.attach(stretches), "suspects")
-    singles = _single_windows(suspects.where("varied"), texts, window)
+    singles, _ = written_table(_single_windows(suspects.where("varied"), texts, window), "single-windows")
     both = suspects.select(*_DOCUMENT, F.struct("first", "windows").alias("suspect")).unionByName(
         singles, allowMissingColumns=True
     )
-    lists = [F.collect_list("suspect").alias("suspects"), F.collect_list("first").alias("singles")]
-    return written_table(both.distinct().groupBy(*_DOCUMENT).agg(*lists), "marks")[0]
+    lists = [F.collect_set("suspect").alias("suspects"), F.collect_list("first").alias("singles")]
+    return written_table(both.groupBy(*_DOCUMENT).agg(*lists), "marks")[0]
 
 
 def _single_windows(stretches: DataFrame, texts: DataFrame, window: int) -> DataFrame:

@@ -69,7 +69,7 @@ def test_repeats_of_every_length_near_copies_and_periodic_texts(spark, window):
     draw, hot = random.Random(window), prose(99, 80).split()
     passages = [prose(length, length) for length in range(window - 3, window + 4)] * 2
     texts = [f"{prose(100 + at, at)} {passage} {prose(200 + at, at)}" for at, passage in enumerate(passages)]
-    texts += [" ".join(f"edit{at}" if place == at else word for place, word in enumerate(hot)) for at in range(0, 80, 3)]
+    texts += [" ".join(f"x{at}" if place == at else word for place, word in enumerate(hot)) for at in range(0, 80, 3)]
     texts += [" ".join(draw.choices("ab", k=300)) for _ in range(10)]
     texts += ["x " * window, "y " * (window + 1), "p q r " * 30, f"{prose(7, 50)} once {prose(7, 50)}"]
     rows = list(enumerate(texts))
