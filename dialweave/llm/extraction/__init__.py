@@ -1 +1,5 @@
-"""The main text of web pages: ``lines`` parses a page, ``regions`` picks its content, ``pages`` runs over a crawl."""
+"""The main text of web pages.
+
+``lines`` parses a page, ``evidence`` weighs its markup, ``regions`` finds its dense text, ``article`` puts that
+together, and ``pages`` runs over a crawl.
+"""

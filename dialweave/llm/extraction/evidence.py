@@ -17,17 +17,19 @@ from dialweave.llm.extraction.lines import Element, Line
 from dialweave.llm.extraction.markup import Claim
 
 _SUSPECT_WEIGHT = 0.3
-# So many like boxes without headings, in an element with a suspect name, are a thread of comments or teasers.
+# So many like boxes, each with a short line that is no heading above its text, are a thread of comments or teasers.
 _THREAD_BOXES = 2
+_SIGNATURE_CHARACTERS = 60
 # A form with this much text outside links is no mere form.
 _ARTICLE_CHARACTERS = 500
 
 
 class Evidence(NamedTuple):
-    """For each line: its ``weight``, zero in furniture, and whether it lies in an article's own header."""
+    """For each line: its ``weight``, zero in furniture, and whether it is in an article's header or a thread."""
 
     weight: np.ndarray
     in_header: np.ndarray
+    in_thread: np.ndarray
 
 
 def evidence_for(lines: Sequence[Line], blocks: Sequence[Element]) -> Evidence:
@@ -51,12 +53,13 @@ def evidence_for(lines: Sequence[Line], blocks: Sequence[Element]) -> Evidence:
             spans[Claim.SUSPECT if is_doubtful else Claim.FURNITURE].append(block)
     inside = {claim: _covered(own, len(lines)) for claim, own in spans.items()}
     weight = np.where(inside[Claim.SUSPECT], _SUSPECT_WEIGHT, 1) * ~inside[Claim.FURNITURE]
-    return Evidence(weight, inside[Claim.HEADER])
+    return Evidence(weight, inside[Claim.HEADER], _covered(list(threads), len(lines)))
 
 
 def _threads(lines: Sequence[Line], blocks: Sequence[Element]) -> set[Element]:
-    boxes = (block for block in blocks if block.container is block and block.tag != "td" and block.first < block.end)
-    likes = Counter((box.parent, box.look) for box in boxes if lines[box.first].block.tag not in markup.HEADINGS)
+    boxes = (box for box in blocks if box.container is box and box.tag != "td" and box.end - box.first > 1)
+    signed = (box for box in boxes if len(lines[box.first].text) <= _SIGNATURE_CHARACTERS)
+    likes = Counter((box.parent, box.look) for box in signed if lines[box.first].block.tag not in markup.HEADINGS)
     return {parent for (parent, _), count in likes.items() if count >= _THREAD_BOXES}
 
 

@@ -57,12 +57,16 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """``tags`` counts the tags since the line before, and ``plain`` the characters that are not clickable."""
+    """``tags`` counts the tags since the line before, and ``plain`` the characters that are not clickable.
+
+    Running text is that of paragraphs, headings, items and cells, as against that of plain boxes.
+    """
 
     text: str
     tags: int
     plain: int
     block: Element
+    is_running_text: bool
 
 
 def parse(html: str) -> tuple[list[Line], list[Element]]:
@@ -130,8 +134,7 @@ class _LineParser(HTMLParser):
 
     def _start(self, tag: str, attributes: markup.Attributes) -> None:
         parent = self._open[-1]
-        in_code = any(self._open_tags[name] for name in markup.CODE)
-        claim = markup.Claim.NONE if in_code else markup.claim_of(tag, attributes)
+        claim = markup.Claim.NONE if self._is_inside(markup.CODE) else markup.claim_of(tag, attributes)
         element = Element(tag, parent.block, attributes.get("class", ""), claim, markup.is_main(tag, attributes))
         element.declared = parent.declared or markup.declares_article(tag, attributes)
         is_inline_furniture = claim is markup.Claim.FURNITURE and tag not in markup.BLOCKS
@@ -148,6 +151,9 @@ class _LineParser(HTMLParser):
         self._open.append(element)
         self._open_tags[tag] += 1
 
+    def _is_inside(self, tags: frozenset[str]) -> bool:
+        return any(map(self._open_tags.get, tags))
+
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag`` and all that were left open inside it."""
         while True:
@@ -164,7 +170,9 @@ class _LineParser(HTMLParser):
         if self._open[-1].unseen:
             return
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._tags, max(len(text) - self._clickable, 0), self._open[-1].block))
+            block = self._open[-1].block
+            is_running_text = block.tag in markup.RUNNING_TEXT or self._is_inside(markup.TEXT_HOLDERS)
+            self.lines.append(Line(text, self._tags, max(len(text) - self._clickable, 0), block, is_running_text))
             self._tags = 0
         self._pieces.clear()
         self._clickable = 0

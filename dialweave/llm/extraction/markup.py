@@ -14,6 +14,8 @@ TEXT_BLOCKS = HEADINGS | frozenset(
     "ul".split()
 )
 RUNNING_TEXT = TEXT_BLOCKS | {"td"}
+# Inside these, even a plain box is running text.
+TEXT_HOLDERS = frozenset("blockquote dd figure li pre".split())
 # The elements around everything. The root of the parsed page has no tag.
 WHOLE_PAGE = frozenset(["", "html", "body"])
 # Inside these, class names colour the syntax.
@@ -47,14 +49,14 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "adsense advert advertisement adverts breadcrumb breadcrumbs byline commentlist consent cookie disqus footer gdpr "
-    "masthead nav navbar newsletter pager pagination paywall popup promo sidebar signup sponsored subscribe toolbar "
-    "topbar widget".split()
+    "ad ads adsense advert advertisement adverts breadcrumb breadcrumbs byline commentlist consent cookie disqus "
+    "footer gdpr masthead nav navbar newsletter pager pagination paywall popup promo sharing sidebar signup sponsored "
+    "subscribe toolbar topbar widget".split()
 )
 # These also name what articles are about, so they prove nothing beside any other word than one of layout.
 _TOPIC_WORDS = frozenset(
-    "ad ads advertising banner comment comments cookies copyright disclaimer foot header login menu modal navigation "
-    "notice recommended related replies reply share sharing side social sponsor".split()
+    "advertising banner comment comments cookies copyright disclaimer foot header login menu modal navigation "
+    "notice recommended related replies reply share side social sponsor".split()
 )
 _LAYOUT_WORDS = frozenset(
     "area article articles bar block body bottom box buttons col column container content entry form global inline "
@@ -67,6 +69,8 @@ _ARTICLE_NAMES = frozenset("article entry post story".split())
 # A class name with one of these words describes the page or its subject, not the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A generated part of a name, such as 1ad3f, holds no words.
+_GENERATED = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*")
 
 Attributes = Mapping[str, str]
 
@@ -111,7 +115,7 @@ def claim_of(tag: str, attributes: Attributes) -> Claim:
 @lru_cache(maxsize=4096)
 def _claim_by_name(name: str, may_name_a_topic: bool) -> Claim:
     """``user-comments`` is furniture, but ``side-effects`` is merely suspect."""
-    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    words = {word.lower() for word in _NAME_WORD.findall(_GENERATED.sub("", name))}
     telling = words & (_FURNITURE_WORDS | _TOPIC_WORDS)
     if words & _DESCRIBING_WORDS or not (telling or words & _DOUBTFUL_WORDS):
         return Claim.NONE

@@ -7,26 +7,26 @@ short paragraph. The article is every region that continues the densest one.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import compress, groupby
 
 import numpy as np
 
 from dialweave.llm.extraction import markup
+from dialweave.llm.extraction.article import Article, Judged
 from dialweave.llm.extraction.evidence import evidence_for
 from dialweave.llm.extraction.lines import Element, Line
 
-# In looking for the densest container, text that is declared to be the article counts this many times.
-_DECLARED_WEIGHT = 4
-# So many dropped lines in a row part two regions. Fewer may be an advert in the middle of one.
+# So many thin lines or links in a row part two regions.
 _PARTING_LINES = 3
+# A line in an article's header is its lead, and no byline or date, if it is this long or ends like a sentence.
+_LEAD_CHARACTERS = 40
 _SENTENCE_ENDS = tuple(".!?…。！？")
 
 
 def content_lines(lines: Sequence[Line], blocks: Sequence[Element], sigma: float) -> list[Line]:
     """The lines of the article, in page order."""
-    weight, in_header = evidence_for(lines, blocks)
+    weight, in_header, in_thread = evidence_for(lines, blocks)
     is_links = np.array([2 * line.plain < len(line.text) for line in lines], bool)
     # The logarithm keeps one very long paragraph from being a cluster of its own.
     ratios = np.log1p(np.array([line.plain / max(line.tags, 1) for line in lines]) * weight * ~is_links)
@@ -37,14 +37,21 @@ def content_lines(lines: Sequence[Line], blocks: Sequence[Element], sigma: float
     is_dense = density >= threshold
     is_content = is_dense & (ratios > 0)
 
-    stays = (weight > 0) & (is_dense | _running_text(lines, is_content))
-    stays &= ~_link_lists(lines, is_links & (weight > 0), is_dense)
-    # Of an article's header, the title and the lead stay, but not a byline or a date.
-    for at in np.flatnonzero(in_header & (ratios < density[is_dense].mean())):
-        stays[at] &= lines[at].block.tag in markup.HEADINGS or lines[at].text.endswith(_SENTENCE_ENDS)
+    is_menu = _link_lists(lines, is_links & (weight > 0), is_dense)
+    stays = (weight > 0) & ~is_menu & (is_dense | _running_text(lines, is_content))
+    for at in np.flatnonzero(in_header):
+        stays[at] &= _is_title_or_lead(lines[at])
     if not (is_content := is_content & stays).any():
         return []
-    return [lines[at] for at in _article(lines, is_content, stays, _regions(stays, is_links))]
+    judged = Judged(
+        stays,
+        is_content,
+        is_prose=ratios >= density[is_dense].mean(),
+        is_suspect=(weight > 0) & (weight < 1),
+        is_aside=is_menu | in_thread,
+        region=_regions(stays, weight > 0, is_menu),
+    )
+    return [lines[at] for at in Article(lines, judged).places()]
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -64,91 +71,30 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _running_text(lines: Sequence[Line], is_content: np.ndarray) -> np.ndarray:
-    """Paragraphs, headings, items and cells, and boxes that are marked up just as a dense one is."""
+    """Running text, and boxes that are marked up just as a dense one is."""
     dense_looks = {line.block.look for line in compress(lines, is_content)}
-    return np.array([line.block.tag in markup.RUNNING_TEXT or line.block.look in dense_looks for line in lines], bool)
+    return np.array([line.is_running_text or line.block.look in dense_looks for line in lines], bool)
 
 
 def _link_lists(lines: Sequence[Line], is_links: np.ndarray, is_dense: np.ndarray) -> np.ndarray:
-    """Runs of link lines that the text around does not lift, but for headings and links among plain items."""
+    """Runs of link lines that the text around does not lift, but for headings and a few links in running text."""
     plain = {(line.block.parent, line.block.tag) for line, links in zip(lines, is_links) if not links}
     listed = np.zeros(len(lines), bool)
     for links, run in groupby(range(len(lines)), is_links.tolist().__getitem__):
         if links and not is_dense[run := list(run)].all():
             for at in run:
                 block = lines[at].block
-                among_plain = block.tag in markup.TEXT_BLOCKS and (block.parent, block.tag) in plain
-                listed[at] = block.tag not in markup.HEADINGS and not (among_plain and len(run) <= _PARTING_LINES)
+                in_text = block.tag in markup.TEXT_BLOCKS and (block.declared or (block.parent, block.tag) in plain)
+                listed[at] = block.tag not in markup.HEADINGS and not (in_text and len(run) < _PARTING_LINES)
     return listed
 
 
-def _regions(stays: np.ndarray, is_links: np.ndarray) -> np.ndarray:
-    """The number of each line's region."""
-    places = np.arange(len(stays))
-    dropped_in_a_row = places - np.maximum.accumulate(np.where(stays, places, -1))
-    return np.cumsum((dropped_in_a_row >= _PARTING_LINES) | (is_links & ~stays))
-
-
-def _article(lines: Sequence[Line], is_content: np.ndarray, stays: np.ndarray, region: np.ndarray) -> Sequence[int]:
-    """The places of the article's lines.
-
-    Within an ``article`` element every region continues the core. Elsewhere those do that have dense text of the core
-    or of a section like it, as far as the core's frame reaches and without thin edges of other boxes.
-    """
-    homes = {at: _home(lines[at]) for at in np.flatnonzero(is_content).tolist()}
-    core, inhabited = _core(lines, homes), set(homes.values())
-    if article := next((outer for outer in core.lineage() if outer.tag == "article"), None):
-        return article.first + np.flatnonzero(stays[article.first : article.end])
-
-    sections = {home for home in inhabited if home is not core and _are_sections(home, core)}
-    inside = [at for at in homes if core.first <= at < core.end]
-    is_page = core.tag in markup.WHOLE_PAGE
-    direct = (at for at in inside if (lines[at].block.container if is_page else homes[at]) is core)
-    own = sorted([*direct, *(at for at, home in homes.items() if home in sections)]) or inside
-    chosen = np.flatnonzero(stays & np.isin(region, region[own])).tolist()
-    title = max((at for at in chosen if at <= own[0] and lines[at].block.tag == "h1"), default=None)
-    frame = _frame(core, title, bool(sections))
-    chosen = [at for at in chosen if at in frame]
-
-    def belongs(at: int) -> bool:
-        block = lines[at].block
-        around = (block.parent or block).container
-        is_beside_text = core in (block, around) or around in inhabited or _are_sections(around, core)
-        return at == title or at in homes or is_beside_text
-
-    ends = [place for place, at in enumerate(chosen) if belongs(at)]
-    return chosen[ends[0] : ends[-1] + 1]
-
-
-def _core(lines: Sequence[Line], homes: Mapping[int, Element]) -> Element:
-    """The container with most dense text, or the one around it whose text it interrupts, short of the whole page."""
-    dense_text: Counter[Element] = Counter()
-    for at, home in homes.items():
-        dense_text[home] += lines[at].plain * (_DECLARED_WEIGHT if home.declared else 1)
-    core, with_text = max(dense_text, key=dense_text.get), {line.block.container for line in lines}
-    while core.parent and core.tag != "article" and (outer := core.parent.container).tag not in markup.WHOLE_PAGE:
-        if outer not in (with_text if outer.look == core.look else dense_text):
-            break
-        core = outer
-    return core
-
-
-def _frame(core: Element, title: int | None, has_sections: bool) -> range:
-    """The lines that the article can span: the core with its own title, or else from the title to their common end."""
-    if title is not None and title >= core.first and not has_sections and core.tag not in markup.WHOLE_PAGE:
-        return range(core.first, core.end)
-    frame = next(outer for outer in (core.parent or core).lineage() if title is None or outer.first <= title)
-    return range(frame.first if title is None else title, frame.end)
-
-
-def _home(line: Line) -> Element:
-    """The container that a line lies directly in. A box of a single line counts as a paragraph of the one around it."""
-    container = line.block.container
-    while container.end - container.first == 1 and container.parent and container.tag != "article":
-        container = container.parent.container
-    return container
-
-
-def _are_sections(one: Element, other: Element) -> bool:
-    """Whether two containers are parts of one text. Bare boxes look alike by mere chance."""
-    return one.parent is other.parent and one.look == other.look and (one.tag == "section" or bool(one.classes))
+def _is_title_or_lead(line: Line) -> bool:
+    return line.block.tag in markup.HEADINGS or line.plain >= _LEAD_CHARACTERS or line.text.endswith(_SENTENCE_ENDS)
+
+
+def _regions(stays: np.ndarray, counts: np.ndarray, is_menu: np.ndarray) -> np.ndarray:
+    """The number of each line's region. Declared furniture parts none, since adverts stand amid articles."""
+    thin_so_far = np.cumsum(counts & ~stays)
+    thin_in_a_row = thin_so_far - np.maximum.accumulate(thin_so_far * stays)
+    return np.cumsum((thin_in_a_row >= _PARTING_LINES) | is_menu)

@@ -96,6 +96,27 @@ TRAPS = {
         f"<div><h1>T</h1><div class=intro><p>{ONE}<p>{TWO}</div><div class=rest><p>{THREE}<p>End.</div></div>",
         ["T", ONE, TWO, THREE, "End."],
     ),
+    "an intro that holds the title": (
+        f"<div><div class=intro><h1>T</h1><p>{ONE}<p>{TWO}</div><div class=rest><h2>U</h2><p>{THREE}</div></div>",
+        ["T", ONE, TWO, "U", THREE],
+    ),
+    "a table of contents after the intro": (
+        f"<div><h1>T</h1><div class=intro><p>{ONE}</div>{LINKS}<div class=rest><p>{TWO}<p>{THREE}</div></div>",
+        ["T", ONE, TWO, THREE],
+    ),
+    "furniture between the parts": (
+        f"<div><h1>T</h1><div class=share>{LINKS}</div><div class=a><p>{ONE}<p>{TWO}</div><aside>{COMMENTS}</aside>"
+        f'<div class=b><p>{THREE}<div id="div-gpt-ad-1">Advert</div></div></div>',
+        ["T", ONE, TWO, THREE],
+    ),
+    "a nameless sidebar and thread": (
+        f"<div class=a><h2>T</h2><p>{ONE}<p>{TWO}</div><div class=b>{COMMENTS}</div><div class=c><p>{NOTICE}{LINKS}",
+        ["T", ONE, TWO],
+    ),
+    "code in boxes": (
+        f"<article><p>{ONE}<pre>{'<div><b>x</b> <i>=</i></div>' * 5}</pre><div class=css-1ad3f><p>{TWO}",
+        [ONE, *["x ="] * 5, TWO],
+    ),
     "a lead in the header": (
         f'<article class="post"><header><h1>T</h1><p>By A. Name<p>{ONE}</header><p>{TWO}<p>{THREE}</article>',
         ["T", ONE, TWO, THREE],
