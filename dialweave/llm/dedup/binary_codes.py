@@ -2,7 +2,8 @@
 
 A code is the signs of the rotated vector, which stand for the nearest corner of a cube. Its correction factor is the
 inner product of the vector with that corner. The corner's inner product with any other vector, divided by the factor,
-is an unbiased estimate of the true one.
+is an unbiased estimate of the true one. The other vector is rounded at random to four bits a dimension, which keeps the
+estimate unbiased and turns the product into four bit counts.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from typing import NamedTuple
 import numpy as np
 
 _WORD_BITS = 64
+_PLANES = 4
+_MIDDLE_LEVEL = (2**_PLANES - 1) / 2
 
 
 def rotated_units(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -29,31 +32,53 @@ def rescaled(vectors: np.ndarray) -> np.ndarray:
 
 
 class BinaryCodes(NamedTuple):
-    """For each vector a row of 64-bit code ``words``, and its correction factor."""
+    """For each vector a row of 64-bit code ``words`` and its correction factor, and its rounded form for probing.
+
+    That is a level from 0 to 15 in each dimension, the levels being ``steps`` apart, as four bit ``planes`` end to end.
+    """
 
     words: np.ndarray
     factors: np.ndarray
+    planes: np.ndarray
+    steps: np.ndarray
 
     @classmethod
-    def of(cls, rotated: np.ndarray) -> BinaryCodes:
-        words = np.packbits(rotated > 0, axis=1).view(np.int64)
-        return cls(words, np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1]))
+    def of(cls, rotated: np.ndarray, seed: int) -> BinaryCodes:
+        bits = rotated.shape[1]
+        steps = np.abs(rotated).max(axis=1) / _MIDDLE_LEVEL
+        levels = (rotated / steps[:, None] + _MIDDLE_LEVEL + np.random.default_rng(seed).random(bits)).astype(np.uint8)
+        planes = np.hstack([_packed(levels >> plane & 1) for plane in range(_PLANES)])
+        return cls(_packed(rotated > 0), np.abs(rotated).sum(axis=1) / math.sqrt(bits), planes, steps)
 
     @property
     def bits(self) -> int:
         return self.words.shape[1] * _WORD_BITS
 
-    def estimator(self) -> np.ndarray:
-        """The matrix that takes rotated unit vectors to their estimated cosines with all coded vectors."""
-        signs = np.unpackbits(self.words.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
-        return signs.T / (self.factors * math.sqrt(self.bits)).astype(np.float32)
-
-    def error_bounds(self, confidence: float) -> np.ndarray:
-        """How far each code's estimates may be off.
-
-        For a true cosine c the bound is ``confidence / sqrt(1 - c * c)`` standard errors wide.
-        """
-        return confidence * np.sqrt(np.maximum(1 / self.factors**2 - 1, 0) / (self.bits - 1))
+    def take(self, rows: slice) -> BinaryCodes:
+        return BinaryCodes(*(values[rows] for values in self))
+
+    def estimates(self, probes: BinaryCodes) -> np.ndarray:
+        """The estimated cosine of each probe (down) with each of these vectors (across)."""
+        words = self.words.view(np.uint64)
+        planes = probes.planes.view(np.uint64).reshape(-1, _PLANES, words.shape[1])
+        on_ones = np.zeros((len(planes), len(words)), np.int32)
+        for plane in reversed(range(_PLANES)):
+            on_ones <<= 1
+            for word in range(words.shape[1]):
+                on_ones += np.bitwise_count(planes[:, plane, word, None] & words[:, word])
+        levels = np.bitwise_count(planes).sum(axis=2) @ 2.0 ** np.arange(_PLANES)
+        signs = 2.0 * np.bitwise_count(words).sum(axis=1) - self.bits
+        products = 2 * on_ones.astype(np.float32) - np.add.outer(levels, _MIDDLE_LEVEL * signs, dtype=np.float32)
+        return products * np.divide.outer(probes.steps, self.factors * math.sqrt(self.bits), dtype=np.float32)
+
+    def standard_errors(self, probes: BinaryCodes, cosine: float) -> np.ndarray:
+        """For each of these vectors, a bound on the standard error of its estimate for any probe at this cosine."""
+        from_code = (1 - cosine**2) * np.maximum(1 - self.factors**2, 0) / (self.bits - 1)
+        return np.sqrt(from_code + probes.steps.max() ** 2 / 4) / self.factors
+
+
+def _packed(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, axis=1).view(np.int64)
 
 
 @lru_cache(maxsize=4)

@@ -2,6 +2,8 @@
 
 Random hyperplanes cut the sphere into cells of bounded average size, several times over, so that the work does not
 grow with the square of the table. The number of these layouts follows from the miss rate that the caller accepts.
+
+Only codes go to all their cells. A vector follows only to those in which its code has a promising partner.
 """
 
 from __future__ import annotations
@@ -17,14 +19,17 @@ from pyspark.sql import functions as F
 
 from dialweave.llm.common.arrays import as_lists, flattened
 from dialweave.llm.common.batches import array_function, map_groups
+from dialweave.llm.common.shuffles import prompt_cleanup
 from dialweave.llm.common.vectors import is_finite
 from dialweave.llm.dedup.binary_codes import BinaryCodes, rescaled, rotated_units
 from dialweave.llm.dedup.groups import SpanningForest, grouped_nodes, split_cells
 from dialweave.operators.lookup import Lookup
 from dialweave.scratch import written_table
 
-_INDEX_ENTRY = "struct<code: array<bigint>, factor: double, cells: array<bigint>>"
-_PROBES_AT_ONCE = 256
+_INDEX_ENTRY = "struct<words: array<bigint>, factor: float, planes: array<bigint>, step: float, cells: array<bigint>>"
+_CODE = ("words", "factor", "planes", "step")
+_TILE_ORDER = [("part", "ascending"), ("node", "ascending")]
+_PROBES_AT_ONCE = 64
 # A pair at the threshold is recomputed unless its estimate falls this many standard errors short.
 _STANDARD_ERRORS = 6
 # Covers the single-precision arithmetic of the estimates.
@@ -45,12 +50,14 @@ def near_duplicate_vectors(
 
     Rows link if their cosine, in double precision, is at least ``threshold``. No pair below it is linked. A pair
     right at it is missed with probability ``miss_rate`` at most, closer pairs far less often, and copies never.
+    With a ``miss_rate`` of zero every cosine is computed, in tiles whose number grows with the square of the table.
 
     Vectors that are null, empty or zero, or that hold null or non-finite components, link with nothing. Nor do
     vectors of different lengths link. Repeated rows are all returned, and link with each other. A row with a null
-    id links too, but does not name its group and is not kept. A task holds about twice ``part_size`` vectors at most.
+    id links too, but does not name its group and is not kept. An empty table gives no rows. A task holds about twice
+    ``part_size`` vectors at most.
     """
-    if not (0 < threshold <= 1 and 0 < miss_rate < 1):
+    if not (0 < threshold <= 1 and 0 <= miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
     vector = F.col(vector_column)
     has_direction = is_finite(vector) & F.exists(vector, lambda component: component != 0)
@@ -58,8 +65,9 @@ def near_duplicate_vectors(
         F.col(id_column).alias("id"), F.when(has_direction, _digest(vector)).alias("node"), vector.alias("vector")
     )
     search = CosineSearch.sized(vectors.count(), threshold, miss_rate, part_size, seed)
-    index = _index(members, search)
-    found = _linked_nodes(index, search, part_size)
+    with prompt_cleanup(vectors.sparkSession):
+        index = _index(members, search)
+        found = _linked_nodes(index, search, part_size)
 
     edges = found.where(F.col("root") != F.col("node")).select(F.col("root").alias("low"), F.col("node").alias("high"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -82,10 +90,13 @@ class CosineSearch:
     planes: int
     layouts: int
     seed: int
+    is_exact: bool = False
 
     @classmethod
     def sized(cls, count: int, threshold: float, miss_rate: float, part_size: int, seed: int) -> CosineSearch:
         """Enough planes that the average cell fills half a part, and enough layouts to meet ``miss_rate``."""
+        if not miss_rate:
+            return cls(threshold, 0, 1, seed, is_exact=True)
         planes = math.ceil(math.log2(max(2 * count / part_size, 1)))
         parted = 1 - (1 - math.acos(threshold) / math.pi) ** planes
         return cls(threshold, planes, math.ceil(math.log(miss_rate, parted)) if parted else 1, seed)
@@ -96,9 +107,16 @@ class CosineSearch:
         entries = [self._entries(_matrix(vectors.filter(lengths == length))) for length in np.unique(lengths)]
         return pa.concat_arrays(entries).take(np.argsort(np.argsort(lengths, kind="stable")))
 
+    def screen_tile(self, tile: pa.Table) -> pa.Table:
+        """The nodes that have a promising partner within a part, or across two, by their codes alone."""
+        tile, is_wanted = tile.sort_by(_TILE_ORDER), np.zeros(len(tile), bool)
+        for rows, columns, _ in self._promising_pairs(tile):
+            is_wanted[rows] = is_wanted[columns] = True
+        return tile.select(["cell", "tile", "part", "node"]).filter(is_wanted)
+
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """The nodes that link within a part, or across two: the rows they link with, and their ``root`` here."""
-        tile = tile.sort_by([("part", "ascending"), ("node", "ascending")])
+        tile = tile.sort_by(_TILE_ORDER)
         copies = tile["copies"].to_numpy()
         links, forest = np.zeros(len(tile), np.int64), SpanningForest(len(tile))
         for left, right in self._linked_pairs(tile):
@@ -115,16 +133,16 @@ class CosineSearch:
         sides = (rotated @ normals > 0).reshape(count, self.layouts, self.planes)
         layouts = dimension * self.layouts + np.arange(self.layouts)
         cells = (layouts << self.planes) + sides @ (1 << np.arange(self.planes))
-        codes = BinaryCodes.of(rotated)
-        fields = [_rows_as_lists(codes.words), pa.array(codes.factors), _rows_as_lists(cells)]
-        return pa.StructArray.from_arrays(fields, ["code", "factor", "cells"])
+        words, factors, planes, steps = BinaryCodes.of(rotated, self.seed)
+        code = [_rows_as_lists(words), factors.astype(np.float32), _rows_as_lists(planes), steps.astype(np.float32)]
+        return pa.StructArray.from_arrays([*code, _rows_as_lists(cells)], [*_CODE, "cells"])
 
     def _linked_pairs(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of linked pairs. A pair counts only in the first layout that has it in one cell."""
         vectors = rescaled(_matrix(tile["vector"]))
         norms = np.linalg.norm(vectors, axis=1)
         earlier_cells = _matrix(tile["earlier_cells"]).T
-        for rows, columns, wanted in self._promising_pairs(tile, rotated_units(vectors, self.seed)):
+        for rows, columns, wanted in self._promising_pairs(tile):
             for cells in earlier_cells:
                 wanted &= cells[rows, None] != cells[columns]
             if wanted.any():
@@ -132,19 +150,23 @@ class CosineSearch:
                 left, right = np.nonzero(wanted & (cosines >= self.threshold))
                 yield rows[left], columns[right]
 
-    def _promising_pairs(self, tile: pa.Table, rotated: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _promising_pairs(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         """Rows, columns, and a mask of their pairs whose upper confidence bound reaches the threshold."""
         parts = tile["part"].to_numpy()
-        first_coded = np.searchsorted(parts, parts[-1])
-        probes, coded = np.arange(first_coded or len(tile)), np.arange(first_coded, len(tile))
-        codes = BinaryCodes(_matrix(tile["code"])[coded], tile["factor"].to_numpy()[coded])
-        estimator = codes.estimator()
-        slack = codes.error_bounds(_STANDARD_ERRORS * math.sqrt(1 - self.threshold**2)) + _ROUNDING
-        least_estimate = (self.threshold - slack).astype(np.float32)
-        for some in np.split(probes, range(_PROBES_AT_ONCE, len(probes), _PROBES_AT_ONCE)):
-            promising = (rotated[some].astype(np.float32) @ estimator >= least_estimate) & (some[:, None] < coded)
-            rows, columns = promising.any(axis=1), promising.any(axis=0)
-            yield some[rows], coded[columns], promising[np.ix_(rows, columns)]
+        second_part = np.searchsorted(parts, parts[-1])
+        probe_count = second_part or len(tile)
+        words, factors, planes, steps = tile.select(_CODE).columns
+        codes = BinaryCodes(_matrix(words), factors.to_numpy(), _matrix(planes), steps.to_numpy())
+        for first in range(0, probe_count, _PROBES_AT_ONCE):
+            down = slice(first, min(first + _PROBES_AT_ONCE, probe_count))
+            across = slice(max(second_part, first), len(tile))
+            promising = np.less.outer(np.r_[down], np.r_[across])
+            if not self.is_exact:
+                probes, coded = codes.take(down), codes.take(across)
+                slack = _STANDARD_ERRORS * coded.standard_errors(probes, self.threshold) + _ROUNDING
+                promising &= coded.estimates(probes) >= self.threshold - slack
+            rows, columns = np.flatnonzero(promising.any(axis=1)), np.flatnonzero(promising.any(axis=0))
+            yield down.start + rows, across.start + columns, promising[np.ix_(rows, columns)]
 
 
 def _digest(vector: Column) -> Column:
@@ -167,11 +189,12 @@ def _linked_nodes(index: DataFrame, search: CosineSearch, part_size: int) -> Dat
     """Search every tile: a part of a cell against itself or another part. Most cells are a single tile."""
     entries = index.select("*", F.posexplode("cells").alias("layout", "cell"))
     paired = split_cells(entries, part_size).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tiles = paired.select(
-        *("cell", "part", "node", "copies", "vector", "code", "factor"),
-        F.slice("cells", 1, F.col("layout")).alias("earlier_cells"),
-        (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("tile"),
-    )
+    tile = (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("tile")
+    coded = paired.select("cell", tile, "part", "node", *_CODE)
+    schema = "cell bigint, tile bigint, part bigint, node binary"
+    wanted, _ = written_table(map_groups(coded, ["cell", "tile"], search.screen_tile, schema), "promising-nodes")
+    earlier_cells = F.slice("cells", 1, (F.array_position("cells", F.col("cell")) - 1).cast("int"))
+    tiles = wanted.join(index, "node").withColumn("earlier_cells", earlier_cells).drop("id", "cells")
     found = map_groups(tiles, ["cell", "tile"], search.link_tile, "node binary, root binary, links bigint")
     return written_table(found, "links")[0]
 

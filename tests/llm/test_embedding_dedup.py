@@ -61,6 +61,14 @@ def test_pairs_just_above_the_threshold_are_recalled_and_those_below_never_link(
     assert not any(links[1000:1500])
 
 
+def test_without_a_miss_rate_every_link_at_the_threshold_is_found(spark):
+    random = np.random.default_rng(4)
+    first = units(300, 100, random)
+    matrix = np.vstack([first, [turned(vector, 0.95, random) for vector in first]])
+    found = near_duplicate_vectors(vectors(spark, enumerate(matrix.tolist())), part_size=150, miss_rate=0)
+    assert rows_of(found) == by_brute_force(matrix)
+
+
 def test_odd_vectors(spark):
     lonely = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 0.0], [3.0]]
     rows = [(100 + at, vector) for at, vector in enumerate(lonely)] + [(120, None), (121, [1.0, math.nan])]
@@ -84,18 +92,17 @@ def test_estimates_are_unbiased_and_within_their_bounds(cosine):
     pair[0, 0], pair[1, :2] = 1, (cosine, math.sqrt(1 - cosine**2))
     errors, bounds = [], []
     for seed in range(1500):
-        rotated = rotated_units(pair, seed)
-        codes = BinaryCodes.of(rotated[:1])
-        errors.append((rotated[1] @ codes.estimator())[0] - cosine)
-        bounds.append(codes.error_bounds(3 * math.sqrt(1 - cosine**2))[0])
+        codes = BinaryCodes.of(rotated_units(pair, seed), seed)
+        errors.append(codes.estimates(codes)[1, 0] - cosine)
+        bounds.append(3 * codes.standard_errors(codes, cosine)[0])
     assert abs(np.mean(errors)) < 4 * np.std(errors) / math.sqrt(len(errors))
     assert np.mean(np.abs(errors) <= bounds) > 0.99
 
 
 def test_the_bounds_spare_unrelated_pairs_the_exact_computation():
     rotated = rotated_units(units(1000, 64, np.random.default_rng(3)), 0)
-    codes = BinaryCodes.of(rotated[:500])
-    assert (rotated[500:] @ codes.estimator() + codes.error_bounds(1.9) >= 0.95).mean() < 1e-4
+    codes, probes = BinaryCodes.of(rotated[:500], 0), BinaryCodes.of(rotated[500:], 0)
+    assert (codes.estimates(probes) + 6 * codes.standard_errors(probes, 0.95) >= 0.95).mean() < 1e-4
 
 
 def test_the_share_of_pairs_that_meet_falls_as_the_table_grows():
