@@ -59,7 +59,7 @@ class Window:
         if len(inside) > self.size:
             inside = inside[scores[inside] >= np.partition(scores[inside], -self.size)[-self.size]]
             inside = inside[np.lexsort((rows[inside], -scores[inside]))[: self.size]]
-        offered = zip(scores[inside].tolist(), rows[inside].tolist())
+        offered = zip(map(int, scores[inside]), rows[inside].tolist())
         self.best = sorted([*self.best, *offered], key=lambda entry: (-entry[0], entry[1]))[: self.size]
 
 
@@ -74,15 +74,14 @@ class MultiIndex:
         self._sizes = np.bincount(cells, minlength=len(codebooks.front) * len(back)).reshape(-1, len(back))
         self._starts = bounds_of(self._sizes.ravel())[:-1].reshape(self._sizes.shape)
         self._rows = np.argsort(cells, kind="stable")
-        self._vectors = vectors[self._rows]
         self._largest = np.abs(vectors.astype(float)).max(initial=0)
+        self._vectors = vectors[self._rows].astype(np.int16 if self._largest < 2**15 else np.int64)
 
     def fill(self, windows: Sequence[Window], query: np.ndarray, admits: Callable[[np.ndarray], np.ndarray]) -> int:
         """Fill ``windows`` from the rows that ``admits`` lets through, and return how many rows were scored."""
         front_query, back_query = np.split(query.astype(float), [self._split])
         (front_low, front_high), (back_low, back_high) = self._front.bounds(front_query), self._back.bounds(back_query)
-        may_overflow = self._largest * np.abs(query.astype(float)).sum() >= 2.0**62
-        query = query.astype(object) if may_overflow else query
+        query = query.astype(_exact_type(self._largest * np.abs(query.astype(float)).sum()))
         cells, scored = multi_sequence(front_high, back_high), 0
         for step in count():
             front, back = np.array(list(islice(cells, _FIRST_CELLS << step)), np.int64).reshape(-1, 2).T
@@ -93,7 +92,7 @@ class MultiIndex:
             useful = np.any([(high >= float(one.floor)) & (low <= float(one.most)) for one in windows], axis=0)
             places = ranges(self._starts[front, back][useful], self._sizes[front, back][useful])
             places = places[admits(self._rows[places])]
-            scores, rows = self._vectors[places] @ query, self._rows[places]
+            scores, rows = self._vectors.take(places, axis=0).astype(query.dtype) @ query, self._rows[places]
             scored += len(rows)
             for window in windows:
                 window.offer(scores, rows)
@@ -129,6 +128,11 @@ class _Half:
         return middle - reach, middle + reach
 
 
+def _exact_type(greatest_score: float) -> type:
+    """The fastest type that holds every integer up to this score."""
+    return np.float32 if greatest_score < 2**23 else np.float64 if greatest_score < 2**52 else object
+
+
 def _k_means(points: np.ndarray, most: int) -> np.ndarray:
     """Lloyd's method on the distinct points, so that a crowd of copies takes one centroid only."""
     if not points.size:
