@@ -10,26 +10,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialweave import files
+from dialweave.sinks.bucketed_table import BucketedTable
 from dialweave.sinks.stored_table import StoredTable
 
 _LOAD_PREFIX = "files-"
 
 
 def merge_new_files(
-    table: StoredTable, path: str, rows_of: Callable[[Column], DataFrame], one_per_key: bool = False
+    table: StoredTable | BucketedTable, path: str, rows_of: Callable[[Column], DataFrame], one_per_key: bool = False
 ) -> int:
     """Merge the files under ``path`` that ``table`` does not hold yet, and return how many there were.
 
     ``rows_of`` reads the files that meet a condition. A load's list of files is stored before the load and counts
     only once the load does. A merged file that has changed since is an error, as its old rows cannot be taken out.
+    The listing is compared with those lists by a join, so only the new files are collected.
     """
     spark, file_path = table.spark, F.col("_metadata.file_path")
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    offered = dict(listing.select(file_path, F.concat_ws(" ", "length", F.unix_millis("modificationTime"))).collect())
-    merged = _merged_files(table)
-    if changed := [file for file, state in offered.items() if merged.get(file, state) != state]:
-        raise ValueError(f"{len(changed)} files have changed since they were merged, such as {min(changed)}")
-    new = {file: state for file, state in sorted(offered.items()) if file not in merged}
+    offered = listing.select(file_path, F.concat_ws(" ", "length", F.unix_millis("modificationTime")).alias("state"))
+    compared = offered.join(_merged_files(table), "file_path", "left")
+    differing = sorted(compared.where(~F.col("state").eqNullSafe(F.col("merged_state"))).collect())
+    if changed := [file.file_path for file in differing if file.merged_state]:
+        raise ValueError(f"{len(changed)} files have changed since they were merged, such as {changed[0]}")
+    new = {file.file_path: file.state for file in differing}
     if new or not table.loads():
         record = json.dumps(new)
         load = _LOAD_PREFIX + hashlib.sha256(record.encode()).hexdigest()[:16]
@@ -39,14 +42,12 @@ def merge_new_files(
     return len(new)
 
 
-def _merged_files(table: StoredTable) -> dict[str, str]:
+def _merged_files(table: StoredTable | BucketedTable) -> DataFrame:
     """The size and time that each merged file had."""
-    merged = {}
-    for load in table.loads():
-        if load.startswith(_LOAD_PREFIX):
-            merged |= json.loads(files.read_text(table.spark, _record_path(table, load)))
-    return merged
+    records = [_record_path(table, load) for load in table.loads() if load.startswith(_LOAD_PREFIX)]
+    by_file = F.from_json("value", "map<string, string>")
+    return table.spark.read.text(records).select(F.explode(by_file).alias("file_path", "merged_state"))
 
 
-def _record_path(table: StoredTable, load: str) -> str:
+def _record_path(table: StoredTable | BucketedTable, load: str) -> str:
     return f"{table.path}/_loads/{load}.json"
