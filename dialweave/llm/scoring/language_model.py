@@ -4,8 +4,9 @@ Nothing is sampled or pruned, so the counts grow with the corpus and stay in a t
 number of the commonest tokens and grams, which settle most of a text where it is read. Each text's other keys are
 looked up by a join, and the sums are the same wherever that line is drawn.
 
-The trie is never in one place. Its top levels, the trunk, are shared by all tasks, and each branch of the three
-deepest levels is built by the task that needs it. Neither can have more than 256 ** 3 grams.
+The trie is never in one place. Its top levels, the trunk, are shared by all tasks, and have at most 256 ** 3 grams.
+Each branch of the three deepest levels forks by one more byte into twigs, which are dealt out in bundles. A task builds
+its bundle from the twigs' own grams and the at most 256 counts at each of their forks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
@@ -25,9 +27,12 @@ from dialweave.llm.scoring import tallies
 from dialweave.llm.scoring.ppm import ContextTrie, low_bytes
 from dialweave.operators.skew import salted_join
 from dialweave.scratch import written_table
+from dialweave.session import shuffle_partitions
 from dialweave.shipping import ship_library
 
 _BRANCH_LEVELS = 3
+_GRAMS_PER_BUNDLE = 1 << 18
+_BUNDLES_PER_TASK = 8
 _LONGEST_COMMON_TOKEN = 64
 # Counts are grouped into this many bands per doubling, to find the commonest keys without sorting them.
 _BANDS = 8
@@ -67,7 +72,8 @@ class LanguageModel:
         Tokens are the words with A to Z lower-cased, and then an end; the known ones occurred in training. Both scores
         are log10 probabilities: ``base_score`` by the word model, and ``score`` by the byte model, of the words joined
         by spaces and the end. A null or blank text is just its end. Repeated rows and rows with null ids are each
-        scored on their own. A model trained on nothing gives every byte 1/256.
+        scored on their own. A model trained on nothing gives every byte 1/256. A long text is read in slices of whole
+        words, and an empty table gives no rows.
 
         At most ``common_keys`` tokens and as many grams are broadcast. The number does not change the result.
         """
@@ -77,7 +83,7 @@ class LanguageModel:
         keyed = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), tally)
         tallied, _ = written_table(keyed.select("row", "id", "tally.*"), "tallies")
 
-        rare = self._rare_sums(tallied, trunk)
+        rare = self._rare_sums(tallied, grams, trunk)
         joined = tallied.join(rare, "row", "left").fillna(0, rare.columns)
         smoothed_total = math.log10(tokens.total + tokens.distinct + 1)
         return joined.select(
@@ -108,25 +114,38 @@ class LanguageModel:
         grams, counts = self._counts_of("gram").groupBy(shortened).sum("count").toArrow().columns
         return ContextTrie().grown(grams.to_numpy(), counts.to_numpy(), self._trunk_levels - 1)
 
-    def _priced(self, wanted: DataFrame, trunk: Broadcast) -> DataFrame:
+    def _priced(self, wanted: DataFrame, census: _Census, trunk: Broadcast) -> DataFrame:
         """Each of the distinct grams ``wanted`` as a ``key``, with its log probability as its ``value``."""
-        order = self.order
-
-        def price_branch(counted: pa.Table, asked: pa.Table) -> pa.Table:
-            trie = trunk.value.grown(counted["key"].to_numpy(), counted["count"].to_numpy(), order)
+        spark, order, fork_depth = wanted.sparkSession, self.order, self._trunk_levels
+
+        def price_bundle(counted: pa.Table, asked: pa.Table) -> pa.Table:
+            grams, counts, at_fork = (counted[name].to_numpy() for name in ("key", "count", "at_fork"))
+            if not len(asked):
+                return pa.table({"key": asked["key"], "value": np.zeros(0)})
+            trie = trunk.value.grown(grams[at_fork], counts[at_fork], fork_depth)
+            trie = trie.grown(grams[~at_fork], counts[~at_fork], order)
             return pa.table({"key": asked["key"], "value": trie.log10_chances(asked["key"].to_numpy())})
 
-        branch = F.shiftright("key", 8).bitwiseAND(low_bytes(self._trunk_levels))
-        held = self._counts_of("gram").withColumn("branch", branch).groupBy("branch")
-        asked = wanted.withColumn("branch", branch).groupBy("branch")
-        ship_library(wanted.sparkSession)
-        return held.cogroup(asked).applyInArrow(price_branch, "key bigint, value double")
+        def context(length: int) -> Column:
+            return F.shiftright("key", 8).bitwiseAND(low_bytes(length))
+
+        bundles = max(_BUNDLES_PER_TASK * shuffle_partitions(spark), census.distinct // _GRAMS_PER_BUNDLE)
+        bundle = F.pmod(F.xxhash64(context(fork_depth + 1)), F.lit(bundles)).alias("bundle")
+        grams, branch = self._counts_of("gram"), context(fork_depth).alias("branch")
+        shortened = F.col("key").bitwiseAND(low_bytes(fork_depth + 1)).alias("key")
+        forks = grams.groupBy(shortened).agg(F.sum("count").alias("count")).select("*", branch)
+        shared = forks.join(grams.select(branch, bundle).distinct(), "branch").drop("branch")
+        held = grams.select("*", bundle, F.lit(False).alias("at_fork")).union(shared.select("*", F.lit(True)))
+        ship_library(spark)
+        asked = wanted.select("key", bundle).groupBy("bundle")
+        return held.groupBy("bundle").cogroup(asked).applyInArrow(price_bundle, "key bigint, value double")
 
     def _tally(self, docs: DataFrame, text_column: str, tokens: _Census, grams: _Census, trunk: Broadcast) -> Column:
         is_common = (F.col("count") >= tokens.common_from) & (F.octet_length("key") <= _LONGEST_COMMON_TOKEN)
         common_tokens = self._counts_of("token").where(is_common).select("key", _log_count().alias("value"))
         common_grams = self._counts_of("gram").where(F.col("count") >= grams.common_from).select("key")
-        tables = [table.toArrow().combine_chunks() for table in (common_tokens, self._priced(common_grams, trunk))]
+        priced_grams = self._priced(common_grams, grams, trunk)
+        tables = [table.toArrow().combine_chunks() for table in (common_tokens, priced_grams)]
         common, order = docs.sparkSession.sparkContext.broadcast(tables), self.order
 
         def tally(texts: pa.Array) -> pa.Array:
@@ -134,13 +153,13 @@ class LanguageModel:
 
         return from_texts(docs, text_column, tally, tallies.TALLY_TYPE, tallies.SLICE_BYTES).alias("tally")
 
-    def _rare_sums(self, tallied: DataFrame, trunk: Broadcast) -> DataFrame:
+    def _rare_sums(self, tallied: DataFrame, census: _Census, trunk: Broadcast) -> DataFrame:
         """What each row's rare keys add. A key that training hardly saw may still be hot here, so the joins salt."""
         tokens, grams = (tallied.select("row", F.inline(name)) for name in ("rare_tokens", "rare_grams"))
         by_token = salted_join(tokens, self._counts_of("token"), "key").select(
             "row", F.col("times").alias("rare_known"), (F.col("times") * _log_count()).alias("rare_log_counts")
         )
-        by_gram = salted_join(grams, self._priced(grams.select("key").distinct(), trunk), "key").select(
+        by_gram = salted_join(grams, self._priced(grams.select("key").distinct(), census, trunk), "key").select(
             "row", (F.col("times") * F.col("value")).alias("rare_score")
         )
         both = by_token.unionByName(by_gram, allowMissingColumns=True)

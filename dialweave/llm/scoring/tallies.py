@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ TALLY_TYPE = (
 # Grams take eight bytes for each byte of text, several times over.
 SLICE_BYTES = 2 << 20
 
+_REST_OF_WORD = re.compile(rb"\S*")
+
 
 class _Keys(NamedTuple):
     """The tokens or the grams of some texts, and the bounds of each text among them."""
@@ -43,18 +46,28 @@ class _Sums(NamedTuple):
 def partial_counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """The counts of the tokens and of the grams in each slice of texts, as rows of ``COUNTS_SCHEMA``."""
     names = ["token", "gram", "count"]
-    for batch in batches:
-        for part in slices(batch["text"], SLICE_BYTES):
-            tokens, grams = _tokens_and_grams(batch["text"][part], order)
-            keys, counts = pc.value_counts(tokens.keys).flatten()
-            yield pa.record_batch([keys, pa.nulls(len(keys), pa.int64()), counts], names)
-            keys, counts = pc.value_counts(grams.keys).flatten()
-            yield pa.record_batch([pa.nulls(len(keys), pa.string()), keys, counts], names)
+    sliced = (batch["text"][part] for batch in batches for part in slices(batch["text"], SLICE_BYTES))
+    for tokens, grams in (keys for texts in sliced for keys in _keys_in_pieces(texts, order)):
+        keys, counts = pc.value_counts(tokens.keys).flatten()
+        yield pa.record_batch([keys, pa.nulls(len(keys), pa.int64()), counts], names)
+        keys, counts = pc.value_counts(grams.keys).flatten()
+        yield pa.record_batch([pa.nulls(len(keys), pa.string()), keys, counts], names)
 
 
 def tally(texts: pa.Array, order: int, common_tokens: pa.Table, common_grams: pa.Table) -> pa.Array:
     """What the common tokens and grams add to each text's scores, and what is left to look up, as ``TALLY_TYPE``."""
-    tokens, grams = _tokens_and_grams(texts, order)
+    pieces = pa.concat_arrays([_tally(*keys, common_tokens, common_grams) for keys in _keys_in_pieces(texts, order)])
+    bounds = np.append(np.arange(len(texts)), len(pieces))
+
+    def by_text(values: pa.Array) -> pa.Array | np.ndarray:
+        if isinstance(values, pa.ListArray):
+            return as_lists(values.values, values.offsets.to_numpy()[bounds])
+        return np.add.reduceat(values.to_numpy(), bounds[:-1])
+
+    return pa.StructArray.from_arrays(list(map(by_text, pieces.flatten())), fields=list(pieces.type))
+
+
+def _tally(tokens: _Keys, grams: _Keys, common_tokens: pa.Table, common_grams: pa.Table) -> pa.Array:
     by_token, by_gram = _sums(tokens, common_tokens), _sums(grams, common_grams)
     fields = {
         "n_tokens": np.diff(tokens.bounds),
@@ -67,6 +80,31 @@ def tally(texts: pa.Array, order: int, common_tokens: pa.Table, common_grams: pa
     return pa.record_batch(fields).to_struct_array()
 
 
+def _keys_in_pieces(texts: pa.Array, order: int) -> Iterator[tuple[_Keys, _Keys]]:
+    """The keys of a slice of texts. Only its last can be longer than a slice, and then counts as several texts."""
+    is_long = len(texts) > 0 and texts[-1].as_buffer().size > SLICE_BYTES
+    yield _tokens_and_grams(texts[:-1] if is_long else texts, order)
+    if is_long:
+        yield from _pieces_of(memoryview(texts[-1].as_buffer()), order)
+
+
+def _pieces_of(text: memoryview, order: int) -> Iterator[tuple[_Keys, _Keys]]:
+    """A long text cut between words, each piece after the bytes ``before`` it as its context, and then its end."""
+
+    def as_one_text(keys: pa.Array | np.ndarray) -> _Keys:
+        return _Keys(pa.array(keys), np.array([0, len(keys)]))
+
+    before, start = b"", 0
+    while start < len(text):
+        end = _REST_OF_WORD.match(text, start + SLICE_BYTES).end()
+        words, start = split_words(pc.ascii_lower(pa.array([bytes(text[start:end])], pa.string()))), end
+        if len(words.values):
+            joined = (before and before + b" ") + pc.binary_join(words, " ")[0].as_buffer().to_pybytes()
+            yield as_one_text(words.values), as_one_text(grams_of(pa.array([joined]), order)[0][len(before) : -1])
+            before = joined[-order:]
+    yield as_one_text(pa.array([END_TOKEN])), as_one_text(grams_of(pa.array([before]), order)[0][-1:])
+
+
 def _tokens_and_grams(texts: pa.Array, order: int) -> tuple[_Keys, _Keys]:
     """Both models see the same thing: the lower-cased words, which the byte model gets joined by single spaces."""
     words = split_words(pc.ascii_lower(texts))

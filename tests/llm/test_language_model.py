@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from dialweave.llm import queries
+from dialweave.llm.scoring import tallies
 from dialweave.llm.scoring.language_model import LanguageModel
 from dialweave.llm.scoring.ppm import ContextTrie, grams_of
 from tests.llm import corpus
@@ -112,3 +114,30 @@ def test_unseen_prose_is_far_likelier_than_its_shuffled_letters():
     shuffled = "".join(random.Random(0).sample(text, len(text)))
     natural, garbled = (trie.log10_chances(grams_of(pa.array([one]), 3)[0]).sum() for one in (text, shuffled))
     assert garbled < 2 * natural < 0
+
+
+@given(st.text("aBé \n", max_size=60), st.integers(1, 9), st.integers(1, 5))
+def test_a_text_in_slices_has_the_same_tokens_and_grams(text, slice_bytes, order):
+    def keys_found():
+        nothing_common = (pa.table({"key": pa.nulls(0, kind), "value": np.zeros(0)}) for kind in ("string", "int64"))
+        found = Counter()
+        for at, row in enumerate(tallies.tally(pa.array(["b", text]), order, *nothing_common).to_pylist()):
+            found[at] += row["n_tokens"]
+            for rare in row["rare_tokens"] + row["rare_grams"]:
+                found[at, rare["key"]] += rare["times"]
+        return found
+
+    whole = keys_found()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tallies, "SLICE_BYTES", slice_bytes)
+        assert keys_found() == whole
+
+
+def test_a_text_of_forty_megabytes_is_counted_in_bounded_memory():
+    batch = pa.record_batch({"text": [f"{prose(1, 1000)} " * 8000]})
+    tracemalloc.start()
+    counts = pa.Table.from_batches(tallies.partial_counts([batch], 4))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert batch.nbytes > 40e6 and peak < 100e6
+    assert counts.filter(counts["token"].is_valid())["count"].to_numpy().sum() == 8000 * 1000 + 1
