@@ -27,9 +27,10 @@ _WRITE = "_write"
 # Each row group has a Bloom filter of its keys, sized to their number. Small groups keep the filters sharp.
 _PARQUET_OPTIONS = {
     f"parquet.bloom.filter.enabled#{KEY}": "true",
-    f"parquet.bloom.filter.candidates.number#{KEY}": "10",
+    f"parquet.bloom.filter.candidates.number#{KEY}": "8",
     "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.block.size": str(32 * 1024 * 1024),
+    "parquet.bloom.filter.max.bytes": str(256 * 1024),
+    "parquet.block.row.count.limit": "150000",
 }
 _MOST_KEYS_IN_A_FILTER = 100
 # Spark hands a longer IN list to Parquet only as its smallest and greatest value.

@@ -15,7 +15,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileInfo, FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +38,7 @@ ENTRY_SCHEMA = (
 )
 
 _LISTING = pa.schema({"folder": pa.string(), "file_name": pa.string(), "size": pa.int64(), "changed_ns": pa.int64()})
+_FOLDERS_PER_TASK = 16
 # Each of them lists the root, to find its share of the folders.
 _MOST_LISTING_TASKS = 64
 
@@ -137,16 +138,21 @@ def file_report(spark: SparkSession, output: str, logs: GatewayLogs = GatewayLog
 def listed_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``folder`` below ``root``, ``file_name``, ``size`` and ``changed_ns`` of every file, whatever its name."""
     ship_library(spark)
-    tasks = min(spark.sparkContext.defaultParallelism, _MOST_LISTING_TASKS)
-    list_share = partial(_list_share, files.qualified(spark, root), tasks)
+    uri = files.qualified(spark, root)
+    tasks = min(1 + sum(not child.is_file for child in _children(uri)) // _FOLDERS_PER_TASK, _MOST_LISTING_TASKS)
     schema = "folder string, file_name string, size bigint, changed_ns bigint"
-    return spark.range(tasks, numPartitions=tasks).mapInArrow(list_share, schema)
+    return spark.range(tasks, numPartitions=tasks).mapInArrow(partial(_list_share, uri, tasks), schema)
+
+
+def _children(uri: str) -> list[FileInfo]:
+    file_system, root = files.arrow_path(uri)
+    return file_system.get_file_info(FileSelector(root, allow_not_found=True))
 
 
 def _list_share(uri: str, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, root = files.arrow_path(uri)
     own = {task for batch in batches for task in batch["id"].to_pylist()}
-    for child in file_system.get_file_info(FileSelector(root, allow_not_found=True)):
+    for child in _children(uri):
         if zlib.crc32(child.base_name.encode()) % tasks in own:
             found = [child] if child.is_file else files_in(file_system, child.path, recursive=True)
             rows = [(*posixpath.split(info.path[len(root) + 1 :]), info.size, info.mtime_ns) for info in found]

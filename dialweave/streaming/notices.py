@@ -59,7 +59,7 @@ class Notices:
         reader = self._spark.readStream.options(cleanSource="archive", sourceArchiveDir=f"{self._folder}-delivered")
         listed = reader.json(self._folder, _STRETCH_SCHEMA, mode="FAILFAST", pathGlobFilter="*.json")
         read = partial(_list_lines, losses=None if fail_on_loss else self._losses)
-        lines = self._in_tasks(listed.dropna(subset="task"), shuffle_partitions(self._spark), read, _LINE_SCHEMA)
+        lines = self._in_tasks(listed.dropna(subset="task"), read, _LINE_SCHEMA)
         return lines if self._numbered else lines.drop("line_no")
 
     def announced(self, number: int) -> list[Change]:
@@ -103,13 +103,19 @@ class Notices:
         if not stretches:
             return {}
         listed = [{"task": one["task"], "number": at, "stretch": json.dumps(one)} for at, one in stretches.items()]
-        rows = self._spark.createDataFrame(pa.Table.from_pylist(listed))
-        return dict(self._in_tasks(rows, listed[-1]["task"] + 1, _count_lines, "number bigint, lines bigint").collect())
+        rows = self._spark.createDataFrame(pa.Table.from_pylist(listed), "task int, number bigint, stretch string")
+        return dict(self._in_tasks(rows, _count_lines, "number bigint, lines bigint").collect())
+
+    def _in_tasks(self, listed: DataFrame, work: Callable[[str, Batches], Batches], schema: str) -> DataFrame:
+        """Grouping starts no Python worker for the many partitions that a small batch leaves empty."""
+        root = self._root
+
+        def on_group(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return work(root, stretches)
 
-    def _in_tasks(self, listed: DataFrame, tasks: int, work: Callable[..., Batches], schema: str) -> DataFrame:
         ship_library(self._spark)
-        dealt = listed.repartitionById(min(tasks, shuffle_partitions(self._spark)), listed["task"].cast("int"))
-        return dealt.mapInArrow(partial(work, self._root), schema)
+        dealt = listed.repartitionById(shuffle_partitions(self._spark), "task")
+        return dealt.groupBy("task").applyInArrow(on_group, schema)
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number}.json"
