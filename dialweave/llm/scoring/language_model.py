@@ -134,7 +134,8 @@ class LanguageModel:
         grams, branch = self._counts_of("gram"), context(fork_depth).alias("branch")
         shortened = F.col("key").bitwiseAND(low_bytes(fork_depth + 1)).alias("key")
         forks = grams.groupBy(shortened).agg(F.sum("count").alias("count")).select("*", branch)
-        shared = forks.join(grams.select(branch, bundle).distinct(), "branch").drop("branch")
+        needs = grams.select("key").union(wanted.select("key")).select(branch, bundle).distinct()
+        shared = forks.join(needs, "branch").drop("branch")
         held = grams.select("*", bundle, F.lit(False).alias("at_fork")).union(shared.select("*", F.lit(True)))
         ship_library(spark)
         asked = wanted.select("key", bundle).groupBy("bundle")
