@@ -35,7 +35,7 @@ def find_secrets(
     A finding has a ``kind``, a ``role``, ``start`` and ``end`` in code points (end exclusive), and says whether it is
     ``linked`` to a complement. Findings are ordered by start, and then as in ``rules``. A null or empty text has none.
     Repeated rows are each scanned, and an empty table gives no rows. A text is scanned in one piece, so it must fit a
-    task's memory about ten times over.
+    task's memory many times over.
     """
 
     def findings(texts: pa.Array) -> pa.Array:

@@ -47,7 +47,7 @@ def near_duplicate_texts(
     that links lead to. Null and blank texts have fingerprint zero and link like any other. Repeated rows are all
     returned. A row with a null id links too, but does not name its group. ``shard_size`` bounds the fingerprints in
     one shard of trees and does not change the result. An empty table gives no rows. A text is hashed in one piece, so
-    it must fit a task's memory about twenty times over.
+    it must fit a task's memory many times over.
     """
     if shingle_words < 1 or not 0 <= max_distance < 32:
         raise ValueError("shingle_words must be positive and max_distance from 0 to 31")

@@ -50,7 +50,7 @@ def remove_repeated_passages(
 
     A null text is empty. A text with fewer words than a window stays whole. Repeated rows repeat each other, and a
     null id is an id like any other. An empty table gives no rows. Columns named like the four new ones are replaced.
-    A text of any length is compressed in slices, but must fit a task's memory about twelve times over.
+    A text of any length is compressed in slices, but must fit a task's memory many times over.
     """
     if window < 1:
         raise ValueError("window must be positive")

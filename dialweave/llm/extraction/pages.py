@@ -19,7 +19,7 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA, *, html_column: st
     Character references are decoded, white space in a block becomes one space, and blocks are joined by a blank line.
     A page that is null, empty or without an article gives an empty text. Broken markup is read as far as it goes.
     Repeated rows each get their text, and an empty table gives no rows. A page is parsed in one piece, so it must fit
-    a task's memory about thirty times over.
+    a task's memory many times over.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")

@@ -74,7 +74,8 @@ def token_pieces(
 
     A document is its text's ids followed by ``end_id``, so a null or empty text is one token. Only a document over
     ``max_length`` is cut, into pieces of that length and a rest. ``ids`` are little-endian unsigned 32-bit numbers,
-    as bytes. Repeated rows and rows with null ids each give their own pieces.
+    as bytes. Repeated rows and rows with null ids each give their own pieces, and an empty table gives none. A text is
+    encoded in one piece, so it must fit a task's memory many times over.
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")

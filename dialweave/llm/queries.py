@@ -146,6 +146,7 @@ def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's first sixteen whitened components, on an integer grid that lies far from the origin.
 
     ``deviation`` is its squared distance from the mean times the square of ``n``: exact, or null beyond 64 bits.
+    An entry too large for the 64-bit grid itself fails the job.
     """
     grid = on_grid(F.col("embedding"), scale=64, offset=1_000_000)
     rows = read_table(spark, folder, "embeddings").select("vec_id", grid.alias("embedding"))

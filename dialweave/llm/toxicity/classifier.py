@@ -55,7 +55,7 @@ def score_toxicity(
 
     The score depends on the whole text and on nothing else. A text that is null, empty or without letters gets the
     score of a text whose sentences are all clearly clean. Repeated rows each get their score, and an empty table gives
-    no rows. Nothing is shuffled. A text is read in one piece, so it must fit a task's memory about twenty times over.
+    no rows. Nothing is shuffled. A text is read in one piece, so it must fit a task's memory many times over.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model, WordMemo(partial(_word_margins, model.svm))))
 
