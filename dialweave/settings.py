@@ -236,7 +236,8 @@ class GatewayLogs:
 
     A growing log is delivered in batches of ``batch_lines``, or of any number if that is 0. One commit takes at most
     ``batches_at_once`` of them, and ``batch_bytes`` to the line's end, from each agent. A file with one of the
-    ``packed_suffixes`` is a compressed copy and no part of a growing log.
+    ``packed_suffixes`` is a compressed copy and no part of a growing log. Where logs roll by being copied, the live
+    file must be emptied within ``copy_wait_ms`` of the copy's last byte.
     """
 
     live_file: str = "gateway.log"
@@ -244,6 +245,7 @@ class GatewayLogs:
     charsets: Mapping[str, str] = field(default_factory=dict)
     on_invalid_bytes: str = "quarantine"
     packed_suffixes: Sequence[str] = (".bz2", ".gz", ".lz4", ".snappy", ".tar", ".tgz", ".xz", ".z", ".zip", ".zst")
+    copy_wait_ms: int = 2000
     batch_lines: int = 100
     batches_at_once: int = 1000
     batch_bytes: int = 256 * 1024 * 1024

@@ -1,4 +1,4 @@
-"""Planning the next batch of logs that grow, and are renamed when they roll over.
+"""Planning the next batch of logs that grow, and are renamed, or copied and emptied, when they roll over.
 
 Every file has a position of its own, so no name or order of arrival can hide a file or move another's position. A
 position follows its content: when the live file is rolled, it passes to the new file that holds the delivered bytes.
@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import time
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ from dialweave.streaming.ledger import ABSENT, PRESENT, REPLACED, Change, Entry,
 # A file's size and time of change.
 Stamp = tuple[int, int]
 
+_COPY_POLL_SECONDS = 0.02
+
 
 @dataclass(frozen=True)
 class RollingLog:
@@ -126,6 +129,7 @@ class LogFolder:
 
         Beyond ``most_files``, only those that change their name are entered now.
         """
+        self._await_truncation(listed, known)
         successors = self._successors(listed, known)
         carried_on, generations = set(successors.values()), count(next_generation)
         for number, name in enumerate(sorted(listed.keys() | known.keys(), key=self._kind.place)):
@@ -140,6 +144,33 @@ class LogFolder:
                 if (after := self._advanced(self._as_listed(entry, name, listed[name]))) != before:
                     yield Change(before, after)
 
+    def _await_truncation(self, listed: Mapping[str, Stamp], known: Mapping[str, Entry]) -> None:
+        """A roll by copying leaves the same lines in two files until the live one is emptied, so wait for that.
+
+        A new file that is still like the live one's beginning ``copy_wait_ms`` after it last grew is a log of its own.
+        Only growth up to the live file's listed size counts, or a mirror of it would be waited for without end.
+        """
+        live, patience = self._kind.logs.live_file, self._kind.logs.copy_wait_ms / 1000
+        if not (live_size := listed.get(live, (0, 0))[0]):
+            return
+        logs = filter(self._is_log, listed.keys() - {live})
+        new = [name for name in logs if name not in known or not self._holds(known[name], name)]
+        copied = {name: min(listed[name][0], live_size) for name in new}
+        grew_at = {name: min(listed[name][1] / 1e9, time.time()) for name in new}
+        while sizes := self._copies_of_live([name for name in copied if time.time() < grew_at[name] + patience]):
+            grew_at |= {name: time.time() for name, size in sizes.items() if min(size, live_size) > copied[name]}
+            copied = {name: min(size, live_size) for name, size in sizes.items()}
+            time.sleep(min(patience, _COPY_POLL_SECONDS))
+
+    def _copies_of_live(self, names: Iterable[str]) -> dict[str, int]:
+        """The present sizes of those files that hold nothing but the live file's beginning."""
+        sizes = {}
+        for name in names:
+            with self._open(name) as file, self._open(self._kind.logs.live_file) as live:
+                if byte_ranges.holds(live, size := file.size(), byte_ranges.guard(file, size)):
+                    sizes[name] = size
+        return sizes
+
     def _successors(self, listed: Mapping[str, Stamp], known: Mapping[str, Entry]) -> dict[str, Entry]:
         """The entry that each listed file continues, if any.
 

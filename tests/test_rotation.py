@@ -3,6 +3,8 @@
 import gzip
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,7 +20,8 @@ class Agent:
 
     def __init__(self, root, kind=RollingLog, task_bytes=1000, most_files=1000, **bounds):
         self.root, self.folder, self.ledger = root.as_uri(), root / "gw", {}
-        self.kind = kind(GatewayLogs(live_file="live", batches_at_once=1, **{"batch_lines": 0} | bounds))
+        bounds = {"batch_lines": 0, "copy_wait_ms": 5} | bounds
+        self.kind = kind(GatewayLogs(live_file="live", batches_at_once=1, **bounds))
         self.task_bytes, self.most_files = task_bytes, most_files
 
     def write(self, content, name="live"):
@@ -160,6 +163,34 @@ def test_a_copy_followed_by_truncation_is_a_roll(agent):
     assert agent.poll() == [b"unread", b"after the roll"]
 
 
+@pytest.mark.parametrize("kind", [RollingLog, DailyLogs])
+@pytest.mark.parametrize("copied", [0, 3, 7, 12])
+def test_a_look_between_copy_and_truncation_repeats_nothing(tmp_path, kind, copied):
+    agent, content = Agent(tmp_path, kind, copy_wait_ms=30_000), b"read\nunread\n"
+    agent.write(content[:5])
+    agent.poll()
+    agent.write(content[5:])
+    agent.write(content[:copied], "2024-06-01")
+    with ThreadPoolExecutor() as pool:
+        look = pool.submit(agent.poll)
+        time.sleep(0.05)
+        agent.write(content[copied:], "2024-06-01")
+        time.sleep(0.05)
+        os.truncate(agent.folder / "live", 0)
+        delivered = look.result(timeout=10)
+    agent.write(b"after the roll\n")
+    assert delivered + agent.poll() == [b"unread", b"after the roll"]
+    assert agent.unread() == []
+
+
+def test_a_rolled_file_that_only_looks_like_a_copy_is_delivered_after_the_wait(tmp_path):
+    agent = Agent(tmp_path, copy_wait_ms=100)
+    agent.write(b"same\n")
+    agent.roll("2024-06-01")
+    agent.write(b"same\nmore\n")
+    assert agent.poll() == [b"same", b"same", b"more"]
+
+
 def test_a_file_like_one_that_was_just_deleted_is_new(agent):
     agent.write(b"header\n", "2024-05-01")
     os.utime(agent.folder / "2024-05-01", (0, 0))
