@@ -89,4 +89,5 @@ def merge_into(
             batch.write.format("noop").mode("append").save()
 
     table.create(like=changes)
-    return start(changes.sparkSession, changes.writeStream.foreachBatch(merge_batch), table.path, pace)
+    writer = changes.writeStream.outputMode("update").foreachBatch(merge_batch)
+    return start(changes.sparkSession, writer, table.path, pace)

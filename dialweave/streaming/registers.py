@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dialweave.operators.groups import without_nearby_copies
 from dialweave.operators.pairs import mirrored_counts, unordered
 from dialweave.plans import accounts, calls, devices, keyed
 from dialweave.scratch import checkpoint
 from dialweave.settings import AccountRule, KeySpread, Pace
 from dialweave.sinks.stored_table import StoredTable
-from dialweave.streaming.delivery import accept, append_to, merge_into
+from dialweave.streaming.delivery import accept, merge_into
 
 
 def _pair_table(spark: SparkSession, path: str) -> StoredTable:
@@ -38,8 +37,8 @@ def pair_counts(spark: SparkSession, path: str) -> DataFrame:
 def count_call_pairs(records: DataFrame, path: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep ``pair_counts`` current. Records equal in id, caller and callee are one call, so each needs an id."""
     mobile = calls.mobile_calls(accept(records, F.col("record_id").isNotNull() & calls.is_mobile_call()))
-    once = _counted_once(mobile, ["record_id", "caller", "callee"], "start_ts", "calls")
-    changes = unordered(once, "caller", "callee").select("low", "high", "calls", F.col("start_ts").alias("last_call"))
+    once = distinct_events(mobile, ["record_id", "caller", "callee"], F.max("start_ts").alias("last_call"))
+    changes = unordered(once, "caller", "callee").select("low", "high", _one_if_new("calls"), "last_call")
     return merge_into(changes, _pair_table(records.sparkSession, path), pace)
 
 
@@ -77,9 +76,9 @@ def register_accounts(
 ) -> StreamingQuery:
     """Keep ``account_register`` current. Sightings with one visit id are one visit, so each needs an id."""
     sightings = accounts.mobile_sightings(accept(visits, F.col("visit_id").isNotNull()), rule)
-    once = _counted_once(sightings, ["subscriber", "account", "visit_id"], "visit_ts", "visits")
-    seen = F.col("visit_ts")
-    changes = once.select("subscriber", "account", "visits", seen.alias("first_seen"), seen.alias("last_seen"))
+    times = F.min("visit_ts").alias("first_seen"), F.max("visit_ts").alias("last_seen")
+    once = distinct_events(sightings, ["subscriber", "account", "visit_id"], *times)
+    changes = once.select("subscriber", "account", _one_if_new("visits"), "first_seen", "last_seen")
     return merge_into(changes, account_register(visits.sparkSession, path), pace)
 
 
@@ -95,23 +94,32 @@ def upsert_puts(puts: DataFrame, path: str, pace: Pace = Pace(), spread: KeySpre
     return merge_into(keyed.as_versions(placed), table, pace, read_once)
 
 
+def alert_table(spark: SparkSession, path: str) -> StoredTable:
+    """The ``visit_day``, ``subscriber`` and ``mac`` of every alert. None comes twice, so nothing is combined."""
+    return StoredTable(spark, path, lambda alerts: alerts)
+
+
 def raise_mac_alerts(visits: DataFrame, watch_list: DataFrame, path: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Append one row per ``subscriber``, watched ``mac`` and ``visit_day``, in the batch that first shows it."""
+    """Append each subscriber, watched address and day to ``alert_table`` once, in the batch that first shows it."""
     dated = accept(visits, F.col("subscriber").isNotNull() & F.col("visit_ts").isNotNull())
-    return append_to(_first_copies(devices.watched_visits(dated, watch_list, _visit_day())), path, pace)
+    hits = devices.watched_visits(dated, watch_list, _visit_day())
+    alerts = distinct_events(hits, hits.columns).where("is_new").drop("is_new")
+    return merge_into(alerts, alert_table(visits.sparkSession, path), pace)
 
 
-def _visit_day() -> Column:
-    return F.col("visit_ts").cast("date").alias("visit_day")
+def distinct_events(events: DataFrame, identity: Sequence[str], *aggregates: Column) -> DataFrame:
+    """In update mode, one row for each event of a batch, with ``aggregates`` over all its copies so far.
 
+    An event ``is_new`` if all those came at one batch's time, which Spark keeps when it replays the batch. Unlike a
+    stream's ``dropDuplicates``, an aggregation reduces copies before the shuffle, so a flood of them gathers nowhere.
+    """
+    copies = events.withColumn("_batch_time", F.current_timestamp()).groupBy(*identity)
+    return copies.agg(*aggregates, (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"))
 
-def _first_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once. A stream's ``dropDuplicates`` alone would send all copies of a row to one task."""
-    return without_nearby_copies(rows).dropDuplicates()
 
+def _one_if_new(name: str) -> Column:
+    return F.col("is_new").cast("bigint").alias(name)
 
-def _counted_once(events: DataFrame, identity: Sequence[str], time: str, count: str) -> DataFrame:
-    """Rows in which each distinct event adds 1 to ``count``, while every copy still brings its own ``time``."""
-    firsts = _first_copies(events.select(*identity)).withColumn(count, F.lit(1).cast("bigint"))
-    times = events.select(*identity, time).withColumn(count, F.lit(0).cast("bigint"))
-    return times.unionByName(firsts, allowMissingColumns=True)
+
+def _visit_day() -> Column:
+    return F.col("visit_ts").cast("date").alias("visit_day")

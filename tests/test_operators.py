@@ -112,11 +112,6 @@ def test_thousands_of_hot_keys_are_all_split(spark):
     assert shards.where("n > 1").count() == 2500
 
 
-def test_copies_in_one_task_are_dropped_without_a_shuffle(many_rows):
-    thinned = groups.without_nearby_copies(many_rows)
-    assert (thinned.where("key < 0").count(), thinned.where("key >= 0").count()) == (32, 40_000)
-
-
 @pytest.mark.usefixtures("any_size")
 def test_group_sizes(rows):
     expected = in_order((*row, len(BY_KEY[row[0]])) for row in ROWS if row[0])

@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from dialweave.functions.charsets import decode_bytes
 from dialweave.jobs import run_job
@@ -116,11 +117,29 @@ def test_an_alert_is_raised_once(spark, drain, crash, inbox, output, tmp_path):
     watch_list = write_lines(tmp_path / "macs", [MAC, MAC])
     write_lines(inbox / "1", [visit(1, "2024-06-01", url=f"?m={MAC}"), visit(2, "2024-06-02", url=f"?m={MAC.lower()}")])
     drain("stream_mac_watch_alerts", "visits", watch_list=watch_list)
-    assert rows_of(spark.read.parquet(output).select("visit_day")) == [(date(2024, 6, 1),)]
+    alerts = registers.alert_table(spark, output)
+    assert rows_of(alerts.read().select("visit_day")) == [(date(2024, 6, 1),)]
     crash()
     write_lines(inbox / "2", [visit(3, day, url=f"?m={MAC}") for day in ("2024-06-01 12:00", "2020-01-01", "")])
     drain("stream_mac_watch_alerts", "visits", watch_list=watch_list)
-    assert rows_of(spark.read.parquet(output)) == [(date(2020, 1, 1), ANN, MAC), (date(2024, 6, 1), ANN, MAC)]
+    assert rows_of(alerts.read()) == [(date(2020, 1, 1), ANN, MAC), (date(2024, 6, 1), ANN, MAC)]
+
+
+def test_a_flood_of_copies_is_reduced_before_the_shuffle_and_without_python(spark, inbox, output):
+    flood, batches = spark.range(30_000, numPartitions=4).selectExpr("id", "if(id < 5, id, 0) as event"), []
+    once = registers.distinct_events(spark.readStream.schema(flood.schema).parquet(str(inbox)), ["event"], F.max("id"))
+    writer = once.writeStream.outputMode("update").foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+    for arriving in (flood, spark.createDataFrame([(7, 0), (8, 1), (9, 9)], flood.schema)):
+        arriving.write.parquet(str(inbox), mode="append")
+        query = writer.trigger(availableNow=True).start(checkpointLocation=output)
+        query.awaitTermination()
+    assert batches == [
+        [(0, 29_999, True), (1, 1, True), (2, 2, True), (3, 3, True), (4, 4, True)],
+        [(0, 29_999, False), (1, 8, False), (9, 9, True)],
+    ]
+    plan = query._jsq.explainInternal(False)
+    assert plan.count("Exchange") == 1 and "partial_max" in plan.partition("Exchange")[2]
+    assert "Arrow" not in plan and "Python" not in plan
 
 
 def test_files_are_delivered_byte_for_byte(spark, drain, crash, inbox, output):
