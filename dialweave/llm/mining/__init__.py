@@ -1 +1,4 @@
-"""Hard negatives for contrastive training: ``multi_index`` searches one shard, ``negatives`` runs over a table."""
+"""Hard negatives for contrastive training.
+
+``multi_index`` searches one shard, ``atlas`` tells which shards to search, and ``negatives`` runs over a table.
+"""

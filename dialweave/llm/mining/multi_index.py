@@ -39,6 +39,11 @@ class Codebooks:
     def dimensions(self) -> int:
         return self.front.shape[1] + self.back.shape[1]
 
+    def halves(self, vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each half of ``vectors``, which are at least as wide as the codebooks, with centroids of its width."""
+        back = np.pad(self.back, [(0, 0), (0, vectors.shape[1] - self.dimensions)])
+        return list(zip(np.hsplit(vectors.astype(float), [self.front.shape[1]]), (self.front, back)))
+
 
 @dataclass
 class Window:
@@ -54,6 +59,10 @@ class Window:
         """What a row must at least score to get in."""
         return self.best[-1][0] if len(self.best) == self.size else self.least
 
+    def may_take_from(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Which cells, with scores from ``low`` to ``high``, may hold a row that gets in."""
+        return (high >= float(self.floor)) & (low <= float(self.most)) & (self.floor <= self.most)
+
     def offer(self, scores: np.ndarray, rows: np.ndarray) -> None:
         inside = np.flatnonzero((scores >= self.floor) & (scores <= self.most))
         if len(inside) > self.size:
@@ -64,14 +73,14 @@ class Window:
 
 
 class MultiIndex:
-    """Integer ``vectors``, at least as wide as the codebooks, filed by cell. Radii are those of these very vectors."""
+    """One or more integer ``vectors``, filed by cell. Radii are those of these very vectors."""
 
     def __init__(self, vectors: np.ndarray, codebooks: Codebooks) -> None:
         self._split = codebooks.front.shape[1]
-        back = np.pad(codebooks.back, [(0, 0), (0, vectors.shape[1] - codebooks.dimensions)])
-        self._front, self._back = map(_Half, np.hsplit(vectors.astype(float), [self._split]), (codebooks.front, back))
-        cells = self._front.codes * len(back) + self._back.codes
-        self._sizes = np.bincount(cells, minlength=len(codebooks.front) * len(back)).reshape(-1, len(back))
+        self._front, self._back = (_Half(*half) for half in codebooks.halves(vectors))
+        fronts, backs = self._front.codes.max() + 1, self._back.codes.max() + 1
+        cells = self._front.codes * backs + self._back.codes
+        self._sizes = np.bincount(cells, minlength=fronts * backs).reshape(fronts, backs)
         self._starts = bounds_of(self._sizes.ravel())[:-1].reshape(self._sizes.shape)
         self._rows = np.argsort(cells, kind="stable")
         self._largest = np.abs(vectors.astype(float)).max(initial=0)
@@ -89,7 +98,7 @@ class MultiIndex:
             windows = [window for window in windows if len(high) and window.floor <= min(high[0].item(), window.most)]
             if not windows:
                 break
-            useful = np.any([(high >= float(one.floor)) & (low <= float(one.most)) for one in windows], axis=0)
+            useful = np.any([window.may_take_from(low, high) for window in windows], axis=0)
             places = ranges(self._starts[front, back][useful], self._sizes[front, back][useful])
             places = places[admits(self._rows[places])]
             scores, rows = self._vectors.take(places, axis=0).astype(query.dtype) @ query, self._rows[places]
@@ -113,14 +122,26 @@ def multi_sequence(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int,
             heapq.heappush(frontier, (-left[down + 1] - right[0], down + 1, 0))
 
 
+def quantised(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centroid, and its distance from it."""
+    codes = _nearest(points, centroids)
+    return codes, np.linalg.norm(points - centroids[codes], axis=1)
+
+
+def widened(radii: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Radii whose bounds hold in spite of rounding."""
+    return radii + _SLACK * (radii + np.linalg.norm(centroids, axis=1))
+
+
 class _Half:
-    """One half of the vectors: each one's centroid, and how far from each centroid they reach."""
+    """One half of the vectors: each one's centroid among those in use, and how far from each centroid they reach."""
 
     def __init__(self, points: np.ndarray, centroids: np.ndarray) -> None:
-        self.codes, self._centroids = _nearest(points, centroids), centroids
-        radii = np.zeros(len(centroids))
-        np.maximum.at(radii, self.codes, np.linalg.norm(points - centroids[self.codes], axis=1))
-        self._radii = radii + _SLACK * (radii + np.linalg.norm(centroids, axis=1))
+        codes, distances = quantised(points, centroids)
+        in_use, self.codes = np.unique(codes, return_inverse=True)
+        self._centroids, radii = centroids[in_use], np.zeros(len(in_use))
+        np.maximum.at(radii, self.codes, distances)
+        self._radii = widened(radii, self._centroids)
 
     def bounds(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each centroid, the least and the most that its points can add to a score."""

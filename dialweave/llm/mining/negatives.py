@@ -1,8 +1,9 @@
 """Mining negatives that score a little below an anchor's positives: hard to tell apart, yet unlikely to be mislabelled.
 
-Rows are dealt evenly into shards, whatever their labels and cells, and anchors into blocks. Every block searches every
-shard's multi-index twice: for its positives, and then within the windows of scores that those set. Only a shard's few
-best rows leave a task.
+Rows are sharded by their cell in a multi-index, and anchors search it twice: for their positives, and then within the
+windows of scores that those set. Each search first probes one likely shard, whose best rows raise the windows' floors.
+It then visits only the shards with a cell whose bounds reach those. A shard's visitors come in blocks, so neither a
+crowded cell nor a popular one overloads a task, and only a shard's few best rows leave it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialweave.llm.common.arrays import as_matrix
-from dialweave.llm.common.batches import map_groups
+from dialweave.llm.common.batches import array_function, map_groups
+from dialweave.llm.mining.atlas import Atlas, width_of, with_cells
 from dialweave.llm.mining.multi_index import Codebooks, MultiIndex, Window
 from dialweave.operators.groups import top_per_key
 from dialweave.scratch import written_table
@@ -29,11 +31,16 @@ _FOUND = ("anchor", "window", "id", "score")
 
 
 class _Search(NamedTuple):
-    """What to look for: rows of the ``same_label`` or of others, in the ``windows`` that an anchor's row gives."""
+    """What to look for: rows of the ``same_label`` or of others, in windows whose ``ends`` an anchor's row gives."""
 
     same_label: bool
     size: int
-    windows: Callable[[dict], list[tuple[float, float]]]
+    ends: Callable[[dict], list[tuple[float, float]]]
+
+    def windows(self, anchor: dict) -> list[Window]:
+        """A window that the probe has filled starts at the lowest score found there."""
+        floors = dict(anchor.get("floors") or [])
+        return [Window(self.size, floors.get(at, least), most) for at, (least, most) in enumerate(self.ends(anchor))]
 
 
 def hard_negatives(
@@ -76,16 +83,12 @@ def hard_negatives(
         is_anchor.alias("asks"),
     )
     usable = keyed.dropna(subset=["id", "label"]).where(F.forall("vector", lambda component: component.isNotNull()))
-    stored, row_count = written_table(usable, "labelled-vectors")
-    anchors = stored.where("asks")
-    sample = stored.orderBy(F.xxhash64("id", "vector")).limit(sample_size).select("vector").toArrow()
-    best = partial(
-        _best_rows,
-        rows=stored,
-        codebooks=Codebooks.fit(as_matrix(sample["vector"]), centroids),
-        shards=max(1, math.ceil(row_count / shard_size)),
-        blocks=max(1, math.ceil(anchors.count() / block_size)),
-    )
+    sample = usable.orderBy(F.xxhash64("id", "vector")).limit(sample_size).select("vector").toArrow()
+    codebooks = Codebooks.fit(as_matrix(sample["vector"]), centroids)
+    stored, _ = written_table(with_cells(usable, codebooks), "labelled-vectors")
+    atlas, anchors = Atlas.of(stored, codebooks, shard_size), stored.where("asks").select(*usable.columns)
+    placed = stored.select(*usable.columns, F.get(F.lit(atlas.region_by_cell), "cell").alias("region"))
+    best = partial(_best_rows, rows=placed, atlas=atlas, block_size=block_size)
 
     def below_positives(anchor: dict) -> list[tuple[int, int]]:
         return [(math.ceil(least * one["score"]), math.floor(most * one["score"])) for one in anchor["positives"]]
@@ -107,35 +110,63 @@ def hard_negatives(
     )
 
 
-def _best_rows(
-    anchors: DataFrame, search: _Search, rows: DataFrame, codebooks: Codebooks, shards: int, blocks: int
-) -> DataFrame:
+def _best_rows(anchors: DataFrame, search: _Search, rows: DataFrame, atlas: Atlas, block_size: int) -> DataFrame:
     """The ``id``, ``score`` and ``rank`` of the best rows of all shards, for each ``anchor`` and ``window``."""
+    visit = partial(_visit, search=search, rows=rows, atlas=atlas, block_size=block_size)
+    if atlas.shards.sum() > 1:
+        lowest = visit(anchors, is_probe=True).where(F.col("rank") == search.size)
+        floors = F.map_from_entries(F.collect_list(F.struct("window", "score"))).alias("floors")
+        anchors = anchors.join(lowest.groupBy(F.col("anchor").alias("row")).agg(floors), "row", "left")
+    return visit(anchors, is_probe=False)
+
+
+def _visit(
+    anchors: DataFrame, is_probe: bool, search: _Search, rows: DataFrame, atlas: Atlas, block_size: int
+) -> DataFrame:
+    """The best rows of the shards on each anchor's route. A shard without visitors is not shuffled."""
+
+    def routes(asking: pa.StructArray) -> pa.Array:
+        windows = map(search.windows, pa.Table.from_struct_array(asking).drop_columns("vector").to_pylist())
+        return pa.array(atlas.routes(asking.field("vector"), windows, is_probe), pa.list_(pa.int32()))
+
+    def in_region(piles: np.ndarray) -> Column:
+        return F.get(F.lit(piles), "region")
+
+    def one_of(piles: np.ndarray) -> Column:
+        return F.pmod(F.xxhash64("row"), in_region(piles))
 
-    def one_of(piles: int) -> Column:
-        return F.pmod(F.xxhash64("row"), F.lit(piles))
+    def each_of(piles: np.ndarray) -> Column:
+        return F.explode(F.sequence(F.lit(0), in_region(piles) - 1))
 
-    def each_of(piles: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(piles - 1)))
+    route = array_function(rows.sparkSession, routes, "array<int>")
+    routed, _ = written_table(anchors.withColumn("regions", route(F.struct(*anchors.columns))), "routes")
+    visits = routed.select(*anchors.columns, F.explode("regions").alias("region"))
+    blocks = np.zeros_like(atlas.shards)
+    for region, visitors in visits.groupBy("region").count().collect():
+        blocks[region] = math.ceil(visitors / block_size)
+    visited = np.where(blocks > 0, 1 if is_probe else atlas.shards, 0).astype(np.int32)
 
-    asking = anchors.withColumns({"block": one_of(blocks), "shard": each_of(shards)})
-    held = rows.withColumns({"asks": F.lit(False), "shard": one_of(shards), "block": each_of(blocks)})
+    asking = visits.withColumns({"block": one_of(blocks), "shard": each_of(visited)})
+    held = rows.withColumn("shard", one_of(atlas.shards)).where(F.col("shard") < in_region(visited))
+    held = held.withColumns({"asks": F.lit(False), "block": each_of(blocks)})
     met = asking.unionByName(held, allowMissingColumns=True)
-    schema = ", ".join(f"{name} bigint" for name in _FOUND)
-    found = map_groups(met, ["shard", "block"], partial(_search_shard, search=search, codebooks=codebooks), schema)
+    search_shard = partial(_search_shard, search=search, codebooks=atlas.codebooks)
+    found = map_groups(met, ["region", "shard", "block"], search_shard, ", ".join(f"{name} bigint" for name in _FOUND))
     return top_per_key(found, ["anchor", "window"], [F.desc("score"), "id"], search.size, "rank")
 
 
 def _search_shard(met: pa.Table, search: _Search, codebooks: Codebooks) -> pa.Table:
     labels = met["label"].combine_chunks().dictionary_encode().indices
     met = met.drop_columns("label").append_column("label", labels)
-    width = max(codebooks.dimensions, pc.max(pc.list_value_length(met["vector"])).as_py())
+    width = width_of(met["vector"], codebooks)
     anchors, rows = met.filter(met["asks"]), met.filter(pc.invert(met["asks"])).sort_by("id")
     found = np.fromiter(_found(anchors, rows, width, search, codebooks), (np.int64, len(_FOUND)))
     return pa.table(dict(zip(_FOUND, found.T)))
 
 
 def _found(anchors: pa.Table, rows: pa.Table, width: int, search: _Search, codebooks: Codebooks) -> Iterator[tuple]:
+    if not len(rows):
+        return
     index = MultiIndex(as_matrix(rows["vector"], width), codebooks)
     ids, labels = rows["id"].to_numpy(), rows["label"].to_numpy()
 
@@ -144,7 +175,7 @@ def _found(anchors: pa.Table, rows: pa.Table, width: int, search: _Search, codeb
         return is_alike & (ids[places] != anchor["id"]) if search.same_label else ~is_alike
 
     for anchor, query in zip(anchors.drop_columns("vector").to_pylist(), as_matrix(anchors["vector"], width)):
-        windows = [Window(search.size, *ends) for ends in search.windows(anchor)]
+        windows = search.windows(anchor)
         index.fill(windows, query, partial(admits, anchor))
         for number, window in enumerate(windows):
             yield from ((anchor["row"], number, ids[place], score) for score, place in window.best)

@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dialweave.llm import queries
+from dialweave.llm.common.batches import map_groups
+from dialweave.llm.mining import negatives
 from dialweave.llm.mining.multi_index import Codebooks, MultiIndex, Window, multi_sequence
 from dialweave.llm.mining.negatives import hard_negatives
 from dialweave.queries.statements import statement
@@ -58,6 +60,24 @@ def test_ties_copies_and_a_hot_label_over_many_shards_and_blocks(spark):
     assert rows_of(found) == by_brute_force(rows, [row for row in rows if row[0] % 7 == 0])
 
 
+def test_on_clustered_vectors_anchors_visit_few_shards_and_a_crowded_cell_overloads_no_task(spark, monkeypatch):
+    def watched(met, keys, *search):
+        tasks.extend(met.groupBy(*keys).agg(F.count_if("asks").alias("anchors"), F.count("*").alias("all")).collect())
+        return map_groups(met, keys, *search)
+
+    draw, tasks = np.random.default_rng(0), []
+    cluster = np.maximum(draw.integers(-5, 12, 3000), 0)
+    vectors = draw.integers(-99, 99, (12, 32))[cluster] + draw.integers(-9, 9, (3000, 32))
+    rows = [(at, vector, "abc"[at % 3]) for at, vector in enumerate(vectors.tolist())]
+    monkeypatch.setattr(negatives, "map_groups", watched)
+    table = spark.createDataFrame(rows, LABELLED)
+    found = hard_negatives(table, F.col("vec_id") % 50 == 0, shard_size=200, block_size=8)
+    assert rows_of(found) == by_brute_force(rows, rows[::50]) != []
+    meetings = sum(task.anchors * (task.all - task.anchors) for task in tasks)
+    assert meetings < 2 * len(rows[::50]) * len(rows) / 3
+    assert max(task.all for task in tasks) < 300
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [], "a"), (2, [], "b")], [(1, [3], "a"), (2, [2], "a")]])
 def test_without_both_a_positive_and_a_negative_there_is_no_triple(spark, rows):
     assert hard_negatives(spark.createDataFrame(rows, LABELLED), F.lit(True), shard_size=1).collect() == []
