@@ -59,6 +59,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``; 0 if it is absent."""
+    file_system, target = _resolve(spark, folder)
+    return file_system.getContentSummary(target).getLength() if file_system.exists(target) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it is absent."""
     file_system, target = _resolve(spark, folder)

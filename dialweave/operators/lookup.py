@@ -86,7 +86,7 @@ def looked_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -
     runs before the result is asked for. A larger table becomes a ``Lookup``. So does one that is joined to a stream,
     which would otherwise read it again for every batch.
     """
-    if rows.isStreaming or _source_bytes(table) > size_setting(table.sparkSession, _BROADCAST_SETTING):
+    if rows.isStreaming or source_bytes(table) > size_setting(table.sparkSession, _BROADCAST_SETTING):
         return Lookup(table, key).attach(rows, how=how)
     return _own_columns_first(rows.join(F.broadcast(table), key, how), rows)
 
@@ -101,7 +101,7 @@ def _own_columns_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
-def _source_bytes(table: DataFrame) -> int:
+def source_bytes(table: DataFrame) -> int:
     """The size of all that ``table`` reads. Spark reports an unknown size as the greatest possible one."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))

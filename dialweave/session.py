@@ -47,11 +47,21 @@ def size_setting(spark: SparkSession, name: str) -> int:
 @contextmanager
 def session_defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``values`` that the user has not set, for the length of the block."""
-    unset = [name for name in values if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, values[name])
+    with session_settings(spark, {name: value for name, value in values.items() if spark.conf.get(name, None) is None}):
+        yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply all ``values`` for the length of the block."""
+    former = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

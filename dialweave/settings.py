@@ -188,19 +188,22 @@ class Pseudonyms:
 class KeySpread:
     """How many key ``ranges`` and salt ``buckets`` the keyed table is planned for.
 
-    Each range is stored in ``table_buckets`` files per load; 0 takes the session's shuffle partitions. The table is
-    rewritten once it has taken ``compact_after`` more loads, unless that is 0. A backlog is cut into ``loads``.
+    Each range is stored in ``table_buckets`` files per load. With 0 their number follows the table's size, so that a
+    bucket holds at most a few times ``bucket_bytes``. The table is rewritten once it has taken ``compact_after`` more
+    loads, unless that is 0. A backlog is cut into ``loads``.
     """
 
     ranges: int = 10
     buckets: int = 20
     table_buckets: int = 0
+    bucket_bytes: int = 1024**3
     compact_after: int = 64
     loads: int = 3
 
     def __post_init__(self) -> None:
         _require(min(self.ranges, self.buckets, self.loads) >= 1, "keys.ranges, buckets and loads must be 1 or more")
         _require(min(self.table_buckets, self.compact_after) >= 0, "keys.table_buckets or compact_after is negative")
+        _require(self.bucket_bytes >= 1, "keys.bucket_bytes must be 1 or more")
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,14 @@
 """A keyed table with one lasting layout: a catalog table, partitioned by key range and bucketed by key.
 
 Every load is appended to the same ranges and buckets, so all versions of a key lie in one bucket. Spark therefore
-combines them, and joins requests to them, without ever shuffling the table.
+combines them, and joins requests to them, without shuffling the table. The ranges never change. The buckets do only
+when the table has outgrown them several times over, so that a row is dealt anew only logarithmically often.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 
 from dialweave import files
 from dialweave.operators.key_ranges import range_of, sampled_split_keys
+from dialweave.operators.lookup import source_bytes
 from dialweave.scratch import measured_checkpoint
+from dialweave.session import session_settings, shuffle_partitions
 from dialweave.settings import KeySpread
 from dialweave.sinks.versions import Manifest, VersionedTable
 
@@ -37,6 +41,12 @@ _MOST_KEYS_IN_A_FILTER = 100
 _KEYS_PER_TEST = 10
 # Up to this many requested keys per bucket are held in a hash table, which spares sorting the bucket.
 _MOST_HASHED_KEYS = 1_000_000
+# A bucket of less than this is not worth its own file in every range.
+_LEAST_BUCKET_BYTES = 4 * 1024 * 1024
+# Spark does not take a single partition for one that is hashed by key.
+_LEAST_BUCKETS = 2
+# A table is dealt anew once it should have this many times its buckets.
+_OUTGROWN = 4
 
 
 @dataclass(frozen=True)
@@ -58,8 +68,8 @@ class _Layout(Manifest):
 class BucketedTable(VersionedTable[_Layout]):
     """One row per ``row_key``. ``combine`` reduces rows to that, however they are grouped or ordered.
 
-    ``spread`` counts only when the table is created; its layout is then kept with it. Any session can open the table
-    by its path, and enters it in its own catalog.
+    ``spread`` sets the layout when the table is created, and that is then kept with it. Unless ``table_buckets`` is
+    set, the buckets grow with the table. Any session can open the table by its path, and enters it in its own catalog.
     """
 
     combine: Callable[[DataFrame], DataFrame]
@@ -70,28 +80,34 @@ class BucketedTable(VersionedTable[_Layout]):
     def create(self, like: DataFrame) -> None:
         """Make the table readable, empty and with the columns of ``like``, unless it exists. A load will split it."""
         if not (before := self._manifest()).version:
-            self._publish(self._new_layout(before, like, None))
+            self._publish(self._new_layout(self._sized(before, like), like, None))
 
     def presplit(self, like: DataFrame, split_keys: Sequence[str]) -> None:
         """Replace the table with an empty one whose ranges start at these ascending keys, for good."""
-        self._publish(self._new_layout(_Layout(self._manifest().version), like, list(split_keys)))
+        empty = self._sized(_Layout(self._manifest().version), like)
+        self._publish(self._new_layout(empty, like, list(split_keys)))
 
     def split_keys(self) -> list[str] | None:
         return self._manifest().split_keys
 
+    def buckets(self) -> int:
+        return self._manifest().buckets
+
     def merge(self, rows: DataFrame, load: str, sequence: int = 0, one_per_key: bool = False) -> bool:
         """Merge ``rows`` unless this ``load`` and ``sequence`` are in already; tell whether they were new.
 
         A load reads nothing of the table, and adds files only to the ranges that it has keys in. If the table is not
-        split yet, the rows' keys are read beforehand to choose the ranges.
+        split yet, the rows' keys are read beforehand to choose the ranges. If it has outgrown its buckets, it is
+        rewritten into more of them together with the load, in one step.
         """
         before = self._manifest()
         if self._holds(before, load, sequence):
             return False
-        loads = before.loads | {load: sequence}
-        if before.split_keys is None:
+        loads, sized = before.loads | {load: sequence}, self._sized(before, rows)
+        if before.split_keys is None or sized.buckets != before.buckets:
             whole = rows.unionByName(self.read()) if before.writes else rows
-            self._rewrite(replace(before, loads=loads), self.combine(whole), self._even_split(whole))
+            split_keys = self._even_split(whole) if before.split_keys is None else before.split_keys
+            self._rewrite(replace(sized, loads=loads), self.combine(whole), split_keys)
             return True
         begun = self._publish(before, unfinished=[*before.unfinished, before.version])
         self._append(before, rows if one_per_key else self.combine(rows))
@@ -137,12 +153,23 @@ class BucketedTable(VersionedTable[_Layout]):
         keys = [key for _, key in sorted(sampled_split_keys(rows, KEY, self.spread.ranges).collect())]
         return keys if len(keys) == self.spread.ranges - 1 else None
 
+    def _sized(self, layout: _Layout, load: DataFrame) -> _Layout:
+        """``layout`` with the buckets that suit its rows and the ``load``.
+
+        The files behind a load only bound its size, so they can ask for no more buckets than the session has shuffle
+        partitions. Beyond those, the stored bytes alone decide.
+        """
+        if self.spread.table_buckets:
+            return replace(layout, buckets=layout.buckets or self.spread.table_buckets)
+        stored = files.total_bytes(self.spark, f"{self.path}/{layout.folder}") if layout.writes else 0
+        busy = min(math.ceil((stored + source_bytes(load)) / _LEAST_BUCKET_BYTES), shuffle_partitions(self.spark))
+        needed = max(_LEAST_BUCKETS, busy, math.ceil(stored / self.spread.bucket_bytes))
+        wanted = min(needed, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        return replace(layout, buckets=wanted) if wanted >= _OUTGROWN * layout.buckets else layout
+
     def _new_layout(self, before: _Layout, like: DataFrame, split_keys: list[str] | None) -> _Layout:
-        """By default there are as many buckets as shuffle partitions, so that a load's one shuffle deals it out."""
-        tasks = self.spark.conf.get("spark.sql.shuffle.partitions", None) or self.spark.sparkContext.defaultParallelism
         columns = ", ".join(f"`{name}` {kind}" for name, kind in like.dtypes)
-        buckets = before.buckets or self.spread.table_buckets or int(tasks)
-        return _Layout(before.version, before.loads, f"rows-{before.new_name()}", columns, buckets, split_keys)
+        return _Layout(before.version, before.loads, f"rows-{before.new_name()}", columns, before.buckets, split_keys)
 
     def _rewrite(self, before: _Layout, rows: DataFrame, split_keys: list[str] | None) -> None:
         layout = self._new_layout(before, rows, split_keys)
@@ -150,10 +177,12 @@ class BucketedTable(VersionedTable[_Layout]):
         self._publish(layout, writes=1)
 
     def _append(self, layout: _Layout, rows: DataFrame) -> None:
+        """With one shuffle partition for each bucket, the shuffle that combines the rows also deals them out."""
         name = self._in_catalog(layout)
         marks = {_WRITE: F.lit(layout.version), RANGE: range_of(F.col(KEY), layout.split_keys or [])}
         dealt = rows.repartition(layout.buckets, KEY).withColumns(marks)
-        dealt.select(*self.spark.table(name).columns).write.insertInto(name)
+        with session_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(layout.buckets)}):
+            dealt.select(*self.spark.table(name).columns).write.insertInto(name)
 
     def _scan(self, layout: _Layout) -> DataFrame:
         name, write = self._in_catalog(layout), F.col(_WRITE)

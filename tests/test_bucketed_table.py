@@ -111,6 +111,38 @@ def test_another_application_finds_the_layout_with_the_table(spark, loaded):
     assert reopened.split_keys() == SPLITS
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_table_has_few_buckets_and_is_not_shuffled_either(spark, table):
+    table = replace(table, spread=KeySpread(ranges=4))
+    for load in ("jan", "feb", "mar"):
+        table.merge(ones(spark, 4000), load)
+    rows, answers = table.read(), table.answer(requests(spark, 500), "wanted")
+    assert (table.buckets(), len(data_files(table))) == (2, 3 * 4 * 2)
+    assert {row.n for row in rows.collect() + answers.collect()} == {3}
+    assert "Exchange" not in [node.nodeName() for node in plan_nodes(rows)]
+    assert plan_metric(answers, "shuffleRecordsWritten") <= 2 * 500
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_load_that_may_be_large_gets_all_tasks_at_once(spark, table):
+    table = replace(table, spread=KeySpread(ranges=4))
+    table.merge(ones(spark, 400), "small")
+    table.merge(spark.createDataFrame([("000000", 1)], "row_key string, n bigint"), "of unknown size")
+    assert (table.buckets(), table.split_keys()) == (8, ["000100", "000200", "000300"])
+    assert rows_of(table.read()) == [(f"{key:06d}", 1 + (key == 0)) for key in range(400)]
+
+
+def test_a_table_that_outgrows_its_buckets_is_dealt_anew_within_the_same_ranges(spark, loaded):
+    stored, opened_early = sum(path.stat().st_size for path in data_files(loaded)), loaded.read()
+    roomy, tight = (replace(loaded, spread=KeySpread(bucket_bytes=stored // buckets)) for buckets in (6, 12))
+    assert roomy.merge(ones(spark, 2), "apr") and loaded.buckets() == 3
+    assert [tight.merge(ones(spark, 2), "may") for _ in range(2)] == [True, False]
+    assert loaded.buckets() >= 12 and loaded.split_keys() == SPLITS
+    answers = loaded.answer(requests(spark, 3), "wanted").select("wanted", "n")
+    assert rows_of(answers) == [("000000", 5), ("000001", 2), ("000002", 3)]
+    assert [rows.agg(F.sum("n")).first()[0] for rows in (opened_early, loaded.read())] == [60_000, 60_004]
+
+
 def test_presplitting_replaces_the_table_but_deletes_nothing(spark, loaded):
     before = data_files(loaded)
     loaded.presplit(ones(spark, 0), [])
