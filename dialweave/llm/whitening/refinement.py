@@ -31,26 +31,48 @@ def eigenpairs(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def refined(matrix: np.ndarray, vectors: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenvalues and vectors from rough ``vectors``, by one or more steps in the precision of ``matrix``."""
+    """Eigenvalues and vectors from rough ``vectors``, by steps in the precision of ``matrix``.
+
+    The last step only makes the vectors orthogonal.
+    """
     vectors, identity = vectors.astype(matrix.dtype), np.eye(len(matrix), dtype=matrix.dtype)
     for step in range(_MOST_STEPS):
-        skew, projected = identity - vectors.T @ vectors, vectors.T @ (matrix @ vectors)
-        projected = (projected + projected.T) / 2
+        skew, projected = identity - product(vectors.T, vectors), product(vectors.T, product(matrix, vectors))
+        # Dividing by a small gap would turn any asymmetry from rounding into a loss of orthogonality.
+        skew, projected = (skew + skew.T) / 2, (projected + projected.T) / 2
         values = projected.diagonal() / (1 - skew.diagonal())
         size = np.abs(values).max()
         error = np.linalg.norm(projected - np.diag(values)) + size * np.linalg.norm(skew)
         if step and error <= tolerance * size:
-            return values, vectors
+            return values, vectors + product(vectors, skew / 2)
         cluster = _clusters(values, _SEPARATION * max(error, tolerance * size))
         apart = cluster != cluster[:, None]
         correction = np.divide(projected + skew * values, values - values[:, None], out=skew / 2, where=apart)
-        vectors = vectors + vectors @ correction
-        for crowded in np.flatnonzero(np.bincount(cluster) > 1):
-            members = cluster == crowded
-            vectors[:, members] = _sub_solved(matrix, vectors[:, members], values[members].mean())
+        vectors = _sub_solved(matrix, vectors + product(vectors, correction), values, cluster)
     raise np.linalg.LinAlgError(f"the eigenvectors did not settle in {_MOST_STEPS} steps")
 
 
+def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left @ right`` in the precision of ``left``, by products of doubles alone, which are the fast ones.
+
+    The leading bits of the rows and columns are cut so short that their product is exact (Ozaki et al., 2012). What is
+    left is so small that its rounding does not show in extended precision.
+    """
+    if left.dtype == np.float64:
+        return left @ right
+    bits = (np.finfo(np.float64).nmant - len(right).bit_length()) // 2
+    (left_head, left_rest), (right_head, right_rest) = _cut(left, bits, axis=1), _cut(right, bits, axis=0)
+    return (left_head @ right_head).astype(left.dtype) + (left_head @ right_rest + left_rest @ right.astype(np.float64))
+
+
+def _cut(matrix: np.ndarray, bits: int, axis: int) -> tuple[np.ndarray, np.ndarray]:
+    """As doubles, the entries rounded to so many ``bits`` of the greatest along ``axis``, and what that leaves."""
+    rough = matrix.astype(np.float64)
+    shift = bits - np.frexp(np.abs(rough).max(axis=axis, keepdims=True))[1]
+    head = np.ldexp(np.rint(np.ldexp(rough, shift)), -shift)
+    return head, (matrix - head).astype(np.float64)
+
+
 def _clusters(values: np.ndarray, gap: float) -> np.ndarray:
     """Each value's cluster: a chain of values that lie within ``gap`` of the next."""
     order = np.argsort(values)
@@ -59,7 +81,13 @@ def _clusters(values: np.ndarray, gap: float) -> np.ndarray:
     return cluster
 
 
-def _sub_solved(matrix: np.ndarray, basis: np.ndarray, shift: float) -> np.ndarray:
-    """The eigenvectors within the space that ``basis`` spans."""
-    _, rotation = np.linalg.eigh((basis.T @ (matrix @ basis - shift * basis)).astype(np.float64))
-    return basis @ rotation
+def _sub_solved(matrix: np.ndarray, vectors: np.ndarray, values: np.ndarray, cluster: np.ndarray) -> np.ndarray:
+    """``vectors``, with those of each cluster turned into the eigenvectors within the space that they span."""
+    crowded = np.flatnonzero(np.bincount(cluster)[cluster] > 1)
+    mapped = product(matrix, vectors[:, crowded])
+    for number in np.unique(cluster[crowded]):
+        own = cluster[crowded] == number
+        basis, shift = vectors[:, crowded[own]], values[crowded[own]].mean()
+        _, rotation = np.linalg.eigh(product(basis.T, mapped[:, own] - shift * basis).astype(np.float64))
+        vectors[:, crowded[own]] = product(basis, rotation)
+    return vectors

@@ -1,11 +1,12 @@
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from dialweave.llm import queries
 from dialweave.llm.whitening.model import Whitening
-from dialweave.llm.whitening.refinement import eigenpairs
+from dialweave.llm.whitening.refinement import eigenpairs, product
 from tests.llm import corpus
 from tests.support import tables_folder
 
@@ -17,6 +18,7 @@ SPECTRA = {
     "clusters within clusters": np.add.outer([1, 1 + 1e-4, 2, 3], [0, 1e-12, 1e-10, 1e-8, 1e-6]).ravel(),
     "repeated": np.repeat([5.0, 2.0, 0.0], 10),
     "beyond the range of single precision": 1e200 * np.arange(1.0, 9),
+    "as wide as real embeddings": 1 / np.arange(1.0, 769),
     "zero": np.zeros(5),
     "one dimension": np.array([3.0]),
 }
@@ -83,6 +85,24 @@ def test_refinement_reaches_double_precision(spectrum):
     assert np.abs(vectors.T @ vectors - np.eye(len(matrix))).max() <= 1e-14
 
 
+def test_refinement_settles_on_random_clusters_of_every_tightness():
+    draw = np.random.default_rng(0)
+    for _ in range(200):
+        values = np.cumsum(10.0 ** draw.uniform(-17, 0, draw.integers(2, 65))) + draw.choice([0, 1, 1000])
+        matrix, _ = with_spectrum(values)
+        found, vectors = eigenpairs(matrix)
+        assert np.abs(matrix @ vectors - vectors * found).max() <= 1e-13 * values.max()
+        assert np.abs(vectors.T @ vectors - np.eye(len(matrix))).max() <= 1e-13
+
+
+def test_products_of_doubles_reach_extended_precision():
+    exact, draw = np.vectorize(lambda entry: Fraction(*entry.as_integer_ratio())), np.random.default_rng(0)
+    left = draw.uniform(1, 2, (4, 2000)).astype(np.longdouble) / 3 * np.logspace(-30, 30, 4)[:, None]
+    right = draw.uniform(1, 2, (2000, 3)).astype(np.longdouble) / 7
+    error = exact(product(left, right)) / (exact(left) @ exact(right)) - 1
+    assert np.abs(error).max() < 16 * float(np.finfo(np.longdouble).eps)
+
+
 def test_vectors_that_single_precision_mixes_up_are_told_apart():
     matrix, axes = with_spectrum(SPECTRA["closer than single precision"])
     rough, (_, vectors) = np.linalg.eigh(matrix.astype(np.float32))[1], eigenpairs(matrix)
