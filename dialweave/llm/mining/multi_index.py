@@ -65,6 +65,8 @@ class Window:
 
     def offer(self, scores: np.ndarray, rows: np.ndarray) -> None:
         inside = np.flatnonzero((scores >= self.floor) & (scores <= self.most))
+        if not len(inside):
+            return
         if len(inside) > self.size:
             inside = inside[scores[inside] >= np.partition(scores[inside], -self.size)[-self.size]]
             inside = inside[np.lexsort((rows[inside], -scores[inside]))[: self.size]]

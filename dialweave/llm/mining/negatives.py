@@ -113,22 +113,35 @@ def hard_negatives(
 def _best_rows(anchors: DataFrame, search: _Search, rows: DataFrame, atlas: Atlas, block_size: int) -> DataFrame:
     """The ``id``, ``score`` and ``rank`` of the best rows of all shards, for each ``anchor`` and ``window``."""
     visit = partial(_visit, search=search, rows=rows, atlas=atlas, block_size=block_size)
-    if atlas.shards.sum() > 1:
-        lowest = visit(anchors, is_probe=True).where(F.col("rank") == search.size)
-        floors = F.map_from_entries(F.collect_list(F.struct("window", "score"))).alias("floors")
-        anchors = anchors.join(lowest.groupBy(F.col("anchor").alias("row")).agg(floors), "row", "left")
-    return visit(anchors, is_probe=False)
+    probing = _routed(anchors, search, atlas, is_probe=True)
+    probed, _ = written_table(visit(probing, is_probe=True), "probed")
+    windows = probed.groupBy("anchor", "window").agg(F.count("*").alias("found"), F.min("score").alias("floor"))
+    floors = F.map_from_entries(F.collect_list(F.struct("window", "floor"))).alias("floors")
+    filled = windows.where(F.col("found") == search.size).groupBy(F.col("anchor").alias("row")).agg(floors)
+    informed = probing.select(*anchors.columns, F.get("regions", 0).alias("probed")).join(filled, "row", "left")
+    others = visit(_routed(informed, search, atlas, is_probe=False), is_probe=False)
+    return top_per_key(probed.union(others), ["anchor", "window"], [F.desc("score"), "id"], search.size, "rank")
 
 
-def _visit(
-    anchors: DataFrame, is_probe: bool, search: _Search, rows: DataFrame, atlas: Atlas, block_size: int
-) -> DataFrame:
-    """The best rows of the shards on each anchor's route. A shard without visitors is not shuffled."""
+def _routed(anchors: DataFrame, search: _Search, atlas: Atlas, is_probe: bool) -> DataFrame:
+    """The ``anchors``, stored with the ``regions`` that each must visit."""
 
     def routes(asking: pa.StructArray) -> pa.Array:
         windows = map(search.windows, pa.Table.from_struct_array(asking).drop_columns("vector").to_pylist())
         return pa.array(atlas.routes(asking.field("vector"), windows, is_probe), pa.list_(pa.int32()))
 
+    route = array_function(anchors.sparkSession, routes, "array<int>")
+    return written_table(anchors.withColumn("regions", route(F.struct(*anchors.columns))), "routes")[0]
+
+
+def _visit(
+    routed: DataFrame, is_probe: bool, search: _Search, rows: DataFrame, atlas: Atlas, block_size: int
+) -> DataFrame:
+    """The best rows of each shard on the anchors' routes. A region without visitors is not shuffled.
+
+    A probe takes only its region's first shard, and the visit after it all the others.
+    """
+
     def in_region(piles: np.ndarray) -> Column:
         return F.get(F.lit(piles), "region")
 
@@ -138,15 +151,15 @@ def _visit(
     def each_of(piles: np.ndarray) -> Column:
         return F.explode(F.sequence(F.lit(0), in_region(piles) - 1))
 
-    route = array_function(rows.sparkSession, routes, "array<int>")
-    routed, _ = written_table(anchors.withColumn("regions", route(F.struct(*anchors.columns))), "routes")
-    visits = routed.select(*anchors.columns, F.explode("regions").alias("region"))
+    visits = routed.withColumn("region", F.explode("regions")).drop("regions")
     blocks = np.zeros_like(atlas.shards)
     for region, visitors in visits.groupBy("region").count().collect():
         blocks[region] = math.ceil(visitors / block_size)
     visited = np.where(blocks > 0, 1 if is_probe else atlas.shards, 0).astype(np.int32)
 
     asking = visits.withColumns({"block": one_of(blocks), "shard": each_of(visited)})
+    if not is_probe:
+        asking = asking.where((F.col("shard") > 0) | ~F.col("region").eqNullSafe(F.col("probed")))
     held = rows.withColumn("shard", one_of(atlas.shards)).where(F.col("shard") < in_region(visited))
     held = held.withColumns({"asks": F.lit(False), "block": each_of(blocks)})
     met = asking.unionByName(held, allowMissingColumns=True)
