@@ -16,10 +16,11 @@ from dialweave.sources.records import folder_month, listed_months, parse_calls
 def call_pair_counts(run: Run, calls: str, output: str) -> None:
     """Count the calls between every two numbers, as pair lines in one folder per month.
 
-    Months that are not in the input keep their earlier output.
+    Months that are not in the input keep their earlier output. The others are replaced all together or not at all, even
+    those that no longer have any call.
     """
     counts = plan.monthly_pair_counts(run.call_records(calls)).withColumnRenamed("folder_month", FOLDER)
-    run.write(counts, output, ["number", "peer"], keep_other_folders=True)
+    run.write(counts, output, ["number", "peer"], only_folders=listed_months(run.spark, calls))
 
 
 def contact_graph_build(run: Run, calls: str, output: str) -> None:

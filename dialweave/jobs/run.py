@@ -112,9 +112,11 @@ class Run:
         listings = parse_codes(in_order_of_precedence(self.lines(path), self.settings.codes), self.settings.codes)
         return self.count(listings, code_lines=F.lit(True), unusable_code_lines=F.col("code").isNull())
 
-    def write(self, rows: DataFrame, path: str, key: Sequence[str] = (), keep_other_folders: bool = False) -> None:
+    def write(
+        self, rows: DataFrame, path: str, key: Sequence[str] = (), only_folders: Sequence[int | str] | None = None
+    ) -> None:
         """Replace ``path`` with tab-separated text, spread by ``key`` over the configured number of files."""
-        write_text(rows, path, key, self.settings.output.files, keep_other_folders)
+        write_text(rows, path, key, self.settings.output.files, only_folders)
 
     def pass_on(self, rows: DataFrame, path: str, key: Sequence[str] = ()) -> None:
         """Like ``write`` for fields of pair and list lines, which need no escapes and must stay as they are."""

@@ -2,13 +2,17 @@
 
 Nothing is deleted. The new output is written in full first; only then is the earlier one moved to a ``_replaced``
 folder beside it, which readers skip. A failed run, or a mistyped path, therefore costs no data.
+
+The moves are written down before the first is made. If one fails, all are undone. If the application is killed among
+them, the next write to the same output undoes them. So no output is left with some months new and others old.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -28,14 +32,14 @@ def write_text(
     path: str,
     key: Sequence[str] = (),
     file_count: int | None = None,
-    keep_other_folders: bool = False,
+    only_folders: Collection[int | str] | None = None,
     verbatim: bool = False,
 ) -> None:
     """Replace ``path`` with one tab-separated line per row. Null is written as nothing.
 
     Given ``key`` and ``file_count``, equal keys share one of that many files; otherwise the rows' order is kept.
-    A column named ``folder`` is not written but divides the output into subfolders. With ``keep_other_folders``
-    only the subfolders that receive rows are replaced.
+    A column named ``folder`` is not written but divides the output into subfolders. Given ``only_folders``, just
+    those and any that receive rows are replaced. One of them that receives none loses its earlier rows.
 
     Texts are ``escaped``, because a decoded value can hold tabs and line ends. Fields that were cut from tab-separated
     lines cannot, and are written ``verbatim`` so that the next job reads them exactly as they were.
@@ -49,13 +53,13 @@ def write_text(
     if key and file_count:
         rows = rows.repartition(file_count, *key)
     if PAGE not in rows.columns:
-        _replace(rows.select(line.alias("line"), *folders), path, "text", folders, keep_other_folders)
+        _replace(rows.select(line.alias("line"), *folders), path, "text", folders, only_folders)
         return
     pages = (rows if file_count else rows.repartition(*key)).sortWithinPartitions(*folders, *key, PAGE)
     text = F.when(F.col(PAGE) == 0, F.concat(F.lit("\n"), line)).otherwise(fields[-1]).alias("text")
     folder = _as_field(FOLDER, needs_escapes=False) if folders else F.lit(None).cast("string")
     paged_lines = PagedLines.registered(rows.sparkSession)
-    _replace(pages.select(text, folder.alias(FOLDER)), path, paged_lines, keep_other_folders=keep_other_folders)
+    _replace(pages.select(text, folder.alias(FOLDER)), path, paged_lines, only_folders=only_folders)
 
 
 def write_table(rows: DataFrame, path: str, divided_by: Sequence[str] = ()) -> None:
@@ -69,36 +73,56 @@ def write_json(rows: DataFrame, path: str) -> None:
 
 
 def _replace(
-    rows: DataFrame, path: str, file_format: str, divided_by: Sequence[str] = (), keep_other_folders: bool = False
+    rows: DataFrame,
+    path: str,
+    file_format: str,
+    divided_by: Sequence[str] = (),
+    only_folders: Collection[int | str] | None = None,
 ) -> None:
     spark = rows.sparkSession
     save = partial(rows.write.save, format=file_format, mode="append", partitionBy=list(divided_by) or None)
     path = files.qualified(spark, path)
+    parent, name = posixpath.split(path)
+    journal = posixpath.join(parent, "_replaced", f"_{name}.moves")
+    _undo(spark, journal)
     if not files.list_names(spark, path):
         save(path)
         return
 
     version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    parent, name = posixpath.split(path)
-    work = posixpath.join(parent, "_replaced", f"{name}.{version}")
+    work, parts = posixpath.join(parent, "_replaced", f"{name}.{version}"), {""}
     save(f"{work}/new")
-    written = [f"/{child}" for child in files.list_names(spark, f"{work}/new") if "=" in child]
-    for part in written if keep_other_folders else [""]:
-        _swap(spark, f"{path}{part}", new=f"{work}/new{part}", old=f"{work}/old{part}")
+    if only_folders is not None:
+        parts = {f"/{child}" for child in files.list_names(spark, f"{work}/new") if "=" in child}
+        parts |= {f"/{files.division_name(FOLDER, str(folder))}" for folder in only_folders}
+    steps = [(path, f"{work}/old"), (f"{work}/new", path)]
+    moves = [(source + part, target + part) for part in sorted(parts) for source, target in steps]
+    _move_all(spark, [move for move in moves if files.exists(spark, move[0])], journal, work)
 
 
-def _swap(spark: SparkSession, path: str, new: str, old: str) -> None:
-    """If the new folder cannot be put in place, the old one goes back."""
-    if had_one := files.exists(spark, path):
-        files.move(spark, path, old)
+def _move_all(spark: SparkSession, moves: Sequence[tuple[str, str]], journal: str, work: str) -> None:
+    """The moves count once the ``journal`` that lists them has been put away into ``work``."""
+    files.publish_text(spark, journal, json.dumps({"work": work, "moves": moves}))
     try:
-        files.move(spark, new, path)
+        for source, target in moves:
+            files.move(spark, source, target)
+        files.move(spark, journal, f"{work}/_moves.done")
     except Exception:
-        if had_one:
-            files.move(spark, old, path)
+        _undo(spark, journal)
         raise
 
 
+def _undo(spark: SparkSession, journal: str) -> None:
+    """Take back those moves of an open ``journal`` that were made. This too may stop anywhere and be run again."""
+    if not files.exists(spark, journal):
+        return
+    begun = json.loads(files.read_text(spark, journal))
+    for source, target in reversed(begun["moves"]):
+        if files.exists(spark, target) and not files.exists(spark, source):
+            files.move(spark, target, source)
+    files.move(spark, journal, f"{begun['work']}/_moves.undone")
+
+
 def _as_field(name: str, needs_escapes: bool) -> Column:
     text = F.coalesce(F.col(name).cast("string"), F.lit(""))
     return escaped(text) if needs_escapes else text

@@ -50,6 +50,9 @@ def test_a_rerun_replaces_only_the_months_that_it_reads(cli, tmp_path):
     write_lines(tmp_path / "in/202402/a", [f"1\t{BEN}\t{BEN}"])
     cli("call_pair_counts", calls="in/202402")
     assert text_rows(tmp_path / "out") == [(ANN, ANN, "2", "1"), (BEN, BEN, "2", "1")]
+    write_lines(tmp_path / "in/202402/a", ["1\t110\t110"])
+    cli("call_pair_counts", calls="in/202402")
+    assert text_rows(tmp_path / "out") == [(ANN, ANN, "2", "1")]
 
 
 def test_an_output_is_replaced_only_by_a_run_that_succeeds_and_is_then_kept_aside(cli, tmp_path):

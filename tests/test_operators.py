@@ -220,14 +220,39 @@ def test_a_month_whose_replacement_fails_stays_readable(spark, tmp_path, monkeyp
         move(session, path, to)
 
     output, move = str(tmp_path / "months"), files.move
-    write_text(month("'old'"), output, keep_other_folders=True)
+    write_text(month("'old'"), output, only_folders=[202401])
     monkeypatch.setattr(files, "move", refuse_new_folders)
     for value, error in (("raise_error('a broken row')", "a broken row"), ("'new'", "lost the connection")):
         with pytest.raises(Exception, match=error):
-            write_text(month(value), output, keep_other_folders=True)
+            write_text(month(value), output, only_folders=[202401])
         assert text_rows(output) == [("old",)]
 
 
+@pytest.mark.parametrize("stop", [OSError, KeyboardInterrupt])
+def test_months_are_replaced_all_together_wherever_a_run_fails_or_is_killed(spark, tmp_path, monkeypatch, stop):
+    def write(value, months, emptied=()):
+        rows = spark.sql(f"select explode(array({', '.join(months)})) as folder, '{value}' as value")
+        write_text(rows, output, only_folders=[*months, *emptied])
+
+    def stop_once(*arguments):
+        if next(moves_left) == 0:
+            raise stop
+        move(*arguments)
+
+    output, move = str(tmp_path / "months"), files.move
+    write("old", ["1", "2", "3"])
+    for moves_made in range(8):
+        moves_left = iter(range(moves_made, -99, -1))
+        with monkeypatch.context() as patch, pytest.raises(stop):
+            patch.setattr(files, "move", stop_once)
+            write("new", ["1", "3", "4"], emptied=["2"])
+        if stop is KeyboardInterrupt:
+            write_text(spark.sql("select 1 as folder, 1 as value where false"), output, only_folders=[])
+        assert text_rows(output) == [("old",)] * 3
+    write("new", ["1", "4"], emptied=["2"])
+    assert [text_rows(f"{output}/folder={month}") for month in "1234"] == [[("new",)], [], [("old",)], [("new",)]]
+
+
 def test_a_line_is_streamed_through_far_less_memory_than_its_length(tmp_path):
     def pages():
         for number in range(200):
