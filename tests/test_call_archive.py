@@ -6,8 +6,9 @@ import pytest
 
 from dialweave import files
 from dialweave.plans.call_archive import call_archive, restate
+from dialweave.sinks.divided_table import DividedTable
 from dialweave.sources.tables import SCHEMAS
-from tests.support import rows_of
+from tests.support import plan_metric, rows_of
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 15) for month in (1, 2, 3))
 # By folder: record id, start and duration.
@@ -24,8 +25,8 @@ def archive(spark, tmp_path):
     return call_archive(spark, str(tmp_path / "archive"))
 
 
-def apply(archive, month):
-    rows = [(record_id, month, "a", "b", start, duration) for record_id, start, duration in FOLDERS[month]]
+def apply(archive, month, calls=None):
+    rows = [(record_id, month, "a", "b", start, duration) for record_id, start, duration in calls or FOLDERS[month]]
     return restate(archive, archive.spark.createDataFrame(rows, SCHEMAS["call_records"]), month)
 
 
@@ -49,6 +50,30 @@ def test_folders_in_reverse_give_the_same_archive(archive):
     assert contents(archive) == FINAL
 
 
+def test_rewriting_a_month_does_not_shuffle_the_records_that_it_keeps(archive, monkeypatch):
+    def measured_replace(table, months, rows, load):
+        rows.collect()
+        shuffled.append(plan_metric(rows, "shuffleRecordsWritten"))
+        replace(table, months, rows, load)
+
+    shuffled, replace = [], DividedTable.replace
+    apply(archive, 202402, [(record_id, FEBRUARY if record_id % 2 else JANUARY, 10) for record_id in range(1000)])
+    monkeypatch.setattr(DividedTable, "replace", measured_replace)
+    corrected, late, on_time = (0, JANUARY, 11), (1000, FEBRUARY, 12), (1001, MARCH, 13)
+    assert apply(archive, 202403, [corrected, late, on_time]) == [202401, 202402, 202403]
+    kept = [(record_id, 202401 + record_id % 2, 10) for record_id in range(1, 1000)]
+    assert contents(archive) == [(0, 202401, 11), *kept, (1000, 202402, 12), (1001, 202403, 13)]
+    assert shuffled == [len([corrected, late])]
+
+
+@pytest.mark.usefixtures("any_size")
+def test_an_amended_folder_replaces_only_the_records_of_which_it_has_a_greater_version(archive):
+    apply(archive, 202403, [(1, JANUARY, 10), (2, FEBRUARY, 20), (3, MARCH, None), (4, JANUARY, 40)])
+    amended = [(1, None, 99), (2, MARCH, 19), (3, MARCH, 0), (4, JANUARY, 40)]
+    assert apply(archive, 202403, amended) == [202402, 202403]
+    assert contents(archive) == [(1, 202401, 10), (2, 202403, 19), (3, 202403, 0), (4, 202401, 40)]
+
+
 def test_a_failed_write_leaves_the_old_months_readable_and_can_be_repeated(archive, monkeypatch):
     def stop(*_):
         raise OSError("lost the connection")
