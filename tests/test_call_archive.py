@@ -74,6 +74,22 @@ def test_an_amended_folder_replaces_only_the_records_of_which_it_has_a_greater_v
     assert contents(archive) == [(1, 202401, 10), (2, 202403, 19), (3, 202403, 0), (4, 202401, 40)]
 
 
+@pytest.mark.usefixtures("any_size")
+def test_a_folder_between_two_others_replaces_only_the_earlier_versions(archive):
+    apply(archive, 202401, [(1, JANUARY, 10), (2, None, None)])
+    apply(archive, 202403, [(3, MARCH, 30)])
+    assert apply(archive, 202402, [(1, None, None), (3, datetime(2023, 12, 15), 99)]) == [202401, 202402]
+    assert contents(archive) == [(1, 202402, None), (2, 202401, None), (3, 202403, 30)]
+
+
+def test_a_folder_without_usable_records_is_recorded_and_rewrites_nothing(archive):
+    apply(archive, 202402)
+    before = contents(archive)
+    assert apply(archive, 202403, [(None, MARCH, 70), (None, None, None)]) == []
+    assert restate(archive, archive.spark.createDataFrame([], SCHEMAS["call_records"]), 202404) == []
+    assert (contents(archive), list(archive.loads())) == (before, ["202402", "202403", "202404"])
+
+
 def test_a_failed_write_leaves_the_old_months_readable_and_can_be_repeated(archive, monkeypatch):
     def stop(*_):
         raise OSError("lost the connection")
