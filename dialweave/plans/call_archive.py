call_archive_restatement: stop rereading each staged folder

Symptom: Each staged folder was read four times in full, although three of those reads only concern its few late or corrected records.
Evidence: 2.2 million calls took 23,318,796 rows read, 129 MB of shuffle and 283 CPU seconds a GB.
Fix: Divide the staged files by whether a record is late and whether its id can be in the archive at all, which the Parquet footers tell, so each step reads only its own part; the shared ids are stored once, not twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 854 -> 747 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 3.40 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2676 -> 2555 s, shuffle 7.79 -> 7.83 GB, spill 0.00 -> 0.00 GB, read 35.05 -> 20.41 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 802 -> 673 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 3.30 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -36,56 +36,74 @@ def restate(archive: DividedTable, records: DataFrame, folder_month: int) -> lis
     stored one, even in another month. Repeats and older versions change nothing, so folders may come in any order and
     any number of times. Records without an id cannot be told apart, and are left out.
     """
-    offered, folder = _offered(records)
-    nearby = _in_blocks_of(offered, archive.read().where(F.col("record_id").between(folder["first"], folder["last"])))
-    shared, found = measured_checkpoint(
-        _shared(offered, nearby, folder["number"]),
-        months=F.collect_set("lost_by"),
-        undecided=F.count_if(F.isnull("lost_by")),
+    offered, folder = _offered(records, folder_month, archive.greatest("record_id"))
+    if folder["last"] is None:
+        changes, months = offered, set(folder["months"])
+        kept = archive.read(months)
+    else:
+        changes, kept, months = _reconciled(archive, offered, folder)
+
+    # Kept records go from file to file. Late ones are gathered by month, or each task would add a tiny file to each.
+    is_late = F.col("is_late")
+    added = changes.where(~is_late).unionByName(changes.where(is_late).hint("rebalance", "call_month"))
+    with session_defaults(archive.spark, _UNSORTED_WRITE):
+        archive.replace(months, kept.unionByName(added.select(*kept.columns)), str(folder_month))
+    return sorted(months)
+
+
+def _reconciled(
+    archive: DividedTable, offered: DataFrame, folder: dict[str, Any]
+) -> tuple[DataFrame, DataFrame, set[int]]:
+    """The offered versions that hold, the stored records that stay in the months that change, and those months."""
+    doubtful = offered.where("may_be_stored")
+    nearby = _in_blocks_of(doubtful, archive.read().where(F.col("record_id").between(folder["first"], folder["last"])))
+    found = Observation()
+    shared = _shared(doubtful, nearby, folder["number"]).observe(
+        found, F.collect_set("lost_by").alias("months"), F.count_if(F.isnull("lost_by")).alias("undecided")
     )
     changes, replaced = offered, _ids(shared)
-    gaining, losing = set(folder["months"]), set(found["months"])
+    gaining, losing = set(folder["months"]), set(found.get["months"])
 
     # Only a folder that comes again, or after a later one, can offer versions that do not hold.
-    if found["undecided"]:
+    if found.get["undecided"]:
         is_newer = F.col("is_newer")
         compared, left = measured_checkpoint(
-            _compared(offered, nearby, replaced), months=F.collect_set(F.when(is_newer, F.col("stored_month")))
+            _compared(doubtful, nearby, replaced), months=F.collect_set(F.when(is_newer, F.col("stored_month")))
         )
         changes, replaced = _ids(compared.where(~is_newer)).missing(offered), _ids(compared.where(is_newer))
         gaining, losing = set(changes.agg(F.collect_set("call_month")).first()[0]), set(left["months"])
 
-    # Kept records go from file to file. Late ones are gathered by month, or each task would add a tiny file to each.
     kept = replaced.missing(archive.read(losing)).unionByName(archive.read(gaining - losing))
-    is_late = F.col("call_month") != folder_month
-    added = changes.where(~is_late).unionByName(changes.where(is_late).hint("rebalance", "call_month"))
-    months = sorted(losing | gaining)
-    with session_defaults(archive.spark, _UNSORTED_WRITE):
-        archive.replace(months, kept.unionByName(added), str(folder_month))
-    return months
+    return changes, kept, losing | gaining
 
 
-def _offered(records: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+def _offered(records: DataFrame, folder_month: int, greatest_stored: int | None) -> tuple[DataFrame, dict[str, Any]]:
     """Each record's newest version, and what was seen while storing them, which spares reading them again.
 
-    That is the folder's ``number``, its ``first`` and ``last`` id, and the ``months`` of its calls.
+    That is the folder's ``number``, the ``months`` of its calls, and the ``first`` and ``last`` id that the archive
+    could hold. The files are divided by whether a record ``may_be_stored`` and whether it ``is_late``, so that a step
+    that concerns only such records does not read the rest.
     """
     newest = records.dropna(subset="record_id").groupBy("record_id").agg(F.max(F.struct(*_PRECEDENCE)).alias("version"))
     seen = Observation()
     dated = newest.select("record_id", "version.*").withColumn("call_month", _call_month())
-    observed = dated.observe(
+    may_be_stored = F.lit(False) if greatest_stored is None else F.col("record_id") <= greatest_stored
+    kinds = {"may_be_stored": may_be_stored, "is_late": F.col("call_month") != folder_month}
+    doubtful_id = F.when(F.col("may_be_stored"), F.col("record_id"))
+    observed = dated.withColumns(kinds).observe(
         seen,
         F.min("folder_month").alias("number"),
-        F.min("record_id").alias("first"),
-        F.max("record_id").alias("last"),
+        F.min(doubtful_id).alias("first"),
+        F.max(doubtful_id).alias("last"),
         F.collect_set("call_month").alias("months"),
     )
-    offered, _ = written_table(observed, "calls")
+    with session_defaults(records.sparkSession, _UNSORTED_WRITE):
+        offered, _ = written_table(observed, "calls", *kinds)
     return offered, seen.get
 
 
 def _shared(offered: DataFrame, stored: DataFrame, folder_month: int | None) -> DataFrame:
-    """Each ``record_id`` that both sides have. Most offered records are new, so the sides meet without their versions.
+    """Each ``record_id`` that both sides have. Many offered records are new, so the sides meet without their versions.
 
     A version from an earlier folder is replaced whatever it holds, and ``lost_by`` is its month. For others it is null.
     """

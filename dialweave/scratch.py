@@ -46,13 +46,14 @@ def measured_checkpoint(rows: DataFrame, /, **measures: Column) -> tuple[DataFra
     return stored, observation.get
 
 
-def written_table(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+def written_table(rows: DataFrame, purpose: str, *divided_by: str) -> tuple[DataFrame, int]:
     """``rows`` written to the shared folder and read back, with their count.
 
     Unlike a checkpoint this also resets the size estimate, which otherwise grows without bound in a loop that
-    joins a result with itself.
+    joins a result with itself. A filter on the columns ``divided_by`` reads only the rows that it keeps.
     """
     folder = new_folder(rows.sparkSession, purpose)
     observation = Observation()
-    rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder, compression="zstd")
+    counted = rows.observe(observation, F.count("*").alias("rows"))
+    counted.write.parquet(folder, partitionBy=list(divided_by) or None, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get["rows"]

@@ -8,15 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialweave import files
+from dialweave.session import session_settings
 from dialweave.sinks.versions import Manifest, VersionedTable
 
 _VERSION = "version"
+# Only Spark's newer Parquet source answers aggregates from the statistics in the files' footers.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    # One value from each file leaves nothing to adapt to, and a fixed plan takes one job less.
+    "spark.sql.adaptive.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -44,6 +53,13 @@ class DividedTable(VersionedTable[_Divisions]):
         rows = reader.parquet(*folders) if wanted else self.spark.createDataFrame([], self.schema).limit(0)
         return rows.select(*StructType.fromDDL(self.schema).names)
 
+    def greatest(self, column: str) -> Any:
+        """The greatest value of ``column``, or None in an empty table. For whole numbers no row has to be read."""
+        if not self._manifest().current:
+            return None
+        with session_settings(self.spark, _FROM_FOOTERS):
+            return self.read().agg(F.max(column)).first()[0]
+
     def replace(self, divisions: Collection[int | str], rows: DataFrame, load: str, sequence: int = 0) -> None:
         """Let ``rows``, which must all lie in ``divisions``, be all that those hold, and record the ``load``.
 

@@ -5,10 +5,11 @@ from datetime import datetime
 import pytest
 
 from dialweave import files
+from dialweave.plans import call_archive as plan
 from dialweave.plans.call_archive import call_archive, restate
 from dialweave.sinks.divided_table import DividedTable
 from dialweave.sources.tables import SCHEMAS
-from tests.support import plan_metric, rows_of
+from tests.support import plan_metric, plan_nodes, rows_of
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 15) for month in (1, 2, 3))
 # By folder: record id, start and duration.
@@ -66,6 +67,45 @@ def test_rewriting_a_month_does_not_shuffle_the_records_that_it_keeps(archive, m
     assert shuffled == [len([corrected, late])]
 
 
+def test_a_folder_with_late_records_is_read_once_on_its_way_into_the_archive(archive, monkeypatch):
+    def measured_replace(table, months, rows, load):
+        rows.collect()
+        scans = (node for node in plan_nodes(rows) if node.nodeName().startswith("Scan parquet"))
+        scanned.append(sum(scan.metrics().apply("numOutputRows").value() for scan in scans))
+        replace(table, months, rows, load)
+
+    scanned, replace = [], DividedTable.replace
+    monkeypatch.setattr(DividedTable, "replace", measured_replace)
+    apply(archive, 202402, [(record_id, FEBRUARY if record_id % 10 else JANUARY, 10) for record_id in range(1000)])
+    assert scanned == [1000]
+
+
+@pytest.mark.usefixtures("any_size")
+def test_only_ids_up_to_the_greatest_stored_one_are_looked_for_in_the_archive(archive, monkeypatch):
+    def recorded_shared(offered, stored, month):
+        sought.append(rows_of(offered.select("record_id")))
+        return shared(offered, stored, month)
+
+    sought, shared = [], plan._shared
+    monkeypatch.setattr(plan, "_shared", recorded_shared)
+    apply(archive, 202401, [(-3, None, None), (0, JANUARY, 10)])
+    repeated, without_id = (0, None, 11), (None, FEBRUARY, 99)
+    apply(archive, 202402, [(-4, FEBRUARY, 40), repeated, repeated, without_id, (1, JANUARY, 12)])
+    apply(archive, 202403, [(2, FEBRUARY, 20)])
+    assert sought == [[(-4,), (0,)]]
+    expected = [(-4, 202402, 40), (-3, 202401, None), (0, 202402, 11), (1, 202401, 12), (2, 202402, 20)]
+    assert contents(archive) == expected
+
+
+def test_the_greatest_value_is_that_of_the_current_versions(spark, tmp_path):
+    table = DividedTable(spark, str(tmp_path / "table"), "id bigint, month int", "month")
+    assert table.greatest("id") is None
+    table.replace([1, 2], spark.createDataFrame([(5, 1), (9, 2)], table.schema), "first")
+    assert table.greatest("id") == 9
+    table.replace([2], spark.createDataFrame([(3, 2)], table.schema), "second")
+    assert table.greatest("id") == 5
+
+
 @pytest.mark.usefixtures("any_size")
 def test_an_amended_folder_replaces_only_the_records_of_which_it_has_a_greater_version(archive):
     apply(archive, 202403, [(1, JANUARY, 10), (2, FEBRUARY, 20), (3, MARCH, None), (4, JANUARY, 40)])
